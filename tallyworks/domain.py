@@ -42,7 +42,7 @@ EXPORT_HEADINGS = {
 }
 
 # Every other system falls back on the posting date when an export has no entry date column.
-SYSTEMS_WITH_OWN_ENTRY_DATE = ("SYS-B",)
+SYSTEM_WITH_OWN_ENTRY_DATE = "SYS-B"
 
 # The document types that the office knows, with the names that reports show for them.
 DOCUMENT_TYPE_LABELS = {

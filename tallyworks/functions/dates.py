@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import whole_quotient
-from tallyworks.functions.text import extract, whole
+from tallyworks.functions.text import padded, whole
 
 SPREADSHEET_EPOCH = date(1899, 12, 30)
 MONDAY, FRIDAY = 0, 4
@@ -32,8 +32,9 @@ def to_iso_date(text: Column) -> Column:
 
 
 def to_export_date(text: Column) -> Column:
-    """A real date written YYYY-MM-DD, optionally followed by a time of day, else null."""
-    return extract(text, rf"({_YEAR_FIRST})(?: {_CLOCK}{_SECONDS})?").try_cast("date")
+    """A real date written YYYY-MM-DD, padded or not and with any time of day, else null."""
+    day = F.regexp_extract(text, padded(rf"({_YEAR_FIRST})(?: {_CLOCK}{_SECONDS})?"), 1)
+    return day.try_cast("date")
 
 
 def to_sheet_date(text: Column) -> Column:
@@ -48,12 +49,14 @@ def to_sheet_date(text: Column) -> Column:
 
 def to_utc_time(text: Column) -> Column:
     """An ISO time with an optional zone, or a D/M/YYYY time, as whole UTC seconds; else null."""
-    wall_clock = F.when(text.rlike(_ISO_TIME), F.regexp_extract(text, r"\A.{10}[T \d:]*", 0)).when(
-        text.rlike(_DAY_FIRST_TIME), F.regexp_replace(text, _DAY_FIRST_TIME, "$3-$2-$1$4")
+    has_seconds, ending = text.substr(17, 1) == ":", text.substr(-6, 6)
+    wall_clock = F.when(has_seconds, text.substr(1, 19)).otherwise(text.substr(1, 16))
+    has_offset = ending.substr(1, 1).isin("+", "-") & ending.contains(":")
+    offset = F.when(has_offset, ending).otherwise("00:00").cast("interval hour to minute")
+    year_first = F.regexp_replace(text, _DAY_FIRST_TIME, "$3-$2-$1$4")
+    return F.when(text.rlike(_ISO_TIME), wall_clock.try_cast("timestamp_ntz") - offset).when(
+        text.rlike(_DAY_FIRST_TIME), year_first.try_cast("timestamp_ntz")
     )
-    ending = F.substring(text, -6, 6)
-    offset = F.when(ending.rlike(whole(f"[+-]{_CLOCK}")), ending).otherwise("00:00")
-    return wall_clock.try_cast("timestamp_ntz") - offset.cast("interval hour to minute")
 
 
 def canonical_time(time: Column, text: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,10 +37,9 @@ def stable_key(supplied: Column, prefix: str, content: Column) -> Column:
     return F.when(supplied == "", F.concat(F.lit(prefix), digest(content))).otherwise(supplied)
 
 
+@cache
 def supplier_key(
-    sender_email: Column | str = "sender_email",
-    sender_name: Column | str = "sender_name",
-    subject: Column | str = "subject",
+    sender_email: str = "sender_email", sender_name: str = "sender_name", subject: str = "subject"
 ) -> Column:
     """Who an email is from: the sender's domain, else a slug of name and subject, else a digest."""
     address = F.lower(clean_cell(sender_email))

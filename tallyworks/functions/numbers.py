@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import extract
+from tallyworks.functions.text import padded, whole
+from tallyworks.functions.values import let
+
+_PLAIN_NUMBER = r"[+-]?\d++(?:\.\d++)?"
 
 
 def to_whole_number(text: Column) -> Column:
     """A plain number cut toward zero; null for anything else, or if it exceeds a bigint."""
-    return extract(text, r"([+-]?\d+)(?:\.\d+)?").try_cast("bigint")
+    digits = F.substring_index(text, ".", 1)
+    return F.when(text.rlike(whole(_PLAIN_NUMBER)), digits.try_cast("bigint"))
 
 
 def to_amount(text: Column) -> Column:
-    """A plain number rounded to cents; null for anything else, or if it doesn't fit."""
-    # Three decimals decide the rounding, however many follow.
-    return extract(text, r"([+-]?\d++(?:\.\d{1,3})?)\d*").try_cast("decimal(18,2)")
+    """A plain number, padded or not, rounded to cents; null for anything else or if too large."""
+    number = F.regexp_extract(text, padded(f"({_PLAIN_NUMBER})"), 1)
+    return let(number, lambda digits: F.when(digits != "", digits.try_cast("decimal(18,2)")))
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode property White_Space. Spark's own trim removes only U+0020.
-WHITE_SPACE = " \t\n\v\f\r" + "".join(
-    map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
-)
+# From the first to the last character that isn't Unicode white space. Spark's own trim removes
+# only U+0020, and is several times slower than this when given the whole set.
+_TRIMMED = r"(?sU:\S(?:.*\S)?)"
+_SPACES = r"(?U:\s*+)"
 
 # What spreadsheet tools write into a cell that has no value.
-_PLACEHOLDER = r"(?i)\A(?:nan|nat|none)\z"
+_PLACEHOLDER = "(?i:nan|nat|none)"
 
 
 def trim(text: Column | str) -> Column:
     """Text without outer white space of any kind, no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, _TRIMMED, 0)
 
 
 def trim_to_empty(text: Column | str) -> Column:
@@ -36,7 +38,8 @@ def or_default(text: Column | str, default: str) -> Column:
 
 def clean_cell(text: Column | str) -> Column:
     """Trimmed text, with '' for null and for placeholders such as 'NaN'."""
-    return F.regexp_replace(trim_to_empty(text), _PLACEHOLDER, "")
+    pattern = rf"\A{_SPACES}(?!{_PLACEHOLDER}{_SPACES}\z)({_TRIMMED})"
+    return F.regexp_extract(F.ifnull(text, F.lit("")), pattern, 1)
 
 
 def whole(pattern: str) -> str:
@@ -44,9 +47,9 @@ def whole(pattern: str) -> str:
     return rf"\A(?:{pattern})\z"
 
 
-def extract(text: Column, pattern: str) -> Column:
-    """The first group of a pattern that matches the whole text, else null."""
-    return F.nullif(F.regexp_extract(text, whole(pattern), 1), F.lit(""))
+def padded(pattern: str) -> str:
+    """Like ``whole``, but allowing outer white space, which spares a separate trim."""
+    return whole(f"{_SPACES}(?:{pattern}){_SPACES}")
 
 
 def literal_pattern(text: str) -> str:
@@ -56,7 +59,8 @@ def literal_pattern(text: str) -> str:
 
 def fold_name(name: Column | str) -> Column:
     """A heading or file name reduced to its lower-case letters a-z and digits."""
-    return F.regexp_replace(F.lower(name), "[^a-z0-9]+", "")
+    # Java looks listed characters up in a table, which is faster than testing ranges.
+    return F.regexp_replace(F.lower(name), f"[^{ascii_lowercase}{digits}]", "")
 
 
 def casefold(text: Column) -> Column:

@@ -15,7 +15,7 @@ from tallyworks.domain import CALENDAR_ORIGIN, HALF_DAY, SHEET_ORIGIN, WORKING_D
 from tallyworks.functions.dates import as_utc, time_literal
 from tallyworks.functions.numbers import whole_quotient
 from tallyworks.operators import change_files as changes
-from tallyworks.operators.frames import keep_last, number_rows, union_all
+from tallyworks.operators.frames import keep_last, lookup_table, number_rows, union_all
 
 DAY = ["team_member", "absence_date"]
 WEEK = ["week_start", "team_member"]
@@ -58,7 +58,7 @@ def apply_changes(absences: DataFrame, events: DataFrame) -> DataFrame:
         absences.where(is_untouched)
         .alias("stored")
         .join(
-            displacing.distinct().alias("change"),
+            lookup_table(displacing, displacing.columns).alias("change"),
             F.expr("""
                 stored.team_member = change.team_member
                 AND stored.absence_date = change.absence_date
@@ -92,7 +92,9 @@ def state(absences: DataFrame) -> DataFrame:
 def flag_applied(events: DataFrame, absences: DataFrame) -> DataFrame:
     """Add ``is_applied``: whether the table shows what the event, taken alone, asks for."""
     calendar_type = F.when(is_live() & ~is_legacy(), F.col("absence_type"))
-    days = absences.groupBy(*DAY).agg(
+    days = lookup_table(
+        absences,
+        DAY,
         F.bool_and(~is_live()).alias("is_deleted"),
         F.collect_set(calendar_type).alias("calendar_types"),
     )

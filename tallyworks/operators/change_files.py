@@ -7,6 +7,7 @@ file without entries, each with its file's ``verdict``. Verdicts and events are
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from tallyworks.functions.dates import (
     week_starting,
 )
 from tallyworks.functions.keys import canonical_json, stable_key
-from tallyworks.functions.text import extract, first_verdict, or_default, trim_to_empty
-from tallyworks.operators.frames import flag_known
+from tallyworks.functions.text import first_verdict, or_default, trim_to_empty, whole
+from tallyworks.operators.frames import flag_known, spread
 
 CALENDAR, CREDIT = "calendar", "credit"
 ACCEPTED = "accepted"
@@ -79,7 +80,7 @@ def read_calendar_files(files: DataFrame, team_members: DataFrame) -> DataFrame:
 def read_credit_files(files: DataFrame, team_members: DataFrame, companies: DataFrame) -> DataFrame:
     """The judged entries of the credit override files, normalised and given stable ids."""
     is_add, day, country = F.col("op") == ADD, F.col("credit_date"), F.col("country")
-    given_week = F.col("week_start")
+    given_week, count = F.col("week_start"), F.col("count")
     week = F.when(given_week == "", week_starting(FRIDAY, day)).otherwise(to_iso_date(given_week))
     entries = (
         _entries(files, CREDIT, CREDIT_FIELDS)
@@ -87,7 +88,7 @@ def read_credit_files(files: DataFrame, team_members: DataFrame, companies: Data
         .withColumns(
             {
                 "week_start": week,
-                "credit_count": extract(F.col("count"), r"(\d+)").try_cast("bigint"),
+                "credit_count": F.when(count.rlike(whole(r"\d+")), count.try_cast("bigint")),
                 "work_type": F.lower("work_type"),
                 "company_code": F.upper("company_code"),
                 "document_type": F.upper("document_type"),
@@ -115,6 +116,7 @@ def read_credit_files(files: DataFrame, team_members: DataFrame, companies: Data
     return judged.withColumn("override_id", _override_id())
 
 
+@cache
 def _override_id() -> Column:
     texts = ("company_code", "country", "document_type", "from_member", "reference", "to_member")
     content = canonical_json(
@@ -128,33 +130,40 @@ def _override_id() -> Column:
 def _entries(files: DataFrame, kind: str, fields: Sequence[str]) -> DataFrame:
     """One row per entry with its fields as trimmed text, and whatever is wrong with its file."""
     name = F.col("file_name")
-    named = files.where(name.startswith(NAME_PREFIX[kind]) & name.endswith(".json"))
-    created_at = to_utc_time(_text("header.created_at"))
-    envelopes = open_envelopes(named).select(
-        "file_id",
-        "file_name",
-        F.lit(kind).alias("kind"),
-        _envelope_fault(kind).alias("fault"),
-        or_default(_text("header.created_by"), "unknown").alias("created_by"),
-        F.coalesce(created_at, "landed_at").alias("created_at"),
-        F.size("added").alias("adds"),
-        F.concat(*_SECTIONS).alias("entries"),
-    )
+    named = spread(files, "file_id").where(name.startswith(NAME_PREFIX[kind]) & name.endswith(".json"))
+    values = F.expr(f"array({', '.join(f'entry.{field}' for field in fields)})")
     return (
-        envelopes.select("*", F.posexplode_outer("entries").alias("position", "entry"))
+        open_envelopes(named)
+        .withColumns(_about_file(kind))
+        .selectExpr(
+            *("file_id", "file_name", "kind", "fault", "created_at", "created_by"),
+            "size(added) AS adds",
+            "posexplode_outer(concat(added, deleted)) AS (position, entry)",
+        )
         .withColumn("entry", js.members(F.col("entry"), fields))
-        .withColumns(
-            {
-                "op": F.when(F.expr("position < adds"), ADD).otherwise(DELETE),
-                "entry_no": F.expr("if(position < adds, position, position - adds) + 1"),
-                **{field: _text(f"entry.{field}") for field in fields},
-            }
+        .withColumn("texts", F.transform(values, _text))
+        .selectExpr(
+            "*",
+            f"if(position < adds, '{ADD}', '{DELETE}') AS op",
+            "if(position < adds, position, position - adds) + 1 AS entry_no",
+            *[f"texts[{index}] AS {field}" for index, field in enumerate(fields)],
         )
     )
 
 
-def _text(value: str) -> Column:
-    return trim_to_empty(js.as_text(F.col(value)))
+def _text(value: Column) -> Column:
+    return trim_to_empty(js.as_text(value))
+
+
+@cache
+def _about_file(kind: str) -> dict[str, Column]:
+    created_at, created_by = (_text(F.col(f"header.created_{part}")) for part in ("at", "by"))
+    return {
+        "kind": F.lit(kind),
+        "fault": _envelope_fault(kind),
+        "created_at": F.coalesce(to_utc_time(created_at), "landed_at"),
+        "created_by": or_default(created_by, "unknown"),
+    }
 
 
 def _envelope_fault(kind: str) -> Column:

@@ -7,6 +7,8 @@ functions give the cubes before and after transfers.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,15 @@ SLICE = ["extraction_date", "work_type"]
 CELL = ["team_member", "measure", "label"]
 CORE_SLICES = 2
 
+# The label under which an entry counts toward each measure; null where it doesn't count.
+MEASURES = {
+    "total": "''",
+    "country": "nullif(country, '')",
+    "document_type": "nullif(document_type, '')",
+    "reversal": "if(is_reversal, '', NULL)",
+    "credit_note": "if(is_credit_note, '', NULL)",
+}
+
 
 def extractions(invoices: DataFrame) -> DataFrame:
     """One row per extraction date, with its period and the work types that it has."""
@@ -53,20 +64,19 @@ def invoice_entries(invoices: DataFrame) -> DataFrame:
 
 
 def on_roster(frame: DataFrame, team_members: DataFrame) -> DataFrame:
-    """The rows whose member is on the roster, former members included."""
+    """The rows whose member is on the roster, former members included.
+
+    Call it on aggregated rows: while the roster can be broadcast, Spark moves the check down to
+    the scan, and beyond that a busy member's rows are merged before they are shuffled.
+    """
     return frame.join(team_members.select("team_member"), "team_member", "left_semi")
 
 
-def by_measure(entries: DataFrame) -> DataFrame:
+def by_measure(entries: DataFrame, measures: Iterable[str] = MEASURES) -> DataFrame:
     """Repeat each entry for every ``measure`` and ``label`` that it counts toward."""
-    measures = """stack(5,
-        'total', '',
-        'country', nullif(country, ''),
-        'document_type', nullif(document_type, ''),
-        'reversal', if(is_reversal, '', NULL),
-        'credit_note', if(is_credit_note, '', NULL)
-    ) AS (measure, label)"""
-    return entries.selectExpr("*", measures).where("label IS NOT NULL")
+    pairs = [f"'{measure}', {MEASURES[measure]}" for measure in measures]
+    stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (measure, label)"
+    return entries.selectExpr("*", stacked).where("label IS NOT NULL")
 
 
 def add_up(measured: DataFrame, *period: str) -> DataFrame:
@@ -76,7 +86,8 @@ def add_up(measured: DataFrame, *period: str) -> DataFrame:
 
 def worked_days(entries: DataFrame, team_members: DataFrame) -> DataFrame:
     """The dates on which each slice has an invoice of a roster member."""
-    return on_roster(entries, team_members).select(*SLICE, "entry_date").distinct()
+    days = entries.select(*SLICE, "entry_date", "team_member").distinct()
+    return on_roster(days, team_members).drop("team_member").distinct()
 
 
 def zero_filled_cube(entries: DataFrame, team_members: DataFrame, periods: DataFrame) -> DataFrame:
@@ -151,9 +162,10 @@ def week_index(tiered_slices: DataFrame, worked_days: DataFrame) -> DataFrame:
 
 def facet_values(entries: DataFrame, team_members: DataFrame) -> DataFrame:
     """The distinct countries and document types of the roster's invoices."""
+    facets = ["country", "document_type"]
     return (
-        on_roster(entries, team_members)
-        .unpivot([], ["country", "document_type"], "facet", "facet_value")
+        on_roster(entries.select("team_member", *facets).distinct(), team_members)
+        .unpivot([], facets, "facet", "facet_value")
         .where("facet_value != ''")
         .distinct()
     )

@@ -19,6 +19,34 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def spread(scan: DataFrame, by: str) -> DataFrame:
+    """Give every core a share of an input that is costly to parse but fills few partitions.
+
+    An input that is large enough to occupy the cluster is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def lookup_table(frame: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
+    """One row per key, to be joined to a large table in which one key may be hot.
+
+    Spark broadcasts the result while it is small. Beyond that it splits hot keys, but only in a
+    join that shuffles both sides itself; grouping by a struct of the keys makes sure of that.
+    """
+    grouped = frame.groupBy(F.expr(f"struct({', '.join(keys)}) AS _key"))
+    return grouped.agg(F.count("*").alias("_rows"), *values).selectExpr("_key.*", "*").drop("_key", "_rows")
+
+
+def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed exactly once per row.
+
+    Spark inlines an ordinary column into the loops and filters that use it, and so repeats the
+    work. It cannot inline the output of a generator.
+    """
+    return frame.withColumn(name, F.explode(F.array(value)))
+
+
 def keep_first(frame: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """One row per key: the one with the least ``order``. Null keys are equal."""
     return _keep_one(frame, keys, order, F.min_by)

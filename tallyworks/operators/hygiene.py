@@ -5,15 +5,17 @@ Findings are reported as names and counts. The text that caused them never reach
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import strict_json
 from tallyworks.functions.numbers import sum_or_zero
-from tallyworks.functions.text import casefold, failed_checks, has_extension, literal_pattern
-from tallyworks.operators.frames import union_all
+from tallyworks.functions.text import casefold, failed_checks, has_extension, literal_pattern, whole
+from tallyworks.operators.frames import union_all, with_computed
 
 # What makes a text unclean. Mojibake is UTF-8 that was once decoded as Latin-1 or Windows-1252.
 FINDINGS = {
@@ -28,8 +30,11 @@ FINDINGS = {
     ),
     "url": r"(?i)https?://(?!127\.0\.0\.1(?![0-9.])|localhost(?![a-z0-9.-]))",
 }
-# Every finding contains a match of this, and most text doesn't: one search spares the seven.
-_SUSPECT = r"[^\x20-\x3f\x41-\x7e]|://|-[0-9a-fA-F]{12}"
+# A plain search for what a finding must contain is far cheaper than its pattern.
+_MUST_CONTAIN = {"replacement": "\N{REPLACEMENT CHARACTER}", "del": "\x7f", "email": "@", "guid": "-", "url": "://"}
+# Text made of these alone can hold no finding but a GUID.
+_HARMLESS = [code for code in (*range(0x20, 0x7F), *range(0xC0, 0x100)) if chr(code) not in "@:"]
+_ALL_HARMLESS = whole(f"(?>[{literal_pattern(''.join(map(chr, _HARMLESS)))}]*)")
 
 # From this length on, a token is also looked for with separators between its characters.
 SPREAD_TOKEN_LENGTH = 7
@@ -39,29 +44,42 @@ DRIVE_PATH = r"(?<![A-Za-z0-9])[A-Za-z]:[\\/]"
 ANY_PATH = rf"{DRIVE_PATH}|\b[a-z][a-z0-9+]*:/|(?<![\w>.])/[\w<]"
 
 
-def text_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every cell of every string column as ``text``, with its table and column name."""
-    return union_all(
-        table.unpivot([], [c for c, kind in table.dtypes if kind == "string"], "column_name", "text")
-        .select(F.lit(name).alias("table_name"), "*")
-        for name, table in tables.items()
-    )
+def _cells(name: str, table: DataFrame, row_filter: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Every string cell as ``text``; with a filter, only of the rows whose joined text passes it."""
+    columns = [column for column, kind in table.dtypes if kind == "string"]
+    if row_filter:
+        table = with_computed(table, "_row", F.concat_ws(" ", *columns)).where(row_filter(F.col("_row")))
+    return table.unpivot([], columns, "column_name", "text").withColumn("table_name", F.lit(name))
+
+
+def _is_suspect(text: Column) -> Column:
+    hyphens = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("-")))
+    return ~text.rlike(_ALL_HARMLESS) | (hyphens >= 4)
 
 
-def findings_in(text: Column) -> Column:
-    """An array with the name of each finding that the text has, and null for the others."""
-    found = F.array(*[F.when(text.rlike(pattern), name) for name, pattern in FINDINGS.items()])
-    return F.when(text.rlike(_SUSPECT), found).otherwise(F.array())
+@cache
+def _findings() -> Column:
+    """An array with the name of each finding that ``text`` has, and null for the others."""
+    text = F.col("text")
+    found = [
+        F.when(text.contains(_MUST_CONTAIN.get(name, "")) & text.rlike(pattern), name)
+        for name, pattern in FINDINGS.items()
+    ]
+    return F.when(_is_suspect(text), F.array(*found)).otherwise(F.array())
 
 
 def _each(frame: DataFrame, values: Column, name: str) -> DataFrame:
     return frame.withColumn(name, F.explode(values)).where(F.isnotnull(name))
 
 
-def count_findings(cells: DataFrame) -> DataFrame:
-    """How many cells of each column have each finding."""
-    found = _each(cells, findings_in(F.col("text")), "finding")
-    return found.groupBy("table_name", "column_name", "finding").agg(F.count("*").alias("cell_count"))
+def _count_cells(hits: Iterable[DataFrame], *keys: str) -> DataFrame:
+    return union_all(hits).groupBy("table_name", "column_name", *keys).agg(F.count("*").alias("cell_count"))
+
+
+def count_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How many cells of each string column of the named tables have each finding."""
+    cells = [_cells(name, table, _is_suspect) for name, table in tables.items()]
+    return _count_cells((_each(part, _findings(), "finding") for part in cells), "finding")
 
 
 def file_text() -> Column:
@@ -80,37 +98,34 @@ def file_findings(raw_files: DataFrame, workbook_rows: DataFrame) -> DataFrame:
         .select("file_id", "text", problem.alias("problem"))
     )
     sheets = workbook_rows.select("file_id", F.explode_outer("cells").alias("text"), "problem")
-    found = F.concat(findings_in(text), F.array("problem"))
+    found = F.concat(_findings(), F.array("problem"))
     return _each(union_all([plain, sheets]), found, "finding").select("file_id", "finding").distinct()
 
 
-def count_denied(cells: DataFrame, tokens: Sequence[str], fragments: Sequence[str]) -> DataFrame:
+def count_denied(tables: Mapping[str, DataFrame], tokens: Sequence[str], fragments: Sequence[str]) -> DataFrame:
     """How many cells of each column hold each term, which is named only by its position, from 1.
 
     A fragment matches anywhere. A token must stand alone, or, if it is long, be what remains of a
     stretch of one line when everything but letters and digits is removed.
     """
-    patterns = {
-        **{("token", n): _token_pattern(t.casefold()) for n, t in enumerate(tokens, 1)},
-        **{("fragment", n): literal_pattern(f.casefold()) for n, f in enumerate(fragments, 1)},
+    text = F.col("text")
+    matches = {
+        **{("token", n): _has_token(text, token.casefold()) for n, token in enumerate(tokens, 1)},
+        **{("fragment", n): text.contains(part.casefold()) for n, part in enumerate(fragments, 1)},
     }
-    hits = [
-        F.when(F.col("text").rlike(pattern), F.struct(F.lit(kind), F.lit(number)))
-        for (kind, number), pattern in patterns.items()
-    ]
+    hits = [F.when(found, F.struct(*map(F.lit, term))) for term, found in matches.items()]
     terms = F.array(*hits).cast("array<struct<term_kind: string, class_no: int>>")
-    suspect = F.col("text").rlike("|".join(patterns.values()))
-    return (
-        _each(cells.withColumn("text", casefold(F.col("text"))), F.when(suspect, terms), "term")
-        .groupBy("table_name", "column_name", "term.term_kind", "term.class_no")
-        .agg(F.count("*").alias("cell_count"))
-    )
+    folded = casefold(text)
+    cells = [_cells(name, table).withColumn("text", folded) for name, table in tables.items()]
+    return _count_cells((_each(part, terms, "term") for part in cells), "term.term_kind", "term.class_no")
 
 
-def _token_pattern(token: str) -> str:
+def _has_token(text: Column, token: str) -> Column:
+    """Plain searches rule out nearly all cells before the pattern has to run."""
     if len(token) >= SPREAD_TOKEN_LENGTH and token.isascii() and token.isalnum():
-        return r"[^a-z0-9\r\n]*+".join(token)
-    return rf"(?<![a-z0-9]){literal_pattern(token)}(?![a-z0-9])"
+        has_letters = reduce(and_, map(text.contains, dict.fromkeys(token)))
+        return has_letters & text.rlike(r"[^a-z0-9\r\n]*+".join(token))
+    return text.contains(token) & text.rlike(rf"(?<![a-z0-9]){literal_pattern(token)}(?![a-z0-9])")
 
 
 def redact(message: Column, known_values: Mapping[str, str], path: str = DRIVE_PATH) -> Column:

@@ -157,22 +157,21 @@ def reconcile(ledger: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def overlapping_documents(invoices: DataFrame) -> DataFrame:
     """Documents stored under more than one extraction, which reports therefore count repeatedly."""
-    holdings = (
-        invoices.where("document_number IS NOT NULL")
-        .groupBy(*DOCUMENT, "team_member")
-        .agg(F.collect_set("extraction_date").alias("dates"), F.count("*").alias("row_count"))
-        .select("*", F.posexplode("dates").alias("date_no", "extraction_date"))
-    )
-    # A holding is repeated for each of its dates, so only its first row counts.
-    counts = F.col("date_no") == 0
+    # Few documents overlap, so they are first sought by an 8-byte digest, which is cheap to
+    # shuffle. A collision only lets a row through to the exact grouping below.
+    rows = invoices.where("document_number IS NOT NULL").withColumn("digest", F.xxhash64(*DOCUMENT))
+    spans = rows.groupBy("digest").agg(
+        (F.min("extraction_date") < F.max("extraction_date")).alias("is_repeated")
+    )
     return (
-        holdings.groupBy(*DOCUMENT)
+        rows.join(materialize(spans.where("is_repeated").select("digest")), "digest", "left_semi")
+        .groupBy(*DOCUMENT)
         .agg(
-            F.size(F.collect_set("extraction_date")).cast("bigint").alias("extraction_count"),
+            F.count_distinct("extraction_date").alias("extraction_count"),
             F.min("extraction_date").alias("first_extraction"),
             F.max("extraction_date").alias("last_extraction"),
-            F.sum(F.when(counts, F.col("row_count"))).alias("row_count"),
-            F.count(F.when(counts, F.col("team_member"))).alias("member_count"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("team_member").alias("member_count"),
         )
         .where("extraction_count > 1")
     )

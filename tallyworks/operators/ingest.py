@@ -6,6 +6,8 @@ office, so Spark broadcasts them while they are small enough and otherwise split
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from tallyworks import domain
 from tallyworks.domain import DEFAULT_UPLOAD_POLICY, UploadPolicy
 from tallyworks.functions.dates import to_export_date
 from tallyworks.functions.numbers import to_amount
-from tallyworks.functions.text import trim, trim_to_empty, whole
+from tallyworks.functions.text import padded, trim, trim_to_empty, whole
+from tallyworks.functions.values import constant
 from tallyworks.operators.exports import FILE, system_lists
-from tallyworks.operators.frames import keep_first
+from tallyworks.operators.frames import keep_first, lookup_table, with_computed
 from tallyworks.schemas import INPUT_TABLES
 
 CONFORMED_COLUMNS = ["row_id", "extraction_date", "source_system", *domain.EXPORT_HEADINGS]
@@ -38,46 +41,51 @@ def conform(rows: DataFrame) -> DataFrame:
 
 def pick_fields(rows: DataFrame) -> DataFrame:
     """Replace ``cells`` by a text column per field, found under the heading of the row's system."""
-    positions = {}
-    for field, headings in domain.EXPORT_HEADINGS.items():
-        by_system = zip(domain.SYSTEMS, headings, strict=True)
-        cases = " ".join(f"WHEN '{system}' THEN '{name}'" for system, name in by_system if name)
-        positions[field] = F.expr(f"int(array_position(_headings, CASE source_system {cases} END))")
-    keeps_entry_date = (positions["entry_date"] > 0) | F.col("source_system").isin(
-        *domain.SYSTEMS_WITH_OWN_ENTRY_DATE
-    )
-    positions["entry_date"] = F.when(keeps_entry_date, positions["entry_date"]).otherwise(
-        positions["posting_date"]
-    )
+    by_system = {
+        system: [headings[index] for headings in domain.EXPORT_HEADINGS.values()]
+        for index, system in enumerate(domain.SYSTEMS)
+    }
+    cells = {
+        field: f"get(cells, int(array_position(_headings, _wanted[{index}])) - 1)"
+        for index, field in enumerate(domain.EXPORT_HEADINGS)
+    }
+    has_no_fallback = f"source_system = '{domain.SYSTEM_WITH_OWN_ENTRY_DATE}'"
+    fallback = f"if({has_no_fallback}, NULL, {cells['posting_date']})"
+    cells["entry_date"] = f"coalesce({cells['entry_date']}, {fallback})"
+    wanted = constant(by_system, "map<string, array<string>>")[F.col("source_system")]
     return (
-        rows.withColumn("_headings", F.col("cells.heading"))
-        .withColumns({name: F.get("cells", at - 1)["cell_text"] for name, at in positions.items()})
-        .drop("cells", "_headings")
+        with_computed(rows.withColumn("_wanted", wanted), "_headings", F.col("cells.heading"))
+        .selectExpr("*", *[f"{cell}.cell_text AS {field}" for field, cell in cells.items()])
+        .drop("cells", "_headings", "_wanted")
     )
 
 
 def clean_fields(rows: DataFrame) -> DataFrame:
     """Type the dates and amounts, and undo what spreadsheets do to ids. Bad values become null."""
+    return rows.withColumns(_cleaned_fields())
+
+
+@cache
+def _cleaned_fields() -> dict[str, Column]:
     user = F.replace(trim_to_empty("user_id"), F.lit("\N{NO-BREAK SPACE}"))
-    return rows.withColumns(
-        {
-            "user_id": F.upper(F.regexp_replace(user, whole("nan"), "")),
-            "amount": to_amount(trim("amount")),
-            **{c: _clean_id(c) for c in ("document_number", "supplier_number", "company_code")},
-            **{c: to_export_date(trim(c)) for c in ("entry_date", "posting_date", "document_date")},
-        }
-    )
+    return {
+        "user_id": F.upper(F.regexp_replace(user, whole("nan"), "")),
+        "amount": to_amount(F.col("amount")),
+        **{c: _clean_id(F.col(c)) for c in ("document_number", "supplier_number", "company_code")},
+        **{c: to_export_date(F.col(c)) for c in ("entry_date", "posting_date", "document_date")},
+    }
 
 
-def _clean_id(column: str) -> Column:
-    text = F.regexp_replace(trim(column), r"\.0\z", "")
-    return F.when(text.isin("None", "nan"), None).otherwise(text)
+def _clean_id(raw: Column) -> Column:
+    """A trimmed id without the '.0' that it gets when a spreadsheet takes it for a number."""
+    is_missing = raw.contains("n") & raw.rlike(padded(r"(?:None|nan)(?:\.0)?"))
+    return F.when(~is_missing, F.regexp_extract(raw, r"(?sU)\A\s*+(.*(?=\.0\s*+\z)|.*\S|)", 1))
 
 
 def logins(team_members: DataFrame) -> DataFrame:
     """Who holds each login; the least name, if several members list it."""
     listed = team_members.select("team_member", F.inline("logins"))
-    return listed.groupBy(*LOGIN).agg(F.min("team_member").alias("team_member"))
+    return lookup_table(listed, LOGIN, F.min("team_member").alias("team_member"))
 
 
 def attribute_members(rows: DataFrame, team_members: DataFrame) -> DataFrame:
@@ -96,13 +104,12 @@ def classify_work_type(
 ) -> DataFrame:
     """Add ``is_csv``, and mark envoy documents that came by bulk upload with their own type."""
     # One row per company and supplier, so overlapping rules cannot multiply invoices.
-    rules = (
-        companies.select("company_code", F.inline("upload_rules"))
-        .groupBy("company_code", "supplier_number")
-        .agg(
-            F.bool_or(F.col("reference_prefix").isNull()).alias("_any_reference"),
-            F.collect_set("reference_prefix").alias("_prefixes"),
-        )
+    supplier = ["company_code", "supplier_number"]
+    rules = lookup_table(
+        companies.select("company_code", F.inline("upload_rules")),
+        supplier,
+        F.bool_or(F.isnull("reference_prefix")).alias("_any_reference"),
+        F.collect_set("reference_prefix").alias("_prefixes"),
     )
     vendor, reference = F.lower("vendor_name"), trim("reference")
     uploaded = (
@@ -117,7 +124,7 @@ def classify_work_type(
     code = F.when(uploaded, domain.BULK_UPLOAD).when(is_envoy, domain.ENVOY).otherwise(domain.MANUAL)
     renamed = F.when(is_envoy & (F.col("is_csv") == domain.BULK_UPLOAD), domain.UPLOADED_ENVOY_TYPE)
     return (
-        rows.join(rules, ["company_code", "supplier_number"], "left")
+        rows.join(rules, supplier, "left")
         .withColumn("is_csv", code)
         .withColumn("document_type", renamed.otherwise(document_type))
         .drop("_any_reference", "_prefixes")
@@ -186,7 +193,8 @@ def filter_to_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
 
 def in_window() -> Column:
     """Whether a row's entry date lies between its ``week_start`` and ``week_end``."""
-    return F.col("entry_date").between(F.col("week_start"), F.col("week_end"))
+    # Null-safe, or Spark would infer a null check and parse every date a second time for it.
+    return F.expr("(entry_date >= week_start AND entry_date <= week_end) <=> true")
 
 
 def drop_repeats(rows: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tallyworks.functions import strict_json as js
 from tallyworks.functions.text import first_verdict, trim, whole
 from tallyworks.operators import change_files as changes
 from tallyworks.operators.change_files import CALENDAR, CALENDAR_FIELDS, CREDIT_FIELDS
+from tallyworks.operators.frames import spread
 
 MAX_BODY_BYTES = 1_000_000
 
@@ -47,7 +48,8 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     failures = {check: ~passed.eqNullSafe(True) for check, passed in checks.items()}
     verdict = first_verdict(otherwise=changes.ACCEPTED, **failures)
     return (
-        changes.open_envelopes(requests.withColumn("kind", first_verdict(**kinds)))
+        changes.open_envelopes(spread(requests, "file_id"))
+        .withColumn("kind", first_verdict(**kinds))
         .select(*requests.columns, "kind", verdict.alias("verdict"))
     )
 

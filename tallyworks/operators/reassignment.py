@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyworks.domain import ENVOY
 from tallyworks.functions.numbers import sum_or_zero, whole_quotient
 from tallyworks.operators import sheets
-from tallyworks.operators.frames import fixed_point, largest_group, union_all
+from tallyworks.operators.frames import fixed_point, largest_group, lookup_table, union_all
 from tallyworks.operators.rowwise import RowFunction, fold_groups
 from tallyworks.session import materialize
 
@@ -126,7 +126,7 @@ def _conditions(rules: DataFrame) -> DataFrame:
 
 
 def _candidates(invoices: DataFrame, rules: DataFrame) -> DataFrame:
-    groups = rules.select(*_GROUP).distinct()
+    groups = lookup_table(rules, _GROUP)
     return invoices.where(F.col("is_csv") == ENVOY).join(groups, _GROUP, "left_semi")
 
 
@@ -141,12 +141,12 @@ def _cut_into_blocks(candidates: DataFrame, block_rows: int) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy(*_GROUP).orderBy("entry_date", "id_range"))
     block = whole_quotient(so_far - F.col("count"), block_rows)
     later = ranged.groupBy(*keys).count().select(*keys, block.alias("block")).where("block > 0")
-    return ranged.join(later, keys, "left").fillna({"block": 0}).drop("id_range")
+    return ranged.join(materialize(later), keys, "left").fillna({"block": 0}).drop("id_range")
 
 
 def _settle_allowances(blocks: DataFrame, conditions: DataFrame) -> DataFrame:
     """Each rule once per block of its group, with the part of its cap that is left for it."""
-    last_blocks = blocks.groupBy(*_GROUP).agg(F.max("block").alias("last_block"))
+    last_blocks = lookup_table(blocks, _GROUP, F.max("block").alias("last_block"))
     cap, block = F.col("invoice_cap"), F.col("block")
     guessed = materialize(
         conditions.join(last_blocks, _GROUP)
@@ -155,7 +155,7 @@ def _settle_allowances(blocks: DataFrame, conditions: DataFrame) -> DataFrame:
     )
     is_shared = cap.isNotNull() & (F.col("last_block") > 0)
     shared, fixed = guessed.where(is_shared), guessed.where(~is_shared)
-    open_groups = shared.select(*_GROUP).distinct()
+    open_groups = lookup_table(shared, _GROUP)
     open_blocks = materialize(blocks.join(open_groups, _GROUP, "left_semi"))
     uncapped = fixed.join(open_groups, _GROUP, "left_semi")
     before = Window.partitionBy("row_no").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)

@@ -5,10 +5,9 @@ The six lists are described as data, and one pass reads the rows of any mix of t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +15,9 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import canonical_time, to_utc_time, to_whole_seconds
 from tallyworks.functions.keys import canonical_json, stable_key, supplier_key
 from tallyworks.functions.numbers import sum_or_zero, to_whole_number
-from tallyworks.functions.text import clean_cell, first_verdict, fold_name, has_extension
-from tallyworks.operators.frames import keep_last
+from tallyworks.functions.text import clean_cell, first_verdict, fold_name
+from tallyworks.functions.values import constant, let
+from tallyworks.operators.frames import keep_last, spread, with_computed
 
 
 @dataclass(frozen=True)
@@ -150,94 +150,133 @@ LISTS = (FOLDER_SUMMARY, FOLDER_HISTORY, OWNER_WEEKS, OPEN_EMAILS, ACTION_LOG, F
 SUMMARY_LISTS = (FOLDER_SUMMARY, FOLDER_HISTORY, OWNER_WEEKS, FOLDER_AUDIT)
 
 _FILE = ["file_name", "list_name"]
-# A field's name tells its type; any other field is text.
-_NUMBER_ENDINGS, _TIME_ENDING = ("_count", "_change"), "_at"
-_DATE_FIELDS = ("snapshot_date", "week_start", "week_end")
 
 
+@cache
 def list_of_file() -> Column:
     """The name of the list that ``file_name`` belongs to; null if none, or not a snapshot format."""
-    stem = fold_name(F.regexp_replace("file_name", r"\.[^.]*\z", ""))
-    occurs = {each.name: stem.contains(each.name.lower().replace("_", "")) for each in LISTS}
-    return F.when(has_extension("file_name", "json", "csv", "xlsx"), first_verdict(**occurs))
+    name = F.col("file_name")
+    extension = F.substring_index(name, ".", -1)
+    stem = fold_name(F.left(name, F.length(name) - F.length(extension)))
+
+    def first_list_in(folded: Column) -> Column:
+        names = {each.name: each.name.lower().replace("_", "") for each in LISTS}
+        return first_verdict(**{list_name: folded.contains(part) for list_name, part in names.items()})
+
+    return F.when(F.lower(extension).isin("json", "csv", "xlsx"), let(stem, first_list_in))
 
 
 def parse(rows: DataFrame, lists: Sequence[MailboxList]) -> DataFrame:
     """Replace ``cells`` by the typed fields of each row's ``list_name``, and add ``fault``.
 
-    Fields of other lists are null. ``fault`` names a required field that is empty, or a time or
-    number that cannot be read. It is '' for a sound row, and null for one that is no record.
+    There is a column for every field of ``lists``, null on the rows of lists without it. ``fault``
+    names a required field that is empty, or a time or number that cannot be read. It is '' for a
+    sound row, and null for one that is no record.
     """
     fields = list(dict.fromkeys(field for each in lists for field in each.aliases))
-    # Reversed, because the last cell counts where a heading repeats.
-    located = rows.withColumns(
-        {
-            "_headings": F.reverse(F.transform("cells.heading", fold_name)),
-            "_values": F.reverse("cells.cell_text"),
-        }
+    headings, values, fault = _readers()
+    typed = (
+        with_computed(rows, "_headings", headings)
+        .withColumn("_values", values)
+        .withColumn("fault", fault)
+        .selectExpr("*", *[f"{_value_of(f)}.{_type_of(f)} AS {f}" for f in fields])
     )
-    texts = located.withColumns({f"_{field}": _field_text(field, lists) for field in fields})
-    typed = texts.withColumns({field: _typed(field, F.col(f"_{field}")) for field in fields})
-    updated_at = F.coalesce("source_updated_at", to_whole_seconds(F.col("modified_at")))
-    typed = typed.withColumns({"fault": _fault(fields, lists), "source_updated_at": updated_at})
-    if "email_key" in fields:
-        typed = typed.withColumn("email_key", _email_key())
-    if "action_key" in fields:
-        typed = typed.withColumn("action_key", _action_key())
-    return typed.selectExpr("row_id", "file_name", "list_name", "fault", *fields)
-
-
-def _field_text(field: str, lists: Sequence[MailboxList]) -> Column:
+    for field, value in _fallbacks().items():
+        if field in fields:
+            typed = typed.withColumn(field, value)
+    return typed.selectExpr("row_id", *_FILE, "fault", *fields)
+
+
+def _type_of(field: str) -> str:
+    if field.endswith(("_count", "_change")):
+        return "number"
+    if field.endswith(("_date", "_start", "_end")):
+        return "day"
+    return "time" if field.endswith("_at") else "text"
+
+
+def _value_of(field: str) -> str:
+    owners = [each for each in LISTS if field in each.aliases]
+    positions = ", ".join(f"'{each.name}', {list(each.aliases).index(field)}" for each in owners)
+    return f"get(_values, map({positions})[list_name])"
+
+
+@cache
+def _readers() -> tuple[Column, Column, Column]:
+    """A row's folded ``_headings``, from them its ``_values``, and from those its fault.
+
+    They loop over the fields of the row's list, which keeps the plan small and makes a row pay
+    only for its own list.
+    """
+    layouts = {
+        each.name: [
+            {"name": f, "type": _type_of(f), "is_required": f in each.required, "aliases": aliases}
+            for f, aliases in each.aliases.items()
+        ]
+        for each in LISTS
+    }
+    layout = "struct<name: string, type: string, is_required: boolean, aliases: array<string>>"
+    fields = constant(layouts, f"map<string, array<{layout}>>")[F.col("list_name")]
+    # Reversed, because the last cell counts where a heading repeats.
+    headings = F.array_join(F.reverse(F.transform("cells.heading", fold_name)), ",", "")
+    values = F.zip_with(fields, F.transform(fields, _text), _typed)
+    fault = F.coalesce(F.array_min(F.zip_with(fields, "_values", _fault)), F.lit(""))
+    return headings, values, F.when(F.isnotnull("cells"), fault)
+
+
+def _text(field: Column) -> Column:
     """The cleaned cell under the first of the field's aliases that the row has, even if blank."""
-    owners = [each for each in lists if field in each.aliases]
-    cases = []
-    for each in owners:
-        found = [f"nullif(array_position(_headings, '{alias}'), 0)" for alias in each.aliases[field]]
-        cases.append(f"WHEN '{each.name}' THEN coalesce({', '.join(found)})")
-    cell = F.expr(f"element_at(_values, int(CASE list_name {' '.join(cases)} END))")
-    return F.when(F.col("list_name").isin([each.name for each in owners]), clean_cell(cell))
-
-
-def _typed(field: str, text: Column) -> Column:
-    if field.endswith(_NUMBER_ENDINGS):
-        return F.when(text == "", 0).otherwise(to_whole_number(text))
-    if field.endswith(_TIME_ENDING):
-        return to_utc_time(text)
-    return to_utc_time(text).cast("date") if field in _DATE_FIELDS else text
-
-
-def _fault(fields: Sequence[str], lists: Sequence[MailboxList]) -> Column:
-    missing = [
-        f"WHEN list_name = '{each.name}' AND _{field} = '' THEN 'missing {field}'"
-        for each in lists
-        for field in each.required
-    ]
-    unreadable = [
-        f"WHEN _{field} != '' AND {field} IS NULL THEN 'unreadable {field}'"
-        for field in fields
-        if field.endswith((*_NUMBER_ENDINGS, _TIME_ENDING)) or field in _DATE_FIELDS
-    ]
-    return F.expr(f"CASE WHEN cells IS NULL THEN NULL {' '.join(missing + unreadable)} ELSE '' END")
-
-
-def _email_key() -> Column:
-    content = canonical_json(
-        received_at=canonical_time(F.col("received_at"), F.col("_received_at")),
-        sender_email=F.col("sender_email"),
-        subject=F.col("subject"),
+    from_end = F.aggregate(
+        field["aliases"],
+        F.lit(0),
+        lambda found, alias: F.when(found > 0, found).otherwise(F.find_in_set(alias, "_headings")),
     )
-    return stable_key(F.col("email_key"), "email_", content)
+    return clean_cell(F.get("cells", F.size("cells") - from_end)["cell_text"])
+
 
+def _fault(field: Column, value: Column) -> Column:
+    is_unread = value["number"].isNull() & value["time"].isNull() & value["day"].isNull()
+    kind = F.when(value["text"] == "", F.when(field["is_required"], "missing ")).when(
+        (field["type"] != "text") & is_unread, "unreadable "
+    )
+    return F.concat(kind, field["name"])
 
-def _action_key() -> Column:
-    actioned_at = canonical_time(F.col("actioned_at"), F.col("_actioned_at"))
-    content = F.concat_ws("|", "email_key", actioned_at, "action_type")
-    return stable_key(F.col("action_key"), "action_", content)
+
+def _typed(field: Column, text: Column) -> Column:
+    kind, time = field["type"], to_utc_time(text)
+    number = F.when(text == "", 0).otherwise(to_whole_number(text))
+    return F.struct(
+        text.alias("text"),
+        F.when(kind == "number", number).alias("number"),
+        F.when(kind == "time", time).alias("time"),
+        F.when(kind == "day", time.cast("date")).alias("day"),
+    )
+
+
+@cache
+def _fallbacks() -> dict[str, Column]:
+    """What stands in for a field that is empty, in the order in which they build on each other."""
+    received_at, actioned_at = (
+        canonical_time(F.col(field), F.expr(f"{_value_of(field)}.text"))
+        for field in ("received_at", "actioned_at")
+    )
+    email = canonical_json(
+        received_at=received_at, sender_email=F.col("sender_email"), subject=F.col("subject")
+    )
+    action = F.concat_ws("|", "email_key", actioned_at, "action_type")
+    return {
+        "source_updated_at": F.coalesce("source_updated_at", to_whole_seconds(F.col("modified_at"))),
+        "email_key": stable_key(F.col("email_key"), "email_", email),
+        "action_key": stable_key(F.col("action_key"), "action_", action),
+    }
 
 
 def route_and_parse(snapshot_rows: DataFrame, lists: Sequence[MailboxList] = LISTS) -> DataFrame:
-    """All rows, routed by their file's name; only those of ``lists`` have their fields read."""
-    return parse(snapshot_rows.withColumn("list_name", list_of_file()), lists)
+    """The parsed rows of the files that belong to ``lists``; for all lists, of every file."""
+    routed = with_computed(spread(snapshot_rows, "row_id"), "list_name", list_of_file())
+    if len(lists) < len(LISTS):
+        routed = routed.where(F.col("list_name").isin([each.name for each in lists]))
+    return parse(routed, lists)
 
 
 def tally_files(parsed: DataFrame) -> DataFrame:
@@ -279,40 +318,22 @@ def current_files(tallies: DataFrame) -> dict[str, str]:
     return {list_name: file_name for list_name, file_name in found.items() if file_name}
 
 
-def read_files(
-    snapshot_rows: DataFrame, files: dict[str, str], lists: Sequence[MailboxList]
-) -> DataFrame:
-    """The parsed records of the given file of each list. The file names reach the scan."""
-    wanted = {each.name: F.col("file_name") == F.lit(files.get(each.name)) for each in lists}
-    records = snapshot_rows.where(reduce(or_, wanted.values()) & F.isnotnull("cells"))
-    return parse(records.withColumn("list_name", first_verdict(**wanted)), lists)
-
-
-def find_current_files(snapshot_rows: DataFrame, lists: Sequence[MailboxList]) -> dict[str, str]:
-    """Validate the files of these lists, and name the current one of each."""
-    routed = snapshot_rows.withColumn("list_name", list_of_file())
-    candidates = routed.where(F.col("list_name").isin([each.name for each in lists]))
-    return current_files(tally_files(parse(candidates, lists)))
-
-
-def current_records(snapshot_rows: DataFrame, lists: Sequence[MailboxList]) -> DataFrame:
-    """The parsed records of the lists' current files, repeats included."""
-    return read_files(snapshot_rows, find_current_files(snapshot_rows, lists), lists)
+def records_of(parsed: DataFrame, files: Iterable[str]) -> DataFrame:
+    """The records of these valid files, repeats included."""
+    return parsed.where(F.col("file_name").isin(list(files)) & F.isnotnull("fault"))
 
 
 def last_per_key(records: DataFrame, lists: Sequence[MailboxList]) -> DataFrame:
     """One record per list and key: the one that stands last in its file."""
-    keys = [
-        F.when(F.col("list_name") == each.name, F.array(*[F.col(c).cast("string") for c in each.key]))
-        for each in lists
-    ]
-    keyed = records.withColumn("_key", F.coalesce(*keys))
+    keys = [f"WHEN '{each.name}' THEN concat({', '.join(each.key)})" for each in lists]
+    keyed = records.withColumn("_key", F.expr(f"CASE list_name {' '.join(keys)} END"))
     return keep_last(keyed, ["list_name", "_key"], "row_id").drop("_key")
 
 
-def as_table(records: DataFrame, mailbox_list: MailboxList) -> DataFrame:
-    """The table that one list's records give."""
-    rows = keep_last(records, mailbox_list.key, "row_id")
+def as_table(parsed: DataFrame, mailbox_list: MailboxList, files: Mapping[str, str]) -> DataFrame:
+    """The table that a list gets from its file among ``files``; empty if it has none."""
+    records = records_of(parsed, [files.get(mailbox_list.name)])
+    rows = keep_last(records.selectExpr("row_id", *mailbox_list.aliases), mailbox_list.key, "row_id")
     if "supplier_key" in mailbox_list.columns:
         rows = rows.withColumn("supplier_key", supplier_key())
     return rows.selectExpr(*mailbox_list.columns)

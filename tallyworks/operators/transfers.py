@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.domain import ENVOY, ENVOY_TYPE, WORK_TYPES
 from tallyworks.functions.text import or_default
-from tallyworks.operators.cubes import CELL, SLICE, add_up, by_measure
-from tallyworks.operators.frames import fixed_point, flag_known, largest_group, union_all
+from tallyworks.operators.cubes import SLICE, add_up, by_measure
+from tallyworks.operators.frames import fixed_point, flag_known, largest_group, lookup_table, union_all
 from tallyworks.operators.rowwise import fold_groups
 from tallyworks.session import materialize
 
@@ -62,9 +62,10 @@ def settle(
 
     ledger = materialize(ledger)
     givers = ledger.where("kind = 'request'").selectExpr(*SLICE, "from_member AS to_member")
+    givers = lookup_table(givers, givers.columns)
 
     def refold(moves: DataFrame) -> DataFrame:
-        crossing = moves.where(giver != receiver).join(givers.distinct(), givers.columns)
+        crossing = moves.where(giver != receiver).join(givers, givers.columns)
         return _fold(union_all([ledger, _receipts(crossing).withColumn("shard", receiver)]))
 
     return fixed_point(materialize(_fold(ledger)), refold)
@@ -86,15 +87,16 @@ def _live(overrides: DataFrame) -> DataFrame:
 
 
 def _balances(entries: DataFrame, weeks: DataFrame, live: DataFrame) -> DataFrame:
-    """The daily counts that some override draws on. Having no credit date, they sort first."""
-    named = "stack(3, 'total', '', 'country', country, 'document_type', document_type)"
-    drawn_on = live.selectExpr(*_WEEK, "from_member AS team_member", f"{named} AS (measure, label)")
-    return (
-        add_up(by_measure(entries.join(weeks, SLICE)), "week_start", "entry_date")
-        .join(drawn_on.distinct(), [*_WEEK, *CELL], "left_semi")
-        .withColumnsRenamed({"team_member": "from_member", "doc_count": "credit"})
-        .withColumn("kind", F.lit("balance"))
-        .drop("week_start")
+    """The daily counts that overrides may draw on. Having no credit date, they sort first."""
+    # A giver mostly names one label or none, so the range of their labels is a tight filter.
+    named = [f"{edge}(nullif({c}, '')) AS {edge}_{c}" for c in _NAMED for edge in ("min", "max")]
+    drawn_on = [f"if({c} >= min_{c} AND {c} <= max_{c}, {c}, NULL) AS {c}" for c in _NAMED]
+    giver = [*_WEEK, "team_member"]
+    givers = lookup_table(live.withColumnRenamed("from_member", "team_member"), giver, *map(F.expr, named))
+    held = entries.join(weeks, SLICE).join(givers, giver)
+    measured = by_measure(held.selectExpr(*SLICE, "entry_date", "team_member", "credit", *drawn_on), ["total", *_NAMED])
+    return add_up(measured, "entry_date").selectExpr(
+        *SLICE, "entry_date", "team_member AS from_member", "measure", "label", "doc_count AS credit", "'balance' AS kind"
     )
 
 

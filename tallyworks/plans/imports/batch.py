@@ -52,33 +52,23 @@ class ImportBatch:
         """The chosen files' rows in the common schema."""
         return ingest.conform(ingest.rows_of_files(self._rows, self.chosen))
 
+    @cached_property
+    def team_rows(self) -> DataFrame:
+        """The conformed rows that a team member posted."""
+        return ingest.attribute_members(self.conformed, self.team_members)
+
     @cached_property
     def classified(self) -> DataFrame:
         """The team's rows, classified."""
         companies = self._warehouse.read("companies")
         return ingest.classify(self.conformed, self.team_members, companies, self._policy)
 
-    @cached_property
-    def activity(self) -> DataFrame:
-        """What each login posted in each extraction."""
-        return materialize(ingest.activity(self.conformed))
-
-    @cached_property
-    def team_activity(self) -> DataFrame:
-        """What the team's logins posted."""
-        return ingest.attribute_members(self.activity, self.team_members)
-
     @cached_property
     def windows(self) -> DataFrame:
         """The period that each extraction covers."""
-        return materialize(ingest.import_windows(self.team_activity))
-
-    @cached_property
-    def invoices(self) -> DataFrame:
-        """The rows to store."""
-        return ingest.load(self.classified, self.windows)
+        return materialize(ingest.windows_of(self.team_rows))
 
     @cached_property
     def ledger(self) -> DataFrame:
         """The audit row of each extraction."""
-        return ingest.ledger(self.windows, self.chosen, self.invoices)
+        return ingest.ledger(self.windows, self.chosen, ingest.load(self.classified, self.windows))

@@ -13,6 +13,7 @@ from tallyworks.errors import IncompleteOutputError, JobError, NoInputError
 from tallyworks.functions.dates import time_literal, utc_now
 from tallyworks.operators import exports, import_audit, ingest
 from tallyworks.plans.imports.batch import ImportBatch
+from tallyworks.session import materialize
 from tallyworks.sources.warehouse import Transaction, Warehouse, partitions_touched
 
 
@@ -29,13 +30,15 @@ def import_exports(
     dates = partitions_touched("invoices", batch.chosen)
     if not dates:
         raise NoInputError(f"no usable export file for {extraction_date or 'any date'}")
+    activity = materialize(ingest.activity(batch.conformed))
+    team_activity = ingest.attribute_members(activity, batch.team_members)
     with warehouse.transaction() as tx:
         tx.replace("missing_systems", exports.missing_exports(batch.chosen))
-        tx.replace("unknown_users", import_audit.unknown_users(batch.activity, batch.team_members))
-        tx.replace("unknown_doc_types", import_audit.unknown_document_types(batch.team_activity))
-        replace_extractions(
-            tx, None if rebuild else dates, batch.invoices, batch.windows, batch.chosen
-        )
+        tx.replace("unknown_users", import_audit.unknown_users(activity, batch.team_members))
+        tx.replace("unknown_doc_types", import_audit.unknown_document_types(team_activity))
+        windows = materialize(ingest.import_windows(team_activity))
+        invoices = ingest.load(batch.classified, windows)
+        replace_extractions(tx, None if rebuild else dates, invoices, windows, batch.chosen)
         tx.report("import", {"extraction_dates": sorted(dates), "rebuild": rebuild})
 
 

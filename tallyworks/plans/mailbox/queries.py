@@ -16,12 +16,7 @@ from tallyworks.operators.snapshots import (
     SUMMARY_LISTS,
 )
 from tallyworks.plans import defaults
-from tallyworks.plans.mailbox.tables import (
-    all_tables,
-    email_tables,
-    snapshot_tables,
-    summary_tables,
-)
+from tallyworks.plans.mailbox.tables import Snapshots, all_tables, email_tables, summary_tables
 from tallyworks.sources.warehouse import Warehouse
 
 _SUMMARY_COLUMNS = (
@@ -39,25 +34,23 @@ def derive_supplier_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the current snapshots' emails and actions keys that last from one export to the next."""
-    rows = Warehouse(spark, data_dir).read("snapshot_rows")
-    records = snapshots.current_records(rows, [OPEN_EMAILS, ACTION_LOG])
+    records = Snapshots(Warehouse(spark, data_dir), [OPEN_EMAILS, ACTION_LOG]).records()
     return records.select("row_id", "list_name", "email_key", "action_key")
 
 
 def sla_load_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the current snapshot of open emails into a typed table, one row per email."""
-    return snapshot_tables(Warehouse(spark, data_dir), OPEN_EMAILS)[OPEN_EMAILS.name]
+    return Snapshots(Warehouse(spark, data_dir), [OPEN_EMAILS]).table(OPEN_EMAILS)
 
 
 def sla_load_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the current snapshot of the action log into a typed table, one row per action."""
-    return snapshot_tables(Warehouse(spark, data_dir), ACTION_LOG)[ACTION_LOG.name]
+    return Snapshots(Warehouse(spark, data_dir), [ACTION_LOG]).table(ACTION_LOG)
 
 
 def sla_load_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the current snapshots of the four folder and owner summaries into typed rows."""
-    rows = Warehouse(spark, data_dir).read("snapshot_rows")
-    records = snapshots.current_records(rows, SUMMARY_LISTS)
+    records = Snapshots(Warehouse(spark, data_dir), SUMMARY_LISTS).records()
     return snapshots.last_per_key(records, SUMMARY_LISTS).selectExpr(*_SUMMARY_COLUMNS)
 
 

@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tallyworks.operators import snapshots
-from tallyworks.operators.snapshots import MailboxList
+from tallyworks.operators.snapshots import LISTS, MailboxList
+from tallyworks.session import materialize
 from tallyworks.sources.warehouse import Warehouse
 
 
+class Snapshots:
+    """The snapshot files of some lists, parsed once, and the current one of each list."""
+
+    def __init__(self, warehouse: Warehouse, lists: Sequence[MailboxList] = LISTS) -> None:
+        rows = warehouse.read_or_empty("snapshot_rows")
+        self._parsed = materialize(snapshots.route_and_parse(rows, lists))
+        self.tallies = snapshots.tally_files(self._parsed)
+        self.current_files = snapshots.current_files(self.tallies)
+
+    def records(self) -> DataFrame:
+        """The records of all current files, repeats included."""
+        return snapshots.records_of(self._parsed, self.current_files.values())
+
+    def table(self, mailbox_list: MailboxList) -> DataFrame:
+        """The table that a list's current file gives."""
+        return snapshots.as_table(self._parsed, mailbox_list, self.current_files)
+
+
 def email_tables(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The open emails and the action log."""
     return warehouse.read_or_empty("open_emails"), warehouse.read_or_empty("email_actions")
@@ -16,9 +37,12 @@ def email_tables(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 def summary_tables(warehouse: Warehouse, *lists: MailboxList) -> list[DataFrame]:
     """Each list's imported table or, if it has never been imported, its current snapshot."""
-    stored = {each.name: warehouse.read(each.table) for each in lists if warehouse.has(each.table)}
-    fresh = snapshot_tables(warehouse, *[each for each in lists if each.name not in stored])
-    return [(stored | fresh)[each.name] for each in lists]
+    never_imported = [each for each in lists if not warehouse.has(each.table)]
+    fresh = Snapshots(warehouse, never_imported) if never_imported else None
+    return [
+        fresh.table(each) if each in never_imported else warehouse.read(each.table)
+        for each in lists
+    ]
 
 
 def all_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -26,15 +50,3 @@ def all_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     lists = (snapshots.OPEN_EMAILS, snapshots.ACTION_LOG, *snapshots.SUMMARY_LISTS)
     tables = (*email_tables(warehouse), *summary_tables(warehouse, *snapshots.SUMMARY_LISTS))
     return {each.name: table for each, table in zip(lists, tables, strict=True)}
-
-
-def snapshot_tables(warehouse: Warehouse, *lists: MailboxList) -> dict[str, DataFrame]:
-    """The table that each list's current snapshot gives, by list name."""
-    if not lists:
-        return {}
-    rows = warehouse.read_or_empty("snapshot_rows")
-    files = snapshots.find_current_files(rows, lists)
-    return {
-        each.name: snapshots.as_table(snapshots.read_files(rows, files, [each]), each)
-        for each in lists
-    }

@@ -15,16 +15,14 @@ from tallyworks.sources.warehouse import Warehouse
 STORED_TABLES = ("invoices", "absences", "credit_overrides", "open_emails", "email_actions")
 
 
-def _stored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     warehouse = Warehouse(spark, data_dir)
-    return hygiene.text_cells(
-        {name: warehouse.read(name).selectExpr(*INPUT_TABLES[name]) for name in STORED_TABLES}
-    )
+    return {name: warehouse.read(name).selectExpr(*INPUT_TABLES[name]) for name in STORED_TABLES}
 
 
 def text_hygiene_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored cells with broken characters, addresses, GUIDs or outside links."""
-    return hygiene.count_findings(_stored_cells(spark, data_dir))
+    return hygiene.count_findings(_stored_tables(spark, data_dir))
 
 
 def denylist_scan(
@@ -34,7 +32,7 @@ def denylist_scan(
     fragments: Sequence[str] = defaults.DENIED_FRAGMENTS,
 ) -> DataFrame:
     """Count the stored cells that hold forbidden terms, naming each term only by its number."""
-    return hygiene.count_denied(_stored_cells(spark, data_dir), tokens, fragments)
+    return hygiene.count_denied(_stored_tables(spark, data_dir), tokens, fragments)
 
 
 def file_hygiene_scan(spark: SparkSession, data_dir: str) -> DataFrame:

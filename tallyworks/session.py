@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs the next stage a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same stages many times; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Adaptive execution renders the plan as text after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,7 +11,6 @@ CLASSIFIED_INVOICE_COLUMNS = {c: t for c, t in INPUT_TABLES["invoices"].items()
 
 # Left alone, Spark escapes quotes with backslashes and trims the values that it writes.
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
@@ -21,7 +20,7 @@ _DIALECT = {
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write one file per partition into a new folder; their names sort in partition order."""
-    frame.write.options(**_DIALECT).csv(folder)
+    frame.write.options(**_DIALECT).csv(folder, header=True)
 
 
 def read_classified_invoices(spark: SparkSession, path: str) -> DataFrame:
@@ -31,17 +30,23 @@ def read_classified_invoices(spark: SparkSession, path: str) -> DataFrame:
     fails the read.
     """
     # Records end at LF, which keeps line breaks inside quotes as they are. In a file with CRLF
-    # endings that leaves a CR on the last field, so that field is read as text and then cast.
-    last, last_type = list(CLASSIFIED_INVOICE_COLUMNS.items())[-1]
+    # endings that leaves a CR on the last field, which Spark would accept neither as a number nor
+    # as a heading. So that field is cast afterwards, and the header is told by its text.
+    columns = CLASSIFIED_INVOICE_COLUMNS
+    first, *_, last = columns
     rows = spark.read.options(**_DIALECT).csv(
         path,
-        schema=ddl(CLASSIFIED_INVOICE_COLUMNS | {last: "string"}),
+        schema=ddl(columns | {last: "string", "unparsed": "string"}),
+        columnNameOfCorruptRecord="unparsed",
         multiLine=True,
-        enforceSchema=False,
-        mode="FAILFAST",
         dateFormat="yyyy-MM-dd",
     )
-    last_value = F.nullif(F.btrim(last, F.lit("\r")), F.lit("")).cast(last_type)
-    return rows.withColumn(last, last_value).select(
-        F.monotonically_increasing_id().alias("invoice_id"), "*"
+    is_header = F.isnull(first) & (F.translate("unparsed", '"\r\n', "") == ",".join(columns))
+    complaint = F.concat(F.lit("malformed header or record in "), "_metadata.file_name")
+    is_record = F.when(F.isnull("unparsed"), True).when(~is_header, F.raise_error(complaint))
+    last_value = F.nullif(F.btrim(last, F.lit("\r")), F.lit("")).cast(columns[last])
+    return (
+        rows.where(is_record)
+        .withColumn(last, last_value)
+        .selectExpr("monotonically_increasing_id() AS invoice_id", *columns)
     )

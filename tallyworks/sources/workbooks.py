@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyworks.domain import FIRST_DATA_ROW
 from tallyworks.functions.dates import SPREADSHEET_EPOCH
 from tallyworks.functions.text import has_extension, trim
+from tallyworks.operators.frames import spread
 from tallyworks.operators.rowwise import flat_map
 
 # Given a workbook's sheet names in tab order, the sheets to read and the first row of each.
@@ -60,7 +61,7 @@ def scan(raw_files: DataFrame, choose: SheetChoice = data_sheets) -> DataFrame:
 
     workbooks = raw_files.where(has_extension("file_name", "xlsx")).select("file_id", "file_bytes")
     schema = "file_id bigint, sheet string, row_no bigint, cells array<string>, problem string"
-    return flat_map(workbooks, expand, schema)
+    return flat_map(spread(workbooks, "file_id"), expand, schema)
 
 
 def cells(sheet_rows: DataFrame) -> DataFrame:

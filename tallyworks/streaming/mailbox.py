@@ -63,9 +63,8 @@ def _stage_snapshots(tx: Transaction, rows: DataFrame) -> None:
     grown = partitions_touched("arrived_snapshot_rows", arrivals)
     for each in snapshots.LISTS:
         if each.name in grown or before.get(each.name) != now.get(each.name):
-            is_current = (F.col("file_name") == F.lit(now.get(each.name))) & F.isnotnull("fault")
-            records = tx.read("arrived_snapshot_rows", [each.name]).where(is_current)
-            tx.replace(each.table, snapshots.as_table(records, each))
+            arrived = tx.read("arrived_snapshot_rows", [each.name])
+            tx.replace(each.table, snapshots.as_table(arrived, each, now))
     tx.report("streamed_snapshots", now)
 
 

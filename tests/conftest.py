@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyworks.session import CHECKPOINT_DIR, build_session
+from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
 
@@ -54,3 +55,9 @@ def tables(tmp_path: Path) -> Callable[..., str]:
 def out(tmp_path: Path) -> str:
     """A folder for a job's warehouse."""
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of random tables full of nulls, repeats and malformed values."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyworks.schemas import INPUT_TABLES
 
@@ -51,3 +53,32 @@ def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection,
     expected = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in types]
     assert frame.dtypes == expected, f"columns are {frame.dtypes}, not {expected}"
     assert_same_rows(frame.collect(), result.fetchall())
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The frame's plan as text; after it was collected, the plan that adaptive execution ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change SQL settings, named without 'spark.sql.', for the duration of a block."""
+    before = {name: spark.conf.get(f"spark.sql.{name}") for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> list:
+    """What a column function gives for each text, in order."""
+    frame = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    return [row[0] for row in frame.select(function(frame.text)).collect()]
+
+
+def failing(*_: object, **__: object) -> None:
+    """Stands in for a step that breaks down."""
+    raise OSError("disk full at /srv/desk/store")

@@ -118,7 +118,8 @@ def write_tables(folder: Path, **rows: list[Record]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     rows = {"team_members": ROSTER, "companies": COMPANIES} | rows
     for table in INPUT_TABLES:
-        pq.write_table(as_arrow(table, rows.get(table, [])), folder / f"{table}.parquet")
+        content = as_arrow(table, rows.get(table, []))
+        pq.write_table(content, folder / f"{table}.parquet", row_group_size=250)
     return str(folder)
 
 
