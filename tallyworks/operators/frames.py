@@ -103,7 +103,9 @@ def for_each_period(frame: DataFrame, periods: DataFrame) -> DataFrame:
     travels to the tasks as one array, and ``frame`` is never broadcast.
     """
     calendar = periods.agg(F.collect_list(F.struct("*"))).scalar()
-    return frame.select("*", F.inline(calendar))
+    # The input is far smaller than the output, so it is dealt out first.
+    tasks = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(tasks, frame.columns[0]).select("*", F.inline(calendar))
 
 
 def flag_known(frame: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:

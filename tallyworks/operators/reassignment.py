@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from tallyworks.domain import ENVOY
 from tallyworks.functions.numbers import sum_or_zero, whole_quotient
 from tallyworks.operators import sheets
-from tallyworks.operators.frames import fixed_point, largest_group, lookup_table, union_all
+from tallyworks.operators.frames import (
+    fixed_point,
+    largest_group,
+    lookup_table,
+    number_rows,
+    union_all,
+)
 from tallyworks.operators.rowwise import RowFunction, fold_groups
 from tallyworks.session import materialize
 
@@ -31,6 +37,7 @@ BLOCK_ROWS = 100_000
 
 INVOICE = ["extraction_date", "invoice_id"]
 _GROUP = ["week_start", "company_code"]
+_QUEUE = ["entry_date", "invoice_id", "extraction_date"]
 _OWNERS = ["team_member", "original_team_member"]
 _TAKEN = """
     extraction_date date, invoice_id bigint, team_member string, original_team_member string,
@@ -81,7 +88,9 @@ def take_invoices(invoices: DataFrame, rules: DataFrame, block_rows: int = BLOCK
         blocks = candidates.withColumn("block", F.lit(0))
         allowed = conditions.withColumns({"block": F.lit(0), "allowance": F.col("invoice_cap")})
     else:
-        blocks = materialize(_cut_into_blocks(candidates, block_rows))
+        queued = number_rows(candidates, _QUEUE, "place", within=_GROUP)
+        block = whole_quotient(F.col("place") - 1, block_rows)
+        blocks = queued.withColumn("block", block).drop("place")
         allowed = _settle_allowances(blocks, conditions)
     return _fold(blocks, allowed, _taken_in_block, _TAKEN)
 
@@ -130,20 +139,6 @@ def _candidates(invoices: DataFrame, rules: DataFrame) -> DataFrame:
     return invoices.where(F.col("is_csv") == ENVOY).join(groups, _GROUP, "left_semi")
 
 
-def _cut_into_blocks(candidates: DataFrame, block_rows: int) -> DataFrame:
-    """Add ``block``, rising with entry date and id, without ranking a group's invoices.
-
-    Ids are unique, so a range of ``block_rows`` ids holds at most that many invoices. Only the
-    ranges' sizes are accumulated, and neighbouring ranges are packed into blocks.
-    """
-    ranged = candidates.withColumn("id_range", whole_quotient(F.col("invoice_id"), block_rows))
-    keys = [*_GROUP, "entry_date", "id_range"]
-    so_far = F.sum("count").over(Window.partitionBy(*_GROUP).orderBy("entry_date", "id_range"))
-    block = whole_quotient(so_far - F.col("count"), block_rows)
-    later = ranged.groupBy(*keys).count().select(*keys, block.alias("block")).where("block > 0")
-    return ranged.join(materialize(later), keys, "left").fillna({"block": 0}).drop("id_range")
-
-
 def _settle_allowances(blocks: DataFrame, conditions: DataFrame) -> DataFrame:
     """Each rule once per block of its group, with the part of its cap that is left for it."""
     last_blocks = lookup_table(blocks, _GROUP, F.max("block").alias("last_block"))
@@ -179,7 +174,7 @@ def _fold(blocks: DataFrame, rules: DataFrame, fold: RowFunction, schema: str) -
             rules.withColumn("days", rule_days).drop("weekdays", "invoice_cap", "last_block"),
         ]
     )
-    return fold_groups(rows, [*_GROUP, "block"], ["row_no", "entry_date", "invoice_id"], fold, schema)
+    return fold_groups(rows, [*_GROUP, "block"], ["row_no", *_QUEUE], fold, schema)
 
 
 def _day_bit(weekday: Column) -> Column:

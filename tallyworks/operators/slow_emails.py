@@ -18,7 +18,7 @@ from tallyworks.functions.dates import calendar_days
 from tallyworks.operators.frames import keep_first, union_all
 from tallyworks.session import materialize
 
-STAGES = (("folder",), ("topic", "weekday"), ("owner", "domain"))
+STAGES = (("folder", "weekday"), ("topic", "owner", "domain"))
 # A value's own record weighs as much as what was expected of it once it has this many emails.
 PRIOR_EMAILS = {"folder": 10, "topic": 20, "weekday": 50, "owner": 60, "domain": 200}
 

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import canonical_time, to_utc_time, to_whole_seconds
@@ -291,14 +291,12 @@ def _file_totals(tallies: DataFrame) -> DataFrame:
     )
 
 
-def file_status(tallies: DataFrame) -> DataFrame:
-    """Each file's status. One bad row rejects it; a list's last valid name is 'current'."""
-    is_valid = F.col("bad_rows") == 0
-    newest = F.max(F.when(is_valid, F.col("file_name"))).over(Window.partitionBy("list_name"))
+def file_status(tallies: DataFrame, current: Mapping[str, str]) -> DataFrame:
+    """Each file's status, given the current file of each list."""
     status = first_verdict(
         skipped=F.isnull("list_name"),
-        rejected=~is_valid,
-        current=F.col("file_name") == newest,
+        rejected=F.col("bad_rows") > 0,
+        current=F.col("file_name").isin(list(current.values())),
         otherwise="superseded",
     )
     return _file_totals(tallies).select(*_FILE, status.alias("status"), "rows_read", "bad_rows")
@@ -312,7 +310,7 @@ def rejected_files(tallies: DataFrame) -> DataFrame:
 
 
 def current_files(tallies: DataFrame) -> dict[str, str]:
-    """The name of each list's current file, for those lists that have one."""
+    """Each list's current file, if it has one: the last by name of those without a bad row."""
     newest = [f"max(if(list_name = '{each.name}', file_name, NULL)) {each.name}" for each in LISTS]
     found = _file_totals(tallies).where("bad_rows = 0").selectExpr(*newest).first().asDict()
     return {list_name: file_name for list_name, file_name in found.items() if file_name}

@@ -26,6 +26,7 @@ from tallyworks.plans.corrections.queries import (
 from tallyworks.plans.imports.jobs import (
     archive_plan,
     bootstrap_invoices,
+    extract_select,
     land_files,
     load_extractions,
     reload_extraction,
@@ -35,7 +36,6 @@ from tallyworks.plans.imports.queries import (
     batch_profile,
     classify_invoices,
     conform_sources,
-    extract_select,
     import_ledger,
     import_row_outcomes,
     import_window,

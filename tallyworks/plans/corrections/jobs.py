@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from tallyworks.operators import absences, change_files, intake, overrides, shee
 from tallyworks.operators.frames import union_all
 from tallyworks.plans.corrections import logs, steps
 from tallyworks.schemas import INPUT_TABLES
-from tallyworks.session import materialize
-from tallyworks.sources.warehouse import Warehouse
+from tallyworks.session import materialize, side_by_side
+from tallyworks.sources.warehouse import Transaction, Warehouse
 
 
 def reassign_invoices(
@@ -121,10 +122,13 @@ def quarantine_change_files(
 ) -> DataFrame:
     """Judge every calendar and credit file as a whole, and set the rejected ones aside."""
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    verdicts = []
     with warehouse.transaction() as tx:
-        for log in logs.BOTH:
-            files = log.files(warehouse)
-            verdicts.append(materialize(change_files.verdicts(log.judge(warehouse, files))))
-            tx.replace(log.quarantine, change_files.rejected(verdicts[-1], files))
+        verdicts = side_by_side(spark, *[partial(_quarantine, tx, log) for log in logs.BOTH])
     return union_all(verdicts)
+
+
+def _quarantine(tx: Transaction, log: logs.ChangeLog) -> DataFrame:
+    files = log.files(tx.warehouse)
+    verdicts = materialize(change_files.verdicts(log.judge(tx.warehouse, files)))
+    tx.replace(log.quarantine, change_files.rejected(verdicts, files))
+    return verdicts

@@ -6,6 +6,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyworks.domain import DEFAULT_UPLOAD_POLICY, UploadPolicy
 from tallyworks.operators import exports, ingest
@@ -16,8 +17,7 @@ from tallyworks.sources.warehouse import Warehouse
 class ImportBatch:
     """The stages of importing all extractions, or one date from its newest files.
 
-    The small results that several later stages need are computed once. Raw cells are never
-    stored or shuffled.
+    The small results that several later stages need are computed once.
     """
 
     def __init__(
@@ -47,6 +47,10 @@ class ImportBatch:
         """The file that counts for each date and system."""
         return materialize(exports.choose_files(self.files, self._prefer_incoming))
 
+    def latest_date(self) -> date | None:
+        """The newest date that has a usable file."""
+        return self.chosen.agg(F.max("extraction_date")).first()[0]
+
     @cached_property
     def conformed(self) -> DataFrame:
         """The chosen files' rows in the common schema."""

@@ -5,24 +5,47 @@ from __future__ import annotations
 import logging
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.domain import DEFAULT_UPLOAD_POLICY, UploadPolicy
 from tallyworks.errors import NoInputError
-from tallyworks.operators import ingest, summaries
+from tallyworks.operators import exports, ingest, summaries
 from tallyworks.operators.frames import union_all
 from tallyworks.plans import defaults
 from tallyworks.plans.imports import steps
+from tallyworks.plans.imports.batch import ImportBatch
 from tallyworks.schemas import INPUT_TABLES
-from tallyworks.session import materialize
+from tallyworks.session import materialize, side_by_side
 from tallyworks.sources import csv_files, landing, workbooks
-from tallyworks.sources.warehouse import Warehouse
+from tallyworks.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
 
+def extract_select(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    extraction_date: date | None = None,
+    latest: bool = False,
+) -> DataFrame:
+    """Catalogue the export files and show which one counts per date and system.
+
+    Covers all files, those of one date, or with ``latest`` those of the newest usable date. The
+    systems that have no file for a selected date are recorded in ``missing_systems``.
+    """
+    warehouse = Warehouse.for_job(spark, data_dir, output_dir)
+    batch = ImportBatch(warehouse)
+    selected = batch.latest_date() if latest else extraction_date
+    is_selected = F.col("extraction_date") == selected if latest or selected else F.lit(True)
+    with warehouse.transaction() as tx:
+        tx.replace("missing_systems", exports.missing_exports(batch.chosen.where(is_selected)))
+    return exports.catalog(batch.files, batch.chosen).where(is_selected)
+
+
 def load_extractions(
     spark: SparkSession,
     data_dir: str,
@@ -45,14 +68,18 @@ def reload_extraction(
     data_dir: str,
     output_dir: str | None = None,
     extraction_date: date = defaults.EXTRACTION_DATE,
+    latest: bool = False,
     policy: UploadPolicy = DEFAULT_UPLOAD_POLICY,
 ) -> DataFrame:
     """Replace one extraction from its newest files, and summarise the table that results.
 
-    No other extraction is rewritten. A date without files is reported and changes nothing.
+    With ``latest``, the newest date that has a file is reloaded. No other extraction is
+    rewritten. A date without files is reported and changes nothing.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    if not warehouse.holds("invoices"):
+    if latest:
+        extraction_date = ImportBatch(warehouse).latest_date() or extraction_date
+    if not warehouse.holds("import_ledger"):
         # The first reload takes over the input's table, to lay it out by extraction.
         with suppress(NoInputError):
             steps.replace_invoices(warehouse, warehouse.read_or_empty("invoices"))
@@ -108,13 +135,15 @@ def land_files(
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     raw_files = landing.read_folder(spark, drop_dir) if drop_dir else warehouse.read("raw_files")
-    landed = []
     with warehouse.transaction() as tx:
-        for table, read in landing.READERS.items():
-            rows = materialize(read(raw_files))
-            readable = rows.where("problem IS NULL")
-            if not readable.isEmpty():
-                tx.replace(table, readable.selectExpr(*INPUT_TABLES[table]))
-            landed.append(rows.select("file_id", F.lit(table).alias("table_name"), "problem"))
+        landed = side_by_side(spark, *[partial(_land, tx, t, raw_files) for t in landing.READERS])
         tx.replace("landed_files", landing.receipts(union_all(landed), raw_files))
     return warehouse.read("landed_files")
+
+
+def _land(tx: Transaction, table: str, raw_files: DataFrame) -> DataFrame:
+    rows = materialize(landing.READERS[table](raw_files))
+    readable = rows.where("problem IS NULL")
+    if not readable.isEmpty():
+        tx.replace(table, readable.selectExpr(*INPUT_TABLES[table]))
+    return rows.select("file_id", F.lit(table).alias("table_name"), "problem")

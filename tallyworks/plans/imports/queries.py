@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.domain import DEFAULT_UPLOAD_POLICY, UploadPolicy
 from tallyworks.operators import exports, import_audit, ingest
@@ -13,28 +10,9 @@ from tallyworks.plans.imports.batch import ImportBatch
 from tallyworks.sources.warehouse import Warehouse
 
 
-def extract_select(
-    spark: SparkSession, data_dir: str, extraction_date: date | None = None, latest: bool = False
-) -> DataFrame:
-    """Catalogue the export files and show which one counts per date and system.
-
-    Covers all files, those of one date, or with ``latest`` those of the newest usable date.
-    ``missing_systems`` reports the gaps in the same selection.
-    """
-    batch = ImportBatch(Warehouse(spark, data_dir))
-    catalog = exports.catalog(batch.files, batch.chosen)
-    if latest:
-        newest = batch.chosen.agg(F.max("extraction_date")).scalar()
-        return catalog.where(F.col("extraction_date") == newest)
-    return catalog.where(F.col("extraction_date") == extraction_date) if extraction_date else catalog
-
-
-def missing_systems(
-    spark: SparkSession, data_dir: str, extraction_date: date | None = None, latest: bool = False
-) -> DataFrame:
-    """List the systems that sent no export for a selected date, so that it can be chased."""
-    catalog = extract_select(spark, data_dir, extraction_date, latest)
-    return exports.missing_exports(catalog.where(F.col("status") == "chosen"))
+def missing_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the systems that sent no export for a date on which others did, to chase them."""
+    return exports.missing_exports(ImportBatch(Warehouse(spark, data_dir)).chosen)
 
 
 def conform_sources(spark: SparkSession, data_dir: str) -> DataFrame:

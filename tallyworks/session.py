@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.errors import JobError
@@ -60,3 +62,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into shared storage, so that it outlives the loss of any executor."""
     checkpoint_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at the same time, so that their small stages share the cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

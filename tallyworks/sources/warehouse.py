@@ -104,6 +104,16 @@ class Warehouse:
         """The folders that hold the current files of a committed table or export."""
         return [self.root / f"tables/{name}/{f}" for f in self._manifest.tables[name]["folders"]]
 
+    def superseded_folders(self) -> list[str]:
+        """The versions that no table uses any more, for a retention policy to clear between runs."""
+        unused = []
+        for name in self.root.matching("tables/*"):
+            folders = self._manifest.tables[name]["folders"] if self.holds(name) else []
+            in_use = {folder.partition("/")[0] for folder in folders}
+            versions = self.root.matching(f"tables/{name}/version=*")
+            unused += [self.root / f"tables/{name}/{v}" for v in versions if v not in in_use]
+        return unused
+
     def report(self, name: str) -> dict[str, Any]:
         """The figures that a step reported when it last committed; empty if it never has."""
         return self._manifest.reports.get(name, {})
@@ -111,16 +121,17 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Stage writes, and commit them together if the block and all of them succeed."""
+        start = self._manifest
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
             transaction = Transaction(self, pool)
             yield transaction
             tables = {name: write.result() for name, write in transaction.writes.items()}
-        self._commit(tables, transaction.reports)
+        self._commit(start, tables, transaction.reports)
 
-    def _commit(self, tables: dict[str, _Table], reports: dict[str, dict[str, Any]]) -> None:
+    def _commit(self, start: _Manifest, tables: dict[str, _Table], reports: dict) -> None:
         with _COMMIT_LOCK:
             latest = self._latest_manifest()
-            overtaken = any(latest.tables.get(t) != self._manifest.tables.get(t) for t in tables)
+            overtaken = any(latest.tables.get(t) != start.tables.get(t) for t in tables)
             manifest = _Manifest(
                 number=latest.number + 1,
                 inputs=self.inputs.root.qualified() if self.inputs else None,
@@ -196,7 +207,8 @@ class Transaction:
     def _start(self, name: str, write: Callable[[], _Table]) -> None:
         if name in self.writes:
             raise ValueError(f"{name} is already written in this transaction")
-        self.writes[name] = self._pool.submit(inheritable_thread_target(self.warehouse.spark)(write))
+        in_this_job_group = inheritable_thread_target(self.warehouse.spark)
+        self.writes[name] = self._pool.submit(in_this_job_group(write))
 
     def _write(self, name: str, frame: DataFrame, kept: list[str]) -> _Table:
         root, folder = self.warehouse.root, f"tables/{name}/{self._version}"

@@ -43,17 +43,20 @@ def stream_credit_changes(
 def _follow(
     log: ChangeLog, files: DataFrame, warehouse: Warehouse, poll_seconds: int | None
 ) -> DataFrame:
-    stage = partial(_stage, log=log)
-    runner.run(files, warehouse, f"stream_{log.kind}_changes", stage, poll_seconds)
-    if not warehouse.holds(log.table):
+    runner.run(files, warehouse, _name(log), partial(_stage, log=log), poll_seconds)
+    if not warehouse.report(_name(log)):
         # No file has arrived yet, but the starting state's tombstones apply all the same.
         with warehouse.transaction() as tx:
-            stage(tx, warehouse.empty(dict(files.dtypes)))
+            _stage(tx, warehouse.empty(dict(files.dtypes)), log)
     return log.state(warehouse.read(log.table))
 
 
+def _name(log: ChangeLog) -> str:
+    return f"stream_{log.kind}_changes"
+
+
 def _stage(tx: Transaction, files: DataFrame, log: ChangeLog) -> None:
-    """Rewrite only the partitions that the batch's events fall in.
+    """Merge a batch. After the first, only the partitions that its events fall in are rewritten.
 
     Stored rows carry the rank of their last change, so a late file cannot undo a newer one.
     """
@@ -65,7 +68,7 @@ def _stage(tx: Transaction, files: DataFrame, log: ChangeLog) -> None:
     tx.append(log.quarantine, rejected)
 
     events = change_files.events(judged)
-    if not warehouse.holds(log.table):
+    if not warehouse.report(_name(log)):
         tx.replace(log.table, log.apply(warehouse.read_or_empty(log.table), events))
     elif touched := partitions_touched(log.table, events):
         tx.replace(log.table, log.apply(warehouse.read(log.table, touched), events), touched)

@@ -44,7 +44,7 @@ def _stage(tx: Transaction, rows: DataFrame, policy: UploadPolicy) -> None:
     dates = partitions_touched("invoices", files)
     if not dates:
         return
-    named = rows.join(files.select(*FILE, "extraction_date", "source_system"), FILE)
+    named = rows.join(files.drop("row_count", "first_row_id"), FILE)
     lookups = map(tx.warehouse.read, ("team_members", "companies"))
     tx.append("arrived_files", files)
     tx.append("arrived_team_rows", ingest.classify(ingest.conform(named), *lookups, policy))

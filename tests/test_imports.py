@@ -47,10 +47,11 @@ def test_a_full_export_is_cut_to_its_week_and_a_partial_one_keeps_its_days(spark
     assert ledger == [(WED, FRI, 1), (THU, FRI, 0), (later - DAY, NEXT, 0)]
 
 
-def test_one_date_or_the_latest_can_be_selected(spark, tables):
+def test_one_date_or_the_latest_can_be_selected(spark, tables, out):
     data = tables(erp_rows=[export_row("SYS-A"), export_row("UK"), export_row("SYS-C", NEXT)])
     assert rows(plans.extract_select(spark, data, latest=True), "source_system") == [("SYS-C",)]
-    missing = plans.missing_systems(spark, data, EXTRACTION)
+    assert plans.extract_select(spark, data, out, EXTRACTION).count() == 2
+    missing = Warehouse(spark, out).read("missing_systems")
     assert rows(missing, "source_system") == [("SYS-B",), ("SYS-C",), ("SYS-D",)]
 
 
@@ -98,6 +99,11 @@ class TestReload:
         systems = lookup(warehouse.read("import_ledger"), "extraction_date", "systems")
         assert systems == {EXTRACTION: "SYS-B", NEXT: "SYS-A"}
 
+    def test_the_latest_date_is_found(self, spark, tables):
+        data = tables(erp_rows=[export_row(day=day, entry_date=MON) for day in (NEXT, EXTRACTION)])
+        reloaded = plans.reload_extraction(spark, data, latest=True)
+        assert self.held(reloaded) == [(NEXT, "SYS-B", "Ada", 0)]
+
     def test_a_file_without_team_rows_empties_the_date(self, spark, tables, out):
         data = tables(invoices=self.STORED, erp_rows=[export_row(user_id="GUEST", entry_date=MON)])
         assert self.held(plans.reload_extraction(spark, data, out)) == [(NEXT, "SYS-A", "Ada", 1)]

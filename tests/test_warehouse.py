@@ -43,6 +43,14 @@ def test_replacing_partitions_leaves_the_others_and_empties_those_without_rows(w
     assert files < set(Path(out).rglob("*.parquet"))
 
 
+def test_only_versions_that_are_wholly_replaced_count_as_superseded(warehouse):
+    first_version = warehouse.folders("invoices")[0].rpartition("/")[0]
+    for dates, superseded in ((DATES[:2], []), (DATES[2:], [first_version])):
+        with warehouse.transaction() as tx:
+            tx.replace("invoices", warehouse.read("invoices", dates), partitions=dates)
+        assert warehouse.superseded_folders() == superseded
+
+
 def test_a_date_filter_prunes_partitions(warehouse):
     plan = physical_plan(warehouse.read("invoices").where(F.col("extraction_date") == DATES[0]))
     assert "PartitionFilters: [isnotnull(extraction_date" in plan
