@@ -15,7 +15,9 @@ from tallyworks.domain import CALENDAR_ORIGIN, HALF_DAY, SHEET_ORIGIN, WORKING_D
 from tallyworks.functions.dates import as_utc, time_literal
 from tallyworks.functions.numbers import whole_quotient
 from tallyworks.operators import change_files as changes
-from tallyworks.operators.frames import keep_last, lookup_table, number_rows, union_all
+from tallyworks.operators.frames import keep_last, number_rows, union_all
+from tallyworks.operators.lookups import join_lookup
+from tallyworks.session import materialize
 
 DAY = ["team_member", "absence_date"]
 WEEK = ["week_start", "team_member"]
@@ -53,22 +55,19 @@ def apply_changes(absences: DataFrame, events: DataFrame) -> DataFrame:
     )
     is_untouched = is_live() & F.isnull("change_rank")
     decisions = union_all([absences.where(~is_untouched), changed])
-    displacing = decisions.select(*DAY, F.when(is_live(), F.col("week_start")).alias("only_week"))
-    survivors = (
-        absences.where(is_untouched)
-        .alias("stored")
-        .join(
-            lookup_table(displacing, displacing.columns).alias("change"),
-            F.expr("""
-                stored.team_member = change.team_member
-                AND stored.absence_date = change.absence_date
-                AND (only_week IS NULL OR only_week = week_start)
-            """),
-            "left_anti",
+    decided = materialize(
+        decisions.groupBy(*DAY).agg(
+            F.expr("max_by(struct(*), struct(change_rank, deleted_at, absence_id)) AS latest"),
+            F.bool_or(~is_live()).alias("was_deleted"),
         )
     )
-    latest = keep_last(decisions, DAY, F.struct("change_rank", "deleted_at", "absence_id"))
-    return union_all([survivors, latest])
+    displacing = decided.select(*DAY, "was_deleted", F.col("latest.week_start").alias("added_week"))
+    survivors = (
+        join_lookup(absences.where(is_untouched), displacing, DAY, "left")
+        .where("(was_deleted OR week_start = added_week) IS NOT TRUE")
+        .selectExpr(*absences.columns)
+    )
+    return union_all([survivors, decided.select("latest.*")])
 
 
 def upsert_sheet_rows(absences: DataFrame, valid_rows: DataFrame) -> DataFrame:
@@ -92,15 +91,14 @@ def state(absences: DataFrame) -> DataFrame:
 def flag_applied(events: DataFrame, absences: DataFrame) -> DataFrame:
     """Add ``is_applied``: whether the table shows what the event, taken alone, asks for."""
     calendar_type = F.when(is_live() & ~is_legacy(), F.col("absence_type"))
-    days = lookup_table(
-        absences,
-        DAY,
+    days = absences.groupBy(*DAY).agg(
         F.bool_and(~is_live()).alias("is_deleted"),
         F.collect_set(calendar_type).alias("calendar_types"),
     )
     is_stored = F.array_contains("calendar_types", F.col("absence_type"))
     is_applied = F.when(F.col("op") == changes.ADD, is_stored).otherwise(F.col("is_deleted"))
-    return events.join(days, DAY, "left").withColumn("is_applied", is_applied.eqNullSafe(True))
+    looked_up = join_lookup(events, days, DAY, "left")
+    return looked_up.withColumn("is_applied", is_applied.eqNullSafe(True))
 
 
 def weekly_availability(absences: DataFrame) -> DataFrame:

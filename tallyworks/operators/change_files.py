@@ -23,7 +23,8 @@ from tallyworks.functions.dates import (
 )
 from tallyworks.functions.keys import canonical_json, stable_key
 from tallyworks.functions.text import first_verdict, or_default, trim_to_empty, whole
-from tallyworks.operators.frames import flag_known, spread
+from tallyworks.operators.frames import spread
+from tallyworks.operators.lookups import flag_known, join_lookup
 
 CALENDAR, CREDIT = "calendar", "credit"
 ACCEPTED = "accepted"
@@ -82,6 +83,7 @@ def read_credit_files(files: DataFrame, team_members: DataFrame, companies: Data
     is_add, day, country = F.col("op") == ADD, F.col("credit_date"), F.col("country")
     given_week, count = F.col("week_start"), F.col("count")
     week = F.when(given_week == "", week_starting(FRIDAY, day)).otherwise(to_iso_date(given_week))
+    seats = companies.selectExpr("company_code", "country AS seat")
     entries = (
         _entries(files, CREDIT, CREDIT_FIELDS)
         .withColumn("credit_date", to_iso_date(F.col("date")))
@@ -96,7 +98,7 @@ def read_credit_files(files: DataFrame, team_members: DataFrame, companies: Data
         )
         .transform(flag_known, "from_member", team_members, "from_known")
         .transform(flag_known, "to_member", team_members, "to_known")
-        .join(companies.selectExpr("company_code", "country AS seat"), "company_code", "left")
+        .transform(join_lookup, seats, ["company_code"], "left")
     )
     has_company, seat = F.col("company_code") != "", F.col("seat")
     is_sound_add = (

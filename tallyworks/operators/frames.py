@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.lookups import join_lookup
 from tallyworks.session import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -28,16 +29,6 @@ def spread(scan: DataFrame, by: str) -> DataFrame:
     return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
-def lookup_table(frame: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
-    """One row per key, to be joined to a large table in which one key may be hot.
-
-    Spark broadcasts the result while it is small. Beyond that it splits hot keys, but only in a
-    join that shuffles both sides itself; grouping by a struct of the keys makes sure of that.
-    """
-    grouped = frame.groupBy(F.expr(f"struct({', '.join(keys)}) AS _key"))
-    return grouped.agg(F.count("*").alias("_rows"), *values).selectExpr("_key.*", "*").drop("_key", "_rows")
-
-
 def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed exactly once per row.
 
@@ -93,7 +84,8 @@ def number_rows(
         .select(*run, (so_far - F.col("_last_id")).alias("_shift"))
     )
     position = F.col("_id") + F.col("_shift")
-    return ordered.join(shifts, run).select(*frame.columns, position.alias(name))
+    shifted = join_lookup(ordered, shifts, run) if within else ordered.join(F.broadcast(shifts), run)
+    return shifted.select(*frame.columns, position.alias(name))
 
 
 def for_each_period(frame: DataFrame, periods: DataFrame) -> DataFrame:
@@ -108,13 +100,6 @@ def for_each_period(frame: DataFrame, periods: DataFrame) -> DataFrame:
     return frame.repartition(tasks, frame.columns[0]).select("*", F.inline(calendar))
 
 
-def flag_known(frame: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``column`` occurs in the first column of ``known``, which is its key."""
-    keys = known.select(F.col(known.columns[0]).alias("_known"))
-    joined = frame.join(keys, F.col(column) == F.col("_known"), "left")
-    return joined.withColumn(flag, F.col("_known").isNotNull()).drop("_known")
-
-
 def largest_group(frame: DataFrame, keys: Sequence[str]) -> int:
     """How many rows the most frequent key has."""
     return frame.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0

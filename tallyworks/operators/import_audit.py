@@ -11,6 +11,7 @@ from tallyworks.operators import ingest
 from tallyworks.operators.exports import FILE, is_candidate
 from tallyworks.operators.frames import union_all
 from tallyworks.operators.ingest import DOCUMENT, LOGIN
+from tallyworks.operators.lookups import join_lookup
 from tallyworks.operators.summaries import work_type_split
 from tallyworks.session import materialize
 
@@ -69,7 +70,7 @@ def row_outcomes(
         "outcome", first_verdict(superseded_file=is_candidate(), otherwise="ignored_file")
     )
     rows = materialize(
-        conformed.join(ingest.logins(team_members), LOGIN, "left").select(
+        join_lookup(conformed, ingest.logins(team_members), LOGIN, "left").select(
             "row_id",
             "extraction_date",
             "entry_date",
@@ -163,8 +164,9 @@ def overlapping_documents(invoices: DataFrame) -> DataFrame:
     spans = rows.groupBy("digest").agg(
         (F.min("extraction_date") < F.max("extraction_date")).alias("is_repeated")
     )
+    repeated = materialize(spans.where("is_repeated").select("digest"))
     return (
-        rows.join(materialize(spans.where("is_repeated").select("digest")), "digest", "left_semi")
+        join_lookup(rows, repeated, ["digest"], "left_semi")
         .groupBy(*DOCUMENT)
         .agg(
             F.count_distinct("extraction_date").alias("extraction_count"),

@@ -1,7 +1,7 @@
 """From raw export rows to invoices: conform, attribute, classify, window and de-duplicate.
 
 Only tables keyed by date are broadcast outright. Logins, companies and upload rules grow with the
-office, so Spark broadcasts them while they are small enough and otherwise splits skewed keys.
+office, so they go through the size check of ``join_lookup``.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from tallyworks.functions.numbers import to_amount
 from tallyworks.functions.text import padded, trim, trim_to_empty, whole
 from tallyworks.functions.values import constant
 from tallyworks.operators.exports import FILE, system_lists
-from tallyworks.operators.frames import keep_first, lookup_table, with_computed
+from tallyworks.operators.frames import keep_first, with_computed
+from tallyworks.operators.lookups import join_lookup
 from tallyworks.schemas import INPUT_TABLES
 
 CONFORMED_COLUMNS = ["row_id", "extraction_date", "source_system", *domain.EXPORT_HEADINGS]
@@ -85,18 +86,19 @@ def _clean_id(raw: Column) -> Column:
 def logins(team_members: DataFrame) -> DataFrame:
     """Who holds each login; the least name, if several members list it."""
     listed = team_members.select("team_member", F.inline("logins"))
-    return lookup_table(listed, LOGIN, F.min("team_member").alias("team_member"))
+    return listed.groupBy(*LOGIN).agg(F.min("team_member").alias("team_member"))
 
 
 def attribute_members(rows: DataFrame, team_members: DataFrame) -> DataFrame:
     """Keep the rows posted under a team login, and add its holder as ``team_member``."""
-    return rows.join(logins(team_members), LOGIN)
+    return join_lookup(rows, logins(team_members), LOGIN)
 
 
 def enrich_country(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Add the country of each row's company."""
     countries = companies.select("company_code", "country")
-    return rows.join(countries, "company_code", "left").fillna({"country": domain.OTHER_COUNTRY})
+    located = join_lookup(rows, countries, ["company_code"], "left")
+    return located.fillna({"country": domain.OTHER_COUNTRY})
 
 
 def classify_work_type(
@@ -105,9 +107,8 @@ def classify_work_type(
     """Add ``is_csv``, and mark envoy documents that came by bulk upload with their own type."""
     # One row per company and supplier, so overlapping rules cannot multiply invoices.
     supplier = ["company_code", "supplier_number"]
-    rules = lookup_table(
-        companies.select("company_code", F.inline("upload_rules")),
-        supplier,
+    listed = companies.select("company_code", F.inline("upload_rules"))
+    rules = listed.groupBy(*supplier).agg(
         F.bool_or(F.isnull("reference_prefix")).alias("_any_reference"),
         F.collect_set("reference_prefix").alias("_prefixes"),
     )
@@ -124,7 +125,7 @@ def classify_work_type(
     code = F.when(uploaded, domain.BULK_UPLOAD).when(is_envoy, domain.ENVOY).otherwise(domain.MANUAL)
     renamed = F.when(is_envoy & (F.col("is_csv") == domain.BULK_UPLOAD), domain.UPLOADED_ENVOY_TYPE)
     return (
-        rows.join(rules, supplier, "left")
+        join_lookup(rows, rules, supplier, "left")
         .withColumn("is_csv", code)
         .withColumn("document_type", renamed.otherwise(document_type))
         .drop("_any_reference", "_prefixes")

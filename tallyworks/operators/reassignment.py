@@ -23,13 +23,8 @@ from pyspark.sql import functions as F
 from tallyworks.domain import ENVOY
 from tallyworks.functions.numbers import sum_or_zero, whole_quotient
 from tallyworks.operators import sheets
-from tallyworks.operators.frames import (
-    fixed_point,
-    largest_group,
-    lookup_table,
-    number_rows,
-    union_all,
-)
+from tallyworks.operators.frames import fixed_point, largest_group, number_rows, union_all
+from tallyworks.operators.lookups import join_lookup
 from tallyworks.operators.rowwise import RowFunction, fold_groups
 from tallyworks.session import materialize
 
@@ -135,24 +130,25 @@ def _conditions(rules: DataFrame) -> DataFrame:
 
 
 def _candidates(invoices: DataFrame, rules: DataFrame) -> DataFrame:
-    groups = lookup_table(rules, _GROUP)
-    return invoices.where(F.col("is_csv") == ENVOY).join(groups, _GROUP, "left_semi")
+    return _in_groups_of(rules, invoices.where(F.col("is_csv") == ENVOY))
+
+
+def _in_groups_of(rules: DataFrame, rows: DataFrame) -> DataFrame:
+    return join_lookup(rows, rules.select(*_GROUP).distinct(), _GROUP, "left_semi")
 
 
 def _settle_allowances(blocks: DataFrame, conditions: DataFrame) -> DataFrame:
     """Each rule once per block of its group, with the part of its cap that is left for it."""
-    last_blocks = lookup_table(blocks, _GROUP, F.max("block").alias("last_block"))
+    last_blocks = blocks.groupBy(*_GROUP).agg(F.max("block").alias("last_block"))
     cap, block = F.col("invoice_cap"), F.col("block")
     guessed = materialize(
-        conditions.join(last_blocks, _GROUP)
+        join_lookup(conditions, last_blocks, _GROUP)
         .withColumn("block", F.explode(F.sequence(F.lit(0), "last_block")))
         .withColumn("allowance", F.when(block == 0, cap).when(cap.isNotNull(), 0))
     )
     is_shared = cap.isNotNull() & (F.col("last_block") > 0)
     shared, fixed = guessed.where(is_shared), guessed.where(~is_shared)
-    open_groups = lookup_table(shared, _GROUP)
-    open_blocks = materialize(blocks.join(open_groups, _GROUP, "left_semi"))
-    uncapped = fixed.join(open_groups, _GROUP, "left_semi")
+    open_blocks, uncapped = materialize(_in_groups_of(shared, blocks)), _in_groups_of(shared, fixed)
     before = Window.partitionBy("row_no").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     left_over = F.greatest(cap - F.zeroifnull(F.sum("matches").over(before)), F.lit(0))
 

@@ -14,7 +14,7 @@ from tallyworks.domain import ABSENCE_TYPES, ABSENCES_SHEET, FIRST_DATA_ROW, RUL
 from tallyworks.functions.dates import to_sheet_date
 from tallyworks.functions.numbers import to_whole_number
 from tallyworks.functions.text import failed_checks, trim, trim_to_null
-from tallyworks.operators.frames import flag_known
+from tallyworks.operators.lookups import flag_known
 
 RULE_CELLS = (
     "week_start",

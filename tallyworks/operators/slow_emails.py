@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyworks.domain import AGED_AFTER_DAYS
 from tallyworks.functions.dates import calendar_days
 from tallyworks.operators.frames import keep_first, union_all
+from tallyworks.operators.lookups import join_lookup
 from tallyworks.session import materialize
 
 STAGES = (("folder", "weekday"), ("topic", "owner", "domain"))
@@ -93,7 +94,8 @@ def _with_risk(rows: DataFrame, model: DataFrame, traits: Sequence[str]) -> Data
     total = model.where(F.col("trait") == _BASE).select("weight").scalar()
     for trait in traits:
         weights = model.where(F.col("trait") == trait)
-        rows = rows.join(weights.selectExpr(f"value {trait}", f"weight _{trait}"), trait, "left")
+        weights = weights.selectExpr(f"value AS {trait}", f"weight AS _{trait}")
+        rows = join_lookup(rows, weights, [trait], "left")
         total += F.zeroifnull(f"_{trait}")
     return rows.withColumn("risk", 1 / (1 + F.exp(-total)))
 

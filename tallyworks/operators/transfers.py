@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from tallyworks.domain import ENVOY, ENVOY_TYPE, WORK_TYPES
 from tallyworks.functions.text import or_default
 from tallyworks.operators.cubes import SLICE, add_up, by_measure
-from tallyworks.operators.frames import fixed_point, flag_known, largest_group, lookup_table, union_all
+from tallyworks.operators.frames import fixed_point, largest_group, union_all
+from tallyworks.operators.lookups import flag_known, join_lookup
 from tallyworks.operators.rowwise import fold_groups
 from tallyworks.session import materialize
 
@@ -62,10 +63,9 @@ def settle(
 
     ledger = materialize(ledger)
     givers = ledger.where("kind = 'request'").selectExpr(*SLICE, "from_member AS to_member")
-    givers = lookup_table(givers, givers.columns)
 
     def refold(moves: DataFrame) -> DataFrame:
-        crossing = moves.where(giver != receiver).join(givers, givers.columns)
+        crossing = join_lookup(moves.where(giver != receiver), givers.distinct(), givers.columns)
         return _fold(union_all([ledger, _receipts(crossing).withColumn("shard", receiver)]))
 
     return fixed_point(materialize(_fold(ledger)), refold)
@@ -92,11 +92,13 @@ def _balances(entries: DataFrame, weeks: DataFrame, live: DataFrame) -> DataFram
     named = [f"{edge}(nullif({c}, '')) AS {edge}_{c}" for c in _NAMED for edge in ("min", "max")]
     drawn_on = [f"if({c} >= min_{c} AND {c} <= max_{c}, {c}, NULL) AS {c}" for c in _NAMED]
     giver = [*_WEEK, "team_member"]
-    givers = lookup_table(live.withColumnRenamed("from_member", "team_member"), giver, *map(F.expr, named))
-    held = entries.join(weeks, SLICE).join(givers, giver)
-    measured = by_measure(held.selectExpr(*SLICE, "entry_date", "team_member", "credit", *drawn_on), ["total", *_NAMED])
-    return add_up(measured, "entry_date").selectExpr(
-        *SLICE, "entry_date", "team_member AS from_member", "measure", "label", "doc_count AS credit", "'balance' AS kind"
+    by_giver = live.withColumnRenamed("from_member", "team_member").groupBy(*giver)
+    held = join_lookup(entries.join(weeks, SLICE), by_giver.agg(*map(F.expr, named)), giver)
+    relevant = held.selectExpr(*SLICE, "entry_date", "team_member", "credit", *drawn_on)
+    return (
+        add_up(by_measure(relevant, ["total", *_NAMED]), "entry_date")
+        .withColumnsRenamed({"team_member": "from_member", "doc_count": "credit"})
+        .withColumn("kind", F.lit("balance"))
     )
 
 

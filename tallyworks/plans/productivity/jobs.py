@@ -64,7 +64,8 @@ def _check_complete(tx: Transaction, book: CreditBook) -> None:
     """Read the staged files back: transfers move credit, so no slice may have gained or lost."""
     if tx.read("invoice_detail").count() != book.invoices.count():
         raise IncompleteOutputError("the published detail differs from the invoices")
-    counted = cubes.on_roster(book.earned, book.team_members).selectExpr(*SLICE, "credit counted")
+    held = book.earned.groupBy(*SLICE, "team_member").count()
+    counted = cubes.on_roster(held, book.team_members).drop("team_member")
     listed = tx.read("member_slices").select(*SLICE, "weekly_total", "daily_total")
     cubed = (
         tx.read("member_cubes")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.text import has_extension
 from tallyworks.operators import change_files, exports
 from tallyworks.operators.frames import keep_last
+from tallyworks.operators.lookups import join_lookup
 from tallyworks.operators.rowwise import flat_map
 from tallyworks.schemas import CELLS
 from tallyworks.sources import snapshot_files, workbooks
@@ -45,7 +46,7 @@ def erp_rows(raw_files: DataFrame) -> DataFrame:
     schema = f"file_id bigint, cells {CELLS}, problem string"
     rows = flat_map(files.select("file_id", "file_bytes"), _export_rows, schema)
     names = files.selectExpr("file_id", *exports.FILE, "modified_at AS landed_at")
-    return _with_row_ids(rows).join(names, "file_id")
+    return join_lookup(_with_row_ids(rows), names, ["file_id"])
 
 
 def _export_rows(file: Any) -> list[tuple]:
@@ -67,7 +68,8 @@ def snapshot_rows(raw_files: DataFrame) -> DataFrame:
     """The records of mailbox list exports. Of several files with one name, the newest counts."""
     routed = snapshot_files.route(raw_files, (*snapshot_files.TEXT_FORMATS, "xlsx"))
     records = snapshot_files.scan(_newest_of_each_name(routed))
-    return _with_row_ids(records).join(routed.select("file_id", "file_name", "modified_at"), "file_id")
+    names = routed.select("file_id", "file_name", "modified_at")
+    return join_lookup(_with_row_ids(records), names, ["file_id"])
 
 
 def change_file_rows(raw_files: DataFrame) -> DataFrame:
@@ -114,4 +116,4 @@ def _with_row_ids(rows: DataFrame) -> DataFrame:
 def _newest_of_each_name(files: DataFrame) -> DataFrame:
     listing = files.select("file_id", "file_name", "modified_at")
     newest = keep_last(listing, ["file_name"], F.struct("modified_at", "file_id"))
-    return files.join(newest.select("file_id"), "file_id", "left_semi")
+    return join_lookup(files, newest.select("file_id"), ["file_id"], "left_semi")

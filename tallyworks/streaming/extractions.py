@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.domain import DEFAULT_UPLOAD_POLICY, UploadPolicy
 from tallyworks.operators import exports, ingest
 from tallyworks.operators.exports import FILE
+from tallyworks.operators.lookups import join_lookup
 from tallyworks.plans.imports.steps import replace_extractions
 from tallyworks.schemas import INPUT_TABLES
 from tallyworks.session import materialize
@@ -44,7 +45,7 @@ def _stage(tx: Transaction, rows: DataFrame, policy: UploadPolicy) -> None:
     dates = partitions_touched("invoices", files)
     if not dates:
         return
-    named = rows.join(files.drop("row_count", "first_row_id"), FILE)
+    named = join_lookup(rows, files.drop("row_count", "first_row_id"), FILE)
     lookups = map(tx.warehouse.read, ("team_members", "companies"))
     tx.append("arrived_files", files)
     tx.append("arrived_team_rows", ingest.classify(ingest.conform(named), *lookups, policy))

@@ -6,17 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks import plans
-from tallyworks.operators import frames
+from tallyworks.expected_sql import expected_sql
+from tallyworks.operators import frames, lookups
 from tallyworks.operators.rowwise import fold_groups
-from tests.support.checks import physical_plan, rows, settings
-from tests.support.tables import MON, export_row
+from tests.support.checks import assert_matches_sql, duck, physical_plan, rows, settings
 
 MANY_PARTITIONS = {"adaptive.coalescePartitions.enabled": "false"}
-NOTHING_IS_SMALL = {
-    "autoBroadcastJoinThreshold": "-1",
-    "adaptive.advisoryPartitionSizeInBytes": "1k",
-    "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-}
 
 
 def test_rows_are_numbered_across_partitions(spark):
@@ -46,14 +41,38 @@ def test_a_group_is_folded_in_order_across_arrow_batches(spark):
     assert folded == [(str(even),), (str([None, *odd]),)]
 
 
-def test_a_hot_login_is_split_once_the_roster_is_too_large_to_broadcast(spark, tables):
-    posted = [export_row(entry_date=MON, document_number=n, company_code=1000) for n in range(3000)]
-    data = tables(erp_rows=posted)
-    expected = rows(plans.classify_invoices(spark, data))
-    with settings(spark, NOTHING_IS_SMALL | {"files.maxPartitionBytes": "4k"}):
-        classified = plans.classify_invoices(spark, data)
-        assert rows(classified) == expected
-    assert physical_plan(classified).count("skew=true") == 3
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_is_broadcast_while_small_and_salted_beyond(spark, monkeypatch, how):
+    facts = spark.range(800, numPartitions=8).selectExpr("if(id % 2 = 0, 0, nullif(id, 7)) key", "id")
+    table = spark.range(100).selectExpr("id AS key", "id * 2 AS value")
+    expected = rows(facts.join(table, "key", how))
+    small = lookups.join_lookup(facts, table, ["key"], how)
+    assert rows(small) == expected and "BroadcastHashJoin" in physical_plan(small)
+
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 1000)
+    with settings(spark, MANY_PARTITIONS):
+        large = lookups.join_lookup(facts, table, ["key"], how)
+        assert rows(large) == expected and "Broadcast" not in physical_plan(large)
+        tasks = large.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+        assert max(size for _, size in rows(tasks)) < len(expected) / 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "classify_invoices",
+        "transfer_credit",
+        "reassign_invoices",
+        "apply_calendar_changes",
+        "replay_audit",
+        "overlapping_extractions",
+    ],
+)
+def test_results_are_the_same_when_no_lookup_is_small(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    with settings(spark, {"autoBroadcastJoinThreshold": "-1"}):
+        result = getattr(plans, name)(spark, awkward)
+        assert_matches_sql(result, duck(awkward), expected_sql()[name])
 
 
 @pytest.mark.parametrize(
