@@ -25,7 +25,10 @@ from tallyworks.session import build_session
 log = logging.getLogger("tallyworks")
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
+    name: getattr(package, name)
+    for package in (plans, streaming)
+    for name in package.__all__
+    if name != "register_views"
 }
 
 

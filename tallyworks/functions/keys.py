@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import clean_cell
+from tallyworks.functions.values import built_once
 
 KEY_DIGITS = 24
 _UNKNOWN_SUPPLIER_DIGITS = 16
@@ -37,13 +36,11 @@ def stable_key(supplied: Column, prefix: str, content: Column) -> Column:
     return F.when(supplied == "", F.concat(F.lit(prefix), digest(content))).otherwise(supplied)
 
 
-@cache
-def supplier_key(
-    sender_email: str = "sender_email", sender_name: str = "sender_name", subject: str = "subject"
-) -> Column:
+@built_once
+def supplier_key() -> Column:
     """Who an email is from: the sender's domain, else a slug of name and subject, else a digest."""
-    address = F.lower(clean_cell(sender_email))
-    name, topic = clean_cell(sender_name), clean_cell(subject)
+    address = F.lower(clean_cell("sender_email"))
+    name, topic = clean_cell("sender_name"), clean_cell("subject")
     domain = F.btrim(F.substring_index(address, "@", -1), F.lit(" ."))
     words = F.lower(F.concat_ws(" ", name, topic))
     slug = F.btrim(F.regexp_replace(words, "[^a-z0-9]+", "-"), F.lit("-"))

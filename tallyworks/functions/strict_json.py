@@ -23,7 +23,8 @@ def is_valid(text: Column) -> Column:
     # The text's own digest, which it cannot contain, must be the very next array element.
     sentinel = F.md5(text)
     probe = F.concat(F.lit("["), text, F.lit(',"'), sentinel, F.lit('"]'))
-    return F.coalesce(F.get(F.from_json(probe, "array<string>", _STRICT), 1) == sentinel, F.lit(False))
+    following = F.get(F.from_json(probe, "array<string>", _STRICT), 1)
+    return (following == sentinel).eqNullSafe(True)
 
 
 def mark(text: Column) -> Column:

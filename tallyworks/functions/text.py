@@ -75,6 +75,11 @@ def casefold(text: Column) -> Column:
     return F.when(is_ascii, lowered).otherwise(folded)
 
 
+def decode_utf8(content: str) -> Column:
+    """A binary column as text; null where it is not strict UTF-8."""
+    return F.try_validate_utf8(F.col(content).cast("string"))
+
+
 def has_extension(file_name: Column | str, *extensions: str) -> Column:
     """Whether a file name ends in one of the extensions, in any case."""
     return F.rlike(file_name, F.lit(rf"(?i)\.(?:{'|'.join(extensions)})\z"))

@@ -1,10 +1,12 @@
-"""Nested constants, and values that an expression uses more than once."""
+"""Nested constants, and ways to avoid building or computing an expression twice."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,9 @@ def constant(value: object, data_type: str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body refers to it."""
     return F.transform(F.array(value), body)[0]
+
+
+def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Keep a large expression while Spark runs; building one takes many calls into the JVM."""
+    kept = lru_cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: kept(SparkContext.getOrCreate(), *arguments))

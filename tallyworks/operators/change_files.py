@@ -7,7 +7,6 @@ file without entries, each with its file's ``verdict``. Verdicts and events are
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from tallyworks.functions.dates import (
 )
 from tallyworks.functions.keys import canonical_json, stable_key
 from tallyworks.functions.text import first_verdict, or_default, trim_to_empty, whole
+from tallyworks.functions.values import built_once
 from tallyworks.operators.frames import spread
 from tallyworks.operators.lookups import flag_known, join_lookup
 
@@ -38,14 +38,25 @@ CREDIT_FEATURE = "production-credit-overrides"
 CALENDAR_FIELDS = ("member", "date", "type")
 OPTIONAL_CREDIT_FIELDS = ("country", "company_code", "document_type", "reference", "reason")
 CREDIT_FIELDS = (
-    *("override_id", "week_start", "date", "from_member", "to_member", "count", "work_type"),
+    "override_id",
+    "week_start",
+    "date",
+    "from_member",
+    "to_member",
+    "count",
+    "work_type",
     *OPTIONAL_CREDIT_FIELDS,
 )
 
 EVENT = ["file_id", "op", "entry_no", "file_name"]
 ABSENCE_VALUES = ["team_member", "absence_date", "week_start", "absence_type"]
 OVERRIDE_VALUES = [
-    *("week_start", "credit_date", "from_member", "to_member", "credit_count", "work_type"),
+    "week_start",
+    "credit_date",
+    "from_member",
+    "to_member",
+    "credit_count",
+    "work_type",
     *OPTIONAL_CREDIT_FIELDS,
 ]
 
@@ -69,9 +80,8 @@ def read_calendar_files(files: DataFrame, team_members: DataFrame) -> DataFrame:
         _entries(files, CALENDAR, CALENDAR_FIELDS)
         .withColumnRenamed("member", "team_member")
         .withColumn("absence_date", to_sheet_date(F.col("date")))
-        .withColumns(
-            {"week_start": week_starting(FRIDAY, day), "absence_type": F.when(is_add, F.col("type"))}
-        )
+        .withColumn("week_start", week_starting(FRIDAY, day))
+        .withColumn("absence_type", F.when(is_add, F.col("type")))
         .transform(flag_known, "team_member", team_members, "is_known")
     )
     is_sound = F.col("is_known") & day.isNotNull() & (~is_add | F.col("type").isin(*ABSENCE_TYPES))
@@ -118,7 +128,7 @@ def read_credit_files(files: DataFrame, team_members: DataFrame, companies: Data
     return judged.withColumn("override_id", _override_id())
 
 
-@cache
+@built_once
 def _override_id() -> Column:
     texts = ("company_code", "country", "document_type", "from_member", "reference", "to_member")
     content = canonical_json(
@@ -132,13 +142,15 @@ def _override_id() -> Column:
 def _entries(files: DataFrame, kind: str, fields: Sequence[str]) -> DataFrame:
     """One row per entry with its fields as trimmed text, and whatever is wrong with its file."""
     name = F.col("file_name")
-    named = spread(files, "file_id").where(name.startswith(NAME_PREFIX[kind]) & name.endswith(".json"))
+    named = files.where(name.startswith(NAME_PREFIX[kind]) & name.endswith(".json"))
     values = F.expr(f"array({', '.join(f'entry.{field}' for field in fields)})")
     return (
-        open_envelopes(named)
+        open_envelopes(spread(named, "file_id"))
         .withColumns(_about_file(kind))
         .selectExpr(
-            *("file_id", "file_name", "kind", "fault", "created_at", "created_by"),
+            "file_id",
+            "file_name",
+            *_about_file(kind),
             "size(added) AS adds",
             "posexplode_outer(concat(added, deleted)) AS (position, entry)",
         )
@@ -157,7 +169,7 @@ def _text(value: Column) -> Column:
     return trim_to_empty(js.as_text(value))
 
 
-@cache
+@built_once
 def _about_file(kind: str) -> dict[str, Column]:
     created_at, created_by = (_text(F.col(f"header.created_{part}")) for part in ("at", "by"))
     return {

@@ -61,7 +61,9 @@ def choose_files(files: DataFrame, prefer_incoming: bool = False) -> DataFrame:
 def catalog(files: DataFrame, chosen: DataFrame) -> DataFrame:
     """Every file with its status: chosen, superseded by another, or ignored."""
     flagged = chosen.select(*FILE, F.lit(True).alias("is_chosen"))
-    status = first_verdict(chosen=F.col("is_chosen"), superseded=is_candidate(), otherwise="ignored")
+    status = first_verdict(
+        chosen=F.col("is_chosen"), superseded=is_candidate(), otherwise="ignored"
+    )
     return files.join(F.broadcast(flagged), FILE, "left").select(
         *FILE, "source_system", "extraction_date", status.alias("status"), "row_count"
     )

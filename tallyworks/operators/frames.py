@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.lookups import join_lookup
 from tallyworks.session import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -84,8 +83,9 @@ def number_rows(
         .select(*run, (so_far - F.col("_last_id")).alias("_shift"))
     )
     position = F.col("_id") + F.col("_shift")
-    shifted = join_lookup(ordered, shifts, run) if within else ordered.join(F.broadcast(shifts), run)
-    return shifted.select(*frame.columns, position.alias(name))
+    # There is a shift per partition and group; only without groups is that known to be few.
+    shifts = shifts if within else F.broadcast(shifts)
+    return ordered.join(shifts, run).select(*frame.columns, position.alias(name))
 
 
 def for_each_period(frame: DataFrame, periods: DataFrame) -> DataFrame:

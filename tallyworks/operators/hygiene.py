@@ -1,20 +1,20 @@
-"""Checks that data is fit to share: unclean text, forbidden terms, and redaction of logs.
+"""Scans for text that must not be released: broken characters, addresses and forbidden terms.
 
-Findings are reported as names and counts. The text that caused them never reaches a result.
+Results hold names and counts. The text that caused them never appears.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import cache, reduce
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import strict_json
-from tallyworks.functions.numbers import sum_or_zero
-from tallyworks.functions.text import casefold, failed_checks, has_extension, literal_pattern, whole
+from tallyworks.functions.text import casefold, decode_utf8, has_extension, literal_pattern, whole
+from tallyworks.functions.values import built_once
 from tallyworks.operators.frames import union_all, with_computed
 
 # What makes a text unclean. Mojibake is UTF-8 that was once decoded as Latin-1 or Windows-1252.
@@ -31,60 +31,25 @@ FINDINGS = {
     "url": r"(?i)https?://(?!127\.0\.0\.1(?![0-9.])|localhost(?![a-z0-9.-]))",
 }
 # A plain search for what a finding must contain is far cheaper than its pattern.
-_MUST_CONTAIN = {"replacement": "\N{REPLACEMENT CHARACTER}", "del": "\x7f", "email": "@", "guid": "-", "url": "://"}
-# Text made of these alone can hold no finding but a GUID.
-_HARMLESS = [code for code in (*range(0x20, 0x7F), *range(0xC0, 0x100)) if chr(code) not in "@:"]
-_ALL_HARMLESS = whole(f"(?>[{literal_pattern(''.join(map(chr, _HARMLESS)))}]*)")
+_MUST_CONTAIN = {"replacement": chr(0xFFFD), "del": "\x7f", "email": "@", "guid": "-", "url": "://"}
+# Text made of these characters alone can hold no finding but a GUID, which needs four hyphens.
+_HARMLESS = "".join(c for c in map(chr, (*range(0x20, 0x7F), *range(0xC0, 0x100))) if c not in "@:")
 
 # From this length on, a token is also looked for with separators between its characters.
 SPREAD_TOKEN_LENGTH = 7
 
-ABSOLUTE_PATH = "<ABSOLUTE_PATH>"
-DRIVE_PATH = r"(?<![A-Za-z0-9])[A-Za-z]:[\\/]"
-ANY_PATH = rf"{DRIVE_PATH}|\b[a-z][a-z0-9+]*:/|(?<![\w>.])/[\w<]"
-
-
-def _cells(name: str, table: DataFrame, row_filter: Callable[[Column], Column] | None = None) -> DataFrame:
-    """Every string cell as ``text``; with a filter, only of the rows whose joined text passes it."""
-    columns = [column for column, kind in table.dtypes if kind == "string"]
-    if row_filter:
-        table = with_computed(table, "_row", F.concat_ws(" ", *columns)).where(row_filter(F.col("_row")))
-    return table.unpivot([], columns, "column_name", "text").withColumn("table_name", F.lit(name))
-
-
-def _is_suspect(text: Column) -> Column:
-    hyphens = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("-")))
-    return ~text.rlike(_ALL_HARMLESS) | (hyphens >= 4)
-
-
-@cache
-def _findings() -> Column:
-    """An array with the name of each finding that ``text`` has, and null for the others."""
-    text = F.col("text")
-    found = [
-        F.when(text.contains(_MUST_CONTAIN.get(name, "")) & text.rlike(pattern), name)
-        for name, pattern in FINDINGS.items()
-    ]
-    return F.when(_is_suspect(text), F.array(*found)).otherwise(F.array())
-
-
-def _each(frame: DataFrame, values: Column, name: str) -> DataFrame:
-    return frame.withColumn(name, F.explode(values)).where(F.isnotnull(name))
-
-
-def _count_cells(hits: Iterable[DataFrame], *keys: str) -> DataFrame:
-    return union_all(hits).groupBy("table_name", "column_name", *keys).agg(F.count("*").alias("cell_count"))
-
 
 def count_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many cells of each string column of the named tables have each finding."""
-    cells = [_cells(name, table, _is_suspect) for name, table in tables.items()]
-    return _count_cells((_each(part, _findings(), "finding") for part in cells), "finding")
-
-
-def file_text() -> Column:
-    """A raw file's content as text; null if it is not strict UTF-8."""
-    return F.try_validate_utf8(F.col("file_bytes").cast("string"))
+    # Most rows are clean, and one look at a whole row is cheaper than one at each of its cells.
+    is_suspect = _is_suspect(F.col("_row"))
+    suspects = {
+        name: with_computed(table, "_row", F.concat_ws(" ", *_text_columns(table)))
+        .where(is_suspect)
+        .drop("_row")
+        for name, table in tables.items()
+    }
+    return _count_cells(suspects, _findings()).withColumnRenamed("hit", "finding")
 
 
 def file_findings(raw_files: DataFrame, workbook_rows: DataFrame) -> DataFrame:
@@ -94,91 +59,72 @@ def file_findings(raw_files: DataFrame, workbook_rows: DataFrame) -> DataFrame:
     problem = F.when(text.isNull(), "invalid_utf8").when(is_bad_json, "invalid_json")
     plain = (
         raw_files.where(~has_extension("file_name", "xlsx"))
-        .withColumn("text", file_text())
+        .withColumn("text", decode_utf8("file_bytes"))
         .select("file_id", "text", problem.alias("problem"))
     )
     sheets = workbook_rows.select("file_id", F.explode_outer("cells").alias("text"), "problem")
-    found = F.concat(_findings(), F.array("problem"))
-    return _each(union_all([plain, sheets]), found, "finding").select("file_id", "finding").distinct()
+    return (
+        union_all([plain, sheets])
+        .select("file_id", F.explode(F.concat(_findings(), F.array("problem"))).alias("finding"))
+        .where("finding IS NOT NULL")
+        .distinct()
+    )
 
 
-def count_denied(tables: Mapping[str, DataFrame], tokens: Sequence[str], fragments: Sequence[str]) -> DataFrame:
+def count_denied(
+    tables: Mapping[str, DataFrame], tokens: Sequence[str], fragments: Sequence[str]
+) -> DataFrame:
     """How many cells of each column hold each term, which is named only by its position, from 1.
 
     A fragment matches anywhere. A token must stand alone, or, if it is long, be what remains of a
     stretch of one line when everything but letters and digits is removed.
     """
-    text = F.col("text")
+    text = F.col("folded")
     matches = {
         **{("token", n): _has_token(text, token.casefold()) for n, token in enumerate(tokens, 1)},
         **{("fragment", n): text.contains(part.casefold()) for n, part in enumerate(fragments, 1)},
     }
     hits = [F.when(found, F.struct(*map(F.lit, term))) for term, found in matches.items()]
     terms = F.array(*hits).cast("array<struct<term_kind: string, class_no: int>>")
-    folded = casefold(text)
-    cells = [_cells(name, table).withColumn("text", folded) for name, table in tables.items()]
-    return _count_cells((_each(part, terms, "term") for part in cells), "term.term_kind", "term.class_no")
-
-
-def _has_token(text: Column, token: str) -> Column:
-    """Plain searches rule out nearly all cells before the pattern has to run."""
-    if len(token) >= SPREAD_TOKEN_LENGTH and token.isascii() and token.isalnum():
-        has_letters = reduce(and_, map(text.contains, dict.fromkeys(token)))
-        return has_letters & text.rlike(r"[^a-z0-9\r\n]*+".join(token))
-    return text.contains(token) & text.rlike(rf"(?<![a-z0-9]){literal_pattern(token)}(?![a-z0-9])")
+    counts = _count_cells(tables, terms, folded=casefold(F.col("text")))
+    return counts.select("table_name", "column_name", "hit.*", "cell_count")
 
 
-def redact(message: Column, known_values: Mapping[str, str], path: str = DRIVE_PATH) -> Column:
-    """Replace known values, longest first and in any case, then all from the first path onward."""
-    for value in sorted(filter(None, known_values), key=len, reverse=True):
-        replacement = known_values[value].replace("\\", "\\\\").replace("$", "\\$")
-        message = F.regexp_replace(message, f"(?iu){literal_pattern(value)}", replacement)
-    return F.regexp_replace(message, f"(?s)(?:{path}).*", ABSOLUTE_PATH)
+def _text_columns(table: DataFrame) -> list[str]:
+    return [column for column, kind in table.dtypes if kind == "string"]
 
 
-def log_files(raw_files: DataFrame) -> DataFrame:
-    """The run logs with their ``text``, which is null for one that cannot be decoded."""
-    logs = raw_files.where(F.col("file_name").endswith(".log"))
-    return logs.select("file_id", "folder", "file_name", file_text().alias("text"))
+def _count_cells(tables: Mapping[str, DataFrame], hits: Column, **helpers: Column) -> DataFrame:
+    """Count the non-null elements of ``hits``, an array over a cell's ``text`` and ``helpers``."""
+    found = union_all(
+        table.unpivot([], _text_columns(table), "column_name", "text")
+        .withColumns(helpers)
+        .select(F.lit(name).alias("table_name"), "column_name", F.explode(hits).alias("hit"))
+        for name, table in tables.items()
+    )
+    cells = found.where("hit IS NOT NULL").groupBy("table_name", "column_name", "hit")
+    return cells.agg(F.count("*").alias("cell_count"))
 
 
-def redacted_lines(logs: DataFrame, known_values: Mapping[str, str]) -> DataFrame:
-    """The non-empty lines of the logs, redacted, under their original line numbers."""
-    lines = logs.select("file_id", F.posexplode(F.split("text", r"\r?\n")).alias("index", "line"))
-    return lines.where(F.col("line") != "").select(
-        "file_id",
-        (F.col("index") + 1).cast("bigint").alias("line_no"),
-        redact(F.col("line"), known_values).alias("message"),
-    )
+@built_once
+def _findings() -> Column:
+    """An array with the name of each finding that ``text`` has, and null for the others."""
+    text = F.col("text")
+    found = [
+        F.when(text.contains(_MUST_CONTAIN.get(name, "")) & text.rlike(pattern), name)
+        for name, pattern in FINDINGS.items()
+    ]
+    return F.when(_is_suspect(text), F.array(*found)).otherwise(F.array())
 
 
-def release_check(invoices: DataFrame, facet_values: DataFrame) -> DataFrame:
-    """One row of figures about the invoice detail, the checks that they fail, and a status."""
+def _is_suspect(text: Column) -> Column:
+    hyphens = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("-")))
+    return ~text.rlike(whole(f"(?>[{literal_pattern(_HARMLESS)}]*)")) | (hyphens >= 4)
 
-    def is_missing(column: str) -> Column:
-        return F.isnull(column) | (F.col(column) == "")
 
-    facets = facet_values.agg(
-        F.struct(
-            F.count_if(F.col("facet") == "country").alias("country_facets"),
-            F.count_if(F.col("facet") == "document_type").alias("doc_type_facets"),
-        )
-    )
-    failed = failed_checks(
-        no_rows=F.col("row_count") == 0,
-        missing_ids=F.col("missing_ids") > 0,
-        no_country_facets=F.col("country_facets") == 0,
-        no_doc_type_facets=F.col("doc_type_facets") == 0,
-    )
-    figures = invoices.agg(
-        F.count("*").alias("row_count"),
-        sum_or_zero("amount").alias("amount_total"),
-        F.count_if(is_missing("reference") & is_missing("document_number")).alias("missing_ids"),
-        F.count_if(is_missing("team_member")).alias("unassigned_rows"),
-        F.count_if(is_missing("country")).alias("unknown_country_rows"),
-    )
-    return (
-        figures.withColumn("facets", facets.scalar())
-        .select(*figures.columns, "facets.*")
-        .withColumns({"status": F.when(failed == "", "GREEN").otherwise("RED"), "failed": failed})
-    )
+def _has_token(text: Column, token: str) -> Column:
+    """Plain searches rule out nearly all cells before the pattern has to run."""
+    if len(token) >= SPREAD_TOKEN_LENGTH and token.isascii() and token.isalnum():
+        has_letters = reduce(and_, map(text.contains, dict.fromkeys(token)))
+        return has_letters & text.rlike(r"[^a-z0-9\r\n]*+".join(token))
+    return text.contains(token) & text.rlike(rf"(?<![a-z0-9]){literal_pattern(token)}(?![a-z0-9])")

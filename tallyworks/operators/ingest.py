@@ -6,8 +6,6 @@ office, so they go through the size check of ``join_lookup``.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from tallyworks.domain import DEFAULT_UPLOAD_POLICY, UploadPolicy
 from tallyworks.functions.dates import to_export_date
 from tallyworks.functions.numbers import to_amount
 from tallyworks.functions.text import padded, trim, trim_to_empty, whole
-from tallyworks.functions.values import constant
+from tallyworks.functions.values import built_once, constant
 from tallyworks.operators.exports import FILE, system_lists
 from tallyworks.operators.frames import keep_first, with_computed
 from tallyworks.operators.lookups import join_lookup
@@ -66,7 +64,7 @@ def clean_fields(rows: DataFrame) -> DataFrame:
     return rows.withColumns(_cleaned_fields())
 
 
-@cache
+@built_once
 def _cleaned_fields() -> dict[str, Column]:
     user = F.replace(trim_to_empty("user_id"), F.lit("\N{NO-BREAK SPACE}"))
     return {
@@ -122,11 +120,11 @@ def classify_work_type(
         uploaded |= vendor.contains(fragment.lower())
     document_type = F.col("document_type")
     is_envoy = document_type == domain.ENVOY_TYPE
-    code = F.when(uploaded, domain.BULK_UPLOAD).when(is_envoy, domain.ENVOY).otherwise(domain.MANUAL)
+    code = F.when(uploaded, domain.BULK_UPLOAD).when(is_envoy, domain.ENVOY)
     renamed = F.when(is_envoy & (F.col("is_csv") == domain.BULK_UPLOAD), domain.UPLOADED_ENVOY_TYPE)
     return (
         join_lookup(rows, rules, supplier, "left")
-        .withColumn("is_csv", code)
+        .withColumn("is_csv", code.otherwise(domain.MANUAL))
         .withColumn("document_type", renamed.otherwise(document_type))
         .drop("_any_reference", "_prefixes")
     )

@@ -15,9 +15,11 @@ from tallyworks.functions.keys import supplier_key
 from tallyworks.functions.numbers import ratio_or_zero, sum_or_zero, whole_quotient
 from tallyworks.functions.text import or_default
 from tallyworks.operators.frames import keep_first, number_rows, top_rows, union_all
+from tallyworks.operators.paging import search
 
 DRILL_DOWN_ROWS = 500
 WEEKLY_HISTORY_ROWS = 120
+OLDEST_FIRST = ["received_at", "email_key"]
 
 # A percentile's rank is off by at most one part in this many.
 _PERCENTILE_ACCURACY = 2_000
@@ -122,9 +124,10 @@ def backlog_aging(open_emails: DataFrame, as_of: datetime) -> DataFrame:
 def resolution_times(actions: DataFrame, week: Week) -> DataFrame:
     """Per email actioned in the week: its latest action there, and how long that took."""
     took = dates.elapsed_days(F.col("received_at"), F.col("actioned_at"))
-    deciding = keep_first(actions.where(week.holds("actioned_at")).select(
+    in_week = actions.where(week.holds("actioned_at")).select(
         "email_key", "action_key", "owner_name", "received_at", "actioned_at"
-    ), ["email_key"], _latest_first())
+    )
+    deciding = keep_first(in_week, ["email_key"], _latest_first())
     return deciding.select("email_key", "action_key", owner(), took.alias("resolution_days"))
 
 
@@ -162,13 +165,14 @@ def owner_summary(open_emails: DataFrame, actions: DataFrame, week: Week) -> Dat
     )
     resolution = resolution_times(actions, week).groupBy("owner_name").agg(_mean_resolution())
     this_week = F.when(F.col("actioned") > 0, _pace(F.col("actioned"), F.lit(1)))
+    team_pace = _team_pace(open_emails, actions, week)
     gap, pace = F.col("received") - F.col("actioned"), F.col("pace")
     owners = (
         _workload(_all_rows(open_emails, actions), week, "owner_name")
         .join(history, "owner_name", "left")
         .join(resolution, "owner_name", "left")
         .fillna({"avg_resolution_days": 0})
-        .withColumn("pace", F.coalesce(this_week, "usual_pace", _team_pace(open_emails, actions, week)))
+        .withColumn("pace", F.coalesce(this_week, "usual_pace", team_pace))
         .select(
             "owner_name",
             "open_count",
@@ -223,17 +227,28 @@ def headline(
 def supplier_keys(open_emails: DataFrame, actions: DataFrame) -> DataFrame:
     """The supplier key of every row of both lists."""
     key = supplier_key().alias("supplier_key")
+    lists = {"open": (open_emails, "email_key"), "action": (actions, "action_key")}
     return union_all(
         rows.select(F.lit(kind).alias("kind"), F.col(row_key).alias("row_key"), key)
-        for kind, rows, row_key in [("open", open_emails, "email_key"), ("action", actions, "action_key")]
+        for kind, (rows, row_key) in lists.items()
     )
 
 
 def oldest_open(open_emails: DataFrame, as_of: datetime, limit: int = DRILL_DOWN_ROWS) -> DataFrame:
     """The open emails that have waited longest."""
-    return top_rows(open_emails, ["received_at", "email_key"], limit).select(
+    return open_detail(top_rows(open_emails, OLDEST_FIRST, limit), as_of, "sort_no")
+
+
+def search_open(open_emails: DataFrame, text: str) -> DataFrame:
+    """The open emails whose sender, subject, owner or folder contains the text."""
+    return search(open_emails, [*_EMAIL_DETAIL, "folder_path"], text)
+
+
+def open_detail(open_emails: DataFrame, as_of: datetime, *extra: str) -> DataFrame:
+    """The columns that a drill-down shows of open emails, with any ``extra`` after the key."""
+    return open_emails.select(
         "email_key",
-        "sort_no",
+        *extra,
         "received_at",
         _age_days(as_of),
         *_EMAIL_DETAIL,
@@ -299,7 +314,8 @@ def backlog_history(
     if last_day < first_day:
         raise ValueError("the period ends before it starts")
     # An open email's row has no action time and so comes first.
-    emails = _all_rows(open_emails, actions).groupBy("email_key").agg(
+    by_email = _all_rows(open_emails, actions).groupBy("email_key")
+    emails = by_email.agg(
         F.min("received_at").cast("date").alias("arrival"),
         F.min_by(F.struct("owner_name", "actioned_at"), _latest_first()).alias("last"),
     )

@@ -34,6 +34,7 @@ INVOICE = ["extraction_date", "invoice_id"]
 _GROUP = ["week_start", "company_code"]
 _QUEUE = ["entry_date", "invoice_id", "extraction_date"]
 _OWNERS = ["team_member", "original_team_member"]
+_NO_RULE = -1
 _TAKEN = """
     extraction_date date, invoice_id bigint, team_member string, original_team_member string,
     last_rule bigint
@@ -188,7 +189,7 @@ class _Block:
             np.array([self._number(getattr(invoice, name)) for invoice in invoices], np.int32)
             for name in ("supplier_number", *_OWNERS)
         )
-        self._last_rule = np.full(len(invoices), -1)
+        self._last_rule = np.full(len(invoices), _NO_RULE)
 
     def _number(self, name: str | None) -> int:
         return self._numbers.setdefault(name, len(self._numbers))
@@ -211,10 +212,10 @@ class _Block:
     def taken(self) -> Iterator[tuple]:
         """The invoices that some rule took, as they are now."""
         names = list(self._numbers)
-        states = zip(self._member.tolist(), self._original.tolist(), self._last_rule.tolist(), strict=True)
-        for invoice, (member, original, last_rule) in zip(self._invoices, states, strict=True):
-            if last_rule >= 0:
-                yield invoice.extraction_date, invoice.invoice_id, names[member], names[original], last_rule
+        states = np.column_stack([self._member, self._original, self._last_rule]).tolist()
+        for row, (member, original, last_rule) in zip(self._invoices, states, strict=True):
+            if last_rule != _NO_RULE:
+                yield row.extraction_date, row.invoice_id, names[member], names[original], last_rule
 
 
 def _split(rows: Iterator[Any]) -> tuple[_Block, Iterator[Any]]:

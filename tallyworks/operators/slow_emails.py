@@ -69,7 +69,8 @@ def score(emails: DataFrame, model: DataFrame) -> DataFrame:
 def area_under_curve(scored: DataFrame) -> DataFrame:
     """One row: the chance that a slow email has a higher risk than another; ties count half."""
     levels = scored.groupBy("risk").agg(
-        F.count_if("is_slow").cast("double").alias("slow"), F.count_if(~F.col("is_slow")).alias("fast")
+        F.count_if("is_slow").cast("double").alias("slow"),
+        F.count_if(~F.col("is_slow")).alias("fast"),
     )
     # Risks have four places, so there are at most 10,001 levels.
     beaten = F.sum("fast").over(Window.partitionBy(F.lit(0)).orderBy("risk")) - F.col("fast") / 2

@@ -1,13 +1,11 @@
 """Mailbox list snapshots: route files to lists, read their fields, and pick each list's file.
 
-The six lists are described as data, and one pass reads the rows of any mix of them.
+One pass reads the rows of any mix of lists.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,152 +14,23 @@ from tallyworks.functions.dates import canonical_time, to_utc_time, to_whole_sec
 from tallyworks.functions.keys import canonical_json, stable_key, supplier_key
 from tallyworks.functions.numbers import sum_or_zero, to_whole_number
 from tallyworks.functions.text import clean_cell, first_verdict, fold_name
-from tallyworks.functions.values import constant, let
+from tallyworks.functions.values import built_once, constant, let
+from tallyworks.mailbox_lists import LISTS, MailboxList
 from tallyworks.operators.frames import keep_last, spread, with_computed
 
-
-@dataclass(frozen=True)
-class MailboxList:
-    """An exported list: its table, the folded headings of each field, and what identifies a row."""
-
-    name: str
-    table: str
-    aliases: dict[str, tuple[str, ...]]
-    required: tuple[str, ...]
-    key: tuple[str, ...]
-
-    @property
-    def columns(self) -> list[str]:
-        """The columns of the list's table."""
-        *fields, updated_at = self.aliases
-        return [*fields, *(["supplier_key"] if "sender_email" in fields else []), updated_at]
-
-
-# The headings under which exports carry each field, folded, in order of preference.
-_UPDATED = {
-    "source_updated_at": ("sourceupdatedat", "modified", "updated", "snapshotat", "lastauditat")
-}
-_FOLDER = {"folder_path": ("folderpath", "folder")}
-_OWNER = {"owner_name": ("owner", "ownerdisplay")}
-_OLDEST = {"oldest_received_at": ("oldestreceivedat", "oldestemailreceived")}
-_EMAIL = {"email_key": ("emailkey", "itememailkey"), "received_at": ("receivedat",)}
-_SENDER = {
-    "sender_email": ("senderemail", "from", "fromemail"),
-    "sender_name": ("sendername", "fromname"),
-    "subject": ("subject", "emailsubject"),
-}
-
-FOLDER_SUMMARY = MailboxList(
-    name="SLA_Folder_Summary_FAST",
-    table="folder_summary",
-    aliases={
-        **_FOLDER,
-        **_OWNER,
-        "open_count": ("opencount", "emailcount", "totalitemcount"),
-        "unread_count": ("unreadcount", "unreademailcount", "unreaditemcount"),
-        **_OLDEST,
-        **_UPDATED,
-    },
-    required=("folder_path",),
-    key=("folder_path",),
-)
-FOLDER_HISTORY = MailboxList(
-    name="SLA_Folder_Summary_Daily_History",
-    table="folder_history",
-    aliases={
-        "snapshot_date": ("snapshotdate", "date"),
-        **_FOLDER,
-        **_OWNER,
-        "open_count": ("opencount", "emailcount"),
-        "unread_count": ("unreadcount", "unreademailcount"),
-        "net_change": ("netchange", "netchangesincelastrun"),
-        **_UPDATED,
-    },
-    required=("snapshot_date", "folder_path"),
-    key=("snapshot_date", "folder_path"),
-)
-OWNER_WEEKS = MailboxList(
-    name="SLA_Weekly_Owner_Summary",
-    table="owner_weeks",
-    aliases={
-        "week_start": ("weekstart", "weekstartdate"),
-        "week_end": ("weekend", "weekenddate"),
-        **_OWNER,
-        "open_count": ("opencount", "latestemailcount"),
-        "folder_count": ("foldercount",),
-        "start_count": ("startofweekemailcount", "startcount"),
-        "net_change": ("netchangethisweek", "netchange"),
-        "start_unread_count": ("startofweekunreadcount", "startunreadcount"),
-        "unread_count": ("latestunreadcount", "unreadcount"),
-        "net_unread_change": ("netunreadchangethisweek", "netunreadchange"),
-        "last_snapshot_at": ("lastsnapshotat", "snapshotat"),
-        "weekly_status": ("weeklystatus", "status"),
-        **_UPDATED,
-    },
-    required=("week_start", "week_end", "owner_name"),
-    key=("week_start", "owner_name"),
-)
-OPEN_EMAILS = MailboxList(
-    name="SLA_Email_Tracker",
-    table="open_emails",
-    aliases={
-        **_EMAIL,
-        **_SENDER,
-        "owner_name": ("owner", "ownerdisplay", "assignedto"),
-        "folder_path": ("folderpath",),
-        "sla_status": ("slastatus", "status"),
-        **_UPDATED,
-    },
-    required=("received_at",),
-    key=("email_key",),
-)
-ACTION_LOG = MailboxList(
-    name="SLA_Action_Log",
-    table="email_actions",
-    aliases={
-        "action_key": ("actionkey",),
-        **_EMAIL,
-        "actioned_at": ("actionedat",),
-        **_SENDER,
-        "owner_name": ("owner", "ownerdisplay", "actionedby"),
-        "action_type": ("action", "actiondetectionmethod", "actiontype"),
-        "folder_path": ("folderpath",),
-        **_UPDATED,
-    },
-    required=("received_at", "actioned_at"),
-    key=("action_key",),
-)
-FOLDER_AUDIT = MailboxList(
-    name="SLA_Folder_Audit_State",
-    table="folder_audit",
-    aliases={
-        **_FOLDER,
-        "last_seen_at": ("lastseenat", "lastauditat", "lastsuccessat"),
-        **_OLDEST,
-        "open_count": ("opencount", "openemailcountlastrun"),
-        **_UPDATED,
-    },
-    required=("folder_path",),
-    key=("folder_path",),
-)
-
-# A file belongs to the first of these whose name occurs in its own.
-LISTS = (FOLDER_SUMMARY, FOLDER_HISTORY, OWNER_WEEKS, OPEN_EMAILS, ACTION_LOG, FOLDER_AUDIT)
-SUMMARY_LISTS = (FOLDER_SUMMARY, FOLDER_HISTORY, OWNER_WEEKS, FOLDER_AUDIT)
-
 _FILE = ["file_name", "list_name"]
 
 
-@cache
+@built_once
 def list_of_file() -> Column:
-    """The name of the list that ``file_name`` belongs to; null if none, or not a snapshot format."""
+    """The list that ``file_name`` belongs to; null if none, or if it is no snapshot format."""
     name = F.col("file_name")
     extension = F.substring_index(name, ".", -1)
     stem = fold_name(F.left(name, F.length(name) - F.length(extension)))
 
     def first_list_in(folded: Column) -> Column:
-        names = {each.name: each.name.lower().replace("_", "") for each in LISTS}
-        return first_verdict(**{list_name: folded.contains(part) for list_name, part in names.items()})
+        occurs = {each.name: folded.contains(each.name.lower().replace("_", "")) for each in LISTS}
+        return first_verdict(**occurs)
 
     return F.when(F.lower(extension).isin("json", "csv", "xlsx"), let(stem, first_list_in))
 
@@ -201,7 +70,7 @@ def _value_of(field: str) -> str:
     return f"get(_values, map({positions})[list_name])"
 
 
-@cache
+@built_once
 def _readers() -> tuple[Column, Column, Column]:
     """A row's folded ``_headings``, from them its ``_values``, and from those its fault.
 
@@ -253,7 +122,7 @@ def _typed(field: Column, text: Column) -> Column:
     )
 
 
-@cache
+@built_once
 def _fallbacks() -> dict[str, Column]:
     """What stands in for a field that is empty, in the order in which they build on each other."""
     received_at, actioned_at = (
@@ -264,8 +133,9 @@ def _fallbacks() -> dict[str, Column]:
         received_at=received_at, sender_email=F.col("sender_email"), subject=F.col("subject")
     )
     action = F.concat_ws("|", "email_key", actioned_at, "action_type")
+    modified_at = to_whole_seconds(F.col("modified_at"))
     return {
-        "source_updated_at": F.coalesce("source_updated_at", to_whole_seconds(F.col("modified_at"))),
+        "source_updated_at": F.coalesce("source_updated_at", modified_at),
         "email_key": stable_key(F.col("email_key"), "email_", email),
         "action_key": stable_key(F.col("action_key"), "action_", action),
     }
@@ -323,7 +193,7 @@ def records_of(parsed: DataFrame, files: Iterable[str]) -> DataFrame:
 
 def last_per_key(records: DataFrame, lists: Sequence[MailboxList]) -> DataFrame:
     """One record per list and key: the one that stands last in its file."""
-    keys = [f"WHEN '{each.name}' THEN concat({', '.join(each.key)})" for each in lists]
+    keys = [f"WHEN '{each.name}' THEN concat_ws(' ', {', '.join(each.key)})" for each in lists]
     keyed = records.withColumn("_key", F.expr(f"CASE list_name {' '.join(keys)} END"))
     return keep_last(keyed, ["list_name", "_key"], "row_id").drop("_key")
 
@@ -331,7 +201,8 @@ def last_per_key(records: DataFrame, lists: Sequence[MailboxList]) -> DataFrame:
 def as_table(parsed: DataFrame, mailbox_list: MailboxList, files: Mapping[str, str]) -> DataFrame:
     """The table that a list gets from its file among ``files``; empty if it has none."""
     records = records_of(parsed, [files.get(mailbox_list.name)])
-    rows = keep_last(records.selectExpr("row_id", *mailbox_list.aliases), mailbox_list.key, "row_id")
+    fields = records.selectExpr("row_id", *mailbox_list.aliases)
+    rows = keep_last(fields, mailbox_list.key, "row_id")
     if "supplier_key" in mailbox_list.columns:
         rows = rows.withColumn("supplier_key", supplier_key())
     return rows.selectExpr(*mailbox_list.columns)

@@ -3,15 +3,15 @@
 What an override may take depends on those before it, so they are folded in order. The fold never
 sees invoices, only the daily counts that its overrides draw on.
 
-A slice with many overrides is split into shards by giving member. A member's balance depends on
-other shards only through what they receive, so the shards are folded side by side, exchange their
-receipts, and are folded again until no receipt changes. Each pass settles one more link of every
-chain, which makes the fixed point exactly the result of going through the slice in order.
+A slice with many overrides is split into *shards*, each a range of giving members. A member's
+balance depends on other shards only through what they receive, so the shards are folded side by
+side, exchange their receipts, and are folded again until nothing changes. That fixed point is
+exactly the result of going through the slice in order. Overrides are ordered by date and giver, so
+a chain, however long, meets each shard at most once per date, which bounds the number of passes.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from datetime import date
@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.domain import ENVOY, ENVOY_TYPE, WORK_TYPES
+from tallyworks.functions.numbers import whole_quotient
 from tallyworks.functions.text import or_default
 from tallyworks.operators.cubes import SLICE, add_up, by_measure
-from tallyworks.operators.frames import fixed_point, largest_group, union_all
+from tallyworks.operators.frames import fixed_point, largest_group, number_rows, union_all
 from tallyworks.operators.lookups import flag_known, join_lookup
 from tallyworks.operators.rowwise import fold_groups
 from tallyworks.session import materialize
@@ -36,8 +37,8 @@ _NAMED = ["country", "document_type"]
 _ORDER = ["credit_date", "from_member", "to_member", "override_id"]
 _MOVES = """
     extraction_date date, work_type string, credit_date date, from_member string, to_member string,
-    override_id string, country string, document_type string, moved_daily bigint,
-    moved_weekly bigint, takes array<struct<entry_date: date, credit: bigint>>
+    override_id string, country string, document_type string, shard bigint, to_shard bigint,
+    moved_daily bigint, moved_weekly bigint, takes array<struct<entry_date: date, credit: bigint>>
 """
 
 
@@ -53,22 +54,15 @@ def settle(
     A take without a date comes out of the weekly counts alone.
     """
     live = _live(overrides)
-    shards = max(1, math.ceil(largest_group(live, _WEEK) / shard_overrides))
-    giver, receiver = (F.pmod(F.hash(m), F.lit(shards)) for m in ("from_member", "to_member"))
     weeks = F.broadcast(slices.select("extraction_date", *_WEEK))
-    requests = _requests(live, weeks, team_members).withColumn("stays", giver == receiver)
-    ledger = union_all([_balances(entries, weeks, live), requests]).withColumn("shard", giver)
-    if shards == 1:
-        return _fold(ledger)
+    requests = _requests(live, weeks, team_members)
+    ledger = union_all([_balances(entries, weeks, live), requests])
+    if largest_group(live, _WEEK) <= shard_overrides:
+        return _fold(ledger.selectExpr("*", "0 AS shard", "0 AS to_shard"))
 
-    ledger = materialize(ledger)
-    givers = ledger.where("kind = 'request'").selectExpr(*SLICE, "from_member AS to_member")
-
-    def refold(moves: DataFrame) -> DataFrame:
-        crossing = join_lookup(moves.where(giver != receiver), givers.distinct(), givers.columns)
-        return _fold(union_all([ledger, _receipts(crossing).withColumn("shard", receiver)]))
-
-    return fixed_point(materialize(_fold(ledger)), refold)
+    ledger = materialize(_with_shards(ledger, requests, shard_overrides))
+    first_pass = materialize(_fold(ledger))
+    return fixed_point(first_pass, lambda moves: _fold(union_all([ledger, _receipts(moves)])))
 
 
 def move_entries(moves: DataFrame) -> DataFrame:
@@ -109,8 +103,23 @@ def _requests(live: DataFrame, weeks: DataFrame, team_members: DataFrame) -> Dat
     return checked.join(weeks, _WEEK).selectExpr(*SLICE, *_ORDER, *_NAMED, asked, "'request' kind")
 
 
+def _with_shards(ledger: DataFrame, requests: DataFrame, size: int) -> DataFrame:
+    """Add the giver's ``shard``, and the receiver's ``to_shard``: null if they never give."""
+    order = ["from_member", "override_id"]
+    givers = materialize(
+        number_rows(requests.select(*SLICE, *order), order, within=SLICE)
+        .groupBy(*SLICE, "from_member")
+        .agg(whole_quotient(F.min("sort_no") - 1, size).alias("shard"))
+    )
+    receivers = givers.withColumnsRenamed({"from_member": "to_member", "shard": "to_shard"})
+    ledger = join_lookup(ledger, givers, [*SLICE, "from_member"])
+    return join_lookup(ledger, receivers, [*SLICE, "to_member"], "left")
+
+
 def _receipts(moves: DataFrame) -> DataFrame:
-    return moves.selectExpr(*SLICE, *_ORDER, *_NAMED, "inline(takes)", "'receipt' AS kind")
+    return moves.where("to_shard != shard").selectExpr(
+        *SLICE, *_ORDER, *_NAMED, "inline(takes)", "to_shard AS shard", "'receipt' AS kind"
+    )
 
 
 def _fold(ledger: DataFrame) -> DataFrame:
@@ -120,7 +129,7 @@ def _fold(ledger: DataFrame) -> DataFrame:
 def _settle_shard(rows: Iterator[Any]) -> Iterator[tuple]:
     """Go through one shard: opening balances first, then requests and receipts in order."""
     accounts: dict[tuple[str, str, str], Counter] = defaultdict(Counter)
-    identity = attrgetter(*SLICE, *_ORDER, *_NAMED)
+    identity = attrgetter(*SLICE, *_ORDER, *_NAMED, "shard", "to_shard")
 
     def accounts_of(member: str, row: Any) -> list[Counter]:
         labels = {measure: getattr(row, measure) for measure in _NAMED}
@@ -138,8 +147,9 @@ def _settle_shard(rows: Iterator[Any]) -> Iterator[tuple]:
             takes = _takes(giving, row.credit_date, row.credit)
             for account in giving:
                 account.subtract(takes)
-            for account in accounts_of(row.to_member, row) if row.stays else ():
-                account.update(takes)
+            if row.to_shard == row.shard:
+                for account in accounts_of(row.to_member, row):
+                    account.update(takes)
             moved = sum(takes.values())
             yield *identity(row), moved - takes.get(None, 0), moved, list(takes.items())
 

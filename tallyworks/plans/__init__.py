@@ -61,6 +61,7 @@ from tallyworks.plans.mailbox.queries import (
     sla_owner_summary,
     sla_recent_actions,
     sla_resolution_time,
+    sla_search_open,
     sla_supplier_summary,
     sla_weekly_flow,
     sla_weekly_history,
@@ -105,6 +106,7 @@ from tallyworks.plans.summaries.queries import (
     latest_extraction,
     member_daily_performance,
     member_weekly_totals,
+    register_views,
     system_summary,
     trend_weekly,
     weekly_summary,
@@ -172,6 +174,7 @@ __all__ = [
     "reassign_preview",
     "reconcile_imports",
     "redact_messages",
+    "register_views",
     "reload_extraction",
     "replay_audit",
     "scan_calendar_changes",
@@ -190,6 +193,7 @@ __all__ = [
     "sla_owner_summary",
     "sla_recent_actions",
     "sla_resolution_time",
+    "sla_search_open",
     "sla_supplier_summary",
     "sla_weekly_flow",
     "sla_weekly_history",

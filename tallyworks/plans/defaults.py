@@ -12,7 +12,8 @@ BACKLOG_FROM, BACKLOG_UNTIL = date(2025, 4, 1), AS_OF.date()
 FORECAST_AFTER = date(2025, 6, 6)
 SCORE_EMAILS_FROM = date(2025, 7, 1)
 
-SEARCH_TEXT = "café"
+INVOICE_SEARCH_TEXT, INVOICE_PAGE = "café", 2
+EMAIL_SEARCH_TEXT = "reminder"
 
 _QUARTER = (date(2025, 4, 1), date(2025, 6, 30))
 OVERVIEW_SETTINGS = {

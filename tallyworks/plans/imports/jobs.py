@@ -92,7 +92,9 @@ def reload_extraction(
     return summaries.holdings(warehouse.read_or_empty("invoices"))
 
 
-def bootstrap_invoices(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+def bootstrap_invoices(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the invoice table and its ledger from CSV files of already classified invoices."""
     warehouse = Warehouse.for_job(spark, None, output_dir)
     steps.replace_invoices(warehouse, csv_files.read_classified_invoices(spark, csv_dir))

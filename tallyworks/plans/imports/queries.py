@@ -43,7 +43,8 @@ def unknown_users(
 ) -> DataFrame:
     """Find busy user ids that are nobody's login, which hints at a missing mapping."""
     batch = ImportBatch(Warehouse(spark, data_dir))
-    return import_audit.unknown_users(ingest.activity(batch.conformed), batch.team_members, min_rows)
+    activity = ingest.activity(batch.conformed)
+    return import_audit.unknown_users(activity, batch.team_members, min_rows)
 
 
 def unknown_doc_types(spark: SparkSession, data_dir: str) -> DataFrame:

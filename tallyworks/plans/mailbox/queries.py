@@ -6,25 +6,24 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.operators import mailbox, snapshots
-from tallyworks.operators.mailbox import Week
-from tallyworks.operators.snapshots import (
+from tallyworks.mailbox_lists import (
     ACTION_LOG,
     FOLDER_HISTORY,
     OPEN_EMAILS,
     OWNER_WEEKS,
     SUMMARY_LISTS,
 )
+from tallyworks.operators import mailbox, paging, snapshots
+from tallyworks.operators.mailbox import Week
 from tallyworks.plans import defaults
 from tallyworks.plans.mailbox.tables import Snapshots, all_tables, email_tables, summary_tables
 from tallyworks.sources.warehouse import Warehouse
 
-_SUMMARY_COLUMNS = (
-    *("row_id", "list_name", "folder_path", "owner_name", "snapshot_date", "week_start"),
-    *("week_end", "open_count", "unread_count", "net_change", "folder_count", "start_count"),
-    *("start_unread_count", "net_unread_change", "oldest_received_at", "last_seen_at"),
-    *("last_snapshot_at", "weekly_status", "source_updated_at"),
-)
+_SUMMARY_COLUMNS = """
+    row_id list_name folder_path owner_name snapshot_date week_start week_end open_count
+    unread_count net_change folder_count start_count start_unread_count net_unread_change
+    oldest_received_at last_seen_at last_snapshot_at weekly_status source_updated_at
+""".split()
 
 
 def derive_supplier_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +119,20 @@ def sla_oldest_open(
     return mailbox.oldest_open(Warehouse(spark, data_dir).read("open_emails"), as_of, limit)
 
 
+def sla_search_open(
+    spark: SparkSession,
+    data_dir: str,
+    text: str = defaults.EMAIL_SEARCH_TEXT,
+    as_of: datetime = defaults.AS_OF,
+    page: int = 1,
+    page_size: int = 25,
+) -> DataFrame:
+    """Search all open emails by sender, subject, owner or folder; return a page, oldest first."""
+    hits = mailbox.search_open(Warehouse(spark, data_dir).read("open_emails"), text)
+    found = paging.page_of(hits, mailbox.OLDEST_FIRST, page, page_size)
+    return mailbox.open_detail(found, as_of, "sort_no", "hit_count")
+
+
 def sla_recent_actions(
     spark: SparkSession, data_dir: str, limit: int = mailbox.DRILL_DOWN_ROWS
 ) -> DataFrame:

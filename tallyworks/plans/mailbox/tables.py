@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyworks.mailbox_lists import ACTION_LOG, LISTS, OPEN_EMAILS, SUMMARY_LISTS, MailboxList
 from tallyworks.operators import snapshots
-from tallyworks.operators.snapshots import LISTS, MailboxList
 from tallyworks.session import materialize
 from tallyworks.sources.warehouse import Warehouse
 
@@ -47,6 +47,6 @@ def summary_tables(warehouse: Warehouse, *lists: MailboxList) -> list[DataFrame]
 
 def all_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """All six tables, by list name."""
-    lists = (snapshots.OPEN_EMAILS, snapshots.ACTION_LOG, *snapshots.SUMMARY_LISTS)
-    tables = (*email_tables(warehouse), *summary_tables(warehouse, *snapshots.SUMMARY_LISTS))
+    lists = (OPEN_EMAILS, ACTION_LOG, *SUMMARY_LISTS)
+    tables = (*email_tables(warehouse), *summary_tables(warehouse, *SUMMARY_LISTS))
     return {each.name: table for each, table in zip(lists, tables, strict=True)}

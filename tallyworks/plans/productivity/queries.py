@@ -36,7 +36,9 @@ def member_working_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out how many days each member was available in each extraction's week."""
     book = _book(spark, data_dir)
     rows = book.with_working_days(for_each_period(book.team_members, book.extractions))
-    return rows.select("extraction_date", "team_member", "week_start", "absent_days", "working_days")
+    return rows.select(
+        "extraction_date", "team_member", "week_start", "absent_days", "working_days"
+    )
 
 
 def week_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.domain import SHEET_ORIGIN
-from tallyworks.operators import cubes, hygiene
+from tallyworks.operators import cubes, redaction
+from tallyworks.operators.release import release_check
 from tallyworks.plans import defaults
 from tallyworks.sources.warehouse import Warehouse
 
@@ -23,7 +24,7 @@ def contract_check(spark: SparkSession, data_dir: str, output_dir: str | None =
     invoices = warehouse.read("invoices")
     facets = cubes.facet_values(cubes.invoice_entries(invoices), warehouse.read("team_members"))
     with warehouse.transaction() as tx:
-        tx.replace("release_manifest", hygiene.release_check(invoices, facets))
+        tx.replace("release_manifest", release_check(invoices, facets))
     return warehouse.read("release_manifest").drop("failed")
 
 
@@ -39,10 +40,10 @@ def redact_messages(
     recorded in ``undecodable_logs``.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    logs = hygiene.log_files(warehouse.read("raw_files"))
+    logs = redaction.log_files(warehouse.read("raw_files"))
     with warehouse.transaction() as tx:
         tx.replace("undecodable_logs", logs.where(F.isnull("text")).drop("text"))
-    return hygiene.redacted_lines(logs, known_values)
+    return redaction.redacted_lines(logs, known_values)
 
 
 def evolve_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,4 +60,7 @@ def evolve_schema(spark: SparkSession, data_dir: str, output_dir: str | None = N
     invoices = warehouse.read("invoices").selectExpr(
         "'invoices' AS table_name", "invoice_id AS row_id", "original_team_member AS added_value"
     )
-    return invoices.union(warehouse.read("absences").selectExpr("'absences'", "absence_id", "origin"))
+    absences = warehouse.read("absences").selectExpr(
+        "'absences' AS table_name", "absence_id AS row_id", "origin AS added_value"
+    )
+    return invoices.unionByName(absences)

@@ -30,7 +30,8 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and total each member's invoices per extraction, with the countries served."""
-    return summaries.summarize(_invoices(spark, data_dir), "team_member", countries_served="country")
+    invoices = _invoices(spark, data_dir)
+    return summaries.summarize(invoices, "team_member", countries_served="country")
 
 
 def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +122,12 @@ def invoice_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def detail_page(
     spark: SparkSession,
     data_dir: str,
-    text: str = defaults.SEARCH_TEXT,
+    text: str = defaults.INVOICE_SEARCH_TEXT,
     sort_by: str = "amount",
     descending: bool = True,
-    page: int = 2,
+    page: int = defaults.INVOICE_PAGE,
     page_size: int = 25,
 ) -> DataFrame:
     """Search the invoice detail, sort the hits and return one page of them."""
-    hits = detail.search(_invoices(spark, data_dir), text)
-    return detail.page_of(hits, sort_by, descending, page, page_size)
+    invoices = _invoices(spark, data_dir)
+    return detail.search_page(invoices, text, sort_by, descending, page, page_size)

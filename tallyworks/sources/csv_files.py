@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.schemas import INPUT_TABLES, ddl
 
-CLASSIFIED_INVOICE_COLUMNS = {c: t for c, t in INPUT_TABLES["invoices"].items() if c != "invoice_id"}
+CLASSIFIED_INVOICE_COLUMNS = {
+    name: kind for name, kind in INPUT_TABLES["invoices"].items() if name != "invoice_id"
+}
 
 # Left alone, Spark escapes quotes with backslashes and trims the values that it writes.
 _DIALECT = {

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import has_extension
+from tallyworks.functions.text import decode_utf8, has_extension
 from tallyworks.operators import change_files, exports
 from tallyworks.operators.frames import keep_last
 from tallyworks.operators.lookups import join_lookup
@@ -19,6 +19,7 @@ from tallyworks.operators.rowwise import flat_map
 from tallyworks.schemas import CELLS
 from tallyworks.sources import snapshot_files, workbooks
 from tallyworks.sources.filesystem import Folder
+from tallyworks.sources.workbooks import UNREADABLE, first_sheet, read_workbook
 
 CORRECTIONS_WORKBOOK = "weekly_overrides.xlsx"
 
@@ -26,6 +27,7 @@ CORRECTIONS_WORKBOOK = "weekly_overrides.xlsx"
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """Every file below a folder, as a row of ``raw_files`` with its folder relative to that one."""
     relative = F.substr("path", F.lit(len(Folder(spark, path).qualified()) + 2))
+    since_epoch = "unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
     return (
         spark.read.format("binaryFile")
         .load(path, recursiveFileLookup=True)
@@ -33,8 +35,7 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
             F.xxhash64(relative).alias("file_id"),
             F.regexp_replace(relative, r"/?[^/]*\z", "").alias("folder"),
             F.substring_index(relative, "/", -1).alias("file_name"),
-            F.expr("timestamp_ntz'1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND")
-            .alias("modified_at"),
+            F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch}").alias("modified_at"),
             F.col("content").alias("file_bytes"),
         )
     )
@@ -50,9 +51,9 @@ def erp_rows(raw_files: DataFrame) -> DataFrame:
 
 
 def _export_rows(file: Any) -> list[tuple]:
-    rows = workbooks.read_workbook(file.file_bytes, workbooks.first_sheet)
+    rows = read_workbook(file.file_bytes, first_sheet)
     if rows is None:
-        return [(file.file_id, None, workbooks.UNREADABLE)]
+        return [(file.file_id, None, UNREADABLE)]
     headings = rows[0][2] if rows else []
     padded = (values + [None] * len(headings) for _, _, values in rows[1:])
     return [(file.file_id, list(zip(headings, values, strict=False)), None) for values in padded]
@@ -79,7 +80,7 @@ def change_file_rows(raw_files: DataFrame) -> DataFrame:
     return raw_files.where(is_change & has_extension(name, "json")).withColumns(
         {
             "landed_at": F.col("modified_at"),
-            "body_text": F.try_validate_utf8(F.col("file_bytes").cast("string")),
+            "body_text": decode_utf8("file_bytes"),
             "problem": F.lit(None).cast("string"),
         }
     )

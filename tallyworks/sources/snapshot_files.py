@@ -20,7 +20,7 @@ from tallyworks.functions.text import has_extension
 from tallyworks.operators.rowwise import flat_map
 from tallyworks.operators.snapshots import list_of_file
 from tallyworks.schemas import CELLS
-from tallyworks.sources import workbooks
+from tallyworks.sources.workbooks import UNREADABLE, first_sheet, read_workbook
 
 TEXT_FORMATS = ("csv", "json")
 
@@ -61,9 +61,9 @@ def _rows(file: Any) -> list[tuple]:
 def _records(file: Any) -> list[Record]:
     extension = file.file_name.rpartition(".")[2].lower()
     if extension == "xlsx":
-        rows = workbooks.read_workbook(file.file_bytes, workbooks.first_sheet)
+        rows = read_workbook(file.file_bytes, first_sheet)
         if rows is None:
-            raise _UnreadableError(workbooks.UNREADABLE)
+            raise _UnreadableError(UNREADABLE)
         return _under_headings(values for _, _, values in rows if any(values))
     try:
         text = file.file_bytes.decode()

@@ -64,7 +64,9 @@ class Warehouse:
         self.inputs = Warehouse(spark, inputs) if inputs else None
 
     @classmethod
-    def for_job(cls, spark: SparkSession, data_dir: str | None, output_dir: str | None) -> Warehouse:
+    def for_job(
+        cls, spark: SparkSession, data_dir: str | None, output_dir: str | None
+    ) -> Warehouse:
         """The warehouse at ``output_dir``, or a new one in the shared scratch space."""
         return cls(spark, output_dir or scratch_folder(spark), inputs=data_dir)
 
@@ -105,7 +107,7 @@ class Warehouse:
         return [self.root / f"tables/{name}/{f}" for f in self._manifest.tables[name]["folders"]]
 
     def superseded_folders(self) -> list[str]:
-        """The versions that no table uses any more, for a retention policy to clear between runs."""
+        """The versions that no table uses, for a retention policy to clear between runs."""
         unused = []
         for name in self.root.matching("tables/*"):
             folders = self._manifest.tables[name]["folders"] if self.holds(name) else []

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.mailbox_lists import LISTS
 from tallyworks.operators import mailbox, snapshots
 from tallyworks.operators.frames import union_all
 from tallyworks.session import materialize
@@ -43,7 +44,7 @@ def stream_sla_snapshots(
             F.count("*").alias("row_count"),
             F.max("source_updated_at").alias("latest_update"),
         )
-        for each in snapshots.LISTS
+        for each in LISTS
         if each.name in files
     ]
     return union_all([warehouse.empty(_LIST_STATE), *states])
@@ -61,7 +62,7 @@ def _stage_snapshots(tx: Transaction, rows: DataFrame) -> None:
     before, now = tx.warehouse.report("streamed_snapshots"), snapshots.current_files(all_tallies)
     arrivals = tallies.where(F.col("file_name").isin(list(now.values())))
     grown = partitions_touched("arrived_snapshot_rows", arrivals)
-    for each in snapshots.LISTS:
+    for each in LISTS:
         if each.name in grown or before.get(each.name) != now.get(each.name):
             arrived = tx.read("arrived_snapshot_rows", [each.name])
             tx.replace(each.table, snapshots.as_table(arrived, each, now))

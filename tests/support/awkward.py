@@ -11,7 +11,7 @@ from decimal import Decimal
 from random import Random
 
 from tallyworks.domain import EXPORT_HEADINGS, SYSTEMS, WORK_TYPES
-from tallyworks.operators.snapshots import LISTS
+from tallyworks.mailbox_lists import LISTS
 from tests.support.tables import EXTRACTION, FRI, NOON, Record
 
 NBSP = "\N{NO-BREAK SPACE}"
@@ -89,7 +89,9 @@ class _Maker(Random):
             "invoice_id": (number * 7919) % 1009 - 100,
             "extraction_date": week + timedelta(days=self.one(7, 7, 7, 5)),
             "week_start": self.rarely(week, week + timedelta(days=7), chance=0.02),
-            "week_end": self.rarely(week + timedelta(days=6), week + timedelta(days=4), chance=0.01),
+            "week_end": self.rarely(
+                week + timedelta(days=6), week + timedelta(days=4), chance=0.01
+            ),
             "source_system": self.choice(SYSTEMS[:2]),
             "document_type": self.one(*_TYPES, None),
             "entry_date": self.day(week, 7),
@@ -108,7 +110,8 @@ class _Maker(Random):
         }
 
     def erp_rows(self, _: int) -> Record:
-        column, extraction = self.randrange(5), EXTRACTION + timedelta(days=self.one(0, 0, 7, 10, 14))
+        column = self.randrange(len(SYSTEMS))
+        extraction = EXTRACTION + timedelta(days=self.one(0, 0, 7, 10, 14))
         name = f"{SYSTEMS[column]}_{extraction:%d_%m_%Y}.xlsx"
         posted = self.day(EXTRACTION - timedelta(days=9), 12)
         dates = [str(posted), f" {posted} 09:30:00", f"{posted}T09:30:00", "2025-02-30", "", None]
@@ -128,18 +131,27 @@ class _Maker(Random):
         ]
         cells += self.rarely([], [("Entry Date", str(posted))], [None], [("user name", "U1")])
         return {
-            "folder": self.rarely("incoming", "archive/2025/07", "archive/a/b", "archive/x", chance=0.01),
-            "file_name": self.rarely(name, name.upper(), f"{name}\n", "UK_31_06_2025.xlsx", chance=0.03),
+            "folder": self.rarely(
+                "incoming", "archive/2025/07", "archive/a/b", "archive/x", chance=0.01
+            ),
+            "file_name": self.rarely(
+                name, name.upper(), f"{name}\n", "UK_31_06_2025.xlsx", chance=0.03
+            ),
             "cells": self.rarely(self.sample(cells, len(cells)), [], chance=0.02),
         }
 
     def sheet_rows(self, number: int) -> Record:
-        week, member = self.typed_date(self.choice(_WEEKS[:2])), self.rarely(self.choice(MEMBERS), "X")
+        week = self.typed_date(self.choice(_WEEKS[:2]))
+        member = self.rarely(self.choice(MEMBERS), "X")
         sheets = {
-            "Absences": [week, member, self.typed_date(self.day()), self.one(*_ABSENCE_TYPES, "half day")],
+            "Absences": [
+                week, member, self.typed_date(self.day()), self.one(*_ABSENCE_TYPES, "half day")
+            ],
             "Overrides": [
                 week,
-                self.rarely(self.one("FULL WEEK", " full week", "Mon, Tue,,Mon", "Fri"), "mon", ",", "Sat"),
+                self.rarely(
+                    self.one("FULL WEEK", " full week", "Mon, Tue,,Mon", "Fri"), "mon", ",", "Sat"
+                ),
                 self.rarely(self.one("1000", " K2"), "k2", None),
                 self.rarely(self.one("ALL", "all", "Supplier"), "ANY", None),
                 self.one("7", "07", "8", None),
@@ -149,7 +161,9 @@ class _Maker(Random):
             ],
         }
         sheet = self.one("Absences", "Overrides", "Overrides")
-        cells = self.rarely(sheets[sheet], None, [], [" ", None], sheets[sheet][:3], [None] * 9 + ["n"])
+        cells = self.rarely(
+            sheets[sheet], None, [], [" ", None], sheets[sheet][:3], [None] * 9 + ["n"]
+        )
         return {"row_no": number + 1, "sheet": sheet, "cells": cells}
 
     def absences(self, _: int) -> Record:
@@ -186,7 +200,9 @@ class _Maker(Random):
             "feature": self.rarely("production-credit-overrides", None, "other"),
             "created_at": self.rarely("2025-07-01T10:00:00Z", " ", 7),
             "created_by": self.rarely(" Ada", " ", None),
-            "added": self.rarely([entry() for _ in range(self.randrange(3))], None, "[]", {}, ["{}"]),
+            "added": self.rarely(
+                [entry() for _ in range(self.randrange(3))], None, "[]", {}, ["{}"]
+            ),
             "deleted": self.rarely([entry() for _ in range(self.randrange(2))], [None], [[]], 0),
         }
         body = {key: value for key, value in body.items() if self.random() > 0.03}
@@ -195,14 +211,18 @@ class _Maker(Random):
         return {
             "folder": self.one("pending", "processed"),
             "file_name": self.rarely(name, name.upper(), f"{name}.tmp", f"invoice_{kind}_.json"),
-            "body_text": self.rarely(f" {text}\n", None, "", text[:-1], f"{text} x", f"[{text}]", "null"),
+            "body_text": self.rarely(
+                f" {text}\n", None, "", text[:-1], f"{text} x", f"[{text}]", "null"
+            ),
         }
 
     def calendar_entry(self) -> Record:
         day = self.day(span=16)
         return {
             "member": self.rarely(self.choice(MEMBERS), " Bo ", "Gone", None),
-            "date": self.one(str(day), str(day), self.typed_date(day), (day - date(1899, 12, 30)).days),
+            "date": self.one(
+                str(day), str(day), self.typed_date(day), (day - date(1899, 12, 30)).days
+            ),
             "type": self.rarely(self.choice(_ABSENCE_TYPES), " Other", "other", None),
         }
 
@@ -225,7 +245,9 @@ class _Maker(Random):
     def _email(self) -> Record:
         return {
             "received_at": self.moment(),
-            "sender_email": self.one(" AP@Acme.Example. ", "a@b@c.example", "x@ .", "NaN", "Scan", ""),
+            "sender_email": self.one(
+                " AP@Acme.Example. ", "a@b@c.example", "x@ .", "NaN", "Scan", ""
+            ),
             "sender_name": self.one("", "NONE", "Acme Ltd", "İ", "---"),
             "subject": self.choice(TEXTS),
             "source_updated_at": self.moment(),
@@ -246,7 +268,9 @@ class _Maker(Random):
         rows = []
         for each in LISTS:
             spelled = each.name.lower().replace("_", " ")
-            names = [f"{each.name}_1.csv", f"{each.name}_2.JSON", f"{spelled}.xlsx", f"{spelled}.txt"]
+            names = [
+                f"{each.name}_1.csv", f"{each.name}_2.JSON", f"{spelled}.xlsx", f"{spelled}.txt"
+            ]
             for name in (*names, "contacts.csv"):
                 for _ in range(self.one(12, 30)):
                     cells = [

@@ -56,14 +56,18 @@ def _counts(rows: list[Record]) -> Counter:
         (period, row["team_member"], cell)
         for row in rows
         for period in (row["entry_date"], "week")
-        for cell in ("total", ("country", row["country"] or "Other"), ("type", row["document_type"]))
+        for cell in (
+            "total", ("country", row["country"] or "Other"), ("type", row["document_type"])
+        )
     )
 
 
 def _move(counts: Counter, override: Record, roster: set[str]) -> tuple[int, int]:
     giver, receiver, start = (override[key] for key in ("from_member", "to_member", "credit_date"))
     kind = override["document_type"] or ("1H" if override["work_type"] == "envoy" else "")
-    cells = ["total", *[cell for cell in (("country", override["country"]), ("type", kind)) if cell[1]]]
+    cells = [
+        "total", *[cell for cell in (("country", override["country"]), ("type", kind)) if cell[1]]
+    ]
 
     def available(period: object) -> int:
         return min(counts[period, giver, cell] for cell in cells)

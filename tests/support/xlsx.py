@@ -34,11 +34,15 @@ def workbook(sheets: dict[str, dict[int, list]], shared: bool = True) -> bytes:
         if not isinstance(value, str):
             return f"><v>{value}</v>"
         strings.append(f"<t>{escape(value)}</t>")
-        return f' t="s"><v>{len(strings) - 1}</v>' if shared else f' t="inlineStr"><is>{strings[-1]}</is>'
+        if shared:
+            return f' t="s"><v>{len(strings) - 1}</v>'
+        return f' t="inlineStr"><is>{strings[-1]}</is>'
 
     def row(number: int, values: list) -> str:
         letters = ["A" * (i // 26) + chr(ord("A") + i % 26) for i in range(len(values))]
-        placed = [(at, value) for at, value in zip(letters, values, strict=True) if value is not None]
+        placed = [
+            (at, value) for at, value in zip(letters, values, strict=True) if value is not None
+        ]
         cells = "".join(f'<c r="{at}{number}"{cell(value)}</c>' for at, value in placed)
         return f'<row r="{number}">{cells}</row>'
 

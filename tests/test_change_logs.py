@@ -69,7 +69,9 @@ def test_an_override_is_stored_with_its_derived_id_author_and_time(spark, tables
         change_files=[
             credit_file("a", added=[TRANSFER | {"company_code": "k2", "reference": "é"}], **signed),
             credit_file("b", deleted=[{"override_id": "never-added"}]) | {"folder": "processed"},
-            credit_file("c", added=[TRANSFER, TRANSFER | {"company_code": "K2", "country": "North"}]),
+            credit_file(
+                "c", added=[TRANSFER, TRANSFER | {"company_code": "K2", "country": "North"}]
+            ),
         ]
     )
     plans.apply_credit_changes(spark, data, out)

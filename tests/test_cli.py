@@ -15,7 +15,9 @@ def test_options_are_read_by_their_parameters_types():
     parse = cli.build_parser().parse_args
     week = parse(["sla_owner_summary", "data", "--week", "2025-07-21..2025-07-25"]).week
     assert week == Week(date(2025, 7, 21), date(2025, 7, 25))
-    given = parse(["filtered_overview", "data", "--settings", '{"mine": {"last_day": "2025-06-30"}}'])
+    given = parse(
+        ["filtered_overview", "data", "--settings", '{"mine": {"last_day": "2025-06-30"}}']
+    )
     assert given.settings == {"mine": OverviewFilter(last_day=MON)}
     assert parse(["full_refresh", "data", "--rebuild"]).rebuild is True
     assert parse(["denylist_scan", "data", "--tokens", "a", "b"]).tokens == ["a", "b"]

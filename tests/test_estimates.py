@@ -75,7 +75,9 @@ class TestForecast:
 
     def test_later_and_mid_week_rows_have_no_influence(self, spark, tables):
         def forecast(*extractions: tuple[date, str]) -> list[tuple]:
-            data = tables(invoices=[{"extraction_date": d, "team_member": m} for d, m in extractions])
+            data = tables(
+                invoices=[{"extraction_date": d, "team_member": m} for d, m in extractions]
+            )
             return rows(plans.forecast_member_volume(spark, data, weeks=1).drop("extraction_date"))
 
         history = [(date(2025, 5, 23), "Bo"), (date(2025, 5, 30), "Ada")]
@@ -90,7 +92,8 @@ class TestSlowEmails:
         data = str(samples / "sf0.1")
         scored = plans.predict_slow_emails(spark, data, out)
         outcomes = """
-            SELECT email_key, actioned_at::DATE - received_at::DATE >= 5 AS is_slow FROM email_actions
+            SELECT email_key, actioned_at::DATE - received_at::DATE >= 5 AS is_slow
+            FROM email_actions
             QUALIFY row_number() OVER (PARTITION BY email_key ORDER BY actioned_at, action_key) = 1
                 AND received_at >= '2025-07-01'
         """
@@ -100,7 +103,8 @@ class TestSlowEmails:
         area = (np.sign(lead).mean() + 1) / 2
         assert area > 0.85
         assert risk.mean() == pytest.approx(is_slow.mean(), abs=0.03)
-        assert Warehouse(spark, out).report("slow_emails")["area_under_curve"] == pytest.approx(area)
+        reported = Warehouse(spark, out).report("slow_emails")
+        assert reported == pytest.approx({"area_under_curve": area})
 
         risks = lookup(plans.score_open_emails(spark, out), "email_key", "risk")
         assert len(risks) == len(read_table(data, "open_emails"))

@@ -27,7 +27,9 @@ def files(contents: dict[str, bytes]) -> list[dict]:
 def test_the_first_sheet_is_read_cell_by_cell(spark, tables, shared):
     rich = Raw(' t="inlineStr"><is><r><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></is>')
     styled = [Raw(' s="2"><v>45842.75</v>'), Raw(' s="3"><v>12</v>'), Raw(' s="1"><v>1E+20</v>')]
-    sheet = {1: [" a&b ", None, "\xa0"], 4: [EXTRACTION, 1.50, Raw("><v>1.10</v>"), rich], 5: styled}
+    sheet = {
+        1: [" a&b ", None, "\xa0"], 4: [EXTRACTION, 1.50, Raw("><v>1.10</v>"), rich], 5: styled
+    }
     book = workbook({"Export": sheet | {6: [None] * 27 + ["far"]}, "Notes": {1: ["x"]}}, shared)
     cells = plans.scan_workbooks(spark, tables(raw_files=files({"a.XLSX": book})))
     assert rows(cells, "row_no", "column_no", "cell_text") == [
@@ -44,15 +46,19 @@ def test_correction_sheets_start_at_their_data_and_damaged_books_are_recorded(sp
     broken_midway = workbook({"Export": {1: ["fine"], 2: [Raw("><v>1</x>")]}})
     contents = {"a.xlsx": book, "cut.xlsx": book[:200], "xml.xlsx": broken_midway, "b.xls": book}
     cells = plans.scan_workbooks(spark, tables(raw_files=files(contents)), out)
-    assert rows(cells, "sheet", "row_no") == [*[("Absences", n) for n in (2, 8, 9)], ("Overrides", 9)]
+    assert rows(cells, "sheet", "row_no") == [
+        *[("Absences", n) for n in (2, 8, 9)], ("Overrides", 9)
+    ]
     unreadable = Warehouse(spark, out).read("unreadable_workbooks")
     assert rows(unreadable, "file_name") == [("cut.xlsx",), ("xml.xlsx",)]
 
 
 def test_snapshots_of_any_shape_become_cells(spark, tables, out):
+    ragged = '\N{BYTE ORDER MARK}\r\na,b,a, c\n1,"x,""\r\ny",,4,5\n\n7,8\n'
+    mixed = '{"value": [], "rows": [1, {"n": 1.50, "n2": null, "l": [true, "x"]}]}'
     contents = {
-        "SLA_Action_Log.csv": '\N{BYTE ORDER MARK}\r\na,b,a, c\n1,"x,""\r\ny",,4,5\n\n7,8\n'.encode(),
-        "sla-action-log.JSON": b'{"value": [], "rows": [1, {"n": 1.50, "n2": null, "l": [true, "x"]}]}',
+        "SLA_Action_Log.csv": ragged.encode(),
+        "sla-action-log.JSON": mixed.encode(),
         "SLA_Email_Tracker.json": b'{"SLA_Email_Tracker": [{}, {"a": "1", "a": " 2"}]}',
         "SLA_Action_Log_1.json": b'{"value": {"a": 1}, "rows": [{"a": 1}]}',
         "SLA_Action_Log_2.json": b'[{"a": NaN}]',

@@ -25,7 +25,9 @@ def test_rows_are_numbered_across_partitions(spark):
 
 
 def test_one_row_is_kept_per_key_and_null_keys_are_equal(spark):
-    frame = spark.createDataFrame([(None, 2, "b"), (None, 1, None), ("k", 3, "c")], ["key", "n", "v"])
+    frame = spark.createDataFrame(
+        [(None, 2, "b"), (None, 1, None), ("k", 3, "c")], ["key", "n", "v"]
+    )
     assert rows(frames.keep_first(frame, ["key"], "n")) == [(None, 1, None), ("k", 3, "c")]
     assert rows(frames.keep_last(frame, ["key"], "n")) == [(None, 2, "b"), ("k", 3, "c")]
 
@@ -34,7 +36,9 @@ def test_a_group_is_folded_in_order_across_arrow_batches(spark):
     def listed(group):
         yield (str([row.n for row in group]),)
 
-    frame = spark.range(20).selectExpr("id % 2 AS key", "nullif(9007199254741011 - id, 9007199254741011) n")
+    frame = spark.range(20).selectExpr(
+        "id % 2 AS key", "nullif(9007199254741011 - id, 9007199254741011) n"
+    )
     with settings(spark, {"execution.arrow.maxRecordsPerBatch": "3"}):
         folded = rows(fold_groups(frame, ["key"], ["n"], listed, "numbers string"))
     even, odd = (list(range(2**53 + start, 2**53 + 19, 2)) for start in (0, 1))
@@ -43,7 +47,9 @@ def test_a_group_is_folded_in_order_across_arrow_batches(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_is_broadcast_while_small_and_salted_beyond(spark, monkeypatch, how):
-    facts = spark.range(800, numPartitions=8).selectExpr("if(id % 2 = 0, 0, nullif(id, 7)) key", "id")
+    facts = spark.range(800, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, 0, nullif(id, 7)) key", "id"
+    )
     table = spark.range(100).selectExpr("id AS key", "id * 2 AS value")
     expected = rows(facts.join(table, "key", how))
     small = lookups.join_lookup(facts, table, ["key"], how)

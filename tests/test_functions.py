@@ -119,8 +119,9 @@ def test_marked_values_keep_their_json_type(spark):
 def test_supplier_key_falls_back_from_domain_to_slug_to_digest(spark):
     # Made-up senders.
     senders = ["AP@Acme.Example.||", "x@ .|Acme Ltd|Inv #7", "|NaN|" + "a" * 70, " Scan |none|--"]
-    frame = spark.createDataFrame([each.split("|") for each in senders], ["a", "b", "c"])
-    assert [row[0] for row in frame.select(keys.supplier_key("a", "b", "c")).collect()] == [
+    columns = ["sender_email", "sender_name", "subject"]
+    frame = spark.createDataFrame([each.split("|") for each in senders], columns)
+    assert [row[0] for row in frame.select(keys.supplier_key()).collect()] == [
         "acme.example",
         "name-subject:acme-ltd-inv-7",
         "name-subject:" + "a" * 60,

@@ -67,7 +67,9 @@ def test_a_load_writes_its_ledger_and_its_findings(spark, samples, out):
 
 
 def test_only_a_rebuild_drops_extractions_that_have_no_file(spark, tables, out):
-    first, second = (tables(erp_rows=[export_row(day=d, entry_date=MON)]) for d in (EXTRACTION, NEXT))
+    first, second = (
+        tables(erp_rows=[export_row(day=d, entry_date=MON)]) for d in (EXTRACTION, NEXT)
+    )
     plans.load_extractions(spark, first, out)
     assert plans.load_extractions(spark, second, out).count() == 2
     rebuilt = plans.load_extractions(spark, second, out, rebuild=True)
@@ -88,7 +90,9 @@ class TestReload:
 
     def test_incoming_files_replace_that_date_alone(self, spark, tables, out):
         archived = export_row(folder="archive/2025/07", entry_date=MON)
-        data = tables(invoices=self.STORED, erp_rows=[archived, export_row(user_id="bo", entry_date=MON)])
+        data = tables(
+            invoices=self.STORED, erp_rows=[archived, export_row(user_id="bo", entry_date=MON)]
+        )
         expected = [(EXTRACTION, "SYS-B", "Bo", 0), (NEXT, "SYS-A", "Ada", 1)]
         assert self.held(plans.reload_extraction(spark, data, out)) == expected
         before = set(Warehouse(spark, out).folders("invoices"))
@@ -118,11 +122,14 @@ class TestReload:
         monkeypatch.setattr(ingest, "ledger", failing)
         with pytest.raises(OSError):
             plans.reload_extraction(spark, data, out)
-        assert rows(Warehouse(spark, out).read("invoices", [EXTRACTION]), "source_system") == [("UK",)]
+        stored = Warehouse(spark, out).read("invoices", [EXTRACTION])
+        assert rows(stored, "source_system") == [("UK",)]
 
 
 def test_the_archive_plan_can_be_limited_to_a_date_that_must_be_imported(spark, tables):
-    data = tables(erp_rows=[export_row(), export_row(day=NEXT), export_row(day=MON, user_id="GUEST")])
+    data = tables(
+        erp_rows=[export_row(), export_row(day=NEXT), export_row(day=MON, user_id="GUEST")]
+    )
     plan = plans.archive_plan(spark, data, extraction_date=NEXT, strict=True)
     assert rows(plan) == [("SYS-B_11_07_2025.xlsx", NEXT, "archive/2025/07", False)]
     with pytest.raises(JobError, match="has not been imported"):
@@ -154,7 +161,7 @@ class TestBootstrap:
         sizes = lookup(Warehouse(spark, out).read("import_ledger"), "extraction_date", "total_rows")
         assert sum(sizes.values()) == len(invoices)
 
-    def test_bad_input_keeps_the_earlier_table_and_good_input_replaces_it(self, spark, tmp_path, out):
+    def test_only_good_input_replaces_the_earlier_table(self, spark, tmp_path, out):
         two = complete("invoices", [{}, {}])
         plans.bootstrap_invoices(spark, self.write(tmp_path, two), out)
         with pytest.raises(NoInputError):

@@ -8,7 +8,7 @@ from pathlib import Path
 
 from tallyworks import plans
 from tallyworks.expected_sql import expected_sql
-from tallyworks.operators.snapshots import SUMMARY_LISTS
+from tallyworks.mailbox_lists import SUMMARY_LISTS
 from tallyworks.plans.mailbox.jobs import REPORT_LISTS
 from tallyworks.sources.warehouse import Warehouse
 from tests.support.checks import assert_matches_sql, duck, lookup, rows
@@ -49,7 +49,9 @@ def test_the_report_publishes_the_lists_behind_its_headline(spark, small_sample,
 
 def test_throughput_falls_back_on_the_owners_past_and_then_on_the_team(spark, tables):
     def acted(owner: str, email: str, day: int) -> dict:
-        return {"owner_name": owner, "email_key": email, "received_at": at(1), "actioned_at": at(day)}
+        return {
+            "owner_name": owner, "email_key": email, "received_at": at(1), "actioned_at": at(day)
+        }
 
     data = tables(
         open_emails=[{"owner_name": owner} for owner in ("Bo", "Bo", "Bo", "Bo", "")],
@@ -87,7 +89,10 @@ def test_a_rejected_file_keeps_the_table_and_an_empty_one_clears_it(spark, table
     folders_after(inbox, dry_run=True)
     assert not Path(out).exists()
     assert folders_after(inbox) == [("Inbox",)]
-    faulty = snapshot_row(name, FolderPath=" ", Folder="x"), snapshot_row(name, Folder="y", OpenCount="?")
+    faulty = [
+        snapshot_row(name, FolderPath=" ", Folder="x"),
+        snapshot_row(name, Folder="y", OpenCount="?"),
+    ]
     assert folders_after(snapshot_row(name, Folder="Other"), *faulty) == [("Inbox",)]
     reasons = lookup(Warehouse(spark, out).read("rejected_snapshots"), "file_name", "reason")
     assert reasons == {name: "missing folder_path, unreadable open_count"}

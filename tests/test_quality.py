@@ -44,17 +44,22 @@ def test_files_are_scanned_by_their_kind(spark, tables):
 def test_the_caller_supplies_the_forbidden_terms(spark, tables):
     matching = ["(A.B)", "GROẞHANDEL", "gross-han del", "x.TMP.y"]
     innocent = ["a.bc", "axb", "gross\nhandel", "tmp"]
-    data = tables(invoices=[{"vendor_name": t} for t in matching] + [{"reference": t} for t in innocent])
+    data = tables(
+        invoices=[{"vendor_name": t} for t in matching] + [{"reference": t} for t in innocent]
+    )
     found = plans.denylist_scan(spark, data, tokens=["a.b", "Großhandel"], fragments=[".tmp"])
     assert rows(found) == [
-        ("invoices", "vendor_name", *hit) for hit in [("fragment", 1, 1), ("token", 1, 1), ("token", 2, 2)]
+        ("invoices", "vendor_name", *hit) for hit in [
+            ("fragment", 1, 1), ("token", 1, 1), ("token", 2, 2)
+        ]
     ]
     assert plans.denylist_scan(spark, data, tokens=[], fragments=[]).isEmpty()
 
 
 def test_logs_lose_known_values_and_then_everything_from_a_path_on(spark, tables, out):
     lines = {
-        r"by veldomar\OVRANA in e:\profiles\ovrana\a.ini": r"by <HOST_IDENTITY> in <USER_PROFILE>\a.ini",
+        r"started by veldomar\OVRANA": "started by <HOST_IDENTITY>",
+        r"read e:\profiles\ovrana\a.ini": r"read <USER_PROFILE>\a.ini",
         "": None,
         "D:\\Desk\\pack to G:/old\rand more": "<PACK_ROOT> to <ABSOLUTE_PATH>",
         "see https://help.example/a, not 1c:\\x": "see https://help.example/a, not 1c:\\x",

@@ -20,7 +20,9 @@ NEXT_WEEK = ENVOY | {"week_start": EXTRACTION, "extraction_date": EXTRACTION + t
 
 
 def test_a_rule_sees_the_work_of_those_before_it_but_a_preview_does_not(spark, tables):
-    data = tables(invoices=[ENVOY] * 3 + [{}], sheet_rows=[rule("Bo", "Ada", 2), rule("Cy", "Bo", 1)])
+    data = tables(
+        invoices=[ENVOY] * 3 + [{}], sheet_rows=[rule("Bo", "Ada", 2), rule("Cy", "Bo", 1)]
+    )
     assert rows(plans.reassign_invoices(spark, data)) == [
         (1, "Cy", "Ada", 10),
         (2, "Bo", "Ada", 9),
@@ -61,13 +63,17 @@ def test_blocks_give_what_applying_each_rule_in_turn_gives(spark, tables, seed,
     rules = plans.validate_reassignments(spark, data).checkpoint().where(sheets.is_valid())
     taken = reassignment.take_invoices(stored, rules, block_rows)
     result = reassignment.with_new_owners(stored, taken)
-    expected = by_hand.reassigned(read_table(data, "invoices"), [r.asDict() for r in rules.collect()])
+    expected = by_hand.reassigned(
+        read_table(data, "invoices"), [r.asDict() for r in rules.collect()]
+    )
     columns = ("invoice_id", "team_member", "original_team_member", "last_rule")
     assert_same_rows(rows(result, *columns), expected)
 
 
 def test_a_rerun_moves_nothing_further_and_a_deleted_rule_is_undone(spark, tables, out):
-    data = tables(invoices=[ENVOY] * 3, sheet_rows=[rule("Bo", "Ada", 1), rule("Nobody", days="Sun")])
+    data = tables(
+        invoices=[ENVOY] * 3, sheet_rows=[rule("Bo", "Ada", 1), rule("Nobody", days="Sun")]
+    )
     first = rows(plans.reassign_invoices(spark, data, out))
     assert rows(plans.reassign_invoices(spark, data, out)) == first
     warehouse = Warehouse(spark, out)

@@ -15,7 +15,6 @@ from tallyworks.expected_sql import expected_sql
 from tallyworks.operators import cubes
 from tallyworks.operators.dashboard import OverviewFilter
 from tallyworks.operators.detail import DETAIL_COLUMNS
-from tallyworks.plans.summaries.queries import register_views
 from tallyworks.sources.warehouse import Warehouse
 from tests.support.checks import assert_matches_sql, assert_same_rows, duck, rows, settings
 from tests.support.tables import EXTRACTION, FRI, MON, TUE
@@ -53,7 +52,8 @@ def test_two_invoices_give_two_slices_and_a_green_release(spark, tables):
 )
 def test_listed_reports_come_in_order(spark, awkward, plan, order):
     result = plan(spark, awkward)
-    assert [tuple(row[column] for column in order) for row in result.collect()] == rows(result, *order)
+    as_returned = [tuple(row[column] for column in order) for row in result.collect()]
+    assert as_returned == rows(result, *order)
 
 
 def test_pages_neither_overlap_nor_skip(spark, awkward):
@@ -84,7 +84,7 @@ def test_every_overview_filter_is_optional(spark, tables):
 
 
 def test_the_summaries_can_be_queried_in_sql(spark, small_sample):
-    register_views(spark, small_sample)
+    plans.register_views(spark, small_sample)
     summed = spark.sql("SELECT sum(total) = (SELECT count(*) FROM invoices) FROM v_weekly_summary")
     assert rows(summed) == [(True,)]
 
@@ -137,9 +137,11 @@ class TestPublication:
     def test_incomplete_output_does_not_replace_the_earlier(self, spark, tables, out, monkeypatch):
         plans.publish_marts(spark, tables(invoices=self.weeks(0)), out)
         whole_cube = cubes.day_and_week_cube
-        monkeypatch.setattr(
-            cubes, "day_and_week_cube", lambda *given: whole_cube(*given).where("entry_date IS NULL")
-        )
+
+        def without_days(*given):
+            return whole_cube(*given).where("entry_date IS NULL")
+
+        monkeypatch.setattr(cubes, "day_and_week_cube", without_days)
         with pytest.raises(IncompleteOutputError):
             plans.publish_marts(spark, tables(invoices=self.weeks(0, 1)), out)
         assert Warehouse(spark, out).read("invoice_detail").count() == 1

@@ -24,7 +24,9 @@ def totals(spark, data):
 def moves(spark, data, shard_overrides):
     book = CreditBook(Warehouse(spark, data))
     overrides = book.warehouse.read("credit_overrides")
-    moved = transfers.settle(book.earned, book.slices, book.team_members, overrides, shard_overrides)
+    moved = transfers.settle(
+        book.earned, book.slices, book.team_members, overrides, shard_overrides
+    )
     return rows(moved, "override_id", "extraction_date", "moved_daily", "moved_weekly")
 
 
@@ -75,4 +77,6 @@ def test_transfers_neither_make_nor_lose_credit(spark, awkward):
     before = days.unionByName(weeks, allowMissingColumns=True).where("doc_count > 0")
     after = plans.transferred_cubes(spark, awkward).checkpoint()
     assert after.where("doc_count <= 0").isEmpty()
-    assert_same_rows(*(cube.groupBy(cell).agg(F.sum("doc_count")).collect() for cube in (after, before)))
+    assert_same_rows(
+        *(cube.groupBy(cell).agg(F.sum("doc_count")).collect() for cube in (after, before))
+    )
