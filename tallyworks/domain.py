@@ -4,42 +4,96 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-SYSTEMS = ("SYS-A", "SYS-B", "SYS-C", "SYS-D", "UK")
-
-# The heading under which each system, in the order of SYSTEMS, exports a field; None if it doesn't.
+EXPORT_FIELDS = (
+    "document_type",
+    "entry_date",
+    "posting_date",
+    "document_date",
+    "user_id",
+    "vendor_name",
+    "supplier_number",
+    "document_number",
+    "company_code",
+    "amount",
+    "reference",
+    "session_name",
+    "payment_block",
+)
+
+# The heading under which each ERP system exports a field. Some systems lack some fields.
 EXPORT_HEADINGS = {
-    "document_type": (
-        "Document Type",
-        "Document type",
-        "Document Type",
-        "Document Type",
-        "Journal Entry Type",
-    ),
-    "entry_date": (None, "Entry Date", "Entry Date", "Entry Date", None),
-    "posting_date": ("Posting Date",) * 5,
-    "document_date": ("Document Date",) * 4 + ("Journal Entry Date",),
-    "user_id": ("User Name", "User Name", "User name", "User name", "Journal Entry Created By"),
-    "vendor_name": ("Vendor Account: Name 1", "Text", "Vendor Name 1", "Name 1", "Supplier Name"),
-    "supplier_number": ("Supplier", "Account", "Vendor", "Supplier", "Supplier"),
-    "document_number": ("Document Number",) * 4 + ("Journal Entry",),
-    "company_code": ("Company Code",) * 5,
-    "amount": (
-        "Company Code Currency Value",
-        "Amount in Doc. Curr.",
-        "Amount in local currency",
-        "Amount in doc. curr.",
-        "Amount (Tran Cur.)",
-    ),
-    "reference": ("Reference",) * 5,
-    "session_name": ("Session Name", None, "Session name", "Session name", None),
-    "payment_block": (
-        "Payment Block",
-        "Payment block",
-        None,
-        "Payment Block",
-        "Item Payment Block",
-    ),
+    "SYS-A": {
+        "document_type": "Document Type",
+        "posting_date": "Posting Date",
+        "document_date": "Document Date",
+        "user_id": "User Name",
+        "vendor_name": "Vendor Account: Name 1",
+        "supplier_number": "Supplier",
+        "document_number": "Document Number",
+        "company_code": "Company Code",
+        "amount": "Company Code Currency Value",
+        "reference": "Reference",
+        "session_name": "Session Name",
+        "payment_block": "Payment Block",
+    },
+    "SYS-B": {
+        "document_type": "Document type",
+        "entry_date": "Entry Date",
+        "posting_date": "Posting Date",
+        "document_date": "Document Date",
+        "user_id": "User Name",
+        "vendor_name": "Text",
+        "supplier_number": "Account",
+        "document_number": "Document Number",
+        "company_code": "Company Code",
+        "amount": "Amount in Doc. Curr.",
+        "reference": "Reference",
+        "payment_block": "Payment block",
+    },
+    "SYS-C": {
+        "document_type": "Document Type",
+        "entry_date": "Entry Date",
+        "posting_date": "Posting Date",
+        "document_date": "Document Date",
+        "user_id": "User name",
+        "vendor_name": "Vendor Name 1",
+        "supplier_number": "Vendor",
+        "document_number": "Document Number",
+        "company_code": "Company Code",
+        "amount": "Amount in local currency",
+        "reference": "Reference",
+        "session_name": "Session name",
+    },
+    "SYS-D": {
+        "document_type": "Document Type",
+        "entry_date": "Entry Date",
+        "posting_date": "Posting Date",
+        "document_date": "Document Date",
+        "user_id": "User name",
+        "vendor_name": "Name 1",
+        "supplier_number": "Supplier",
+        "document_number": "Document Number",
+        "company_code": "Company Code",
+        "amount": "Amount in doc. curr.",
+        "reference": "Reference",
+        "session_name": "Session name",
+        "payment_block": "Payment Block",
+    },
+    "UK": {
+        "document_type": "Journal Entry Type",
+        "posting_date": "Posting Date",
+        "document_date": "Journal Entry Date",
+        "user_id": "Journal Entry Created By",
+        "vendor_name": "Supplier Name",
+        "supplier_number": "Supplier",
+        "document_number": "Journal Entry",
+        "company_code": "Company Code",
+        "amount": "Amount (Tran Cur.)",
+        "reference": "Reference",
+        "payment_block": "Item Payment Block",
+    },
 }
+SYSTEMS = tuple(EXPORT_HEADINGS)
 
 # Every other system falls back on the posting date when an export has no entry date column.
 SYSTEM_WITH_OWN_ENTRY_DATE = "SYS-B"

@@ -22,30 +22,18 @@ class MailboxList:
         return [*fields, *(["supplier_key"] if "sender_email" in fields else []), updated_at]
 
 
-# The headings under which exports carry each field, folded, in order of preference.
-_UPDATED = {
-    "source_updated_at": ("sourceupdatedat", "modified", "updated", "snapshotat", "lastauditat")
-}
-_FOLDER = {"folder_path": ("folderpath", "folder")}
-_OWNER = {"owner_name": ("owner", "ownerdisplay")}
-_OLDEST = {"oldest_received_at": ("oldestreceivedat", "oldestemailreceived")}
-_EMAIL = {"email_key": ("emailkey", "itememailkey"), "received_at": ("receivedat",)}
-_SENDER = {
-    "sender_email": ("senderemail", "from", "fromemail"),
-    "sender_name": ("sendername", "fromname"),
-    "subject": ("subject", "emailsubject"),
-}
-
+# Each field stands with the headings that exports give it, folded, in order of preference.
+_UPDATED = ("sourceupdatedat", "modified", "updated", "snapshotat", "lastauditat")
 FOLDER_SUMMARY = MailboxList(
     name="SLA_Folder_Summary_FAST",
     table="folder_summary",
     aliases={
-        **_FOLDER,
-        **_OWNER,
+        "folder_path": ("folderpath", "folder"),
+        "owner_name": ("owner", "ownerdisplay"),
         "open_count": ("opencount", "emailcount", "totalitemcount"),
         "unread_count": ("unreadcount", "unreademailcount", "unreaditemcount"),
-        **_OLDEST,
-        **_UPDATED,
+        "oldest_received_at": ("oldestreceivedat", "oldestemailreceived"),
+        "source_updated_at": _UPDATED,
     },
     required=("folder_path",),
     key=("folder_path",),
@@ -55,12 +43,12 @@ FOLDER_HISTORY = MailboxList(
     table="folder_history",
     aliases={
         "snapshot_date": ("snapshotdate", "date"),
-        **_FOLDER,
-        **_OWNER,
+        "folder_path": ("folderpath", "folder"),
+        "owner_name": ("owner", "ownerdisplay"),
         "open_count": ("opencount", "emailcount"),
         "unread_count": ("unreadcount", "unreademailcount"),
         "net_change": ("netchange", "netchangesincelastrun"),
-        **_UPDATED,
+        "source_updated_at": _UPDATED,
     },
     required=("snapshot_date", "folder_path"),
     key=("snapshot_date", "folder_path"),
@@ -71,7 +59,7 @@ OWNER_WEEKS = MailboxList(
     aliases={
         "week_start": ("weekstart", "weekstartdate"),
         "week_end": ("weekend", "weekenddate"),
-        **_OWNER,
+        "owner_name": ("owner", "ownerdisplay"),
         "open_count": ("opencount", "latestemailcount"),
         "folder_count": ("foldercount",),
         "start_count": ("startofweekemailcount", "startcount"),
@@ -81,7 +69,7 @@ OWNER_WEEKS = MailboxList(
         "net_unread_change": ("netunreadchangethisweek", "netunreadchange"),
         "last_snapshot_at": ("lastsnapshotat", "snapshotat"),
         "weekly_status": ("weeklystatus", "status"),
-        **_UPDATED,
+        "source_updated_at": _UPDATED,
     },
     required=("week_start", "week_end", "owner_name"),
     key=("week_start", "owner_name"),
@@ -90,12 +78,15 @@ OPEN_EMAILS = MailboxList(
     name="SLA_Email_Tracker",
     table="open_emails",
     aliases={
-        **_EMAIL,
-        **_SENDER,
+        "email_key": ("emailkey", "itememailkey"),
+        "received_at": ("receivedat",),
+        "sender_email": ("senderemail", "from", "fromemail"),
+        "sender_name": ("sendername", "fromname"),
+        "subject": ("subject", "emailsubject"),
         "owner_name": ("owner", "ownerdisplay", "assignedto"),
         "folder_path": ("folderpath",),
         "sla_status": ("slastatus", "status"),
-        **_UPDATED,
+        "source_updated_at": _UPDATED,
     },
     required=("received_at",),
     key=("email_key",),
@@ -105,13 +96,16 @@ ACTION_LOG = MailboxList(
     table="email_actions",
     aliases={
         "action_key": ("actionkey",),
-        **_EMAIL,
+        "email_key": ("emailkey", "itememailkey"),
+        "received_at": ("receivedat",),
         "actioned_at": ("actionedat",),
-        **_SENDER,
+        "sender_email": ("senderemail", "from", "fromemail"),
+        "sender_name": ("sendername", "fromname"),
+        "subject": ("subject", "emailsubject"),
         "owner_name": ("owner", "ownerdisplay", "actionedby"),
         "action_type": ("action", "actiondetectionmethod", "actiontype"),
         "folder_path": ("folderpath",),
-        **_UPDATED,
+        "source_updated_at": _UPDATED,
     },
     required=("received_at", "actioned_at"),
     key=("action_key",),
@@ -120,11 +114,11 @@ FOLDER_AUDIT = MailboxList(
     name="SLA_Folder_Audit_State",
     table="folder_audit",
     aliases={
-        **_FOLDER,
+        "folder_path": ("folderpath", "folder"),
         "last_seen_at": ("lastseenat", "lastauditat", "lastsuccessat"),
-        **_OLDEST,
+        "oldest_received_at": ("oldestreceivedat", "oldestemailreceived"),
         "open_count": ("opencount", "openemailcountlastrun"),
-        **_UPDATED,
+        "source_updated_at": _UPDATED,
     },
     required=("folder_path",),
     key=("folder_path",),

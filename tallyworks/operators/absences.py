@@ -76,7 +76,7 @@ def upsert_sheet_rows(absences: DataFrame, valid_rows: DataFrame) -> DataFrame:
     latest = keep_last(valid_rows, key, "row_no").select(
         _row_id(), *key, "absence_type", F.lit(SHEET_ORIGIN).alias("origin")
     )
-    untouched = absences.where(is_live()).join(latest, key, "left_anti")
+    untouched = join_lookup(absences.where(is_live()), latest.select(*key), key, "left_anti")
     return union_all([absences.where(~is_live()), untouched, latest])
 
 

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import FRIDAY
-from tallyworks.operators.frames import for_each_period
+from tallyworks.operators.frames import across_few_rows, for_each_period
 from tallyworks.session import materialize
 
 # How much a week counts toward a member's share, relative to the week after it.
@@ -86,7 +86,8 @@ def _office_forecast(office: DataFrame, train_until: date, weeks: int) -> DataFr
 def _shares(history: DataFrame, office: DataFrame, train_until: date) -> DataFrame:
     """Each member's recency-weighted share of the office's volume since their first invoice."""
     weighted = F.sum(F.col("volume") * F.pow(F.lit(WEEKLY_DECAY), -_weeks_after(train_until)))
-    from_latest = Window.partitionBy(F.lit(0)).orderBy(F.desc("extraction_date"))
+    # The office has one row per Friday.
+    from_latest = across_few_rows().orderBy(F.desc("extraction_date"))
     since = office.select(
         F.col("extraction_date").alias("first_seen"),
         weighted.over(from_latest).alias("office_weight"),

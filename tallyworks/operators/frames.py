@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyworks.session import materialize
@@ -56,9 +56,14 @@ def _keep_one(
     return kept.selectExpr(*[c if c in keys else f"_kept.{c}" for c in frame.columns])
 
 
+def across_few_rows() -> WindowSpec:
+    """A window over all rows. It runs in one task, so the table must have a known, small bound."""
+    return Window.partitionBy(F.lit(0))
+
+
 def top_rows(frame: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows, numbered from 1 in ``sort_no``. Each task keeps only that many."""
-    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    position = F.row_number().over(across_few_rows().orderBy(*order))
     return frame.orderBy(*order).limit(limit).withColumn("sort_no", position.cast("bigint"))
 
 
@@ -76,7 +81,8 @@ def number_rows(
     ordered = frame.orderBy(*within, *order).withColumn("_id", F.monotonically_increasing_id())
     ordered = materialize(ordered).withColumn("_partition", F.shiftright("_id", _ROW_BITS))
     run = [*within, "_partition"]
-    so_far = F.sum("_rows").over(Window.partitionBy(F.lit(0), *within).orderBy("_partition"))
+    partitions = Window.partitionBy(*within) if within else across_few_rows()
+    so_far = F.sum("_rows").over(partitions.orderBy("_partition"))
     shifts = (
         ordered.groupBy(*run)
         .agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))

@@ -9,7 +9,7 @@ from tallyworks.domain import DOCUMENT_TYPE_LABELS, WORK_TYPES
 from tallyworks.functions.text import first_verdict
 from tallyworks.operators import ingest
 from tallyworks.operators.exports import FILE, is_candidate
-from tallyworks.operators.frames import union_all
+from tallyworks.operators.frames import across_few_rows, union_all
 from tallyworks.operators.ingest import DOCUMENT, LOGIN
 from tallyworks.operators.lookups import join_lookup
 from tallyworks.operators.summaries import work_type_split
@@ -147,8 +147,8 @@ def reconcile(ledger: DataFrame, invoices: DataFrame) -> DataFrame:
         not_stored=F.col("stored_rows") == 0,
         otherwise="differs",
     )
-    # One row per date, so a single window over all of them stays small.
-    latest = F.max(F.when(in_ledger, F.col("extraction_date"))).over(Window.partitionBy(F.lit(0)))
+    # There is one row per date.
+    latest = F.max(F.when(in_ledger, F.col("extraction_date"))).over(across_few_rows())
     return (
         expected.join(stored, "extraction_date", "full")
         .fillna({"stored_rows": 0})

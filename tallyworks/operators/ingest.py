@@ -20,7 +20,7 @@ from tallyworks.operators.frames import keep_first, with_computed
 from tallyworks.operators.lookups import join_lookup
 from tallyworks.schemas import INPUT_TABLES
 
-CONFORMED_COLUMNS = ["row_id", "extraction_date", "source_system", *domain.EXPORT_HEADINGS]
+CONFORMED_COLUMNS = ["row_id", "extraction_date", "source_system", *domain.EXPORT_FIELDS]
 CLASSIFIED_COLUMNS = [*CONFORMED_COLUMNS, "team_member", "country", "is_csv", "is_reversal"]
 LOADED_COLUMNS = [*CLASSIFIED_COLUMNS[:2], "week_start", "week_end", *CLASSIFIED_COLUMNS[2:]]
 
@@ -41,12 +41,12 @@ def conform(rows: DataFrame) -> DataFrame:
 def pick_fields(rows: DataFrame) -> DataFrame:
     """Replace ``cells`` by a text column per field, found under the heading of the row's system."""
     by_system = {
-        system: [headings[index] for headings in domain.EXPORT_HEADINGS.values()]
-        for index, system in enumerate(domain.SYSTEMS)
+        system: [headings.get(field) for field in domain.EXPORT_FIELDS]
+        for system, headings in domain.EXPORT_HEADINGS.items()
     }
     cells = {
         field: f"get(cells, int(array_position(_headings, _wanted[{index}])) - 1)"
-        for index, field in enumerate(domain.EXPORT_HEADINGS)
+        for index, field in enumerate(domain.EXPORT_FIELDS)
     }
     has_no_fallback = f"source_system = '{domain.SYSTEM_WITH_OWN_ENTRY_DATE}'"
     fallback = f"if({has_no_fallback}, NULL, {cells['posting_date']})"

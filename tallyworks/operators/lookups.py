@@ -12,24 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
-# A salted table is copied this often, unless all copies together would exceed the budget.
-MOST_SALTS, SALTED_BYTES = 32, 16 << 30
+SALTS = 8
 
 # Spark estimates sizes from compressed files, so an estimate is trusted only with this margin.
 _COMPRESSION = 16
+_SLOT_BYTES = 8
 
 
 def join_lookup(
     frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join of any kind that never sends all rows of a key to one task."""
-    size = _size_in_bytes(table)
-    if size <= BROADCAST_BYTES:
+    if _size_in_bytes(table) <= BROADCAST_BYTES:
         return frame.join(F.broadcast(table), list(keys), how)
-    # Even a single salt makes Spark shuffle both sides anew, which it needs to split skewed keys.
-    salts = max(1, min(MOST_SALTS, SALTED_BYTES // size))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = frame.withColumn("_salt", F.spark_partition_id() % salts)
+    # The salt also makes Spark shuffle both sides anew. Only then can adaptive execution split
+    # what is still too large, so a few copies of the table are enough at any scale.
+    copies = table.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+    salted = frame.withColumn("_salt", F.spark_partition_id() % SALTS)
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -44,4 +43,5 @@ def _size_in_bytes(table: DataFrame) -> int:
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _COMPRESSION
     if estimate <= BROADCAST_BYTES:
         return estimate
-    return table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    row_bytes = f"octet_length(string(struct(*))) + {_SLOT_BYTES * (len(table.columns) + 1)}"
+    return table.selectExpr(f"sum({row_bytes})").first()[0] or 0

@@ -14,7 +14,13 @@ from tallyworks.functions import dates
 from tallyworks.functions.keys import supplier_key
 from tallyworks.functions.numbers import ratio_or_zero, sum_or_zero, whole_quotient
 from tallyworks.functions.text import or_default
-from tallyworks.operators.frames import keep_first, number_rows, top_rows, union_all
+from tallyworks.operators.frames import (
+    across_few_rows,
+    keep_first,
+    number_rows,
+    top_rows,
+    union_all,
+)
 from tallyworks.operators.paging import search
 
 DRILL_DOWN_ROWS = 500
@@ -299,7 +305,7 @@ def freshness(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, table in tables.items()
     )
-    overall = F.max("list_updated_at").over(Window.partitionBy(F.lit(0)))
+    overall = F.max("list_updated_at").over(across_few_rows())
     return lists.withColumn("overall_updated_at", overall)
 
 

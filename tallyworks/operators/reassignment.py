@@ -48,21 +48,25 @@ def preview(invoices: DataFrame, rules: DataFrame) -> DataFrame:
     count per weekday instead of meeting its invoices.
     """
     optional = ["supplier_number", "team_member"]
+    selection = [*_GROUP, "weekday", *optional]
+    asked = (
+        _conditions(rules)
+        .withColumnRenamed("from_member", "team_member")
+        .fillna("", optional)
+        .withColumn("weekday", F.explode("weekdays"))
+    )
     counts = (
         _candidates(invoices, rules)
         .withColumn("weekday", F.weekday("entry_date"))
         .withColumn("supplier_number", F.explode(_itself_and_any("supplier_number")))
         .withColumn("team_member", F.explode(_itself_and_any("team_member")))
-        .groupBy(*_GROUP, "weekday", *optional)
+        .groupBy(*selection)
         .count()
+        .join(asked.select(*selection).distinct(), selection)
     )
     matched = sum_or_zero("count")
     return (
-        _conditions(rules)
-        .withColumnRenamed("from_member", "team_member")
-        .fillna("", optional)
-        .withColumn("weekday", F.explode("weekdays"))
-        .join(counts, [*_GROUP, "weekday", *optional], "left")
+        join_lookup(asked, materialize(counts), selection, "left")
         .groupBy("row_no", "invoice_cap")
         .agg(matched.alias("matched_rows"), F.least(matched, "invoice_cap").alias("would_update"))
         .drop("invoice_cap")

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.domain import AGED_AFTER_DAYS
 from tallyworks.functions.dates import calendar_days
-from tallyworks.operators.frames import keep_first, union_all
+from tallyworks.operators.frames import across_few_rows, keep_first, union_all
 from tallyworks.operators.lookups import join_lookup
 from tallyworks.session import materialize
 
@@ -73,7 +73,7 @@ def area_under_curve(scored: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_slow")).alias("fast"),
     )
     # Risks have four places, so there are at most 10,001 levels.
-    beaten = F.sum("fast").over(Window.partitionBy(F.lit(0)).orderBy("risk")) - F.col("fast") / 2
+    beaten = F.sum("fast").over(across_few_rows().orderBy("risk")) - F.col("fast") / 2
     area = F.try_divide(F.sum(F.col("slow") * F.col("beaten")), F.sum("slow") * F.sum("fast"))
     return levels.withColumn("beaten", beaten).agg(area.alias("area_under_curve"))
 

@@ -12,6 +12,8 @@ from tallyworks.session import materialize
 from tallyworks.sources.warehouse import Transaction, Warehouse, partitions_touched
 from tallyworks.streaming import runner
 
+# A reply loop is thinned out over this many tasks before its email is looked up in one.
+_SALTS = 32
 _OWNER_WEEK = ["owner_name", "week_start"]
 _LIST_STATE = {
     "list_name": "string",
@@ -83,9 +85,10 @@ def stream_owner_throughput(
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     actions = runner.read_arrivals(spark, data_dir, "email_actions", files_per_batch).select(
-        mailbox.owner(), mailbox.action_week(), "email_key", "actioned_at"
+        mailbox.owner(), mailbox.action_week(), "action_key", "email_key", "actioned_at"
     )
-    first_sightings = actions.drop("actioned_at").dropDuplicates()
+    salted = actions.selectExpr(*_OWNER_WEEK, "email_key", f"pmod(hash(action_key), {_SALTS}) salt")
+    first_sightings = salted.dropDuplicates().drop("salt").dropDuplicates()
     weeks = (
         union_all([actions, first_sightings])
         .groupBy(*_OWNER_WEEK)

@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from random import Random
 
-from tallyworks.domain import EXPORT_HEADINGS, SYSTEMS, WORK_TYPES
+from tallyworks.domain import EXPORT_FIELDS, EXPORT_HEADINGS, SYSTEMS, WORK_TYPES
 from tallyworks.mailbox_lists import LISTS
 from tests.support.tables import EXTRACTION, FRI, NOON, Record
 
@@ -110,9 +110,9 @@ class _Maker(Random):
         }
 
     def erp_rows(self, _: int) -> Record:
-        column = self.randrange(len(SYSTEMS))
+        system = self.choice(SYSTEMS)
         extraction = EXTRACTION + timedelta(days=self.one(0, 0, 7, 10, 14))
-        name = f"{SYSTEMS[column]}_{extraction:%d_%m_%Y}.xlsx"
+        name = f"{system}_{extraction:%d_%m_%Y}.xlsx"
         posted = self.day(EXTRACTION - timedelta(days=9), 12)
         dates = [str(posted), f" {posted} 09:30:00", f"{posted}T09:30:00", "2025-02-30", "", None]
         ids = ["7", "7.0", f"{NBSP}8 ", "07", "nan", "None.0", "7.0.0", "", None]
@@ -123,10 +123,11 @@ class _Maker(Random):
             "amount": ["-5", "+1.005", " 0.004", "1,5", "1e3", ".5", "9" * 17, "nan", None],
             "supplier_number": ids,
             "document_number": ids[:3],
+            **dict.fromkeys(("entry_date", "posting_date", "document_date"), dates),
         }
         cells = [
-            (headings[column], self.choice(choices.get(field, dates if "date" in field else TEXTS)))
-            for field, headings in EXPORT_HEADINGS.items()
+            (EXPORT_HEADINGS[system].get(field), self.choice(choices.get(field, TEXTS)))
+            for field in EXPORT_FIELDS
             for _ in range(self.rarely(1, 0, 2, chance=0.15))
         ]
         cells += self.rarely([], [("Entry Date", str(posted))], [None], [("user name", "U1")])

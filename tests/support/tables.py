@@ -132,9 +132,8 @@ def export_row(
     system: str = "SYS-B", day: date = EXTRACTION, folder: str = "incoming", **fields: Any
 ) -> Record:
     """A row of an ERP export, posted by Ada unless ``fields`` say otherwise."""
-    column = SYSTEMS.index(system)
     cells = [
-        (EXPORT_HEADINGS[field][column], None if value is None else str(value))
+        (EXPORT_HEADINGS[system][field], None if value is None else str(value))
         for field, value in ({"user_id": "ADA"} | fields).items()
     ]
     return {"folder": folder, "file_name": f"{system}_{day:%d_%m_%Y}.xlsx", "cells": cells}
