@@ -170,13 +170,24 @@ def import_windows(team_activity: DataFrame) -> DataFrame:
     An export that spans the week before its date is cut to that week; a partial one covers
     exactly the days that it has.
     """
-    first, last = F.min("first_entry"), F.max("last_entry")
-    week_ago, eve = F.date_sub("extraction_date", 7), F.date_sub("extraction_date", 1)
-    is_partial = (first > week_ago) | (last < eve)
-    return team_activity.groupBy("extraction_date").agg(
-        F.when(is_partial, first).otherwise(week_ago).alias("week_start"),
-        F.when(is_partial, last).otherwise(eve).alias("week_end"),
-    )
+    return team_activity.groupBy("extraction_date").agg(*_window_bounds())
+
+
+def _regular_week() -> tuple[Column, Column]:
+    return F.date_sub("extraction_date", 7), F.date_sub("extraction_date", 1)
+
+
+def _is_partial() -> Column:
+    start, end = _regular_week()
+    return (F.min("first_entry") > start) | (F.max("last_entry") < end)
+
+
+def _window_bounds() -> list[Column]:
+    start, end = _regular_week()
+    return [
+        F.when(_is_partial(), F.min("first_entry")).otherwise(start).alias("week_start"),
+        F.when(_is_partial(), F.max("last_entry")).otherwise(end).alias("week_end"),
+    ]
 
 
 def windows_of(team_rows: DataFrame) -> DataFrame:
@@ -218,12 +229,31 @@ def as_loaded_rows(invoices: DataFrame) -> DataFrame:
 
 def ledger(windows: DataFrame, chosen: DataFrame, invoices: DataFrame) -> DataFrame:
     """The audit row of each imported extraction: its period, its systems and its size."""
-    systems = chosen.groupBy("extraction_date").agg(*system_lists())
     sizes = invoices.groupBy("extraction_date").agg(F.count("*").alias("total_rows"))
-    return (
-        windows.join(F.broadcast(systems), "extraction_date")
-        .join(F.broadcast(sizes), "extraction_date", "left")
-        .fillna({"total_rows": 0})
+    sized = windows.join(F.broadcast(sizes), "extraction_date", "left")
+    return _with_systems(sized.fillna({"total_rows": 0}), chosen)
+
+
+def expected_ledger(team_rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ledger that loading these rows would give, from one pass over them.
+
+    A window is either the regular week or holds every dated row, so documents are counted both
+    ways before it is known which applies.
+    """
+    documents = team_rows.groupBy("extraction_date", *DOCUMENT).agg(
+        F.min("entry_date").alias("first_entry"),
+        F.max("entry_date").alias("last_entry"),
+        F.bool_or(F.col("entry_date").between(*_regular_week())).alias("in_week"),
+    )
+    size = F.when(_is_partial(), F.count("first_entry")).otherwise(F.count_if("in_week"))
+    sized = documents.groupBy("extraction_date").agg(*_window_bounds(), size.alias("total_rows"))
+    return _with_systems(sized, chosen)
+
+
+def _with_systems(sized_windows: DataFrame, chosen: DataFrame) -> DataFrame:
+    systems = chosen.groupBy("extraction_date").agg(*system_lists())
+    return sized_windows.join(F.broadcast(systems), "extraction_date").selectExpr(
+        "extraction_date", "week_start", "week_end", "systems", "missing_systems", "total_rows"
     )
 
 

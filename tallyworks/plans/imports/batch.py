@@ -17,7 +17,7 @@ from tallyworks.sources.warehouse import Warehouse
 class ImportBatch:
     """The stages of importing all extractions, or one date from its newest files.
 
-    The small results that several later stages need are computed once.
+    A batch that is ``reused`` by several actions lists and chooses its files only once.
     """
 
     def __init__(
@@ -25,12 +25,14 @@ class ImportBatch:
         warehouse: Warehouse,
         extraction_date: date | None = None,
         policy: UploadPolicy = DEFAULT_UPLOAD_POLICY,
+        reused: bool = False,
     ) -> None:
         rows = warehouse.read("erp_rows")
         self._rows = exports.rows_of_date(rows, extraction_date) if extraction_date else rows
         self._prefer_incoming = extraction_date is not None
         self._warehouse = warehouse
         self._policy = policy
+        self._reused = reused
 
     @cached_property
     def team_members(self) -> DataFrame:
@@ -45,7 +47,8 @@ class ImportBatch:
     @cached_property
     def chosen(self) -> DataFrame:
         """The file that counts for each date and system."""
-        return materialize(exports.choose_files(self.files, self._prefer_incoming))
+        chosen = exports.choose_files(self.files, self._prefer_incoming)
+        return materialize(chosen) if self._reused else chosen
 
     def latest_date(self) -> date | None:
         """The newest date that has a usable file."""
@@ -70,9 +73,9 @@ class ImportBatch:
     @cached_property
     def windows(self) -> DataFrame:
         """The period that each extraction covers."""
-        return materialize(ingest.windows_of(self.team_rows))
+        return ingest.windows_of(self.team_rows)
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """The audit row of each extraction."""
-        return ingest.ledger(self.windows, self.chosen, ingest.load(self.classified, self.windows))
+        """The audit row that each extraction would get."""
+        return ingest.expected_ledger(self.team_rows, self.chosen)

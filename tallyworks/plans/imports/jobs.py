@@ -38,7 +38,7 @@ def extract_select(
     systems that have no file for a selected date are recorded in ``missing_systems``.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    batch = ImportBatch(warehouse)
+    batch = ImportBatch(warehouse, reused=True)
     selected = batch.latest_date() if latest else extraction_date
     is_selected = F.col("extraction_date") == selected if latest or selected else F.lit(True)
     with warehouse.transaction() as tx:

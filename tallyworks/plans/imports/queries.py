@@ -61,7 +61,7 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row of every file: loaded, or the stage that dropped it."""
-    batch = ImportBatch(Warehouse(spark, data_dir))
+    batch = ImportBatch(Warehouse(spark, data_dir), reused=True)
     return import_audit.row_outcomes(batch.files, batch.chosen, batch.conformed, batch.team_members)
 
 

@@ -23,10 +23,10 @@ def import_exports(
     rebuild: bool = False,
     policy: UploadPolicy = DEFAULT_UPLOAD_POLICY,
 ) -> None:
-    """Import all dates or one. Stored dates without a file stay, unless this is a ``rebuild``."""
+    """Import all dates or one. Other dates that this warehouse holds stay, unless it is rebuilt."""
     if rebuild and extraction_date:
         raise ValueError("a rebuild covers all dates")
-    batch = ImportBatch(warehouse, extraction_date, policy)
+    batch = ImportBatch(warehouse, extraction_date, policy, reused=True)
     dates = partitions_touched("invoices", batch.chosen)
     if not dates:
         raise NoInputError(f"no usable export file for {extraction_date or 'any date'}")

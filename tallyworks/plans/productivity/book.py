@@ -13,9 +13,13 @@ from tallyworks.sources.warehouse import Warehouse
 
 
 class CreditBook:
-    """Who is credited with what, given the stored invoices, roster, overrides and absences."""
+    """Who is credited with what, given the stored invoices, roster, overrides and absences.
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    A book that is ``reused`` by several actions settles the transfers only once.
+    """
+
+    def __init__(self, warehouse: Warehouse, reused: bool = False) -> None:
+        self._reused = reused
         self.warehouse = warehouse
         self.invoices = warehouse.read("invoices")
         self.team_members = warehouse.read("team_members")
@@ -39,7 +43,8 @@ class CreditBook:
     def moves(self) -> DataFrame:
         """What each live override moves."""
         overrides = self.warehouse.read_or_empty("credit_overrides")
-        return transfers.settle(self.earned, self.slices, self.team_members, overrides)
+        moves = transfers.settle(self.earned, self.slices, self.team_members, overrides)
+        return materialize(moves) if self._reused else moves
 
     @cached_property
     def credited(self) -> DataFrame:

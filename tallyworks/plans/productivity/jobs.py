@@ -11,7 +11,6 @@ from tallyworks.operators import cubes, dashboard, detail
 from tallyworks.operators.cubes import SLICE
 from tallyworks.operators.frames import union_all
 from tallyworks.plans.productivity.book import CreditBook
-from tallyworks.session import materialize
 from tallyworks.sources.warehouse import Transaction, Warehouse
 
 
@@ -31,7 +30,7 @@ def stage_marts(tx: Transaction) -> None:
     ``member_cubes`` is stored in chunks: 'core' for the recent slices that the dashboard loads at
     once, and one per older week, loaded on demand.
     """
-    book = CreditBook(tx.warehouse)
+    book = CreditBook(tx.warehouse, reused=True)
     if book.extractions.isEmpty():
         raise NoInputError("there are no invoices to publish")
     tx.replace("invoice_detail", detail.detail(book.invoices))
@@ -41,11 +40,9 @@ def stage_marts(tx: Transaction) -> None:
         live = tx.warehouse.read_or_empty(table).where("deleted_at IS NULL")
         tx.replace(name, live.drop("deleted_at", "change_rank"))
 
-    # Three datasets draw on the transfers, which are settled once for all of them.
-    book.moves = materialize(book.moves)
+    cube = cubes.day_and_week_cube(book.credited, book.team_members)
     index = tx.read("week_index")
     tiers = index.select(*SLICE, "week_start", "tier")
-    cube = cubes.day_and_week_cube(book.credited, book.team_members)
     tx.replace("member_cubes", cube.join(F.broadcast(tiers), SLICE))
     totals = cubes.slice_totals(book.credited, book.team_members, tiers)
     tx.replace("member_slices", book.with_working_days(totals))

@@ -15,7 +15,7 @@ from tallyworks.expected_sql import expected_sql
 from tallyworks.operators import ingest
 from tallyworks.sources.csv_files import CLASSIFIED_INVOICE_COLUMNS
 from tallyworks.sources.warehouse import Warehouse
-from tests.support.checks import assert_same_rows, duck, failing, lookup, rows
+from tests.support.checks import assert_matches_sql, assert_same_rows, duck, failing, lookup, rows
 from tests.support.tables import EXTRACTION, FRI, MON, THU, WED, complete, export_row, read_table
 
 NEXT = EXTRACTION + timedelta(days=7)
@@ -82,6 +82,28 @@ def test_no_usable_file_is_an_error(spark, tables):
         plans.load_extractions(spark, tables(erp_rows=[export_row(folder="incoming/old")]))
 
 
+def test_a_reload_of_the_sample_equals_a_load_of_its_incoming_files(spark, samples):
+    data = str(samples / "sf0.01")
+    expected = duck(data)
+    expected.execute(f"""
+        CREATE OR REPLACE VIEW erp_rows AS FROM '{data}/erp_rows.parquet'
+        QUALIFY (folder = 'incoming') = bool_or(folder = 'incoming') OVER (PARTITION BY file_name)
+    """)
+    statement = f"""
+        SELECT extraction_date, source_system, team_member, count(*) AS total,
+               count(*) FILTER (is_csv = 0) AS manual, count(*) FILTER (is_csv = 1) AS csv,
+               count(*) FILTER (is_csv = 2) AS envoy, count(original_team_member) AS reassigned,
+               sum(amount)::DECIMAL(28, 2) AS total_amount
+        FROM (
+            FROM invoices WHERE extraction_date != '{EXTRACTION}'
+            UNION ALL BY NAME
+            FROM ({expected_sql()["load_extractions"]}) WHERE extraction_date = '{EXTRACTION}'
+        )
+        GROUP BY ALL
+    """
+    assert_matches_sql(plans.reload_extraction(spark, data), expected, statement)
+
+
 class TestReload:
     STORED = ({"source_system": "UK"}, {"extraction_date": NEXT, "original_team_member": "Cy"})
 
