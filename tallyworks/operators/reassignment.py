@@ -5,9 +5,9 @@ it. Such a group can be huge, so its invoices are cut into consecutive *blocks*
 and every block runs the group's rules by itself.
 
 All that a block needs from the others is its *allowance*: how much of each cap the blocks before
-it leave over. Allowances are found by letting the blocks count their matches and repeating until
-nothing changes. Every pass settles at least one more block and one more capped rule, so the result
-is exactly that of applying the rules to the whole group. Most groups are one block and skip this.
+it leave over. Allowances are found by letting the blocks report what they take, and repeating until
+nothing changes. Every pass settles at least one more block, and in practice a few settle all, with
+exactly the result of applying the rules to the whole group. A group of one block skips this.
 """
 
 from __future__ import annotations
@@ -155,13 +155,13 @@ def _settle_allowances(blocks: DataFrame, conditions: DataFrame) -> DataFrame:
     shared, fixed = guessed.where(is_shared), guessed.where(~is_shared)
     open_blocks, uncapped = materialize(_in_groups_of(shared, blocks)), _in_groups_of(shared, fixed)
     before = Window.partitionBy("row_no").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    left_over = F.greatest(cap - F.zeroifnull(F.sum("matches").over(before)), F.lit(0))
+    left_over = F.greatest(cap - F.zeroifnull(F.sum("taken").over(before)), F.lit(0))
 
     def recount(current: DataFrame) -> DataFrame:
-        schema = "row_no bigint, block bigint, matches bigint"
-        counted = _fold(open_blocks, union_all([current, uncapped]), _matches_in_block, schema)
+        schema = "row_no bigint, block bigint, taken bigint"
+        counted = _fold(open_blocks, union_all([current, uncapped]), _counts_in_block, schema)
         joined = shared.join(counted, ["row_no", "block"], "left")
-        return joined.withColumn("allowance", left_over).drop("matches")
+        return joined.withColumn("allowance", left_over).drop("taken")
 
     return union_all([fixed, fixed_point(shared, recount)])
 
@@ -169,12 +169,10 @@ def _settle_allowances(blocks: DataFrame, conditions: DataFrame) -> DataFrame:
 def _fold(blocks: DataFrame, rules: DataFrame, fold: RowFunction, schema: str) -> DataFrame:
     """Stream each block's invoices, then its rules, both in order, through ``fold``."""
     rule_days = F.aggregate("weekdays", F.lit(0), lambda bits, day: bits + _day_bit(day))
-    rows = union_all(
-        [
-            blocks.withColumn("days", _day_bit(F.weekday("entry_date"))),
-            rules.withColumn("days", rule_days).drop("weekdays", "invoice_cap", "last_block"),
-        ]
-    )
+    # A cap is mostly used up early, and the blocks after that need not hear of its rule.
+    active = rules.where("allowance IS NULL OR allowance > 0").withColumn("days", rule_days)
+    invoices = blocks.withColumn("days", _day_bit(F.weekday("entry_date")))
+    rows = union_all([invoices, active.drop("weekdays", "invoice_cap", "last_block")])
     return fold_groups(rows, [*_GROUP, "block"], ["row_no", *_QUEUE], fold, schema)
 
 
@@ -199,19 +197,21 @@ class _Block:
         return self._numbers.setdefault(name, len(self._numbers))
 
     def apply(self, rule: Any) -> int:
-        """Let a rule take its allowance, and tell how many invoices it matched."""
-        matches = (self._days & rule.days) != 0
+        """Let a rule take its matches up to its allowance, and tell how many those are."""
+        taken = (self._days & rule.days) != 0
         if rule.supplier_number is not None:
-            matches &= self._supplier == self._number(rule.supplier_number)
+            taken &= self._supplier == self._number(rule.supplier_number)
         if rule.from_member is not None:
-            matches &= self._member == self._number(rule.from_member)
-        matched = matches.nonzero()[0]
-        taken = matched[: rule.allowance]
-        never_moved = taken[self._original[taken] == 0]
-        self._original[never_moved] = self._member[never_moved]
-        self._member[taken] = self._number(rule.to_member)
-        self._last_rule[taken] = rule.row_no
-        return len(matched)
+            taken &= self._member == self._number(rule.from_member)
+        count = np.count_nonzero(taken)
+        if rule.allowance is not None and count > rule.allowance:
+            count = rule.allowance
+            taken[taken.nonzero()[0][count] :] = False
+        if count:
+            np.copyto(self._original, self._member, where=taken & (self._original == 0))
+            np.copyto(self._member, self._number(rule.to_member), where=taken)
+            np.copyto(self._last_rule, rule.row_no, where=taken)
+        return count
 
     def taken(self) -> Iterator[tuple]:
         """The invoices that some rule took, as they are now."""
@@ -232,7 +232,7 @@ def _split(rows: Iterator[Any]) -> tuple[_Block, Iterator[Any]]:
     return _Block(invoices), rows
 
 
-def _matches_in_block(rows: Iterator[Any]) -> Iterator[tuple]:
+def _counts_in_block(rows: Iterator[Any]) -> Iterator[tuple]:
     block, rules = _split(rows)
     return ((rule.row_no, rule.block, block.apply(rule)) for rule in rules)
 
