@@ -1,25 +1,34 @@
 """DuckDB SQL that states, independently of Spark, what the plans and streams return.
 
-``NAME.sql`` lies beside the code of the plan ``NAME``; a file whose name starts with '_' is a part
-that several of them share. A line ``-- uses: a, b`` makes those files available as tables.
+``NAME.sql`` lies beside the code of the plan ``NAME``; a file whose name starts with '_' states no
+plan's whole result. A line ``-- uses: a, b`` makes those files available as tables. ``${a}`` stands
+for the statement ``a`` as a subquery, which then sees the tables that are defined around it.
 """
 
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 
 def expected_sql() -> dict[str, str]:
-    """One self-contained statement per plan, over the input tables under their own names."""
-    texts = {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.rglob("*.sql")}
+    """The statement of every plan and stream that has one."""
+    return {name: statement(name) for name in sorted(_texts()) if not name.startswith("_")}
 
-    def parts_of(name: str) -> list[str]:
-        used = re.findall(r"\w+", " ".join(re.findall(r"(?m)^-- uses: (.*)", texts[name])))
-        return [part for each in used for part in (*parts_of(each), each)]
 
-    def statement(name: str) -> str:
-        tables = [f"{part} AS (\n{texts[part]})" for part in dict.fromkeys([*parts_of(name), name])]
-        return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"
+def statement(name: str) -> str:
+    """One file as a self-contained statement over the input tables, under their own names."""
+    tables = [f"{part} AS (\n{_texts()[part]})" for part in dict.fromkeys([*_parts_of(name), name])]
+    whole = "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"
+    return re.sub(r"\$\{(\w+)\}", lambda named: f"({statement(named[1])})", whole)
 
-    return {name: statement(name) for name in sorted(texts) if not name.startswith("_")}
+
+def _parts_of(name: str) -> list[str]:
+    used = re.findall(r"\w+", " ".join(re.findall(r"(?m)^-- uses: (.*)", _texts()[name])))
+    return [part for each in used for part in (*_parts_of(each), each)]
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.rglob("*.sql")}

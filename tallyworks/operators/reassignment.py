@@ -60,13 +60,15 @@ def preview(invoices: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumn("weekday", F.weekday("entry_date"))
         .withColumn("supplier_number", F.explode(_itself_and_any("supplier_number")))
         .withColumn("team_member", F.explode(_itself_and_any("team_member")))
-        .groupBy(*selection)
+        # Grouped by a struct, the counts are shuffled anew for the join, which lets Spark split
+        # the copies of a much-repeated rule over tasks.
+        .groupBy(F.struct(*selection).alias("selection"))
         .count()
-        .join(asked.select(*selection).distinct(), selection)
+        .select("selection.*", "count")
     )
     matched = sum_or_zero("count")
     return (
-        join_lookup(asked, materialize(counts), selection, "left")
+        asked.join(counts, selection, "left")
         .groupBy("row_no", "invoice_cap")
         .agg(matched.alias("matched_rows"), F.least(matched, "invoice_cap").alias("would_update"))
         .drop("invoice_cap")

@@ -154,6 +154,11 @@ def tally_files(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy(*_FILE, "fault").agg(F.count("fault").alias("records"))
 
 
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """Unioned tallies with one row per file and fault again."""
+    return tallies.groupBy(*_FILE, "fault").agg(F.sum("records").alias("records"))
+
+
 def _file_totals(tallies: DataFrame) -> DataFrame:
     bad = F.when(F.col("fault") != "", F.col("records"))
     return tallies.groupBy(*_FILE).agg(

@@ -62,13 +62,16 @@ def _stage(tx: Transaction, files: DataFrame, log: ChangeLog) -> None:
     """
     warehouse = tx.warehouse
     judged = materialize(log.judge(warehouse, files))
-    rejected = change_files.rejected(change_files.verdicts(judged), files)
-    if warehouse.holds(log.quarantine):
-        rejected = rejected.join(warehouse.read(log.quarantine), "file_id", "left_anti")
-    tx.append(log.quarantine, rejected)
-
     events = change_files.events(judged)
     if not warehouse.report(_name(log)):
         tx.replace(log.table, log.apply(warehouse.read_or_empty(log.table), events))
     elif touched := partitions_touched(log.table, events):
         tx.replace(log.table, log.apply(warehouse.read(log.table, touched), events), touched)
+
+    rejected = change_files.rejected(change_files.verdicts(judged), files)
+    if not warehouse.holds(log.quarantine):
+        tx.append(log.quarantine, rejected)
+        return
+    unrecorded = rejected.join(warehouse.read(log.quarantine), "file_id", "left_anti")
+    if not unrecorded.isEmpty():
+        tx.append(log.quarantine, unrecorded)

@@ -41,17 +41,21 @@ def stream_extractions(
 
 
 def _stage(tx: Transaction, rows: DataFrame, policy: UploadPolicy) -> None:
-    files = materialize(exports.list_files(rows)).where(exports.is_candidate())
+    warehouse = tx.warehouse
+    listing = exports.list_files(rows).select(*FILE, "extraction_date", "source_system")
+    files = materialize(listing).where(exports.is_candidate())
     dates = partitions_touched("invoices", files)
     if not dates:
         return
-    named = join_lookup(rows, files.drop("row_count", "first_row_id"), FILE)
-    lookups = map(tx.warehouse.read, ("team_members", "companies"))
-    tx.append("arrived_files", files)
-    tx.append("arrived_team_rows", ingest.classify(ingest.conform(named), *lookups, policy))
-
-    affected = tx.read("arrived_files").where(F.col("extraction_date").isin(dates))
-    chosen = materialize(exports.choose_files(affected))
+    conformed = ingest.conform(join_lookup(rows, files, FILE))
+    team_members, companies = warehouse.read("team_members"), warehouse.read("companies")
+    tx.append("arrived_team_rows", ingest.classify(conformed, team_members, companies, policy))
+    all_files = runner.with_earlier(warehouse, "arrived_files", files)
+    tx.replace("arrived_files", all_files.distinct())
+
+    chosen = materialize(
+        exports.choose_files(all_files.where(F.col("extraction_date").isin(dates)))
+    )
     classified = tx.read("arrived_team_rows", dates).join(F.broadcast(chosen), FILE, "left_semi")
     windows = materialize(ingest.windows_of(classified))
     replace_extractions(tx, dates, ingest.load(classified, windows), windows, chosen)

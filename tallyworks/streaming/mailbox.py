@@ -55,10 +55,10 @@ def stream_sla_snapshots(
 def _stage_snapshots(tx: Transaction, rows: DataFrame) -> None:
     """Replace the tables whose current file has changed or has gained rows."""
     parsed = materialize(snapshots.route_and_parse(rows)).where("list_name IS NOT NULL")
-    tallies = materialize(snapshots.tally_files(parsed))
     tx.append("arrived_snapshot_rows", parsed)
-    tx.append("arrived_snapshot_tallies", tallies)
-    all_tallies = tx.read("arrived_snapshot_tallies")
+    tallies = materialize(snapshots.tally_files(parsed))
+    all_tallies = runner.with_earlier(tx.warehouse, "arrived_snapshot_tallies", tallies)
+    tx.replace("arrived_snapshot_tallies", snapshots.merge_tallies(all_tallies))
     tx.replace("rejected_snapshots", snapshots.rejected_files(all_tallies))
 
     before, now = tx.warehouse.report("streamed_snapshots"), snapshots.current_files(all_tallies)

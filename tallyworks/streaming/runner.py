@@ -21,6 +21,11 @@ def read_arrivals(
     return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
 
 
+def with_earlier(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """A batch's rows together with those that earlier batches left in a table."""
+    return warehouse.read(table).unionByName(rows) if warehouse.holds(table) else rows
+
+
 def run(
     stream: DataFrame,
     warehouse: Warehouse,

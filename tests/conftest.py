@@ -10,13 +10,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyworks.session import CHECKPOINT_DIR, build_session
+from tallyworks.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark() -> Iterator[SparkSession]:
     """A local session. Its time zone is far from UTC, since no result may depend on it."""
     session = build_session(
         "local[*]",
@@ -25,7 +25,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
-            CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -80,5 +80,5 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: I
 
 
 def failing(*_: object, **__: object) -> None:
-    """Stands in for a step that breaks down."""
+    """Stands in for a step that breaks down. The path is made up."""
     raise OSError("disk full at /srv/desk/store")

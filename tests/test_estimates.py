@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tallyworks import plans
+from tallyworks.expected_sql import statement
 from tallyworks.operators import summaries
 from tallyworks.sources.warehouse import Warehouse
 from tests.support.checks import assert_matches_sql, duck, lookup, rows, settings
@@ -35,15 +36,8 @@ def test_percentiles_lie_within_half_a_percent_of_their_rank(spark, samples):
 
 
 def test_few_distinct_values_are_counted_exactly(spark, awkward):
-    statement = """
-        SELECT land AS country, entry_month, count(*) AS row_count,
-               count(DISTINCT supplier_number) AS approx_suppliers,
-               count(DISTINCT source_system || document_number) AS approx_documents
-        FROM (SELECT *, coalesce(nullif(country, ''), 'Other') AS land,
-                     date_trunc('month', entry_date)::DATE AS entry_month FROM invoices)
-        GROUP BY land, ROLLUP (entry_month)
-    """
-    assert_matches_sql(plans.approx_supplier_counts(spark, awkward), duck(awkward), statement)
+    estimates = plans.approx_supplier_counts(spark, awkward)
+    assert_matches_sql(estimates, duck(awkward), statement("_exact_supplier_counts"))
 
 
 def test_many_distinct_values_are_estimated_closely_whatever_their_repeats(spark):
@@ -91,13 +85,7 @@ class TestSlowEmails:
     def test_risks_rank_held_out_emails_and_are_calibrated(self, spark, samples, out):
         data = str(samples / "sf0.1")
         scored = plans.predict_slow_emails(spark, data, out)
-        outcomes = """
-            SELECT email_key, actioned_at::DATE - received_at::DATE >= 5 AS is_slow
-            FROM email_actions
-            QUALIFY row_number() OVER (PARTITION BY email_key ORDER BY actioned_at, action_key) = 1
-                AND received_at >= '2025-07-01'
-        """
-        assert_matches_sql(scored.drop("risk"), duck(data), outcomes)
+        assert_matches_sql(scored.drop("risk"), duck(data), statement("_slow_email_outcomes"))
         is_slow, risk = np.array(rows(scored, "is_slow", "risk")).T
         lead = risk[is_slow == 1, None] - risk[is_slow == 0]
         area = (np.sign(lead).mean() + 1) / 2

@@ -77,7 +77,7 @@ def test_writers_of_different_tables_merge_and_of_the_same_table_conflict(spark,
 
 def test_a_job_without_an_output_folder_writes_to_the_shared_scratch_space(spark, tables):
     root = Warehouse.for_job(spark, tables(), None).root.path
-    assert root.startswith(spark.conf.get(CHECKPOINT_DIR))
+    assert root.startswith(checkpoint_root(spark))
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():
