@@ -151,7 +151,6 @@ def _entries(files: DataFrame, kind: str, fields: Sequence[str]) -> DataFrame:
             "file_id",
             "file_name",
             *_about_file(kind),
-            "size(added) AS adds",
             "posexplode_outer(concat(added, deleted)) AS (position, entry)",
         )
         .withColumn("entry", js.members(F.col("entry"), fields))
@@ -177,6 +176,7 @@ def _about_file(kind: str) -> dict[str, Column]:
         "fault": _envelope_fault(kind),
         "created_at": F.coalesce(to_utc_time(created_at), "landed_at"),
         "created_by": or_default(created_by, "unknown"),
+        "adds": F.size("added"),
     }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.domain import SYSTEMS
 from tallyworks.functions.dates import to_iso_date
 from tallyworks.functions.text import first_verdict, whole
-from tallyworks.operators.frames import keep_last
+from tallyworks.operators.frames import keep_last, with_computed
 
 FILE = ["folder", "file_name"]
 INCOMING = "incoming"
@@ -32,14 +32,15 @@ def with_export_name(files: DataFrame) -> DataFrame:
     name = F.col("file_name")
     day = F.when(name.rlike(_EXPORT_NAME), F.regexp_replace(name, _EXPORT_NAME, "$4-$3-$2"))
     system = F.upper(F.regexp_extract(name, _EXPORT_NAME, 1))
-    return files.withColumn("extraction_date", to_iso_date(day)).withColumn(
+    return with_computed(files, "extraction_date", to_iso_date(day)).withColumn(
         "source_system", F.when(F.col("extraction_date").isNotNull(), system)
     )
 
 
 def is_candidate() -> Column:
     """Whether a file is validly named and lies where exports are looked for."""
-    return F.col("extraction_date").isNotNull() & F.col("folder").rlike(_SEARCHED_FOLDER)
+    # As one condition on the computed date, this stays above the listing and runs once per file.
+    return F.when(F.col("folder").rlike(_SEARCHED_FOLDER), F.col("extraction_date")).isNotNull()
 
 
 def rows_of_date(erp_rows: DataFrame, extraction_date: date) -> DataFrame:

@@ -63,6 +63,15 @@ def test_verdicts_follow_strict_json_and_the_last_repeated_key(spark, tables, ou
     assert kept == {body: verdict for body, verdict in bodies.items() if verdict != "accepted"}
 
 
+def test_the_last_of_very_many_entries_can_reject_a_file(spark, tables):
+    many = [MONDAY_OFF] * 30_000
+    data = tables(
+        change_files=[calendar_file("a", added=many), calendar_file("b", added=[*many, 1])]
+    )
+    events = plans.scan_calendar_changes(spark, data)
+    assert rows(events.groupBy("file_id").max("entry_no")) == [(1, 30_000)]
+
+
 def test_an_override_is_stored_with_its_derived_id_author_and_time(spark, tables, out):
     signed = {"created_by": " Cy ", "created_at": "2025-07-01T10:00:00+02:00"}
     data = tables(
