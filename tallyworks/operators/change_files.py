@@ -1,6 +1,6 @@
-"""The JSON files that the dashboard saves: judged as a whole, then flattened into events.
+"""The JSON files that the dashboard saves: checked as a whole, then flattened into events.
 
-``read_calendar_files`` and ``read_credit_files`` give *judged* rows: one per entry, or one for a
+``read_calendar_files`` and ``read_credit_files`` give *checked* rows: one per entry, or one for a
 file without entries, each with its file's ``verdict``. Verdicts and events are both views of these.
 """
 
@@ -74,7 +74,7 @@ def open_envelopes(files: DataFrame) -> DataFrame:
 
 
 def read_calendar_files(files: DataFrame, team_members: DataFrame) -> DataFrame:
-    """The judged entries of the calendar files."""
+    """The checked entries of the calendar files."""
     is_add, day = F.col("op") == ADD, F.col("absence_date")
     entries = (
         _entries(files, CALENDAR, CALENDAR_FIELDS)
@@ -85,11 +85,11 @@ def read_calendar_files(files: DataFrame, team_members: DataFrame) -> DataFrame:
         .transform(flag_known, "team_member", team_members, "is_known")
     )
     is_sound = F.col("is_known") & day.isNotNull() & (~is_add | F.col("type").isin(*ABSENCE_TYPES))
-    return _judge(entries, is_sound, ABSENCE_VALUES)
+    return _with_verdicts(entries, is_sound, ABSENCE_VALUES)
 
 
 def read_credit_files(files: DataFrame, team_members: DataFrame, companies: DataFrame) -> DataFrame:
-    """The judged entries of the credit override files, normalised and given stable ids."""
+    """The checked entries of the credit override files, normalised and given stable ids."""
     is_add, day, country = F.col("op") == ADD, F.col("credit_date"), F.col("country")
     given_week, count = F.col("week_start"), F.col("count")
     week = F.when(given_week == "", week_starting(FRIDAY, day)).otherwise(to_iso_date(given_week))
@@ -124,8 +124,8 @@ def read_credit_files(files: DataFrame, team_members: DataFrame, companies: Data
             "country": F.when(has_company, seat).otherwise(country),
         }
     ).withColumns({name: F.when(is_add, F.col(name)) for name in OVERRIDE_VALUES})
-    judged = _judge(entries, F.col("is_sound"), ["override_id", *OVERRIDE_VALUES])
-    return judged.withColumn("override_id", _override_id())
+    checked = _with_verdicts(entries, F.col("is_sound"), ["override_id", *OVERRIDE_VALUES])
+    return checked.withColumn("override_id", _override_id())
 
 
 @built_once
@@ -199,7 +199,7 @@ def _envelope_fault(kind: str) -> Column:
     )
 
 
-def _judge(entries: DataFrame, is_sound: Column, values: Sequence[str]) -> DataFrame:
+def _with_verdicts(entries: DataFrame, is_sound: Column, values: Sequence[str]) -> DataFrame:
     # A file is a single input row, so its entries are no hot group however many files there are.
     all_sound = F.bool_and(is_sound.eqNullSafe(True)).over(Window.partitionBy("file_id"))
     verdict = F.coalesce("fault", F.when(all_sound, ACCEPTED).otherwise("bad_entry"))
@@ -208,14 +208,14 @@ def _judge(entries: DataFrame, is_sound: Column, values: Sequence[str]) -> DataF
     )
 
 
-def verdicts(judged: DataFrame) -> DataFrame:
+def verdicts(checked: DataFrame) -> DataFrame:
     """One row per file: its kind, and 'accepted' or why it isn't."""
-    return judged.where("position IS NULL OR position = 0").select("file_id", "kind", "verdict")
+    return checked.where("position IS NULL OR position = 0").select("file_id", "kind", "verdict")
 
 
-def events(judged: DataFrame) -> DataFrame:
+def events(checked: DataFrame) -> DataFrame:
     """The entries of the accepted files."""
-    return judged.where(F.col("verdict") == ACCEPTED)
+    return checked.where(F.col("verdict") == ACCEPTED)
 
 
 def rejected(verdicts: DataFrame, files: DataFrame) -> DataFrame:
@@ -223,10 +223,10 @@ def rejected(verdicts: DataFrame, files: DataFrame) -> DataFrame:
     return files.join(verdicts.where(F.col("verdict") != ACCEPTED), "file_id")
 
 
-def tally(judged: DataFrame) -> DataFrame:
+def tally(checked: DataFrame) -> DataFrame:
     """One row: files processed and rejected, entries added and deleted."""
     is_accepted, is_file = F.col("verdict") == ACCEPTED, F.zeroifnull("position") == 0
-    return judged.agg(
+    return checked.agg(
         F.count_if(is_file & is_accepted).alias("files_processed"),
         F.count_if(is_file & ~is_accepted).alias("files_rejected"),
         F.count_if(is_accepted & (F.col("op") == ADD)).alias("entries_added"),

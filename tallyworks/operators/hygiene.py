@@ -53,7 +53,7 @@ def count_findings(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def file_findings(raw_files: DataFrame, workbook_rows: DataFrame) -> DataFrame:
-    """Each file's distinct findings. Workbooks are judged by the cells of their scanned rows."""
+    """Each file's distinct findings. Workbooks are checked by the cells of their scanned rows."""
     text = F.col("text")
     is_bad_json = has_extension("file_name", "json") & ~strict_json.is_valid(text)
     problem = F.when(text.isNull(), "invalid_utf8").when(is_bad_json, "invalid_json")

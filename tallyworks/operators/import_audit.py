@@ -85,7 +85,7 @@ def row_outcomes(
 
 def _stage_outcomes(rows: DataFrame, export: list[str]) -> DataFrame:
     windows = ingest.windows_of(rows.where("is_team"))
-    judged = rows.join(F.broadcast(windows), "extraction_date", "left").withColumn(
+    checked = rows.join(F.broadcast(windows), "extraction_date", "left").withColumn(
         "dropped_by",
         first_verdict(
             not_team=~F.col("is_team"),
@@ -93,7 +93,7 @@ def _stage_outcomes(rows: DataFrame, export: list[str]) -> DataFrame:
             outside_window=~ingest.in_window(),
         ),
     )
-    tallies = judged.groupBy(*export, "dropped_by").agg(
+    tallies = checked.groupBy(*export, "dropped_by").agg(
         F.count("*").alias("rows"), F.min("row_id").alias("first_row")
     )
     # Only a document's first two copies matter, and Spark drops the others before the shuffle.
@@ -101,7 +101,7 @@ def _stage_outcomes(rows: DataFrame, export: list[str]) -> DataFrame:
         Window.partitionBy("extraction_date", *DOCUMENT).orderBy("row_id")
     )
     documents = (
-        judged.where("dropped_by IS NULL")
+        checked.where("dropped_by IS NULL")
         .withColumn("copy_no", copy_no)
         .where("copy_no <= 2")
         .groupBy(*export)

@@ -1,6 +1,6 @@
 """The strict check that a change request must pass before it is queued.
 
-Unlike the later judgement of queued files, it needs no roster and forgives nothing: headers are
+Unlike the later check of queued files, it needs no roster and forgives nothing: headers are
 required, values must have the right JSON type, and nothing is trimmed.
 """
 
@@ -23,7 +23,7 @@ MAX_BODY_BYTES = 1_000_000
 _NAME_ENDING = r"pending_\d{4}(?:-\d\d){5}_[A-Za-z0-9._-]+\.json"
 
 
-def judge_requests(requests: DataFrame) -> DataFrame:
+def check_requests(requests: DataFrame) -> DataFrame:
     """The requests with their ``kind`` and a ``verdict``: the first failed check, or 'accepted'."""
     name, header = F.col("file_name"), F.col("header")
     kinds = {k: name.rlike(whole(start + _NAME_ENDING)) for k, start in changes.NAME_PREFIX.items()}

@@ -19,6 +19,7 @@ from tallyworks.mailbox_lists import LISTS, MailboxList
 from tallyworks.operators.frames import keep_last, spread, with_computed
 
 _FILE = ["file_name", "list_name"]
+_FEW_FILES = 200
 
 
 @built_once
@@ -141,12 +142,23 @@ def _fallbacks() -> dict[str, Column]:
     }
 
 
-def route_and_parse(snapshot_rows: DataFrame, lists: Sequence[MailboxList] = LISTS) -> DataFrame:
-    """The parsed rows of the files that belong to ``lists``; for all lists, of every file."""
-    routed = with_computed(spread(snapshot_rows, "row_id"), "list_name", list_of_file())
-    if len(lists) < len(LISTS):
-        routed = routed.where(F.col("list_name").isin([each.name for each in lists]))
-    return parse(routed, lists)
+def parse_all(snapshot_rows: DataFrame) -> DataFrame:
+    """Every row, read as a row of the list that its file belongs to, if any."""
+    return parse(_routed(spread(snapshot_rows, "row_id")), LISTS)
+
+
+def parse_lists(snapshot_rows: DataFrame, lists: Sequence[MailboxList]) -> DataFrame:
+    """The rows of some lists. While their files are few, the scan skips the others by name."""
+    is_wanted = F.col("list_name").isin([each.name for each in lists])
+    files = _routed(snapshot_rows.select("file_name").distinct()).where(is_wanted)
+    names = [file.file_name for file in files.take(_FEW_FILES + 1)]
+    if len(names) <= _FEW_FILES:
+        snapshot_rows = snapshot_rows.where(F.col("file_name").isin(names))
+    return parse(_routed(spread(snapshot_rows, "row_id")).where(is_wanted), lists)
+
+
+def _routed(rows: DataFrame) -> DataFrame:
+    return with_computed(rows, "list_name", list_of_file())
 
 
 def tally_files(parsed: DataFrame) -> DataFrame:

@@ -105,22 +105,22 @@ def intake_change_requests(
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     requests = warehouse.read("change_files")
-    judged = materialize(intake.judge_requests(requests))
+    checked = materialize(intake.check_requests(requests))
     is_accepted = F.col("verdict") == change_files.ACCEPTED
     with warehouse.transaction() as tx:
         for log in logs.BOTH:
-            new = judged.where(is_accepted & (F.col("kind") == log.kind)).select(requests.columns)
+            new = checked.where(is_accepted & (F.col("kind") == log.kind)).select(requests.columns)
             if warehouse.holds(log.queue):
                 new = new.join(warehouse.read(log.queue), "file_id", "left_anti")
             tx.append(log.queue, new)
-        tx.replace("refused_requests", judged.where(~is_accepted))
-    return judged.select("file_id", "verdict")
+        tx.replace("refused_requests", checked.where(~is_accepted))
+    return checked.select("file_id", "verdict")
 
 
 def quarantine_change_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge every calendar and credit file as a whole, and set the rejected ones aside."""
+    """Check every calendar and credit file as a whole, and set the rejected ones aside."""
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     with warehouse.transaction() as tx:
         verdicts = side_by_side(spark, *[partial(_quarantine, tx, log) for log in logs.BOTH])
@@ -129,6 +129,6 @@ def quarantine_change_files(
 
 def _quarantine(tx: Transaction, log: logs.ChangeLog) -> DataFrame:
     files = log.files(tx.warehouse)
-    verdicts = materialize(change_files.verdicts(log.judge(tx.warehouse, files)))
+    verdicts = materialize(change_files.verdicts(log.check(tx.warehouse, files)))
     tx.replace(log.quarantine, change_files.rejected(verdicts, files))
     return verdicts

@@ -27,13 +27,13 @@ def reassign_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_calendar_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the accepted calendar files into typed add and delete events."""
-    events = change_files.events(logs.CALENDAR.judge(Warehouse(spark, data_dir)))
+    events = change_files.events(logs.CALENDAR.check(Warehouse(spark, data_dir)))
     return events.selectExpr(*EVENT, *ABSENCE_VALUES, "created_by")
 
 
 def normalize_credit_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the accepted credit files into normalised add and delete events with stable ids."""
-    events = change_files.events(logs.CREDIT.judge(Warehouse(spark, data_dir)))
+    events = change_files.events(logs.CREDIT.check(Warehouse(spark, data_dir)))
     return events.selectExpr(*EVENT, "override_id", *OVERRIDE_VALUES)
 
 
@@ -43,7 +43,7 @@ def replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     processed = warehouse.read("change_files").where(F.col("folder") == "processed")
     flagged = [
         log.flag_applied(
-            change_files.events(log.judge(warehouse, processed)), warehouse.read(log.table)
+            change_files.events(log.check(warehouse, processed)), warehouse.read(log.table)
         )
         for log in logs.BOTH
     ]

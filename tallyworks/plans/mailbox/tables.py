@@ -6,18 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyworks.mailbox_lists import ACTION_LOG, LISTS, OPEN_EMAILS, SUMMARY_LISTS, MailboxList
+from tallyworks.mailbox_lists import ACTION_LOG, OPEN_EMAILS, SUMMARY_LISTS, MailboxList
 from tallyworks.operators import snapshots
 from tallyworks.session import materialize
 from tallyworks.sources.warehouse import Warehouse
 
 
 class Snapshots:
-    """The snapshot files of some lists, parsed once, and the current one of each list."""
+    """All snapshot files or those of some lists, parsed once, and each list's current one."""
 
-    def __init__(self, warehouse: Warehouse, lists: Sequence[MailboxList] = LISTS) -> None:
+    def __init__(self, warehouse: Warehouse, lists: Sequence[MailboxList] = ()) -> None:
         rows = warehouse.read_or_empty("snapshot_rows")
-        self._parsed = materialize(snapshots.route_and_parse(rows, lists))
+        parsed = snapshots.parse_lists(rows, lists) if lists else snapshots.parse_all(rows)
+        self._parsed = materialize(parsed)
         self.tallies = snapshots.tally_files(self._parsed)
         self.current_files = snapshots.current_files(self.tallies)
 

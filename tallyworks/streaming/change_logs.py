@@ -61,14 +61,14 @@ def _stage(tx: Transaction, files: DataFrame, log: ChangeLog) -> None:
     Stored rows carry the rank of their last change, so a late file cannot undo a newer one.
     """
     warehouse = tx.warehouse
-    judged = materialize(log.judge(warehouse, files))
-    events = change_files.events(judged)
+    checked = materialize(log.check(warehouse, files))
+    events = change_files.events(checked)
     if not warehouse.report(_name(log)):
         tx.replace(log.table, log.apply(warehouse.read_or_empty(log.table), events))
     elif touched := partitions_touched(log.table, events):
         tx.replace(log.table, log.apply(warehouse.read(log.table, touched), events), touched)
 
-    rejected = change_files.rejected(change_files.verdicts(judged), files)
+    rejected = change_files.rejected(change_files.verdicts(checked), files)
     if not warehouse.holds(log.quarantine):
         tx.append(log.quarantine, rejected)
         return

@@ -54,7 +54,7 @@ def stream_sla_snapshots(
 
 def _stage_snapshots(tx: Transaction, rows: DataFrame) -> None:
     """Replace the tables whose current file has changed or has gained rows."""
-    parsed = materialize(snapshots.route_and_parse(rows)).where("list_name IS NOT NULL")
+    parsed = materialize(snapshots.parse_all(rows)).where("list_name IS NOT NULL")
     tx.append("arrived_snapshot_rows", parsed)
     tallies = materialize(snapshots.tally_files(parsed))
     all_tallies = runner.with_earlier(tx.warehouse, "arrived_snapshot_tallies", tallies)

@@ -21,6 +21,7 @@ TEXTS = [
     *("Ã©", "\N{REPLACEMENT CHARACTER}", "ap@acme.example", "zq-1", "Van-to rix", "OMBREL KEST"),
     *("http://localhost/x", "HTTPS://far.example", "123e4567-e89b-42d3-a456-426614174000"),
     *(" UP-1", "QuorVex Ltd", f"{NBSP}BULKLOAD\t", "\N{PAPERCLIP}\\u00e9", "x" * 70 + " y"),
+    " " * 3000 + 'long "text".0 ' * 1000 + "ledger-vault",
 ]
 _WEEKS = [FRI, FRI - timedelta(days=7), FRI - timedelta(days=14), FRI + timedelta(days=3)]
 _TYPES = ["KR", "KR", "1H", "1H", "KG", "RE", "kr", "1H ", ""]
@@ -65,7 +66,7 @@ class _Maker(Random):
         return start + timedelta(days=self.randrange(span))
 
     def moment(self) -> datetime:
-        days = self.rarely(self.randrange(-12, 3), -130, -122, -60, 9, chance=0.15)
+        days = self.rarely(self.randrange(-12, 3), -50_000, -130, -122, -60, 9, chance=0.15)
         seconds = self.one(0, 0, 432, 431.999999, 43200, 86399.5)
         return datetime(2025, 8, 1) + timedelta(days=days, seconds=seconds)
 

@@ -147,10 +147,10 @@ def test_seed_files_are_bounded_ordered_and_pass_both_checks(spark, awkward):
     events = plans.seed_absence_log(spark, awkward)
     files = absences.seed_files(events, NOON, "Ada", "seed", entries_per_file=5).checkpoint()
     assert files.count() > 10
-    assert rows(intake.judge_requests(files).select("verdict").distinct()) == [("accepted",)]
-    judged = logs.CALENDAR.judge(Warehouse(spark, awkward), files).where("verdict = 'accepted'")
+    assert rows(intake.check_requests(files).select("verdict").distinct()) == [("accepted",)]
+    checked = logs.CALENDAR.check(Warehouse(spark, awkward), files).where("verdict = 'accepted'")
     values = ("team_member", "absence_date", "absence_type")
-    read_back = [row[2:] for row in rows(judged, "file_name", "entry_no", *values)]
+    read_back = [row[2:] for row in rows(checked, "file_name", "entry_no", *values)]
     assert read_back == [row[1:] for row in rows(events, "entry_no", *values)]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -82,7 +83,7 @@ class TestForecast:
 
 
 class TestSlowEmails:
-    def test_risks_rank_held_out_emails_and_are_calibrated(self, spark, samples, out):
+    def test_risks_rank_held_out_emails_and_are_calibrated(self, spark, samples, tables, out):
         data = str(samples / "sf0.1")
         scored = plans.predict_slow_emails(spark, data, out)
         assert_matches_sql(scored.drop("risk"), duck(data), statement("_slow_email_outcomes"))
@@ -94,9 +95,13 @@ class TestSlowEmails:
         reported = Warehouse(spark, out).report("slow_emails")
         assert reported == pytest.approx({"area_under_curve": area})
 
-        risks = lookup(plans.score_open_emails(spark, out), "email_key", "risk")
-        assert len(risks) == len(read_table(data, "open_emails"))
-        assert all(0 <= value <= 1 for value in risks.values())
+        actions = read_table(data, "email_actions")
+        latest_first = sorted(actions, key=itemgetter("actioned_at", "action_key"), reverse=True)
+        as_if_open = tables(open_emails=list({a["email_key"]: a for a in latest_first}.values()))
+        with Warehouse(spark, out).transaction() as tx:
+            tx.replace("open_emails", Warehouse(spark, as_if_open).read("open_emails"))
+        from_saved_model = lookup(plans.score_open_emails(spark, out), "email_key", "risk")
+        assert lookup(scored, "email_key", "risk").items() <= from_saved_model.items()
 
     def test_risks_depend_on_neither_outcomes_nor_partitioning(self, spark, small_sample, tables):
         actions = read_table(small_sample, "email_actions")
