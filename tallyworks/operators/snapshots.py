@@ -161,6 +161,13 @@ def _routed(rows: DataFrame) -> DataFrame:
     return with_computed(rows, "list_name", list_of_file())
 
 
+def bad_rows(parsed: DataFrame) -> DataFrame:
+    """The rows that have a fault. Of several faults, the first by name is given."""
+    # A filter on the parsed column itself would be pushed down and parse every row again.
+    rows = with_computed(parsed.select("row_id", *_FILE, "fault"), "fault", F.col("fault"))
+    return rows.where(F.col("fault") != "")
+
+
 def tally_files(parsed: DataFrame) -> DataFrame:
     """The number of ``records`` per file and fault. Tallies of parts of a file can be unioned."""
     return parsed.groupBy(*_FILE, "fault").agg(F.count("fault").alias("records"))

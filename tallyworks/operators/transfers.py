@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.domain import ENVOY, ENVOY_TYPE, WORK_TYPES
 from tallyworks.functions.numbers import whole_quotient
-from tallyworks.functions.text import or_default
+from tallyworks.functions.text import first_verdict, or_default
 from tallyworks.operators.cubes import SLICE, add_up, by_measure
 from tallyworks.operators.frames import fixed_point, largest_group, number_rows, union_all
 from tallyworks.operators.lookups import flag_known, join_lookup
@@ -72,6 +72,23 @@ def move_entries(moves: DataFrame) -> DataFrame:
     return takes.selectExpr(*SLICE, "entry_date", *_NAMED, sides)
 
 
+def shortfalls(overrides: DataFrame, moves: DataFrame, team_members: DataFrame) -> DataFrame:
+    """The live overrides that moved less than they ask for, per slice, with the cause."""
+    moved = F.zeroifnull("moved_weekly")
+    cause = first_verdict(
+        no_slice=F.isnull("extraction_date"),
+        off_roster=~F.col("both_known"),
+        otherwise="too_little_credit",
+    )
+    return (
+        _with_roster_check(_live(overrides), team_members)
+        .join(moves.select("override_id", "extraction_date", "moved_weekly"), "override_id", "left")
+        .where(moved < F.col("credit_count"))
+        .withColumns({"moved": moved, "cause": cause})
+        .select("override_id", "extraction_date", "created_by", "credit_count", "moved", "cause")
+    )
+
+
 def _live(overrides: DataFrame) -> DataFrame:
     is_envoy = F.col("work_type") == WORK_TYPES[ENVOY]
     implied = F.when(is_envoy, or_default("document_type", ENVOY_TYPE))
@@ -96,11 +113,18 @@ def _balances(entries: DataFrame, weeks: DataFrame, live: DataFrame) -> DataFram
     )
 
 
+def _with_roster_check(live: DataFrame, team_members: DataFrame) -> DataFrame:
+    return (
+        live.transform(flag_known, "from_member", team_members, "from_known")
+        .transform(flag_known, "to_member", team_members, "to_known")
+        .withColumn("both_known", F.expr("from_known AND to_known"))
+    )
+
+
 def _requests(live: DataFrame, weeks: DataFrame, team_members: DataFrame) -> DataFrame:
-    checked = flag_known(live, "from_member", team_members, "from_known")
-    checked = flag_known(checked, "to_member", team_members, "to_known")
-    asked = "if(from_known AND to_known, credit_count, 0) AS credit"
-    return checked.join(weeks, _WEEK).selectExpr(*SLICE, *_ORDER, *_NAMED, asked, "'request' kind")
+    matched = _with_roster_check(live, team_members).join(weeks, _WEEK)
+    asked = "if(both_known, credit_count, 0) AS credit"
+    return matched.selectExpr(*SLICE, *_ORDER, *_NAMED, asked, "'request' AS kind")
 
 
 def _with_shards(ledger: DataFrame, requests: DataFrame, size: int) -> DataFrame:

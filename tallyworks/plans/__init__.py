@@ -65,6 +65,7 @@ from tallyworks.plans.mailbox.queries import (
     sla_supplier_summary,
     sla_weekly_flow,
     sla_weekly_history,
+    snapshot_faults,
 )
 from tallyworks.plans.predictions import (
     forecast_member_volume,
@@ -80,6 +81,7 @@ from tallyworks.plans.productivity.queries import (
     member_scorecard,
     member_week_cube,
     member_working_days,
+    override_shortfalls,
     quality_rates,
     target_attainment,
     transfer_credit,
@@ -164,6 +166,7 @@ __all__ = [
     "missing_systems",
     "normalize_credit_overrides",
     "overlapping_extractions",
+    "override_shortfalls",
     "predict_slow_emails",
     "publish_marts",
     "publish_sla_report",
@@ -197,6 +200,7 @@ __all__ = [
     "sla_supplier_summary",
     "sla_weekly_flow",
     "sla_weekly_history",
+    "snapshot_faults",
     "system_summary",
     "target_attainment",
     "text_hygiene_scan",

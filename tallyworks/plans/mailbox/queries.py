@@ -31,6 +31,11 @@ def derive_supplier_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return mailbox.supplier_keys(*email_tables(Warehouse(spark, data_dir)))
 
 
+def snapshot_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows that get snapshot files rejected, so that the exports can be put right."""
+    return snapshots.bad_rows(snapshots.parse_all(Warehouse(spark, data_dir).read("snapshot_rows")))
+
+
 def assign_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the current snapshots' emails and actions keys that last from one export to the next."""
     records = Snapshots(Warehouse(spark, data_dir), [OPEN_EMAILS, ACTION_LOG]).records()

@@ -39,11 +39,15 @@ class CreditBook:
         """The entries of the invoices alone."""
         return cubes.invoice_entries(self.invoices)
 
+    @cached_property
+    def overrides(self) -> DataFrame:
+        """The stored credit overrides and their tombstones."""
+        return self.warehouse.read_or_empty("credit_overrides")
+
     @cached_property
     def moves(self) -> DataFrame:
         """What each live override moves."""
-        overrides = self.warehouse.read_or_empty("credit_overrides")
-        moves = transfers.settle(self.earned, self.slices, self.team_members, overrides)
+        moves = transfers.settle(self.earned, self.slices, self.team_members, self.overrides)
         return materialize(moves) if self._reused else moves
 
     @cached_property

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.domain import DOCUMENT_TYPE_LABELS
 from tallyworks.errors import IncompleteOutputError, NoInputError
+from tallyworks.functions.values import constant
 from tallyworks.operators import cubes, dashboard, detail
 from tallyworks.operators.cubes import SLICE
 from tallyworks.operators.frames import union_all
@@ -52,7 +53,7 @@ def stage_marts(tx: Transaction) -> None:
 
 
 def _labelled(facets: DataFrame) -> DataFrame:
-    labels = F.create_map(*[F.lit(part) for pair in DOCUMENT_TYPE_LABELS.items() for part in pair])
+    labels = constant(DOCUMENT_TYPE_LABELS, "map<string, string>")
     label = F.when(F.col("facet") == "document_type", F.try_element_at(labels, "facet_value"))
     return facets.withColumn("label", F.coalesce(label, "facet_value"))
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.operators import cubes, dashboard
+from tallyworks.operators import cubes, dashboard, transfers
 from tallyworks.operators.dashboard import OverviewFilter
 from tallyworks.operators.frames import for_each_period
 from tallyworks.plans import defaults
@@ -58,6 +58,12 @@ def transfer_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.select("override_id", "extraction_date", "moved_daily", "moved_weekly")
 
 
+def override_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the overrides that silently moved less than they ask for, and say why."""
+    book = _book(spark, data_dir)
+    return transfers.shortfalls(book.overrides, book.moves, book.team_members)
+
+
 def transferred_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the daily and (null entry date) weekly cubes as they stand after all transfers."""
     book = _book(spark, data_dir)
