@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks import schemas
-from tallyworks.errors import ConcurrentWriteError
+from tallyworks.errors import ConcurrentWriteError, NoInputError
 from tallyworks.session import scratch_folder
 from tallyworks.sources.filesystem import Folder
 
@@ -90,6 +90,8 @@ class Warehouse:
             return self._scan(name, self._manifest.tables[name], partitions)
         if self.inputs:
             return self.inputs.read(name)
+        if name not in schemas.INPUT_TABLES or not self.has(name):
+            raise NoInputError(f"there is no table {name}")
         declared = schemas.ddl(schemas.stored_columns(name))
         return self.spark.read.schema(declared).parquet(self.root / f"{name}.parquet")
 

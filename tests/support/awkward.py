@@ -11,7 +11,7 @@ from decimal import Decimal
 from random import Random
 
 from tallyworks.domain import EXPORT_FIELDS, EXPORT_HEADINGS, SYSTEMS, WORK_TYPES
-from tallyworks.mailbox_lists import LISTS
+from tallyworks.mailbox_lists import LISTS, MailboxList
 from tests.support.tables import EXTRACTION, FRI, NOON, Record
 
 NBSP = "\N{NO-BREAK SPACE}"
@@ -270,30 +270,37 @@ class _Maker(Random):
         rows = []
         for each in LISTS:
             spelled = each.name.lower().replace("_", " ")
-            names = [
-                f"{each.name}_1.csv", f"{each.name}_2.JSON", f"{spelled}.xlsx", f"{spelled}.txt"
-            ]
-            for name in (*names, "contacts.csv"):
+            # Every list has one sound file; any of its later ones may be spoiled by a bad cell.
+            sound, later = f"{each.name}_1.csv", [f"{each.name}_2.JSON", f"{spelled}.xlsx"]
+            for name in (sound, *later, f"{spelled}.txt", "contacts.csv"):
+                damage = 0 if name == sound else self.one(0, 0.02)
                 for _ in range(self.one(12, 30)):
-                    cells = [
-                        (self.one(alias, alias.upper(), "_".join(alias)), self.snapshot_cell(field))
-                        for field, aliases in each.aliases.items()
-                        for alias in self.choices(aliases, k=self.one(1, 2, field in each.required))
-                    ]
-                    cells = self.sample(cells, len(cells))
-                    rows.append({"file_name": name, "cells": self.rarely(cells, None)})
+                    cells = self.rarely(self.snapshot_cells(each, damage), None)
+                    rows.append({"file_name": name, "cells": cells})
         shuffled = self.sample(rows, len(rows))
         return [row | {"modified_at": NOON + timedelta(seconds=0.75)} for row in shuffled]
 
-    def snapshot_cell(self, field: str) -> str | None:
+    def snapshot_cells(self, mailbox_list: MailboxList, damage: float) -> list[tuple]:
+        cells = [
+            (self.one(alias, alias.upper(), "_".join(alias)), self.snapshot_cell(field, damage))
+            for field, aliases in mailbox_list.aliases.items()
+            for alias in self.choices(aliases, k=self.one(1, 2, field in mailbox_list.required))
+        ]
+        return self.sample(cells, len(cells))
+
+    def snapshot_cell(self, field: str, damage: float) -> str | None:
         if field.endswith(("_count", "_change")):
-            return self.rarely(self.one("3", " -2.9", "+0.5", "", "NaN", None), "1e3", chance=0.003)
+            return self.rarely(
+                self.one("3", " -2.9", "+0.5", "", "NaN", None), "1e3", chance=damage
+            )
         if field.endswith(("_at", "_date", "_start", "_end")):
             day = self.day(date(2025, 7, 30 if field == "week_end" else 26), 3)
             clock = self.one("", "T23:30-05:30", " 00:10:59.9999999+02:00", "T08:00:00Z", " 08:00")
             text = self.one(f"{day}{clock}", f"{day}{clock}", f"{day.day}/{day.month}/2025 07:05")
             is_optional = field.startswith(("source", "last", "oldest"))
-            return self.rarely(self.one(text, "NaT") if is_optional else text, "2025", chance=0.003)
+            return self.rarely(
+                self.one(text, "NaT") if is_optional else text, "2025", chance=damage
+            )
         if field.endswith("_key"):
             return self.one("", "none", f" k{self.randrange(9)}")
         return self.choice(TEXTS[4:] if field in ("folder_path", "owner_name") else TEXTS)

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.errors import ConcurrentWriteError, JobError
+from tallyworks.errors import ConcurrentWriteError, JobError, NoInputError
 from tallyworks.session import CHECKPOINT_DIR, checkpoint_root
 from tallyworks.sources.warehouse import Warehouse
 from tests.support.checks import physical_plan, rows
@@ -32,6 +32,12 @@ def test_a_reopened_warehouse_finds_its_tables_and_its_inputs(spark, warehouse,
     assert reopened.read("invoices").dtypes == warehouse.inputs.read("invoices").dtypes
 
 
+@pytest.mark.parametrize("table", ["invoices", "member_slices"])
+def test_a_missing_table_is_named(spark, out, table):
+    with pytest.raises(NoInputError, match=f"no table {table}"):
+        Warehouse(spark, out).read(table)
+
+
 def test_replacing_partitions_leaves_the_others_and_empties_those_without_rows(warehouse, out):
     before, files = warehouse.folders("invoices"), set(Path(out).rglob("*.parquet"))
     changed = warehouse.read("invoices", DATES[:1]).withColumn("team_member", F.lit("Bo"))
