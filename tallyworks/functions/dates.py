@@ -6,13 +6,14 @@ Spark's casts accept far more than these forms, which is why a pattern screens t
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import MAXYEAR, MINYEAR, UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import whole_quotient
 from tallyworks.functions.text import padded, whole
+from tallyworks.functions.values import let
 
 SPREADSHEET_EPOCH = date(1899, 12, 30)
 MONDAY, FRIDAY = 0, 4
@@ -50,11 +51,15 @@ def to_sheet_date(text: Column) -> Column:
 def to_utc_time(text: Column) -> Column:
     """An ISO time with an optional zone, or a D/M/YYYY time, as whole UTC seconds; else null."""
     has_seconds, ending = text.substr(17, 1) == ":", text.substr(-6, 6)
-    wall_clock = F.when(has_seconds, text.substr(1, 19)).otherwise(text.substr(1, 16))
+    written = F.when(has_seconds, text.substr(1, 19)).otherwise(text.substr(1, 16))
+    wall_clock = written.try_cast("timestamp_ntz")
+    shifted = wall_clock - ending.cast("interval hour to minute")
+    # An offset can push the first and last day of the calendar out of it.
+    in_calendar = let(shifted, lambda time: F.when(F.year(time).between(MINYEAR, MAXYEAR), time))
     has_offset = ending.substr(1, 1).isin("+", "-") & ending.contains(":")
-    offset = F.when(has_offset, ending).otherwise("00:00").cast("interval hour to minute")
     year_first = F.regexp_replace(text, _DAY_FIRST_TIME, "$3-$2-$1$4")
-    return F.when(text.rlike(_ISO_TIME), wall_clock.try_cast("timestamp_ntz") - offset).when(
+    iso = F.when(has_offset, in_calendar).otherwise(wall_clock)
+    return F.when(text.rlike(_ISO_TIME), iso).when(
         text.rlike(_DAY_FIRST_TIME), year_first.try_cast("timestamp_ntz")
     )
 

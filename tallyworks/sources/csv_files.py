@@ -11,9 +11,11 @@ CLASSIFIED_INVOICE_COLUMNS = {
     name: kind for name, kind in INPUT_TABLES["invoices"].items() if name != "invoice_id"
 }
 
-# Left alone, Spark escapes quotes with backslashes and trims the values that it writes.
+# Left alone, Spark escapes quotes with backslashes, trims the values that it writes, and takes a
+# NUL beside a quote for an escape.
 _DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -87,6 +87,9 @@ def _csv_records(text: str) -> list[Record]:
 class _Number(str):
     """A JSON number, kept exactly as it was written."""
 
+    def __bool__(self) -> bool:
+        return float(self) != 0
+
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")

@@ -59,7 +59,7 @@ def test_snapshots_of_any_shape_become_cells(spark, tables, out):
     contents = {
         "SLA_Action_Log.csv": ragged.encode(),
         "sla-action-log.JSON": mixed.encode(),
-        "SLA_Email_Tracker.json": b'{"SLA_Email_Tracker": [{}, {"a": "1", "a": " 2"}]}',
+        "SLA_Email_Tracker.json": b'{"value": 0, "SLA_Email_Tracker": [{}, {"a": "1", "a": " 2"}]}',
         "SLA_Action_Log_1.json": b'{"value": {"a": 1}, "rows": [{"a": 1}]}',
         "SLA_Action_Log_2.json": b'[{"a": NaN}]',
         "SLA_Action_Log_3.csv": b"a\n\xff",

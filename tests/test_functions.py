@@ -58,6 +58,7 @@ CASES = {
         "2025-03-09T00:10+00:30": datetime(2025, 3, 8, 23, 40),
         "9/3/2025 07:05:01": datetime(2025, 3, 9, 7, 5, 1),
         **dict.fromkeys(("2025-03-09T24:00", "2025-03-09T10:00:60", "2025-03-09T10", "30/2/2025")),
+        "0001-01-01T00:00:00+01:00": None,
     },
     strict_json.is_valid: {
         **dict.fromkeys(('{"a":1,"a":2}', " null\n", '"x"', "-0.5e3", "[[]]"), True),
