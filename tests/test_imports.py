@@ -138,7 +138,7 @@ def test_the_archive_plan_can_be_limited_to_a_date_that_must_be_imported(spark,
 
 class TestBootstrap:
     # Made-up text that CSV handling tends to damage.
-    TRICKY = (" a ", "a\r\nb", "a\rb", "\n", '""', '"', "a\\", '\\"', "#x", "007", "\x00z", '\x00"', "null")
+    TRICKY = ' a |a\r\nb|a\rb|\n|""|"|a\\|\\"|#x|007|\x00z|\x00"|null'.split("|")
 
     def write(self, folder: Path, invoices, columns=CLASSIFIED_INVOICE_COLUMNS, **dialect) -> str:
         with (folder / "invoices.csv").open("w", encoding="utf-8", newline="") as file:
