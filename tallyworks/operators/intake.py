@@ -28,12 +28,10 @@ def check_requests(requests: DataFrame) -> DataFrame:
     name, header = F.col("file_name"), F.col("header")
     kinds = {k: name.rlike(whole(start + _NAME_ENDING)) for k, start in changes.NAME_PREFIX.items()}
     is_calendar = F.col("kind") == CALENDAR
-    sound_calendar = _all("added", CALENDAR_FIELDS, _is_absence) & _all(
-        "deleted", CALENDAR_FIELDS, _names_a_day
-    )
-    sound_credit = _all("added", CREDIT_FIELDS, _is_override) & _all(
-        "deleted", ["override_id"], lambda entry: _is_filled(entry["override_id"])
-    )
+    sound_calendar = _all("added", CALENDAR_FIELDS, _is_absence)
+    sound_calendar &= _all("deleted", CALENDAR_FIELDS, _names_a_day)
+    sound_credit = _all("added", CREDIT_FIELDS, _is_override)
+    sound_credit &= _all("deleted", ["override_id"], lambda entry: _is_filled(entry["override_id"]))
     checks = {
         "name": F.isnotnull("kind"),
         "body": js.is_object(F.col("body")) & (F.octet_length("body_text") <= MAX_BODY_BYTES),

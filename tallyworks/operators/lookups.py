@@ -22,12 +22,13 @@ _SLOT_BYTES = 8
 def join_lookup(
     frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join of any kind that never sends all rows of a key to one task."""
+    """An inner, left, semi or anti join that doesn't gather a hot key's rows in one task."""
     if _size_in_bytes(table) <= BROADCAST_BYTES:
         return frame.join(F.broadcast(table), list(keys), how)
     # The salt also makes Spark shuffle both sides anew. Only then can adaptive execution split
     # what is still too large, so a few copies of the table are enough at any scale.
     copies = table.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+    # Unlike a random salt, this one is the same when a lost task is run again.
     salted = frame.withColumn("_salt", F.spark_partition_id() % SALTS)
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -17,9 +17,9 @@ from tallyworks.schemas import INPUT_TABLES
 
 Record = dict[str, Any]
 
-# A Friday extraction and the days of the week that it covers.
+# A Friday extraction and the working days of the week that it covers.
 EXTRACTION = date(2025, 7, 4)
-FRI, SAT, SUN, MON, TUE, WED, THU = (EXTRACTION - timedelta(days=7 - n) for n in range(7))
+FRI, MON, TUE, WED, THU = (EXTRACTION - timedelta(days=before) for before in (7, 4, 3, 2, 1))
 NOON = datetime(2025, 8, 1, 12)
 
 _SCALARS = {
