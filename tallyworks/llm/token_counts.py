@@ -16,77 +16,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import offsets_of, to_bytes
+from tallyworks.llm.arrays import offsets_of
 from tallyworks.llm.documents import free_name
-from tallyworks.llm.tokenizer import ID_BYTES, Tokenizer
+from tallyworks.llm.hash_table import KEY_BYTES, MISSING, ShortKeyTable
+from tallyworks.llm.tokenizer import Tokenizer
 from tallyworks.llm.workers import per_text, share, slices
 from tallyworks.operators.frames import with_computed
 
 TABLE_ENTRIES = 1 << 17
 
-_KEY_BYTES = 15
 _MERGE_TASKS = 8
-_BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SUMMARY = pa.schema([("values", pa.large_binary()), ("counts", pa.int64())])
 _PACKED_SUMMARY = "summary array<struct<values: binary, counts: bigint>>"
 
 
-class LengthTable:
-    """An open-addressing table from pre-tokens of up to 15 bytes to their numbers of tokens.
-
-    A slot takes 17 bytes: the pre-token itself with its size, so that a hit is never a hash
-    collision, and the count. At least half of the slots stay free.
-    """
-
-    def __init__(self, pre_tokens: pa.Array, lengths: np.ndarray) -> None:
-        self._bits = (2 * len(pre_tokens) - 1).bit_length()
-        self._heads, self._tails = np.zeros((2, 1 << self._bits), np.uint64)
-        self._lengths = np.full(1 << self._bits, -1, np.int8)
-        heads, tails, waiting, slots = self._keys(pre_tokens)
-        fits = lengths[waiting] <= np.iinfo(np.int8).max
-        waiting, slots = waiting[fits], slots[fits]
-        while len(waiting):
-            _, first = np.unique(slots, return_index=True)
-            placed = first[self._lengths[slots[first]] < 0]
-            at, entries = slots[placed], waiting[placed]
-            self._heads[at], self._tails[at] = heads[entries], tails[entries]
-            self._lengths[at] = lengths[entries]
-            waiting, slots = np.delete(waiting, placed), self._next(np.delete(slots, placed))
-
-    def lookup(self, pre_tokens: pa.Array) -> np.ndarray:
-        """The number of tokens of each pre-token, or -1 where the table lacks it."""
-        found = np.full(len(pre_tokens), -1, np.int64)
-        heads, tails, waiting, slots = self._keys(pre_tokens)
-        while len(waiting):
-            hit = (self._heads[slots] == heads[waiting]) & (self._tails[slots] == tails[waiting])
-            found[waiting[hit]] = self._lengths[slots[hit]]
-            further = ~hit & (self._lengths[slots] >= 0)
-            waiting, slots = waiting[further], self._next(slots[further])
-        return found
-
-    def _keys(self, pre_tokens: pa.Array) -> tuple[np.ndarray, ...]:
-        """Both halves of every key; which pre-tokens are short enough, and their first slots."""
-        data, offsets = to_bytes(pre_tokens)
-        starts, sizes = offsets[:-1], np.diff(offsets)
-        padded = np.concatenate([data, np.zeros(16, np.uint8)])
-        eight_from = np.ndarray(len(data) + 9, "<u8", padded, strides=1)
-        heads = eight_from[starts] & _BYTE_MASKS[np.minimum(sizes, 8)]
-        tails = eight_from[starts + 8] & _BYTE_MASKS[np.clip(sizes - 8, 0, 7)]
-        tails |= sizes.astype(np.uint64) << 56
-        short = np.flatnonzero(sizes <= _KEY_BYTES)
-        mixed = heads[short] * _ODD_MULTIPLIER
-        mixed = (mixed ^ (mixed >> 32) ^ tails[short]) * _ODD_MULTIPLIER
-        return heads, tails, short, (mixed >> (64 - self._bits)).astype(np.int64)
-
-    def _next(self, slots: np.ndarray) -> np.ndarray:
-        return (slots + 1) % len(self._lengths)
-
-
 def frequent_lengths(
     docs: DataFrame, tokenizer: Tokenizer, entries: int = TABLE_ENTRIES
-) -> LengthTable:
-    """A table of up to ``entries`` pre-tokens that are frequent over all of ``docs``.
+) -> ShortKeyTable:
+    """The token counts of up to ``entries`` pre-tokens that are frequent over all of ``docs``.
 
     Each task keeps a summary of that size while it reads, and hands on this one row. A few tasks
     merge the summaries, so what is collected does not grow with the corpus. The table can be
@@ -97,7 +44,7 @@ def frequent_lengths(
     def counted(batch):
         for part in slices(batch["text"]):
             counts = shared().pre_tokens(batch["text"][part])[0].value_counts()
-            yield counts.filter(pc.less_equal(pc.binary_length(counts.field(0)), _KEY_BYTES))
+            yield counts.filter(pc.less_equal(pc.binary_length(counts.field(0)), KEY_BYTES))
 
     def unpacked(batch):
         return (summary.values for summary in batch["summary"])
@@ -117,11 +64,13 @@ def frequent_lengths(
         .mapInArrow(partial(summarize, unpacked), _PACKED_SUMMARY)
     )
     frequent = _most_frequent(unpacked(merged.toArrow()), entries)["values"].combine_chunks()
-    return LengthTable(frequent, _encoded_lengths(tokenizer, frequent))
+    table = ShortKeyTable(len(frequent))
+    table.add(frequent, _encoded_lengths(tokenizer, frequent))
+    return table
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer: Tokenizer, table: LengthTable | None = None
+    docs: DataFrame, tokenizer: Tokenizer, table: ShortKeyTable | None = None
 ) -> DataFrame:
     """Add ``n_tokens``: how many ids the tokenizer's library gives for the whole text.
 
@@ -136,7 +85,7 @@ def count_tokens(
         pre_tokens, offsets = encoder.pre_tokens(texts)
         coded = pre_tokens.dictionary_encode()
         lengths = frequent.lookup(coded.dictionary)
-        missed = lengths < 0
+        missed = lengths == MISSING
         lengths[missed] = _encoded_lengths(encoder, coded.dictionary.filter(missed))
         return np.diff(offsets_of(lengths[coded.indices.to_numpy()])[offsets])
 
@@ -146,8 +95,7 @@ def count_tokens(
 
 
 def _encoded_lengths(tokenizer: Tokenizer, pre_tokens: pa.Array) -> np.ndarray:
-    encoded = tokenizer.encode_pre_tokens(pre_tokens.to_numpy(False).tolist())
-    return np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_BYTES
+    return tokenizer.encode_distinct(pre_tokens).value_lengths().to_numpy()
 
 
 def _most_frequent(parts: Iterable[pa.StructArray], entries: int) -> pa.Table:

@@ -1,16 +1,18 @@
 """Public subword tokenizers, applied to each distinct pre-token instead of to each text.
 
-A *pre-token* is a word with the white space before it: texts are cut before every space or line
-feed that follows a visible character. Most tokenizers never merge across such a cut, so the ids of
-a text are those of its pre-tokens, one after the other. A tokenizer for which its vocabulary or a
-trial shows otherwise gets whole texts as its pre-tokens, which is slower and just as exact.
+A *pre-token* is roughly a word with the white space before it. Texts are cut before every space or
+line feed that follows a visible character, and before punctuation that follows a letter. Most
+tokenizers never merge across such a cut, so the ids of a text are those of its pre-tokens, one
+after the other. Cuts that a tokenizer's vocabulary or a trial speak against are not made; at worst
+its pre-tokens are whole texts, which is slower and just as exact.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
+import string
+from functools import cached_property
 from itertools import batched
 from pathlib import Path
 
@@ -21,18 +23,19 @@ import sentencepiece
 import tokenizers
 
 from tallyworks.llm.arrays import from_bytes, to_bytes
+from tallyworks.llm.hash_table import KEY_BYTES, MISSING, ShortKeyTable
 
-ID_BYTES = 4
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 1 << 20
 
-_LONGEST_CACHED = 48
-_ENCODED_AT_ONCE = 2048
+_ENCODED_AT_ONCE = 1024
+_IDS = pa.large_list(pa.uint32())
 # SentencePiece writes a space as this character, and reads the character as a space.
 _SPACE_MARK = "▁"
 _INVISIBLE = [c.encode() for c in map(chr, range(0x3001)) if c.isspace() or c == _SPACE_MARK]
-_SPANS_A_CUT = re.compile(r"\S[ \n]")
+_GAPS = " \n"
 _TRIAL_TEXTS = [
-    "One of the  two  isn't 12,345.\nÜber\n\n  naïve ́x;\r\n\t日本 語 ▁ <s> end ",
+    "One of the  two  isn't 12,345.\nÜber\n\n  naïve ́x;\r\n\t日本 語 ▁ <s> end ",
+    " ".join(f"word{mark} Z{mark}{mark}s" for mark in string.punctuation),
     " led by a space\n",
     "\nA",
     " ",
@@ -50,9 +53,8 @@ class Tokenizer:
     The file is read once, where the job is submitted; the object carries it to the executors.
     """
 
-    def __init__(self, path: str) -> None:
-        self._cache: dict[bytes, bytes] = {}
-        self._lead = self._guard = ""
+    def __init__(self, path: str, cache_entries: int = CACHE_ENTRIES) -> None:
+        self._cache_entries, self._lead, self._guard = cache_entries, "", ""
         if path.endswith(".model"):
             model = sentencepiece.SentencePieceProcessor(model_proto=Path(path).read_bytes())
             pieces = model.id_to_piece(list(range(model.get_piece_size())))
@@ -66,14 +68,16 @@ class Tokenizer:
             model.no_truncation()
             model.no_padding()
             entries = [model.decode([i], False) for i in range(model.get_vocab_size())]
-        self._model = model
-        self.cuts = not any(map(_SPANS_A_CUT.search, entries))
-        if not self.cuts or not self._passes_trial():
-            self.cuts, self._lead, self._guard = False, "", ""
-            self._cache.clear()
+        self._model, listing = model, "\t".join(entries)
+        self._gaps = "".join(set(_GAPS) - set(re.findall(r"(?<=\S)\s", listing)))
+        self._marks = "".join(set(string.punctuation) - set(re.findall("(?<=[A-Za-z]).", listing)))
+        if not self._passes_trial():
+            self._marks = ""
+        if not self._passes_trial():
+            self._gaps = self._lead = self._guard = ""
 
     def __getstate__(self) -> dict:
-        return vars(self) | {"_cache": {}}
+        return {name: value for name, value in vars(self).items() if name != "_cache"}
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All pre-tokens as binary values, and each text's offsets in them; a null has none."""
@@ -82,47 +86,72 @@ class Tokenizer:
             texts = pc.if_else(pc.equal(texts, ""), texts, led)
         data, bounds = to_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self.cuts:
-            gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-            is_cut[gaps[_follow_visible(data, gaps)]] = True
+        gaps, marks = (np.flatnonzero(_is_one_of(data, cut)) for cut in (self._gaps, self._marks))
+        is_cut[gaps[_follow_visible(data, gaps)]] = True
+        is_cut[marks[_is_one_of(data[marks - 1], string.ascii_letters)]] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         return from_bytes(data, cuts), np.searchsorted(cuts, bounds)
 
-    def encode_pre_tokens(self, pre_tokens: list[bytes]) -> list[bytes]:
-        """Each pre-token's ids as unsigned 32-bit numbers, through this worker's bounded cache."""
-        found = list(map(self._cache.get, pre_tokens))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        skipped = len(self._library_ids([self._guard])[0])
-        for some in batched(missing, _ENCODED_AT_ONCE):
-            if len(self._cache) >= CACHE_ENTRIES:
-                self._cache.clear()
-            inputs = [self._guard + pre_tokens[i].decode(errors="replace") for i in some]
-            for i, ids in zip(some, self._library_ids(inputs), strict=True):
-                found[i] = array("I", ids[skipped:]).tobytes()
-                if len(pre_tokens[i]) <= _LONGEST_CACHED:
-                    self._cache[pre_tokens[i]] = found[i]
-        return found
+    def encode_distinct(self, pre_tokens: pa.Array) -> pa.LargeListArray:
+        """The ids of pre-tokens that all differ, through this worker's bounded cache."""
+        cache = self._cache
+        rows = cache.rows.lookup(pre_tokens)
+        missed = rows == MISSING
+        unknown = pre_tokens.filter(missed)
+        inputs = [self._guard + each.decode(errors="replace") for each in unknown.to_numpy(False)]
+        encoded = pc.list_slice(self._library_ids(inputs), len(self._library_ids([self._guard])[0]))
+        both = pa.concat_arrays([cache.ids.take(rows[~missed]), encoded])
+        cache.add(unknown, encoded)
+        if not cache.rows.room:
+            del self._cache
+        hits_so_far, misses_so_far = np.cumsum(~missed), np.cumsum(missed)
+        return both.take(np.where(missed, (~missed).sum() + misses_so_far, hits_so_far) - 1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offsets in them."""
         pre_tokens, offsets = self.pre_tokens(texts)
         coded = pre_tokens.dictionary_encode()
-        distinct = self.encode_pre_tokens(coded.dictionary.to_numpy(False).tolist())
-        ids, bounds = to_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
-        return ids.view(np.uint32), bounds[offsets] // ID_BYTES
-
-    def _library_ids(self, texts: list[str]) -> list[list[int]]:
-        if isinstance(self._model, tokenizers.Tokenizer):
-            # Spark runs one task per core already.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            return [e.ids for e in self._model.encode_batch_fast(texts, add_special_tokens=False)]
-        return self._model.encode(texts, num_threads=1)
+        ids = self.encode_distinct(coded.dictionary).take(coded.indices)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[offsets]
+
+    @cached_property
+    def _cache(self) -> _Cache:
+        return _Cache(self._cache_entries)
+
+    def _library_ids(self, texts: list[str]) -> pa.LargeListArray:
+        # Spark runs one task per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        parts = [pa.array([], _IDS)]
+        for some in map(list, batched(texts, _ENCODED_AT_ONCE)):
+            if isinstance(self._model, tokenizers.Tokenizer):
+                ids = [e.ids for e in self._model.encode_batch_fast(some, add_special_tokens=False)]
+            else:
+                ids = self._model.encode(some, num_threads=1)
+            parts.append(pa.array(ids, _IDS))
+        return pa.concat_arrays(parts)
 
     def _passes_trial(self) -> bool:
         ids, offsets = self.encode(pa.array(_TRIAL_TEXTS))
-        by_pre_token = [part.tolist() for part in np.split(ids, offsets[1:-1])]
-        return by_pre_token == self._library_ids(_TRIAL_TEXTS)
+        vars(self).pop("_cache", None)
+        return pa.LargeListArray.from_arrays(offsets, ids).equals(self._library_ids(_TRIAL_TEXTS))
+
+
+class _Cache:
+    """The ids of short pre-tokens, and a table of the row that holds them."""
+
+    def __init__(self, entries: int) -> None:
+        self.rows, self.ids = ShortKeyTable(entries), pa.array([], _IDS)
+
+    def add(self, pre_tokens: pa.Array, ids: pa.LargeListArray) -> None:
+        short = pc.less_equal(pc.binary_length(pre_tokens), KEY_BYTES)
+        self.rows.add(pre_tokens.filter(short), len(self.ids) + np.arange(len(ids)))
+        self.ids = pa.concat_arrays([self.ids, ids.filter(short)])
+
+
+def _is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
+    table = bytes(chr(byte) in characters for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
 
 
 def _follow_visible(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -132,5 +161,7 @@ def _follow_visible(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
     invisible = np.zeros(len(positions), bool)
     for size in (1, 2, 3):
         codes = [int.from_bytes(character) for character in _INVISIBLE if len(character) == size]
-        invisible |= np.isin(four_before & (256**size - 1), codes)
+        ending = four_before & (256**size - 1)
+        doubtful = np.flatnonzero((ending >= min(codes)) & (ending <= max(codes)))
+        invisible[doubtful] |= np.isin(ending[doubtful], codes)
     return ~invisible
