@@ -77,7 +77,9 @@ def main_text(html: str) -> str:
     if not body.densest.density_sum:
         return ""
     threshold = min(element.density for element in body.densest.path())
-    parts = _article_parts(body, _whole_of(body.densest), threshold)
+    main = _whole_of(body.densest)
+    _empty_strangers(main, threshold)
+    parts = _article_parts(body, main, threshold)
     return "\n\n".join(block for part in parts for block in _blocks(part, threshold))
 
 
@@ -197,8 +199,27 @@ def _whole_of(heart: Element) -> Element:
 
 def _continues(part: Element, parent: Element) -> bool:
     """Whether an element without the title stands among the paragraphs of its parent."""
-    among_paragraphs = any(c.tag in _PARAGRAPHS and c.density for c in parent.children)
-    return among_paragraphs and not part.holds_title and parent.parent is not None
+    return _has_paragraphs(parent) and not part.holds_title and parent.parent is not None
+
+
+def _has_paragraphs(element: Element) -> bool:
+    return any(child.tag in _PARAGRAPHS and child.density for child in element.children)
+
+
+def _look(element: Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")
+
+
+def _empty_strangers(main: Element, threshold: float) -> None:
+    """Where a short article makes its wrapper the densest, empty the thin boxes beside it."""
+    strongest = max(main.children, key=lambda child: child.densest.density_sum, default=main)
+    if main.tag == "article" or _has_paragraphs(main) or not _has_paragraphs(strongest.densest):
+        return
+    for child in main.children:
+        is_thin = child.density < threshold or not _has_paragraphs(child.densest)
+        is_alike = _look(child) == _look(strongest) and _has_paragraphs(child.densest)
+        if child.tag in _CONTAINERS and is_thin and not (is_alike or child.holds_title):
+            child.empty()
 
 
 def _article_parts(body: Element, main: Element, threshold: float) -> list[Element]:
@@ -206,7 +227,7 @@ def _article_parts(body: Element, main: Element, threshold: float) -> list[Eleme
 
     Only elements whose whole path from the body reaches the threshold are looked at.
     """
-    on_path, look = set(main.path()), (main.tag, main.attributes.get("class"))
+    on_path, look = set(main.path()), _look(main)
     repeatable = main.tag == "section" or (look[1] and main.tag != "article")
     parts, waiting = [], [body]
     while waiting:
@@ -218,7 +239,7 @@ def _article_parts(body: Element, main: Element, threshold: float) -> list[Eleme
         elif element.tag == "h1" and not main.holds_title and all(p.tag == "h1" for p in parts):
             parts = [element]
         elif element.density >= threshold:
-            if repeatable and (element.tag, element.attributes.get("class")) == look:
+            if repeatable and _look(element) == look:
                 parts.append(element)
             else:
                 waiting += reversed(element.children)
