@@ -13,23 +13,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Left alone, the parser takes a long string, a long number or deep nesting for broken JSON.
+_ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_ANY_SIZE}
 _MARK = "'"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_CONTENT = r'((?:[^"\\]++|\\.)*+)'
 
 
 def is_valid(text: Column) -> Column:
     """Whether the text is exactly one strict JSON value."""
-    # The text's own digest, which it cannot contain, must be the very next array element.
+    # The text's own digest, which it cannot contain, must be reached behind it. Only one single
+    # value allows that both as an object's member and as the content of an array. The parser
+    # skips the text without copying it, so its size and depth don't matter.
     sentinel = F.md5(text)
-    probe = F.concat(F.lit("["), text, F.lit(',"'), sentinel, F.lit('"]'))
-    following = F.get(F.from_json(probe, "array<string>", _STRICT), 1)
-    return (following == sentinel).eqNullSafe(True)
+
+    def fits_between(before: str, after: str) -> Column:
+        start, middle = F.lit('{"text":' + before), F.lit(after + ',"sentinel":"')
+        probe = F.concat(start, text, middle, sentinel, F.lit('"}'))
+        return F.from_json(probe, "sentinel string", _STRICT)["sentinel"] == sentinel
+
+    return (fits_between("", "") & fits_between("[", "]")).eqNullSafe(True)
 
 
 def mark(text: Column) -> Column:
     """The document as a marked value, for the functions below; null if it is not valid JSON."""
-    marked = F.regexp_replace(F.btrim(text, F.lit(" \t\r\n")), _STRING_LITERAL, f'"{_MARK}$1"')
+    marked = F.regexp_replace(F.btrim(text, F.lit(" \t\r\n")), f'"{_CONTENT}"', f'"{_MARK}$1"')
     return F.when(is_valid(text), marked)
 
 
@@ -55,23 +63,31 @@ def is_one_of(value: Column, *strings: str) -> Column:
 
 def members(value: Column, names: Sequence[str]) -> Column:
     """A struct of an object's marked values; null where absent or null. The last repeat counts."""
-    parsed = F.from_json(value, ", ".join(f"`{_MARK}{name}` string" for name in names))
+    parsed = F.from_json(value, ", ".join(f"`{_MARK}{name}` string" for name in names), _ANY_SIZE)
     return parsed.cast(f"struct<{', '.join(f'`{name}`: string' for name in names)}>")
 
 
 def has_member(value: Column, name: str) -> Column:
     """Whether an object has the key at all, if only with a null value."""
-    return F.array_contains(F.json_object_keys(value), _MARK + name)
+    never_null = F.replace(value, F.lit("null"), F.lit("true"))
+    return members(never_null, [name])[name].isNotNull()
 
 
 def elements(value: Column) -> Column:
     """An array's marked values; none if the value is no array."""
-    return F.when(is_array(value), F.from_json(value, "array<string>")).otherwise(F.array())
+    parsed = F.from_json(value, "array<string>", _ANY_SIZE)
+    return F.when(is_array(value), parsed).otherwise(F.array())
 
 
 def as_text(value: Column) -> Column:
     """A string's content, or the JSON text of any other value."""
-    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(value)
+    unmarked = F.regexp_replace(value, f'"{_MARK}{_CONTENT}"', '"$1"')
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(unmarked)
+
+
+def as_number(value: Column) -> Column:
+    """A number's value; null for any other value, a string of digits included."""
+    return F.when(~value.startswith(_MARK), value.try_cast("double"))
 
 
 def _begins(value: Column, character: str) -> Column:

@@ -91,7 +91,9 @@ def read_calendar_files(files: DataFrame, team_members: DataFrame) -> DataFrame:
 def read_credit_files(files: DataFrame, team_members: DataFrame, companies: DataFrame) -> DataFrame:
     """The checked entries of the credit override files, normalised and given stable ids."""
     is_add, day, country = F.col("op") == ADD, F.col("credit_date"), F.col("country")
-    given_week, count = F.col("week_start"), F.col("count")
+    given_week, digits = F.col("week_start"), F.col("count")
+    count = F.when(digits.rlike(whole(r"\d+")), digits.try_cast("bigint"))
+    count = count.otherwise(js.as_number(F.col("entry.count")).try_cast("bigint"))
     week = F.when(given_week == "", week_starting(FRIDAY, day)).otherwise(to_iso_date(given_week))
     seats = companies.selectExpr("company_code", "country AS seat")
     entries = (
@@ -100,7 +102,7 @@ def read_credit_files(files: DataFrame, team_members: DataFrame, companies: Data
         .withColumns(
             {
                 "week_start": week,
-                "credit_count": F.when(count.rlike(whole(r"\d+")), count.try_cast("bigint")),
+                "credit_count": count,
                 "work_type": F.lower("work_type"),
                 "company_code": F.upper("company_code"),
                 "document_type": F.upper("document_type"),
@@ -154,7 +156,7 @@ def _entries(files: DataFrame, kind: str, fields: Sequence[str]) -> DataFrame:
             "posexplode_outer(concat(added, deleted)) AS (position, entry)",
         )
         .withColumn("entry", js.members(F.col("entry"), fields))
-        .withColumn("texts", F.transform(values, _text))
+        .withColumn("texts", F.transform(values, _field_text))
         .selectExpr(
             "*",
             f"if(position < adds, '{ADD}', '{DELETE}') AS op",
@@ -168,6 +170,11 @@ def _text(value: Column) -> Column:
     return trim_to_empty(js.as_text(value))
 
 
+def _field_text(value: Column) -> Column:
+    """In an entry, the number zero means that a field was left empty."""
+    return F.when(js.as_number(value) == 0, "").otherwise(_text(value))
+
+
 @built_once
 def _about_file(kind: str) -> dict[str, Column]:
     created_at, created_by = (_text(F.col(f"header.created_{part}")) for part in ("at", "by"))

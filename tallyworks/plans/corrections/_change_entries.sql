@@ -13,5 +13,6 @@ WITH sections AS (
     FROM sections
 )
 SELECT *, map(fields, list_transform(fields, lambda field: coalesce(
-    regexp_replace(entry ->> field, '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g'), ''))) AS v
+    if(try_cast((entry -> field)::VARCHAR AS DOUBLE) = 0, '',
+       regexp_replace(entry ->> field, '^[\s\pZ\v\x85]+|[\s\pZ\v\x85]+$', '', 'g')), ''))) AS v
 FROM flattened

@@ -3,7 +3,8 @@ SELECT file_id, op, entry_no, file_name, v['override_id'] AS override_id,
        if(v['week_start'] = '', date_trunc('week', day + 3)::DATE - 3,
           try_cast(regexp_extract(v['week_start'], '^\d{4}-\d\d-\d\d$') AS DATE)) AS week_start,
        day AS credit_date, v['from_member'] AS from_member, v['to_member'] AS to_member,
-       try_cast(regexp_extract(v['count'], '^\d+$') AS BIGINT) AS credit_count,
+       if(json_type(entry -> 'count') = 'DOUBLE', try_cast(trunc(try_cast(v['count'] AS DOUBLE)) AS BIGINT),
+          try_cast(regexp_extract(v['count'], '^\d+$') AS BIGINT)) AS credit_count,
        lower(v['work_type']) AS work_type, coalesce(c.country, v['country']) AS country,
        upper(v['company_code']) AS company_code, upper(v['document_type']) AS document_type,
        v['reference'] AS reference, v['reason'] AS reason,
