@@ -16,7 +16,7 @@ from tallyworks.functions.dates import as_utc, time_literal
 from tallyworks.functions.numbers import whole_quotient
 from tallyworks.operators import change_files as changes
 from tallyworks.operators.frames import keep_last, number_rows, union_all
-from tallyworks.operators.lookups import join_lookup
+from tallyworks.operators.lookups import join_large
 from tallyworks.session import materialize
 
 DAY = ["team_member", "absence_date"]
@@ -42,7 +42,8 @@ def apply_changes(absences: DataFrame, events: DataFrame) -> DataFrame:
     """The table after calendar events. The last one per member and date decides.
 
     An add replaces the row of its own week. Any delete, even one that a later add overrules,
-    removes the rows of every week, and so does a stored tombstone.
+    removes the rows of every week, and so does a stored tombstone. Of stored rows for the same
+    week, member and date, the one with the greatest id stays.
     """
     is_add = F.col("op") == changes.ADD
     changed = events.withColumn("week_start", F.when(is_add, F.col("week_start"))).select(
@@ -62,8 +63,9 @@ def apply_changes(absences: DataFrame, events: DataFrame) -> DataFrame:
         )
     )
     displacing = decided.select(*DAY, "was_deleted", F.col("latest.week_start").alias("added_week"))
+    untouched = keep_last(absences.where(is_untouched), ["week_start", *DAY], "absence_id")
     survivors = (
-        join_lookup(absences.where(is_untouched), displacing, DAY, "left")
+        join_large(untouched, displacing, DAY, "left")
         .where("(was_deleted OR week_start = added_week) IS NOT TRUE")
         .selectExpr(*absences.columns)
     )
@@ -76,7 +78,7 @@ def upsert_sheet_rows(absences: DataFrame, valid_rows: DataFrame) -> DataFrame:
     latest = keep_last(valid_rows, key, "row_no").select(
         _row_id(), *key, "absence_type", F.lit(SHEET_ORIGIN).alias("origin")
     )
-    untouched = join_lookup(absences.where(is_live()), latest.select(*key), key, "left_anti")
+    untouched = join_large(absences.where(is_live()), latest.select(*key), key, "left_anti")
     return union_all([absences.where(~is_live()), untouched, latest])
 
 
@@ -97,7 +99,7 @@ def flag_applied(events: DataFrame, absences: DataFrame) -> DataFrame:
     )
     is_stored = F.array_contains("calendar_types", F.col("absence_type"))
     is_applied = F.when(F.col("op") == changes.ADD, is_stored).otherwise(F.col("is_deleted"))
-    looked_up = join_lookup(events, days, DAY, "left")
+    looked_up = join_large(events, days, DAY, "left")
     return looked_up.withColumn("is_applied", is_applied.eqNullSafe(True))
 
 

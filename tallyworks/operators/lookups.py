@@ -1,7 +1,8 @@
 """Joins of a large table, in which one key may be hot, to a table with one row per key.
 
 Rosters, logins and rules are small for one office but grow with the data. They are broadcast only
-after a check of their size; beyond that, the join is salted.
+after their size has been measured. Beyond that, and for tables that grow like the facts, both
+sides are shuffled and adaptive execution splits whatever key turns out to be hot.
 """
 
 from __future__ import annotations
@@ -12,25 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
-SALTS = 8
 
-# Spark estimates sizes from compressed files, so an estimate is trusted only with this margin.
-_COMPRESSION = 16
 _SLOT_BYTES = 8
+_REMEMBERED_SIZES = 1000
+_sizes: dict[tuple, int] = {}
 
 
 def join_lookup(
     frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join that doesn't gather a hot key's rows in one task."""
+    """An inner, left, semi or anti join to a table that is cheap to compute and usually small."""
     if _size_in_bytes(table) <= BROADCAST_BYTES:
         return frame.join(F.broadcast(table), list(keys), how)
-    # The salt also makes Spark shuffle both sides anew. Only then can adaptive execution split
-    # what is still too large, so a few copies of the table are enough at any scale.
-    copies = table.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
-    # Unlike a random salt, this one is the same when a lost task is run again.
-    salted = frame.withColumn("_salt", F.spark_partition_id() % SALTS)
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    # Without the hint, Spark would go by the table's compressed size and might broadcast it.
+    return join_large(frame, table.hint("merge"), keys, how)
+
+
+def join_large(
+    frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The same join to a table of any size. Only partitions with a hot key read it repeatedly."""
+    # Split a hot key even where that costs the next stage a shuffle of its own.
+    frame.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    # Spark can split a join only if both sides were shuffled just for it. A key of its own
+    # ensures that, even for a table that is already partitioned by these columns.
+    key = F.struct(*keys)
+    keyed = table.dropna(subset=list(keys)).withColumn("_key", key).drop(*keys)
+    joined = frame.withColumn("_key", key).join(keyed, "_key", how)
+    return joined.select(*keys, *joined.drop("_key", *keys).columns)
 
 
 def flag_known(frame: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
@@ -40,9 +50,13 @@ def flag_known(frame: DataFrame, column: str, known: DataFrame, flag: str) -> Da
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    """Spark's estimate if that is plainly small; else measured, as joins inflate estimates."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * _COMPRESSION
-    if estimate <= BROADCAST_BYTES:
-        return estimate
-    row_bytes = f"octet_length(string(struct(*))) + {_SLOT_BYTES * (len(table.columns) + 1)}"
-    return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    """The size of the rows themselves, measured once for the same plan over unchanged input."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    identity = (plan.semanticHash(), plan.stats().sizeInBytes())
+    if (size := _sizes.get(identity)) is None:
+        row_bytes = f"octet_length(string(struct(*))) + {_SLOT_BYTES * (len(table.columns) + 1)}"
+        size = table.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0
+        if len(_sizes) >= _REMEMBERED_SIZES:
+            _sizes.clear()
+        _sizes[identity] = size
+    return size

@@ -9,7 +9,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.frames import top_rows
+from tallyworks.operators.frames import number_rows, top_rows
+
+SHALLOW_ROWS = 10_000
 
 
 def search(rows: DataFrame, columns: Sequence[str], text: str) -> DataFrame:
@@ -18,11 +20,14 @@ def search(rows: DataFrame, columns: Sequence[str], text: str) -> DataFrame:
 
 
 def page_of(hits: DataFrame, order: Sequence[Column | str], page: int, size: int) -> DataFrame:
-    """One page, counted from 1, with each row's ``sort_no`` and the ``hit_count`` of all pages."""
+    """One page, counted from 1, with each row's ``sort_no`` and the ``hit_count`` of all pages.
+
+    An early page comes from each task's best rows. For a deep one those would be too many for the
+    task that merges them, so the hits are sorted across the cluster instead.
+    """
     if page < 1 or size < 1:
         raise ValueError("page and size are counted from 1")
-    return (
-        top_rows(hits, order, page * size)
-        .where(F.col("sort_no") > (page - 1) * size)
-        .withColumn("hit_count", hits.agg(F.count("*")).scalar())
-    )
+    last = page * size
+    numbered = top_rows(hits, order, last) if last <= SHALLOW_ROWS else number_rows(hits, order)
+    shown = numbered.where(F.col("sort_no").between(last - size + 1, last))
+    return shown.withColumn("hit_count", hits.agg(F.count("*")).scalar())

@@ -13,6 +13,7 @@ SELECT team_member, absence_date, week_start, false AS is_deleted, absence_type,
 FROM absences
 ANTI JOIN ever_deleted USING (team_member, absence_date)
 ANTI JOIN added USING (team_member, absence_date, week_start)
+QUALIFY absence_id = max(absence_id) OVER (PARTITION BY team_member, absence_date, week_start)
 UNION ALL
 SELECT team_member, absence_date, week_start, false, absence_type, 'calendar' FROM added
 UNION ALL
