@@ -5,6 +5,13 @@ from __future__ import annotations
 from typing import NamedTuple
 
 CELLS = "array<struct<heading: string, cell_text: string>>"
+HANDED_IN_FILES = {
+    "file_id": "bigint",
+    "folder": "string",
+    "file_name": "string",
+    "modified_at": "timestamp_ntz",
+    "file_bytes": "binary",
+}
 
 INPUT_TABLES: dict[str, dict[str, str]] = {
     "invoices": {
@@ -114,13 +121,8 @@ INPUT_TABLES: dict[str, dict[str, str]] = {
         "modified_at": "timestamp_ntz",
         "cells": CELLS,
     },
-    "raw_files": {
-        "file_id": "bigint",
-        "folder": "string",
-        "file_name": "string",
-        "modified_at": "timestamp_ntz",
-        "file_bytes": "binary",
-    },
+    "raw_files": HANDED_IN_FILES,
+    "upload_files": HANDED_IN_FILES,
 }
 
 _CHANGE_RANK = "struct<file_name: string, file_id: bigint, is_add: boolean, entry_no: int>"
@@ -149,11 +151,15 @@ PARTITIONING = {
     "member_cubes": Partitioning("chunk", "if(tier = 'core', tier, string(week_start))"),
     "owner_throughput": Partitioning("week_start"),
     "absences": Partitioning("absence_month", "trunc(absence_date, 'month')"),
-    "credit_overrides": Partitioning("id_bucket", "pmod(hash(override_id), 8)"),
+    "erp_rows": Partitioning("export_day", "substr(file_name, -15, 10)"),
+    "actioned_emails": Partitioning("week_start"),
     "arrived_team_rows": Partitioning("extraction_date"),
     "arrived_snapshot_rows": Partitioning("list_name"),
 }
 
+# Tables that take changes as appended rows: their key, and the column whose greatest value wins.
+LATEST_WINS = {"credit_overrides": ("override_id", "change_rank")}
+
 
 def ddl(columns: dict[str, str]) -> str:
     """Column names and types as a schema string."""

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tallyworks import schemas
 from tallyworks.errors import ConcurrentWriteError, NoInputError
+from tallyworks.operators.frames import keep_last
 from tallyworks.session import scratch_folder
 from tallyworks.sources.filesystem import Folder
 
@@ -92,8 +93,16 @@ class Warehouse:
             return self.inputs.read(name)
         if name not in schemas.INPUT_TABLES or not self.has(name):
             raise NoInputError(f"there is no table {name}")
-        declared = schemas.ddl(schemas.stored_columns(name))
-        return self.spark.read.schema(declared).parquet(self.root / f"{name}.parquet")
+        return self.read_input(name)
+
+    def read_input(self, name: str) -> DataFrame:
+        """An input table as it was given, whatever jobs have committed here; empty if it wasn't."""
+        if self.inputs:
+            return self.inputs.read_or_empty(name)
+        columns = schemas.stored_columns(name)
+        if not self.root.exists(f"{name}.parquet"):
+            return self.empty(columns)
+        return self.spark.read.schema(schemas.ddl(columns)).parquet(self.root / f"{name}.parquet")
 
     def read_or_empty(self, name: str) -> DataFrame:
         """An input table that may not exist yet."""
@@ -159,7 +168,11 @@ class Warehouse:
             return self.empty(table["columns"])
         base = self.root / f"tables/{name}"
         reader = self.spark.read.schema(schemas.ddl(table["columns"])).option("basePath", base)
-        return reader.parquet(*[f"{base}/{f}" for f in folders]).selectExpr(*table["columns"])
+        rows = reader.parquet(*[f"{base}/{f}" for f in folders]).selectExpr(*table["columns"])
+        if name not in schemas.LATEST_WINS or len(folders) == 1:
+            return rows
+        key, rank = schemas.LATEST_WINS[name]
+        return keep_last(rows, [key], F.struct(rank))
 
 
 class Transaction:
@@ -182,6 +195,12 @@ class Transaction:
             kept = sorted(set(committed) - set(_within(committed, partitions)))
         self._start(name, lambda: self._write(name, frame, kept))
 
+    def replace_where(self, name: str, frame: DataFrame, condition: Column) -> None:
+        """Replace the rows of a small table that meet a condition, and keep its others."""
+        if self.warehouse.holds(name):
+            frame = self.warehouse.read(name).where(~condition).unionByName(frame)
+        self.replace(name, frame)
+
     def append(self, name: str, frame: DataFrame) -> None:
         """Add rows to a committed table, or begin one."""
         self._start(name, lambda: self._write(name, frame, self._committed_folders(name)))
@@ -236,7 +255,7 @@ def partition_of(table: str) -> Column:
 
 
 def partitions_touched(table: str, rows: DataFrame) -> list[object]:
-    """The table's partitions that these rows fall in: dates or buckets, hence few."""
+    """The table's partitions that these rows fall in: dates or names of lists, hence few."""
     return rows.agg(F.collect_set(partition_of(table))).first()[0]
 
 

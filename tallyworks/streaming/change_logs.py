@@ -6,13 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.operators import change_files
+from tallyworks.operators import change_files, overrides
 from tallyworks.plans.corrections import logs
 from tallyworks.plans.corrections.logs import ChangeLog
 from tallyworks.session import materialize
 from tallyworks.sources.warehouse import Transaction, Warehouse, partitions_touched
 from tallyworks.streaming import runner
 
+_MAX_APPENDED_BATCHES = 500
+
 
 def stream_calendar_changes(
     spark: SparkSession,
@@ -56,7 +58,7 @@ def _name(log: ChangeLog) -> str:
 
 
 def _stage(tx: Transaction, files: DataFrame, log: ChangeLog) -> None:
-    """Merge a batch. After the first, only the partitions that its events fall in are rewritten.
+    """Merge a batch. After the first, the work follows the batch's size and not the table's.
 
     Stored rows carry the rank of their last change, so a late file cannot undo a newer one.
     """
@@ -65,8 +67,10 @@ def _stage(tx: Transaction, files: DataFrame, log: ChangeLog) -> None:
     events = change_files.events(checked)
     if not warehouse.report(_name(log)):
         tx.replace(log.table, log.apply(warehouse.read_or_empty(log.table), events))
-    elif touched := partitions_touched(log.table, events):
-        tx.replace(log.table, log.apply(warehouse.read(log.table, touched), events), touched)
+    elif log is logs.CREDIT:
+        _append_overrides(tx, events)
+    elif months := partitions_touched(log.table, events):
+        tx.replace(log.table, log.apply(warehouse.read(log.table, months), events), months)
 
     rejected = change_files.rejected(change_files.verdicts(checked), files)
     if not warehouse.holds(log.quarantine):
@@ -75,3 +79,19 @@ def _stage(tx: Transaction, files: DataFrame, log: ChangeLog) -> None:
     unrecorded = rejected.join(warehouse.read(log.quarantine), "file_id", "left_anti")
     if not unrecorded.isEmpty():
         tx.append(log.quarantine, unrecorded)
+
+
+def _append_overrides(tx: Transaction, events: DataFrame) -> None:
+    """Append the changed rows, which readers merge; compact once they are as many as the rest."""
+    warehouse, table, arrived = tx.warehouse, logs.CREDIT.table, events.count()
+    if not arrived:
+        return
+    batches = len(warehouse.folders(table)) - 1
+    sizes = warehouse.report("appended_overrides") if batches else {}
+    sizes = sizes or {"compacted": warehouse.read(table).count(), "appended": 0}
+    appended = sizes["appended"] + arrived
+    if appended < sizes["compacted"] and batches < _MAX_APPENDED_BATCHES:
+        tx.append(table, overrides.as_rows(events))
+        tx.report("appended_overrides", sizes | {"appended": appended})
+    else:
+        tx.replace(table, overrides.apply_changes(warehouse.read(table), events))

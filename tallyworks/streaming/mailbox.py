@@ -12,9 +12,14 @@ from tallyworks.session import materialize
 from tallyworks.sources.warehouse import Transaction, Warehouse, partitions_touched
 from tallyworks.streaming import runner
 
-# A reply loop is thinned out over this many tasks before its email is looked up in one.
-_SALTS = 32
 _OWNER_WEEK = ["owner_name", "week_start"]
+_THROUGHPUT = {
+    "owner_name": "string",
+    "week_start": "date",
+    "action_count": "bigint",
+    "emails_actioned": "bigint",
+    "last_actioned_at": "timestamp_ntz",
+}
 _LIST_STATE = {
     "list_name": "string",
     "file_name": "string",
@@ -80,36 +85,37 @@ def stream_owner_throughput(
 ) -> DataFrame:
     """Keep each owner's weekly actions and distinct emails current in ``owner_throughput``.
 
-    Streams have no exact distinct count, so every action is counted and, beside it, the first
-    sighting of each email. That state is keyed by email, which spreads a busy owner over all tasks.
+    The emails that were already counted are kept by week in ``actioned_emails``. A batch reads
+    only the weeks that it touches, and nothing is held in memory from one batch to the next.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     actions = runner.read_arrivals(spark, data_dir, "email_actions", files_per_batch).select(
-        mailbox.owner(), mailbox.action_week(), "action_key", "email_key", "actioned_at"
-    )
-    salted = actions.selectExpr(*_OWNER_WEEK, "email_key", f"pmod(hash(action_key), {_SALTS}) salt")
-    first_sightings = salted.dropDuplicates().drop("salt").dropDuplicates()
-    weeks = (
-        union_all([actions, first_sightings])
-        .groupBy(*_OWNER_WEEK)
-        .agg(
-            F.count("actioned_at").alias("action_count"),
-            F.count_if(F.isnull("actioned_at")).alias("emails_actioned"),
-            F.max("actioned_at").alias("last_actioned_at"),
-        )
+        mailbox.owner(), mailbox.action_week(), "email_key", "actioned_at"
     )
-    runner.run(weeks, warehouse, "stream_owner_throughput", _stage_throughput, poll_seconds)
+    runner.run(actions, warehouse, "stream_owner_throughput", _stage_throughput, poll_seconds)
     if not warehouse.holds("owner_throughput"):
-        return warehouse.empty(dict(weeks.dtypes))
+        return warehouse.empty(_THROUGHPUT)
     return warehouse.read("owner_throughput")
 
 
-def _stage_throughput(tx: Transaction, changed: DataFrame) -> None:
-    """Upsert the changed rows, rewriting only their weeks."""
-    if not tx.warehouse.holds("owner_throughput"):
-        tx.replace("owner_throughput", changed)
-        return
-    changed = materialize(changed)
-    weeks = partitions_touched("owner_throughput", changed)
-    others = tx.warehouse.read("owner_throughput", weeks).join(changed, _OWNER_WEEK, "left_anti")
-    tx.replace("owner_throughput", others.unionByName(changed), weeks)
+def _stage_throughput(tx: Transaction, actions: DataFrame) -> None:
+    """Add a batch's actions and new emails to the figures, rewriting only their weeks."""
+    warehouse, sighting = tx.warehouse, [*_OWNER_WEEK, "email_key"]
+    emails = materialize(
+        actions.groupBy(*sighting).agg(
+            F.count("*").alias("action_count"), F.max("actioned_at").alias("last_actioned_at")
+        )
+    )
+    new, earlier, weeks = emails.select(*sighting), [], None
+    if warehouse.holds("actioned_emails"):
+        weeks = partitions_touched("actioned_emails", emails)
+        new = new.join(warehouse.read("actioned_emails", weeks), sighting, "left_anti")
+        new, earlier = materialize(new), [warehouse.read("owner_throughput", weeks)]
+    tx.append("actioned_emails", new)
+    parts = union_all([*earlier, emails, new.selectExpr("*", "1L AS emails_actioned")])
+    figures = parts.groupBy(*_OWNER_WEEK).agg(
+        F.sum("action_count").alias("action_count"),
+        F.sum("emails_actioned").alias("emails_actioned"),
+        F.max("last_actioned_at").alias("last_actioned_at"),
+    )
+    tx.replace("owner_throughput", figures, weeks)

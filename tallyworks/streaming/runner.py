@@ -6,19 +6,32 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.errors import JobError
 from tallyworks.schemas import INPUT_TABLES, ddl
 from tallyworks.sources.warehouse import Transaction, Warehouse
 
+# Left alone, Spark ignores a file that is a week older than the newest that it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_arrivals(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of an input table as they appear, under the table's declared schema."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
+    """The Parquet files of an input table as they appear, under the table's declared schema.
+
+    A table that a job has committed is refused: later commits may replace its rows, which a stream
+    of arrivals cannot express.
+    """
+    source = Warehouse(spark, data_dir)
+    while source.inputs and not source.holds(table):
+        source = source.inputs
+    if source.holds(table):
+        raise JobError(f"{table} was written by a job and cannot be streamed; run the batch job")
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[table])).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern also matches a table that is one file.
-    return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
+    return reader.parquet(source.root / f"{{{table}}}.parquet")
 
 
 def with_earlier(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:

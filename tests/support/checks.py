@@ -8,9 +8,12 @@ from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyworks.schemas import INPUT_TABLES
+from tallyworks.sources.warehouse import Warehouse
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -79,6 +82,24 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: I
     return [row[0] for row in frame.select(function(frame.text)).collect()]
 
 
+def count_scans(monkeypatch: pytest.MonkeyPatch, spark: SparkSession, table: str) -> Accumulator:
+    """From now on, add up the rows that are read from a table, in whichever step or action."""
+    rows_read, read = spark.sparkContext.accumulator(0), Warehouse.read
+
+    def counting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def watched(warehouse: Warehouse, name: str, *more: object) -> DataFrame:
+        frame = read(warehouse, name, *more)
+        is_source = name == table and not warehouse.inputs
+        return frame.mapInArrow(counting, frame.schema) if is_source else frame
+
+    monkeypatch.setattr(Warehouse, "read", watched)
+    return rows_read
+
+
 def failing(*_: object, **__: object) -> None:
     """Stands in for a step that breaks down. The path is made up."""
     raise OSError("disk full at /srv/desk/store")

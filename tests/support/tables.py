@@ -79,6 +79,7 @@ _DEFAULTS: dict[str, Record] = {
     },
     "snapshot_rows": {"modified_at": NOON},
     "raw_files": {"folder": "drop", "modified_at": NOON},
+    "upload_files": {"folder": "upload", "modified_at": NOON},
 }
 
 ROSTER = [
