@@ -47,8 +47,20 @@ def slices(extractions: DataFrame) -> DataFrame:
     return extractions.select("extraction_date", work_type, "week_start", "week_end")
 
 
-def invoice_entries(invoices: DataFrame) -> DataFrame:
-    """One entry per invoice of a known work type."""
+def condense(invoices: DataFrame, *also: str) -> DataFrame:
+    """One row, with its number of ``copies``, for all invoices that no cube can tell apart.
+
+    The functions here take the result in place of the invoices, so one scan can serve them all.
+    """
+    alike = ["is_csv", "entry_date", "team_member", "country", "document_type", "is_reversal"]
+    return invoices.groupBy("extraction_date", "week_start", "week_end", *alike, *also).agg(
+        F.count("*").alias("copies")
+    )
+
+
+def invoice_entries(invoices: DataFrame, *also: str) -> DataFrame:
+    """One entry per invoice, or row of condensed invoices, of a known work type."""
+    credit = F.col("copies") if "copies" in invoices.columns else F.lit(1).cast("bigint")
     return invoices.where(F.col("is_csv").between(0, len(WORK_TYPES) - 1)).select(
         "extraction_date",
         F.get(F.lit(list(WORK_TYPES)), "is_csv").alias("work_type"),
@@ -56,10 +68,11 @@ def invoice_entries(invoices: DataFrame) -> DataFrame:
         "team_member",
         or_default("country", OTHER_COUNTRY).alias("country"),
         "document_type",
-        F.lit(1).cast("bigint").alias("credit"),
+        credit.alias("credit"),
         F.lit(True).alias("is_invoice"),
         (F.col("is_reversal") != 0).alias("is_reversal"),
         F.col("document_type").isin(*CREDIT_NOTE_TYPES).alias("is_credit_note"),
+        *also,
     )
 
 
@@ -131,14 +144,42 @@ def extraction_totals(entries: DataFrame, members: DataFrame, extractions: DataF
 
 def _totals(entries: DataFrame, grid: DataFrame, figures: dict[str, Column]) -> DataFrame:
     figures = figures | {
-        "reversal_count": F.count_if("is_reversal"),
-        "credit_note_count": F.count_if("is_credit_note"),
+        "reversal_count": F.expr("sum(credit) FILTER (WHERE is_reversal)"),
+        "credit_note_count": F.expr("sum(credit) FILTER (WHERE is_credit_note)"),
     }
     keys = [key for key in (*SLICE, "team_member") if key in grid.columns]
     totals = entries.groupBy(*keys).agg(*[value.alias(name) for name, value in figures.items()])
     return grid.join(totals, keys, "left").fillna(0, list(figures))
 
 
+def bridge(
+    held: DataFrame, moves: DataFrame, team_members: DataFrame, slices: DataFrame
+) -> DataFrame:
+    """How every member's total in every slice comes about.
+
+    ``held`` are the invoices' entries after reassignment, each with its ``holder_before``.
+    """
+    changed = "if(team_member <=> holder_before, 0, credit)"
+    from_invoices = (
+        "holder_before, 'held_before', credit, "
+        f"team_member, 'reassigned_in', {changed}, holder_before, 'reassigned_out', {changed}"
+    )
+    from_moves = "to_member, 'credit_in', moved_weekly, from_member, 'credit_out', moved_weekly"
+    postings = union_all(
+        frame.selectExpr(*SLICE, f"stack({count}, {values}) AS (team_member, figure, credit)")
+        for frame, count, values in ((held, 3, from_invoices), (moves, 2, from_moves))
+    )
+    figures = ["held_before", "reassigned_in", "reassigned_out", "credit_in", "credit_out"]
+    sums = [F.expr(f"sum(credit) FILTER (WHERE figure = '{name}') AS {name}") for name in figures]
+    keys, total = [*SLICE, "team_member"], "{} + {} - {} + {} - {}".format(*figures)
+    return (
+        for_each_period(team_members.select("team_member"), slices.select(*SLICE))
+        .join(postings.groupBy(*keys).agg(*sums), keys, "left")
+        .fillna(0, figures)
+        .withColumn("total", F.expr(total))
+    )
+
+
 def tiered(slices: DataFrame, core_slices: int = CORE_SLICES) -> DataFrame:
     """Add ``tier``: 'core' for each work type's most recent slices, 'history' for the rest."""
     recency = F.row_number().over(

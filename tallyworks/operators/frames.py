@@ -111,13 +111,8 @@ def largest_group(frame: DataFrame, keys: Sequence[str]) -> int:
     return frame.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
 
-def fixed_point(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``step`` until it returns the rows that it was given. Every result is checkpointed."""
-    current = start
-    while True:
-        following = materialize(step(current))
-        signed = [current.withColumn("_sign", F.lit(-1)), following.withColumn("_sign", F.lit(1))]
-        balance = union_all(signed).groupBy(*following.columns).agg(F.sum("_sign").alias("_sign"))
-        if balance.where("_sign != 0").isEmpty():
-            return following
-        current = following
+def differences(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows that the two frames don't hold equally often."""
+    signed = [one.withColumn("_sign", F.lit(-1)), other.withColumn("_sign", F.lit(1))]
+    balance = union_all(signed).groupBy(*one.columns).agg(F.sum("_sign").alias("_sign"))
+    return balance.where("_sign != 0").drop("_sign")

@@ -2,18 +2,21 @@
 
 Rules affect each other only within a week and company, where each sees the work of those before
 it. Such a group can be huge, so its invoices are cut into consecutive *blocks* of bounded size,
-and every block runs the group's rules by itself.
+and every block runs the rules that can concern it by itself.
 
 All that a block needs from the others is its *allowance*: how much of each cap the blocks before
-it leave over. Allowances are found by letting the blocks report what they take, and repeating until
-nothing changes. Every pass settles at least one more block, and in practice a few settle all, with
-exactly the result of applying the rules to the whole group. A group of one block skips this.
+it leave over. Allowances are found by letting the blocks report what they take, and running those
+again in which a new allowance would change that. Every pass settles at least one more block, and in
+practice a few settle all, with exactly the result of applying the rules to the whole group. A block
+never hears of a rule whose cap is used up before it, or whose supplier it lacks.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count, pairwise
+from operator import attrgetter
 from typing import Any
 
 import numpy as np
@@ -23,9 +26,9 @@ from pyspark.sql import functions as F
 from tallyworks.domain import ENVOY
 from tallyworks.functions.numbers import sum_or_zero, whole_quotient
 from tallyworks.operators import sheets
-from tallyworks.operators.frames import fixed_point, largest_group, number_rows, union_all
+from tallyworks.operators.frames import largest_group, number_rows, union_all
 from tallyworks.operators.lookups import join_lookup
-from tallyworks.operators.rowwise import RowFunction, fold_groups
+from tallyworks.operators.rowwise import RowFunction, fold_columns
 from tallyworks.session import materialize
 
 BLOCK_ROWS = 100_000
@@ -34,7 +37,16 @@ INVOICE = ["extraction_date", "invoice_id"]
 _GROUP = ["week_start", "company_code"]
 _QUEUE = ["entry_date", "invoice_id", "extraction_date"]
 _OWNERS = ["team_member", "original_team_member"]
+_BLOCK = [*_GROUP, "block"]
+_RULE = ["row_no", "days", "supplier_number", "from_member", "to_member", "allowance"]
 _NO_RULE = -1
+_NO_CAP = np.iinfo(np.int64).max
+_FIRST_LOOK = 256
+_NONE = np.empty(0, np.intp)
+_COUNTS = """
+    week_start date, company_code string, block bigint, row_no bigint, allowance bigint,
+    rows_updated bigint, rows_moved bigint, rows_kept bigint
+"""
 _TAKEN = """
     extraction_date date, invoice_id bigint, team_member string, original_team_member string,
     last_rule bigint
@@ -82,19 +94,14 @@ def _itself_and_any(column: str) -> Column:
 
 def take_invoices(invoices: DataFrame, rules: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The invoices that the valid ``rules`` take, with their final owners and last rule."""
-    conditions = _conditions(rules)
-    candidates = _candidates(invoices, rules).select(
-        *_GROUP, *INVOICE, "entry_date", "supplier_number", *_OWNERS
-    )
-    if largest_group(candidates, _GROUP) <= block_rows:
-        blocks = candidates.withColumn("block", F.lit(0))
-        allowed = conditions.withColumns({"block": F.lit(0), "allowance": F.col("invoice_cap")})
-    else:
-        queued = number_rows(candidates, _QUEUE, "place", within=_GROUP)
-        block = whole_quotient(F.col("place") - 1, block_rows)
-        blocks = queued.withColumn("block", block).drop("place")
-        allowed = _settle_allowances(blocks, conditions)
-    return _fold(blocks, allowed, _taken_in_block, _TAKEN)
+    return _fold(*_blocks_and_offers(invoices, rules, block_rows), _taken_in_block, _TAKEN)
+
+
+def rule_effects(invoices: DataFrame, rules: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Per valid rule: the invoices that it takes, that change hands, and that no later one takes."""
+    counts = _fold(*_blocks_and_offers(invoices, rules, block_rows), _counts_in_block, _COUNTS)
+    sums = [sum_or_zero(name).alias(name) for name in ("rows_updated", "rows_moved", "rows_kept")]
+    return union_all([rules.select("row_no"), counts]).groupBy("row_no").agg(*sums)
 
 
 def with_new_owners(invoices: DataFrame, taken: DataFrame) -> DataFrame:
@@ -144,38 +151,91 @@ def _in_groups_of(rules: DataFrame, rows: DataFrame) -> DataFrame:
     return join_lookup(rows, rules.select(*_GROUP).distinct(), _GROUP, "left_semi")
 
 
-def _settle_allowances(blocks: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Each rule once per block of its group, with the part of its cap that is left for it."""
-    last_blocks = blocks.groupBy(*_GROUP).agg(F.max("block").alias("last_block"))
-    cap, block = F.col("invoice_cap"), F.col("block")
-    guessed = materialize(
-        join_lookup(conditions, last_blocks, _GROUP)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), "last_block")))
-        .withColumn("allowance", F.when(block == 0, cap).when(cap.isNotNull(), 0))
+def _blocks_and_offers(
+    invoices: DataFrame, rules: DataFrame, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The candidates by block, and the *offers*: each rule with its allowance in a block."""
+    conditions = _conditions(rules).withColumn("cap", F.ifnull("invoice_cap", F.lit(_NO_CAP)))
+    candidates = _candidates(invoices, rules).select(
+        *_GROUP, *INVOICE, "entry_date", "supplier_number", *_OWNERS
+    )
+    if largest_group(candidates, _GROUP) <= block_rows:
+        offers = conditions.selectExpr("*", "0L AS block", "cap AS allowance")
+        return candidates.selectExpr("*", "0L AS block"), offers
+    queued = number_rows(candidates, _QUEUE, "place", within=_GROUP)
+    block = whole_quotient(F.col("place") - 1, block_rows)
+    blocks = materialize(queued.withColumn("block", block).drop("place"))
+    return blocks, _settled_offers(blocks, _with_homes(conditions, blocks))
+
+
+def _with_homes(conditions: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add ``homes``: the blocks of a rule's group, but only those with its supplier if it has one."""
+    held = blocks.withColumn("wanted", F.explode(_itself_and_any("supplier_number")))
+    homes = held.select(*_BLOCK, "wanted").distinct().groupBy(*_GROUP, "wanted")
+    homes = materialize(homes.agg(F.collect_list("block").alias("homes")))
+    wanting = conditions.withColumn("wanted", F.ifnull("supplier_number", F.lit("")))
+    return join_lookup(wanting, homes, [*_GROUP, "wanted"]).drop("wanted")
+
+
+def _settled_offers(blocks: DataFrame, rules: DataFrame) -> DataFrame:
+    """Offers whose allowances agree with what the blocks take under them."""
+    is_capped = F.col("cap") < _NO_CAP
+    shared = rules.where(is_capped & (F.size("homes") > 1))
+    # At first, a cap is offered whole to the first block that could use it.
+    first_homes = F.when(is_capped, F.array(F.array_min("homes"))).otherwise(F.col("homes"))
+    offers = rules.withColumn("block", F.explode(first_homes)).withColumn("allowance", F.col("cap"))
+    fixed = offers.where(~is_capped | (F.size("homes") == 1))
+    stale = materialize(shared.select(*_GROUP, F.array_min("homes").alias("block")).distinct())
+    counts = None
+    while not stale.isEmpty():
+        inputs = (join_lookup(rows, stale, _BLOCK, "left_semi") for rows in (blocks, offers))
+        fresh = _fold(*inputs, _counts_in_block, _COUNTS).where(F.col("allowance") < _NO_CAP)
+        kept = [] if counts is None else [join_lookup(counts, stale, _BLOCK, "left_anti")]
+        counts = materialize(union_all([*kept, fresh]))
+        left_over = materialize(_left_over(shared, counts))
+        offers = union_all([fixed, left_over])
+        stale = materialize(_stale_blocks(offers.where(is_capped), counts))
+    return offers
+
+
+def _left_over(rules: DataFrame, counts: DataFrame) -> DataFrame:
+    """Offers of what the earlier blocks leave of each cap, as far as the block that uses it up."""
+    in_order = Window.partitionBy("row_no").orderBy("block")
+    takes = counts.select("row_no", "block", "rows_updated")
+    used_up = (
+        takes.join(rules.select("row_no", "cap"), "row_no")
+        .withColumn("so_far", F.sum("rows_updated").over(in_order))
+        .groupBy("row_no")
+        .agg(F.expr("min(block) FILTER (WHERE so_far >= cap) AS used_up_in"))
+    )
+    reached = F.expr("filter(homes, home -> used_up_in IS NULL OR home <= used_up_in)")
+    before = F.sum("rows_updated").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        rules.join(used_up, "row_no", "left")
+        .withColumn("block", F.explode(reached))
+        .drop("homes", "used_up_in")
+        .join(takes, ["row_no", "block"], "left")
+        .withColumn("allowance", F.col("cap") - F.zeroifnull(before))
+        .drop("rows_updated")
     )
-    is_shared = cap.isNotNull() & (F.col("last_block") > 0)
-    shared, fixed = guessed.where(is_shared), guessed.where(~is_shared)
-    open_blocks, uncapped = materialize(_in_groups_of(shared, blocks)), _in_groups_of(shared, fixed)
-    before = Window.partitionBy("row_no").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    left_over = F.greatest(cap - F.zeroifnull(F.sum("taken").over(before)), F.lit(0))
 
-    def recount(current: DataFrame) -> DataFrame:
-        schema = "row_no bigint, block bigint, taken bigint"
-        counted = _fold(open_blocks, union_all([current, uncapped]), _counts_in_block, schema)
-        joined = shared.join(counted, ["row_no", "block"], "left")
-        return joined.withColumn("allowance", left_over).drop("taken")
 
-    return union_all([fixed, fixed_point(shared, recount)])
+def _stale_blocks(offers: DataFrame, counts: DataFrame) -> DataFrame:
+    """The blocks that took more than they may now, or that were held back and may now take more."""
+    offer = [*_BLOCK, "row_no"]
+    compared = offers.selectExpr(*offer, "allowance AS offered").join(counts, offer, "full").fillna(0)
+    is_stale = "offered < rows_updated OR (rows_updated = allowance AND offered > allowance)"
+    return compared.where(is_stale).select(*_BLOCK).distinct()
 
 
-def _fold(blocks: DataFrame, rules: DataFrame, fold: RowFunction, schema: str) -> DataFrame:
+def _fold(blocks: DataFrame, offers: DataFrame, fold: RowFunction, schema: str) -> DataFrame:
     """Stream each block's invoices, then its rules, both in order, through ``fold``."""
     rule_days = F.aggregate("weekdays", F.lit(0), lambda bits, day: bits + _day_bit(day))
-    # A cap is mostly used up early, and the blocks after that need not hear of its rule.
-    active = rules.where("allowance IS NULL OR allowance > 0").withColumn("days", rule_days)
+    rules = offers.withColumn("days", rule_days).drop("weekdays", "invoice_cap", "cap", "homes")
     invoices = blocks.withColumn("days", _day_bit(F.weekday("entry_date")))
-    rows = union_all([invoices, active.drop("weekdays", "invoice_cap", "last_block")])
-    return fold_groups(rows, [*_GROUP, "block"], ["row_no", *_QUEUE], fold, schema)
+    blanks = {"row_no": _NO_RULE, "allowance": 0, "invoice_id": 0, "days": 0}
+    rows = union_all([invoices, rules]).fillna(blanks)
+    return fold_columns(rows, _BLOCK, ["row_no", *_QUEUE], fold, schema)
 
 
 def _day_bit(weekday: Column) -> Column:
@@ -183,64 +243,99 @@ def _day_bit(weekday: Column) -> Column:
 
 
 class _Block:
-    """A block's invoices as arrays, with every name replaced by a number; 0 stands for null."""
+    """A block's invoices as arrays, with every name replaced by a number; 0 stands for null.
 
-    def __init__(self, invoices: list[Any]) -> None:
+    Positions are indexed by supplier and by member, and a capped rule stops looking once it has
+    enough. So a rule costs about as much as it takes, not as much as the block holds.
+    """
+
+    def __init__(self, invoices: Any) -> None:
         self._invoices = invoices
-        self._numbers: dict[str | None, int] = {None: 0}
-        self._days = np.array([invoice.days for invoice in invoices], np.int8)
+        self._numbers: dict[str | None, int] = defaultdict(count(1).__next__, {None: 0})
         self._supplier, self._member, self._original = (
-            np.array([self._number(getattr(invoice, name)) for invoice in invoices], np.int32)
+            np.fromiter(map(self._numbers.__getitem__, getattr(invoices, name)), np.int32)
             for name in ("supplier_number", *_OWNERS)
         )
-        self._last_rule = np.full(len(invoices), _NO_RULE)
-
-    def _number(self, name: str | None) -> int:
-        return self._numbers.setdefault(name, len(self._numbers))
-
-    def apply(self, rule: Any) -> int:
-        """Let a rule take its matches up to its allowance, and tell how many those are."""
-        taken = (self._days & rule.days) != 0
-        if rule.supplier_number is not None:
-            taken &= self._supplier == self._number(rule.supplier_number)
-        if rule.from_member is not None:
-            taken &= self._member == self._number(rule.from_member)
-        count = np.count_nonzero(taken)
-        if rule.allowance is not None and count > rule.allowance:
-            count = rule.allowance
-            taken[taken.nonzero()[0][count] :] = False
-        if count:
-            np.copyto(self._original, self._member, where=taken & (self._original == 0))
-            np.copyto(self._member, self._number(rule.to_member), where=taken)
-            np.copyto(self._last_rule, rule.row_no, where=taken)
-        return count
+        self._all = np.arange(len(self._member))
+        self.last_rule = np.full(len(self._member), _NO_RULE)
+        # A member's positions may include some that they have given away since.
+        self._of_supplier, self._of_member = _positions(self._supplier), _positions(self._member)
+
+    def apply(
+        self, row_no: int, days: int, supplier: str, giver: str, receiver: str, allowance: int
+    ) -> tuple[int, int]:
+        """Let a rule take its matches up to its allowance; tell how many, and how many moved."""
+        supplier, giver, receiver = (self._numbers[name] for name in (supplier, giver, receiver))
+        taken = self._matches(days, supplier, giver, allowance)
+        holders, originals = self._member[taken], self._original[taken]
+        self._original[taken] = np.where(originals == 0, holders, originals)
+        self._member[taken], self.last_rule[taken] = receiver, row_no
+        moved = taken[holders != receiver]
+        if len(moved):
+            held = self._of_member.get(receiver, _NONE)
+            # Whoever holds a good part of the block is found as quickly by going through it.
+            is_dense = len(held) + len(moved) > len(self._all) // 32
+            self._of_member[receiver] = self._all if is_dense else np.union1d(held, moved)
+        return len(taken), len(moved)
 
     def taken(self) -> Iterator[tuple]:
         """The invoices that some rule took, as they are now."""
-        names = list(self._numbers)
-        states = np.column_stack([self._member, self._original, self._last_rule]).tolist()
-        for row, (member, original, last_rule) in zip(self._invoices, states, strict=True):
-            if last_rule != _NO_RULE:
-                yield row.extraction_date, row.invoice_id, names[member], names[original], last_rule
-
-
-def _split(rows: Iterator[Any]) -> tuple[_Block, Iterator[Any]]:
-    """Read a block's invoices, and leave its rules to be streamed."""
-    invoices = []
-    for row in rows:
-        if row.row_no is not None:
-            return _Block(invoices), chain([row], rows)
-        invoices.append(row)
-    return _Block(invoices), rows
-
-
-def _counts_in_block(rows: Iterator[Any]) -> Iterator[tuple]:
-    block, rules = _split(rows)
-    return ((rule.row_no, rule.block, block.apply(rule)) for rule in rules)
-
-
-def _taken_in_block(rows: Iterator[Any]) -> Iterator[tuple]:
-    block, rules = _split(rows)
+        names = np.array(list(self._numbers), object)
+        identity = [getattr(self._invoices, name) for name in INVOICE]
+        columns = [*identity, names[self._member], names[self._original], self.last_rule]
+        return zip(*(c[self.last_rule != _NO_RULE].tolist() for c in columns), strict=True)
+
+    def _matches(self, days: int, supplier: int, giver: int, allowance: int) -> np.ndarray:
+        of_giver = self._of_member.get(giver, _NONE) if giver else self._all
+        of_supplier = self._of_supplier.get(supplier, _NONE) if supplier else self._all
+        candidates = min(of_giver, of_supplier, key=len)
+        reach = min(allowance, len(candidates)) + _FIRST_LOOK
+        while True:
+            seen = candidates[:reach]
+            held = seen[self._member[seen] == giver] if giver else seen
+            fits = self._invoices.days[held] & days != 0
+            found = held[fits & (self._supplier[held] == supplier) if supplier else fits]
+            if len(found) >= allowance or reach >= len(candidates):
+                break
+            reach *= 4
+        if giver and candidates is of_giver and 8 * len(seen) > len(candidates):
+            self._of_member[giver] = np.append(held, candidates[reach:])
+        return found[:allowance]
+
+
+def _positions(numbers: np.ndarray) -> dict[int, np.ndarray]:
+    """The ascending positions at which each number occurs."""
+    order = np.argsort(numbers, kind="stable")
+    bounds = np.append(0, np.bincount(numbers).cumsum()).tolist()
+    return {n: order[start:end] for n, (start, end) in enumerate(pairwise(bounds)) if start < end}
+
+
+def _split(stretches: Iterator[Any]) -> tuple[_Block, Iterator[tuple]]:
+    """Read a block's invoices, and leave its rules to be streamed, each behind the block's key."""
+    read = []
+    for stretch in stretches:
+        read.append(stretch)
+        if stretch.row_no[-1] != _NO_RULE:
+            break
+    columns = [np.concatenate(parts) for parts in zip(*read, strict=True)]
+    size = np.count_nonzero(stretch._make(columns).row_no == _NO_RULE)
+    invoices, first_rules = (stretch._make(c[at] for c in columns) for at in np.s_[:size, size:])
+    wanted = attrgetter(*_BLOCK, *_RULE)
+    rules = (zip(*(c.tolist() for c in wanted(each))) for each in chain([first_rules], stretches))
+    return _Block(invoices), chain.from_iterable(rules)
+
+
+def _counts_in_block(stretches: Iterator[Any]) -> Iterator[tuple]:
+    """What each rule takes at its turn; then, without an allowance, what each one keeps."""
+    block, rules = _split(stretches)
+    for week, company, number, *rule in rules:
+        yield week, company, number, rule[0], rule[-1], *block.apply(*rule), 0
+    for row_no, kept in Counter(block.last_rule[block.last_rule != _NO_RULE].tolist()).items():
+        yield None, None, None, row_no, None, 0, 0, kept
+
+
+def _taken_in_block(stretches: Iterator[Any]) -> Iterator[tuple]:
+    block, rules = _split(stretches)
     for rule in rules:
-        block.apply(rule)
+        block.apply(*rule[len(_BLOCK) :])
     return block.taken()

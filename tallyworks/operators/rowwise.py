@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby
-from operator import attrgetter
+from itertools import batched, chain, groupby, pairwise
+from operator import attrgetter, itemgetter
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -30,17 +31,13 @@ _OUTPUT_BATCH_ROWS = 10_000
 
 def map_rows(frame: DataFrame, function: RowFunction, schema: str) -> DataFrame:
     """Pass each partition's rows, as named tuples, through a function that yields tuples."""
-    output = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(output)
     names = frame.columns
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple]:
         row = namedtuple("Row", names)
-        rows = chain.from_iterable(map(row, *map(_values, batch.columns)) for batch in batches)
-        for chunk in batched(function(rows), _OUTPUT_BATCH_ROWS):
-            yield pa.record_batch(list(zip(*chunk, strict=True)), schema=arrow_schema)
+        return function(chain.from_iterable(map(row, *map(_values, b.columns)) for b in batches))
 
-    return frame.mapInArrow(run, output)
+    return _map_batches(frame, run, schema)
 
 
 def flat_map(frame: DataFrame, expand: Callable[[Any], Iterable[tuple]], schema: str) -> DataFrame:
@@ -60,8 +57,52 @@ def fold_groups(
     return map_rows(frame.repartition(*keys).sortWithinPartitions(*keys, *order), fold_each, schema)
 
 
+def fold_columns(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], fold: RowFunction, schema: str
+) -> DataFrame:
+    """Like ``fold_groups``, but a group comes as stretches: named tuples of NumPy columns.
+
+    Only text and date columns may hold nulls, and the keys none.
+    """
+    names = frame.columns
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, Any]]:
+        stretch = namedtuple("Stretch", names)
+        for batch in batches:
+            columns = stretch(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+            key_columns = [getattr(columns, key) for key in keys]
+            changes = np.logical_or.reduce([values[1:] != values[:-1] for values in key_columns])
+            for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+                key = [values[start] for values in key_columns]
+                yield key, stretch(*(values[start:end] for values in columns))
+
+    def fold_each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, group in groupby(stretches(batches), itemgetter(0)):
+            yield from fold(map(itemgetter(1), group))
+
+    ordered = frame.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return _map_batches(ordered, fold_each, schema)
+
+
+def _map_batches(frame: DataFrame, function: RowFunction, schema: str) -> DataFrame:
+    output = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(output)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(function(batches), _OUTPUT_BATCH_ROWS):
+            yield pa.record_batch(list(zip(*chunk, strict=True)), schema=arrow_schema)
+
+    return frame.mapInArrow(run, output)
+
+
 def _values(column: pa.Array) -> list:
+    """Python values, with tuples for structs and an empty list for a null array."""
+    if pa.types.is_list(column.type):
+        items = _values(column.values)
+        return [items[start:end] for start, end in pairwise(_values(column.offsets))]
+    if pa.types.is_struct(column.type):
+        return list(zip(*map(_values, column.flatten()), strict=True))
     # Going through NumPy is many times faster, but would turn integers beside a null into floats.
-    if pa.types.is_nested(column.type) or (column.null_count and pa.types.is_integer(column.type)):
+    if column.null_count and pa.types.is_integer(column.type):
         return column.to_pylist()
     return column.to_numpy(zero_copy_only=False).tolist()

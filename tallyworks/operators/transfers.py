@@ -1,13 +1,17 @@
 """Credit transfers: move counted credit between members, override by override.
 
-What an override may take depends on those before it, so they are folded in order. The fold never
-sees invoices, only the daily counts that its overrides draw on.
-
-A slice with many overrides is split into *shards*, each a range of giving members. A member's
-balance depends on other shards only through what they receive, so the shards are folded side by
-side, exchange their receipts, and are folded again until nothing changes. That fixed point is
-exactly the result of going through the slice in order. Overrides are ordered by date and giver, so
-a chain, however long, meets each shard at most once per date, which bounds the number of passes.
+What an override may take depends on those before it. No step here sees invoices, only the daily
+counts that overrides draw on, as one array of *balances* per giver and slice.
+
+Most overrides are *lone*: the only one of their giver in the slice, with nothing received before.
+They depend on the balances alone and are settled by a Spark expression.
+
+The others are folded in order. A slice with many is split into *shards*, each a range of givers. A
+giver's balance depends on other shards only through what they receive. So the shards are folded
+side by side and exchange their receipts, and those whose receipts changed are folded again, until
+none has. That fixed point is exactly the result of going through the slice in order. Overrides are
+ordered by date and giver, so a chain, however long, meets each shard at most once per date, which
+bounds the number of passes.
 """
 
 from __future__ import annotations
@@ -15,18 +19,20 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from datetime import date
+from functools import partial
 from operator import attrgetter
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.domain import ENVOY, ENVOY_TYPE, WORK_TYPES
 from tallyworks.functions.numbers import whole_quotient
 from tallyworks.functions.text import first_verdict, or_default
-from tallyworks.operators.cubes import SLICE, add_up, by_measure
-from tallyworks.operators.frames import fixed_point, largest_group, number_rows, union_all
-from tallyworks.operators.lookups import flag_known, join_lookup
+from tallyworks.functions.values import built_once, let
+from tallyworks.operators.cubes import SLICE
+from tallyworks.operators.frames import differences, largest_group, number_rows, union_all
+from tallyworks.operators.lookups import flag_known, join_large, join_lookup
 from tallyworks.operators.rowwise import fold_groups
 from tallyworks.session import materialize
 
@@ -35,10 +41,14 @@ SHARD_OVERRIDES = 50_000
 _WEEK = ["week_start", "work_type"]
 _NAMED = ["country", "document_type"]
 _ORDER = ["credit_date", "from_member", "to_member", "override_id"]
-_MOVES = """
+_GIVER = [*SLICE, "from_member"]
+_SHARD = [*SLICE, "shard"]
+_REQUEST = [*SLICE, *_ORDER, *_NAMED]
+_TAKES = "array<struct<entry_date: date, credit: bigint>>"
+_MOVES = f"""
     extraction_date date, work_type string, credit_date date, from_member string, to_member string,
     override_id string, country string, document_type string, shard bigint, to_shard bigint,
-    moved_daily bigint, moved_weekly bigint, takes array<struct<entry_date: date, credit: bigint>>
+    takes {_TAKES}
 """
 
 
@@ -55,14 +65,27 @@ def settle(
     """
     live = _live(overrides)
     weeks = F.broadcast(slices.select("extraction_date", *_WEEK))
-    requests = _requests(live, weeks, team_members)
-    ledger = union_all([_balances(entries, weeks, live), requests])
-    if largest_group(live, _WEEK) <= shard_overrides:
-        return _fold(ledger.selectExpr("*", "0 AS shard", "0 AS to_shard"))
-
-    ledger = materialize(_with_shards(ledger, requests, shard_overrides))
-    first_pass = materialize(_fold(ledger))
-    return fixed_point(first_pass, lambda moves: _fold(union_all([ledger, _receipts(moves)])))
+    requests = materialize(_requests(live, weeks, team_members))
+    givers = materialize(_givers(requests).join(_balances(entries, requests), _GIVER, "left"))
+    lone = givers.where("is_lone").select(*SLICE, "first.*", "balances")
+    lone = lone.select(*_REQUEST, _lone_takes().alias("takes"))
+
+    chained = givers.where("NOT is_lone")
+    # Having no credit date, a giver's balances sort before everything else.
+    opening = chained.selectExpr(*_GIVER, "balances", "'balances' AS kind")
+    is_split = largest_group(requests, SLICE) > shard_overrides
+    shards = chained.selectExpr(*_GIVER, "0L AS shard")
+    if is_split:
+        shards = _shards(join_large(requests, shards, _GIVER, "left_semi"), shard_overrides)
+    ledger = _ledger(union_all([opening, requests]), lone, shards)
+    folded = _fold_until_settled(materialize(ledger)) if is_split else _fold(ledger)
+
+    moved = "aggregate({}, 0L, (total, take) -> total + take.credit)"
+    return union_all([lone, folded.select(lone.columns)]).selectExpr(
+        "*",
+        moved.format("filter(takes, take -> take.entry_date IS NOT NULL)") + " AS moved_daily",
+        moved.format("takes") + " AS moved_weekly",
+    )
 
 
 def move_entries(moves: DataFrame) -> DataFrame:
@@ -97,22 +120,75 @@ def _live(overrides: DataFrame) -> DataFrame:
     )
 
 
-def _balances(entries: DataFrame, weeks: DataFrame, live: DataFrame) -> DataFrame:
-    """The daily counts that overrides may draw on. Having no credit date, they sort first."""
+def _givers(requests: DataFrame) -> DataFrame:
+    """Everyone who gives in a slice, with their ``first`` request and whether it ``is_lone``."""
+    sides = requests.selectExpr(
+        *SLICE,
+        f"struct({', '.join([*_ORDER, *_NAMED])}, credit) AS request",
+        "stack(2, from_member, true, to_member, false) AS (member, gives)",
+    )
+    roles = sides.groupBy(*SLICE, F.col("member").alias("from_member")).agg(
+        F.count_if("gives").alias("gifts"),
+        F.expr("min(request) FILTER (WHERE gives) AS first"),
+        F.min("request").alias("earliest"),
+    )
+    return roles.where("gifts > 0").selectExpr(
+        *_GIVER, "first", "gifts = 1 AND first = earliest AS is_lone"
+    )
+
+
+def _balances(entries: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each giver's credit per day, country and type; labels that they never name are merged."""
     # A giver mostly names one label or none, so the range of their labels is a tight filter.
     named = [f"{edge}(nullif({c}, '')) AS {edge}_{c}" for c in _NAMED for edge in ("min", "max")]
     drawn_on = [f"if({c} >= min_{c} AND {c} <= max_{c}, {c}, NULL) AS {c}" for c in _NAMED]
-    giver = [*_WEEK, "team_member"]
-    by_giver = live.withColumnRenamed("from_member", "team_member").groupBy(*giver)
-    held = join_lookup(entries.join(weeks, SLICE), by_giver.agg(*map(F.expr, named)), giver)
-    relevant = held.selectExpr(*SLICE, "entry_date", "team_member", "credit", *drawn_on)
+    labels = requests.groupBy(*_GIVER).agg(*map(F.expr, named))
     return (
-        add_up(by_measure(relevant, ["total", *_NAMED]), "entry_date")
-        .withColumnsRenamed({"team_member": "from_member", "doc_count": "credit"})
-        .withColumn("kind", F.lit("balance"))
+        join_lookup(entries.withColumnRenamed("team_member", "from_member"), labels, _GIVER)
+        .groupBy(*_GIVER, "entry_date", *map(F.expr, drawn_on))
+        .agg(F.sum("credit").alias("credit"))
+        .groupBy(*_GIVER)
+        .agg(F.collect_list(F.struct("entry_date", *_NAMED, "credit")).alias("balances"))
     )
 
 
+@built_once
+def _lone_takes() -> Column:
+    """What ``_takes`` gives for a request that draws on untouched ``balances``."""
+    balances, start = F.ifnull(F.col("balances"), F.array()), F.col("credit_date")
+
+    def available(cells: Column) -> Column:
+        def add(name: str, total: Column, cell: Column) -> Column:
+            counts = (F.col(name) == "") | (cell[name] == F.col(name))
+            return total + F.when(counts, cell["credit"]).otherwise(0)
+
+        return F.least(*[F.aggregate(cells, F.expr("0L"), partial(add, name)) for name in _NAMED])
+
+    def visit(day: Column) -> Column:
+        on_day = available(F.filter(balances, lambda cell: cell["entry_date"] == day))
+        turn = F.struct((day < start).alias("is_earlier"), F.abs(F.date_diff(day, start)))
+        return F.struct(turn.alias("turn"), day.alias("entry_date"), on_day.alias("credit"))
+
+    def take(day: Column, credit: Column) -> Column:
+        return F.array(F.struct(day, credit)).cast(_TAKES)
+
+    def spread(wanted: Column) -> Column:
+        def draw(takes: Column, day: Column) -> Column:
+            remaining = F.aggregate(takes, wanted, lambda rest, taken: rest - taken["credit"])
+            credit = F.least(remaining, day["credit"])
+            more = F.concat(takes, take(day["entry_date"], credit))
+            return F.when(credit > 0, more).otherwise(takes)
+
+        def or_weekly(takes: Column) -> Column:
+            weekly = take(F.lit(None), wanted)
+            return F.when((F.size(takes) == 0) & (wanted > 0), weekly).otherwise(takes)
+
+        days = F.sort_array(F.transform(F.array_distinct(balances["entry_date"]), visit))
+        return F.aggregate(days, F.array().cast(_TAKES), draw, or_weekly)
+
+    return let(F.least("credit", available(balances)), spread)
+
+
 def _with_roster_check(live: DataFrame, team_members: DataFrame) -> DataFrame:
     return (
         live.transform(flag_known, "from_member", team_members, "from_known")
@@ -124,36 +200,59 @@ def _with_roster_check(live: DataFrame, team_members: DataFrame) -> DataFrame:
 def _requests(live: DataFrame, weeks: DataFrame, team_members: DataFrame) -> DataFrame:
     matched = _with_roster_check(live, team_members).join(weeks, _WEEK)
     asked = "if(both_known, credit_count, 0) AS credit"
-    return matched.selectExpr(*SLICE, *_ORDER, *_NAMED, asked, "'request' AS kind")
+    return matched.selectExpr(*_REQUEST, asked, "'request' AS kind").fillna("", _NAMED)
 
 
-def _with_shards(ledger: DataFrame, requests: DataFrame, size: int) -> DataFrame:
-    """Add the giver's ``shard``, and the receiver's ``to_shard``: null if they never give."""
+def _shards(requests: DataFrame, size: int) -> DataFrame:
+    """Each giver's ``shard``: a new one begins after about ``size`` requests of the slice."""
     order = ["from_member", "override_id"]
-    givers = materialize(
+    return materialize(
         number_rows(requests.select(*SLICE, *order), order, within=SLICE)
-        .groupBy(*SLICE, "from_member")
+        .groupBy(*_GIVER)
         .agg(whole_quotient(F.min("sort_no") - 1, size).alias("shard"))
     )
-    receivers = givers.withColumnsRenamed({"from_member": "to_member", "shard": "to_shard"})
-    ledger = join_lookup(ledger, givers, [*SLICE, "from_member"])
-    return join_lookup(ledger, receivers, [*SLICE, "to_member"], "left")
 
 
-def _receipts(moves: DataFrame) -> DataFrame:
-    return moves.where("to_shard != shard").selectExpr(
-        *SLICE, *_ORDER, *_NAMED, "inline(takes)", "to_shard AS shard", "'receipt' AS kind"
-    )
+def _ledger(of_givers: DataFrame, lone: DataFrame, shards: DataFrame) -> DataFrame:
+    """What the shards start from. ``to_shard`` is the receiver's: null if no fold needs to know."""
+    receivers = shards.withColumnsRenamed({"from_member": "to_member", "shard": "to_shard"})
+    receiver = [*SLICE, "to_member"]
+    own = join_lookup(join_lookup(of_givers, shards, _GIVER), receivers, receiver, "left")
+    return union_all([own, _as_receipts(join_lookup(lone, receivers, receiver))])
+
+
+def _as_receipts(moves: DataFrame) -> DataFrame:
+    return moves.selectExpr(*_REQUEST, "takes", "to_shard AS shard", "'receipt' AS kind")
+
+
+def _fold_until_settled(ledger: DataFrame) -> DataFrame:
+    """Fold all shards, then again those whose receipts changed. Each one's last pass counts."""
+    crossing = "to_shard != shard AND size(takes) > 0"
+    passes = [materialize(_fold(ledger))]
+    sent = materialize(passes[0].where(crossing))
+    news = sent
+    while True:
+        stale = materialize(_as_receipts(news).select(*_SHARD).distinct())
+        if stale.isEmpty():
+            break
+        refolded = join_lookup(union_all([ledger, _as_receipts(sent)]), stale, _SHARD, "left_semi")
+        passes.append(materialize(_fold(refolded)))
+        resent = passes[-1].where(crossing)
+        news = differences(join_lookup(sent, stale, _SHARD, "left_semi"), resent)
+        sent = materialize(union_all([join_lookup(sent, stale, _SHARD, "left_anti"), resent]))
+    moves = union_all(moves.withColumn("pass_no", F.lit(n)) for n, moves in enumerate(passes))
+    last = materialize(moves.groupBy(*_SHARD).agg(F.max("pass_no").alias("pass_no")))
+    return join_lookup(moves, last, last.columns, "left_semi")
 
 
 def _fold(ledger: DataFrame) -> DataFrame:
-    return fold_groups(ledger, [*SLICE, "shard"], _ORDER, _settle_shard, _MOVES)
+    return fold_groups(ledger, _SHARD, _ORDER, _settle_shard, _MOVES)
 
 
 def _settle_shard(rows: Iterator[Any]) -> Iterator[tuple]:
     """Go through one shard: opening balances first, then requests and receipts in order."""
     accounts: dict[tuple[str, str, str], Counter] = defaultdict(Counter)
-    identity = attrgetter(*SLICE, *_ORDER, *_NAMED, "shard", "to_shard")
+    identity = attrgetter(*_REQUEST, "shard", "to_shard")
 
     def accounts_of(member: str, row: Any) -> list[Counter]:
         labels = {measure: getattr(row, measure) for measure in _NAMED}
@@ -161,11 +260,14 @@ def _settle_shard(rows: Iterator[Any]) -> Iterator[tuple]:
         return [accounts[member, "total", ""], *named]
 
     for row in rows:
-        if row.kind == "balance":
-            accounts[row.from_member, row.measure, row.label][row.entry_date] = row.credit
+        if row.kind == "balances":
+            for day, *labels, credit in row.balances:
+                for measure, label in zip(("total", *_NAMED), ("", *labels), strict=True):
+                    if label is not None:
+                        accounts[row.from_member, measure, label][day] += credit
         elif row.kind == "receipt":
             for account in accounts_of(row.to_member, row):
-                account[row.entry_date] += row.credit
+                account.update(dict(row.takes))
         else:
             giving = accounts_of(row.from_member, row)
             takes = _takes(giving, row.credit_date, row.credit)
@@ -174,8 +276,7 @@ def _settle_shard(rows: Iterator[Any]) -> Iterator[tuple]:
             if row.to_shard == row.shard:
                 for account in accounts_of(row.to_member, row):
                     account.update(takes)
-            moved = sum(takes.values())
-            yield *identity(row), moved - takes.get(None, 0), moved, list(takes.items())
+            yield *identity(row), list(takes.items())
 
 
 def _takes(accounts: list[Counter], credit_date: date, asked: int) -> dict[date | None, int]:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators import absences, change_files, reassignment, sheets
+from tallyworks.operators import absences, change_files, reassignment
 from tallyworks.operators.change_files import ABSENCE_VALUES, EVENT, OVERRIDE_VALUES
 from tallyworks.operators.frames import union_all
 from tallyworks.plans.corrections import logs, steps
-from tallyworks.session import materialize
 from tallyworks.sources.warehouse import Warehouse
 
 
@@ -21,8 +20,14 @@ def validate_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def reassign_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many stored invoices each valid rule would take if it were applied alone."""
     warehouse = Warehouse(spark, data_dir)
-    rules = materialize(steps.checked_rules(warehouse)).where(sheets.is_valid())
-    return reassignment.preview(warehouse.read("invoices"), rules)
+    return reassignment.preview(warehouse.read("invoices"), steps.valid_rules(warehouse))
+
+
+def reassign_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many invoices each valid rule takes at its turn, moves, and keeps to the end."""
+    warehouse = Warehouse(spark, data_dir)
+    original = reassignment.undo(warehouse.read("invoices"))
+    return reassignment.rule_effects(original, steps.valid_rules(warehouse))
 
 
 def scan_calendar_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,30 +4,43 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyworks.operators import absences, cubes, transfers
 from tallyworks.operators.frames import union_all
 from tallyworks.session import materialize
-from tallyworks.sources.warehouse import Warehouse
+from tallyworks.sources.warehouse import Warehouse, partitions_touched
 
 
 class CreditBook:
     """Who is credited with what, given the stored invoices, roster, overrides and absences.
 
-    A book that is ``reused`` by several actions settles the transfers only once.
+    A book that is ``reused`` by several actions scans the invoices and settles the transfers only
+    once. With ``scope``, a condition on invoices, it covers just the extractions that have such an
+    invoice.
     """
 
-    def __init__(self, warehouse: Warehouse, reused: bool = False) -> None:
+    def __init__(
+        self, warehouse: Warehouse, reused: bool = False, scope: Column | None = None
+    ) -> None:
         self._reused = reused
         self.warehouse = warehouse
         self.invoices = warehouse.read("invoices")
         self.team_members = warehouse.read("team_members")
+        if scope is not None:
+            dates = partitions_touched("invoices", self.invoices.where(scope))
+            self.invoices = self.invoices.where(F.col("extraction_date").isin(dates))
+
+    @cached_property
+    def counted(self) -> DataFrame:
+        """The invoices as the cubes read them: in a reused book, condensed and checkpointed."""
+        return materialize(cubes.condense(self.invoices)) if self._reused else self.invoices
 
     @cached_property
     def extractions(self) -> DataFrame:
         """The stored extractions with their periods and work types."""
-        return materialize(cubes.extractions(self.invoices))
+        return materialize(cubes.extractions(self.counted))
 
     @cached_property
     def slices(self) -> DataFrame:
@@ -37,7 +50,7 @@ class CreditBook:
     @cached_property
     def earned(self) -> DataFrame:
         """The entries of the invoices alone."""
-        return cubes.invoice_entries(self.invoices)
+        return cubes.invoice_entries(self.counted)
 
     @cached_property
     def overrides(self) -> DataFrame:

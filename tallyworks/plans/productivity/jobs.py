@@ -60,9 +60,9 @@ def _labelled(facets: DataFrame) -> DataFrame:
 
 def _check_complete(tx: Transaction, book: CreditBook) -> None:
     """Read the staged files back: transfers move credit, so no slice may have gained or lost."""
-    if tx.read("invoice_detail").count() != book.invoices.count():
+    if tx.read("invoice_detail").count() != book.counted.agg(F.sum("copies")).first()[0]:
         raise IncompleteOutputError("the published detail differs from the invoices")
-    held = book.earned.groupBy(*SLICE, "team_member").count()
+    held = book.earned.groupBy(*SLICE, "team_member").agg(F.sum("credit").alias("held"))
     counted = cubes.on_roster(held, book.team_members).drop("team_member")
     listed = tx.read("member_slices").select(*SLICE, "weekly_total", "daily_total")
     cubed = (

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyworks.operators import cubes, dashboard, transfers
+from tallyworks.operators import cubes, dashboard, reassignment, transfers
 from tallyworks.operators.dashboard import OverviewFilter
 from tallyworks.operators.frames import for_each_period
 from tallyworks.plans import defaults
+from tallyworks.plans.corrections.steps import valid_rules
 from tallyworks.plans.productivity.book import CreditBook
+from tallyworks.session import materialize
 from tallyworks.sources.warehouse import Warehouse
 
 
@@ -70,6 +75,21 @@ def transferred_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cubes.day_and_week_cube(book.credited, book.team_members)
 
 
+def credit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each member's total: invoices held, reassigned in and out, and credit in and out."""
+    book = _book(spark, data_dir)
+    original = reassignment.undo(book.invoices)
+    taken = reassignment.take_invoices(original, valid_rules(book.warehouse))
+    reassigned = reassignment.with_new_owners(original, taken).withColumn(
+        "holder_before", F.nvl2("last_rule", "member_before_rules", "team_member")
+    )
+    counted = materialize(cubes.condense(reassigned, "holder_before"))
+    held = cubes.invoice_entries(counted, "holder_before")
+    slices = cubes.slices(materialize(cubes.extractions(counted)))
+    moves = transfers.settle(held, slices, book.team_members, book.overrides)
+    return cubes.bridge(held, moves, book.team_members, slices)
+
+
 def trend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each member's weekly totals after transfers, side by side per work type."""
     book = _book(spark, data_dir)
@@ -82,7 +102,9 @@ def filtered_overview(
     settings: Mapping[str, OverviewFilter] = defaults.OVERVIEW_SETTINGS,
 ) -> DataFrame:
     """Give each member's credit under each named setting of the overview page's filters."""
-    book = _book(spark, data_dir)
+    # Credit only moves within the days of a slice, so slices outside every period can be ignored.
+    in_a_period = reduce(or_, [setting.covers_day() for setting in settings.values()], F.lit(False))
+    book = CreditBook(Warehouse(spark, data_dir), scope=in_a_period)
     return dashboard.overview(book.credited, book.team_members, settings)
 
 

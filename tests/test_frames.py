@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks import plans
 from tallyworks.expected_sql import expected_sql
-from tallyworks.operators import frames, lookups
+from tallyworks.operators import frames, lookups, paging
 from tallyworks.operators.rowwise import fold_groups
 from tests.support.checks import assert_matches_sql, duck, physical_plan, rows, settings
 
 MANY_PARTITIONS = {"adaptive.coalescePartitions.enabled": "false"}
+# Lets a few kilobytes count as a hot partition.
+TINY_SKEW = MANY_PARTITIONS | {
+    "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+    "adaptive.skewJoin.skewedPartitionFactor": "2",
+    "adaptive.advisoryPartitionSizeInBytes": "100",
+}
 
 
 def test_rows_are_numbered_across_partitions(spark):
@@ -46,7 +54,7 @@ def test_a_group_is_folded_in_order_across_arrow_batches(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_is_broadcast_while_small_and_salted_beyond(spark, monkeypatch, how):
+def test_a_lookup_is_broadcast_while_small_and_its_hot_key_split_beyond(spark, monkeypatch, how):
     facts = spark.range(800, numPartitions=8).selectExpr(
         "if(id % 2 = 0, 0, nullif(id, 7)) key", "id"
     )
@@ -56,11 +64,28 @@ def test_a_lookup_is_broadcast_while_small_and_salted_beyond(spark, monkeypatch,
     assert rows(small) == expected and "BroadcastHashJoin" in physical_plan(small)
 
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 1000)
-    with settings(spark, MANY_PARTITIONS):
-        large = lookups.join_lookup(facts, table, ["key"], how)
+    with settings(spark, TINY_SKEW):
+        large = lookups.join_lookup(facts, table.repartition("key"), ["key"], how)
         assert rows(large) == expected and "Broadcast" not in physical_plan(large)
-        tasks = large.withColumn("task", F.spark_partition_id()).groupBy("task").count()
-        assert max(size for _, size in rows(tasks)) < len(expected) / 2
+        assert "Generate" not in physical_plan(large), "no row of the table is copied"
+        tasks = Counter(row.task for row in large.withColumn("task", F.spark_partition_id()).collect())
+        assert max(tasks.values()) < len(expected) / 2
+
+
+def test_a_large_lookup_is_not_broadcast_for_compressing_well(spark, tmp_path):
+    spark.range(700, numPartitions=1).selectExpr("id", "repeat('x', 100000) AS text").write.parquet(
+        str(tmp_path / "table")
+    )
+    assert sum(file.stat().st_size for file in (tmp_path / "table").iterdir()) < 1 << 20
+    table = spark.read.parquet(str(tmp_path / "table"))
+    assert "Broadcast" not in physical_plan(lookups.join_lookup(spark.range(10**9), table, ["id"]))
+
+
+def test_a_deep_page_is_numbered_across_tasks(spark):
+    with settings(spark, MANY_PARTITIONS):
+        page = paging.page_of(spark.range(30_001), [F.desc("id")], page=10_000, size=3)
+    assert rows(page) == [(n, 30_001 - n, 30_001) for n in (1, 2, 3)]
+    assert "TakeOrderedAndProject" not in physical_plan(page)
 
 
 @pytest.mark.parametrize(
@@ -87,6 +112,7 @@ def test_results_are_the_same_when_no_lookup_is_small(spark, awkward, monkeypatc
         (plans.kpi_overview, "EqualTo(extraction_date,2025-07-04)", "amount"),
         (plans.validate_reassignments, "EqualTo(sheet,Overrides)", "logins"),
         (plans.scan_calendar_changes, "StringStartsWith(file_name,invoice_calendar_)", "folder"),
+        (plans.filtered_overview, "GreaterThanOrEqual(entry_date,2025-04-01)", "amount"),
         (plans.absence_calendar, "IsNull(deleted_at)", "absence_id"),
     ],
     ids=lambda value: getattr(value, "__name__", ""),

@@ -16,7 +16,7 @@ from tallyworks.operators import cubes
 from tallyworks.operators.dashboard import OverviewFilter
 from tallyworks.operators.detail import DETAIL_COLUMNS
 from tallyworks.sources.warehouse import Warehouse
-from tests.support.checks import assert_matches_sql, assert_same_rows, duck, rows, settings
+from tests.support.checks import assert_matches_sql, assert_same_rows, count_scans, duck, rows, settings
 from tests.support.tables import EXTRACTION, FRI, MON, TUE
 
 
@@ -150,3 +150,10 @@ class TestPublication:
         with pytest.raises(NoInputError):
             plans.publish_marts(spark, tables(), out)
         assert not Path(out).exists()
+
+
+def test_a_publication_scans_the_invoices_twice(spark, tables, monkeypatch):
+    data = tables(invoices=[{}] * 10, credit_overrides=[{}])
+    rows_read = count_scans(monkeypatch, spark, "invoices")
+    plans.publish_marts(spark, data)
+    assert rows_read.value == 2 * 10

@@ -13,7 +13,7 @@ from tallyworks.plans.productivity.book import CreditBook
 from tallyworks.sources.warehouse import Warehouse
 from tests.support import by_hand
 from tests.support.checks import assert_same_rows, rows
-from tests.support.tables import MON, TUE, WED, read_table
+from tests.support.tables import MON, TUE, WED, read_table, rule
 
 
 def totals(spark, data):
@@ -58,7 +58,30 @@ def test_shards_give_what_applying_each_override_in_turn_gives(spark, awkward, s
     assert_same_rows(moves(spark, awkward, shard_overrides), expected)
 
 
-def test_credit_is_passed_along_a_chain_through_many_shards(spark, tables):
+@pytest.fixture
+def folded(monkeypatch) -> list[int]:
+    """How many overrides go through Python in each pass."""
+    sizes, fold = [], transfers._fold
+
+    def counting(ledger):
+        sizes.append(ledger.where("kind = 'request'").count())
+        return fold(ledger)
+
+    monkeypatch.setattr(transfers, "_fold", counting)
+    return sizes
+
+
+def test_only_overrides_that_depend_on_others_are_folded(spark, tables, folded):
+    lone = [{"from_member": "Cy"}, {"work_type": "csv"}]
+    after_a_receipt = {"from_member": "Bo", "to_member": "Ada", "credit_date": TUE}
+    data = tables(
+        invoices=[{"team_member": "Cy"}, {"is_csv": 1}], credit_overrides=[*lone, after_a_receipt]
+    )
+    assert [move[2:] for move in moves(spark, data, shard_overrides=1000)] == [(1, 1)] * 3
+    assert folded == [1]
+
+
+def test_credit_is_passed_along_a_chain_and_settled_shards_rest(spark, tables, folded):
     members = ["Ada", *[f"Member {number}" for number in range(8)]]
     data = tables(
         team_members=[{"team_member": name} for name in members],
@@ -69,6 +92,23 @@ def test_credit_is_passed_along_a_chain_through_many_shards(spark, tables):
         ],
     )
     assert [move[2:] for move in moves(spark, data, shard_overrides=1)] == [(2, 2)] * 8
+    assert folded == [7, 1, 1, 1, 1, 1, 1]
+
+
+def test_the_bridge_explains_each_total(spark, tables):
+    envoy = {"is_csv": 2, "document_type": "1H"}
+    data = tables(
+        invoices=[envoy, envoy, envoy, envoy | {"team_member": None, "supplier_number": "7"}],
+        sheet_rows=[rule("Cy", "Ada", 1), rule("Bo", "Cy"), rule("Bo", supplier="7")],
+        credit_overrides=[
+            {"from_member": "Bo", "to_member": "Cy", "credit_count": 9, "work_type": "envoy"}
+        ],
+    )
+    assert rows(plans.credit_bridge(spark, data).drop("extraction_date", "work_type")) == [
+        ("Ada", 3, 0, 1, 0, 0, 2),
+        ("Bo", 0, 2, 0, 0, 2, 0),
+        ("Cy", 0, 0, 0, 2, 0, 2),
+    ]
 
 
 def test_transfers_neither_make_nor_lose_credit(spark, awkward):
