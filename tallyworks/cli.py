@@ -71,10 +71,12 @@ def build_parser() -> argparse.ArgumentParser:
         _, folder, *parameters = inspect.signature(function).parameters.values()
         command.add_argument(folder.name)
         for parameter in parameters:
+            is_required = parameter.default is parameter.empty
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 default=parameter.default,
-                help="default: %(default)s",
+                required=is_required,
+                help=None if is_required else "default: %(default)s",
                 **_OPTIONS[parameter.annotation.removesuffix(" | None")],
             )
         command.add_argument("--show", type=int, default=20, help="rows to print; default: 20")

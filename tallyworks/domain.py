@@ -144,10 +144,13 @@ AGED_AFTER_DAYS = 5
 
 @dataclass(frozen=True)
 class UploadPolicy:
-    """What marks a document as a bulk upload in every company, beside each company's own rules."""
+    """What marks a document as a bulk upload in every company, beside each company's own rules.
+
+    Vendor patterns are regular expressions, searched for anywhere in the name and in any case.
+    """
 
     session_names: tuple[str, ...] = ("BULKLOAD", "EDI_NIGHT")
-    vendor_fragments: tuple[str, ...] = ("quorvex", "zelmira freight")
+    vendor_patterns: tuple[str, ...] = ("quorvex", "zelmira freight")
 
 
 DEFAULT_UPLOAD_POLICY = UploadPolicy()

@@ -15,3 +15,7 @@ class IncompleteOutputError(JobError):
 
 class ConcurrentWriteError(JobError):
     """Another run committed to the warehouse first."""
+
+
+class UnreadableFileError(ValueError):
+    """A handed-in file cannot be read. The message names the problem, as receipts record it."""

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.domain import DOCUMENT_TYPE_LABELS, WORK_TYPES
+from tallyworks.domain import DOCUMENT_TYPE_LABELS, ENVOY_TYPE, WORK_TYPES, UploadPolicy
 from tallyworks.functions.text import first_verdict
 from tallyworks.operators import ingest
 from tallyworks.operators.exports import FILE, is_candidate
-from tallyworks.operators.frames import across_few_rows, union_all
-from tallyworks.operators.ingest import DOCUMENT, LOGIN
+from tallyworks.operators.frames import across_few_rows, union_all, with_computed
+from tallyworks.operators.ingest import DOCUMENT, LOGIN, SUPPLIER
 from tallyworks.operators.lookups import join_lookup
 from tallyworks.operators.summaries import work_type_split
 from tallyworks.session import materialize
@@ -40,6 +40,41 @@ def unknown_document_types(team_activity: DataFrame) -> DataFrame:
     )
 
 
+def upload_rule_hits(team_rows: DataFrame, companies: DataFrame, policy: UploadPolicy) -> DataFrame:
+    """Per distinct bulk-upload rule: the rows it matches, alone, and alone among envoy documents."""
+    key = ["rule_kind", *SUPPLIER, "rule_text"]
+    rules_type = f"array<struct<{', '.join(f'{name}: string' for name in key)}>>"
+
+    def general(kind: str, text: str) -> Column:
+        return F.struct(*map(F.lit, (kind, None, None, text)))
+
+    def of_supplier(prefix: Column) -> Column:
+        return F.struct(F.lit("supplier"), *SUPPLIER, prefix)
+
+    conditions = ingest.policy_rules(policy)
+    met = F.array(*[F.when(matches, general(*rule)) for rule, matches in conditions.items()])
+    own = F.filter(F.ifnull("_prefixes", F.array()), ingest.has_prefix)["reference_prefix"]
+    met = F.concat(met.cast(rules_type), F.transform(own, of_supplier).cast(rules_type))
+    hits = with_computed(ingest.with_prefixes(team_rows, companies), "met", F.array_compact(met))
+    hits = hits.select(F.inline("met"), (F.size("met") == 1).alias("is_sole"), "document_type")
+
+    listed = F.array(*[general(*rule) for rule in conditions]).cast(rules_type)
+    unmatched = [
+        team_rows.sparkSession.range(1).select(F.inline(listed)),
+        ingest.supplier_rules(companies).select(F.lit("supplier"), "*").toDF(*key),
+    ]
+    is_sole = F.col("is_sole")
+    return (
+        union_all([hits, *unmatched])
+        .groupBy(*key)
+        .agg(
+            F.count(is_sole).alias("matched_rows"),
+            F.count_if(is_sole).alias("sole_rows"),
+            F.count_if(is_sole & (F.col("document_type") == ENVOY_TYPE)).alias("envoy_rows"),
+        )
+    )
+
+
 def batch_profile(classified: DataFrame) -> DataFrame:
     """Work types and reversals per extraction: before the window, and at three grains within it."""
     extraction, member, country = keys = ["extraction_date", "team_member", "country"]
@@ -130,12 +165,13 @@ def _outcome(name: Column, row_count: str, first_row_id: str) -> Column:
     )
 
 
-def reconcile(ledger: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Each extraction's ledger row beside what is actually stored for it."""
+def reconcile(ledger: DataFrame, invoices: DataFrame, *figures: Column) -> DataFrame:
+    """Each extraction's ledger row beside what is stored for it, with any further ``figures``."""
     stored = invoices.groupBy("extraction_date").agg(
         F.count("*").alias("stored_rows"),
         F.min("entry_date").alias("first_entry"),
         F.max("entry_date").alias("last_entry"),
+        *figures,
     )
     expected = ledger.select(
         "extraction_date", "week_start", "week_end", F.col("total_rows").alias("ledger_rows")

@@ -26,6 +26,7 @@ LOADED_COLUMNS = [*CLASSIFIED_COLUMNS[:2], "week_start", "week_end", *CLASSIFIED
 
 DOCUMENT = ["source_system", "document_number", "supplier_number", "posting_date"]
 LOGIN = ["source_system", "user_id"]
+SUPPLIER = ["company_code", "supplier_number"]
 
 
 def rows_of_files(erp_rows: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -99,34 +100,50 @@ def enrich_country(rows: DataFrame, companies: DataFrame) -> DataFrame:
     return located.fillna({"country": domain.OTHER_COUNTRY})
 
 
+def supplier_rules(companies: DataFrame) -> DataFrame:
+    """Every upload rule of every company; a null ``reference_prefix`` allows any reference."""
+    listed = companies.select("company_code", F.explode("upload_rules").alias("rule"))
+    return listed.where("rule IS NOT NULL").select("company_code", "rule.*")
+
+
+def with_prefixes(rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """Add ``_prefixes``: the distinct upload rules for the row's company and supplier."""
+    # One row per company and supplier, so overlapping rules cannot multiply invoices.
+    prefixes = F.collect_set(F.struct("reference_prefix")).alias("_prefixes")
+    rules = supplier_rules(companies).groupBy(*SUPPLIER).agg(prefixes)
+    return join_lookup(rows, rules, SUPPLIER, "left")
+
+
+def has_prefix(rule: Column) -> Column:
+    """Whether a row's reference meets one of its ``_prefixes``."""
+    prefix = rule["reference_prefix"]
+    return prefix.isNull() | trim("reference").startswith(prefix)
+
+
+def policy_rules(policy: UploadPolicy) -> dict[tuple[str, str], Column]:
+    """Whether a row meets each distinct rule of the policy, by the rule's kind and text."""
+    session, vendor = trim("session_name"), F.lower("vendor_name")
+    return {("session", name): session == name for name in policy.session_names} | {
+        ("vendor", pattern): vendor.rlike(f"(?iu){pattern}") for pattern in policy.vendor_patterns
+    }
+
+
 def classify_work_type(
     rows: DataFrame, companies: DataFrame, policy: UploadPolicy = DEFAULT_UPLOAD_POLICY
 ) -> DataFrame:
     """Add ``is_csv``, and mark envoy documents that came by bulk upload with their own type."""
-    # One row per company and supplier, so overlapping rules cannot multiply invoices.
-    supplier = ["company_code", "supplier_number"]
-    listed = companies.select("company_code", F.inline("upload_rules"))
-    rules = listed.groupBy(*supplier).agg(
-        F.bool_or(F.isnull("reference_prefix")).alias("_any_reference"),
-        F.collect_set("reference_prefix").alias("_prefixes"),
-    )
-    vendor, reference = F.lower("vendor_name"), trim("reference")
-    uploaded = (
-        F.col("_any_reference")
-        | F.exists("_prefixes", reference.startswith)
-        | trim("session_name").isin(list(policy.session_names))
-    )
-    for fragment in policy.vendor_fragments:
-        uploaded |= vendor.contains(fragment.lower())
+    uploaded = F.exists("_prefixes", has_prefix)
+    for matches in policy_rules(policy).values():
+        uploaded |= matches
     document_type = F.col("document_type")
     is_envoy = document_type == domain.ENVOY_TYPE
     code = F.when(uploaded, domain.BULK_UPLOAD).when(is_envoy, domain.ENVOY)
     renamed = F.when(is_envoy & (F.col("is_csv") == domain.BULK_UPLOAD), domain.UPLOADED_ENVOY_TYPE)
     return (
-        join_lookup(rows, rules, supplier, "left")
+        with_prefixes(rows, companies)
         .withColumn("is_csv", code.otherwise(domain.MANUAL))
         .withColumn("document_type", renamed.otherwise(document_type))
-        .drop("_any_reference", "_prefixes")
+        .drop("_prefixes")
     )
 
 

@@ -19,6 +19,7 @@ from tallyworks.plans.corrections.queries import (
     absence_calendar,
     normalize_credit_overrides,
     reassign_preview,
+    reassign_rule_effects,
     replay_audit,
     scan_calendar_changes,
     validate_reassignments,
@@ -31,9 +32,11 @@ from tallyworks.plans.imports.jobs import (
     load_extractions,
     reload_extraction,
     scan_workbooks,
+    take_over_history,
 )
 from tallyworks.plans.imports.queries import (
     batch_profile,
+    check_ledger,
     classify_invoices,
     conform_sources,
     import_ledger,
@@ -44,6 +47,7 @@ from tallyworks.plans.imports.queries import (
     reconcile_imports,
     unknown_doc_types,
     unknown_users,
+    upload_rule_hits,
 )
 from tallyworks.plans.mailbox.jobs import import_sla_snapshots, publish_sla_report, scan_snapshots
 from tallyworks.plans.mailbox.queries import (
@@ -74,6 +78,7 @@ from tallyworks.plans.predictions import (
 )
 from tallyworks.plans.productivity.jobs import publish_marts
 from tallyworks.plans.productivity.queries import (
+    credit_bridge,
     filter_facets,
     filtered_overview,
     member_day_cube,
@@ -92,7 +97,12 @@ from tallyworks.plans.productivity.queries import (
 )
 from tallyworks.plans.quality.jobs import contract_check, evolve_schema, redact_messages
 from tallyworks.plans.quality.queries import denylist_scan, file_hygiene_scan, text_hygiene_scan
-from tallyworks.plans.refresh.jobs import calendar_refresh, daily_refresh, full_refresh
+from tallyworks.plans.refresh.jobs import (
+    calendar_refresh,
+    daily_refresh,
+    full_refresh,
+    refresh_from_files,
+)
 from tallyworks.plans.summaries.jobs import export_detail_csv
 from tallyworks.plans.summaries.queries import (
     all_weeks,
@@ -126,11 +136,13 @@ __all__ = [
     "batch_profile",
     "bootstrap_invoices",
     "calendar_refresh",
+    "check_ledger",
     "classify_invoices",
     "conform_sources",
     "contract_check",
     "country_breakdown",
     "country_summary",
+    "credit_bridge",
     "daily_refresh",
     "daily_summary",
     "denylist_scan",
@@ -175,8 +187,10 @@ __all__ = [
     "quarantine_change_files",
     "reassign_invoices",
     "reassign_preview",
+    "reassign_rule_effects",
     "reconcile_imports",
     "redact_messages",
+    "refresh_from_files",
     "register_views",
     "reload_extraction",
     "replay_audit",
@@ -202,6 +216,7 @@ __all__ = [
     "sla_weekly_history",
     "snapshot_faults",
     "system_summary",
+    "take_over_history",
     "target_attainment",
     "text_hygiene_scan",
     "transfer_credit",
@@ -210,6 +225,7 @@ __all__ = [
     "trend_weekly",
     "unknown_doc_types",
     "unknown_users",
+    "upload_rule_hits",
     "upsert_sheet_absences",
     "validate_reassignments",
     "week_index",

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+from tallyworks.domain import UploadPolicy
 from tallyworks.operators.dashboard import OverviewFilter
 from tallyworks.operators.mailbox import Week
 
@@ -15,6 +16,11 @@ SCORE_EMAILS_FROM = date(2025, 7, 1)
 INVOICE_SEARCH_TEXT, INVOICE_PAGE = "café", 2
 EMAIL_SEARCH_TEXT = "reminder"
 
+# The import's rules, and a vendor pattern that is being considered for it.
+PROPOSED_UPLOAD_POLICY = UploadPolicy(
+    vendor_patterns=(*UploadPolicy.vendor_patterns, "^zelmira [a-z ]+ (ltd|gmbh)")
+)
+
 _QUARTER = (date(2025, 4, 1), date(2025, 6, 30))
 OVERVIEW_SETTINGS = {
     "all": OverviewFilter(*_QUARTER),

@@ -42,7 +42,8 @@ class ImportBatch:
     @cached_property
     def files(self) -> DataFrame:
         """Every file, with what its name says."""
-        return exports.list_files(self._rows)
+        files = exports.list_files(self._rows)
+        return materialize(files) if self._reused else files
 
     @cached_property
     def chosen(self) -> DataFrame:
@@ -59,6 +60,10 @@ class ImportBatch:
         """The chosen files' rows in the common schema."""
         return ingest.conform(ingest.rows_of_files(self._rows, self.chosen))
 
+    def parse_once(self) -> None:
+        """Checkpoint the conformed rows, so that the later stages don't read the cells again."""
+        self.conformed = materialize(self.conformed.selectExpr(*ingest.CONFORMED_COLUMNS))
+
     @cached_property
     def team_rows(self) -> DataFrame:
         """The conformed rows that a team member posted."""

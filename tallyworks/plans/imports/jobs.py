@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import logging
-from contextlib import suppress
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +11,12 @@ from pyspark.sql import functions as F
 from tallyworks.domain import DEFAULT_UPLOAD_POLICY, UploadPolicy
 from tallyworks.errors import NoInputError
 from tallyworks.operators import exports, ingest, summaries
-from tallyworks.operators.frames import union_all
 from tallyworks.plans import defaults
-from tallyworks.plans.imports import steps
+from tallyworks.plans.imports import deliveries, steps
 from tallyworks.plans.imports.batch import ImportBatch
-from tallyworks.schemas import INPUT_TABLES
-from tallyworks.session import materialize, side_by_side
+from tallyworks.plans.imports.queries import check_ledger
 from tallyworks.sources import csv_files, landing, workbooks
-from tallyworks.sources.warehouse import Transaction, Warehouse
+from tallyworks.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -79,10 +75,7 @@ def reload_extraction(
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     if latest:
         extraction_date = ImportBatch(warehouse).latest_date() or extraction_date
-    if not warehouse.holds("import_ledger"):
-        # The first reload takes over the input's table, to lay it out by extraction.
-        with suppress(NoInputError):
-            steps.replace_invoices(warehouse, warehouse.read_or_empty("invoices"))
+    steps.take_over_invoices(warehouse)
     try:
         steps.import_exports(warehouse, extraction_date, policy=policy)
     except NoInputError as error:
@@ -101,6 +94,26 @@ def bootstrap_invoices(
     return warehouse.read("invoices").selectExpr(*csv_files.CLASSIFIED_INVOICE_COLUMNS)
 
 
+def take_over_history(
+    spark: SparkSession,
+    data_dir: str,
+    csv_dir: str,
+    output_dir: str | None = None,
+    policy: UploadPolicy = DEFAULT_UPLOAD_POLICY,
+) -> DataFrame:
+    """Load classified CSV history, import the ERP exports on top, and return the checked ledger.
+
+    The import replaces only the dates that have an export; the history's other dates stay.
+    """
+    warehouse = Warehouse.for_job(spark, data_dir, output_dir)
+    steps.replace_invoices(warehouse, csv_files.read_classified_invoices(spark, csv_dir))
+    try:
+        steps.import_exports(warehouse, policy=policy)
+    except NoInputError as error:
+        log.warning("nothing imported on top of the history: %s", error)
+    return check_ledger(spark, warehouse.root.path).where("status != 'no_ledger'").drop("status")
+
+
 def archive_plan(
     spark: SparkSession,
     data_dir: str,
@@ -121,7 +134,7 @@ def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Read the cells of all ERP and corrections workbooks; record ``unreadable_workbooks``."""
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     raw_files = warehouse.read("raw_files")
-    rows = materialize(workbooks.scan(raw_files))
+    rows = workbooks.scan(raw_files)
     with warehouse.transaction() as tx:
         tx.replace("unreadable_workbooks", landing.problems(rows, raw_files))
     return workbooks.cells(rows)
@@ -130,22 +143,12 @@ def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None =
 def land_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, drop_dir: str | None = None
 ) -> DataFrame:
-    """Turn handed-in files into the raw tables that the other jobs read, and tell what each gave.
+    """Add handed-in files to the raw tables that the other jobs read; return every receipt.
 
-    Reads the folder ``drop_dir``, or else the table ``raw_files``. A raw table for which there is
-    no readable file stays as it is.
+    Reads the folder ``drop_dir``, or else the tables ``raw_files`` and ``upload_files``. Earlier
+    landings stay, but for files of which a newer readable version arrives. From the first landing
+    on, the warehouse's four raw tables hold landed rows only.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
-    raw_files = landing.read_folder(spark, drop_dir) if drop_dir else warehouse.read("raw_files")
-    with warehouse.transaction() as tx:
-        landed = side_by_side(spark, *[partial(_land, tx, t, raw_files) for t in landing.READERS])
-        tx.replace("landed_files", landing.receipts(union_all(landed), raw_files))
-    return warehouse.read("landed_files")
-
-
-def _land(tx: Transaction, table: str, raw_files: DataFrame) -> DataFrame:
-    rows = materialize(landing.READERS[table](raw_files))
-    readable = rows.where("problem IS NULL")
-    if not readable.isEmpty():
-        tx.replace(table, readable.selectExpr(*INPUT_TABLES[table]))
-    return rows.select("file_id", F.lit(table).alias("table_name"), "problem")
+    deliveries.land(warehouse, drop_dir)
+    return warehouse.read(deliveries.RECEIPTS).drop("digest", "file_no")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.domain import DEFAULT_UPLOAD_POLICY, UploadPolicy
 from tallyworks.operators import exports, import_audit, ingest
+from tallyworks.plans import defaults
 from tallyworks.plans.imports.batch import ImportBatch
 from tallyworks.sources.warehouse import Warehouse
 
@@ -54,6 +56,15 @@ def unknown_doc_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_audit.unknown_document_types(team_activity)
 
 
+def upload_rule_hits(
+    spark: SparkSession, data_dir: str, policy: UploadPolicy = defaults.PROPOSED_UPLOAD_POLICY
+) -> DataFrame:
+    """Count what each bulk-upload rule catches, to find dead or redundant ones before an import."""
+    warehouse = Warehouse(spark, data_dir)
+    team_rows = ImportBatch(warehouse).team_rows
+    return import_audit.upload_rule_hits(team_rows, warehouse.read("companies"), policy)
+
+
 def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each extraction's work types and reversals: overall, per member and per country."""
     return import_audit.batch_profile(ImportBatch(Warehouse(spark, data_dir)).classified)
@@ -71,6 +82,19 @@ def reconcile_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_audit.reconcile(ImportBatch(warehouse).ledger, warehouse.read("invoices"))
 
 
+def check_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the stored ledger beside the stored invoices, without reading any export.
+
+    ``status`` shows counts that differ, and stored extractions that have no ledger row.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    invoices = warehouse.read_or_empty("invoices")
+    ledger = ingest.ledger_of_classified(invoices.limit(0))
+    if warehouse.has("import_ledger"):
+        ledger = warehouse.read("import_ledger")
+    return import_audit.reconcile(ledger, invoices, F.sum("amount").alias("total_amount"))
+
+
 def overlapping_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the documents that overlapping extractions make reports count more than once."""
     return import_audit.overlapping_documents(Warehouse(spark, data_dir).read("invoices"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.domain import DEFAULT_UPLOAD_POLICY, UploadPolicy
@@ -22,24 +23,39 @@ def import_exports(
     extraction_date: date | None = None,
     rebuild: bool = False,
     policy: UploadPolicy = DEFAULT_UPLOAD_POLICY,
-) -> None:
-    """Import all dates or one. Other dates that this warehouse holds stay, unless it is rebuilt."""
+) -> ImportBatch:
+    """Import all dates or one. Unless the table is rebuilt, other dates and their findings stay."""
     if rebuild and extraction_date:
         raise ValueError("a rebuild covers all dates")
     batch = ImportBatch(warehouse, extraction_date, policy, reused=True)
     dates = partitions_touched("invoices", batch.chosen)
     if not dates:
         raise NoInputError(f"no usable export file for {extraction_date or 'any date'}")
+    if not rebuild and not warehouse.inputs:
+        take_over_invoices(warehouse)
+    batch.parse_once()
     activity = materialize(ingest.activity(batch.conformed))
     team_activity = ingest.attribute_members(activity, batch.team_members)
+    findings = {
+        "missing_systems": exports.missing_exports(batch.chosen),
+        "unknown_users": import_audit.unknown_users(activity, batch.team_members),
+        "unknown_doc_types": import_audit.unknown_document_types(team_activity),
+    }
     with warehouse.transaction() as tx:
-        tx.replace("missing_systems", exports.missing_exports(batch.chosen))
-        tx.replace("unknown_users", import_audit.unknown_users(activity, batch.team_members))
-        tx.replace("unknown_doc_types", import_audit.unknown_document_types(team_activity))
+        for name, found in findings.items():
+            tx.replace_where(name, found, _of_dates(None if rebuild else dates))
         windows = materialize(ingest.import_windows(team_activity))
         invoices = ingest.load(batch.classified, windows)
         replace_extractions(tx, None if rebuild else dates, invoices, windows, batch.chosen)
         tx.report("import", {"extraction_dates": sorted(dates), "rebuild": rebuild})
+    return batch
+
+
+def take_over_invoices(warehouse: Warehouse) -> None:
+    """Lay out by extraction the invoices that have no ledger yet, so that an import keeps them."""
+    if warehouse.has("invoices") and not warehouse.holds("import_ledger"):
+        with suppress(NoInputError):
+            replace_invoices(warehouse, warehouse.read("invoices"))
 
 
 def replace_extractions(
@@ -52,10 +68,7 @@ def replace_extractions(
     """Stage the invoices and ledger rows of these dates, or with None of the whole table."""
     tx.replace("invoices", invoices, partitions=dates)
     ledger = _stamped(ingest.ledger(windows, chosen, tx.read("invoices", dates)))
-    if dates is not None and tx.warehouse.holds("import_ledger"):
-        others = tx.warehouse.read("import_ledger").where(~F.col("extraction_date").isin(*dates))
-        ledger = others.unionByName(ledger)
-    tx.replace("import_ledger", ledger)
+    tx.replace_where("import_ledger", ledger, _of_dates(dates))
 
 
 def replace_invoices(warehouse: Warehouse, invoices: DataFrame) -> None:
@@ -73,10 +86,16 @@ def replace_invoices(warehouse: Warehouse, invoices: DataFrame) -> None:
 
 
 def plan_archive(
-    warehouse: Warehouse, extraction_date: date | None = None, strict: bool = False
+    warehouse: Warehouse,
+    extraction_date: date | None = None,
+    strict: bool = False,
+    batch: ImportBatch | None = None,
 ) -> None:
-    """Write which incoming files can be archived, going by the stored ledger if there is one."""
-    batch = ImportBatch(warehouse)
+    """Write which incoming files can be archived, going by the stored ledger if there is one.
+
+    The ``batch`` of an import that has just run spares listing the files again.
+    """
+    batch = batch or ImportBatch(warehouse)
     ledger = warehouse.read("import_ledger") if warehouse.has("import_ledger") else batch.windows
     if extraction_date:
         ledger = ledger.where(F.col("extraction_date") == extraction_date)
@@ -86,5 +105,9 @@ def plan_archive(
         tx.replace("archive_plan", exports.plan_archive(batch.files, ledger))
 
 
+def _of_dates(dates: Sequence[date] | None) -> Column:
+    return F.lit(True) if dates is None else F.col("extraction_date").isin(*dates)
+
+
 def _stamped(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("imported_at", time_literal(utc_now()))

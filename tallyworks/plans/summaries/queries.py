@@ -105,8 +105,13 @@ def trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored periods for the week selector, newest first."""
-    return summaries.periods(_invoices(spark, data_dir))
+    """List the stored periods for the week selector, newest first.
+
+    They come from the ledger if there is one, which also knows imports that stored no row.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    listing = "import_ledger" if warehouse.has("import_ledger") else "invoices"
+    return summaries.periods(warehouse.read(listing))
 
 
 def approx_supplier_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.errors import JobError, NoInputError
+from tallyworks.operators.frames import union_all
 from tallyworks.schemas import INPUT_TABLES, ddl
 
 CLASSIFIED_INVOICE_COLUMNS = {
@@ -20,6 +24,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
@@ -28,16 +33,41 @@ def write_csv(frame: DataFrame, folder: str) -> None:
 
 
 def read_classified_invoices(spark: SparkSession, path: str) -> DataFrame:
-    """Invoices from CSV files with exactly the declared columns, given ids in reading order.
+    """Invoices from CSV files that have the declared columns in any order, given ids as read.
 
-    An empty field is null. A wrong header, a ragged record or a value that doesn't fit its type
-    fails the read.
+    An empty field is null. An unknown, missing or repeated heading, a ragged record or a value
+    that doesn't fit its type fails the read.
     """
+    layouts = _files_by_header(spark, path)
+    if not layouts:
+        raise NoInputError("there are no invoices to load")
+    parts = [
+        _read_layout(spark, path, header, files if len(layouts) > 1 else None)
+        for header, files in sorted(layouts.items())
+    ]
+    return union_all(parts).selectExpr(
+        "monotonically_increasing_id() AS invoice_id", *CLASSIFIED_INVOICE_COLUMNS
+    )
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under each first line. Spark's own listing already holds as many paths."""
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    lines = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("at"))
+    ranked = lines.groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    return dict(ranked.groupBy("header").agg(F.collect_list("file_path")).collect())
+
+
+def _read_layout(spark: SparkSession, path: str, header: str, files: list[str] | None) -> DataFrame:
+    """The records of the files that begin with this header line; None stands for all files."""
+    names = next(csv.reader([header.removeprefix(_BYTE_ORDER_MARK)]))
+    if sorted(names) != sorted(CLASSIFIED_INVOICE_COLUMNS):
+        odd = sorted(set(names) ^ set(CLASSIFIED_INVOICE_COLUMNS)) or "repeats"
+        raise JobError(f"unknown, missing or repeated CSV headings: {odd}")
     # Records end at LF, which keeps line breaks inside quotes as they are. In a file with CRLF
     # endings that leaves a CR on the last field, which Spark would accept neither as a number nor
     # as a heading. So that field is cast afterwards, and the header is told by its text.
-    columns = CLASSIFIED_INVOICE_COLUMNS
-    first, *_, last = columns
+    columns, last = {name: CLASSIFIED_INVOICE_COLUMNS[name] for name in names}, names[-1]
     rows = spark.read.options(**_DIALECT).csv(
         path,
         schema=ddl(columns | {last: "string", "unparsed": "string"}),
@@ -45,12 +75,13 @@ def read_classified_invoices(spark: SparkSession, path: str) -> DataFrame:
         multiLine=True,
         dateFormat="yyyy-MM-dd",
     )
-    is_header = F.isnull(first) & (F.translate("unparsed", '"\r\n', "") == ",".join(columns))
-    complaint = F.concat(F.lit("malformed header or record in "), "_metadata.file_name")
+    if files:
+        rows = rows.where(F.col("_metadata.file_path").isin(files))
+    bare = F.translate("unparsed", f'"\r\n{_BYTE_ORDER_MARK}', "")
+    a_date = next(name for name in names if columns[name] == "date")
+    is_header = F.isnull(a_date) & (bare == ",".join(names))
+    complaint = F.concat(F.lit("malformed record in "), "_metadata.file_name")
     is_record = F.when(F.isnull("unparsed"), True).when(~is_header, F.raise_error(complaint))
-    last_value = F.nullif(F.btrim(last, F.lit("\r")), F.lit("")).cast(columns[last])
-    return (
-        rows.where(is_record)
-        .withColumn(last, last_value)
-        .selectExpr("monotonically_increasing_id() AS invoice_id", *columns)
-    )
+    text = F.regexp_replace(last, r"\r\z", "") if header.endswith("\r") else F.col(last)
+    value = F.nullif(text, F.lit("")).cast(columns[last])
+    return rows.where(is_record).withColumn(last, value).drop("unparsed")

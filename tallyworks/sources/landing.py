@@ -1,39 +1,78 @@
 """From files as they were handed in to the raw tables that the jobs read.
 
-Each function takes ``raw_files`` and gives one table's rows with two more columns: ``file_id``,
-and ``problem``, which is set on the single row that an unreadable file leaves.
+A file's ``folder`` names its upload and, after the first '/', its *place*, such as 'incoming'. Its
+name decides the table that it is for. Files of one table, name and (for exports and change files)
+place are *versions* of one file, of which the newest readable one is current.
+
+Every version that was ever handed in has a *receipt*, which says what became of it:
+
+- 'current': its records are in the table;
+- 'superseded': a newer version's are;
+- 'unreadable': see its ``problem``;
+- 'skipped': no table takes a file of this name.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import decode_utf8, has_extension
+from tallyworks.domain import SYSTEMS
+from tallyworks.errors import UnreadableFileError
+from tallyworks.functions.text import decode_utf8, first_verdict, has_extension
 from tallyworks.operators import change_files, exports
-from tallyworks.operators.frames import keep_last
-from tallyworks.operators.lookups import join_lookup
+from tallyworks.operators.frames import number_rows, spread, union_all
+from tallyworks.operators.lookups import join_large, join_lookup
 from tallyworks.operators.rowwise import flat_map
-from tallyworks.schemas import CELLS
-from tallyworks.sources import snapshot_files, workbooks
+from tallyworks.operators.snapshots import list_of_file
+from tallyworks.schemas import CELLS, INPUT_TABLES
 from tallyworks.sources.filesystem import Folder
-from tallyworks.sources.workbooks import UNREADABLE, first_sheet, read_workbook
+from tallyworks.sources.snapshot_files import TEXT_FORMATS, headed_records
+from tallyworks.sources.workbooks import correction_sheets, filled_rows
 
 CORRECTIONS_WORKBOOK = "weekly_overrides.xlsx"
+# The columns by which each table's rows tell the file that they came from.
+IDENTITY = {
+    "erp_rows": ["folder", "file_name"],
+    "sheet_rows": [],
+    "change_files": ["folder", "file_name"],
+    "snapshot_rows": ["file_name"],
+}
+RECEIPTS = {
+    "file_id": "bigint",
+    "folder": "string",
+    "file_name": "string",
+    "modified_at": "timestamp_ntz",
+    "place": "string",
+    "table_name": "string",
+    "status": "string",
+    "problem": "string",
+    "row_count": "bigint",
+    "digest": "string",
+    "file_no": "bigint",
+}
+
+_RECORDS = f"""
+    digest string, position bigint, sheet string, texts array<string>, cells {CELLS}, problem string
+"""
+_FILES_PER_EXPORT = 1 << 14
+_ROWS_PER_EXPORT = 1 << 24
+_ROWS_PER_SNAPSHOT = 1 << 30
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every file below a folder, as a row of ``raw_files`` with its folder relative to that one."""
-    relative = F.substr("path", F.lit(len(Folder(spark, path).qualified()) + 2))
+    """Every file below a folder, as a row of ``raw_files``. The folder's own name is the upload."""
+    relative = F.substr("path", F.lit(Folder(spark, path).qualified().rindex("/") + 2))
     since_epoch = "unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
     return (
         spark.read.format("binaryFile")
         .load(path, recursiveFileLookup=True)
         .select(
             F.xxhash64(relative).alias("file_id"),
-            F.regexp_replace(relative, r"/?[^/]*\z", "").alias("folder"),
+            F.regexp_replace(relative, r"/[^/]*\z", "").alias("folder"),
             F.substring_index(relative, "/", -1).alias("file_name"),
             F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch}").alias("modified_at"),
             F.col("content").alias("file_bytes"),
@@ -41,80 +80,148 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def erp_rows(raw_files: DataFrame) -> DataFrame:
-    """The data rows of validly named ERP workbooks, each cell under the heading of its column."""
-    files = exports.with_export_name(raw_files).where("extraction_date IS NOT NULL")
-    schema = f"file_id bigint, cells {CELLS}, problem string"
-    rows = flat_map(files.select("file_id", "file_bytes"), _export_rows, schema)
-    names = files.selectExpr("file_id", *exports.FILE, "modified_at AS landed_at")
-    return join_lookup(_with_row_ids(rows), names, ["file_id"])
+def unseen(files: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The files that have no receipt yet, each once, with ``place``, ``table_name`` and ``digest``."""
+    name = F.col("file_name")
+    is_change = name.rlike(rf"\A(?:{'|'.join(change_files.NAME_PREFIX.values())})")
+    is_list = has_extension(name, *TEXT_FORMATS, "xlsx") & F.isnotnull("list_name")
+    table = first_verdict(
+        erp_rows=F.isnotnull("extraction_date"),
+        sheet_rows=name == CORRECTIONS_WORKBOOK,
+        change_files=is_change & name.endswith(".json"),
+        snapshot_rows=is_list,
+    )
+    label = F.expr("to_json(struct(file_id, folder, file_name, string(modified_at)))")
+    digested = files.withColumn("digest", F.md5(F.concat(label.cast("binary"), "file_bytes")))
+    new = digested.dropDuplicates(["digest"]).join(receipts.select("digest"), "digest", "left_anti")
+    named = exports.with_export_name(new).withColumn("list_name", list_of_file())
+    return named.withColumns(
+        {"place": F.regexp_extract("folder", "(?s)/(.*)", 1), "table_name": table}
+    )
 
 
-def _export_rows(file: Any) -> list[tuple]:
-    rows = read_workbook(file.file_bytes, first_sheet)
-    if rows is None:
-        return [(file.file_id, None, UNREADABLE)]
-    headings = rows[0][2] if rows else []
-    padded = (values + [None] * len(headings) for _, _, values in rows[1:])
-    return [(file.file_id, list(zip(headings, values, strict=False)), None) for values in padded]
+def read_records(files: DataFrame) -> DataFrame:
+    """The records of all files that a table takes. An unreadable file ends with a ``problem``."""
+    text = decode_utf8("file_bytes")
+    changes = files.where("table_name = 'change_files'").select(
+        "digest",
+        F.lit(1).cast("bigint").alias("position"),
+        text.alias("body_text"),
+        F.when(text.isNull(), "invalid_utf8").alias("problem"),
+    )
+    others = files.where("table_name != 'change_files'").select(
+        "digest", "table_name", "list_name", "file_name", "file_bytes"
+    )
+    return union_all([changes, flat_map(spread(others, "digest"), _records_of, _RECORDS)])
+
+
+def _records_of(file: Any) -> Iterator[tuple]:
+    try:
+        if file.table_name == "sheet_rows":
+            rows = filled_rows(file.file_bytes, correction_sheets)
+            yield from ((file.digest, no, sheet, texts, None, None) for sheet, no, texts in rows)
+            return
+        position = 0
+        records = headed_records(file.file_name, file.file_bytes, file.list_name)
+        for position, cells in enumerate(records, 1):
+            yield file.digest, position, None, None, cells, None
+        if not position and file.table_name == "snapshot_rows":
+            # This row is no record. It lets an export of an empty list replace the one before.
+            yield file.digest, None, None, None, None, None
+    except UnreadableFileError as problem:
+        yield file.digest, None, None, None, None, str(problem)
+
+
+def judge(receipts: DataFrame, files: DataFrame, records: DataFrame) -> DataFrame:
+    """The earlier receipts and those of new files, each with its ``status`` now and what it ``was``.
+
+    Of versions with equal times, the one in the greatest folder and then with the greatest id wins,
+    so the order in which they were landed never matters.
+    """
+    outcomes = records.groupBy("digest").agg(
+        F.max("problem").alias("problem"),
+        F.when(F.count("problem") == 0, F.count("position")).alias("row_count"),
+    )
+    new = files.drop("file_bytes").join(outcomes, "digest", "left").fillna({"row_count": 0})
+    everything = union_all([receipts, new]).select(*RECEIPTS).withColumn("was", F.col("status"))
+    placed = [table for table, columns in IDENTITY.items() if "folder" in columns]
+    newest = (
+        everything.where("table_name IS NOT NULL AND problem IS NULL")
+        .groupBy("table_name", "file_name", F.when(F.col("table_name").isin(placed), F.col("place")))
+        .agg(F.expr("max(struct(modified_at, folder, file_id, digest)).digest AS digest"))
+        .selectExpr("digest", "true AS is_newest")
+    )
+    status = first_verdict(
+        skipped=F.isnull("table_name"),
+        unreadable=F.isnotnull("problem"),
+        current=F.col("is_newest"),
+        otherwise="superseded",
+    )
+    return everything.join(newest, "digest", "left").withColumn("status", status).drop("is_newest")
 
 
-def sheet_rows(raw_files: DataFrame) -> DataFrame:
-    """The rows of the newest corrections workbook."""
-    newest = _newest_of_each_name(raw_files.where(F.col("file_name") == CORRECTIONS_WORKBOOK))
-    return workbooks.scan(newest, workbooks.all_sheets)
+def is_arriving() -> Column:
+    """Whether a judged receipt has just become current."""
+    return F.expr("status = 'current' AND was IS NULL")
 
 
-def snapshot_rows(raw_files: DataFrame) -> DataFrame:
-    """The records of mailbox list exports. Of several files with one name, the newest counts."""
-    routed = snapshot_files.route(raw_files, (*snapshot_files.TEXT_FORMATS, "xlsx"))
-    records = snapshot_files.scan(_newest_of_each_name(routed))
-    names = routed.select("file_id", "file_name", "modified_at")
-    return join_lookup(_with_row_ids(records), names, ["file_id"])
+def is_displaced() -> Column:
+    """Whether a judged receipt has just stopped being current."""
+    return F.expr("status != 'current' AND was <=> 'current'")
 
 
-def change_file_rows(raw_files: DataFrame) -> DataFrame:
-    """The dashboard's change files. One that is not UTF-8 has no body, and so is rejected later."""
-    name = F.col("file_name")
-    is_change = name.rlike(rf"\A(?:{'|'.join(change_files.NAME_PREFIX.values())})")
-    return raw_files.where(is_change & has_extension(name, "json")).withColumns(
+def number_files(judged: DataFrame) -> DataFrame:
+    """The receipts whose rows are to be written, each with a ``file_no`` that was never used.
+
+    These are the arriving files, and the change files that share a name with one. Among change
+    files of one name the number decides, so it has to rise with their time and then their place.
+    """
+    name = ["table_name", "file_name"]
+    arriving = judged.where(is_arriving())
+    settled = judged.where("status = 'current' AND was = 'current' AND table_name = 'change_files'")
+    namesakes = join_large(settled, arriving.select(*name).distinct(), name, "left_semi")
+    numbered = number_rows(union_all([arriving, namesakes]), [*name, "modified_at", "place"])
+    used = judged.agg(F.max("file_no")).first()[0] or 0
+    return numbered.withColumn("file_no", F.col("sort_no") + used).drop("sort_no")
+
+
+def table_rows(table: str, records: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The rows of a raw table from those ``records`` whose files are current."""
+    files = receipts.where(F.col("table_name") == table)
+    first_id = F.col("file_no") * _ROWS_PER_SNAPSHOT
+    if table == "erp_rows":
+        files, first_id = exports.with_export_name(files), _first_export_id()
+    files = files.withColumn("first_id", first_id).where("status = 'current'")
+    files = files.select("digest", "place", "file_name", "modified_at", "file_no", "first_id")
+    rows = join_lookup(records, files, ["digest"]).withColumns(
         {
+            "folder": F.col("place"),
             "landed_at": F.col("modified_at"),
-            "body_text": decode_utf8("file_bytes"),
-            "problem": F.lit(None).cast("string"),
+            "file_id": F.col("file_no"),
+            "row_no": F.col("position"),
+            "row_id": F.col("first_id") + F.zeroifnull("position"),
+            "cells": F.col("texts" if table == "sheet_rows" else "cells"),
         }
     )
+    return rows.select(*INPUT_TABLES[table])
 
 
-READERS = {
-    "erp_rows": erp_rows,
-    "sheet_rows": sheet_rows,
-    "snapshot_rows": snapshot_rows,
-    "change_files": change_file_rows,
-}
+def _first_export_id() -> Column:
+    """Where an export's row ids begin: they rise with its date, then its system.
+
+    Files for the same date and system are told apart by the order in which they first became
+    current, so no later landing changes the ids of a file's rows.
+    """
+    export = ["extraction_date", "source_system"]
+    since = F.min("file_no").over(Window.partitionBy(*export, "place", "file_name"))
+    slot = F.dense_rank().over(Window.partitionBy(*export).orderBy(since.asc_nulls_last()))
+    slot = F.when(slot < _FILES_PER_EXPORT, slot).otherwise(F.raise_error("too many exports"))
+    day = F.date_diff("extraction_date", F.expr("DATE '0000-01-01'")).cast("bigint")
+    system = F.array_position(F.lit(sorted(SYSTEMS)), F.col("source_system"))
+    return ((day * len(SYSTEMS) + system) * _FILES_PER_EXPORT + slot) * _ROWS_PER_EXPORT
 
 
 def problems(rows: DataFrame, raw_files: DataFrame) -> DataFrame:
     """The files that left a ``problem`` instead of rows, by folder and name."""
     unreadable = rows.where("problem IS NOT NULL").select("file_id", "problem")
     return raw_files.select("file_id", *exports.FILE).join(unreadable, "file_id")
-
-
-def receipts(rows: DataFrame, raw_files: DataFrame) -> DataFrame:
-    """Every file with the table that it went to, if any, and its row count or problem."""
-    landed = rows.groupBy("file_id", "table_name", "problem").agg(
-        F.count_if(F.isnull("problem")).alias("row_count")
-    )
-    names = raw_files.select("file_id", *exports.FILE)
-    return names.join(landed, "file_id", "left").fillna({"row_count": 0})
-
-
-def _with_row_ids(rows: DataFrame) -> DataFrame:
-    """A file's rows leave one task in order, so these ids rise with the position in the file."""
-    return rows.withColumn("row_id", F.monotonically_increasing_id())
-
-
-def _newest_of_each_name(files: DataFrame) -> DataFrame:
-    listing = files.select("file_id", "file_name", "modified_at")
-    newest = keep_last(listing, ["file_name"], F.struct("modified_at", "file_id"))
-    return join_lookup(files, newest.select("file_id"), ["file_id"], "left_semi")

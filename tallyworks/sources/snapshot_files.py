@@ -9,31 +9,28 @@ from __future__ import annotations
 import csv
 import io
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import chain, repeat
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.errors import UnreadableFileError
 from tallyworks.functions.text import has_extension
 from tallyworks.operators.rowwise import flat_map
 from tallyworks.operators.snapshots import list_of_file
 from tallyworks.schemas import CELLS
-from tallyworks.sources.workbooks import UNREADABLE, first_sheet, read_workbook
+from tallyworks.sources.workbooks import headed_rows
 
 TEXT_FORMATS = ("csv", "json")
 
-Record = dict[str, str | None]
+Record = list[tuple[str, str | None]]
 
 
-class _UnreadableError(Exception):
-    """Carries the name of what is wrong with a file."""
-
-
-def route(raw_files: DataFrame, formats: Sequence[str] = TEXT_FORMATS) -> DataFrame:
-    """The files of these formats, each with its ``list_name``, null if it has none."""
-    files = raw_files.where(has_extension("file_name", *formats))
+def route(raw_files: DataFrame) -> DataFrame:
+    """The CSV and JSON files, each with its ``list_name``, null if it has none."""
+    files = raw_files.where(has_extension("file_name", *TEXT_FORMATS))
     return files.withColumn("list_name", list_of_file())
 
 
@@ -49,39 +46,37 @@ def cells(records: DataFrame) -> DataFrame:
     return records.select("file_id", "list_name", "record_no", F.inline("cells"))
 
 
-def _rows(file: Any) -> list[tuple]:
-    try:
-        records, problem = _records(file), None
-    except _UnreadableError as error:
-        records, problem = [], str(error)
-    numbered = [(number, list(record.items())) for number, record in enumerate(records, 1)]
-    return [(file.file_id, file.list_name, *row, problem) for row in numbered or [(None, None)]]
-
-
-def _records(file: Any) -> list[Record]:
-    extension = file.file_name.rpartition(".")[2].lower()
+def headed_records(file_name: str, content: bytes, list_name: str) -> Iterable[Record]:
+    """A file's records, one at a time. Only a workbook can prove unreadable after the first."""
+    extension = file_name.rpartition(".")[2].lower()
     if extension == "xlsx":
-        rows = read_workbook(file.file_bytes, first_sheet)
-        if rows is None:
-            raise _UnreadableError(UNREADABLE)
-        return _under_headings(values for _, _, values in rows if any(values))
+        return headed_rows(content)
     try:
-        text = file.file_bytes.decode()
+        text = content.decode()
     except UnicodeDecodeError as error:
-        raise _UnreadableError("invalid_utf8") from error
-    return _csv_records(text) if extension == "csv" else _json_records(text, file.list_name)
+        raise UnreadableFileError("invalid_utf8") from error
+    return _csv_records(text) if extension == "csv" else _json_records(text, list_name)
 
 
-def _under_headings(lines: Iterable[list]) -> list[Record]:
-    lines = filter(None, lines)
-    headings = next(lines, [])
-    return [dict(zip(headings, chain(values, repeat(None)), strict=False)) for values in lines]
+def _rows(file: Any) -> Iterator[tuple]:
+    number, problem = 0, None
+    try:
+        records = headed_records(file.file_name, file.file_bytes, file.list_name)
+        for number, record in enumerate(records, 1):
+            yield file.file_id, file.list_name, number, record, None
+    except UnreadableFileError as error:
+        problem = str(error)
+    if not number:
+        yield file.file_id, file.list_name, None, None, problem
 
 
-def _csv_records(text: str) -> list[Record]:
+def _csv_records(text: str) -> Iterator[Record]:
     csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    lines = io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline="")
-    return _under_headings(csv.reader(lines))
+    content = io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline="")
+    lines = filter(None, csv.reader(content))
+    headings = next(lines, [])
+    for values in lines:
+        yield list(dict(zip(headings, chain(values, repeat(None)), strict=False)).items())
 
 
 class _Number(str):
@@ -95,17 +90,18 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _json_records(text: str, list_name: str) -> list[Record]:
+def _json_records(text: str, list_name: str) -> Iterator[Record]:
     try:
         items = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
     except (ValueError, RecursionError) as error:
-        raise _UnreadableError("invalid_json") from error
+        raise UnreadableFileError("invalid_json") from error
     if isinstance(items, dict):
         items = next(filter(None, map(items.get, ("value", "rows", list_name))), [])
     if not isinstance(items, list):
-        raise _UnreadableError("no_record_array")
-    objects = (item for item in items if isinstance(item, dict))
-    return [{_cell_text(k): _cell_text(v) for k, v in item.items()} for item in objects]
+        raise UnreadableFileError("no_record_array")
+    for item in items:
+        if isinstance(item, dict):
+            yield list({_cell_text(key): _cell_text(value) for key, value in item.items()}.items())
 
 
 def _cell_text(value: Any) -> str | None:

@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from functools import reduce
+from itertools import zip_longest
 from typing import Any
 from xml.etree import ElementTree as xml
 from zipfile import ZipFile
@@ -20,10 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.domain import FIRST_DATA_ROW
+from tallyworks.errors import UnreadableFileError
 from tallyworks.functions.dates import SPREADSHEET_EPOCH
 from tallyworks.functions.text import has_extension, trim
 from tallyworks.operators.frames import spread
+from tallyworks.operators.lookups import join_lookup
 from tallyworks.operators.rowwise import flat_map
+from tallyworks.session import materialize
 
 # Given a workbook's sheet names in tab order, the sheets to read and the first row of each.
 SheetChoice = Callable[[list[str]], dict[str, int]]
@@ -32,6 +36,8 @@ UNREADABLE = "bad_workbook"
 
 # The format's built-in number formats that show a date.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
+# Python also counts four separator controls as white space, which Unicode does not.
+_NOT_BLANK = re.compile(r"[\S\x1c-\x1f]")
 _FORMAT_DECORATION = r'"[^"]*"|\[[^\]]*\]|\\.'
 
 
@@ -45,23 +51,32 @@ def all_sheets(names: list[str]) -> dict[str, int]:
     return dict.fromkeys(names, 1)
 
 
+def correction_sheets(names: list[str]) -> dict[str, int]:
+    """The data rows of those corrections sheets that are there."""
+    return {name: FIRST_DATA_ROW[name] for name in names if name in FIRST_DATA_ROW}
+
+
 def data_sheets(names: list[str]) -> dict[str, int]:
     """The data rows of the corrections sheets if there are any, else the first sheet."""
-    return {n: FIRST_DATA_ROW[n] for n in names if n in FIRST_DATA_ROW} or first_sheet(names)
+    return correction_sheets(names) or first_sheet(names)
 
 
 def scan(raw_files: DataFrame, choose: SheetChoice = data_sheets) -> DataFrame:
     """One row per sheet row, with its cells by position; an unreadable file gives a ``problem``."""
 
-    def expand(file: Any) -> list[tuple]:
-        rows = read_workbook(file.file_bytes, choose)
-        if rows is None:
-            return [(file.file_id, None, None, None, UNREADABLE)]
-        return [(file.file_id, *row, None) for row in rows]
+    def expand(file: Any) -> Iterator[tuple]:
+        try:
+            for row in read_workbook(file.file_bytes, choose):
+                yield file.file_id, *row, None
+        except UnreadableFileError as problem:
+            yield file.file_id, None, None, None, str(problem)
 
     workbooks = raw_files.where(has_extension("file_name", "xlsx")).select("file_id", "file_bytes")
     schema = "file_id bigint, sheet string, row_no bigint, cells array<string>, problem string"
-    return flat_map(spread(workbooks, "file_id"), expand, schema)
+    rows = materialize(flat_map(spread(workbooks, "file_id"), expand, schema))
+    # Rows are handed on as they are read, so a file may turn out damaged after it gave some.
+    damaged = rows.where("problem IS NOT NULL")
+    return join_lookup(rows, damaged.select("file_id"), ["file_id"], "left_anti").union(damaged)
 
 
 def cells(sheet_rows: DataFrame) -> DataFrame:
@@ -74,21 +89,35 @@ def cells(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def read_workbook(content: bytes, choose: SheetChoice) -> list[tuple[str, int, list]] | None:
-    """The sheet, number and cells of each chosen row; None if the workbook cannot be read."""
+def read_workbook(content: bytes, choose: SheetChoice) -> Iterator[tuple[str, int, list]]:
+    """The sheet, number and cells of each chosen row, one at a time, up to any damage."""
     try:
         book = _Workbook(ZipFile(io.BytesIO(content)))
-        return [
-            (sheet, row_no, values)
-            for sheet, first_row in choose(list(book.sheets)).items()
-            for row_no, values in book.rows(sheet)
-            if row_no >= first_row
-        ]
+        for sheet, first_row in choose(list(book.sheets)).items():
+            yield from ((sheet, no, values) for no, values in book.rows(sheet) if no >= first_row)
     except MemoryError:
         raise
-    except Exception:
+    except Exception as error:
         # A damaged archive can fail in the zip, deflate or XML layer, each with errors of its own.
-        return None
+        raise UnreadableFileError(UNREADABLE) from error
+
+
+def filled_rows(content: bytes, choose: SheetChoice) -> Iterator[tuple[str, int, list]]:
+    """The chosen rows that have a cell which is not blank, with null for the blank ones."""
+    for sheet, row_no, values in read_workbook(content, choose):
+        filled = [value if value and _NOT_BLANK.search(value) else None for value in values]
+        if any(filled):
+            yield sheet, row_no, filled
+
+
+def headed_rows(content: bytes) -> Iterator[list[tuple[str, str | None]]]:
+    """The first sheet's filled rows below row 1, each with a cell for every heading of that row."""
+    headings: list[str | None] = []
+    for _, row_no, values in filled_rows(content, first_sheet):
+        if row_no == 1:
+            headings = values
+        else:
+            yield [(heading, value) for heading, value in zip_longest(headings, values) if heading]
 
 
 class _Workbook:

@@ -120,13 +120,13 @@ def test_a_folder_of_real_files_is_landed_and_refreshed(spark, tables, tmp_path,
         (drop / name).write_bytes(content)
 
     landed = plans.land_files(spark, tables(), out, drop_dir=str(drop))
-    assert rows(landed, "folder", "table_name", "problem", "row_count") == [
-        ("", None, None, 0),
-        ("", "sheet_rows", None, 1),
-        ("Calendar/pending", "change_files", None, 1),
-        ("incoming", "erp_rows", None, 3),
-        ("incoming", "erp_rows", "bad_workbook", 0),
-        *[("list exports", "snapshot_rows", None, 1)] * 2,
+    assert rows(landed, "place", "table_name", "status", "problem", "row_count") == [
+        ("", None, "skipped", None, 0),
+        ("", "sheet_rows", "current", None, 1),
+        ("Calendar/pending", "change_files", "current", None, 1),
+        ("incoming", "erp_rows", "current", None, 3),
+        ("incoming", "erp_rows", "unreadable", "bad_workbook", 0),
+        *[("list exports", "snapshot_rows", "current", None, count) for count in (0, 1)],
     ]
     statuses = plans.import_sla_snapshots(spark, out, out)
     assert rows(statuses, "status", "rows_read") == [("current", 0), ("current", 1)]

@@ -13,9 +13,10 @@ from tallyworks.domain import UploadPolicy
 from tallyworks.errors import JobError, NoInputError
 from tallyworks.expected_sql import expected_sql
 from tallyworks.operators import ingest
+from tallyworks.plans.imports.steps import take_over_invoices
 from tallyworks.sources.csv_files import CLASSIFIED_INVOICE_COLUMNS
 from tallyworks.sources.warehouse import Warehouse
-from tests.support.checks import assert_same_rows, duck, failing, lookup, rows
+from tests.support.checks import assert_same_rows, count_scans, duck, failing, lookup, rows
 from tests.support.tables import EXTRACTION, FRI, MON, THU, WED, complete, export_row, read_table
 
 NEXT = EXTRACTION + timedelta(days=7)
@@ -77,6 +78,51 @@ def test_only_a_rebuild_drops_extractions_that_have_no_file(spark, tables, out):
     assert rows(rebuilt, "extraction_date") == rows(ledger, "extraction_date") == [(NEXT,)]
 
 
+def test_a_load_in_place_keeps_the_extractions_that_were_there(spark, tables):
+    data = tables(invoices=[{}], erp_rows=[export_row(day=NEXT, entry_date="soon")])
+    assert rows(plans.load_extractions(spark, data, data), "extraction_date") == [(EXTRACTION,)]
+    assert rows(plans.all_weeks(spark, data), "extraction_date") == [(EXTRACTION,), (NEXT,)]
+
+
+def test_a_load_reads_the_rows_once_to_list_files_and_once_to_parse(spark, tables, monkeypatch):
+    data = tables(erp_rows=[export_row(entry_date=MON)] * 10)
+    rows_read = count_scans(monkeypatch, spark, "erp_rows")
+    plans.load_extractions(spark, data)
+    assert rows_read.value == 2 * 10
+
+
+def test_upload_rules_are_counted_together_and_alone(spark, tables):
+    documents = [
+        {"supplier_number": 77, "document_type": "1H"},
+        {"supplier_number": 77, "vendor_name": "ACME 12"},
+        {"supplier_number": 88, "reference": " UP-1"},
+        {"supplier_number": 88, "vendor_name": "not acme 3"},
+    ]
+    data = tables(erp_rows=[export_row(company_code="K2", **fields) for fields in documents])
+    hits = plans.upload_rule_hits(spark, data, UploadPolicy(("DEAD", "DEAD"), (r"^acme \d+",)))
+    assert rows(hits) == [
+        ("session", None, None, "DEAD", 0, 0, 0),
+        ("supplier", "K2", "77", None, 2, 1, 1),
+        ("supplier", "K2", "88", "UP-", 1, 1, 0),
+        ("vendor", None, None, r"^acme \d+", 1, 0, 0),
+    ]
+
+
+def test_the_stored_ledger_is_checked_against_the_stored_invoices(spark, tables, out):
+    later = NEXT + 7 * DAY
+    warehouse = Warehouse(spark, out, tables(invoices=[{}, {"extraction_date": NEXT}]))
+    take_over_invoices(warehouse)
+    changed = [{}, *[{"extraction_date": NEXT}] * 2, {"extraction_date": later, "amount": None}]
+    with warehouse.transaction() as tx:
+        tx.replace("invoices", Warehouse(spark, tables(invoices=changed)).read("invoices"))
+    checked = plans.check_ledger(spark, out)
+    assert rows(checked, "extraction_date", "total_amount", "status", "is_latest") == [
+        (EXTRACTION, -1, "match", False),
+        (NEXT, -2, "differs", True),
+        (later, None, "no_ledger", False),
+    ]
+
+
 def test_no_usable_file_is_an_error(spark, tables):
     with pytest.raises(NoInputError):
         plans.load_extractions(spark, tables(erp_rows=[export_row(folder="incoming/old")]))
@@ -103,6 +149,14 @@ class TestReload:
         systems = lookup(warehouse.read("import_ledger"), "extraction_date", "systems")
         assert systems == {EXTRACTION: "SYS-B", NEXT: "SYS-A"}
 
+    def test_the_findings_of_other_dates_stay(self, spark, tables, out):
+        data = tables(erp_rows=[export_row(day=d, document_type="??") for d in (EXTRACTION, NEXT)])
+        plans.load_extractions(spark, data, out)
+        plans.reload_extraction(spark, tables(erp_rows=[export_row(document_type="KR")]), out)
+        warehouse = Warehouse(spark, out)
+        assert rows(warehouse.read("unknown_doc_types")) == [(NEXT, "??", 1)]
+        assert warehouse.read("missing_systems").count() == 8
+
     def test_the_latest_date_is_found(self, spark, tables):
         data = tables(erp_rows=[export_row(day=day, entry_date=MON) for day in (NEXT, EXTRACTION)])
         reloaded = plans.reload_extraction(spark, data, latest=True)
@@ -149,10 +203,12 @@ class TestBootstrap:
 
     @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-    def test_every_value_survives(self, spark, awkward, tmp_path, out, ending, quoting):
+    @pytest.mark.parametrize("last", ["is_reversal", "vendor_name"])
+    def test_every_value_survives(self, spark, awkward, tmp_path, out, last, ending, quoting):
         tricky = complete("invoices", [{"vendor_name": text} for text in self.TRICKY])
         invoices = read_table(awkward, "invoices") + tricky
-        path = self.write(tmp_path, invoices, lineterminator=ending, quoting=quoting)
+        columns = sorted(CLASSIFIED_INVOICE_COLUMNS, key=last.__eq__)
+        path = self.write(tmp_path, invoices, columns, lineterminator=ending, quoting=quoting)
         expected = [
             [None if row[column] == "" else row[column] for column in CLASSIFIED_INVOICE_COLUMNS]
             for row in invoices
@@ -166,10 +222,10 @@ class TestBootstrap:
         plans.bootstrap_invoices(spark, self.write(tmp_path, two), out)
         with pytest.raises(NoInputError):
             plans.bootstrap_invoices(spark, self.write(tmp_path, []), out)
-        with pytest.raises(Exception, match="malformed header or record in invoices.csv"):
+        with pytest.raises(Exception, match="malformed record in invoices.csv"):
             plans.bootstrap_invoices(spark, self.write(tmp_path, [two[0] | {"amount": "x"}]), out)
         renamed = [c.replace("country", "region") for c in CLASSIFIED_INVOICE_COLUMNS]
-        with pytest.raises(Exception, match="malformed header or record in invoices.csv"):
+        with pytest.raises(JobError, match="headings: ..country.. .region"):
             plans.bootstrap_invoices(spark, self.write(tmp_path, two, renamed), out)
         assert Warehouse(spark, out).read("invoices").count() == 2
         assert plans.bootstrap_invoices(spark, self.write(tmp_path, two[:1]), out).count() == 1
