@@ -6,13 +6,15 @@ many paragraphs stand side by side. That subtree is the heart of the article. Th
 its path to the body is the threshold that further parts of the article have to reach.
 
 Density cannot tell a well-written comment or notice from an article. So elements that declare
-themselves as something else, by their tag, role, id or class, are emptied before it is measured.
+themselves as something else, by their tag, role, id or class, are emptied before it is measured, and
+a run of boxes with bylines is taken for comments.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,6 +42,7 @@ _OTHER_NAMES = frozenset(
     sponsored subscribe toolbar topbar widget widgets""".split()
 )
 _HEADER_NAMES = frozenset(["head", "header"])
+_ARTICLE_NAMES = frozenset(["article", "entry", "post", "story"])
 # Classes such as 'has-sidebar' or 'tag-social' describe an article instead of naming a part.
 _DESCRIPTION = re.compile(r"(?:^|\s)(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -48,6 +51,7 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECAS
 _PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
 _CONTAINERS = frozenset("article body center div form main section td".split())
 _MOSTLY_LINKS = 0.6
+_LONGEST_BYLINE = 60
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -76,8 +80,9 @@ def main_text(html: str) -> str:
     measure(body)
     if not body.densest.density_sum:
         return ""
-    threshold = min(element.density for element in body.densest.path())
-    main = _whole_of(body.densest)
+    heart = _heart(body)
+    threshold = min(element.density for element in heart.path())
+    main = _whole_of(heart)
     _empty_strangers(main, threshold)
     parts = _article_parts(body, main, threshold)
     return "\n\n".join(block for part in parts for block in _blocks(part, threshold))
@@ -145,17 +150,19 @@ def _empty_declared_boilerplate(body: Element) -> None:
     while waiting:
         element, in_article = waiting.pop()
         tag, attributes = element.tag, element.attributes
-        if tag in _OTHER_TAGS or (attributes and _is_hidden_or_other(attributes)):
+        # A heading's id repeats its words, and classes inside code name its syntax.
+        names = _names(attributes) if attributes and tag not in HEADINGS else set()
+        in_article = in_article or tag in ("article", "main") or bool(names & _ARTICLE_NAMES)
+        if tag in _OTHER_TAGS or (tag == "header" and not in_article):
             element.empty()
-        elif tag == "header" and not in_article and not _heads_paragraphs(element):
+        elif attributes and _is_hidden_or_other(attributes):
             element.empty()
-        else:
-            names = _names(attributes) if attributes else set()
-            is_header = names & _HEADER_NAMES and not (in_article or _heads_paragraphs(element))
-            if tag == "form" or is_header or names & _OTHER_NAMES:
+        elif tag not in ("pre", "code"):
+            if tag == "form" or names & _OTHER_NAMES or (names & _HEADER_NAMES and not in_article):
                 suspects.append(element)
-            inside = in_article or tag in ("article", "main")
-            waiting += [(child, inside) for child in element.children]
+            # A header that stands beside paragraphs is theirs, and not the site's.
+            in_article |= element is not body and any(c.tag == "p" for c in element.children)
+            waiting += [(child, in_article) for child in element.children]
     if any(element.children for element in suspects):
         _count(body)
     page = body.characters - body.link_characters
@@ -178,22 +185,40 @@ def _names(attributes: dict) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub(" ", names))}
 
 
-def _heads_paragraphs(header: Element) -> bool:
-    """Whether a header calls itself that of an article, not that of the site."""
-    return bool(_names(header.attributes) & {"article", "entry", "post", "story"})
+def _heart(body: Element) -> Element:
+    """The subtree with the greatest density sum, unless that is talk about an article elsewhere."""
+    densest, titled = body.densest, body
+    while inner := next((child for child in titled.children if child.holds_title), None):
+        titled = inner
+    article = next((element for element in titled.path() if element.tag == "article"), None)
+    if article and article.characters > titled.characters:
+        return article.densest
+    if titled.tag == "h1" and any(child.tag == "p" for child in titled.parent.children):
+        outside = takewhile(lambda element: not element.holds_title, densest.path())
+        if any(map(_is_thread, outside)):
+            return titled.parent
+    return densest
+
+
+def _is_thread(element: Element) -> bool:
+    """Whether an element consists mostly of two or more boxes that each begin with a byline."""
+    posts = [child for child in element.children if _has_byline(child)]
+    return len(posts) > 1 and 2 * sum(post.characters for post in posts) > element.characters
+
+
+def _has_byline(box: Element) -> bool:
+    first = next((child for child in box.children if child.characters), None)
+    is_short = first is not None and first.characters <= min(_LONGEST_BYLINE, box.characters / 2)
+    return box.tag in ("div", "article") and is_short and first.tag not in _PARAGRAPHS
 
 
 def _whole_of(heart: Element) -> Element:
     """The article around the densest subtree, which may be one paragraph, list or section of it."""
-    for element in heart.path():
-        if element.tag == "article":
-            return element
-    whole = heart
-    while (parent := whole.parent) and (
-        whole.tag not in _CONTAINERS and whole is heart or _continues(whole, parent)
-    ):
-        whole = parent
-        heart = heart if whole.tag in _CONTAINERS else whole
+    if article := next((element for element in heart.path() if element.tag == "article"), None):
+        return article
+    whole = next(element for element in heart.path() if element.tag in _CONTAINERS)
+    while whole.parent and _continues(whole, whole.parent):
+        whole = whole.parent
     return whole
 
 
@@ -211,9 +236,13 @@ def _look(element: Element) -> tuple[str, str | None]:
 
 
 def _empty_strangers(main: Element, threshold: float) -> None:
-    """Where a short article makes its wrapper the densest, empty the thin boxes beside it."""
+    """Empty threads of comments; and where ``main`` only wraps the article, thin boxes too."""
     strongest = max(main.children, key=lambda child: child.densest.density_sum, default=main)
-    if main.tag == "article" or _has_paragraphs(main) or not _has_paragraphs(strongest.densest):
+    is_wrapper = not _has_paragraphs(main)
+    for child in main.children:
+        if _is_thread(child) and not (child.holds_title or (is_wrapper and child is strongest)):
+            child.empty()
+    if main.tag == "article" or not (is_wrapper and _has_paragraphs(strongest.densest)):
         return
     for child in main.children:
         is_thin = child.density < threshold or not _has_paragraphs(child.densest)

@@ -31,6 +31,11 @@ PAGES = {
     "density alone": f"""<div>{LINKS}</div><div><div>{ARTICLE}<div>{LINKS}</div></div>
         <div><div>Skates at half price</div>{LINKS}</div></div>
         <div><div><a href="/odo">Odo</a><div>Nice one!</div></div></div><div>The Gazette</div>""",
+    "unnamed comments outweigh it": f"""<div>{LINKS}</div><div><div>{ARTICLE}</div>
+        <div><h3>Talk</h3>{f'<div><b>Odo</b> wrote:{REMARK}</div>' * 4}</div></div>""",
+    "a long notice outweighs it": f"<div>{REMARK * 2}</div><article>{ARTICLE}</article>",
+    "header beside its paragraphs": f"""<header>The Gazette</header><div>
+        <header><h1 id="social-ice">Ice</h1></header><p>{FIRST}<p>Oh.<p>{SECOND}</div>""",
     "layout table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>The Gazette</table>",
     "title apart": f"""<div>{LINKS}</div><h1>Ice</h1>
         <div><p>{FIRST}</p><p>Oh.</p><p>{SECOND}</p></div>""",
