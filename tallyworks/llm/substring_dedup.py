@@ -90,14 +90,20 @@ def remove_repeats(
         covering[window:] -= covering[:-window].copy()
         yield [batch["doc_id"], *words.without(covering > 0)]
 
-    probed = blocks.hits(map_slices(texts, index_and_probe, _PACKETS))
+    probed = blocks.hits(map_slices(_in_fixed_order(texts), index_and_probe, _PACKETS))
     anchors = materialize(probed)
     # The probes are by far the largest shuffle, and the checkpoint has made them needless.
     probed.rdd.cleanShuffleDependencies(blocking=True)
-    repeats = windows.hits(map_slices(texts.join(anchors, "route"), extend, _PACKETS))
+    anchored = _in_fixed_order(texts.join(anchors, "route"))
+    repeats = windows.hits(map_slices(anchored, extend, _PACKETS))
     return map_slices(texts.join(repeats, "route", "left"), cut, _RESULT)
 
 
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """What a task sends depends on how it slices its rows, so a rerun has to slice them alike."""
+    return texts.sortWithinPartitions("route", "doc_id", "text")
+
+
 class _Words:
     """The words of a slice of documents, laid end to end."""
 
