@@ -85,7 +85,8 @@ class BlockMaxIndex:
             found.append((query[hits], pivot[hits], scores))
 
             # Nothing can change before a block ends or another list joins in.
-            change = np.minimum.reduceat(np.where(leading, self._block_last[block] + 1, item), firsts)
+            change = np.where(leading, self._block_last[block] + 1, item)
+            change = np.minimum.reduceat(change, firsts)
             target = np.where(promising, pivot[firsts] + 1, np.minimum(change, self._end))
             moved = self._key(term[leading], target[owner[leading]])
             item[leading] = self._item[np.searchsorted(self._postings, moved)]

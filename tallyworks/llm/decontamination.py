@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import begins_run, offsets_of, places, split_words
+from tallyworks.llm.arrays import begins_run, places, split_words
 from tallyworks.llm.bm25 import BlockMaxIndex, bm25_postings
 from tallyworks.llm.documents import free_name
 from tallyworks.llm.workers import per_text, share

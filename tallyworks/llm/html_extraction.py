@@ -6,8 +6,8 @@ many paragraphs stand side by side. That subtree is the heart of the article. Th
 its path to the body is the threshold that further parts of the article have to reach.
 
 Density cannot tell a well-written comment or notice from an article. So elements that declare
-themselves as something else, by their tag, role, id or class, are emptied before it is measured, and
-a run of boxes with bylines is taken for comments.
+themselves as something else, by their tag, role, id or class, are emptied before it is measured,
+and a run of boxes with bylines is taken for comments.
 """
 
 from __future__ import annotations
@@ -36,10 +36,10 @@ _OTHER_ROLES = frozenset(
 )
 _OTHER_NAMES = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
-    breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer gdpr
-    login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    rail recommended related replies reply respond share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget widgets""".split()
+    breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer
+    gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo rail recommended related replies reply respond share sharing side sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget widgets""".split()
 )
 _HEADER_NAMES = frozenset(["head", "header"])
 _ARTICLE_NAMES = frozenset(["article", "entry", "post", "story"])

@@ -47,7 +47,10 @@ TEMPLATES = (
         "software and associated documentation files, to deal in the Software without restriction",
     ),
     ("mit", "SPDX-License-Identifier: MIT"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    (
+        "mpl-2",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
     ("mpl-2", "Mozilla Public License, version 2.0"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )

@@ -77,9 +77,10 @@ def scan_licenses(
         "exists(found, other -> size(other.shared) > size(own.shared) "
         "AND size(array_except(own.shared, other.shared)) = 0)"
     )
+    best = F.expr(f"filter(found, own -> NOT {outdone}).label")
     per_document = gathered.groupBy("document").agg(
         F.flatten(F.collect_list("found")).alias("found"),
-        F.flatten(F.collect_set(F.expr(f"filter(found, own -> NOT {outdone}).label"))).alias("best"),
+        F.flatten(F.collect_set(best)).alias("best"),
     )
     return scanned.join(per_document, "document", "left").selectExpr(
         "document.doc_id",
@@ -104,8 +105,8 @@ def _read_once(docs: DataFrame, vocabulary: list[str], phrases: Wordings) -> Dat
         F.split(lowered, _BLOCK_END),
         lambda block: F.array_remove(F.split(block, _BETWEEN_WORDS), ""),
     )
-    rows = with_computed(docs.select(document_key(docs).alias("document"), "text"), "blocks", blocks)
-    rows = with_computed(rows, "words", F.flatten("blocks"))
+    rows = docs.select(document_key(docs).alias("document"), "text")
+    rows = with_computed(with_computed(rows, "blocks", blocks), "words", F.flatten("blocks"))
     nowhere = F.array().cast("array<struct<word: bigint, label: string>>")
     places = [F.ifnull(_places(label, _words(wording)), nowhere) for label, wording in phrases]
     known = F.transform(

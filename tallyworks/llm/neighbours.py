@@ -299,7 +299,8 @@ class _Shard:
         found = [(ids[:0], ids[:0], np.empty(0))]
         for number, rows in _rows_by_list(queries).items():
             if (on := self._members.get(number)) is not None:
-                found.append(_closest(ids[rows], vectors[rows], self._ids[on], self._vectors[on], k))
+                members = self._ids[on], self._vectors[on]
+                found.append(_closest(ids[rows], vectors[rows], *members, k))
         return _found(*_best(*map(np.concatenate, zip(*found, strict=True)), k))
 
 

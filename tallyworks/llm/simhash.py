@@ -97,7 +97,8 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, page_size:
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("shingle_words must be positive, and max_distance not negative")
     fingerprint = per_text(partial(fingerprints, shingle_words=shingle_words), "bigint", "text")
-    prints = materialize(docs.select(document_key(docs), fingerprint).toDF("document", "fingerprint"))
+    prints = docs.select(document_key(docs).alias("document"), fingerprint.alias("fingerprint"))
+    prints = materialize(prints)
     roots = connected_components(spanning_links(prints, max_distance, page_size))
     members = salted_lookup(prints, roots.toDF("fingerprint", "root"), "fingerprint", "document")
     return materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))

@@ -40,11 +40,14 @@ SYLLABLES = {
 }
 
 
+def id_and_texts(rows: Iterable[tuple], key: str, *texts: str) -> pa.Table:
+    schema = pa.schema([(key, pa.int64()), *((name, pa.string()) for name in texts)])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple], *more: str) -> DataFrame:
     """Rows of id, text and ``more`` text columns, beside columns of clashing names."""
-    schema = pa.schema([("doc_id", pa.int64()), *((name, pa.string()) for name in ("text", *more))])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    return with_clashing_columns(spark.createDataFrame(table))
+    return with_clashing_columns(spark.createDataFrame(id_and_texts(rows, "doc_id", "text", *more)))
 
 
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
@@ -58,8 +61,8 @@ def odd_rows(first_id: int) -> list[tuple]:
 
 
 def prose(chance: random.Random, words: int, language: str = "ka") -> str:
-    syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    syllables = (chance.choices(SYLLABLES[language], k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def words_of(text: str | None) -> list[str]:

@@ -20,7 +20,7 @@ from tallyworks.llm.decontamination import (
     find_leaks,
     split_items,
 )
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import documents, id_and_texts, odd_rows, prose
 from tests.support.checks import assert_same_rows, physical_plan, rows
 
 QUESTION = "Which straße in old Velmora leads from the café to the harbour gate?"
@@ -35,8 +35,7 @@ ITEMS = [
 
 
 def item_table(items: list[tuple]) -> pa.Table:
-    schema = pa.schema([("item_id", pa.int64()), ("question", pa.string()), ("answer", pa.string())])
-    return pa.Table.from_pylist([dict(zip(schema.names, i, strict=True)) for i in items], schema)
+    return id_and_texts(items, "item_id", "question", "answer")
 
 
 def leaks(items: list[tuple], *texts: str) -> list[list[tuple]]:
@@ -119,8 +118,8 @@ def test_without_items_nothing_leaks():
 
 
 def test_items_divide_into_question_and_answer(spark):
-    texts = ["Why? Say it.\nAnswer: Rain.", "Who? Why? Rain. Wind.", "One. Two.\nThree.", "Go.", None]
-    benchmark = spark.createDataFrame(pa.table({"item_id": range(5), "text": texts}))
+    texts = ["Why? Say it.\nAnswer: Rain.", "Who? Why? Rain. Wind.", "One. Two.\nThree.", "Go."]
+    benchmark = spark.createDataFrame(pa.table({"item_id": range(5), "text": [*texts, None]}))
     assert rows(split_items(benchmark)) == [
         (0, "Why? Say it.", " Rain."),
         (1, "Who? Why?", "Rain. Wind."),

@@ -83,8 +83,8 @@ def test_density_follows_its_formula():
     st.lists(
         st.sampled_from(
             """<p> </p> <div> </div> <li> <table> </table> <td> <article> <h1> </h1> <form> <br/>
-            <a~href> </a> <div~class> <script> </script> <title> <![x <!-- --> <? <!x < > & &#x110000;
-            </body> word ~ é""".split()
+            <a~href> </a> <div~class> <script> </script> <title> <![x <!-- --> <? <!x < > &
+            &#x110000; </body> word ~ é""".split()
         )
     )
 )

@@ -16,7 +16,7 @@ from tests.support.checks import rows
 
 
 def embeddings(spark, ids, vectors):
-    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
+    columns = {"vec_id": list(ids), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
     return with_clashing_columns(spark.createDataFrame(pa.table(columns)))
 
 
@@ -37,7 +37,8 @@ def vectors(spark, points):
 
 @pytest.fixture(scope="module")
 def index(vectors):
-    return build_index(vectors, IndexSettings(list_size=24, sample_values=24_000, shard_values=8000))
+    small = IndexSettings(list_size=24, sample_values=24_000, shard_values=8000)
+    return build_index(vectors, small)
 
 
 def test_centroids_are_balanced_and_the_graph_finds_the_nearest():
@@ -59,8 +60,8 @@ def test_every_vector_is_posted_and_some_more_than_once(index, points):
 def test_recall_holds_on_queries_that_the_tuning_never_saw(index, vectors, points):
     reach, _ = index.tune(vectors.where("vec_id % 20 = 1"))
     assert reach.probes < len(index.directory.own_sizes) / 4
-    found = defaultdict(list)
-    for query, rank, vec_id, score in rows(index.search(vectors.where("vec_id % 20 = 0"), 10, reach)):
+    found, unseen = defaultdict(list), vectors.where("vec_id % 20 = 0")
+    for query, rank, vec_id, score in rows(index.search(unseen, 10, reach)):
         assert score == pytest.approx(math.dist(points[query], points[vec_id]), rel=1e-14)
         assert rank == len(found[query]) + 1
         found[query].append((score, vec_id))

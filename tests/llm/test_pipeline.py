@@ -35,7 +35,8 @@ def test_planted_documents_go_at_their_stage_and_clean_ones_are_packed(spark, tm
     ]
     docs = documents(spark, given, "lang").withColumn("n_chars", F.length("text").cast("bigint"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    pq.write_table(pa.table({"item_id": [1, None], "text": [item, None]}), tmp_path / "benchmark.parquet")
+    benchmark = pa.table({"item_id": [1, None], "text": [item, None]})
+    pq.write_table(benchmark, tmp_path / "benchmark.parquet")
 
     sequences = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages")).collect()
 
@@ -57,5 +58,5 @@ def test_planted_documents_go_at_their_stage_and_clean_ones_are_packed(spark, tm
         packed[piece.doc_id] += array("I", bytes(piece.token_ids))
     model = tokenizers.Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     assert packed == {n: [*model.encode(text).ids, 1] for n, text in clean.items()}
-    by_bucket = sorted(sequences, key=lambda p: (-p.length, p.doc_id is not None, p.doc_id, p.start))
-    assert [piece.sequence_id for piece in by_bucket] == list(range(len(sequences)))
+    in_turn = sorted(sequences, key=lambda p: (-p.length, p.doc_id is not None, p.doc_id, p.start))
+    assert [piece.sequence_id for piece in in_turn] == list(range(len(sequences)))

@@ -19,9 +19,13 @@ COLUMNS = {
     queries.packed_sequences: "doc_id start length ids_crc32 doc_tokens sequence_id offset",
     queries.near_duplicate_groups: "doc_id fingerprint component_id",
     queries.nearest_embeddings: "query_id rank vec_id score",
-    queries.benchmark_leaks: "doc_id item_id leak score question_overlap answer_overlap longest_run",
+    queries.benchmark_leaks: (
+        "doc_id item_id leak score question_overlap answer_overlap longest_run"
+    ),
     queries.document_token_counts: "doc_id n_bytes n_tokens over_limit",
-    queries.document_licenses: "doc_id n_words n_base first_word last_word base_labels labels score",
+    queries.document_licenses: (
+        "doc_id n_words n_base first_word last_word base_labels labels score"
+    ),
     queries.page_articles: "page_id url text n_chars",
     queries.repeated_passages: "doc_id n_words n_removed kept_sha256",
     queries.common_lines: "doc_id n_lines n_dropped kept_sha256",

@@ -81,7 +81,8 @@ def test_components_span_partitions(spark, monkeypatch):
     edges = pa.table({"node": list(map(max, links)), "root": list(map(min, links))})
     split = {"adaptive.coalescePartitions.enabled": "false", "shuffle.partitions": "2"}
     with settings(spark, split | {"execution.arrow.maxRecordsPerBatch": "10"}):
-        found = lookup(components.connected_components(spark.createDataFrame(edges)), "node", "root")
+        stars = components.connected_components(spark.createDataFrame(edges))
+    found = lookup(stars, "node", "root")
     assert found == dict.fromkeys(range(1, 40), 0) | dict.fromkeys(range(101, 160), 100)
 
 

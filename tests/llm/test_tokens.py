@@ -26,6 +26,7 @@ FRAGMENTS = [
     *" \n\r\t\x1c\x85 　▁.,;'<|>_-7éΣ́日🙂\0",
     *["  ", "the", "Word", "'s", "n't", "<s>", "<|endoftext|>", "</w>", "x" * 30],
 ]
+TEXTS = st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @cache
@@ -55,7 +56,7 @@ def corpus() -> list[tuple]:
 
 @pytest.mark.parametrize("name", [WORD_ENDS, PIECES, BYTES])
 @examples(deadline=None, max_examples=150)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_pre_tokens_give_the_ids_of_whole_texts(name, texts):
     found = split(*ours(name).encode(pa.array(texts, pa.string())))
     assert found == [library(name)(text or "") for text in texts]
@@ -98,9 +99,9 @@ def test_counts_are_exact_with_hits_and_misses_and_need_no_shuffle(spark, corpus
 
 
 def test_pieces_are_powers_of_two_that_give_every_id_back(spark, corpus):
-    pieces = decompose(documents(spark, corpus), ours(WORD_ENDS), end_id=1, max_length=256).collect()
+    pieces = decompose(documents(spark, corpus), ours(WORD_ENDS), end_id=1, max_length=256)
     rebuilt = []
-    for piece in pieces:
+    for piece in pieces.collect():
         if piece.start == 0:
             rebuilt.append((piece.doc_id, piece.doc_tokens, []))
         ids = rebuilt[-1][2]
