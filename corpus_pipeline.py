@@ -80,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     of the shared scratch space, and is read from there by the next.
     """
     folder = output_dir or scratch_folder(spark)
-    docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
+    docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
