@@ -41,7 +41,7 @@ def unknown_document_types(team_activity: DataFrame) -> DataFrame:
 
 
 def upload_rule_hits(team_rows: DataFrame, companies: DataFrame, policy: UploadPolicy) -> DataFrame:
-    """Per distinct bulk-upload rule: the rows it matches, alone, and alone among envoy documents."""
+    """Per distinct upload rule: its matches, those of no other rule, and the envoy ones there."""
     key = ["rule_kind", *SUPPLIER, "rule_text"]
     rules_type = f"array<struct<{', '.join(f'{name}: string' for name in key)}>>"
 

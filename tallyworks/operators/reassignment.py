@@ -98,7 +98,7 @@ def take_invoices(invoices: DataFrame, rules: DataFrame, block_rows: int = BLOCK
 
 
 def rule_effects(invoices: DataFrame, rules: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Per valid rule: the invoices that it takes, that change hands, and that no later one takes."""
+    """Per valid rule: the invoices it takes, those that change hands, and those that it keeps."""
     counts = _fold(*_blocks_and_offers(invoices, rules, block_rows), _counts_in_block, _COUNTS)
     sums = [sum_or_zero(name).alias(name) for name in ("rows_updated", "rows_moved", "rows_kept")]
     return union_all([rules.select("row_no"), counts]).groupBy("row_no").agg(*sums)
@@ -169,7 +169,7 @@ def _blocks_and_offers(
 
 
 def _with_homes(conditions: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add ``homes``: the blocks of a rule's group, but only those with its supplier if it has one."""
+    """Add ``homes``: the blocks of a rule's group, or only those that hold its supplier."""
     held = blocks.withColumn("wanted", F.explode(_itself_and_any("supplier_number")))
     homes = held.select(*_BLOCK, "wanted").distinct().groupBy(*_GROUP, "wanted")
     homes = materialize(homes.agg(F.collect_list("block").alias("homes")))
@@ -223,9 +223,9 @@ def _left_over(rules: DataFrame, counts: DataFrame) -> DataFrame:
 def _stale_blocks(offers: DataFrame, counts: DataFrame) -> DataFrame:
     """The blocks that took more than they may now, or that were held back and may now take more."""
     offer = [*_BLOCK, "row_no"]
-    compared = offers.selectExpr(*offer, "allowance AS offered").join(counts, offer, "full").fillna(0)
+    compared = offers.selectExpr(*offer, "allowance AS offered").join(counts, offer, "full")
     is_stale = "offered < rows_updated OR (rows_updated = allowance AND offered > allowance)"
-    return compared.where(is_stale).select(*_BLOCK).distinct()
+    return compared.fillna(0).where(is_stale).select(*_BLOCK).distinct()
 
 
 def _fold(blocks: DataFrame, offers: DataFrame, fold: RowFunction, schema: str) -> DataFrame:

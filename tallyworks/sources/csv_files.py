@@ -53,7 +53,7 @@ def read_classified_invoices(spark: SparkSession, path: str) -> DataFrame:
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The files under each first line. Spark's own listing already holds as many paths."""
     lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    lines = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("at"))
+    lines = lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS at")
     ranked = lines.groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
     return dict(ranked.groupBy("header").agg(F.collect_list("file_path")).collect())
 

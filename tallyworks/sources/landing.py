@@ -81,7 +81,7 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def unseen(files: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The files that have no receipt yet, each once, with ``place``, ``table_name`` and ``digest``."""
+    """The files without a receipt, each once, with ``place``, ``table_name`` and ``digest``."""
     name = F.col("file_name")
     is_change = name.rlike(rf"\A(?:{'|'.join(change_files.NAME_PREFIX.values())})")
     is_list = has_extension(name, *TEXT_FORMATS, "xlsx") & F.isnotnull("list_name")
@@ -133,7 +133,7 @@ def _records_of(file: Any) -> Iterator[tuple]:
 
 
 def judge(receipts: DataFrame, files: DataFrame, records: DataFrame) -> DataFrame:
-    """The earlier receipts and those of new files, each with its ``status`` now and what it ``was``.
+    """Earlier receipts and those of new files, each with its ``status`` and what it ``was``.
 
     Of versions with equal times, the one in the greatest folder and then with the greatest id wins,
     so the order in which they were landed never matters.
@@ -145,9 +145,10 @@ def judge(receipts: DataFrame, files: DataFrame, records: DataFrame) -> DataFram
     new = files.drop("file_bytes").join(outcomes, "digest", "left").fillna({"row_count": 0})
     everything = union_all([receipts, new]).select(*RECEIPTS).withColumn("was", F.col("status"))
     placed = [table for table, columns in IDENTITY.items() if "folder" in columns]
+    place = F.when(F.col("table_name").isin(placed), F.col("place"))
     newest = (
         everything.where("table_name IS NOT NULL AND problem IS NULL")
-        .groupBy("table_name", "file_name", F.when(F.col("table_name").isin(placed), F.col("place")))
+        .groupBy("table_name", "file_name", place)
         .agg(F.expr("max(struct(modified_at, folder, file_id, digest)).digest AS digest"))
         .selectExpr("digest", "true AS is_newest")
     )

@@ -68,8 +68,8 @@ def test_a_lookup_is_broadcast_while_small_and_its_hot_key_split_beyond(spark, m
         large = lookups.join_lookup(facts, table.repartition("key"), ["key"], how)
         assert rows(large) == expected and "Broadcast" not in physical_plan(large)
         assert "Generate" not in physical_plan(large), "no row of the table is copied"
-        tasks = Counter(row.task for row in large.withColumn("task", F.spark_partition_id()).collect())
-        assert max(tasks.values()) < len(expected) / 2
+        placed = large.withColumn("task", F.spark_partition_id()).collect()
+        assert max(Counter(row.task for row in placed).values()) < len(expected) / 2
 
 
 def test_a_large_lookup_is_not_broadcast_for_compressing_well(spark, tmp_path):

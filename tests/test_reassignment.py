@@ -37,7 +37,8 @@ def test_a_rule_sees_the_work_of_those_before_it_but_a_preview_does_not(spark, t
 def test_each_rule_reports_what_it_took_moved_and_kept(spark, tables, block_rows):
     chain = [rule("Bo", "Ada", 3), rule("Cy", "Bo", 1), rule("Bo", cap=2), rule("Cy", supplier="9")]
     warehouse = Warehouse(spark, tables(invoices=[ENVOY] * 4, sheet_rows=[*chain, rule("Nobody")]))
-    effects = reassignment.rule_effects(warehouse.read("invoices"), valid_rules(warehouse), block_rows)
+    stored, rules = warehouse.read("invoices"), valid_rules(warehouse)
+    effects = reassignment.rule_effects(stored, rules, block_rows)
     assert rows(effects) == [(9, 3, 3, 1), (10, 1, 1, 0), (11, 2, 1, 2), (12, 0, 0, 0)]
 
 
@@ -45,7 +46,8 @@ def test_a_block_hears_only_of_the_rules_that_concern_it(spark, tables):
     invoices = [ENVOY | {"supplier_number": str(number // 5)} for number in range(50)]
     sheet = [*(rule("Bo", supplier=str(number)) for number in range(10)), rule("Cy", cap=7)]
     warehouse = Warehouse(spark, tables(invoices=invoices, sheet_rows=sheet))
-    _, offers = reassignment._blocks_and_offers(warehouse.read("invoices"), valid_rules(warehouse), 5)
+    stored, rules = warehouse.read("invoices"), valid_rules(warehouse)
+    _, offers = reassignment._blocks_and_offers(stored, rules, block_rows=5)
     assert rows(offers, "row_no", "block") == [*((9 + n, n) for n in range(10)), (19, 0), (19, 1)]
 
 

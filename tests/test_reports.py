@@ -16,7 +16,14 @@ from tallyworks.operators import cubes
 from tallyworks.operators.dashboard import OverviewFilter
 from tallyworks.operators.detail import DETAIL_COLUMNS
 from tallyworks.sources.warehouse import Warehouse
-from tests.support.checks import assert_matches_sql, assert_same_rows, count_scans, duck, rows, settings
+from tests.support.checks import (
+    assert_matches_sql,
+    assert_same_rows,
+    count_scans,
+    duck,
+    rows,
+    settings,
+)
 from tests.support.tables import EXTRACTION, FRI, MON, TUE
 
 

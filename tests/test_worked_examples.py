@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -39,9 +41,9 @@ def digest(text: str, digits: int) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:digits]
 
 
-def report_of(spark, folder: str, **tables: list[dict]):
+def report_of(spark, folder: Path, **tables: list[dict]):
     data = write_tables(folder, **tables)
-    return lambda name, *columns, **options: rows(getattr(plans, name)(spark, data, **options), *columns)
+    return lambda name, *columns: rows(getattr(plans, name)(spark, data), *columns)
 
 
 @pytest.fixture(scope="module")
@@ -246,6 +248,7 @@ def mailbox(spark, tmp_path_factory):
         return {"email_key": key, "owner_name": owner, **times}
 
     weekly, daily = "SLA_Weekly_Owner_Summary.csv", "SLA_Folder_Summary_Daily_History.csv"
+    slashed_times = {"ReceivedAt": "1/7/2025", "ActionedAt": "2/7/2025 09:05"}
     this_week = {"WeekStart": "2025-07-28", "WeekEnd": "1/8/2025"}
     return report_of(
         spark,
@@ -269,16 +272,17 @@ def mailbox(spark, tmp_path_factory):
             snapshot_row(daily, Date="2025-07-31", Folder="In", Modified="2025-08-02"),
             snapshot_row("SLA_Folder_Audit_State.csv", Folder="In", OpenCount="many"),
             snapshot_row("SLA_Email_Tracker.csv", ReceivedAt="2025-07-01T12:00+02:00", Subject="é"),
-            snapshot_row(
-                "SLA_Action_Log.csv", EmailKey="k", ReceivedAt="1/7/2025", ActionedAt="2/7/2025 09:05"
-            ),
+            snapshot_row("SLA_Action_Log.csv", EmailKey="k", **slashed_times),
         ],
     )
 
 
 MAILBOX = {
     "sla_backlog_aging": [("Ada", 4, False, 1), ("Unassigned", 5, True, 1)],
-    "sla_resolution_time": [("a", "k0001", "Unassigned", 0), ("c", "k0003", "Ada", Decimal("3.13"))],
+    "sla_resolution_time": [
+        ("a", "k0001", "Unassigned", 0),
+        ("c", "k0003", "Ada", Decimal("3.13")),
+    ],
     "sla_weekly_flow": [(date(2025, 7, 28), date(2025, 8, 1), 3, 2, 1, 5)],
     "sla_daily_history": [
         (date(2025, 7, 30), "In", 2, "", 1, 0, 0),
@@ -356,7 +360,7 @@ def test_text_hygiene_counts_each_cell_once_per_finding(spark, tables):
     ]
     data = tables(invoices=[{"vendor_name": name} for name in names])
     found = plans.text_hygiene_scan(spark, data)
-    counts = {"control": 1, "del": 1, "email": 1, "guid": 1, "mojibake": 2, "replacement": 1, "url": 1}
+    counts = Counter("control del email guid mojibake mojibake replacement url".split())
     assert rows(found) == [("invoices", "vendor_name", *count) for count in counts.items()]
 
 
