@@ -66,7 +66,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, dropped: str | None = Non
     """``docs`` with only the kept lines in ``text``; ``dropped`` names a column to count others."""
     key, bitmap = free_name(docs, "document"), free_name(docs, "keep_bitmap")
     bitmaps = bitmaps.select(F.col("document").alias(key), F.col("keep_bitmap").alias(bitmap))
-    joined = docs.join(bitmaps, document_key(docs) == F.col(key), "left")
+    # A partition's bitmaps are far smaller than its texts, which a merge join would have to sort.
+    joined = docs.join(bitmaps.hint("shuffle_hash"), document_key(docs) == F.col(key), "left")
     flips = F.col(bitmap)
     changed = {"text": F.when(flips.isNull(), F.col("text")).otherwise(_kept_lines(flips))}
     if dropped:
