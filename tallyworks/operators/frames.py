@@ -106,9 +106,11 @@ def for_each_period(frame: DataFrame, periods: DataFrame) -> DataFrame:
     return frame.repartition(tasks, frame.columns[0]).select("*", F.inline(calendar))
 
 
-def largest_group(frame: DataFrame, keys: Sequence[str]) -> int:
-    """How many rows the most frequent key has."""
-    return frame.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+def largest_group(frame: DataFrame, keys: Sequence[str], size: Column | None = None) -> int:
+    """How many rows the most frequent key has, or the greatest ``size`` of any key."""
+    sizes = frame.groupBy(*keys).agg((F.count("*") if size is None else size).alias("size"))
+    largest = sizes.orderBy(F.desc("size")).first()
+    return largest["size"] if largest else 0
 
 
 def differences(one: DataFrame, other: DataFrame) -> DataFrame:

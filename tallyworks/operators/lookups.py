@@ -45,8 +45,10 @@ def join_large(
 
 def flag_known(frame: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether ``column`` occurs in the first column of ``known``, its key."""
-    keys = known.selectExpr(f"{known.columns[0]} AS {column}", f"true AS {flag}")
-    return join_lookup(frame, keys, [column], "left").withColumn(flag, F.expr(f"{flag} <=> true"))
+    # Under fixed names, checks of several columns share one measurement and one broadcast.
+    keys = known.selectExpr(f"{known.columns[0]} AS _value", "true AS _is_known")
+    checked = join_lookup(frame.withColumn("_value", F.col(column)), keys, ["_value"], "left")
+    return checked.withColumn(flag, F.expr("_is_known <=> true")).drop("_value", "_is_known")
 
 
 def _size_in_bytes(table: DataFrame) -> int:

@@ -65,15 +65,15 @@ def settle(
     """
     live = _live(overrides)
     weeks = F.broadcast(slices.select("extraction_date", *_WEEK))
-    requests = materialize(_requests(live, weeks, team_members))
-    givers = materialize(_givers(requests).join(_balances(entries, requests), _GIVER, "left"))
+    requests = _requests(live, weeks, team_members)
+    givers = materialize(_with_balances(materialize(_givers(requests)), entries))
     lone = givers.where("is_lone").select(*SLICE, "first.*", "balances")
     lone = lone.select(*_REQUEST, _lone_takes().alias("takes"))
 
     chained = givers.where("NOT is_lone")
     # Having no credit date, a giver's balances sort before everything else.
     opening = chained.selectExpr(*_GIVER, "balances", "'balances' AS kind")
-    is_split = largest_group(requests, SLICE) > shard_overrides
+    is_split = largest_group(chained, SLICE, F.sum("gifts")) > shard_overrides
     shards = chained.selectExpr(*_GIVER, "0L AS shard")
     if is_split:
         shards = _shards(join_large(requests, shards, _GIVER, "left_semi"), shard_overrides)
@@ -121,41 +121,47 @@ def _live(overrides: DataFrame) -> DataFrame:
 
 
 def _givers(requests: DataFrame) -> DataFrame:
-    """Everyone who gives in a slice, with their ``first`` request and whether it ``is_lone``."""
+    """Everyone who gives in a slice: how often, their ``first`` request, and if that ``is_lone``.
+
+    A giver mostly names one label or none, so the range of their labels is kept as a tight filter.
+    """
     sides = requests.selectExpr(
         *SLICE,
         f"struct({', '.join([*_ORDER, *_NAMED])}, credit) AS request",
         "stack(2, from_member, true, to_member, false) AS (member, gives)",
     )
-    roles = sides.groupBy(*SLICE, F.col("member").alias("from_member")).agg(
-        F.count_if("gives").alias("gifts"),
-        F.expr("min(request) FILTER (WHERE gives) AS first"),
-        F.min("request").alias("earliest"),
-    )
-    return roles.where("gifts > 0").selectExpr(
-        *_GIVER, "first", "gifts = 1 AND first = earliest AS is_lone"
-    )
-
-
-def _balances(entries: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each giver's credit per day, country and type; labels that they never name are merged."""
-    # A giver mostly names one label or none, so the range of their labels is a tight filter.
-    named = [f"{edge}(nullif({c}, '')) AS {edge}_{c}" for c in _NAMED for edge in ("min", "max")]
+    labels = [
+        f"{edge}(nullif(request.{name}, '')) FILTER (WHERE gives) AS {edge}_{name}"
+        for name in _NAMED
+        for edge in ("min", "max")
+    ]
+    first = "min(request) FILTER (WHERE gives)"
+    is_lone = f"count_if(gives) = 1 AND {first} = min(request) AS is_lone"
+    figures = map(F.expr, ["count_if(gives) AS gifts", f"{first} AS first", is_lone, *labels])
+    roles = sides.groupBy(*SLICE, F.col("member").alias("from_member")).agg(*figures)
+    return roles.where("gifts > 0")
+
+
+def _with_balances(givers: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add each giver's credit per day, country and type; labels that they never name are merged."""
     drawn_on = [f"if({c} >= min_{c} AND {c} <= max_{c}, {c}, NULL) AS {c}" for c in _NAMED]
-    labels = requests.groupBy(*_GIVER).agg(*map(F.expr, named))
-    return (
-        join_lookup(entries.withColumnRenamed("team_member", "from_member"), labels, _GIVER)
+    about = ["gifts", "first", "is_lone"]
+    held = entries.withColumnRenamed("team_member", "from_member")
+    cells = (
+        join_lookup(held, givers.drop(*about), _GIVER)
         .groupBy(*_GIVER, "entry_date", *map(F.expr, drawn_on))
         .agg(F.sum("credit").alias("credit"))
-        .groupBy(*_GIVER)
-        .agg(F.collect_list(F.struct("entry_date", *_NAMED, "credit")).alias("balances"))
+        .select(*_GIVER, F.struct("entry_date", *_NAMED, "credit").alias("cell"))
     )
+    gathered = union_all([cells, givers.select(*_GIVER, *about)]).groupBy(*_GIVER)
+    kept = [F.max(name).alias(name) for name in about]
+    return gathered.agg(F.collect_list("cell").alias("balances"), *kept)
 
 
 @built_once
 def _lone_takes() -> Column:
     """What ``_takes`` gives for a request that draws on untouched ``balances``."""
-    balances, start = F.ifnull(F.col("balances"), F.array()), F.col("credit_date")
+    balances, start = F.col("balances"), F.col("credit_date")
 
     def available(cells: Column) -> Column:
         def add(name: str, total: Column, cell: Column) -> Column:
@@ -215,10 +221,15 @@ def _shards(requests: DataFrame, size: int) -> DataFrame:
 
 def _ledger(of_givers: DataFrame, lone: DataFrame, shards: DataFrame) -> DataFrame:
     """What the shards start from. ``to_shard`` is the receiver's: null if no fold needs to know."""
-    receivers = shards.withColumnsRenamed({"from_member": "to_member", "shard": "to_shard"})
-    receiver = [*SLICE, "to_member"]
-    own = join_lookup(join_lookup(of_givers, shards, _GIVER), receivers, receiver, "left")
-    return union_all([own, _as_receipts(join_lookup(lone, receivers, receiver))])
+    homes = shards.withColumnsRenamed({"from_member": "member", "shard": "home"})
+
+    def with_home(rows: DataFrame, member: str, name: str, how: str = "inner") -> DataFrame:
+        named = rows.withColumn("member", F.col(member))
+        found = join_lookup(named, homes, [*SLICE, "member"], how)
+        return found.withColumnRenamed("home", name).drop("member")
+
+    own = with_home(with_home(of_givers, "from_member", "shard"), "to_member", "to_shard", "left")
+    return union_all([own, _as_receipts(with_home(lone, "to_member", "to_shard"))])
 
 
 def _as_receipts(moves: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tallyworks.operators import cubes, dashboard, detail
 from tallyworks.operators.cubes import SLICE
 from tallyworks.operators.frames import union_all
 from tallyworks.plans.productivity.book import CreditBook
+from tallyworks.session import side_by_side
 from tallyworks.sources.warehouse import Transaction, Warehouse
 
 
@@ -41,14 +44,16 @@ def stage_marts(tx: Transaction) -> None:
         live = tx.warehouse.read_or_empty(table).where("deleted_at IS NULL")
         tx.replace(name, live.drop("deleted_at", "change_rank"))
 
-    cube = cubes.day_and_week_cube(book.credited, book.team_members)
+    facets = partial(cubes.filter_facets, book.earned, book.team_members)
+    facets, credited = side_by_side(tx.warehouse.spark, facets, lambda: book.credited)
+    tx.replace("filter_facets", _labelled(facets))
+    cube = cubes.day_and_week_cube(credited, book.team_members)
     index = tx.read("week_index")
     tiers = index.select(*SLICE, "week_start", "tier")
     tx.replace("member_cubes", cube.join(F.broadcast(tiers), SLICE))
-    totals = cubes.slice_totals(book.credited, book.team_members, tiers)
+    totals = cubes.slice_totals(credited, book.team_members, tiers)
     tx.replace("member_slices", book.with_working_days(totals))
     tx.replace("trend_cube", dashboard.trend_cube(book.totals(), index))
-    tx.replace("filter_facets", _labelled(cubes.filter_facets(book.earned, book.team_members)))
     _check_complete(tx, book)
 
 

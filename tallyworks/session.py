@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FIRST_USE = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,10 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints. Only a local session may do without the setting."""
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_DIR, None)
-    if context.getCheckpointDir() is None:
-        if not named and context.master.partition("[")[0] != "local":
-            raise JobError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tallyworks-"))
+    with _FIRST_USE:
+        if context.getCheckpointDir() is None:
+            if not named and context.master.partition("[")[0] != "local":
+                raise JobError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tallyworks-"))
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
@@ -62,8 +67,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def background(spark: SparkSession, threads: int) -> Iterator[Callable[..., Future]]:
+    """Gives a function that starts a step with its arguments. The block ends when all have."""
+    with ThreadPoolExecutor(threads) as pool:
+        yield lambda step, *given: pool.submit(inheritable_thread_target(spark)(step), *given)
+
+
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at the same time, so that their small stages share the cluster."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with background(spark, len(steps)) as start:
+        running = list(map(start, steps))
     return [step.result() for step in running]
