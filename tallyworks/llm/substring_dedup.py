@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import begins_run, from_bytes, offsets_of, split_words, to_bytes
@@ -166,10 +166,14 @@ class _Meeting:
 
     def hits(self, packets: DataFrame) -> DataFrame:
         """One row for each ``route`` with hits: their ``keys``."""
-        matched = packets.groupBy("bucket").applyInArrow(lambda t: self._match(t), _PACKETS)
-        return matched.groupBy("bucket").applyInArrow(
-            lambda t: self._gather(t), "route int, keys binary"
-        )
+        tasks = int(packets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+        def by_bucket(sent: DataFrame) -> GroupedData:
+            # Hashing the numbers would give some tasks several buckets and others none.
+            return sent.repartitionById(min(tasks, self.buckets), "bucket").groupBy("bucket")
+
+        matched = by_bucket(packets).applyInArrow(lambda t: self._match(t), _PACKETS)
+        return by_bucket(matched).applyInArrow(lambda t: self._gather(t), "route int, keys binary")
 
     def mark(self, words: _Words, length: int, keys: pa.Array) -> np.ndarray:
         """Whether the ``length`` words from each word are among the hits that came back."""
