@@ -5,6 +5,9 @@ line feed that follows a visible character, and before punctuation that follows
 tokenizers never merge across such a cut, so the ids of a text are those of its pre-tokens, one
 after the other. Cuts that a tokenizer's vocabulary or a trial speak against are not made; at worst
 its pre-tokens are whole texts, which is slower and just as exact.
+
+Some tokenizers ignore case and white space. If the trial shows that too, a *plain* word, one of
+ASCII letters only, is cached in lower case and goes straight to the subword model.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ from __future__ import annotations
 import os
 import re
 import string
-from functools import cached_property
+from collections.abc import Iterable
+from functools import cached_property, partial
 from itertools import batched
 from pathlib import Path
 
@@ -28,7 +32,6 @@ from tallyworks.llm.hash_table import KEY_BYTES, MISSING, ShortKeyTable
 CACHE_ENTRIES = 1 << 20
 
 _ENCODED_AT_ONCE = 1024
-_IDS = pa.large_list(pa.uint32())
 # SentencePiece writes a space as this character, and reads the character as a space.
 _SPACE_MARK = "▁"
 _INVISIBLE = [c.encode() for c in map(chr, range(0x3001)) if c.isspace() or c == _SPACE_MARK]
@@ -38,6 +41,7 @@ _TRIAL_TEXTS = [
     " ".join(f"word{mark} Z{mark}{mark}s" for mark in string.punctuation),
     " led by a space\n",
     "\nA",
+    "Plain words\nSHOUTED  unpronounceable",
     " ",
 ]
 
@@ -71,6 +75,11 @@ class Tokenizer:
         self._model, listing = model, "\t".join(entries)
         self._gaps = "".join(set(_GAPS) - set(re.findall(r"(?<=\S)\s", listing)))
         self._marks = "".join(set(string.punctuation) - set(re.findall("(?<=[A-Za-z]).", listing)))
+        self._takes_plain_words = isinstance(model, tokenizers.Tokenizer) and not any(
+            token.content.strip().isalpha() for token in model.get_added_tokens_decoder().values()
+        )
+        if not self._passes_trial():
+            self._takes_plain_words = False
         if not self._passes_trial():
             self._marks = ""
         if not self._passes_trial():
@@ -95,18 +104,12 @@ class Tokenizer:
 
     def encode_distinct(self, pre_tokens: pa.Array) -> pa.LargeListArray:
         """The ids of pre-tokens that all differ, through this worker's bounded cache."""
-        cache = self._cache
-        rows = cache.rows.lookup(pre_tokens)
-        missed = rows == MISSING
-        unknown = pre_tokens.filter(missed)
-        inputs = [self._guard + each.decode(errors="replace") for each in unknown.to_numpy(False)]
-        encoded = pc.list_slice(self._library_ids(inputs), len(self._library_ids([self._guard])[0]))
-        both = pa.concat_arrays([cache.ids.take(rows[~missed]), encoded])
-        cache.add(unknown, encoded)
-        if not cache.rows.room:
-            del self._cache
-        hits_so_far, misses_so_far = np.cumsum(~missed), np.cumsum(missed)
-        return both.take(np.where(missed, (~missed).sum() + misses_so_far, hits_so_far) - 1)
+        if not self._takes_plain_words:
+            return self._through_cache(pre_tokens)
+        words = pc.ascii_lower(pc.ascii_ltrim(pre_tokens.view(pa.large_string()), _GAPS))
+        folded = pc.if_else(pc.ascii_is_alpha(words), words.view(pre_tokens.type), pre_tokens)
+        coded = folded.dictionary_encode()
+        return self._through_cache(coded.dictionary).take(coded.indices)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offsets in them."""
@@ -119,17 +122,36 @@ class Tokenizer:
     def _cache(self) -> _Cache:
         return _Cache(self._cache_entries)
 
+    def _through_cache(self, pre_tokens: pa.Array) -> pa.LargeListArray:
+        cache = self._cache
+        rows = cache.rows.lookup(pre_tokens)
+        is_known = rows != MISSING
+        unknown = pre_tokens.filter(~is_known)
+        known, encoded = cache.ids.take(rows[is_known]), self._encode_anew(unknown)
+        cache.add(unknown, encoded)
+        if not cache.rows.room:
+            del self._cache
+        return _interleave(is_known, known, encoded)
+
+    def _encode_anew(self, pre_tokens: pa.Array) -> pa.LargeListArray:
+        words = pre_tokens.view(pa.large_string())
+        is_plain = pc.ascii_is_alpha(words).to_numpy(False) & self._takes_plain_words
+        subwords = self._model.model.tokenize if self._takes_plain_words else None
+        plain = map(subwords, words.filter(is_plain).to_numpy(False))
+        plain_ids = _as_lists([token.id for token in tokens] for tokens in plain)
+        others = pre_tokens.filter(~is_plain).to_numpy(False)
+        guarded = self._library_ids([self._guard + raw.decode(errors="replace") for raw in others])
+        guard_length = len(self._library_ids([self._guard])[0])
+        return _interleave(is_plain, plain_ids, pc.list_slice(guarded, guard_length))
+
     def _library_ids(self, texts: list[str]) -> pa.LargeListArray:
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        parts = [pa.array([], _IDS)]
-        for some in map(list, batched(texts, _ENCODED_AT_ONCE)):
-            if isinstance(self._model, tokenizers.Tokenizer):
-                ids = [e.ids for e in self._model.encode_batch_fast(some, add_special_tokens=False)]
-            else:
-                ids = self._model.encode(some, num_threads=1)
-            parts.append(pa.array(ids, _IDS))
-        return pa.concat_arrays(parts)
+        batches = map(list, batched(texts, _ENCODED_AT_ONCE))
+        if isinstance(self._model, tokenizers.Tokenizer):
+            encode = partial(self._model.encode_batch_fast, add_special_tokens=False)
+            return _as_lists(encoding.ids for some in batches for encoding in encode(some))
+        return _as_lists(ids for some in batches for ids in self._model.encode(some, num_threads=1))
 
     def _passes_trial(self) -> bool:
         ids, offsets = self.encode(pa.array(_TRIAL_TEXTS))
@@ -141,7 +163,7 @@ class _Cache:
     """The ids of short pre-tokens, and a table of the row that holds them."""
 
     def __init__(self, entries: int) -> None:
-        self.rows, self.ids = ShortKeyTable(entries), pa.array([], _IDS)
+        self.rows, self.ids = ShortKeyTable(entries), _as_lists([])
 
     def add(self, pre_tokens: pa.Array, ids: pa.LargeListArray) -> None:
         short = pc.less_equal(pc.binary_length(pre_tokens), KEY_BYTES)
@@ -149,6 +171,20 @@ class _Cache:
         self.ids = pa.concat_arrays([self.ids, ids.filter(short)])
 
 
+def _as_lists(rows: Iterable[list[int]]) -> pa.LargeListArray:
+    ids, offsets = [], [0]
+    for row in rows:
+        ids += row
+        offsets.append(len(ids))
+    return pa.LargeListArray.from_arrays(offsets, pa.array(ids, pa.uint32()))
+
+
+def _interleave(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The next value of ``first`` wherever the mask holds, and else the next of ``second``."""
+    rows = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(rows)
+
+
 def _is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
     table = bytes(chr(byte) in characters for byte in range(256))
     return np.frombuffer(data.tobytes().translate(table), bool)
