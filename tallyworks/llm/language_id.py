@@ -6,6 +6,7 @@ windows that cover each whole text, and a text's probabilities are the mean over
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -95,7 +96,7 @@ def train_language_model(
     excerpt = F.substring("text", (F.col("lot") % room + 1).cast("int"), excerpt_characters)
     sample = (
         rows.withColumn("turn", turn)
-        .where(F.col("turn") < sample_documents)
+        .where(F.col("turn") < _share([count for _, count, _ in census], sample_documents))
         .select("turn", "lang", excerpt.alias("excerpt"))
         .distinct()
         .orderBy("turn", "lang", "excerpt")
@@ -140,6 +141,11 @@ def keep_identified(
     return judged.where(wanted & (judged[verdict]["score"] >= min_score)).drop(verdict)
 
 
+def _share(counts: list[int], total: int) -> int:
+    """How many documents a language may give, so that all together give about ``total``."""
+    return bisect_left(range(total), total, key=lambda share: sum(min(n, share) for n in counts))
+
+
 def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
     shared = share(docs.sparkSession, model)
     kind = "struct<lang: string, score: double>"
