@@ -104,10 +104,12 @@ def test_a_rerun_moves_nothing_further_and_a_deleted_rule_is_undone(spark, table
 
 
 def test_one_week_can_be_reassigned_without_disturbing_another(spark, tables, out):
-    data = tables(invoices=[ENVOY, NEXT_WEEK], sheet_rows=[rule("Bo"), rule("Cy", week=EXTRACTION)])
+    sheet = [rule("Bo"), rule("Cy", week=EXTRACTION), rule("Nobody")]
+    data = tables(invoices=[ENVOY, NEXT_WEEK], sheet_rows=sheet)
     for week, owners in ((FRI, {1: "Bo", 2: "Ada"}), (EXTRACTION, {1: "Bo", 2: "Cy"})):
         result = plans.reassign_invoices(spark, data, out, week=week)
         assert lookup(result, "invoice_id", "team_member") == owners
+        assert rows(Warehouse(spark, out).read("skipped_rules"), "row_no") == [(11,)]
 
 
 def test_a_dry_run_writes_nothing(spark, tables, out):

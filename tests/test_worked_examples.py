@@ -403,3 +403,9 @@ def test_of_repeated_absences_the_last_stored_stays(spark, tables):
     data = tables(absences=[{}, {"absence_type": "Other"}, {"week_start": MON}])
     state = plans.apply_calendar_changes(spark, data)
     assert rows(state, "week_start", "absence_type") == [(FRI, "Other"), (MON, "Holiday")]
+
+
+def test_only_live_absences_from_outside_the_calendar_are_purged(spark, tables):
+    legacy = [{"origin": origin} for origin in (None, "weekly_overrides", "Calendar")]
+    data = tables(absences=[{}, *legacy, {"origin": None, "deleted_at": NOON}])
+    assert rows(plans.purge_legacy_absences(spark, data), "absence_id") == [(1,), (5,)]
