@@ -29,13 +29,16 @@ CONTEXT_TOKENS = 4096
 QUERY_EVERY = 100
 SEQUENCE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder. One too small to give every core a split is dealt out by its key."""
     table = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    splits = table._jdf.queryExecution().toRdd().getNumPartitions()
-    return table.repartition(cores, table.columns[0]) if 2 * splits <= cores else table
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_small = 2 * size <= cores * _SMALLEST_SPLIT_BYTES and 2 * len(table.inputFiles()) <= cores
+    return table.repartition(cores, table.columns[0]) if is_small else table
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
