@@ -1,7 +1,8 @@
 """Language identification with a byte convolutional network.
 
 The network learns from a bounded sample of labelled documents. It is then applied to fixed-length
-windows that cover each whole text, and a text's probabilities are the mean over its windows.
+windows that cover each whole text. A text's probabilities are the mean over its windows, weighted
+by how varied their letters are, so that figures or a repeated phrase cannot outvote its prose.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ MIN_SCORE = 0.5
 
 _LETTER = r"\p{L}"
 _LOTS = 1 << 40
+_LEAST_WEIGHT = 1e-6
 
 
 @dataclass(frozen=True)
@@ -58,9 +61,11 @@ class LanguageModel:
         counts = -(-last_starts // stride) + 1
         text, number = places(counts)
         starts = offsets[text] + np.minimum(number * stride, last_starts[text])
-        probabilities = self.network.probabilities(cut_windows(data, starts, sizes[text], width))
-        sums = np.add.reduceat(probabilities.astype(np.float64), offsets_of(counts)[:-1])
-        return sums / counts[:, None]
+        windows = cut_windows(data, starts, sizes[text], width)
+        weights = np.maximum(_variety(windows), _LEAST_WEIGHT)
+        votes = self.network.probabilities(windows) * weights[:, None]
+        sums = np.add.reduceat(votes, offsets_of(counts)[:-1])
+        return sums / sums.sum(axis=1, keepdims=True)
 
 
 def train_language_model(
@@ -152,6 +157,16 @@ def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
     return per_text(lambda texts: shared().predict(texts), kind, "text")
 
 
+def _variety(windows: np.ndarray) -> np.ndarray:
+    """About how many different runs of four bytes begin with a-z or a byte beyond ASCII."""
+    runs = sliding_window_view(windows, 4, axis=1)
+    first = runs[..., 0]
+    is_letter = (first >= ord("a")) & (first <= ord("z")) | (first >= 0x80)
+    codes = runs.view(np.uint32)[..., 0] * is_letter
+    codes.sort(axis=1)
+    return np.count_nonzero(codes[:, 1:] != codes[:, :-1], axis=1)
+
+
 def _input_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes that the network sees. A-Z are lower-cased, as shouting is no language."""
     return to_bytes(pc.ascii_lower(texts))

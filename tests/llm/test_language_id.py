@@ -64,6 +64,16 @@ def test_the_whole_text_decides_and_odd_rows_have_results(spark, model):
         assert (row.lang_pred != "und") == (row.score > 0) == has_letter
 
 
+def test_figures_and_repeated_phrases_do_not_outvote_prose(spark, model):
+    chance = random.Random(5)
+    figures = " ".join(str(chance.randrange(10**6)) for _ in range(3000))
+    tails = [figures, "lelo " * 500, "-" * 20_000]
+    given = [(n, f"{prose(chance, 150, 'ka')} {tail}") for n, tail in enumerate(tails)]
+    found = identify_languages(documents(spark, [*given, (9, f"{figures}k")]), model).collect()
+    assert all(row.lang_pred == "ka" and row.score > 0.8 for row in found[:-1])
+    assert 0 < found[-1].score <= 1
+
+
 def test_the_model_does_not_depend_on_ids_or_partitions(labelled, model):
     moved = labelled.withColumn("doc_id", labelled.doc_id * 7).repartition(3)
     again = train_language_model(moved, sample_documents=30, settings=QUICK)
