@@ -156,9 +156,8 @@ def _blocks_and_offers(
 ) -> tuple[DataFrame, DataFrame]:
     """The candidates by block, and the *offers*: each rule with its allowance in a block."""
     conditions = _conditions(rules).withColumn("cap", F.ifnull("invoice_cap", F.lit(_NO_CAP)))
-    candidates = _candidates(invoices, rules).select(
-        *_GROUP, *INVOICE, "entry_date", "supplier_number", *_OWNERS
-    )
+    needed = [*_GROUP, *INVOICE, "entry_date", "supplier_number", *_OWNERS]
+    candidates = materialize(_candidates(invoices, rules).select(needed))
     if largest_group(candidates, _GROUP) <= block_rows:
         offers = conditions.selectExpr("*", "0L AS block", "cap AS allowance")
         return candidates.selectExpr("*", "0L AS block"), offers

@@ -13,7 +13,7 @@ from tallyworks.operators import reassignment, sheets
 from tallyworks.plans.corrections.steps import valid_rules
 from tallyworks.sources.warehouse import Warehouse
 from tests.support import by_hand
-from tests.support.checks import assert_same_rows, lookup, rows
+from tests.support.checks import assert_same_rows, count_scans, lookup, rows
 from tests.support.tables import EXTRACTION, FRI, read_table, rule
 
 ENVOY = {"is_csv": 2}
@@ -116,3 +116,13 @@ def test_a_dry_run_writes_nothing(spark, tables, out):
     data = tables(invoices=[ENVOY], sheet_rows=[rule("Bo")])
     assert rows(plans.reassign_invoices(spark, data, out, dry_run=True)) == [(1, "Bo", "Ada", 9)]
     assert not Path(out).exists()
+
+
+@pytest.mark.parametrize("block_rows", [100, 4])
+def test_the_rules_scan_the_invoices_once(spark, tables, monkeypatch, block_rows):
+    data = tables(invoices=[{"is_csv": 2}] * 10, sheet_rows=[rule("Bo")])
+    rows_read = count_scans(monkeypatch, spark, "invoices")
+    warehouse = Warehouse(spark, data)
+    invoices, rules = warehouse.read("invoices"), valid_rules(warehouse)
+    assert reassignment.take_invoices(invoices, rules, block_rows).count() == 10
+    assert rows_read.value == 10
