@@ -34,7 +34,7 @@ from tallyworks.operators.cubes import SLICE
 from tallyworks.operators.frames import differences, largest_group, number_rows, union_all
 from tallyworks.operators.lookups import flag_known, join_large, join_lookup
 from tallyworks.operators.rowwise import fold_groups
-from tallyworks.session import materialize
+from tallyworks.session import materialize, side_by_side
 
 SHARD_OVERRIDES = 50_000
 
@@ -66,14 +66,18 @@ def settle(
     live = _live(overrides)
     weeks = F.broadcast(slices.select("extraction_date", *_WEEK))
     requests = _requests(live, weeks, team_members)
-    givers = materialize(_with_balances(materialize(_givers(requests)), entries))
+    roles = materialize(_givers(requests))
+    givers, is_split = side_by_side(
+        overrides.sparkSession,
+        lambda: materialize(_with_balances(roles, entries)),
+        lambda: largest_group(roles.where("NOT is_lone"), SLICE, F.sum("gifts")) > shard_overrides,
+    )
     lone = givers.where("is_lone").select(*SLICE, "first.*", "balances")
     lone = lone.select(*_REQUEST, _lone_takes().alias("takes"))
 
     chained = givers.where("NOT is_lone")
     # Having no credit date, a giver's balances sort before everything else.
     opening = chained.selectExpr(*_GIVER, "balances", "'balances' AS kind")
-    is_split = largest_group(chained, SLICE, F.sum("gifts")) > shard_overrides
     shards = chained.selectExpr(*_GIVER, "0L AS shard")
     if is_split:
         shards = _shards(join_large(requests, shards, _GIVER, "left_semi"), shard_overrides)

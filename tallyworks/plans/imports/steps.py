@@ -14,7 +14,7 @@ from tallyworks.errors import IncompleteOutputError, JobError, NoInputError
 from tallyworks.functions.dates import time_literal, utc_now
 from tallyworks.operators import exports, import_audit, ingest
 from tallyworks.plans.imports.batch import ImportBatch
-from tallyworks.session import materialize
+from tallyworks.session import materialize, side_by_side
 from tallyworks.sources.warehouse import Transaction, Warehouse, partitions_touched
 
 
@@ -34,7 +34,12 @@ def import_exports(
     if not rebuild and not warehouse.inputs:
         take_over_invoices(warehouse)
     batch.parse_once()
-    activity = materialize(ingest.activity(batch.conformed))
+    # Planning the classification measures its lookups, which need not wait for the activity.
+    activity, classified = side_by_side(
+        warehouse.spark,
+        lambda: materialize(ingest.activity(batch.conformed)),
+        lambda: batch.classified,
+    )
     team_activity = ingest.attribute_members(activity, batch.team_members)
     findings = {
         "missing_systems": exports.missing_exports(batch.chosen),
@@ -45,7 +50,7 @@ def import_exports(
         for name, found in findings.items():
             tx.replace_where(name, found, _of_dates(None if rebuild else dates))
         windows = materialize(ingest.import_windows(team_activity))
-        invoices = ingest.load(batch.classified, windows)
+        invoices = ingest.load(classified, windows)
         replace_extractions(tx, None if rebuild else dates, invoices, windows, batch.chosen)
         tx.report("import", {"extraction_dates": sorted(dates), "rebuild": rebuild})
     return batch
