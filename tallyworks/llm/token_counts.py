@@ -7,7 +7,7 @@ pre-tokens are never shuffled, and the table only saves time: counts are the sam
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -25,7 +25,8 @@ from tallyworks.operators.frames import with_computed
 
 TABLE_ENTRIES = 1 << 17
 
-_MERGE_TASKS = 8
+_FAN_IN = 64
+_LAST_MERGE_TASKS = 8
 _SUMMARY = pa.schema([("values", pa.large_binary()), ("counts", pa.int64())])
 _PACKED_SUMMARY = "summary array<struct<values: binary, counts: bigint>>"
 
@@ -35,9 +36,9 @@ def frequent_lengths(
 ) -> ShortKeyTable:
     """The token counts of up to ``entries`` pre-tokens that are frequent over all of ``docs``.
 
-    Each task keeps a summary of that size while it reads, and hands on this one row. A few tasks
-    merge the summaries, so what is collected does not grow with the corpus. The table can be
-    reused for any later corpus and the same tokenizer.
+    Each task keeps a summary of that size while it reads, and hands on this one row. These are
+    merged in a tree, so neither a task's share nor what is collected grows with the corpus. The
+    table can be reused for any later corpus and the same tokenizer.
     """
     shared = share(docs.sparkSession, tokenizer)
 
@@ -56,13 +57,14 @@ def frequent_lengths(
             rows = top.to_struct_array().combine_chunks().cast(kind)
             yield pa.record_batch({"summary": pa.ListArray.from_arrays([0, len(rows)], rows)})
 
-    merged = (
-        docs.select(F.col("text").cast("string"))
-        .mapInArrow(partial(summarize, counted), _PACKED_SUMMARY)
-        .withColumn("merger", F.spark_partition_id() % _MERGE_TASKS)
-        .repartitionById(_MERGE_TASKS, "merger")
-        .mapInArrow(partial(summarize, unpacked), _PACKED_SUMMARY)
-    )
+    texts = docs.select(F.col("text").cast("string"))
+    merged = texts.mapInArrow(partial(summarize, counted), _PACKED_SUMMARY)
+    for tasks in _merge_levels(texts.rdd.getNumPartitions()):
+        merged = (
+            merged.withColumn("merger", F.spark_partition_id() % tasks)
+            .repartitionById(tasks, "merger")
+            .mapInArrow(partial(summarize, unpacked), _PACKED_SUMMARY)
+        )
     frequent = _most_frequent(unpacked(merged.toArrow()), entries)["values"].combine_chunks()
     table = ShortKeyTable(len(frequent))
     table.add(frequent, _encoded_lengths(tokenizer, frequent))
@@ -98,6 +100,13 @@ def _encoded_lengths(tokenizer: Tokenizer, pre_tokens: pa.Array) -> np.ndarray:
     return tokenizer.encode_distinct(pre_tokens).value_lengths().to_numpy()
 
 
+def _merge_levels(summaries: int) -> Iterator[int]:
+    """How many tasks merge at each level, so that none gets more than ``_FAN_IN`` summaries."""
+    while (summaries := -(-summaries // _FAN_IN)) > _LAST_MERGE_TASKS:
+        yield summaries
+    yield _LAST_MERGE_TASKS
+
+
 def _most_frequent(parts: Iterable[pa.StructArray], entries: int) -> pa.Table:
     """Add up counts of pre-tokens, keeping only the greatest ``entries`` after each part."""
     top = _SUMMARY.empty_table()

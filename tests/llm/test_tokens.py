@@ -14,6 +14,7 @@ import sentencepiece
 import tokenizers
 from hypothesis import given, settings as examples, strategies as st
 
+from tallyworks.llm import token_counts
 from tallyworks.llm.hash_table import MISSING, ShortKeyTable
 from tallyworks.llm.packing import bucket_sequences, decompose, write_buckets
 from tallyworks.llm.token_counts import count_tokens, frequent_lengths
@@ -127,3 +128,15 @@ def test_sequences_are_numbered_bucket_by_bucket(spark, corpus, tmp_path):
 def test_the_longest_piece_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError, match="power of two"):
         decompose(documents(spark, []), ours(WORD_ENDS), end_id=1, max_length=2000)
+
+
+def test_summaries_are_merged_in_a_tree_that_loses_none(spark, monkeypatch):
+    assert list(token_counts._merge_levels(800_000)) == [12_500, 196, 8]
+    monkeypatch.setattr(token_counts, "_FAN_IN", 2)
+    monkeypatch.setattr(token_counts, "_LAST_MERGE_TASKS", 1)
+    docs = spark.range(5, numPartitions=5).selectExpr("repeat('k', int(id) + 1) AS text")
+    tokenizer = Tokenizer(tokenizer_file("piece_bpe_32k.model"))
+    pre_tokens = tokenizer.pre_tokens(docs.toArrow()["text"].combine_chunks())[0].unique()
+    expected = tokenizer.encode_distinct(pre_tokens).value_lengths().to_pylist()
+    table = frequent_lengths(docs, tokenizer)
+    assert len(expected) == 5 and table.lookup(pre_tokens).tolist() == expected
