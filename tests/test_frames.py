@@ -11,15 +11,15 @@ from tallyworks import plans
 from tallyworks.expected_sql import expected_sql
 from tallyworks.operators import frames, lookups, paging
 from tallyworks.operators.rowwise import fold_groups
-from tests.support.checks import assert_matches_sql, duck, physical_plan, rows, settings
-
-MANY_PARTITIONS = {"adaptive.coalescePartitions.enabled": "false"}
-# Lets a few kilobytes count as a hot partition.
-TINY_SKEW = MANY_PARTITIONS | {
-    "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
-    "adaptive.skewJoin.skewedPartitionFactor": "2",
-    "adaptive.advisoryPartitionSizeInBytes": "100",
-}
+from tests.support.checks import (
+    MANY_PARTITIONS,
+    TINY_SKEW,
+    assert_matches_sql,
+    duck,
+    physical_plan,
+    rows,
+    settings,
+)
 
 
 def test_rows_are_numbered_across_partitions(spark):
