@@ -95,8 +95,7 @@ def attribute_members(rows: DataFrame, team_members: DataFrame) -> DataFrame:
 
 def enrich_country(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Add the country of each row's company."""
-    countries = companies.select("company_code", "country")
-    located = join_lookup(rows, countries, ["company_code"], "left")
+    located = join_lookup(rows, _countries(companies), ["company_code"], "left")
     return located.fillna({"country": domain.OTHER_COUNTRY})
 
 
@@ -108,10 +107,22 @@ def supplier_rules(companies: DataFrame) -> DataFrame:
 
 def with_prefixes(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Add ``_prefixes``: the distinct upload rules for the row's company and supplier."""
+    return join_lookup(rows, _prefixes(companies), SUPPLIER, "left")
+
+
+def lookup_tables(team_members: DataFrame, companies: DataFrame) -> list[DataFrame]:
+    """The tables that ``classify`` joins, so that a job can have them measured ahead."""
+    return [logins(team_members), _countries(companies), _prefixes(companies)]
+
+
+def _countries(companies: DataFrame) -> DataFrame:
+    return companies.select("company_code", "country")
+
+
+def _prefixes(companies: DataFrame) -> DataFrame:
     # One row per company and supplier, so overlapping rules cannot multiply invoices.
     prefixes = F.collect_set(F.struct("reference_prefix")).alias("_prefixes")
-    rules = supplier_rules(companies).groupBy(*SUPPLIER).agg(prefixes)
-    return join_lookup(rows, rules, SUPPLIER, "left")
+    return supplier_rules(companies).groupBy(*SUPPLIER).agg(prefixes)
 
 
 def has_prefix(rule: Column) -> Column:

@@ -23,7 +23,7 @@ def join_lookup(
     frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join to a table that is cheap to compute and usually small."""
-    if _size_in_bytes(table) <= BROADCAST_BYTES:
+    if size_in_bytes(table) <= BROADCAST_BYTES:
         return frame.join(F.broadcast(table), list(keys), how)
     # Without the hint, Spark would go by the table's compressed size and might broadcast it.
     return join_large(frame, table.hint("merge"), keys, how)
@@ -51,7 +51,7 @@ def flag_known(frame: DataFrame, column: str, known: DataFrame, flag: str) -> Da
     return checked.withColumn(flag, F.expr("_is_known <=> true")).drop("_value", "_is_known")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def size_in_bytes(table: DataFrame) -> int:
     """The size of the rows themselves, measured once for the same plan over unchanged input."""
     plan = table._jdf.queryExecution().optimizedPlan()
     identity = (plan.semanticHash(), plan.stats().sizeInBytes())

@@ -39,6 +39,11 @@ class ImportBatch:
         """The roster with its logins."""
         return self._warehouse.read("team_members")
 
+    @cached_property
+    def companies(self) -> DataFrame:
+        """The companies with their countries and upload rules."""
+        return self._warehouse.read("companies")
+
     @cached_property
     def files(self) -> DataFrame:
         """Every file, with what its name says."""
@@ -72,8 +77,7 @@ class ImportBatch:
     @cached_property
     def classified(self) -> DataFrame:
         """The team's rows, classified."""
-        companies = self._warehouse.read("companies")
-        return ingest.classify(self.conformed, self.team_members, companies, self._policy)
+        return ingest.classify(self.conformed, self.team_members, self.companies, self._policy)
 
     @cached_property
     def windows(self) -> DataFrame:

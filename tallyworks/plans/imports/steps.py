@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tallyworks.domain import DEFAULT_UPLOAD_POLICY, UploadPolicy
 from tallyworks.errors import IncompleteOutputError, JobError, NoInputError
 from tallyworks.functions.dates import time_literal, utc_now
 from tallyworks.operators import exports, import_audit, ingest
+from tallyworks.operators.lookups import size_in_bytes
 from tallyworks.plans.imports.batch import ImportBatch
 from tallyworks.session import materialize, side_by_side
 from tallyworks.sources.warehouse import Transaction, Warehouse, partitions_touched
@@ -33,8 +35,8 @@ def import_exports(
         raise NoInputError(f"no usable export file for {extraction_date or 'any date'}")
     if not rebuild and not warehouse.inputs:
         take_over_invoices(warehouse)
-    batch.parse_once()
-    # Planning the classification measures its lookups, which need not wait for the activity.
+    lookups = ingest.lookup_tables(batch.team_members, batch.companies)
+    side_by_side(warehouse.spark, batch.parse_once, *[partial(size_in_bytes, t) for t in lookups])
     activity, classified = side_by_side(
         warehouse.spark,
         lambda: materialize(ingest.activity(batch.conformed)),

@@ -37,16 +37,9 @@ def stage_marts(tx: Transaction) -> None:
     book = CreditBook(tx.warehouse, reused=True)
     if book.extractions.isEmpty():
         raise NoInputError("there are no invoices to publish")
-    tx.replace("invoice_detail", detail.detail(book.invoices))
-    tx.replace("week_index", book.week_index)
-    tx.replace("member_targets", dashboard.targets(book.team_members))
-    for name, table in (("live_absences", "absences"), ("live_overrides", "credit_overrides")):
-        live = tx.warehouse.read_or_empty(table).where("deleted_at IS NULL")
-        tx.replace(name, live.drop("deleted_at", "change_rank"))
-
-    facets = partial(cubes.filter_facets, book.earned, book.team_members)
-    facets, credited = side_by_side(tx.warehouse.spark, facets, lambda: book.credited)
-    tx.replace("filter_facets", _labelled(facets))
+    credited, _ = side_by_side(
+        tx.warehouse.spark, lambda: book.credited, partial(_stage_lists, tx, book)
+    )
     cube = cubes.day_and_week_cube(credited, book.team_members)
     index = tx.read("week_index")
     tiers = index.select(*SLICE, "week_start", "tier")
@@ -57,6 +50,17 @@ def stage_marts(tx: Transaction) -> None:
     _check_complete(tx, book)
 
 
+def _stage_lists(tx: Transaction, book: CreditBook) -> None:
+    """Stage the datasets that no credit transfer can change."""
+    tx.replace("invoice_detail", detail.detail(book.invoices))
+    tx.replace("week_index", book.week_index)
+    tx.replace("member_targets", dashboard.targets(book.team_members))
+    for name, table in (("live_absences", "absences"), ("live_overrides", "credit_overrides")):
+        live = tx.warehouse.read_or_empty(table).where("deleted_at IS NULL")
+        tx.replace(name, live.drop("deleted_at", "change_rank"))
+    tx.replace("filter_facets", _labelled(cubes.filter_facets(book.earned, book.team_members)))
+
+
 def _labelled(facets: DataFrame) -> DataFrame:
     labels = constant(DOCUMENT_TYPE_LABELS, "map<string, string>")
     label = F.when(F.col("facet") == "document_type", F.try_element_at(labels, "facet_value"))
