@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -63,12 +63,25 @@ def drop_near_duplicates(
     That is one row even if it is repeated. Among equal or null ids, a hash of the text decides.
     """
     members = _members(docs, shingle_words, max_distance, page_size)
-    precedence = F.struct(F.col("document.doc_id").isNull(), "document")
-    kept, copy = free_name(docs, "kept"), free_name(docs, "copy")
-    chosen = members.groupBy("root").agg(F.min(precedence)["document"].alias(kept)).select(kept)
-    keyed = docs.withColumn(kept, document_key(docs)).join(chosen, kept, "left_semi")
-    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(kept).orderBy(kept)))
-    return numbered.where(F.col(copy) == 1).drop(kept, copy)
+    precedence = F.struct(F.col("document.doc_id").isNull(), "document", "count")
+    copies = members.groupBy("root", "document").count()
+    chosen = copies.groupBy("root").agg(F.min(precedence).alias("first"))
+    chosen = materialize(chosen.select("first.document", "first.count"))
+
+    key = free_name(docs, "document")
+    keyed = docs.withColumn(key, document_key(docs))
+
+    def rows_of(wanted: DataFrame) -> DataFrame:
+        # A merge join would have to sort the texts.
+        keys = wanted.select("document").hint("shuffle_hash")
+        # Joined field by field, no later step relies on the partitioning, so Spark may split it.
+        same = [keyed[key][f].eqNullSafe(keys["document"][f]) for f in ("doc_id", "digest")]
+        return keyed.join(keys, same, "left_semi")
+
+    kept, repeated = rows_of(chosen.where("count = 1")), chosen.where("count > 1")
+    if not repeated.isEmpty():
+        kept = kept.union(rows_of(repeated).dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -13,7 +13,7 @@ from tallyworks.llm.gray_index import gray_rank, spanning_links
 from tallyworks.llm.simhash import drop_near_duplicates, fingerprints, near_duplicates
 from tests.llm import support
 from tests.llm.support import documents, fingerprint, odd_rows, prose
-from tests.support.checks import assert_same_rows, lookup, rows, settings
+from tests.support.checks import TINY_SKEW, assert_same_rows, lookup, physical_plan, rows, settings
 
 
 def signed(code: int) -> int:
@@ -98,3 +98,13 @@ def test_one_row_of_each_group_stays(spark, corpus):
     survivors = {root: least for _, _, least, root in groups_of(corpus)}
     assert kept.columns == docs.columns
     assert_same_rows(rows(kept, "doc_id", "kept"), [(n, "mine") for n in survivors.values()])
+
+
+def test_a_much_repeated_row_is_split_over_tasks_and_stays_once(spark):
+    chance = random.Random(7)
+    distinct = [(doc_id, prose(chance, 30)) for doc_id in (None, *range(40))]
+    docs = documents(spark, distinct + distinct[:1] * 5000)
+    with settings(spark, TINY_SKEW):
+        kept = drop_near_duplicates(docs)
+        assert_same_rows([row[:2] for row in kept.collect()], distinct)
+    assert physical_plan(kept).count("ShuffledHashJoin(skew=true)") == 2
