@@ -70,12 +70,13 @@ def remove_repeats(
     blocks, windows = _Meeting(buckets, np.uint32), _Meeting(buckets, np.uint64)
 
     def index_and_probe(batch):
-        words = _Words(batch)
+        words = _Words(_at_most_twice(batch))
         at = np.flatnonzero(words.remaining >= block)
         hashes = words.rolling_hashes(at, block)
         yield from blocks.send(hashes, hashes, words.routes[at], words.position[at] % block == 0)
 
     def extend(batch):
+        batch = _at_most_twice(batch)
         words = _Words(batch)
         anchors_before = offsets_of(blocks.mark(words, block, batch["keys"]))
         at = np.flatnonzero(words.remaining >= window)
@@ -104,6 +105,18 @@ def _in_fixed_order(texts: DataFrame) -> DataFrame:
     return texts.sortWithinPartitions("route", "doc_id", "text")
 
 
+def _at_most_twice(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Sorted rows without their third and further copies, which would only flood one route.
+
+    Two copies already make every window a repeat, and the hits reach all rows of the route.
+    """
+    routes, texts = batch["route"].to_numpy(), batch["text"]
+    same_text = pc.equal(texts[1:], texts[:-1]).fill_null(False).to_numpy(False)
+    is_copy = np.append(False, same_text & (routes[1:] == routes[:-1]))
+    is_spare = is_copy & np.roll(is_copy, 1)
+    return batch.filter(~is_spare) if is_spare.any() else batch
+
+
 class _Words:
     """The words of a slice of documents, laid end to end."""
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from tallyworks.llm.substring_dedup import remove_repeats
+from tallyworks.llm.substring_dedup import _at_most_twice, remove_repeats
 from tests.llm.support import documents, odd_rows, prose, removed_words, words_of
 from tests.support.checks import assert_same_rows, settings
 
@@ -43,3 +44,16 @@ def test_dense_repeats_odd_rows_and_a_long_text(spark, window):
     given = [(n, " ".join(chance.choices("abcA", k=chance.randrange(60)))) for n in range(80)]
     given += [*odd_rows(100), (200, prose(chance, 30_000)), (201, "again and " * 500)]
     assert_matches_brute_force(spark, given, window)
+
+
+def test_every_copy_of_a_much_repeated_row_gets_its_result(spark):
+    chance = random.Random(4)
+    hot, twice = prose(chance, 50), prose(chance, 50)
+    given = [*[(None, hot)] * 300, *[(1, twice)] * 2, *[(2, "too short")] * 30, *[(3, None)] * 30]
+    assert_matches_brute_force(spark, [*given, (4, f"{prose(chance, 40)} {hot}")], 35)
+
+
+def test_only_two_copies_of_a_row_send_their_hashes():
+    sorted_rows = pa.record_batch({"route": [1, 1, 1, 1, 1, 1, 2, 2], "text": list("aaaabaaa")})
+    sending = _at_most_twice(sorted_rows).to_pydict()
+    assert sending == {"route": [1, 1, 1, 1, 2, 2], "text": list("aabaaa")}
