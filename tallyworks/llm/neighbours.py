@@ -106,19 +106,17 @@ def build_index(
             lists = shared().assign(_matrix(batch), settings.replicas, settings.replica_slack)
             yield batch.append_column("lists", pa.array(lists, pa.list_(pa.int32())))
 
-    posted = materialize(rows.mapInArrow(post, _placed(rows)))
-    entries = posted.select(F.posexplode("lists").alias("copy", "list"))
-    counted = entries.groupBy("list").agg(F.count("*"), F.count_if(F.col("copy") == 0)).collect()
-    sizes, own_sizes = np.zeros((2, len(graph.centroids)), np.int64)
-    for number, size, own_size in counted:
-        sizes[number], own_sizes[number] = size, own_size
+    # Lots are drawn by row and not by id, so that even copies of one row fill shards evenly.
+    lot = F.xxhash64(F.monotonically_increasing_id())
+    posted = materialize(rows.mapInArrow(post, _placed(rows)).withColumn("lot", lot))
+    sizes, own_sizes = _list_sizes(posted, len(graph.centroids))
     shard_size = max(settings.shard_values // dimensions, 1)
     return VectorIndex(posted, Directory(graph, offsets_of(sizes), own_sizes, shard_size), settings)
 
 
 @dataclass(frozen=True)
 class Directory:
-    """What every task knows of the lists: centroids, offsets, and sizes without the copies."""
+    """What every task knows of the lists: centroids, offsets, and how many ids each owns."""
 
     graph: CentroidGraph
     offsets: np.ndarray
@@ -153,7 +151,7 @@ class Directory:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every vector with its ``lists``, checkpointed, and the directory of those lists."""
+    """Every vector with its ``lists`` and ``lot``, checkpointed, and the directory of the lists."""
 
     postings: DataFrame
     directory: Directory
@@ -174,8 +172,8 @@ class VectorIndex:
                 for start in range(0, len(batch), _QUERIES_AT_ONCE):
                     yield directory().deal_queries(batch.slice(start, _QUERIES_AT_ONCE), reach, k)
 
-        held, asked = self.postings.withColumn("lot", F.xxhash64("vec_id")), self._asked(queries)
-        held = held.mapInArrow(deal_postings, f"{_placed(held)}, shard bigint")
+        held = self.postings.mapInArrow(deal_postings, f"{_placed(self.postings)}, shard bigint")
+        asked = self._asked(queries)
         asked = asked.mapInArrow(deal_queries, f"{_placed(asked)}, shard bigint")
         both = held.withColumn("asks", F.lit(False)).union(asked.withColumn("asks", F.lit(True)))
         shards = math.ceil(self.directory.offsets[-1] / self.directory.shard_size)
@@ -239,6 +237,16 @@ def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
     return rows if dimensions is None else rows.where(F.size("vector") == dimensions)
 
 
+def _list_sizes(posted: DataFrame, lists: int) -> np.ndarray:
+    """Each list's postings, and its own ids. However often an id is posted, one list owns it."""
+    postings = posted.selectExpr("0 AS kind", "explode(lists) AS list")
+    homes = posted.groupBy("vec_id").agg(F.expr("min(lists[0]) AS list")).selectExpr("1", "list")
+    sizes = np.zeros((2, lists), np.int64)
+    for kind, number, size in postings.union(homes).groupBy("kind", "list").count().collect():
+        sizes[kind, number] = size
+    return sizes
+
+
 def _placed(rows: DataFrame) -> str:
     return _PLACED.format(**dict(rows.dtypes))
 

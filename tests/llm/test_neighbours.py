@@ -92,3 +92,12 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     vectors = embeddings(spark, *zip(*given, strict=True))
     found = nearest_neighbours(vectors, vectors.where("vec_id NOT BETWEEN 1 AND 3"))
     assert rows(found) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, 5.0)]
+
+
+def test_copies_of_one_row_fill_the_shards_evenly(spark):
+    vectors = embeddings(spark, [0, 1, *[2] * 2000], [[1, 0], [1, 5], *[[1, 3]] * 2000])
+    index = build_index(vectors, IndexSettings(shard_values=400))
+    postings = pa.concat_batches(index.postings.toArrow().to_batches())
+    shards = index.directory.deal_postings(postings)["shard"].to_numpy()
+    assert np.bincount(shards).max() < 2 * index.directory.shard_size
+    assert rows(index.search(vectors.where("vec_id = 0"))) == [(0, 1, 2, 3.0), (0, 2, 1, 5.0)]
