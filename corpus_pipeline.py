@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import queries
 from tallyworks.llm.decontamination import drop_contaminated
-from tallyworks.llm.documents import free_name
+from tallyworks.llm.documents import free_name, in_id_ranges
 from tallyworks.llm.language_id import keep_identified, train_language_model
 from tallyworks.llm.line_dedup import drop_common_lines
 from tallyworks.llm.packing import bucket_sequences, decompose
@@ -55,10 +55,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each training sequence, with its ``token_ids`` and a checksum of them.
 
-    Documents are sorted first, so the same corpus gets the same sequence ids on any cluster.
+    Documents are sorted first, so those with unique ids get the same sequence ids on any cluster.
     """
     tokenizer = Tokenizer(tokenizer_file(queries.PACKING_VOCABULARY))
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id")
+    ordered = in_id_ranges(docs.select("doc_id", "text"), F.xxhash64("text"))
     sequences = bucket_sequences(decompose(ordered, tokenizer, queries.END_OF_DOCUMENT))
     checked = sequences.withColumn("ids_crc32", F.crc32("token_ids"))
     return checked.select(*queries.SEQUENCE_COLUMNS, "token_ids")

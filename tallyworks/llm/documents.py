@@ -23,6 +23,11 @@ def free_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def in_id_ranges(frame: DataFrame, tie_breaker: Column | str) -> DataFrame:
+    """Partition by ranges of ``doc_id``. The rows of a null or reused id may fill several."""
+    return frame.repartitionByRange("doc_id", tie_breaker)
+
+
 def salted_lookup(frame: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join a table with one row per key to a frame in which a key may hold most rows.
 

@@ -60,7 +60,7 @@ def bucket_sequences(pieces: DataFrame) -> DataFrame:
     Ids run from 0 without gaps, bucket after bucket from the longest length down, so a range of
     ids within a bucket is a batch. Each task sorts its own pieces into the buckets and only their
     counts are exchanged; tokens are not shuffled. Within a bucket ids follow the input's
-    partitions, so input that is sorted by ``doc_id`` gets the same ids on any cluster.
+    partitions, so input in ranges of a unique ``doc_id`` gets the same ids on any cluster.
     """
     bucketed = materialize(
         pieces.sortWithinPartitions(F.desc("length"), "doc_id", "start", "doc_tokens").withColumns(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.decontamination import find_leaks, split_items
+from tallyworks.llm.documents import in_id_ranges
 from tallyworks.llm.html_extraction import extract_main_text
 from tallyworks.llm.language_id import identify_languages, train_language_model
 from tallyworks.llm.licenses import scan_licenses
@@ -64,8 +65,10 @@ def packed_sequences(
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
     tokenizer = Tokenizer(tokenizer_file(PACKING_VOCABULARY, tokenizer_dir))
     pieces = decompose(read_table(spark, data_dir, "documents"), tokenizer, END_OF_DOCUMENT)
-    digests = materialize(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
-    return bucket_sequences(digests.orderBy("doc_id")).select(*SEQUENCE_COLUMNS)
+    added = {"ids_crc32": F.crc32("token_ids"), "serial": F.monotonically_increasing_id()}
+    digests = materialize(pieces.withColumns(added).drop("token_ids"))
+    ordered = in_id_ranges(digests, "serial").drop("serial")
+    return bucket_sequences(ordered).select(*SEQUENCE_COLUMNS)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,13 @@ import tokenizers
 from hypothesis import given, settings as examples, strategies as st
 
 from tallyworks.llm import token_counts
+from tallyworks.llm.documents import in_id_ranges
 from tallyworks.llm.hash_table import MISSING, ShortKeyTable
 from tallyworks.llm.packing import bucket_sequences, decompose, write_buckets
 from tallyworks.llm.token_counts import count_tokens, frequent_lengths
 from tallyworks.llm.tokenizer import Tokenizer, tokenizer_file
 from tests.llm.support import documents, odd_rows, prose
-from tests.support.checks import assert_same_rows, physical_plan, rows
+from tests.support.checks import MANY_PARTITIONS, assert_same_rows, physical_plan, rows, settings
 
 WORD_ENDS, PIECES, BYTES = "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.json"
 FRAGMENTS = [
@@ -125,6 +126,13 @@ def test_sequences_are_numbered_bucket_by_bucket(spark, corpus, tmp_path):
     assert len(list((tmp_path / "buckets").glob("length=*"))) == len(lengths)
 
 
+def test_rows_without_an_id_are_ordered_by_many_tasks(spark):
+    pieces = spark.range(900).selectExpr("if(id % 2 = 0, id, NULL) AS doc_id", "id AS serial")
+    with settings(spark, MANY_PARTITIONS):
+        placed = in_id_ranges(pieces, "serial").selectExpr("spark_partition_id()").collect()
+    assert np.bincount([task for (task,) in placed]).max() < 900 / 4
+
+
 def test_the_longest_piece_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError, match="power of two"):
         decompose(documents(spark, []), ours(WORD_ENDS), end_id=1, max_length=2000)
