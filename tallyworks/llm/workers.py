@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 import tallyworks
+from tallyworks.llm.arrays import begins_run
 
 # Task code travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(tallyworks)
@@ -38,18 +40,55 @@ def share[T](spark: SparkSession, value: T) -> Callable[[], T]:
     return unpacked
 
 
+def map_batches(
+    frame: DataFrame, function: Callable[[pa.RecordBatch], Iterable[list]], schema: str
+) -> DataFrame:
+    """Turn batches of rows into any number of rows, yielded as lists of columns."""
+    return _map_partitions(frame, lambda rows: chain.from_iterable(map(function, rows)), schema)
+
+
 def map_slices(
     frame: DataFrame, function: Callable[[pa.RecordBatch], Iterable[list]], schema: str
 ) -> DataFrame:
-    """Turn slices of rows with a ``text`` into any number of rows, yielded as lists of columns."""
+    """Like ``map_batches``, for slices of rows with a ``text``."""
+
+    def run(batch):
+        for part in slices(batch["text"]):
+            yield from function(batch[part])
+
+    return map_batches(frame, run, schema)
+
+
+def map_groups(
+    frame: DataFrame,
+    number: str,
+    groups: int,
+    function: Callable[[int, Iterator[pa.RecordBatch]], Iterable[list]],
+    schema: str,
+) -> DataFrame:
+    """Stream each group, numbered from 0 in the column ``number``, through a task of its own."""
+
+    def stretches(batches):
+        for batch in batches:
+            numbers = batch[number].to_numpy()
+            for start, end in pairwise([*np.flatnonzero(begins_run(numbers)), len(batch)]):
+                yield int(numbers[start]), batch[start:end]
+
+    def run(batches):
+        for key, group in groupby(stretches(batches), itemgetter(0)):
+            yield from function(key, map(itemgetter(1), group))
+
+    grouped = frame.repartitionById(groups, number).sortWithinPartitions(number)
+    return _map_partitions(grouped, run, schema)
+
+
+def _map_partitions(frame: DataFrame, function: Callable, schema: str) -> DataFrame:
     output = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(output)
 
     def run(batches):
-        for batch in batches:
-            for part in slices(batch["text"]):
-                for columns in function(batch[part]):
-                    yield pa.record_batch(columns, schema=arrow_schema)
+        for columns in function(batches):
+            yield pa.record_batch(columns, schema=arrow_schema)
 
     return frame.mapInArrow(run, output)
 
