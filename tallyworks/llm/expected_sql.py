@@ -1,4 +1,4 @@
-"""DuckDB SQL that states, independently of Spark, what two of the corpus queries return."""
+"""DuckDB SQL that states, independently of Spark, what three of the corpus queries return."""
 
 COMMON_LINES_SQL = r"""
 WITH split AS (
@@ -41,3 +41,43 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\n-\r]')) AS piece
+    FROM documents
+), split AS (
+    SELECT lang, regexp_extract_all(piece, '[^ \t]+') AS words FROM pieces
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang
+), occurrences AS (
+    SELECT lang, unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+    FROM split, range(1, 6) AS sizes(size)
+), counts AS (
+    SELECT lang, words, count(*) AS a FROM occurrences GROUP BY ALL HAVING a >= 100
+), cuts AS (
+    SELECT lang, words, a, unnest(range(1, len(words))) AS k FROM counts
+), scored AS (
+    SELECT cuts.*, firsts.a AS l, rests.a AS r, n,
+        (1000::HUGEINT * cuts.a * n // (firsts.a::HUGEINT * rests.a))::BIGINT AS score
+    FROM cuts
+    JOIN counts AS firsts ON firsts.lang = cuts.lang AND firsts.words = cuts.words[:k]
+    JOIN counts AS rests ON rests.lang = cuts.lang AND rests.words = cuts.words[k + 1:]
+    JOIN totals ON totals.lang = cuts.lang
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1
+), enclosed AS (
+    SELECT lang, words[i : j] AS words, a
+    FROM counts, range(1, 5) AS starts(i), range(2, 6) AS ends(j)
+    WHERE j <= len(counts.words) AND j - i + 1 < len(counts.words)
+), kept AS (
+    SELECT scored.*, array_to_string(scored.words, ' ') AS phrase
+    FROM scored ANTI JOIN enclosed
+        ON enclosed.lang = scored.lang AND enclosed.words = scored.words AND enclosed.a >= scored.a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM kept
+QUALIFY rank <= 2000
+"""

@@ -5,9 +5,14 @@ The results are reports: where an operator gives texts or tokens, a digest stand
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.values import constant
+from tallyworks.llm.best_fit import cut_documents, pack_best_fit
+from tallyworks.llm.collocations import mine_collocations, strongest
 from tallyworks.llm.decontamination import find_leaks, split_items
 from tallyworks.llm.documents import in_id_ranges
 from tallyworks.llm.html_extraction import extract_main_text
@@ -20,6 +25,7 @@ from tallyworks.llm.simhash import near_duplicates
 from tallyworks.llm.substring_dedup import remove_repeats
 from tallyworks.llm.token_counts import count_tokens
 from tallyworks.llm.tokenizer import Tokenizer, tokenizer_file
+from tallyworks.llm.whitening import fit_whitening, usable, whiten
 from tallyworks.session import materialize
 
 FOLDS = 5
@@ -29,6 +35,10 @@ COUNTING_VOCABULARY = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 QUERY_EVERY = 100
 SEQUENCE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+PHRASES_PER_LANGUAGE = 2000
+# Embeddings are whitened as whole numbers: steps of 1/1024, counted from a large offset.
+STEPS_PER_UNIT, ZERO_STEP = 1024, 100_000
+BEST_FIT_VOCABULARY, BEST_FIT_END = "byte_bpe_50k.json", 2
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -134,3 +144,59 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = docs.withColumn("n_lines", line_feeds.cast("bigint") + 1)
     cleaned = drop_common_lines(counted, dropped="n_dropped")
     return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of up to five words that occur 100 times or more."""
+    phrases = mine_collocations(read_table(spark, data_dir, "documents"))
+    ranked = strongest(phrases, PHRASES_PER_LANGUAGE)
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quantized embedding's first eight whitened components, one to a row, with checks.
+
+    ``deviation`` is the vector's squared distance from the mean times n squared, exactly; it is
+    null where it exceeds a bigint. ``identity_error`` is measured on the whitened rows.
+    """
+    steps = f"transform(embedding, c -> floor({STEPS_PER_UNIT} * double(c)) + {ZERO_STEP})"
+    table = usable(read_table(spark, data_dir, "embeddings"))
+    quantized = table.selectExpr("vec_id", f"{steps} AS embedding")
+    whitening = fit_whitening(quantized)
+    by_dimension = quantized.select(F.posexplode("embedding")).groupBy("pos").sum("col")
+    sums = constant([total for _, total in sorted(by_dimension.collect())], "array<bigint>")
+    n = F.lit(whitening.rows).cast("bigint")
+    gaps = F.zip_with("embedding", sums, lambda x, s: F.try_multiply(n, F.zeroifnull(x)) - s)
+    deviation = F.aggregate(
+        gaps, F.expr("0L"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+    rows = whiten(quantized, whitening).select("vec_id", deviation.alias("deviation"), "whitened")
+    rows = materialize(rows)
+    explained = constant(whitening.explained.tolist(), "array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(_identity_error(rows, len(whitening.variances))).alias("identity_error"),
+    )
+
+
+def _identity_error(rows: DataFrame, components: int) -> float:
+    """How far the covariance of ``whitened`` is from the identity matrix, in its worst entry."""
+    errors = [
+        f"abs(covar_pop(whitened[{i}], whitened[{j}]) - {int(i == j)})"
+        for i, j in combinations_with_replacement(range(components), 2)
+    ]
+    return max(rows.selectExpr(*errors).first()) if errors else 0.0
+
+
+def best_fit_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in shared sequences of 1024 tokens, and a checksum."""
+    tokenizer = Tokenizer(tokenizer_file(BEST_FIT_VOCABULARY, tokenizer_dir))
+    pieces = cut_documents(read_table(spark, data_dir, "documents"), tokenizer, BEST_FIT_END)
+    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))

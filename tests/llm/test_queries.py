@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
+from collections import defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import sentencepiece
+import tokenizers
 
 import corpus_pipeline
 from tallyworks.llm import queries
-from tallyworks.llm.expected_sql import COMMON_LINES_SQL, REPEATED_PASSAGES_SQL
-from tests.support.checks import assert_matches_sql, rows
+from tallyworks.llm.expected_sql import COLLOCATIONS_SQL, COMMON_LINES_SQL, REPEATED_PASSAGES_SQL
+from tallyworks.llm.tokenizer import tokenizer_file
+from tests.llm.support import ODD_TEXTS, close_pairs, components, fingerprint, lower
+from tests.support.checks import assert_matches_sql, assert_same_rows, rows
 
 COLUMNS = {
     queries.document_languages: "doc_id held_out lang_pred score",
@@ -29,6 +37,9 @@ COLUMNS = {
     queries.page_articles: "page_id url text n_chars",
     queries.repeated_passages: "doc_id n_words n_removed kept_sha256",
     queries.common_lines: "doc_id n_lines n_dropped kept_sha256",
+    queries.strongest_collocations: "lang rank phrase a l r n score",
+    queries.whitened_embeddings: "vec_id component n deviation whitened explained identity_error",
+    queries.best_fit_sequences: "doc_id piece start length ids_crc32 sequence_id offset",
     corpus_pipeline.run: "doc_id start length ids_crc32 doc_tokens sequence_id offset token_ids",
 }
 
@@ -46,6 +57,40 @@ def no_rows(tmp_path_factory, small_sample) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def mixed(tmp_path_factory, small_sample) -> str:
+    """The smallest sample, and made-up odd rows."""
+    folder = tmp_path_factory.mktemp("mixed")
+    notices = "Under the MIT license; CC-BY-NC.\nApache License, Version 2.0 " * 700
+    added = {
+        "documents": [{"text": text} for text in (*ODD_TEXTS, notices, notices, "a<|endoftext|>")],
+        "embeddings": [{"embedding": v} for v in (None, [None] * 64, [np.nan] * 64, [0.0] * 64)],
+    }
+    for name, odd in added.items():
+        given = pq.read_table(f"{small_sample}/{name}.parquet")
+        numbered = [row | {given.column_names[0]: 10_000 + 100 * n} for n, row in enumerate(odd)]
+        both = pa.concat_tables([given, pa.Table.from_pylist(numbered, given.schema)])
+        pq.write_table(both, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def texts(folder) -> dict[int, str]:
+    return {doc["doc_id"]: doc["text"] or "" for doc in table(folder, "documents")}
+
+
+def vectors(folder) -> dict[int, np.ndarray]:
+    given = {row["vec_id"]: np.array(row["embedding"], float) for row in table(folder, "embeddings")}
+    return {vec_id: vector for vec_id, vector in given.items() if np.isfinite(vector).all()}
+
+
+def token_ids(folder, vocabulary: str, end_id: int) -> dict[int, array]:
+    model = tokenizers.Tokenizer.from_file(tokenizer_file(vocabulary))
+    return {
+        doc_id: array("I", [*model.encode(text, add_special_tokens=False).ids, end_id])
+        for doc_id, text in texts(folder).items()
+    }
+
+
 @pytest.mark.parametrize("query", COLUMNS, ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, no_rows, query):
     result = query(spark, no_rows)
@@ -54,13 +99,110 @@ def test_empty_tables_give_empty_results(spark, no_rows, query):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.common_lines, COMMON_LINES_SQL), (queries.repeated_passages, REPEATED_PASSAGES_SQL)],
-    ids=["lines", "passages"],
+    [
+        (queries.common_lines, COMMON_LINES_SQL),
+        (queries.repeated_passages, REPEATED_PASSAGES_SQL),
+        (queries.strongest_collocations, COLLOCATIONS_SQL),
+    ],
+    ids=["lines", "passages", "collocations"],
 )
-def test_deduplication_matches_its_sql(spark, small_sample, query, sql):
+def test_queries_match_their_sql(spark, mixed, query, sql):
     connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS FROM '{small_sample}/documents.parquet'")
-    assert_matches_sql(query(spark, small_sample), connection, sql)
+    connection.execute(f"CREATE VIEW documents AS FROM '{mixed}/documents.parquet'")
+    assert connection.execute(sql).fetchone()
+    assert_matches_sql(query(spark, mixed), connection, sql)
+
+
+def test_power_of_two_pieces_carry_the_checksums_of_their_ids(spark, mixed):
+    expected = []
+    for doc_id, ids in token_ids(mixed, "word_bpe_49k.json", 1).items():
+        start = 0
+        while start < len(ids):
+            length = min(2048, 1 << (len(ids) - start).bit_length() - 1)
+            expected.append((doc_id, start, length, zlib.crc32(ids[start:][:length]), len(ids)))
+            start += length
+    expected.sort(key=lambda piece: (-piece[2], piece))
+    numbered = [(*piece, number, 0) for number, piece in enumerate(expected)]
+    assert_same_rows(queries.packed_sequences(spark, mixed).collect(), numbered)
+
+
+def test_best_fit_sequences_are_gapless_and_nearly_full(spark, mixed):
+    expected, filled = [], defaultdict(int)
+    for doc_id, ids in token_ids(mixed, "byte_bpe_50k.json", 2).items():
+        for piece, end in enumerate(range(len(ids) % 1024 or 1024, len(ids) + 1, 1024)):
+            start = max(end - 1024, 0)
+            expected.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
+    found = queries.best_fit_sequences(spark, mixed).collect()
+    assert_same_rows([row[:5] for row in found], expected)
+    for row in sorted(found, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    assert max(filled.values()) == 1024 and len(filled) < 1.02 * sum(filled.values()) / 1024
+
+
+def test_fingerprints_in_hexadecimal_and_their_groups(spark, mixed):
+    codes = {doc_id: fingerprint(text) for doc_id, text in texts(mixed).items()}
+    group = components(codes.values(), close_pairs(codes.values(), 3))
+    least = {group[codes[doc_id]]: doc_id for doc_id in sorted(codes, reverse=True)}
+    expected = [(doc_id, f"{code:016x}", least[group[code]]) for doc_id, code in codes.items()]
+    assert_same_rows(queries.near_duplicate_groups(spark, mixed).collect(), expected)
+
+
+def test_every_hundredth_vector_gets_its_neighbours(spark, mixed):
+    given = {vec_id: vector for vec_id, vector in vectors(mixed).items() if vector.any()}
+    found, hits = rows(queries.nearest_embeddings(spark, mixed)), 0
+    asked = [vec_id for vec_id in sorted(given) if vec_id % 100 == 0]
+    assert [row[:2] for row in found] == [(query, rank) for query in asked for rank in range(1, 11)]
+    for query, _, vec_id, score in found:
+        distances = {n: np.linalg.norm(v - given[query]) for n, v in given.items() if n != query}
+        assert score == pytest.approx(distances[vec_id], rel=1e-12)
+        hits += vec_id in sorted(distances, key=distances.get)[:10]
+    assert hits >= 0.9 * len(found) and found == sorted(found, key=lambda row: (row[0], row[3]))
+
+
+def test_bytes_tokens_and_the_limit(spark, mixed):
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    sizes = [(n, len(text.encode()), len(model.encode(text))) for n, text in texts(mixed).items()]
+    expected = [(*row, row[2] > 4096) for row in sizes]
+    assert_same_rows(queries.document_token_counts(spark, mixed).collect(), expected)
+
+
+def test_places_of_the_named_licenses(spark, mixed):
+    labels = {"under the mit license": "mit", "apache license version 2": "apache-2"}
+    labels["cc by nc"] = "cc-by-nc"
+    expected = []
+    for doc_id, text in texts(mixed).items():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
+        at = {
+            start: label
+            for start in range(len(words))
+            for size in (3, 4)
+            if (label := labels.get(" ".join(words[start : start + size])))
+        }
+        ends, named = (min(at, default=None), max(at, default=None)), sorted(set(at.values()))
+        expected.append((doc_id, len(words), len(at), *ends, ",".join(named)))
+    found = queries.document_licenses(spark, mixed).collect()
+    assert_same_rows([row[:6] for row in found], expected)
+    assert all({*row.base_labels.split(",")} - {""} <= {*row.labels.split(",")} for row in found)
+
+
+def test_whitened_components_and_their_checks(spark, mixed):
+    given = vectors(mixed)
+    steps = np.floor(1024 * np.array([given[n] for n in sorted(given)])).astype(int) + 100_000
+    centred = steps - steps.mean(axis=0)
+    values, columns = np.linalg.eigh(centred.T @ centred / len(steps))
+    deviations = np.square(len(steps) * steps - steps.sum(axis=0)).sum(axis=1)
+    found = rows(queries.whitened_embeddings(spark, mixed))
+    assert [row[:4] for row in found] == [
+        (vec_id, component, len(steps), deviation)
+        for vec_id, deviation in zip(sorted(given), deviations, strict=True)
+        for component in range(1, 9)
+    ]
+    whitened, explained, error = np.array(found)[:, 4:].T.reshape(3, -1, 8)
+    dense = (centred @ columns / values**0.5)[:, :-9:-1]
+    assert np.allclose(whitened, dense * np.sign(whitened[0] * dense[0]), rtol=0, atol=1e-10)
+    assert np.allclose(explained, values[:-9:-1] / values.sum(), rtol=1e-12)
+    assert len(np.unique(error)) == 1 and error.max() < 1e-12
 
 
 def test_languages_of_held_out_documents(spark, samples):
