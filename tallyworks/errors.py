@@ -1,5 +1,11 @@
 """The errors that jobs raise on purpose."""
 
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 
 class JobError(RuntimeError):
     """A job cannot go on; the tables keep their last committed state."""
@@ -19,3 +25,15 @@ class ConcurrentWriteError(JobError):
 
 class UnreadableFileError(ValueError):
     """A handed-in file cannot be read. The message names the problem, as receipts record it."""
+
+
+@contextmanager
+def input_faults_as_job_errors() -> Iterator[None]:
+    """Turn what a plan reports through ``raise_error`` into a ``JobError``."""
+    try:
+        yield
+    except Exception as error:
+        # Spark wraps the report in one exception or another, depending on the stage that failed.
+        if reported := re.search(r"\[USER_RAISED_EXCEPTION\] (.*?) SQLSTATE", str(error)):
+            raise JobError(reported[1]) from error
+        raise

@@ -84,17 +84,28 @@ def fold_columns(
     return _map_batches(ordered, fold_each, schema)
 
 
-def _map_batches(frame: DataFrame, function: RowFunction, schema: str) -> DataFrame:
+def map_columns(
+    frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[list]], schema: str
+) -> DataFrame:
+    """Pass each partition's Arrow batches through a function that yields lists of columns."""
     output = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(output)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(function(batches), _OUTPUT_BATCH_ROWS):
-            yield pa.record_batch(list(zip(*chunk, strict=True)), schema=arrow_schema)
+        for columns in function(batches):
+            yield pa.record_batch(columns, schema=arrow_schema)
 
     return frame.mapInArrow(run, output)
 
 
+def _map_batches(frame: DataFrame, function: RowFunction, schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for chunk in batched(function(batches), _OUTPUT_BATCH_ROWS):
+            yield list(zip(*chunk, strict=True))
+
+    return map_columns(frame, run, schema)
+
+
 def _values(column: pa.Array) -> list:
     """Python values, with tuples for structs and an empty list for a null array."""
     if pa.types.is_list(column.type):

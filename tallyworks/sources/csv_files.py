@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.errors import JobError, NoInputError
-from tallyworks.operators.frames import union_all
+from tallyworks.functions.dates import to_iso_date
+from tallyworks.operators.rowwise import map_columns
 from tallyworks.schemas import INPUT_TABLES, ddl
 
 CLASSIFIED_INVOICE_COLUMNS = {
@@ -24,6 +29,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WIDTH = len(CLASSIFIED_INVOICE_COLUMNS)
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -35,53 +41,72 @@ def write_csv(frame: DataFrame, folder: str) -> None:
 def read_classified_invoices(spark: SparkSession, path: str) -> DataFrame:
     """Invoices from CSV files that have the declared columns in any order, given ids as read.
 
+    Every file is opened and parsed once, by position. The task that does so sees the file's header
+    first and puts the columns in order, so files need not be probed or sorted by layout.
+
     An empty field is null. An unknown, missing or repeated heading, a ragged record or a value
     that doesn't fit its type fails the read.
     """
-    layouts = _files_by_header(spark, path)
-    if not layouts:
-        raise NoInputError("there are no invoices to load")
-    parts = [
-        _read_layout(spark, path, header, files if len(layouts) > 1 else None)
-        for header, files in sorted(layouts.items())
-    ]
-    return union_all(parts).selectExpr(
-        "monotonically_increasing_id() AS invoice_id", *CLASSIFIED_INVOICE_COLUMNS
+    # Records end at LF, which keeps line breaks inside quotes as they are.
+    fields = dict.fromkeys([*map("field{}".format, range(_WIDTH)), "ragged"], "string")
+    records = spark.read.options(**_DIALECT).csv(
+        path, schema=ddl(fields), columnNameOfCorruptRecord="ragged", multiLine=True
     )
+    located = records.selectExpr("*", "_metadata.file_name", "xxhash64(_metadata.file_path) file")
+    named = dict.fromkeys([*CLASSIFIED_INVOICE_COLUMNS, "ragged", "file_name", "fault"], "string")
+    texts = map_columns(located, _in_declared_order, ddl(named))
 
+    typed = [name for name, kind in CLASSIFIED_INVOICE_COLUMNS.items() if kind != "string"]
+    values = texts.withColumn("texts", F.struct(*typed)).withColumns({c: _typed(c) for c in typed})
+    misfits = [f"texts.{name} IS NOT NULL AND {name} IS NULL" for name in typed]
+    is_malformed = F.expr(" OR ".join(["ragged IS NOT NULL", *misfits]))
+    malformed = F.when(is_malformed, F.concat(F.lit("malformed record in "), "file_name"))
+    fault = F.coalesce("fault", malformed)
+    invoice_id = F.when(fault.isNull(), F.monotonically_increasing_id())
+    invoice_id = invoice_id.otherwise(F.raise_error(fault)).alias("invoice_id")
+    return values.select(invoice_id, *CLASSIFIED_INVOICE_COLUMNS)
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under each first line. Spark's own listing already holds as many paths."""
-    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    lines = lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS at")
-    ranked = lines.groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
-    return dict(ranked.groupBy("header").agg(F.collect_list("file_path")).collect())
-
-
-def _read_layout(spark: SparkSession, path: str, header: str, files: list[str] | None) -> DataFrame:
-    """The records of the files that begin with this header line; None stands for all files."""
-    names = next(csv.reader([header.removeprefix(_BYTE_ORDER_MARK)]))
-    if sorted(names) != sorted(CLASSIFIED_INVOICE_COLUMNS):
-        odd = sorted(set(names) ^ set(CLASSIFIED_INVOICE_COLUMNS)) or "repeats"
-        raise JobError(f"unknown, missing or repeated CSV headings: {odd}")
-    # Records end at LF, which keeps line breaks inside quotes as they are. In a file with CRLF
-    # endings that leaves a CR on the last field, which Spark would accept neither as a number nor
-    # as a heading. So that field is cast afterwards, and the header is told by its text.
-    columns, last = {name: CLASSIFIED_INVOICE_COLUMNS[name] for name in names}, names[-1]
-    rows = spark.read.options(**_DIALECT).csv(
-        path,
-        schema=ddl(columns | {last: "string", "unparsed": "string"}),
-        columnNameOfCorruptRecord="unparsed",
-        multiLine=True,
-        dateFormat="yyyy-MM-dd",
-    )
-    if files:
-        rows = rows.where(F.col("_metadata.file_path").isin(files))
-    bare = F.translate("unparsed", f'"\r\n{_BYTE_ORDER_MARK}', "")
-    a_date = next(name for name in names if columns[name] == "date")
-    is_header = F.isnull(a_date) & (bare == ",".join(names))
-    complaint = F.concat(F.lit("malformed record in "), "_metadata.file_name")
-    is_record = F.when(F.isnull("unparsed"), True).when(~is_header, F.raise_error(complaint))
-    text = F.regexp_replace(last, r"\r\z", "") if header.endswith("\r") else F.col(last)
-    value = F.nullif(text, F.lit("")).cast(columns[last])
-    return rows.where(is_record).withColumn(last, value).drop("unparsed")
+
+def _typed(name: str) -> Column:
+    kind = CLASSIFIED_INVOICE_COLUMNS[name]
+    return to_iso_date(F.col(name)) if kind == "date" else F.col(name).try_cast(kind)
+
+
+def _in_declared_order(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    """Rearrange the columns of each file by its first record. A task reads whole files in turn."""
+    file = layout = None
+    for batch in batches:
+        files = batch["file"].to_numpy()
+        for start, end in pairwise([0, *np.flatnonzero(files[1:] != files[:-1]) + 1, len(batch)]):
+            if files[start] != file:
+                file, layout = files[start], _Layout(batch[start : start + 1])
+                # A faulty header stays, to carry its fault even if no record follows.
+                start += layout.fault is None
+            yield layout.arrange(batch[start:end])
+
+
+class _Layout:
+    """What a file's header says: its columns' order and its line ending, or else a ``fault``."""
+
+    def __init__(self, header: pa.RecordBatch) -> None:
+        *cells, ragged = (column[0].as_py() for column in header.columns[: _WIDTH + 1])
+        line = ragged.rstrip() if ragged else ",".join(cell or "" for cell in cells)
+        self._is_crlf = line.endswith("\r")
+        self._names = next(csv.reader(line.removeprefix(_BYTE_ORDER_MARK).splitlines()), [])
+        self.fault = None
+        if sorted(self._names) != sorted(CLASSIFIED_INVOICE_COLUMNS):
+            odd = sorted(set(self._names) ^ set(CLASSIFIED_INVOICE_COLUMNS)) or "repeats"
+            self.fault = f"unknown, missing or repeated CSV headings: {odd}"
+
+    def arrange(self, records: pa.RecordBatch) -> list[pa.Array]:
+        """The declared columns as text, then ``ragged``, ``file_name`` and the fault."""
+        names = list(CLASSIFIED_INVOICE_COLUMNS) if self.fault else self._names
+        columns = dict(zip(names, records.columns, strict=False))
+        # The CR of a CRLF stays on a last field without quotes, also below a header with them.
+        is_text = CLASSIFIED_INVOICE_COLUMNS[names[-1]] == "string"
+        ending = r"\A\r\z" if is_text and not self._is_crlf else r"\r\z"
+        last = pc.replace_substring_regex(columns[names[-1]], ending, "")
+        columns[names[-1]] = pc.if_else(pc.equal(last, ""), None, last)
+        fault = pa.repeat(pa.scalar(self.fault, pa.string()), len(records))
+        declared = [columns[name] for name in CLASSIFIED_INVOICE_COLUMNS]
+        return [*declared, records["ragged"], records["file_name"], fault]
