@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,34 +32,46 @@ def list_files(erp_rows: DataFrame) -> DataFrame:
 
 def with_export_name(files: DataFrame) -> DataFrame:
     """Read ``SYSTEM_DD_MM_YYYY.xlsx``; both parts are null for any other name."""
-    name = F.col("file_name")
-    day = F.when(name.rlike(_EXPORT_NAME), F.regexp_replace(name, _EXPORT_NAME, "$4-$3-$2"))
-    system = F.upper(F.regexp_extract(name, _EXPORT_NAME, 1))
-    return with_computed(files, "extraction_date", to_iso_date(day)).withColumn(
+    system = F.upper(F.regexp_extract("file_name", _EXPORT_NAME, 1))
+    return with_computed(files, "extraction_date", date_in_name()).withColumn(
         "source_system", F.when(F.col("extraction_date").isNotNull(), system)
     )
 
 
+def date_in_name() -> Column:
+    """The extraction date in ``file_name``; null unless that is a valid name of an export."""
+    name = F.col("file_name")
+    day = F.when(name.rlike(_EXPORT_NAME), F.regexp_replace(name, _EXPORT_NAME, "$4-$3-$2"))
+    return to_iso_date(day)
+
+
+def as_named(day: date) -> str:
+    """A date as the names of exports write it."""
+    return f"{day:%d_%m}_{day.year:04d}"
+
+
 def is_candidate() -> Column:
     """Whether a file is validly named and lies where exports are looked for."""
     # As one condition on the computed date, this stays above the listing and runs once per file.
     return F.when(F.col("folder").rlike(_SEARCHED_FOLDER), F.col("extraction_date")).isNotNull()
 
 
-def rows_of_date(erp_rows: DataFrame, extraction_date: date) -> DataFrame:
-    """The rows of files named for one date. The filter reaches the scan."""
-    return erp_rows.where(F.col("file_name").contains(f"_{extraction_date:%d_%m_%Y}."))
+def rows_of_dates(erp_rows: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The rows of files named for one of a few dates. The filter reaches the scan."""
+    named = [F.col("file_name").contains(f"_{as_named(day)}.") for day in dates]
+    return erp_rows.where(reduce(or_, named))
 
 
-def choose_files(files: DataFrame, prefer_incoming: bool = False) -> DataFrame:
+def choose_files(files: DataFrame, prefer_incoming: bool = False, *also: str) -> DataFrame:
     """The one file that counts per date and system: at most five rows per calendar day.
 
     The archive holds what was imported before, so it wins unless a date is being corrected with
     newly arrived files. Among equals, the greatest folder and then the greatest name win.
     """
     preferred = (F.col("folder") == INCOMING) == F.lit(prefer_incoming)
-    candidates = files.where(is_candidate()).select(*FILE, "extraction_date", "source_system")
-    return keep_last(candidates, ["extraction_date", "source_system"], F.struct(preferred, *FILE))
+    export = ["extraction_date", "source_system"]
+    candidates = files.where(is_candidate()).select(*FILE, *export, *also)
+    return keep_last(candidates, export, F.struct(preferred, *FILE))
 
 
 def catalog(files: DataFrame, chosen: DataFrame) -> DataFrame:

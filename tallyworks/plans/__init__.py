@@ -28,6 +28,7 @@ from tallyworks.plans.imports.jobs import (
     archive_plan,
     bootstrap_invoices,
     extract_select,
+    import_deliveries,
     land_files,
     load_extractions,
     reload_extraction,
@@ -158,6 +159,7 @@ __all__ = [
     "filtered_overview",
     "forecast_member_volume",
     "full_refresh",
+    "import_deliveries",
     "import_ledger",
     "import_row_outcomes",
     "import_sla_snapshots",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
@@ -15,7 +16,7 @@ from tallyworks.sources.warehouse import Warehouse
 
 
 class ImportBatch:
-    """The stages of importing all extractions, or one date from its newest files.
+    """The stages of importing all extractions, or ``reloaded`` dates from their newest files.
 
     A batch that is ``reused`` by several actions lists and chooses its files only once.
     """
@@ -23,17 +24,30 @@ class ImportBatch:
     def __init__(
         self,
         warehouse: Warehouse,
-        extraction_date: date | None = None,
+        reloaded: Sequence[date] = (),
         policy: UploadPolicy = DEFAULT_UPLOAD_POLICY,
         reused: bool = False,
     ) -> None:
-        rows = warehouse.read("erp_rows")
-        self._rows = exports.rows_of_date(rows, extraction_date) if extraction_date else rows
-        self._prefer_incoming = extraction_date is not None
+        self._reloaded = reloaded
         self._warehouse = warehouse
         self._policy = policy
         self._reused = reused
 
+    @classmethod
+    def of_landed(
+        cls, warehouse: Warehouse, chosen: DataFrame, dates: list[date] | None, policy: UploadPolicy
+    ) -> ImportBatch:
+        """A batch of files that were chosen by their receipts; it reads only their dates' rows."""
+        batch = cls(warehouse, policy=policy)
+        batch.chosen = chosen
+        batch._rows = warehouse.read("erp_rows", dates and map(exports.as_named, dates))
+        return batch
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        rows = self._warehouse.read("erp_rows")
+        return exports.rows_of_dates(rows, self._reloaded) if self._reloaded else rows
+
     @cached_property
     def team_members(self) -> DataFrame:
         """The roster with its logins."""
@@ -53,7 +67,7 @@ class ImportBatch:
     @cached_property
     def chosen(self) -> DataFrame:
         """The file that counts for each date and system."""
-        chosen = exports.choose_files(self.files, self._prefer_incoming)
+        chosen = exports.choose_files(self.files, prefer_incoming=bool(self._reloaded))
         return materialize(chosen) if self._reused else chosen
 
     def latest_date(self) -> date | None:

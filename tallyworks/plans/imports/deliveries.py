@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,54 +11,104 @@ from pyspark.sql import functions as F
 from tallyworks.operators.frames import union_all
 from tallyworks.operators.lookups import join_large, join_lookup
 from tallyworks.session import materialize, side_by_side
-from tallyworks.sources import landing
+from tallyworks.sources import handed_in, landing
 from tallyworks.sources.warehouse import Transaction, Warehouse, partitions_touched
 
 RECEIPTS = "landed_files"
-DELIVERIES = ("raw_files", "upload_files")
+RAW_TABLES = tuple(landing.IDENTITY)
 
 
-def land(warehouse: Warehouse, drop_dir: str | None = None) -> None:
-    """Commit the rows and receipts of the files in a folder, or else in the delivery tables.
+def land(
+    warehouse: Warehouse, drop_dir: str | None = None, tables: Sequence[str] = RAW_TABLES
+) -> None:
+    """Commit the rows and receipts of the files in a folder, or else in the delivery tables."""
+    Delivery(warehouse, drop_dir, tables).commit()
 
-    Files that already have a receipt are not read again, so landing them twice changes nothing.
+
+class Delivery:
+    """What the files of a folder, of a frame, or else of the delivery tables add to a warehouse.
+
+    Only files without a receipt are read, so landing a delivery twice changes nothing. Files for
+    other than the given ``tables``, and those that are not ``announced``, are left for later.
     """
-    if drop_dir:
-        delivered = landing.read_folder(warehouse.spark, drop_dir)
-    else:
-        delivered = union_all(map(warehouse.read_or_empty, DELIVERIES))
-    is_first = not warehouse.holds(RECEIPTS)
-    earlier = warehouse.empty(landing.RECEIPTS) if is_first else warehouse.read(RECEIPTS)
-    files = materialize(landing.unseen(delivered, earlier))
-    records = materialize(landing.read_records(files))
-    judged = materialize(landing.judge(earlier, files, records))
-    numbered = landing.number_files(judged)
-    others = judged.join(numbered.select("digest"), "digest", "left_anti")
-    receipts = materialize(union_all([numbered.withColumn("is_numbered", F.lit(True)), others]))
-    with warehouse.transaction() as tx:
-        tx.replace(RECEIPTS, receipts.select(*landing.RECEIPTS))
-        stages = [partial(_stage, tx, table, records, receipts) for table in landing.IDENTITY]
-        side_by_side(warehouse.spark, *stages)
-
-
-def _stage(tx: Transaction, table: str, records: DataFrame, receipts: DataFrame) -> None:
-    """Add a table's new rows. Earlier ones are rewritten only if some must go or change."""
-    warehouse, identity = tx.warehouse, landing.IDENTITY[table]
-    arriving = landing.table_rows(table, records, receipts)
-    own = receipts.where(F.col("table_name") == table).withColumn("folder", F.col("place"))
-    displaced = own.where(landing.is_displaced()).select(*identity)
-    renumbered = own.where("is_numbered AND was IS NOT NULL").select(*identity, "file_no")
-    if not warehouse.holds(table):
-        tx.append(table, arriving)
-    elif displaced.isEmpty() and renumbered.isEmpty():
-        if not own.where(landing.is_arriving()).isEmpty():
-            tx.append(table, arriving)
-    elif not identity:
-        tx.replace(table, arriving)
-    else:
-        days = partitions_touched(table, displaced) if table == "erp_rows" else None
-        kept = join_lookup(warehouse.read(table, days), displaced, identity, "left_anti")
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        files: str | DataFrame | None = None,
+        tables: Sequence[str] = RAW_TABLES,
+        announced: DataFrame | None = None,
+    ) -> None:
+        self._warehouse, self._tables = warehouse, tables
+        if isinstance(files, str):
+            files = handed_in.from_folder(warehouse.spark, files)
+        elif files is None:
+            files = handed_in.from_tables({t: warehouse.read_or_empty(t) for t in handed_in.TABLES})
+        self._files = files
+        self._earlier = warehouse.read_own(RECEIPTS, landing.RECEIPTS)
+        unseen = handed_in.unseen(files if announced is None else announced, self._earlier)
+        is_due = F.isnull("table_name") | F.col("table_name").isin(*tables)
+        self._new = materialize(landing.with_target(unseen).where(is_due))
+
+    @cached_property
+    def receipts(self) -> DataFrame:
+        """Every receipt as it is after this delivery, with the status that it ``was`` before."""
+        judged = materialize(landing.judge(self._earlier, self._new, self._records))
+        numbered = landing.number_files(judged)
+        others = judged.join(numbered.select("digest"), "digest", "left_anti")
+        return materialize(union_all([numbered.withColumn("is_numbered", F.lit(True)), others]))
+
+    def is_empty(self) -> bool:
+        """Whether every file has been received before."""
+        return self._new.isEmpty()
+
+    def preview(self, table: str) -> DataFrame:
+        """A raw table as it would be after the commit."""
+        return self._after(table) if self._warehouse.holds(table) else self._arriving(table)
+
+    def commit(self) -> None:
+        """Change the raw tables and the receipts together."""
+        if all(map(self._warehouse.holds, self._tables)) and self.is_empty():
+            return
+        with self._warehouse.transaction() as tx:
+            tx.replace(RECEIPTS, self.receipts.select(*landing.RECEIPTS))
+            side_by_side(tx.warehouse.spark, *[partial(self._stage, tx, t) for t in self._tables])
+
+    @cached_property
+    def _records(self) -> DataFrame:
+        wanted = self._new.where("table_name IS NOT NULL")
+        return landing.read_records(landing.with_target(handed_in.fetch(self._files, wanted)))
+
+    def _stage(self, tx: Transaction, table: str) -> None:
+        """Add a table's new rows. Earlier ones are rewritten only if some must go or change."""
+        own = self._receipts_of(table)
+        if not self._warehouse.holds(table):
+            tx.append(table, self._arriving(table))
+        elif not own.where(landing.is_displaced() | landing.is_renumbered()).isEmpty():
+            displaced = own.where(landing.is_displaced())
+            days = partitions_touched(table, displaced) if table == "erp_rows" else None
+            tx.replace(table, self._after(table, days), days)
+        elif not own.where(landing.is_arriving()).isEmpty():
+            tx.append(table, self._arriving(table))
+
+    def _receipts_of(self, table: str) -> DataFrame:
+        own = self.receipts.where(F.col("table_name") == table)
+        return own.withColumn("folder", F.col("place"))
+
+    def _arriving(self, table: str) -> DataFrame:
+        return landing.table_rows(table, self._records, self.receipts)
+
+    def _after(self, table: str, partitions: list[object] | None = None) -> DataFrame:
+        """The arriving rows, and those in the table or in these partitions of it that stay."""
+        own, identity = self._receipts_of(table), landing.IDENTITY[table]
+        displaced, kept = own.where(landing.is_displaced()), self._warehouse.read(table, partitions)
+        if identity:
+            kept = join_lookup(kept, displaced.select(*identity), identity, "left_anti")
+        elif not displaced.isEmpty():
+            kept = kept.limit(0)
         if table == "change_files":
+            renumbered = own.where(landing.is_renumbered()).select(*identity, "file_no")
             kept = join_large(kept, renumbered, identity, "left")
             kept = kept.withColumn("file_id", F.coalesce("file_no", "file_id"))
-        tx.replace(table, arriving.union(kept.select(arriving.columns)), days)
+        arriving = self._arriving(table)
+        return arriving.union(kept.select(arriving.columns))

@@ -12,7 +12,7 @@ from tallyworks.domain import DEFAULT_UPLOAD_POLICY, UploadPolicy
 from tallyworks.errors import NoInputError
 from tallyworks.operators import exports, ingest, summaries
 from tallyworks.plans import defaults
-from tallyworks.plans.imports import deliveries, steps
+from tallyworks.plans.imports import deliveries, landed, steps
 from tallyworks.plans.imports.batch import ImportBatch
 from tallyworks.plans.imports.queries import check_ledger
 from tallyworks.sources import csv_files, landing, workbooks
@@ -75,13 +75,7 @@ def reload_extraction(
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     if latest:
         extraction_date = ImportBatch(warehouse).latest_date() or extraction_date
-    steps.take_over_invoices(warehouse)
-    try:
-        steps.import_exports(warehouse, extraction_date, policy=policy)
-    except NoInputError as error:
-        log.warning("nothing reloaded: %s", error)
-        with warehouse.transaction() as tx:
-            tx.report("import", {"extraction_dates": [], "without_files": extraction_date})
+    steps.reload_dates(warehouse, [extraction_date], policy)
     return summaries.holdings(warehouse.read_or_empty("invoices"))
 
 
@@ -151,4 +145,33 @@ def land_files(
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     deliveries.land(warehouse, drop_dir)
-    return warehouse.read(deliveries.RECEIPTS).drop("digest", "file_no")
+    return warehouse.read(deliveries.RECEIPTS).drop("source", "digest", "file_no")
+
+
+def import_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    drop_dir: str | None = None,
+    extraction_date: date | None = None,
+    latest: bool = False,
+    rebuild: bool = False,
+    policy: UploadPolicy = DEFAULT_UPLOAD_POLICY,
+) -> DataFrame:
+    """Land new ERP workbooks and import the dates that they change; return the log of all runs.
+
+    Instead, a run can import one ``extraction_date`` or the ``latest``, with incoming files beating
+    archived ones, or ``rebuild`` the table from all landed workbooks. A workbook without records
+    competes like any other, and a date left without team rows loses its invoices and ledger row.
+    Writes what ``load_extractions`` does, the receipts in ``landed_files``, and ``import_runs``.
+    """
+    if sum(map(bool, (extraction_date, latest, rebuild))) > 1:
+        raise ValueError("choose one of extraction_date, latest and rebuild")
+    warehouse = Warehouse.for_job(spark, data_dir, output_dir)
+    deliveries.land(warehouse, drop_dir, ["erp_rows"])
+    files = landed.current_exports(warehouse)
+    if extraction_date or latest:
+        landed.import_date(warehouse, files, extraction_date, policy)
+    else:
+        landed.import_due(warehouse, files, rebuild, policy)
+    return landed.logged_runs(warehouse)

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyworks.domain import DEFAULT_UPLOAD_POLICY, UploadPolicy
-from tallyworks.errors import IncompleteOutputError, JobError, NoInputError
+from tallyworks.errors import (
+    IncompleteOutputError,
+    JobError,
+    NoInputError,
+    input_faults_as_job_errors,
+)
 from tallyworks.functions.dates import time_literal, utc_now
 from tallyworks.operators import exports, import_audit, ingest
 from tallyworks.operators.lookups import size_in_bytes
@@ -19,28 +25,64 @@ from tallyworks.plans.imports.batch import ImportBatch
 from tallyworks.session import materialize, side_by_side
 from tallyworks.sources.warehouse import Transaction, Warehouse, partitions_touched
 
+log = logging.getLogger(__name__)
+
+CHOSEN_EXPORTS = "chosen_exports"
+TAKE_OVER = "take_over"
+
 
 def import_exports(
     warehouse: Warehouse,
-    extraction_date: date | None = None,
+    reloaded: Sequence[date] = (),
     rebuild: bool = False,
     policy: UploadPolicy = DEFAULT_UPLOAD_POLICY,
-) -> ImportBatch:
-    """Import all dates or one. Unless the table is rebuilt, other dates and their findings stay."""
-    if rebuild and extraction_date:
+) -> DataFrame:
+    """Import all dates or only some, and return the files that were considered.
+
+    Unless the table is rebuilt, other dates and their findings stay.
+    """
+    if rebuild and reloaded:
         raise ValueError("a rebuild covers all dates")
-    batch = ImportBatch(warehouse, extraction_date, policy, reused=True)
+    batch = ImportBatch(warehouse, reloaded, policy, reused=True)
     dates = partitions_touched("invoices", batch.chosen)
     if not dates:
-        raise NoInputError(f"no usable export file for {extraction_date or 'any date'}")
+        asked = ", ".join(map(str, reloaded))
+        raise NoInputError(f"no usable export file for {asked or 'any date'}")
     if not rebuild and not warehouse.inputs:
         take_over_invoices(warehouse)
+    with warehouse.transaction() as tx:
+        stage_import(tx, batch, None if rebuild else dates)
+        tx.report("import", _import_report(dates, reloaded) | {"rebuild": rebuild})
+    return batch.files
+
+
+def reload_dates(
+    warehouse: Warehouse, dates: Sequence[date], policy: UploadPolicy = DEFAULT_UPLOAD_POLICY
+) -> None:
+    """Replace these stored extractions from their newest files; one without files is reported."""
+    if not dates:
+        raise ValueError("name at least one date to reload")
+    take_over_invoices(warehouse)
+    try:
+        import_exports(warehouse, dates, policy=policy)
+    except NoInputError as error:
+        log.warning("nothing reloaded: %s", error)
+        with warehouse.transaction() as tx:
+            tx.report("import", _import_report([], dates))
+
+
+def _import_report(imported: Sequence[date], asked: Sequence[date]) -> dict[str, object]:
+    without_files = ", ".join(str(day) for day in asked if day not in imported)
+    return {"extraction_dates": sorted(imported), "without_files": without_files}
+
+
+def stage_import(tx: Transaction, batch: ImportBatch, dates: Sequence[date] | None) -> None:
+    """Stage a batch's invoices, ledger rows and findings in place of these dates', or of all."""
+    spark = tx.warehouse.spark
     lookups = ingest.lookup_tables(batch.team_members, batch.companies)
-    side_by_side(warehouse.spark, batch.parse_once, *[partial(size_in_bytes, t) for t in lookups])
+    side_by_side(spark, batch.parse_once, *[partial(size_in_bytes, t) for t in lookups])
     activity, classified = side_by_side(
-        warehouse.spark,
-        lambda: materialize(ingest.activity(batch.conformed)),
-        lambda: batch.classified,
+        spark, lambda: materialize(ingest.activity(batch.conformed)), lambda: batch.classified
     )
     team_activity = ingest.attribute_members(activity, batch.team_members)
     findings = {
@@ -48,21 +90,25 @@ def import_exports(
         "unknown_users": import_audit.unknown_users(activity, batch.team_members),
         "unknown_doc_types": import_audit.unknown_document_types(team_activity),
     }
-    with warehouse.transaction() as tx:
-        for name, found in findings.items():
-            tx.replace_where(name, found, _of_dates(None if rebuild else dates))
-        windows = materialize(ingest.import_windows(team_activity))
-        invoices = ingest.load(classified, windows)
-        replace_extractions(tx, None if rebuild else dates, invoices, windows, batch.chosen)
-        tx.report("import", {"extraction_dates": sorted(dates), "rebuild": rebuild})
-    return batch
+    for name, found in findings.items():
+        tx.replace_where(name, found, of_dates(dates))
+    windows = materialize(ingest.import_windows(team_activity))
+    replace_extractions(tx, dates, ingest.load(classified, windows), windows, batch.chosen)
 
 
 def take_over_invoices(warehouse: Warehouse) -> None:
-    """Lay out by extraction the invoices that have no ledger yet, so that an import keeps them."""
-    if warehouse.has("invoices") and not warehouse.holds("import_ledger"):
-        with suppress(NoInputError):
-            replace_invoices(warehouse, warehouse.read("invoices"))
+    """Lay out by extraction the invoices that have no ledger yet, so that an import keeps them.
+
+    The commit notes which version was copied, so that a publication of it doesn't seem outdated.
+    """
+    if warehouse.holds("import_ledger") or not warehouse.has("invoices"):
+        return
+    with suppress(NoInputError), warehouse.transaction() as tx:
+        if warehouse.holds("invoices"):
+            tx.replace("import_ledger", _stamped(ingest.ledger_of_classified(tx.read("invoices"))))
+        else:
+            tx.report(TAKE_OVER, {tx.version: warehouse.version("invoices")})
+            _stage_classified(tx, warehouse.read("invoices"))
 
 
 def replace_extractions(
@@ -75,44 +121,52 @@ def replace_extractions(
     """Stage the invoices and ledger rows of these dates, or with None of the whole table."""
     tx.replace("invoices", invoices, partitions=dates)
     ledger = _stamped(ingest.ledger(windows, chosen, tx.read("invoices", dates)))
-    tx.replace_where("import_ledger", ledger, _of_dates(dates))
+    tx.replace_where("import_ledger", ledger, of_dates(dates))
 
 
 def replace_invoices(warehouse: Warehouse, invoices: DataFrame) -> None:
     """Replace the table by invoices that are already classified, and check that all arrived."""
-    with warehouse.transaction() as tx:
-        tx.replace("invoices", invoices)
-        given = invoices.count()
-        if given == 0:
-            raise NoInputError("there are no invoices to load")
-        stored = tx.read("invoices")
-        tx.replace("import_ledger", _stamped(ingest.ledger_of_classified(stored)))
-        if (arrived := stored.count()) != given:
-            raise IncompleteOutputError(f"{given} invoices were given but {arrived} stored")
-        tx.report("import", {"stored_rows": arrived, "rebuild": True})
+    with input_faults_as_job_errors(), warehouse.transaction() as tx:
+        _stage_classified(tx, invoices)
+
+
+def _stage_classified(tx: Transaction, invoices: DataFrame) -> None:
+    given = Observation()
+    tx.replace("invoices", invoices.observe(given, F.count("*").alias("rows")))
+    if not tx.partition_versions("invoices"):
+        raise NoInputError("there are no invoices to load")
+    stored = tx.read("invoices")
+    tx.replace("import_ledger", _stamped(ingest.ledger_of_classified(stored)))
+    if tx.warehouse.holds(CHOSEN_EXPORTS):
+        tx.replace(CHOSEN_EXPORTS, tx.read(CHOSEN_EXPORTS).limit(0))
+    # Tasks that ran again after an executor was lost are observed twice; only then is it recounted.
+    if (arrived := stored.count()) != given.get["rows"] and arrived != invoices.count():
+        raise IncompleteOutputError(f"{given.get['rows']} invoices were given but {arrived} stored")
+    tx.report("import", {"stored_rows": arrived, "rebuild": True})
 
 
 def plan_archive(
     warehouse: Warehouse,
     extraction_date: date | None = None,
     strict: bool = False,
-    batch: ImportBatch | None = None,
+    files: DataFrame | None = None,
 ) -> None:
     """Write which incoming files can be archived, going by the stored ledger if there is one.
 
-    The ``batch`` of an import that has just run spares listing the files again.
+    The ``files`` of an import that has just run spare listing them again.
     """
-    batch = batch or ImportBatch(warehouse)
+    batch = ImportBatch(warehouse)
     ledger = warehouse.read("import_ledger") if warehouse.has("import_ledger") else batch.windows
     if extraction_date:
         ledger = ledger.where(F.col("extraction_date") == extraction_date)
         if strict and ledger.isEmpty():
             raise JobError(f"{extraction_date} has not been imported")
     with warehouse.transaction() as tx:
-        tx.replace("archive_plan", exports.plan_archive(batch.files, ledger))
+        tx.replace("archive_plan", exports.plan_archive(files or batch.files, ledger))
 
 
-def _of_dates(dates: Sequence[date] | None) -> Column:
+def of_dates(dates: Sequence[date] | None) -> Column:
+    """Whether a row belongs to one of these extractions; None stands for all."""
     return F.lit(True) if dates is None else F.col("extraction_date").isin(*dates)
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.domain import SYSTEMS
@@ -29,7 +29,7 @@ from tallyworks.operators.lookups import join_large, join_lookup
 from tallyworks.operators.rowwise import flat_map
 from tallyworks.operators.snapshots import list_of_file
 from tallyworks.schemas import CELLS, INPUT_TABLES
-from tallyworks.sources.filesystem import Folder
+from tallyworks.session import materialize
 from tallyworks.sources.snapshot_files import TEXT_FORMATS, headed_records
 from tallyworks.sources.workbooks import correction_sheets, filled_rows
 
@@ -51,6 +51,7 @@ RECEIPTS = {
     "status": "string",
     "problem": "string",
     "row_count": "bigint",
+    "source": "string",
     "digest": "string",
     "file_no": "bigint",
 }
@@ -63,45 +64,24 @@ _ROWS_PER_EXPORT = 1 << 24
 _ROWS_PER_SNAPSHOT = 1 << 30
 
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every file below a folder, as a row of ``raw_files``. The folder's own name is the upload."""
-    relative = F.substr("path", F.lit(Folder(spark, path).qualified().rindex("/") + 2))
-    since_epoch = "unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
-    return (
-        spark.read.format("binaryFile")
-        .load(path, recursiveFileLookup=True)
-        .select(
-            F.xxhash64(relative).alias("file_id"),
-            F.regexp_replace(relative, r"/[^/]*\z", "").alias("folder"),
-            F.substring_index(relative, "/", -1).alias("file_name"),
-            F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch}").alias("modified_at"),
-            F.col("content").alias("file_bytes"),
-        )
-    )
-
-
-def unseen(files: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The files without a receipt, each once, with ``place``, ``table_name`` and ``digest``."""
+def with_target(files: DataFrame) -> DataFrame:
+    """Add each file's ``place``, the ``table_name`` that takes it if any, and its ``list_name``."""
     name = F.col("file_name")
     is_change = name.rlike(rf"\A(?:{'|'.join(change_files.NAME_PREFIX.values())})")
     is_list = has_extension(name, *TEXT_FORMATS, "xlsx") & F.isnotnull("list_name")
     table = first_verdict(
-        erp_rows=F.isnotnull("extraction_date"),
+        erp_rows=exports.date_in_name().isNotNull(),
         sheet_rows=name == CORRECTIONS_WORKBOOK,
         change_files=is_change & name.endswith(".json"),
         snapshot_rows=is_list,
     )
-    label = F.expr("to_json(struct(file_id, folder, file_name, string(modified_at)))")
-    digested = files.withColumn("digest", F.md5(F.concat(label.cast("binary"), "file_bytes")))
-    new = digested.dropDuplicates(["digest"]).join(receipts.select("digest"), "digest", "left_anti")
-    named = exports.with_export_name(new).withColumn("list_name", list_of_file())
-    return named.withColumns(
+    return files.withColumn("list_name", list_of_file()).withColumns(
         {"place": F.regexp_extract("folder", "(?s)/(.*)", 1), "table_name": table}
     )
 
 
 def read_records(files: DataFrame) -> DataFrame:
-    """The records of all files that a table takes. An unreadable file ends with a ``problem``."""
+    """The checkpointed records of the files with a target; an unreadable one has a ``problem``."""
     text = decode_utf8("file_bytes")
     changes = files.where("table_name = 'change_files'").select(
         "digest",
@@ -112,7 +92,8 @@ def read_records(files: DataFrame) -> DataFrame:
     others = files.where("table_name != 'change_files'").select(
         "digest", "table_name", "list_name", "file_name", "file_bytes"
     )
-    return union_all([changes, flat_map(spread(others, "digest"), _records_of, _RECORDS)])
+    decoded = flat_map(spread(others, "digest"), _records_of, _RECORDS)
+    return materialize(union_all([changes, decoded]))
 
 
 def _records_of(file: Any) -> Iterator[tuple]:
@@ -135,21 +116,21 @@ def _records_of(file: Any) -> Iterator[tuple]:
 def judge(receipts: DataFrame, files: DataFrame, records: DataFrame) -> DataFrame:
     """Earlier receipts and those of new files, each with its ``status`` and what it ``was``.
 
-    Of versions with equal times, the one in the greatest folder and then with the greatest id wins,
-    so the order in which they were landed never matters.
+    Of versions with equal times, the one in the greatest folder wins, then that with the greatest
+    id, then that of the source whose name is greatest, so the order of landing never matters.
     """
     outcomes = records.groupBy("digest").agg(
         F.max("problem").alias("problem"),
         F.when(F.count("problem") == 0, F.count("position")).alias("row_count"),
     )
-    new = files.drop("file_bytes").join(outcomes, "digest", "left").fillna({"row_count": 0})
+    new = files.join(outcomes, "digest", "left").fillna({"row_count": 0})
     everything = union_all([receipts, new]).select(*RECEIPTS).withColumn("was", F.col("status"))
     placed = [table for table, columns in IDENTITY.items() if "folder" in columns]
     place = F.when(F.col("table_name").isin(placed), F.col("place"))
     newest = (
         everything.where("table_name IS NOT NULL AND problem IS NULL")
         .groupBy("table_name", "file_name", place)
-        .agg(F.expr("max(struct(modified_at, folder, file_id, digest)).digest AS digest"))
+        .agg(F.expr("max(struct(modified_at, folder, file_id, source, digest)).digest AS digest"))
         .selectExpr("digest", "true AS is_newest")
     )
     status = first_verdict(
@@ -171,6 +152,11 @@ def is_displaced() -> Column:
     return F.expr("status != 'current' AND was <=> 'current'")
 
 
+def is_renumbered() -> Column:
+    """Whether a receipt that was current already has been given a new ``file_no``."""
+    return F.expr("is_numbered AND was IS NOT NULL")
+
+
 def number_files(judged: DataFrame) -> DataFrame:
     """The receipts whose rows are to be written, each with a ``file_no`` that was never used.
 
@@ -187,12 +173,12 @@ def number_files(judged: DataFrame) -> DataFrame:
 
 
 def table_rows(table: str, records: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The rows of a raw table from those ``records`` whose files are current."""
+    """The rows of a raw table from those ``records`` whose files have just become current."""
     files = receipts.where(F.col("table_name") == table)
     first_id = F.col("file_no") * _ROWS_PER_SNAPSHOT
     if table == "erp_rows":
         files, first_id = exports.with_export_name(files), _first_export_id()
-    files = files.withColumn("first_id", first_id).where("status = 'current'")
+    files = files.withColumn("first_id", first_id).where(is_arriving())
     files = files.select("digest", "place", "file_name", "modified_at", "file_no", "first_id")
     rows = join_lookup(records, files, ["digest"]).withColumns(
         {

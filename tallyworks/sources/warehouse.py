@@ -14,6 +14,7 @@ plain folder of input tables is a warehouse too.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import threading
@@ -63,6 +64,7 @@ class Warehouse:
         is_separate = inputs and Folder(spark, inputs).qualified() != self.root.qualified()
         inputs = inputs if is_separate else self._manifest.inputs
         self.inputs = Warehouse(spark, inputs) if inputs else None
+        self._given: dict[str, DataFrame] = {}
 
     @classmethod
     def for_job(
@@ -73,7 +75,9 @@ class Warehouse:
 
     def refresh(self) -> None:
         """Move on to whatever other runs have committed since this warehouse was opened."""
-        self._manifest = self._latest_manifest()
+        self._manifest, self._given = self._latest_manifest(), {}
+        if self.inputs:
+            self.inputs.refresh()
 
     def holds(self, name: str) -> bool:
         """Whether a job has committed this table here."""
@@ -99,10 +103,19 @@ class Warehouse:
         """An input table as it was given, whatever jobs have committed here; empty if it wasn't."""
         if self.inputs:
             return self.inputs.read_or_empty(name)
-        columns = schemas.stored_columns(name)
-        if not self.root.exists(f"{name}.parquet"):
-            return self.empty(columns)
-        return self.spark.read.schema(schemas.ddl(columns)).parquet(self.root / f"{name}.parquet")
+        if name not in self._given:
+            columns, file = schemas.stored_columns(name), f"{name}.parquet"
+            if not self.root.exists(file):
+                return self.empty(columns)
+            reader = self.spark.read.schema(schemas.ddl(columns))
+            self._given.setdefault(name, reader.parquet(self.root / file))
+        return self._given[name]
+
+    def read_own(
+        self, name: str, columns: dict[str, str], partitions: Iterable[object] | None = None
+    ) -> DataFrame:
+        """What jobs have committed of a table here, whatever the inputs hold; at first nothing."""
+        return self.read(name, partitions) if self.holds(name) else self.empty(columns)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """An input table that may not exist yet."""
@@ -117,6 +130,21 @@ class Warehouse:
         """The folders that hold the current files of a committed table or export."""
         return [self.root / f"tables/{name}/{f}" for f in self._manifest.tables[name]["folders"]]
 
+    def version(self, name: str) -> str:
+        """A text that changes whenever the table's files do. No rows are read for it."""
+        if self.holds(name):
+            return hashlib.sha256(str(self._manifest.tables[name]["folders"]).encode()).hexdigest()
+        if self.inputs or not self.has(name):
+            return self.inputs.version(name) if self.inputs else ""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load(self.root / f"{name}.parquet")
+        marks = F.xxhash64("path", "length", "modificationTime")
+        return listing.agg(F.hex(F.bit_xor(marks))).first()[0] or ""
+
+    def partition_versions(self, name: str) -> dict[str, str]:
+        """The last version of each partition committed here; a table without any has one, ''."""
+        return _by_partition(self._manifest.tables[name]["folders"]) if self.holds(name) else {}
+
     def superseded_folders(self) -> list[str]:
         """The versions that no table uses, for a retention policy to clear between runs."""
         unused = []
@@ -181,7 +209,7 @@ class Transaction:
     def __init__(self, warehouse: Warehouse, pool: ThreadPoolExecutor) -> None:
         self.warehouse = warehouse
         self._pool = pool
-        self._version = f"version=v{uuid.uuid4().hex}"
+        self.version = f"version=v{uuid.uuid4().hex}"
         self.writes: dict[str, Future[_Table]] = {}
         self.reports: dict[str, dict[str, Any]] = {}
 
@@ -209,15 +237,23 @@ class Transaction:
         """Replace an output that is no table. ``write`` is given the new folder to fill."""
 
         def run() -> _Table:
-            write(self.warehouse.root / f"tables/{name}/{self._version}")
-            return _Table(columns={}, folders=[self._version])
+            write(self.warehouse.root / f"tables/{name}/{self.version}")
+            return _Table(columns={}, folders=[self.version])
 
         self._start(name, run)
 
     def read(self, name: str, partitions: Iterable[object] | None = None) -> DataFrame:
         """A table as it will be after the commit; waits for its write."""
+        if name not in self.writes:
+            return self.warehouse.read(name, partitions)
         return self.warehouse._scan(name, self.writes[name].result(), partitions)
 
+    def partition_versions(self, name: str) -> dict[str, str]:
+        """What the warehouse will say of a table after the commit; waits for its write."""
+        if name not in self.writes:
+            return self.warehouse.partition_versions(name)
+        return _by_partition(self.writes[name].result()["folders"])
+
     def report(self, name: str, figures: dict[str, Any]) -> None:
         """Log a step's figures and keep them with the commit."""
         self.reports[name] = json.loads(json.dumps(figures, default=str))
@@ -234,17 +270,17 @@ class Transaction:
         self.writes[name] = self._pool.submit(in_this_job_group(write))
 
     def _write(self, name: str, frame: DataFrame, kept: list[str]) -> _Table:
-        root, folder = self.warehouse.root, f"tables/{name}/{self._version}"
+        root, folder = self.warehouse.root, f"tables/{name}/{self.version}"
         # Bookkeeping columns that the frame lacks are read back as null.
         columns = dict(frame.dtypes) | schemas.BOOKKEEPING.get(name, {})
         if name not in schemas.PARTITIONING:
             frame.write.parquet(root / folder)
-            return _Table(columns=columns, folders=[*kept, self._version])
+            return _Table(columns=columns, folders=[*kept, self.version])
         by = schemas.PARTITIONING[name].column
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = frame.withColumn(by, partition_of(name)).hint("rebalance", by)
         balanced.write.partitionBy(by).parquet(root / folder)
-        written = [f"{self._version}/{part}" for part in root.matching(f"{folder}/{by}=*")]
+        written = [f"{self.version}/{part}" for part in root.matching(f"{folder}/{by}=*")]
         return _Table(columns=columns, folders=kept + written)
 
 
@@ -259,6 +295,11 @@ def partitions_touched(table: str, rows: DataFrame) -> list[object]:
     return rows.agg(F.collect_set(partition_of(table))).first()[0]
 
 
+def _by_partition(folders: list[str]) -> dict[str, str]:
+    split = (folder.partition("/") for folder in folders)
+    return {partition.partition("=")[2]: version for version, _, partition in split}
+
+
 def _within(folders: list[str], partitions: Iterable[object]) -> list[str]:
     wanted = set(map(str, partitions))
     return [folder for folder in folders if folder.rpartition("=")[2] in wanted]

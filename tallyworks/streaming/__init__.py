@@ -1,16 +1,18 @@
-"""Streams that keep the warehouse current as files are added to an input table.
+"""Streams that keep the warehouse current as files are added to an input table or folder.
 
 Each ends in the same tables as its batch counterpart, whatever the order and grouping in which the
 input arrives. They use no watermark, because no correction is ever too late.
 """
 
 from tallyworks.streaming.change_logs import stream_calendar_changes, stream_credit_changes
+from tallyworks.streaming.deliveries import stream_deliveries
 from tallyworks.streaming.extractions import stream_extractions
 from tallyworks.streaming.mailbox import stream_owner_throughput, stream_sla_snapshots
 
 __all__ = [
     "stream_calendar_changes",
     "stream_credit_changes",
+    "stream_deliveries",
     "stream_extractions",
     "stream_owner_throughput",
     "stream_sla_snapshots",

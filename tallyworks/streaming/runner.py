@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyworks.errors import JobError
 from tallyworks.schemas import INPUT_TABLES, ddl
@@ -14,6 +15,12 @@ from tallyworks.sources.warehouse import Transaction, Warehouse
 _ANY_AGE = "36500d"
 
 
+def file_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every file as it appears, however old it is."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def read_arrivals(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -27,9 +34,7 @@ def read_arrivals(
         source = source.inputs
     if source.holds(table):
         raise JobError(f"{table} was written by a job and cannot be streamed; run the batch job")
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[table])).option("maxFileAge", _ANY_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_reader(spark, ddl(INPUT_TABLES[table]), files_per_batch)
     # A plain path would have to be a folder; a pattern also matches a table that is one file.
     return reader.parquet(source.root / f"{{{table}}}.parquet")
 
@@ -48,12 +53,10 @@ def run(
 ) -> None:
     """Let ``stage`` turn each micro-batch into one commit.
 
-    Runs until the input that has arrived is used up, or with ``poll_seconds`` until it is stopped.
     A batch's id is committed with its tables, so one that Spark replays after a stop is skipped.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        warehouse.refresh()
         if warehouse.report(name).get("batch_id") == batch_id:
             # A stateful stream must still compute the batch, to rebuild its state.
             batch.write.format("noop").mode("append").save()
@@ -62,7 +65,26 @@ def run(
             stage(tx, batch)
             tx.report(name, {"batch_id": batch_id})
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(commit)
+    follow(stream, warehouse, name, commit, poll_seconds)
+
+
+def follow(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
+    poll_seconds: int | None = None,
+) -> None:
+    """Hand over each micro-batch and its id; after a stop, the last one may come again.
+
+    Runs until the input that has arrived is used up, or with ``poll_seconds`` until it is stopped.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        warehouse.refresh()
+        handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

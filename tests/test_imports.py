@@ -14,9 +14,18 @@ from tallyworks.errors import JobError, NoInputError
 from tallyworks.expected_sql import expected_sql
 from tallyworks.operators import ingest
 from tallyworks.plans.imports.steps import take_over_invoices
+from tallyworks.sources import csv_files
 from tallyworks.sources.csv_files import CLASSIFIED_INVOICE_COLUMNS
 from tallyworks.sources.warehouse import Warehouse
-from tests.support.checks import assert_same_rows, count_scans, duck, failing, lookup, rows
+from tests.support.checks import (
+    assert_same_rows,
+    count_scans,
+    duck,
+    failing,
+    lookup,
+    rows,
+    settings,
+)
 from tests.support.tables import EXTRACTION, FRI, MON, THU, WED, complete, export_row, read_table
 
 NEXT = EXTRACTION + timedelta(days=7)
@@ -222,10 +231,41 @@ class TestBootstrap:
         plans.bootstrap_invoices(spark, self.write(tmp_path, two), out)
         with pytest.raises(NoInputError):
             plans.bootstrap_invoices(spark, self.write(tmp_path, []), out)
-        with pytest.raises(Exception, match="malformed record in invoices.csv"):
+        with pytest.raises(JobError, match="malformed record in invoices.csv"):
             plans.bootstrap_invoices(spark, self.write(tmp_path, [two[0] | {"amount": "x"}]), out)
         renamed = [c.replace("country", "region") for c in CLASSIFIED_INVOICE_COLUMNS]
         with pytest.raises(JobError, match="headings: ..country.. .region"):
             plans.bootstrap_invoices(spark, self.write(tmp_path, two, renamed), out)
         assert Warehouse(spark, out).read("invoices").count() == 2
         assert plans.bootstrap_invoices(spark, self.write(tmp_path, two[:1]), out).count() == 1
+
+    @pytest.mark.parametrize("change", ["drop", "repeat", "add"])
+    def test_a_wrong_header_is_an_error_even_without_records(self, spark, tmp_path, change):
+        declared = list(CLASSIFIED_INVOICE_COLUMNS)
+        columns = {"drop": declared[1:], "repeat": declared + ["amount"], "add": declared + ["x"]}
+        with pytest.raises(JobError, match="CSV headings"):
+            plans.bootstrap_invoices(spark, self.write(tmp_path, [], columns[change]))
+
+    def test_history_in_many_layouts_is_parsed_once_and_imported_on(
+        self, spark, tables, tmp_path, monkeypatch
+    ):
+        history = complete("invoices", [{}, {"extraction_date": NEXT, "entry_date": WED}])
+        declared = list(CLASSIFIED_INVOICE_COLUMNS)
+        for turn, quoting in enumerate([csv.QUOTE_MINIMAL, csv.QUOTE_STRINGS] * 6):
+            (folder := tmp_path / "history" / str(turn)).mkdir(parents=True)
+            self.write(folder, history, declared[turn:] + declared[:turn], quoting=quoting)
+        parsed, arrange = spark.sparkContext.accumulator(0), csv_files._in_declared_order
+
+        def counting(batches):
+            return arrange(parsed.add(len(batch)) or batch for batch in batches)
+
+        monkeypatch.setattr(csv_files, "_in_declared_order", counting)
+        data = tables(erp_rows=[export_row(entry_date=THU, amount="2.50")])
+        small_batches = {"files.openCostInBytes": "0", "execution.arrow.maxRecordsPerBatch": "2"}
+        with settings(spark, small_batches):
+            ledger = plans.take_over_history(spark, data, f"{tmp_path}/history/*")
+        assert parsed.value == 12 * 3
+        assert rows(ledger) == [
+            (EXTRACTION, THU, THU, 1, 1, THU, THU, 2.5, False),
+            (NEXT, FRI, THU, 12, 12, WED, WED, -12, True),
+        ]
