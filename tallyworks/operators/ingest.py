@@ -6,6 +6,8 @@ office, so they go through the size check of ``join_lookup``.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from tallyworks.functions.text import padded, trim, trim_to_empty, whole
 from tallyworks.functions.values import built_once, constant
 from tallyworks.operators.exports import FILE, system_lists
 from tallyworks.operators.frames import keep_first, with_computed
-from tallyworks.operators.lookups import join_lookup
+from tallyworks.operators.lookups import join_lookup, once_per_frame, size_in_bytes
 from tallyworks.schemas import INPUT_TABLES
+from tallyworks.session import side_by_side
 
 CONFORMED_COLUMNS = ["row_id", "extraction_date", "source_system", *domain.EXPORT_FIELDS]
 CLASSIFIED_COLUMNS = [*CONFORMED_COLUMNS, "team_member", "country", "is_csv", "is_reversal"]
@@ -82,6 +85,7 @@ def _clean_id(raw: Column) -> Column:
     return F.when(~is_missing, F.regexp_extract(raw, r"(?sU)\A\s*+(.*(?=\.0\s*+\z)|.*\S|)", 1))
 
 
+@once_per_frame
 def logins(team_members: DataFrame) -> DataFrame:
     """Who holds each login; the least name, if several members list it."""
     listed = team_members.select("team_member", F.inline("logins"))
@@ -110,15 +114,18 @@ def with_prefixes(rows: DataFrame, companies: DataFrame) -> DataFrame:
     return join_lookup(rows, _prefixes(companies), SUPPLIER, "left")
 
 
-def lookup_tables(team_members: DataFrame, companies: DataFrame) -> list[DataFrame]:
-    """The tables that ``classify`` joins, so that a job can have them measured ahead."""
-    return [logins(team_members), _countries(companies), _prefixes(companies)]
+def measure_lookups(team_members: DataFrame, companies: DataFrame) -> None:
+    """Measure the tables that ``classify`` joins, side by side instead of one after another."""
+    tables = [logins(team_members), _countries(companies), _prefixes(companies)]
+    side_by_side(companies.sparkSession, *[partial(size_in_bytes, table) for table in tables])
 
 
+@once_per_frame
 def _countries(companies: DataFrame) -> DataFrame:
     return companies.select("company_code", "country")
 
 
+@once_per_frame
 def _prefixes(companies: DataFrame) -> DataFrame:
     # One row per company and supplier, so overlapping rules cannot multiply invoices.
     prefixes = F.collect_set(F.struct("reference_prefix")).alias("_prefixes")
@@ -171,6 +178,7 @@ def classify(
     policy: UploadPolicy = DEFAULT_UPLOAD_POLICY,
 ) -> DataFrame:
     """The team's rows, with member, country, work type and reversal flag."""
+    measure_lookups(team_members, companies)
     return (
         attribute_members(conformed, team_members)
         .transform(enrich_country, companies)

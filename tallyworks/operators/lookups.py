@@ -7,7 +7,9 @@ sides are shuffled and adaptive execution splits whatever key turns out to be ho
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +17,31 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 64 << 20
 
 _SLOT_BYTES = 8
-_REMEMBERED_SIZES = 1000
-_sizes: dict[tuple, int] = {}
+
+
+def once_per_frame[T](derive: Callable[[DataFrame], T]) -> Callable[[DataFrame], T]:
+    """Keep what is derived from a frame for as long as its job holds on to that very frame."""
+    kept: WeakKeyDictionary[DataFrame, T] = WeakKeyDictionary()
+
+    @wraps(derive)
+    def derived(frame: DataFrame) -> T:
+        return kept[frame] if frame in kept else kept.setdefault(frame, derive(frame))
+
+    return derived
 
 
 def join_lookup(
-    frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    frame: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join to a table that is cheap to compute and usually small."""
-    if size_in_bytes(table) <= BROADCAST_BYTES:
+    """An inner, left, semi or anti join to a table that is cheap to compute and usually small.
+
+    The table is measured, unless the caller has measured a ``size`` that it cannot exceed.
+    """
+    if (size_in_bytes(table) if size is None else size) <= BROADCAST_BYTES:
         return frame.join(F.broadcast(table), list(keys), how)
     # Without the hint, Spark would go by the table's compressed size and might broadcast it.
     return join_large(frame, table.hint("merge"), keys, how)
@@ -33,8 +51,6 @@ def join_large(
     frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """The same join to a table of any size. Only partitions with a hot key read it repeatedly."""
-    # Split a hot key even where that costs the next stage a shuffle of its own.
-    frame.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     # Spark can split a join only if both sides were shuffled just for it. A key of its own
     # ensures that, even for a table that is already partitioned by these columns.
     key = F.struct(*keys)
@@ -45,20 +61,24 @@ def join_large(
 
 def flag_known(frame: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether ``column`` occurs in the first column of ``known``, its key."""
-    # Under fixed names, checks of several columns share one measurement and one broadcast.
-    keys = known.selectExpr(f"{known.columns[0]} AS _value", "true AS _is_known")
-    checked = join_lookup(frame.withColumn("_value", F.col(column)), keys, ["_value"], "left")
+    asking = frame.withColumn("_value", F.col(column))
+    checked = join_lookup(asking, _known_values(known), ["_value"], "left")
     return checked.withColumn(flag, F.expr("_is_known <=> true")).drop("_value", "_is_known")
 
 
+@once_per_frame
+def _known_values(known: DataFrame) -> DataFrame:
+    # Under fixed names, checks of several columns share one measurement and one broadcast.
+    return known.selectExpr(f"{known.columns[0]} AS _value", "true AS _is_known")
+
+
+def total_bytes(table: DataFrame) -> Column:
+    """An aggregate for the size of a table's rows themselves, however well they compress."""
+    row_bytes = f"octet_length(string(struct(*))) + {_SLOT_BYTES * (len(table.columns) + 1)}"
+    return F.expr(f"ifnull(sum({row_bytes}), 0)")
+
+
+@once_per_frame
 def size_in_bytes(table: DataFrame) -> int:
-    """The size of the rows themselves, measured once for the same plan over unchanged input."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    identity = (plan.semanticHash(), plan.stats().sizeInBytes())
-    if (size := _sizes.get(identity)) is None:
-        row_bytes = f"octet_length(string(struct(*))) + {_SLOT_BYTES * (len(table.columns) + 1)}"
-        size = table.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0
-        if len(_sizes) >= _REMEMBERED_SIZES:
-            _sizes.clear()
-        _sizes[identity] = size
-    return size
+    """Measure a table."""
+    return table.agg(total_bytes(table)).collect()[0][0]

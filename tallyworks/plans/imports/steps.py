@@ -20,7 +20,6 @@ from tallyworks.errors import (
 )
 from tallyworks.functions.dates import time_literal, utc_now
 from tallyworks.operators import exports, import_audit, ingest
-from tallyworks.operators.lookups import size_in_bytes
 from tallyworks.plans.imports.batch import ImportBatch
 from tallyworks.session import materialize, side_by_side
 from tallyworks.sources.warehouse import Transaction, Warehouse, partitions_touched
@@ -79,8 +78,8 @@ def _import_report(imported: Sequence[date], asked: Sequence[date]) -> dict[str,
 def stage_import(tx: Transaction, batch: ImportBatch, dates: Sequence[date] | None) -> None:
     """Stage a batch's invoices, ledger rows and findings in place of these dates', or of all."""
     spark = tx.warehouse.spark
-    lookups = ingest.lookup_tables(batch.team_members, batch.companies)
-    side_by_side(spark, batch.parse_once, *[partial(size_in_bytes, t) for t in lookups])
+    measure = partial(ingest.measure_lookups, batch.team_members, batch.companies)
+    side_by_side(spark, batch.parse_once, measure)
     activity, classified = side_by_side(
         spark, lambda: materialize(ingest.activity(batch.conformed)), lambda: batch.classified
     )
