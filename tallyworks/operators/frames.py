@@ -94,6 +94,24 @@ def number_rows(
     return ordered.join(shifts, run).select(*frame.columns, position.alias(name))
 
 
+def with_running_total(
+    frame: DataFrame, value: str, name: str, order: Sequence[str], within: Sequence[str]
+) -> DataFrame:
+    """Add each group's sum of ``value`` up to and including the row, however large a group is.
+
+    A range sort cuts the groups into runs. Each run is summed by itself, and only the runs' totals
+    are gathered per group.
+    """
+    ordered = frame.orderBy(*within, *order).withColumn("_partition", F.spark_partition_id())
+    ordered, run = materialize(ordered), [*within, "_partition"]
+    earlier = F.sum("_total").over(Window.partitionBy(*within).orderBy("_partition"))
+    totals = ordered.groupBy(*run).agg(F.sum(value).alias("_total"))
+    shifts = totals.select(*run, (earlier - F.col("_total")).alias("_shift"))
+    in_run = Window.partitionBy(*run).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = F.col("_shift") + F.sum(value).over(in_run)
+    return ordered.join(shifts, run).select(*frame.columns, so_far.alias(name))
+
+
 def for_each_period(frame: DataFrame, periods: DataFrame) -> DataFrame:
     """Repeat every row once per period, for reports that show idle members too.
 
@@ -106,9 +124,9 @@ def for_each_period(frame: DataFrame, periods: DataFrame) -> DataFrame:
     return frame.repartition(tasks, frame.columns[0]).select("*", F.inline(calendar))
 
 
-def largest_group(frame: DataFrame, keys: Sequence[str], size: Column | None = None) -> int:
-    """How many rows the most frequent key has, or the greatest ``size`` of any key."""
-    sizes = frame.groupBy(*keys).agg((F.count("*") if size is None else size).alias("size"))
+def largest_group(frame: DataFrame, keys: Sequence[str]) -> int:
+    """How many rows the most frequent key has."""
+    sizes = frame.groupBy(*keys).agg(F.count("*").alias("size"))
     largest = sizes.orderBy(F.desc("size")).first()
     return largest["size"] if largest else 0
 

@@ -4,7 +4,9 @@ What an override may take depends on those before it. No step here sees invoices
 counts that overrides draw on, as one array of *balances* per giver and slice.
 
 Most overrides are *lone*: the only one of their giver in the slice, with nothing received before.
-They depend on the balances alone and are settled by a Spark expression.
+They depend on the balances alone and are settled by a Spark expression. So are, by running totals,
+those of a busy giver who receives nothing meanwhile and always names the same country and type
+(see ``credit_draws``).
 
 The others are folded in order. A slice with many is split into *shards*, each a range of givers. A
 giver's balance depends on other shards only through what they receive. So the shards are folded
@@ -19,36 +21,32 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from datetime import date
-from functools import partial
 from operator import attrgetter
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.domain import ENVOY, ENVOY_TYPE, WORK_TYPES
 from tallyworks.functions.numbers import whole_quotient
 from tallyworks.functions.text import first_verdict, or_default
-from tallyworks.functions.values import built_once, let
+from tallyworks.operators.credit_draws import GIVER, NAMED, TAKES, lone_takes, with_like_takes
 from tallyworks.operators.cubes import SLICE
-from tallyworks.operators.frames import differences, largest_group, number_rows, union_all
-from tallyworks.operators.lookups import flag_known, join_large, join_lookup
+from tallyworks.operators.frames import differences, number_rows, union_all
+from tallyworks.operators.lookups import flag_known, join_large, join_lookup, total_bytes
 from tallyworks.operators.rowwise import fold_groups
-from tallyworks.session import materialize, side_by_side
+from tallyworks.session import materialize
 
 SHARD_OVERRIDES = 50_000
 
 _WEEK = ["week_start", "work_type"]
-_NAMED = ["country", "document_type"]
 _ORDER = ["credit_date", "from_member", "to_member", "override_id"]
-_GIVER = [*SLICE, "from_member"]
 _SHARD = [*SLICE, "shard"]
-_REQUEST = [*SLICE, *_ORDER, *_NAMED]
-_TAKES = "array<struct<entry_date: date, credit: bigint>>"
+_REQUEST = [*SLICE, *_ORDER, *NAMED]
 _MOVES = f"""
     extraction_date date, work_type string, credit_date date, from_member string, to_member string,
     override_id string, country string, document_type string, shard bigint, to_shard bigint,
-    takes {_TAKES}
+    takes {TAKES}
 """
 
 
@@ -66,26 +64,28 @@ def settle(
     live = _live(overrides)
     weeks = F.broadcast(slices.select("extraction_date", *_WEEK))
     requests = _requests(live, weeks, team_members)
-    roles = materialize(_givers(requests))
-    givers, is_split = side_by_side(
-        overrides.sparkSession,
-        lambda: materialize(_with_balances(roles, entries)),
-        lambda: largest_group(roles.where("NOT is_lone"), SLICE, F.sum("gifts")) > shard_overrides,
-    )
-    lone = givers.where("is_lone").select(*SLICE, "first.*", "balances")
-    lone = lone.select(*_REQUEST, _lone_takes().alias("takes"))
-
-    chained = givers.where("NOT is_lone")
-    # Having no credit date, a giver's balances sort before everything else.
-    opening = chained.selectExpr(*_GIVER, "balances", "'balances' AS kind")
-    shards = chained.selectExpr(*_GIVER, "0L AS shard")
-    if is_split:
-        shards = _shards(join_large(requests, shards, _GIVER, "left_semi"), shard_overrides)
-    ledger = _ledger(union_all([opening, requests]), lone, shards)
-    folded = _fold_until_settled(materialize(ledger)) if is_split else _fold(ledger)
+    roles = materialize(_givers(requests, busy_above=max(shard_overrides // 10, 1)))
+    size, most_chained, has_runs = _survey(roles)
+    givers = materialize(_with_balances(roles, entries, size))
+    lone = givers.where("role = 'lone'").select(*SLICE, "first.*", "balances")
+    moves = lone.select(*_REQUEST, lone_takes().alias("takes"))
+    if has_runs:
+        busy = givers.where("role = 'run'").select(*SLICE, "first.*", "balances")
+        moves = moves.union(with_like_takes(requests, busy, _ORDER).select(moves.columns))
+
+    if most_chained:
+        chained, is_split = givers.where("role = 'chained'"), most_chained > shard_overrides
+        # Having no credit date, a giver's balances sort before everything else.
+        opening = chained.selectExpr(*GIVER, "balances", "'balances' AS kind")
+        shards = chained.selectExpr(*GIVER, "0L AS shard")
+        if is_split:
+            shards = _shards(join_large(requests, shards, GIVER, "left_semi"), shard_overrides)
+        ledger = _ledger(union_all([opening, requests]), moves, shards, size)
+        folded = _fold_until_settled(materialize(ledger)) if is_split else _fold(ledger)
+        moves = moves.union(folded.select(moves.columns))
 
     moved = "aggregate({}, 0L, (total, take) -> total + take.credit)"
-    return union_all([lone, folded.select(lone.columns)]).selectExpr(
+    return moves.selectExpr(
         "*",
         moved.format("filter(takes, take -> take.entry_date IS NOT NULL)") + " AS moved_daily",
         moved.format("takes") + " AS moved_weekly",
@@ -94,9 +94,9 @@ def settle(
 
 def move_entries(moves: DataFrame) -> DataFrame:
     """The moves as entries: each take leaves the giver and reaches the receiver on its date."""
-    takes = moves.select(*SLICE, "from_member", "to_member", *_NAMED, F.inline("takes"))
+    takes = moves.select(*SLICE, "from_member", "to_member", *NAMED, F.inline("takes"))
     sides = "stack(2, from_member, -credit, to_member, credit) AS (team_member, credit)"
-    return takes.selectExpr(*SLICE, "entry_date", *_NAMED, sides)
+    return takes.selectExpr(*SLICE, "entry_date", *NAMED, sides)
 
 
 def shortfalls(overrides: DataFrame, moves: DataFrame, team_members: DataFrame) -> DataFrame:
@@ -124,81 +124,59 @@ def _live(overrides: DataFrame) -> DataFrame:
     )
 
 
-def _givers(requests: DataFrame) -> DataFrame:
-    """Everyone who gives in a slice: how often, their ``first`` request, and if that ``is_lone``.
+def _givers(requests: DataFrame, busy_above: int) -> DataFrame:
+    """Everyone who gives in a slice: how often, their ``first`` request, and in which ``role``.
 
     A giver mostly names one label or none, so the range of their labels is kept as a tight filter.
     """
     sides = requests.selectExpr(
         *SLICE,
-        f"struct({', '.join([*_ORDER, *_NAMED])}, credit) AS request",
+        f"struct({', '.join([*_ORDER, *NAMED])}, credit) AS request",
         "stack(2, from_member, true, to_member, false) AS (member, gives)",
     )
     labels = [
         f"{edge}(nullif(request.{name}, '')) FILTER (WHERE gives) AS {edge}_{name}"
-        for name in _NAMED
+        for name in NAMED
         for edge in ("min", "max")
     ]
     first = "min(request) FILTER (WHERE gives)"
-    is_lone = f"count_if(gives) = 1 AND {first} = min(request) AS is_lone"
-    figures = map(F.expr, ["count_if(gives) AS gifts", f"{first} AS first", is_lone, *labels])
+    is_alike = " AND ".join(
+        f"min(if(gives, request.{c}, NULL)) = max(if(gives, request.{c}, NULL))" for c in NAMED
+    )
+    role = f"""CASE WHEN min(if(gives, NULL, request)) < max(if(gives, request, NULL)) THEN 'chained'
+        WHEN count_if(gives) = 1 THEN 'lone'
+        WHEN count_if(gives) > {busy_above} AND {is_alike} THEN 'run' ELSE 'chained' END AS role"""
+    figures = map(F.expr, ["count_if(gives) AS gifts", f"{first} AS first", role, *labels])
     roles = sides.groupBy(*SLICE, F.col("member").alias("from_member")).agg(*figures)
     return roles.where("gifts > 0")
 
 
-def _with_balances(givers: DataFrame, entries: DataFrame) -> DataFrame:
+def _survey(roles: DataFrame) -> tuple[int, int | None, bool | None]:
+    """The givers' size in bytes, the most chained overrides of any slice, and if there is a run."""
+    per_slice = roles.groupBy(*SLICE).agg(
+        total_bytes(roles).alias("size"),
+        F.expr("sum(if(role = 'chained', gifts, 0)) AS chained"),
+        F.expr("bool_or(role = 'run') AS has_run"),
+    )
+    return per_slice.selectExpr("ifnull(sum(size), 0)", "max(chained)", "bool_or(has_run)").first()
+
+
+def _with_balances(givers: DataFrame, entries: DataFrame, size: int) -> DataFrame:
     """Add each giver's credit per day, country and type; labels that they never name are merged."""
-    drawn_on = [f"if({c} >= min_{c} AND {c} <= max_{c}, {c}, NULL) AS {c}" for c in _NAMED]
-    about = ["gifts", "first", "is_lone"]
+    drawn_on = [f"if({c} >= min_{c} AND {c} <= max_{c}, {c}, NULL) AS {c}" for c in NAMED]
+    about = ["gifts", "first", "role"]
     held = entries.withColumnRenamed("team_member", "from_member")
     cells = (
-        join_lookup(held, givers.drop(*about), _GIVER)
-        .groupBy(*_GIVER, "entry_date", *map(F.expr, drawn_on))
+        join_lookup(held, givers.drop(*about), GIVER, size=size)
+        .groupBy(*GIVER, "entry_date", *map(F.expr, drawn_on))
         .agg(F.sum("credit").alias("credit"))
-        .select(*_GIVER, F.struct("entry_date", *_NAMED, "credit").alias("cell"))
+        .select(*GIVER, F.struct("entry_date", *NAMED, "credit").alias("cell"))
     )
-    gathered = union_all([cells, givers.select(*_GIVER, *about)]).groupBy(*_GIVER)
+    gathered = union_all([cells, givers.select(*GIVER, *about)]).groupBy(*GIVER)
     kept = [F.max(name).alias(name) for name in about]
     return gathered.agg(F.collect_list("cell").alias("balances"), *kept)
 
 
-@built_once
-def _lone_takes() -> Column:
-    """What ``_takes`` gives for a request that draws on untouched ``balances``."""
-    balances, start = F.col("balances"), F.col("credit_date")
-
-    def available(cells: Column) -> Column:
-        def add(name: str, total: Column, cell: Column) -> Column:
-            counts = (F.col(name) == "") | (cell[name] == F.col(name))
-            return total + F.when(counts, cell["credit"]).otherwise(0)
-
-        return F.least(*[F.aggregate(cells, F.expr("0L"), partial(add, name)) for name in _NAMED])
-
-    def visit(day: Column) -> Column:
-        on_day = available(F.filter(balances, lambda cell: cell["entry_date"] == day))
-        turn = F.struct((day < start).alias("is_earlier"), F.abs(F.date_diff(day, start)))
-        return F.struct(turn.alias("turn"), day.alias("entry_date"), on_day.alias("credit"))
-
-    def take(day: Column, credit: Column) -> Column:
-        return F.array(F.struct(day, credit)).cast(_TAKES)
-
-    def spread(wanted: Column) -> Column:
-        def draw(takes: Column, day: Column) -> Column:
-            remaining = F.aggregate(takes, wanted, lambda rest, taken: rest - taken["credit"])
-            credit = F.least(remaining, day["credit"])
-            more = F.concat(takes, take(day["entry_date"], credit))
-            return F.when(credit > 0, more).otherwise(takes)
-
-        def or_weekly(takes: Column) -> Column:
-            weekly = take(F.lit(None), wanted)
-            return F.when((F.size(takes) == 0) & (wanted > 0), weekly).otherwise(takes)
-
-        days = F.sort_array(F.transform(F.array_distinct(balances["entry_date"]), visit))
-        return F.aggregate(days, F.array().cast(_TAKES), draw, or_weekly)
-
-    return let(F.least("credit", available(balances)), spread)
-
-
 def _with_roster_check(live: DataFrame, team_members: DataFrame) -> DataFrame:
     return (
         live.transform(flag_known, "from_member", team_members, "from_known")
@@ -210,7 +188,7 @@ def _with_roster_check(live: DataFrame, team_members: DataFrame) -> DataFrame:
 def _requests(live: DataFrame, weeks: DataFrame, team_members: DataFrame) -> DataFrame:
     matched = _with_roster_check(live, team_members).join(weeks, _WEEK)
     asked = "if(both_known, credit_count, 0) AS credit"
-    return matched.selectExpr(*_REQUEST, asked, "'request' AS kind").fillna("", _NAMED)
+    return matched.selectExpr(*_REQUEST, asked, "'request' AS kind").fillna("", NAMED)
 
 
 def _shards(requests: DataFrame, size: int) -> DataFrame:
@@ -218,22 +196,22 @@ def _shards(requests: DataFrame, size: int) -> DataFrame:
     order = ["from_member", "override_id"]
     return materialize(
         number_rows(requests.select(*SLICE, *order), order, within=SLICE)
-        .groupBy(*_GIVER)
+        .groupBy(*GIVER)
         .agg(whole_quotient(F.min("sort_no") - 1, size).alias("shard"))
     )
 
 
-def _ledger(of_givers: DataFrame, lone: DataFrame, shards: DataFrame) -> DataFrame:
+def _ledger(of_givers: DataFrame, settled: DataFrame, shards: DataFrame, size: int) -> DataFrame:
     """What the shards start from. ``to_shard`` is the receiver's: null if no fold needs to know."""
     homes = shards.withColumnsRenamed({"from_member": "member", "shard": "home"})
 
     def with_home(rows: DataFrame, member: str, name: str, how: str = "inner") -> DataFrame:
         named = rows.withColumn("member", F.col(member))
-        found = join_lookup(named, homes, [*SLICE, "member"], how)
+        found = join_lookup(named, homes, [*SLICE, "member"], how, size)
         return found.withColumnRenamed("home", name).drop("member")
 
     own = with_home(with_home(of_givers, "from_member", "shard"), "to_member", "to_shard", "left")
-    return union_all([own, _as_receipts(with_home(lone, "to_member", "to_shard"))])
+    return union_all([own, _as_receipts(with_home(settled, "to_member", "to_shard"))])
 
 
 def _as_receipts(moves: DataFrame) -> DataFrame:
@@ -270,14 +248,14 @@ def _settle_shard(rows: Iterator[Any]) -> Iterator[tuple]:
     identity = attrgetter(*_REQUEST, "shard", "to_shard")
 
     def accounts_of(member: str, row: Any) -> list[Counter]:
-        labels = {measure: getattr(row, measure) for measure in _NAMED}
+        labels = {measure: getattr(row, measure) for measure in NAMED}
         named = [accounts[member, measure, label] for measure, label in labels.items() if label]
         return [accounts[member, "total", ""], *named]
 
     for row in rows:
         if row.kind == "balances":
             for day, *labels, credit in row.balances:
-                for measure, label in zip(("total", *_NAMED), ("", *labels), strict=True):
+                for measure, label in zip(("total", *NAMED), ("", *labels), strict=True):
                     if label is not None:
                         accounts[row.from_member, measure, label][day] += credit
         elif row.kind == "receipt":

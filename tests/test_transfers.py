@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import pairwise
 
 import pytest
@@ -12,8 +13,8 @@ from tallyworks.operators import transfers
 from tallyworks.plans.productivity.book import CreditBook
 from tallyworks.sources.warehouse import Warehouse
 from tests.support import by_hand
-from tests.support.checks import assert_same_rows, rows
-from tests.support.tables import MON, TUE, WED, read_table, rule
+from tests.support.checks import MANY_PARTITIONS, assert_same_rows, rows, settings
+from tests.support.tables import FRI, MON, THU, TUE, WED, read_table, rule
 
 
 def totals(spark, data):
@@ -95,6 +96,39 @@ def test_credit_is_passed_along_a_chain_and_settled_shards_rest(spark, tables, f
     assert folded == [7, 1, 1, 1, 1, 1, 1]
 
 
+def test_busy_givers_of_like_overrides_are_settled_without_the_fold(spark, tables, folded):
+    chance, days = random.Random(1), [FRI, MON, TUE, WED]
+    givers = {
+        f"Giver {number}": {"country": country, "document_type": kind}
+        for number, (country, kind) in enumerate([("", ""), ("North", ""), *[("North", "KR")] * 8])
+    }
+    labels = [("North", "RE"), ("South", "KR")] * 2 + [("North", "KR")]
+    invoices = [
+        {"team_member": giver, "entry_date": chance.choice(days)}
+        | dict(zip(("country", "document_type"), chance.choice(labels), strict=True))
+        for giver in givers
+        for _ in range(chance.choice([0, 30, 60, 300]))
+    ]
+    counts = [-1, 0, *[1, 2, 3, 5] * 9, 2**63 - 1]
+    overrides = [
+        {"from_member": giver, "credit_date": chance.choice(days), "credit_count": count} | named
+        for giver, named in givers.items()
+        for count in chance.choices(counts, k=25)
+    ]
+    passed_on = {"from_member": "Bo", "to_member": "Giver 0", "credit_date": THU}
+    roster = [*givers, "Bo"]
+    data = tables(
+        team_members=[{"team_member": name} for name in roster],
+        invoices=invoices,
+        credit_overrides=[*overrides, passed_on | {"credit_count": 999}],
+    )
+    stored = (read_table(data, "invoices"), set(roster), read_table(data, "credit_overrides"))
+    with settings(spark, MANY_PARTITIONS):
+        found = moves(spark, data, shard_overrides=100)
+    assert_same_rows(found, by_hand.transferred(*stored))
+    assert folded == [1] and sum(daily == 0 < weekly for *_, daily, weekly in found) > 5
+
+
 def test_the_bridge_explains_each_total(spark, tables):
     envoy = {"is_csv": 2, "document_type": "1H"}
     data = tables(
