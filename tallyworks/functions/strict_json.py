@@ -4,6 +4,9 @@
 string field shows ``"1"`` and ``1`` alike. ``parse_json`` knows the types but refuses repeated
 keys. So a document is first *marked*: every string in it gets a leading apostrophe. Each value can
 then be read into a string column, where its first character tells what it is.
+
+The parser has two limits that no option lifts: the length of a key, and the depth of a value that
+it copies. Marking works around both, so that a document of any shape keeps its entries.
 """
 
 from __future__ import annotations
@@ -13,11 +16,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyworks.functions.values import let
+
 # Left alone, the parser takes a long string, a long number or deep nesting for broken JSON.
 _ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_ANY_SIZE}
 _MARK = "'"
 _CONTENT = r'((?:[^"\\]++|\\.)*+)'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Keys of this many characters, and documents of this many bytes, are well within both limits.
+_HARMLESS = 1000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_KEY = rf'("{_CHARACTER}{{{_HARMLESS}}}+){_CHARACTER}++(")(?=\s*+:)'
+# A document, its sections and their entries are taken apart; what an entry holds is only copied.
+_LEVELS_READ = 3
 
 
 def is_valid(text: Column) -> Column:
@@ -29,7 +42,7 @@ def is_valid(text: Column) -> Column:
 
     def fits_between(before: str, after: str) -> Column:
         start, middle = F.lit('{"text":' + before), F.lit(after + ',"sentinel":"')
-        probe = F.concat(start, text, middle, sentinel, F.lit('"}'))
+        probe = F.concat(start, _with_short_keys(text), middle, sentinel, F.lit('"}'))
         return F.from_json(probe, "sentinel string", _STRICT)["sentinel"] == sentinel
 
     return (fits_between("", "") & fits_between("[", "]")).eqNullSafe(True)
@@ -38,7 +51,53 @@ def is_valid(text: Column) -> Column:
 def mark(text: Column) -> Column:
     """The document as a marked value, for the functions below; null if it is not valid JSON."""
     marked = F.regexp_replace(F.btrim(text, F.lit(" \t\r\n")), f'"{_CONTENT}"', f'"{_MARK}$1"')
-    return F.when(is_valid(text), marked)
+    is_harmless = F.octet_length(text) <= _HARMLESS
+    tamed = let(_with_awkward_values_quoted(marked), _with_short_keys)
+    return F.when(is_valid(text), F.when(is_harmless, marked).otherwise(tamed))
+
+
+def _with_short_keys(text: Column) -> Column:
+    """Cut the keys that nobody could be asking for. A text stays as valid or invalid as it was."""
+    # Other strings are matched too, so that the search never starts inside one.
+    shortened = F.regexp_replace(text, f"{_LONG_KEY}|({_STRING}?)", "$1$2$3")
+    return F.when(F.octet_length(text) <= _HARMLESS, text).otherwise(shortened)
+
+
+def _with_awkward_values_quoted(marked: Column) -> Column:
+    """Write the deep or long-keyed values in entries as strings, which are copied unparsed.
+
+    Such a string has no mark, so it is read back as the array or object whose text it holds.
+    """
+    plain = rf'[^"\[\]{{}}]++|(?!{_LONG_KEY}){_STRING}'
+    easy = plain
+    for _ in range(_LEVELS_READ + 1):
+        easy = rf"{plain}|[\[{{](?:{easy})*+[\]}}]"
+
+    def note_edge(state: Column, token: Column) -> Column:
+        step = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        depth, at = state["depth"] + step, state["at"] + 1
+        is_edge = (step != 0) & (F.least(state["depth"], depth) == _LEVELS_READ)
+        more = F.array_append(state["edges"], at + (step < 0).cast("int"))
+        edges = F.when(is_edge, more).otherwise(state["edges"])
+        return F.struct(depth.alias("depth"), at.alias("at"), edges.alias("edges"))
+
+    def rewrite(tokens: Column) -> Column:
+        def stretches(state: Column) -> Column:
+            def stretch(start: Column, number: Column) -> Column:
+                end = F.coalesce(F.get(state["edges"], number + 1), state["at"] + 1)
+                text = F.array_join(F.slice(tokens, start, end - start), "")
+                compact = F.regexp_replace(text, rf"({_STRING})|\s++", "$1")
+                escaped = F.regexp_replace(compact, r'["\\]', r"\\$0")
+                quoted = F.concat(F.lit('"'), escaped, F.lit('"'))
+                return F.when(number % 2 == 0, text).otherwise(quoted)
+
+            return F.array_join(F.transform(state["edges"], stretch), "")
+
+        start = F.expr("struct(0 AS depth, 0 AS at, CAST(array(1) AS array<int>) AS edges)")
+        return F.aggregate(tokens, start, note_edge, stretches)
+
+    # Whatever is easy is one token, so an ordinary document is a single one.
+    return let(F.regexp_extract_all(marked, F.lit(rf"(?:{easy})++|{_STRING}|."), 0), rewrite)
 
 
 def is_object(value: Column) -> Column:

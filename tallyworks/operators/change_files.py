@@ -67,12 +67,17 @@ _HEADER = ("version", "app", "feature", "created_at", "created_by", *_SECTIONS)
 def open_envelopes(files: DataFrame) -> DataFrame:
     """Add the marked ``body``, its ``header`` values, and the entry arrays of both sections."""
     return (
-        files.withColumn("body", js.mark(F.col("body_text")))
+        files.withColumn("body", _marked_body())
         .withColumn("header", js.members(F.col("body"), _HEADER))
         .withColumns({name: js.elements(F.col(f"header.{name}")) for name in _SECTIONS})
     )
 
 
+@built_once
+def _marked_body() -> Column:
+    return js.mark(F.col("body_text"))
+
+
 def read_calendar_files(files: DataFrame, team_members: DataFrame) -> DataFrame:
     """The checked entries of the calendar files."""
     is_add, day = F.col("op") == ADD, F.col("absence_date")

@@ -174,3 +174,29 @@ def test_the_intake_queues_each_accepted_request_once(spark, tables, out):
     assert refused == {2: "body", 4: "header"}
     # The calendar job reads change_files too, by its own rules, and takes a queued copy only once.
     assert rows(plans.scan_calendar_changes(spark, out), "file_id") == [(1,), (2,)]
+
+
+def test_files_of_any_depth_or_key_length_keep_their_entries(spark, tables):
+    # Made-up bodies beyond the JSON parser's limits.
+    deep = '[ {"a]" : ' * 1500 + '"\\"{ \\\\"' + "} ]" * 1500
+    long_key = '"' + "k\\n" * 30_000 + '"'
+    fields = '"date": "2025-06-30", "from_member": "Ada", "to_member": "Bo", "count": 1'
+    entry = fields + ', "work_type": "csv"'
+    bodies = {
+        f'{{"added": [{{{entry}, "reason": {deep}, "x": {deep}}}, {{{entry}}}]}}': "accepted",
+        f'{{{long_key}: 1, "added": [{{{long_key} : {deep}, {entry}}}], "x": {deep}}}': "accepted",
+        f'{{"added": [{{{entry}, "reason": {{{long_key}: [1, {long_key}]}}}}]}}': "accepted",
+        f'{{"added": [{{{entry}}}, {deep}]}}': "bad_entry",
+        f'{{"app": {deep}, "added": [{{{entry}}}]}}': "wrong_app",
+        f'{{"added": [{{{entry}, "x": {deep[:-1]}}}]}}': "bad_json",
+        f'{{{long_key[:-1]}\\q": 1, "added": [{{{entry}}}]}}': "bad_json",
+    }
+    data = tables(change_files=[credit_file("a") | {"body_text": body} for body in bodies])
+    verdicts = rows(plans.quarantine_change_files(spark, data), "file_id", "verdict")
+    assert [verdict for _, verdict in verdicts] == list(bodies.values())
+    assert rows(plans.normalize_credit_overrides(spark, data), "file_id", "entry_no", "reason") == [
+        (1, 1, '[{"a]":' * 1500 + '"\\"{ \\\\"' + "}]" * 1500),
+        (1, 2, ""),
+        (2, 1, ""),
+        (3, 1, f"{{{long_key}:[1,{long_key}]}}"),
+    ]
