@@ -8,10 +8,11 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.text import has_extension
 from tallyworks.operators.frames import union_all
 from tallyworks.operators.lookups import join_large, join_lookup
 from tallyworks.session import materialize, side_by_side
-from tallyworks.sources import handed_in, landing
+from tallyworks.sources import handed_in, landing, large_csv
 from tallyworks.sources.warehouse import Transaction, Warehouse, partitions_touched
 
 RECEIPTS = "landed_files"
@@ -40,7 +41,8 @@ class Delivery:
         announced: DataFrame | None = None,
     ) -> None:
         self._warehouse, self._tables = warehouse, tables
-        if isinstance(files, str):
+        self._folder = files if isinstance(files, str) else None
+        if self._folder:
             files = handed_in.from_folder(warehouse.spark, files)
         elif files is None:
             files = handed_in.from_tables({t: warehouse.read_or_empty(t) for t in handed_in.TABLES})
@@ -77,7 +79,15 @@ class Delivery:
     @cached_property
     def _records(self) -> DataFrame:
         wanted = self._new.where("table_name IS NOT NULL")
-        return landing.read_records(landing.with_target(handed_in.fetch(self._files, wanted)))
+        files, parts = self._files, None
+        is_large = has_extension("file_name", "csv") & (F.col("file_size") > large_csv.PART_BYTES)
+        if self._folder and not wanted.where(is_large).isEmpty():
+            # Read by byte ranges, such a list never has to fit a row or a task.
+            lines = handed_in.lines_in_folder(self._warehouse.spark, self._folder).where(is_large)
+            lines = handed_in.fetch(lines, wanted).selectExpr("digest AS file", "split", "line")
+            files = files.where(~is_large)
+            parts = large_csv.parts_of_lines(lines, large_csv.PART_BYTES)
+        return landing.read_records(landing.with_target(handed_in.fetch(files, wanted)), parts)
 
     def _stage(self, tx: Transaction, table: str) -> None:
         """Add a table's new rows. Earlier ones are rewritten only if some must go or change."""

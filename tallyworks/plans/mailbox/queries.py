@@ -38,23 +38,23 @@ def snapshot_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the current snapshots' emails and actions keys that last from one export to the next."""
-    records = Snapshots(Warehouse(spark, data_dir), [OPEN_EMAILS, ACTION_LOG]).records()
+    records = Snapshots.of(Warehouse(spark, data_dir), [OPEN_EMAILS, ACTION_LOG]).records()
     return records.select("row_id", "list_name", "email_key", "action_key")
 
 
 def sla_load_open(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the current snapshot of open emails into a typed table, one row per email."""
-    return Snapshots(Warehouse(spark, data_dir), [OPEN_EMAILS]).table(OPEN_EMAILS)
+    return Snapshots.of(Warehouse(spark, data_dir), [OPEN_EMAILS]).table(OPEN_EMAILS)
 
 
 def sla_load_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the current snapshot of the action log into a typed table, one row per action."""
-    return Snapshots(Warehouse(spark, data_dir), [ACTION_LOG]).table(ACTION_LOG)
+    return Snapshots.of(Warehouse(spark, data_dir), [ACTION_LOG]).table(ACTION_LOG)
 
 
 def sla_load_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the current snapshots of the four folder and owner summaries into typed rows."""
-    records = Snapshots(Warehouse(spark, data_dir), SUMMARY_LISTS).records()
+    records = Snapshots.of(Warehouse(spark, data_dir), SUMMARY_LISTS).records()
     return snapshots.last_per_key(records, SUMMARY_LISTS).selectExpr(*_SUMMARY_COLUMNS)
 
 

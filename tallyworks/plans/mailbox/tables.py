@@ -15,13 +15,17 @@ from tallyworks.sources.warehouse import Warehouse
 class Snapshots:
     """All snapshot files or those of some lists, parsed once, and each list's current one."""
 
-    def __init__(self, warehouse: Warehouse, lists: Sequence[MailboxList] = ()) -> None:
-        rows = warehouse.read_or_empty("snapshot_rows")
+    def __init__(self, rows: DataFrame, lists: Sequence[MailboxList] = ()) -> None:
         parsed = snapshots.parse_lists(rows, lists) if lists else snapshots.parse_all(rows)
         self._parsed = materialize(parsed)
         self.tallies = snapshots.tally_files(self._parsed)
         self.current_files = snapshots.current_files(self.tallies)
 
+    @classmethod
+    def of(cls, warehouse: Warehouse, lists: Sequence[MailboxList] = ()) -> Snapshots:
+        """The snapshots that a warehouse holds."""
+        return cls(warehouse.read_or_empty("snapshot_rows"), lists)
+
     def records(self) -> DataFrame:
         """The records of all current files, repeats included."""
         return snapshots.records_of(self._parsed, self.current_files.values())
@@ -39,7 +43,7 @@ def email_tables(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 def summary_tables(warehouse: Warehouse, *lists: MailboxList) -> list[DataFrame]:
     """Each list's imported table or, if it has never been imported, its current snapshot."""
     never_imported = [each for each in lists if not warehouse.has(each.table)]
-    fresh = Snapshots(warehouse, never_imported) if never_imported else None
+    fresh = Snapshots.of(warehouse, never_imported) if never_imported else None
     return [
         fresh.table(each) if each in never_imported else warehouse.read(each.table)
         for each in lists

@@ -15,6 +15,7 @@ Every version that was ever handed in has a *receipt*, which says what became of
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,9 +29,9 @@ from tallyworks.operators.frames import number_rows, spread, union_all
 from tallyworks.operators.lookups import join_large, join_lookup
 from tallyworks.operators.rowwise import flat_map
 from tallyworks.operators.snapshots import list_of_file
-from tallyworks.schemas import CELLS, INPUT_TABLES
-from tallyworks.session import materialize
-from tallyworks.sources.snapshot_files import TEXT_FORMATS, headed_records
+from tallyworks.schemas import INPUT_TABLES
+from tallyworks.sources import large_csv
+from tallyworks.sources.snapshot_files import DECODED, TEXT_FORMATS, decode, with_parts_read
 from tallyworks.sources.workbooks import correction_sheets, filled_rows
 
 CORRECTIONS_WORKBOOK = "weekly_overrides.xlsx"
@@ -56,9 +57,7 @@ RECEIPTS = {
     "file_no": "bigint",
 }
 
-_RECORDS = f"""
-    digest string, position bigint, sheet string, texts array<string>, cells {CELLS}, problem string
-"""
+_RECORDS = f"file string, {DECODED}, sheet string, texts array<string>"
 _FILES_PER_EXPORT = 1 << 14
 _ROWS_PER_EXPORT = 1 << 24
 _ROWS_PER_SNAPSHOT = 1 << 30
@@ -80,37 +79,34 @@ def with_target(files: DataFrame) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """The checkpointed records of the files with a target; an unreadable one has a ``problem``."""
-    text = decode_utf8("file_bytes")
+def read_records(files: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+    """The checkpointed records of the files with a target, and of large lists given in ``parts``.
+
+    An unreadable file ends with a ``problem``.
+    """
+    files, text = files.withColumnRenamed("digest", "file"), decode_utf8("file_bytes")
     changes = files.where("table_name = 'change_files'").select(
-        "digest",
+        "file",
         F.lit(1).cast("bigint").alias("position"),
         text.alias("body_text"),
         F.when(text.isNull(), "invalid_utf8").alias("problem"),
     )
     others = files.where("table_name != 'change_files'").select(
-        "digest", "table_name", "list_name", "file_name", "file_bytes"
+        "file", "table_name", "list_name", "file_name", "file_bytes"
     )
-    decoded = flat_map(spread(others, "digest"), _records_of, _RECORDS)
-    return materialize(union_all([changes, decoded]))
+    decoded = flat_map(spread(others, "file"), partial(_records_of, large_csv.PART_BYTES), _RECORDS)
+    return with_parts_read(union_all([changes, decoded]), parts).withColumnRenamed("file", "digest")
 
 
-def _records_of(file: Any) -> Iterator[tuple]:
+def _records_of(part_bytes: int, file: Any) -> Iterator[tuple]:
+    if file.table_name != "sheet_rows":
+        yield from ((*row, None, None) for row in decode(part_bytes, file))
+        return
     try:
-        if file.table_name == "sheet_rows":
-            rows = filled_rows(file.file_bytes, correction_sheets)
-            yield from ((file.digest, no, sheet, texts, None, None) for sheet, no, texts in rows)
-            return
-        position = 0
-        records = headed_records(file.file_name, file.file_bytes, file.list_name)
-        for position, cells in enumerate(records, 1):
-            yield file.digest, position, None, None, cells, None
-        if not position and file.table_name == "snapshot_rows":
-            # This row is no record. It lets an export of an empty list replace the one before.
-            yield file.digest, None, None, None, None, None
+        for sheet, row_no, texts in filled_rows(file.file_bytes, correction_sheets):
+            yield file.file, row_no, None, None, None, sheet, texts
     except UnreadableFileError as problem:
-        yield file.digest, None, None, None, None, str(problem)
+        yield file.file, None, None, str(problem), None, None, None
 
 
 def judge(receipts: DataFrame, files: DataFrame, records: DataFrame) -> DataFrame:
@@ -180,6 +176,9 @@ def table_rows(table: str, records: DataFrame, receipts: DataFrame) -> DataFrame
         files, first_id = exports.with_export_name(files), _first_export_id()
     files = files.withColumn("first_id", first_id).where(is_arriving())
     files = files.select("digest", "place", "file_name", "modified_at", "file_no", "first_id")
+    # A file without records leaves one row. It lets an empty list replace the one before.
+    if table != "snapshot_rows":
+        records = records.where("position IS NOT NULL")
     rows = join_lookup(records, files, ["digest"]).withColumns(
         {
             "folder": F.col("place"),

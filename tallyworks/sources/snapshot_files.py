@@ -1,31 +1,34 @@
 """Records of mailbox list exports, whose format and headings differ from file to file.
 
 Spark's CSV and JSON readers need one schema for all files, so each task decodes its own files
-into heading and text pairs.
+into heading and text pairs. A large CSV file is only cut there, and parsed by many tasks.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import json
 from collections.abc import Iterable, Iterator
-from itertools import chain, repeat
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyworks.errors import UnreadableFileError
 from tallyworks.functions.text import has_extension
+from tallyworks.operators.frames import union_all
 from tallyworks.operators.rowwise import flat_map
 from tallyworks.operators.snapshots import list_of_file
 from tallyworks.schemas import CELLS
+from tallyworks.session import materialize
+from tallyworks.sources import large_csv
+from tallyworks.sources.large_csv import Record, as_record, cut, rows_of
 from tallyworks.sources.workbooks import headed_rows
 
 TEXT_FORMATS = ("csv", "json")
+DECODED = f"position bigint, cells {CELLS}, problem string, part binary"
 
-Record = list[tuple[str, str | None]]
+_PARTS_PER_TASK = 2
 
 
 def route(raw_files: DataFrame) -> DataFrame:
@@ -35,10 +38,42 @@ def route(raw_files: DataFrame) -> DataFrame:
 
 
 def scan(routed_files: DataFrame) -> DataFrame:
-    """One row per record. A file without any gives one row without cells, and any ``problem``."""
+    """One checkpointed row per record. A file without any gives one, with any ``problem``."""
     files = routed_files.where("list_name IS NOT NULL")
-    schema = f"file_id bigint, list_name string, record_no bigint, cells {CELLS}, problem string"
-    return flat_map(files.select("file_id", "list_name", "file_name", "file_bytes"), _rows, schema)
+    key = F.struct("file_id", "list_name").alias("file")
+    files = files.select(key, "list_name", "file_name", "file_bytes")
+    schema = f"file struct<file_id: bigint, list_name: string>, {DECODED}"
+    records = with_parts_read(flat_map(files, partial(decode, large_csv.PART_BYTES), schema))
+    return records.selectExpr("file.*", "position AS record_no", "cells", "problem")
+
+
+def decode(part_bytes: int, file: Any) -> Iterator[tuple]:
+    """A file's key ``file`` and ``DECODED``: its records, or a large CSV file's parts instead."""
+    if file.file_name.lower().endswith(".csv") and len(file.file_bytes) > part_bytes:
+        parts = cut(file.file_bytes, part_bytes)
+        yield from ((file.file, start, None, None, part) for start, part in parts)
+        return
+    position = 0
+    try:
+        records = headed_records(file.file_name, file.file_bytes, file.list_name)
+        for position, record in enumerate(records, 1):
+            yield file.file, position, record, None, None
+        if not position:
+            yield file.file, None, None, None, None
+    except UnreadableFileError as problem:
+        yield file.file, None, None, str(problem), None
+
+
+def with_parts_read(decoded: DataFrame, more_parts: DataFrame | None = None) -> DataFrame:
+    """Checkpoint decoded rows, with records in place of the parts among them and of any more."""
+    found = Observation()
+    decoded = materialize(decoded.observe(found, F.count("part").alias("parts")))
+    parts = [] if more_parts is None else [more_parts]
+    if count := found.get["parts"]:
+        own = decoded.where("part IS NOT NULL").selectExpr("file", "position AS start", "part")
+        parts.append(own.repartition(count // _PARTS_PER_TASK + 1, "file", "start"))
+    large = [materialize(large_csv.records(union_all(parts)))] if parts else []
+    return union_all([decoded.where("part IS NULL").drop("part"), *large])
 
 
 def cells(records: DataFrame) -> DataFrame:
@@ -58,25 +93,9 @@ def headed_records(file_name: str, content: bytes, list_name: str) -> Iterable[R
     return _csv_records(text) if extension == "csv" else _json_records(text, list_name)
 
 
-def _rows(file: Any) -> Iterator[tuple]:
-    number, problem = 0, None
-    try:
-        records = headed_records(file.file_name, file.file_bytes, file.list_name)
-        for number, record in enumerate(records, 1):
-            yield file.file_id, file.list_name, number, record, None
-    except UnreadableFileError as error:
-        problem = str(error)
-    if not number:
-        yield file.file_id, file.list_name, None, None, problem
-
-
 def _csv_records(text: str) -> Iterator[Record]:
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    content = io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline="")
-    lines = filter(None, csv.reader(content))
-    headings = next(lines, [])
-    for values in lines:
-        yield list(dict(zip(headings, chain(values, repeat(None)), strict=False)).items())
+    rows = rows_of(text.removeprefix("\N{BYTE ORDER MARK}"))
+    return map(partial(as_record, next(rows, [])), rows)
 
 
 class _Number(str):
