@@ -51,6 +51,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "datetime": {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
     "Sequence[str]": {"nargs": "*"},
+    "Sequence[date]": {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "Mapping[str, str]": {"type": json.loads, "metavar": "JSON"},
     "Mapping[str, OverviewFilter]": {"type": _overview_settings, "metavar": "JSON"},
     "UploadPolicy": {"type": lambda text: UploadPolicy(**json.loads(text)), "metavar": "JSON"},

@@ -201,17 +201,22 @@ def week_index(tiered_slices: DataFrame, worked_days: DataFrame) -> DataFrame:
     )
 
 
-def facet_values(entries: DataFrame, team_members: DataFrame) -> DataFrame:
-    """The distinct countries and document types of the roster's invoices."""
+def facet_values(entries: DataFrame, team_members: DataFrame, *per: str) -> DataFrame:
+    """The distinct countries and document types of the roster's invoices, ``per`` any columns."""
     facets = ["country", "document_type"]
     return (
-        on_roster(entries.select("team_member", *facets).distinct(), team_members)
-        .unpivot([], facets, "facet", "facet_value")
+        on_roster(entries.select(*per, "team_member", *facets).distinct(), team_members)
+        .unpivot(list(per), facets, "facet", "facet_value")
         .where("facet_value != ''")
         .distinct()
     )
 
 
+def in_display_order(facet_values: DataFrame) -> DataFrame:
+    """Number the values of each filter from 1."""
+    return number_rows(facet_values, ["facet_value"], within=["facet"])
+
+
 def filter_facets(entries: DataFrame, team_members: DataFrame) -> DataFrame:
-    """The values that each filter offers, numbered from 1 in display order."""
-    return number_rows(facet_values(entries, team_members), ["facet_value"], within=["facet"])
+    """The values that each filter offers, in display order."""
+    return in_display_order(facet_values(entries, team_members))

@@ -8,6 +8,7 @@ from tallyworks.operators.mailbox import Week
 
 AS_OF = datetime(2025, 8, 1, 18)
 EXTRACTION_DATE = date(2025, 7, 4)
+RELOADED_DATES = (EXTRACTION_DATE, date(2025, 7, 11))
 MAILBOX_WEEK = Week(date(2025, 7, 28), date(2025, 8, 1))
 BACKLOG_FROM, BACKLOG_UNTIL = date(2025, 4, 1), AS_OF.date()
 FORECAST_AFTER = date(2025, 6, 6)

@@ -16,26 +16,34 @@ from tallyworks.sources.warehouse import Warehouse, partitions_touched
 class CreditBook:
     """Who is credited with what, given the stored invoices, roster, overrides and absences.
 
-    A book that is ``reused`` by several actions scans the invoices and settles the transfers only
-    once. With ``scope``, a condition on invoices, it covers just the extractions that have such an
-    invoice.
+    With ``scope``, a condition on invoices, it covers just the extractions with such an invoice.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, reused: bool = False, scope: Column | None = None
-    ) -> None:
-        self._reused = reused
+    def __init__(self, warehouse: Warehouse, scope: Column | None = None) -> None:
         self.warehouse = warehouse
-        self.invoices = warehouse.read("invoices")
         self.team_members = warehouse.read("team_members")
-        if scope is not None:
-            dates = partitions_touched("invoices", self.invoices.where(scope))
-            self.invoices = self.invoices.where(F.col("extraction_date").isin(dates))
+        self._scope, self._is_reused = scope, False
+
+    @classmethod
+    def of_counts(cls, warehouse: Warehouse, counts: DataFrame) -> CreditBook:
+        """A book of condensed invoices for several actions; it settles the transfers only once."""
+        book = cls(warehouse)
+        book.counted, book._is_reused = counts, True
+        return book
+
+    @cached_property
+    def invoices(self) -> DataFrame:
+        """The stored invoices of the extractions that the book covers."""
+        invoices = self.warehouse.read("invoices")
+        if self._scope is None:
+            return invoices
+        dates = partitions_touched("invoices", invoices.where(self._scope))
+        return invoices.where(F.col("extraction_date").isin(dates))
 
     @cached_property
     def counted(self) -> DataFrame:
-        """The invoices as the cubes read them: in a reused book, condensed and checkpointed."""
-        return materialize(cubes.condense(self.invoices)) if self._reused else self.invoices
+        """What the cubes read: the invoices, or the counts that stand for them."""
+        return self.invoices
 
     @cached_property
     def extractions(self) -> DataFrame:
@@ -61,7 +69,7 @@ class CreditBook:
     def moves(self) -> DataFrame:
         """What each live override moves."""
         moves = transfers.settle(self.earned, self.slices, self.team_members, self.overrides)
-        return materialize(moves) if self._reused else moves
+        return materialize(moves) if self._is_reused else moves
 
     @cached_property
     def credited(self) -> DataFrame:

@@ -2,89 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyworks.domain import DOCUMENT_TYPE_LABELS
-from tallyworks.errors import IncompleteOutputError, NoInputError
-from tallyworks.functions.values import constant
-from tallyworks.operators import cubes, dashboard, detail
-from tallyworks.operators.cubes import SLICE
-from tallyworks.operators.frames import union_all
-from tallyworks.plans.productivity.book import CreditBook
-from tallyworks.session import side_by_side
-from tallyworks.sources.warehouse import Transaction, Warehouse
+from tallyworks.operators import restatements
+from tallyworks.plans.productivity.publication import stage_marts
+from tallyworks.sources.warehouse import Warehouse
 
 
 def publish_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the dashboard's datasets from the stored tables; return each member's slices."""
+    """Publish the dashboard's datasets from the stored tables; return each member's slices.
+
+    Of an earlier publication, only what the tables' changes since then affect is rewritten.
+    """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     with warehouse.transaction() as tx:
         stage_marts(tx)
-    return warehouse.read("member_slices").select(
-        *SLICE, "team_member", "week_start", "tier", "weekly_total", "daily_total", "working_days"
-    )
-
-
-def stage_marts(tx: Transaction) -> None:
-    """Stage a whole new publication, and check it, so that the commit replaces the old one.
-
-    ``member_cubes`` is stored in chunks: 'core' for the recent slices that the dashboard loads at
-    once, and one per older week, loaded on demand.
-    """
-    book = CreditBook(tx.warehouse, reused=True)
-    if book.extractions.isEmpty():
-        raise NoInputError("there are no invoices to publish")
-    credited, _ = side_by_side(
-        tx.warehouse.spark, lambda: book.credited, partial(_stage_lists, tx, book)
-    )
-    cube = cubes.day_and_week_cube(credited, book.team_members)
-    index = tx.read("week_index")
-    tiers = index.select(*SLICE, "week_start", "tier")
-    tx.replace("member_cubes", cube.join(F.broadcast(tiers), SLICE))
-    totals = cubes.slice_totals(credited, book.team_members, tiers)
-    tx.replace("member_slices", book.with_working_days(totals))
-    tx.replace("trend_cube", dashboard.trend_cube(book.totals(), index))
-    _check_complete(tx, book)
-
-
-def _stage_lists(tx: Transaction, book: CreditBook) -> None:
-    """Stage the datasets that no credit transfer can change."""
-    tx.replace("invoice_detail", detail.detail(book.invoices))
-    tx.replace("week_index", book.week_index)
-    tx.replace("member_targets", dashboard.targets(book.team_members))
-    for name, table in (("live_absences", "absences"), ("live_overrides", "credit_overrides")):
-        live = tx.warehouse.read_or_empty(table).where("deleted_at IS NULL")
-        tx.replace(name, live.drop("deleted_at", "change_rank"))
-    tx.replace("filter_facets", _labelled(cubes.filter_facets(book.earned, book.team_members)))
-
-
-def _labelled(facets: DataFrame) -> DataFrame:
-    labels = constant(DOCUMENT_TYPE_LABELS, "map<string, string>")
-    label = F.when(F.col("facet") == "document_type", F.try_element_at(labels, "facet_value"))
-    return facets.withColumn("label", F.coalesce(label, "facet_value"))
-
-
-def _check_complete(tx: Transaction, book: CreditBook) -> None:
-    """Read the staged files back: transfers move credit, so no slice may have gained or lost."""
-    if tx.read("invoice_detail").count() != book.counted.agg(F.sum("copies")).first()[0]:
-        raise IncompleteOutputError("the published detail differs from the invoices")
-    held = book.earned.groupBy(*SLICE, "team_member").agg(F.sum("credit").alias("held"))
-    counted = cubes.on_roster(held, book.team_members).drop("team_member")
-    listed = tx.read("member_slices").select(*SLICE, "weekly_total", "daily_total")
-    cubed = (
-        tx.read("member_cubes")
-        .where("measure = 'total'")
-        .selectExpr(
-            *SLICE,
-            "if(entry_date IS NULL, doc_count, 0) AS cubed_weekly",
-            "if(entry_date IS NULL, 0, doc_count) AS cubed_daily",
-        )
-    )
-    figures = union_all([counted, listed, cubed]).fillna(0)
-    sums = F.array(*[F.sum(figure) for figure in figures.columns if figure not in SLICE])
-    uneven = figures.groupBy(*SLICE).agg(F.size(F.array_distinct(sums)).alias("different"))
-    if first := uneven.where("different > 1").first():
-        raise IncompleteOutputError(f"{first.work_type} of {first.extraction_date} doesn't add up")
+    return warehouse.read("member_slices").select(*restatements.KEY, *restatements.FIGURES)

@@ -140,14 +140,22 @@ BOOKKEEPING: dict[str, dict[str, str]] = {
 
 
 class Partitioning(NamedTuple):
-    """A table's partition column, and the SQL that derives it if the table doesn't hold it."""
+    """A table's partition column, and the SQL that derives it if the table doesn't hold it.
+
+    A table that ``is_clustered`` comes with each partition's rows together and needs no shuffle.
+    """
 
     column: str
     derived_from: str | None = None
+    is_clustered: bool = False
 
 
 PARTITIONING = {
     "invoices": Partitioning("extraction_date"),
+    "invoice_detail": Partitioning("extraction_date", is_clustered=True),
+    "invoice_counts": Partitioning("extraction_date"),
+    "member_slices": Partitioning("extraction_date"),
+    "trend_cube": Partitioning("extraction_date"),
     "member_cubes": Partitioning("chunk", "if(tier = 'core', tier, string(week_start))"),
     "owner_throughput": Partitioning("week_start"),
     "absences": Partitioning("absence_month", "trunc(absence_date, 'month')"),

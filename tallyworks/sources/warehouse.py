@@ -37,7 +37,7 @@ from tallyworks.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
-_CONCURRENT_WRITES = 8
+_CONCURRENT_WRITES = 12
 _COMMIT_LOCK = threading.Lock()
 
 
@@ -276,9 +276,10 @@ class Transaction:
         if name not in schemas.PARTITIONING:
             frame.write.parquet(root / folder)
             return _Table(columns=columns, folders=[*kept, self.version])
-        by = schemas.PARTITIONING[name].column
+        by, _, is_clustered = schemas.PARTITIONING[name]
+        rows = frame.withColumn(by, partition_of(name))
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = frame.withColumn(by, partition_of(name)).hint("rebalance", by)
+        balanced = rows if is_clustered else rows.hint("rebalance", by)
         balanced.write.partitionBy(by).parquet(root / folder)
         written = [f"{self.version}/{part}" for part in root.matching(f"{folder}/{by}=*")]
         return _Table(columns=columns, folders=kept + written)
@@ -286,7 +287,7 @@ class Transaction:
 
 def partition_of(table: str) -> Column:
     """The partition in which a row of this table is stored."""
-    column, derived_from = schemas.PARTITIONING[table]
+    column, derived_from, _ = schemas.PARTITIONING[table]
     return F.expr(derived_from or column)
 
 

@@ -101,7 +101,7 @@ def count_scans(monkeypatch: pytest.MonkeyPatch, spark: SparkSession, table: str
 
     def watched(warehouse: Warehouse, name: str, *more: object) -> DataFrame:
         frame = read(warehouse, name, *more)
-        is_source = name == table and not warehouse.inputs
+        is_source = name == table and (warehouse.holds(name) or not warehouse.inputs)
         return frame.mapInArrow(counting, frame.schema) if is_source else frame
 
     monkeypatch.setattr(Warehouse, "read", watched)
