@@ -230,6 +230,41 @@ def headline(
     )
 
 
+def service_sheet(
+    owners: DataFrame, headline: DataFrame, open_emails: DataFrame, as_of: datetime
+) -> DataFrame:
+    """The owner summary with each one's aged emails, and the headline in a row without an owner."""
+    aged = backlog_aging(open_emails, as_of).where("is_aged").groupBy("owner_name")
+    week = headline.select(F.struct("week_start", "week_end")).scalar()
+    by_owner = (
+        owners.join(aged.agg(F.sum("open_count").alias("aged_open_count")), "owner_name", "left")
+        .fillna({"aged_open_count": 0})
+        .withColumn("week", week)
+        .select("*", "week.*")
+    )
+    overall = headline.withColumnsRenamed(
+        {
+            "weekly_received": "received",
+            "weekly_actioned": "actioned",
+            "avg_actioned_per_owner": "throughput",
+        }
+    )
+    return union_all([by_owner, overall]).select(
+        "owner_name",
+        "week_start",
+        "week_end",
+        "open_count",
+        "aged_open_count",
+        "received",
+        "actioned",
+        "weekly_gap",
+        "weekly_net_change",
+        "throughput",
+        "avg_resolution_days",
+        "people_needed",
+    )
+
+
 def supplier_keys(open_emails: DataFrame, actions: DataFrame) -> DataFrame:
     """The supplier key of every row of both lists."""
     key = supplier_key().alias("supplier_key")
