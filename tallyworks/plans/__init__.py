@@ -31,6 +31,7 @@ from tallyworks.plans.imports.jobs import (
     import_deliveries,
     land_files,
     load_extractions,
+    reclassify_history,
     reload_extraction,
     scan_workbooks,
     take_over_history,
@@ -104,6 +105,8 @@ from tallyworks.plans.refresh.jobs import (
     full_refresh,
     refresh_from_files,
 )
+from tallyworks.plans.refresh.mailbox import mailbox_refresh
+from tallyworks.plans.refresh.updates import republish_changes
 from tallyworks.plans.summaries.jobs import export_detail_csv
 from tallyworks.plans.summaries.queries import (
     all_weeks,
@@ -114,6 +117,7 @@ from tallyworks.plans.summaries.queries import (
     detail_page,
     doc_type_breakdown,
     doc_type_summary,
+    invoice_aging,
     invoice_detail,
     kpi_overview,
     latest_extraction,
@@ -165,11 +169,13 @@ __all__ = [
     "import_sla_snapshots",
     "import_window",
     "intake_change_requests",
+    "invoice_aging",
     "invoice_detail",
     "kpi_overview",
     "land_files",
     "latest_extraction",
     "load_extractions",
+    "mailbox_refresh",
     "member_daily_performance",
     "member_day_cube",
     "member_ranking",
@@ -190,12 +196,14 @@ __all__ = [
     "reassign_invoices",
     "reassign_preview",
     "reassign_rule_effects",
+    "reclassify_history",
     "reconcile_imports",
     "redact_messages",
     "refresh_from_files",
     "register_views",
     "reload_extraction",
     "replay_audit",
+    "republish_changes",
     "scan_calendar_changes",
     "scan_snapshots",
     "scan_workbooks",

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyworks.domain import DEFAULT_UPLOAD_POLICY, UploadPolicy
 from tallyworks.errors import NoInputError
-from tallyworks.operators import exports, ingest, summaries
+from tallyworks.operators import exports, ingest, reclassification, summaries
 from tallyworks.plans import defaults
 from tallyworks.plans.imports import deliveries, landed, steps
 from tallyworks.plans.imports.batch import ImportBatch
 from tallyworks.plans.imports.queries import check_ledger
 from tallyworks.sources import csv_files, landing, workbooks
-from tallyworks.sources.warehouse import Warehouse
+from tallyworks.sources.warehouse import Warehouse, partitions_touched
 
 log = logging.getLogger(__name__)
 
@@ -175,3 +175,35 @@ def import_deliveries(
     else:
         landed.import_due(warehouse, files, rebuild, policy)
     return landed.logged_runs(warehouse)
+
+
+def reclassify_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dry_run: bool = False,
+    policy: UploadPolicy = DEFAULT_UPLOAD_POLICY,
+) -> DataFrame:
+    """Apply the current logins, countries and upload rules to all stored invoices.
+
+    No export is needed. Returns every value that this run changes, and adds these rows to
+    ``reclassified_values`` under a new ``run_no``. Only extractions with a change are rewritten,
+    all in one commit. A dry run returns the same rows and writes nothing.
+    """
+    warehouse, name = Warehouse.for_job(spark, data_dir, output_dir), "reclassified_values"
+    tables = map(warehouse.read, ("invoices", "team_members", "companies"))
+    renewed = reclassification.reclassify(*tables, policy)
+    changes = reclassification.changed_values(renewed)
+    if dry_run:
+        return changes
+    run_no = warehouse.report(name).get("run_no", 0) + 1
+    with warehouse.transaction() as tx:
+        tx.append(name, changes.withColumn("run_no", F.lit(run_no)))
+        logged = tx.read(name).where(F.col("run_no") == run_no).drop("run_no")
+        if dates := partitions_touched("invoices", logged):
+            # A table that only the inputs hold has to come here whole.
+            rewritten = dates if warehouse.holds("invoices") else None
+            invoices = renewed.where(steps.of_dates(rewritten)).drop("before")
+            tx.replace("invoices", invoices, rewritten)
+        tx.report(name, {"run_no": run_no, "extraction_dates": sorted(dates)})
+    return logged

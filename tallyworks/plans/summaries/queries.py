@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators import detail, summaries
+from tallyworks.operators import aging, detail, summaries
 from tallyworks.plans import defaults
 from tallyworks.schemas import BOOKKEEPING
 from tallyworks.sources.warehouse import Warehouse
@@ -136,3 +136,11 @@ def detail_page(
     """Search the invoice detail, sort the hits and return one page of them."""
     invoices = _invoices(spark, data_dir)
     return detail.search_page(invoices, text, sort_by, descending, page, page_size)
+
+
+def invoice_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how old documents are on entry, per month, company and work type, to find bottlenecks.
+
+    A document that several extractions hold counts once.
+    """
+    return aging.age_profile(aging.document_ages(_invoices(spark, data_dir)))
