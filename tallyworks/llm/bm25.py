@@ -8,6 +8,8 @@ the threshold, scores that item only if the maxima of the blocks agree, and else
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from tallyworks.llm.arrays import begins_run, places
@@ -20,14 +22,27 @@ BLOCK_POSTINGS = 16
 _REACHED = 1 - 1e-6
 
 
-def bm25_postings(terms: np.ndarray, items: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    """Term, item and BM25 weight of each posting, from every occurrence of a term in an item."""
+class Collection(NamedTuple):
+    """What weights depend on: how many items there are, their mean length, and each term's items."""
+
+    size: int
+    mean_length: float
+    spread: np.ndarray
+
+
+def bm25_postings(
+    terms: np.ndarray, items: np.ndarray, count: int, whole: Collection | None = None
+) -> tuple[np.ndarray, ...]:
+    """Term, item and BM25 weight of each posting, from every occurrence of a term in an item.
+
+    The ``count`` items are the whole collection, unless a larger one is described.
+    """
     keys, frequency = np.unique(terms * count + items, return_counts=True)
     term, item = np.divmod(keys, count)
-    spread = np.bincount(term)[term]
-    rarity = np.log1p((count - spread + 0.5) / (spread + 0.5))
     lengths = np.bincount(items, minlength=count)
-    damping = K1 * (1 - B + B * lengths[item] / lengths.mean())
+    size, mean_length, spread = whole or Collection(count, len(items) / count, np.bincount(term))
+    rarity = np.log1p((size - spread[term] + 0.5) / (spread[term] + 0.5))
+    damping = K1 * (1 - B + B * lengths[item] / mean_length)
     return term, item, rarity * frequency * (K1 + 1) / (frequency + damping)
 
 

@@ -1,36 +1,35 @@
 """Finding test items in training documents: BM25 retrieval, then a check of the overlap.
 
-Texts are compared as *words*: runs of letters and digits, without regard to case, punctuation or
-spacing. The index's terms are pairs of adjacent words. Every document is cut into overlapping
-passages, and each passage retrieves all items that it scores high enough for. The question and the
-answer of such an item are then looked for, word by word, around the passage.
+Every document is cut into overlapping passages, and each passage retrieves all items that it scores
+high enough for. Their questions and answers are then looked for word by word (see ``item_index``).
+
+Items that fit one index are broadcast, and nothing is shuffled. More are divided into *shares*,
+whose indexes all weigh terms by the whole benchmark. One pass over the corpus then finds the shares
+of which a document holds an anchor, and only such documents go on to these shares' indexes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+import logging
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import begins_run, places, split_words
-from tallyworks.llm.bm25 import BlockMaxIndex, bm25_postings
-from tallyworks.llm.documents import free_name
-from tallyworks.llm.workers import per_text, share
+from tallyworks.llm.documents import DOCUMENT_KEY, document_key, free_name
+from tallyworks.llm.hash_filter import HashFilter
+from tallyworks.llm.item_index import TERM_WORDS, ItemIndex, Items, LeakRules, Words
+from tallyworks.llm.workers import map_batches, map_slices, per_text, share
 from tallyworks.operators.frames import union_all, with_computed
+from tallyworks.operators.lookups import join_large, join_lookup
 from tallyworks.session import materialize
 
+log = logging.getLogger(__name__)
+
 INDEX_TEXT_BYTES = 8 << 20
 
-_NO_WORD = r"[^\p{L}\p{M}\p{N}]+"
-# In scripts that are written without spaces, every character is a word.
-_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 # Where a text divides: at a line that labels the answer, after the last question mark, or before
 # the last sentence.
 _QUESTION_AND_ANSWER = (
@@ -44,36 +43,6 @@ _LEAKS = (
 )
 
 
-@dataclass(frozen=True)
-class LeakRules:
-    """What counts as a leak. All lengths are in words.
-
-    A word of an item is *found* if it lies in a ``phrase`` of the item that the document has too.
-    A question or answer shorter than that is also found where it occurs whole. Its *overlap* is
-    the share of its words that are found. The kinds of leak, strongest first:
-
-    - 'question and answer': both overlaps reach ``min_overlap``.
-    - 'question': that overlap does, with ``telling`` words found or with no answer to look for.
-    - 'excerpt': a run of ``excerpt`` words is found, wherever in the item.
-
-    An item shorter than a phrase cannot be told from ordinary text, and leaks nowhere. A passage
-    retrieves an item with the score of the item's weakest excerpt, or with ``min_score_share`` of
-    the score of the whole item if that is less.
-    """
-
-    phrase: int = 5
-    telling: int = 8
-    excerpt: int = 13
-    min_overlap: float = 0.5
-    min_score_share: float = 0.3
-    passage_stride: int = 64
-    passage_overlap: int = 32
-
-    def __post_init__(self) -> None:
-        if not 2 <= self.phrase <= self.excerpt <= self.passage_overlap <= self.passage_stride:
-            raise ValueError("need 2 <= phrase <= excerpt <= passage_overlap <= passage_stride")
-
-
 def split_items(benchmark: DataFrame) -> DataFrame:
     """Divide the ``text`` of items into ``question`` and ``answer``.
 
@@ -98,15 +67,17 @@ def find_leaks(
 
     A row has ``doc_id``, ``item_id``, the kind of ``leak``, the best passage's BM25 ``score``,
     ``question_overlap`` and ``answer_overlap`` (null for a part without words), and the
-    ``longest_run`` of found words. Documents are not shuffled. One index is broadcast for about
-    every ``index_text_bytes`` of items, and each takes a pass over the documents.
+    ``longest_run`` of found words. An index holds about ``index_text_bytes`` of items; no result
+    depends on that. Items that are too short to check are warned of; ``unchecked_items`` has them.
 
     Null and empty texts leak nothing, and long ones are searched to their end. Every row of
     ``docs`` is judged by itself, repeated rows and null ids too. A repeated item counts once, and
     items that tie are all reported. Other columns are ignored; an empty table gives no rows.
     """
-    searches = _searches(items, rules, index_text_bytes)
-    return union_all(docs.select("doc_id", F.inline(leaks)) for leaks in searches)
+    items, shares = _in_shares(items, index_text_bytes)
+    if shares == 1:
+        return docs.select("doc_id", F.inline(_leaks(items, rules)))
+    return _leaks_by_share(docs, items, rules, shares).select("document.doc_id", F.inline("leaks"))
 
 
 def drop_contaminated(
@@ -116,142 +87,99 @@ def drop_contaminated(
     index_text_bytes: int = INDEX_TEXT_BYTES,
 ) -> DataFrame:
     """The unchanged rows of ``docs`` in which ``find_leaks`` finds nothing."""
-    found = free_name(docs, "found")
-    for done, leaks in enumerate(_searches(items, rules, index_text_bytes)):
-        # Without the checkpoint, a worker would hold all indexes at once.
-        judged = with_computed(materialize(docs) if done else docs, found, F.size(leaks))
-        docs = judged.where(F.col(found) == 0).drop(found)
-    return docs
+    items, shares = _in_shares(items, index_text_bytes)
+    if shares == 1:
+        found = free_name(docs, "found")
+        judged = with_computed(docs, found, F.size(_leaks(items, rules)))
+        return judged.where(F.col(found) == 0).drop(found)
+    leaking = materialize(_leaks_by_share(docs, items, rules, shares).select("document").distinct())
+    keyed = docs.select(document_key(docs).alias("document"), F.struct("*").alias("row"))
+    return join_lookup(keyed, leaking, ["document"], "left_anti").select("row.*")
+
+
+def unchecked_items(items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items that are too short to be looked for."""
+
+    def too_short(batch):
+        read = Items(batch, rules)
+        yield [batch["item_id"].filter(~read.is_checked), read.lengths[~read.is_checked]]
 
+    return map_batches(_distinct(items), too_short, "item_id bigint, n_words bigint")
 
-def _searches(items: DataFrame, rules: LeakRules, index_text_bytes: int) -> Iterator[Column]:
-    """For each share of the items that fits an index, the column of a text's leaks."""
-    items = items.selectExpr("bigint(item_id)", "string(question)", "string(answer)").distinct()
+
+def _distinct(items: DataFrame) -> DataFrame:
+    return items.selectExpr("bigint(item_id)", "string(question)", "string(answer)").distinct()
+
+
+def _in_shares(items: DataFrame, index_text_bytes: int) -> tuple[DataFrame, int]:
+    """The distinct items, each with its ``share_no``, and the number of shares."""
+    items = _distinct(items)
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0] or 0
     shares = size // index_text_bytes + 1
+    return items.withColumn("share_no", F.pmod(F.xxhash64(*items.columns), F.lit(shares))), shares
+
+
+def _leaks(items: DataFrame, rules: LeakRules, whole: tuple | None = None) -> Column:
+    """The leaks of ``text`` among items that fit one index."""
+    index = ItemIndex(items.toArrow(), rules, whole)
+    if index.unchecked:
+        log.warning("%d test items have too few words to be checked", index.unchecked)
+    shared = share(items.sparkSession, index)
+    return per_text(lambda texts: shared().leaks(texts), _LEAKS, "text")
+
+
+def _leaks_by_share(docs: DataFrame, items: DataFrame, rules: LeakRules, shares: int) -> DataFrame:
+    """The ``document`` key and ``leaks`` of each leaking row; one index is in use at a time."""
+    items = materialize(items.repartition(shares, "share_no"))
+
+    def terms(batch):
+        item, hashes = Items(batch, rules).terms()
+        held, uses = np.unique(np.column_stack([item, hashes]), axis=0, return_counts=True)
+        yield [batch["share_no"].take(held[:, 0]), held[:, 1], uses]
+
+    by_term = materialize(
+        map_batches(items, terms, "share_no bigint, term bigint, uses bigint")
+        .groupBy("term")
+        .agg(F.count("*").alias("spread"), F.sum("uses").alias("uses"), _shares())
+    )
+    count, suspects, found = items.count(), _suspects(docs, items, rules), []
+    mean_length = (by_term.agg(F.sum("uses")).first()[0] or 0) / count
     for number in range(shares):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shares)) == number)
-        index = share(items.sparkSession, ItemIndex(own.toArrow(), rules))
-        yield per_text(lambda texts, index=index: index().leaks(texts), _LEAKS, "text")
-
-
-class ItemIndex:
-    """Test items as numbered words, and the inverted index of their word pairs."""
-
-    def __init__(self, items: pa.Table, rules: LeakRules) -> None:
-        self._rules, self._ids = rules, items["item_id"].to_pylist()
-        parts = zip(items["question"].to_pylist(), items["answer"].to_pylist(), strict=True)
-        words, numbers, offsets = _words(pa.array([p for both in parts for p in both], pa.string()))
-        self._vocabulary = words.unique()
-        self._words = self._numbered(words)[numbers]
-        self._starts, self._answer_starts = offsets[::2], offsets[1::2]
-
-        pairs, item, _ = self._pairs(self._words, self._starts)
-        telling = np.diff(self._starts)[item] >= rules.phrase
-        known, term = np.unique(pairs[telling], return_inverse=True)
-        self._terms, item = pa.array(known), item[telling]
-        if len(known):
-            postings = bm25_postings(term, item, len(self._ids))
-            self._index = BlockMaxIndex(*postings, self._thresholds(term, item, postings))
-
-    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        """The leaks of each text."""
-        found = [[] for _ in range(len(texts))]
-        if not len(self._terms):
-            return found
-        distinct, numbers, offsets = _words(texts)
-        words = self._numbered(distinct)[numbers]
-        passage_words = self._rules.passage_stride + self._rules.passage_overlap
-        for (text, item), hits in groupby(self._retrieve(words, offsets), itemgetter(0, 1)):
-            _, _, starts, scores = zip(*hits, strict=True)
-            own = words[offsets[text] : offsets[text + 1]]
-            margin = self._starts[item + 1] - self._starts[item]
-            near = own[max(starts[0] - margin, 0) : starts[-1] + passage_words + margin]
-            leak, *measures = self._verify(item, near.tolist())
-            if leak:
-                found[text].append((self._ids[item], leak, max(scores), *measures))
-        return found
-
-    def _retrieve(self, words: np.ndarray, offsets: np.ndarray) -> list[tuple]:
-        """Text, item, the passage's first word and its score for every hit, in that order."""
-        stride = self._rules.passage_stride
-        pairs, text, position = self._pairs(words, offsets)
-        term = pc.index_in(pa.array(pairs), self._terms).fill_null(-1).to_numpy()
-        text, position, term = text[term >= 0], position[term >= 0], term[term >= 0]
-        # A passage is named by its first word. It runs on into the start of the next one.
-        passage = offsets[text] + position - position % stride
-        shared = (position >= stride) & (position % stride < self._rules.passage_overlap)
-        cursors = np.append(passage, passage[shared] - stride) * len(self._terms)
-        cursors = np.sort(cursors + np.append(term, term[shared]))
-        queries = np.divmod(cursors[begins_run(cursors)], len(self._terms))
-        passage, item, score = self._index.search(*queries)
-        text = np.searchsorted(offsets, passage, "right") - 1
-        hits = (text, item, passage - offsets[text], score.round(6))
-        return sorted(zip(*(column.tolist() for column in hits), strict=True))
-
-    def _verify(self, item: int, near: list[int]) -> tuple:
-        """The kind of leak, if any, both overlaps and the longest run."""
-        rules = self._rules
-        words = self._words[self._starts[item] : self._starts[item + 1]].tolist()
-        found = _found(words, near, rules.phrase)
-        longest = max((len(list(run)) for hit, run in groupby(found) if hit), default=0)
-        split = self._answer_starts[item] - self._starts[item]
-        question, answer = slice(None, split), slice(split, None)
-        for part in (question, answer):
-            if 0 < len(words[part]) < rules.phrase:
-                found[part] |= _found(words[part], near, len(words[part]))
-        asked, answered = (float(found[p].mean()) if words[p] else None for p in (question, answer))
-
-        leak = "excerpt" if longest >= rules.excerpt else None
-        if asked is not None and asked >= rules.min_overlap:
-            if answered is not None and answered >= rules.min_overlap:
-                leak = "question and answer"
-            elif answered is None or found[question].sum() >= rules.telling:
-                leak = "question"
-        return leak, asked, answered, longest
-
-    def _thresholds(self, term: np.ndarray, item: np.ndarray, postings: tuple) -> np.ndarray:
-        """The score that retrieves each item, from its terms in their order of occurrence."""
-        count, span = len(self._ids), self._rules.excerpt - 1
-        posted_term, posted_item, weight = postings
-        thresholds = self._rules.min_score_share * np.bincount(posted_item, weight, count)
-        # A term scores once however often it occurs, so its occurrences share its weight.
-        posting = np.searchsorted(posted_term * count + posted_item, term * count + item)
-        sums = np.append(0, np.cumsum((weight / np.bincount(posting))[posting]))
-        starts = np.flatnonzero(item[span - 1 :] == item[: max(len(item) - span + 1, 0)])
-        np.minimum.at(thresholds, item[starts], sums[starts + span] - sums[starts])
-        return thresholds
-
-    def _numbered(self, words: pa.Array) -> np.ndarray:
-        """Each word's number in the items' vocabulary, or -1."""
-        numbers = pc.index_in(words.cast(pa.string()), self._vocabulary)
-        return numbers.fill_null(-1).to_numpy().astype(np.int64)
-
-    def _pairs(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Code, text and position of every pair of adjacent words from the vocabulary."""
-        text, position = places(np.diff(offsets))
-        at = np.flatnonzero((words[:-1] >= 0) & (words[1:] >= 0) & (position[1:] > 0))
-        return words[at] * len(self._vocabulary) + words[at + 1], text[at], position[at]
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """A list of words; the texts' words as positions in it, and each text's offsets in those.
-
-    The costly folding is done once for each distinct stretch between white space.
-    """
-    stretches, offsets = split_words(pc.ascii_lower(texts))
-    coded = stretches.dictionary_encode()
-    # Both small sigmas, and the sharp s, have to equal what their capitals fold to.
-    folded = pc.utf8_lower(pc.utf8_upper(pc.utf8_normalize(coded.dictionary, "NFKD")))
-    folded = pc.replace_substring(folded, "ß", "ss")
-    spaced = pc.replace_substring_regex(folded, f"({_UNSPACED})|{_NO_WORD}", r" \1 ")
-    words, bounds = split_words(spaced)
-    numbers = pa.ListArray.from_arrays(bounds, np.arange(len(words))).take(coded.indices)
-    return words, numbers.flatten().to_numpy(), numbers.offsets.to_numpy()[offsets].astype(np.int64)
-
-
-def _found(words: Sequence[int], near: Sequence[int], phrase: int) -> np.ndarray:
-    """Which of ``words`` lie in a phrase of that length which ``near`` has too."""
-    there = set(zip(*(near[shift:] for shift in range(phrase))))
-    shared = [gram in there for gram in zip(*(words[shift:] for shift in range(phrase)))]
-    return np.convolve(shared, np.ones(phrase, bool))
+        is_own = F.array_contains("shares", number)
+        spreads = by_term.where(is_own & (F.col("spread") > 1)).select("term", "spread").toArrow()
+        own = items.where(F.col("share_no") == number)
+        leaks = _leaks(own, rules, (count, mean_length, spreads))
+        judged = with_computed(suspects.where(is_own), "leaks", leaks)
+        found.append(materialize(judged.where("size(leaks) > 0").select("document", "leaks")))
+    return union_all(found)
+
+
+def _suspects(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The rows that hold an anchor of some item, with the ``shares`` of these items."""
+
+    def anchors_of(batch):
+        read = Items(batch, rules)
+        for size, item, starts in read.anchors():
+            yield [batch["share_no"].take(item), read.words.hashed(starts, size)]
+
+    anchors = map_batches(items, anchors_of, "share_no bigint, hash bigint")
+    anchors = materialize(anchors.groupBy("hash").agg(_shares()))
+    likely = share(docs.sparkSession, HashFilter.of(anchors))
+
+    def probes_of(batch: pa.RecordBatch) -> Iterator[list]:
+        words = Words.of(batch["text"])
+        for size in range(TERM_WORDS, rules.phrase + 1):
+            text, starts = words.runs(size)
+            hashes = words.hashed(starts, size)
+            passes = likely().may_hold(hashes)
+            yield [batch["document"].take(text[passes]), hashes[passes]]
+
+    texts = docs.select(document_key(docs).alias("document"), F.col("text").cast("string"))
+    probes = map_slices(texts, probes_of, f"document {DOCUMENT_KEY}, hash bigint")
+    hits = join_large(probes, anchors, ["hash"]).withColumn("share_no", F.explode("shares"))
+    routes = materialize(hits.groupBy("document").agg(_shares()))
+    return materialize(join_lookup(texts, routes, ["document"]))
+
+
+def _shares() -> Column:
+    return F.collect_set("share_no").alias("shares")

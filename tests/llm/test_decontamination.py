@@ -14,12 +14,12 @@ import pytest
 
 from tallyworks.llm.bm25 import BlockMaxIndex, bm25_postings
 from tallyworks.llm.decontamination import (
-    ItemIndex,
-    LeakRules,
     drop_contaminated,
     find_leaks,
     split_items,
+    unchecked_items,
 )
+from tallyworks.llm.item_index import ItemIndex, LeakRules
 from tests.llm.support import documents, id_and_texts, odd_rows, prose
 from tests.support.checks import assert_same_rows, physical_plan, rows
 
@@ -113,6 +113,66 @@ def test_leaking_rows_are_reported_and_dropped_with_one_index_or_many(spark, ind
     assert_same_rows(rows(kept, "doc_id", "text"), odd_rows(1))
 
 
+def by_hand(question: list[str], answer: list[str], text: str) -> tuple | None:
+    words, split = question + answer, len(question)
+    spans = [range(at, at + 5) for at in range(len(words) - 4)]
+    parts = [range(split), range(split, len(words))]
+
+    def covered(of: list[range]) -> set[int]:
+        there = [s for s in of if f" {' '.join(words[s.start : s.stop])} " in f" {text} "]
+        return {at for span in there for at in span}
+
+    found = covered(spans or [range(len(words))])
+    run = max(map(len, "".join(" x"[at in found] for at in range(len(words))).split(" ")))
+    found |= covered([part for part in parts if spans and len(part) < 5])
+    asked, answered = (len(found & {*part}) / len(part) if part else None for part in parts)
+    is_asked, is_telling = (asked or 0) >= 0.5, len(found & {*parts[0]}) >= 8
+    kinds = {
+        "question and answer": is_asked and (answered or 0) >= 0.5,
+        "question": is_asked and (is_telling or not answer),
+        "excerpt": run >= 13,
+    }
+    leak = next((kind for kind, holds in kinds.items() if holds and len(words) >= 4), None)
+    return leak and (leak, asked, answered, run)
+
+
+def test_leaks_equal_checking_every_pair_and_shares_change_no_score(spark):
+    chance, words = random.Random(4), [f"w{n}" for n in range(12)]
+    sizes = [(q, a) for q in (0, 1, 2, 3, 4, 6, 10, 30) for a in (0, 1, 2, 3, 4, 7, 60)]
+    items = [[chance.choices(words, k=size) for size in both] for both in sizes]
+    texts = []
+    for question, answer in items * 4:
+        pieces = [question, answer, question + answer, (question + answer)[chance.randrange(9) :]]
+        gaps = [chance.choices(words, k=chance.choice([0, 3, 200])) for _ in range(2)]
+        planted = [*gaps[0], *chance.choice(pieces), *gaps[1], *chance.choice(pieces)]
+        texts.append(" ".join(word if chance.random() > 0.03 else "edit" for word in planted))
+    expected = [
+        (doc_id, item_id, *leak)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (leak := by_hand(*item, text))
+    ]
+    assert {row[2] for row in expected} == {"question and answer", "question", "excerpt"}
+
+    given = [(n, *map(" ".join, item)) for n, item in enumerate(items)]
+    docs, benchmark = documents(spark, enumerate(texts)), spark.createDataFrame(item_table(given))
+    found = find_leaks(docs, benchmark)
+    assert_same_rows(found.drop("score").collect(), expected)
+    assert rows(find_leaks(docs, benchmark, index_text_bytes=1500)) == rows(found)
+    too_short = [(n, sum(both)) for n, both in enumerate(sizes) if sum(both) < 4]
+    assert rows(unchecked_items(benchmark)) == too_short
+
+
+def test_a_short_item_and_a_question_with_a_long_answer_are_found():
+    question, short = prose(random.Random(5), 10), "Capital of Velmora? Ostrum"
+    items = [(1, question, prose(random.Random(6), 60)), (2, *short.split("?"))]
+    assert leaks(items, question, short, "Ostrum is the capital of Velmora") == [
+        [(1, "question")],
+        [(2, "question and answer")],
+        [],
+    ]
+
+
 def test_without_items_nothing_leaks():
     assert leaks([], QUESTION) == [[]]
 
