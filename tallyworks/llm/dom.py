@@ -38,7 +38,9 @@ class Element:
         self.content: list[Element | str] = []
         self.children: list[Element] = []
         self.characters = self.link_characters = self.tags = self.links = 0
-        self.holds_title = False
+        self.paragraphs = 0
+        self.holds_title = self.is_doubted = False
+        self.weight = self.emphasis = 1.0
         self.density = self.density_sum = 0.0
         self.densest = self
 

@@ -5,16 +5,16 @@ tags that are links. Its *density sum* adds up the densities of its children, an
 many paragraphs stand side by side. That subtree is the heart of the article. The least density on
 its path to the body is the threshold that further parts of the article have to reach.
 
-Density cannot tell a well-written comment or notice from an article. So elements that declare
-themselves as something else, by their tag, role, id or class, are emptied before it is measured,
-and a run of boxes with bylines is taken for comments.
+Density alone cannot tell a well-written comment or notice from an article, so markup weights it.
+An element is *doubted*, and counts for little, if its tag, role or name marks it as something else
+or if it is a run of boxes with bylines. One that is marked as an article, or has the title beside
+paragraphs, counts more. Only what can never be read as text is removed beforehand.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,11 +25,13 @@ from tallyworks.llm.dom import BLOCKS, HEADINGS, Element, parse
 from tallyworks.llm.workers import per_text
 from tallyworks.operators.frames import with_computed
 
-# Tags, ARIA roles, and words in ids and classes that mark what is not part of an article.
-_OTHER_TAGS = frozenset(
-    """aside audio button canvas datalist dialog footer iframe menu nav noscript object script
-    select style svg template textarea title video""".split()
+# Elements whose content is no text of the page.
+_UNREADABLE = frozenset(
+    """audio button canvas datalist iframe noscript object script select style svg template
+    textarea title video""".split()
 )
+# Tags, ARIA roles, and words in ids and classes that mark what is not part of an article.
+_OTHER_TAGS = frozenset("aside dialog footer menu nav".split())
 _OTHER_ROLES = frozenset(
     """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
     search toolbar""".split()
@@ -41,6 +43,14 @@ _OTHER_NAMES = frozenset(
     promo rail recommended related replies reply respond share sharing side sidebar signup social
     sponsor sponsored subscribe toolbar topbar widget widgets""".split()
 )
+# Words that only place or wrap a part of the page, as in 'site-footer' or 'comment-list'.
+_LAYOUT_NAMES = frozenset(
+    """area article articles bar block body bottom box buttons container form global inner item left
+    links list main outer page post posts primary right secondary section site top wrap
+    wrapper""".split()
+)
+# These also occur in longer names of an article's own parts.
+_AMBIGUOUS_NAMES = frozenset("foot notice rail side widget widgets".split())
 _HEADER_NAMES = frozenset(["head", "header"])
 _ARTICLE_NAMES = frozenset(["article", "entry", "post", "story"])
 # Classes such as 'has-sidebar' or 'tag-social' describe an article instead of naming a part.
@@ -52,6 +62,7 @@ _PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote"}
 _CONTAINERS = frozenset("article body center div form main section td".split())
 _MOSTLY_LINKS = 0.6
 _LONGEST_BYLINE = 60
+_DOUBTED_WEIGHT, _ARTICLE_EMPHASIS, _TITLED_EMPHASIS = 0.01, 2.0, 6.0
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -76,32 +87,33 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     body = parse(html)
-    _empty_declared_boilerplate(body)
     measure(body)
-    if not body.densest.density_sum:
+    heart = body.densest
+    is_aside = any(element.is_doubted and element.tag in _OTHER_TAGS for element in heart.path())
+    if is_aside or body.characters == body.link_characters:
         return ""
-    heart = _heart(body)
     threshold = min(element.density for element in heart.path())
-    main = _whole_of(heart)
-    _empty_strangers(main, threshold)
+    main = _whole_of(heart, threshold)
+    _doubt_strangers(main, threshold)
     parts = _article_parts(body, main, threshold)
     return "\n\n".join(block for part in parts for block in _blocks(part, threshold))
 
 
 def measure(body: Element) -> None:
-    """Give every element its density, its density sum, and the subtree with the greatest sum."""
+    """Give every element its weighted density and density sum, and its subtree of greatest sum."""
     elements = _count(body)
+    _weigh(body)
     page_link_share = max(body.link_characters, 1) / max(body.characters, 1)
     for element in reversed(elements):
         if not element.characters:
             continue
         counts = (element.characters, element.link_characters, element.tags, element.links)
-        element.density = composite_density(*counts, page_link_share)
+        element.density = element.weight * composite_density(*counts, page_link_share)
         # Text that stands directly in a container counts as one more paragraph of it.
         loose = element.characters - sum(child.characters for child in element.children)
         loose *= element.tag in _CONTAINERS
-        element.density_sum = composite_density(loose, 0, 0, 0, page_link_share)
-        element.density_sum += sum(child.density for child in element.children)
+        own = element.weight * composite_density(loose, 0, 0, 0, page_link_share)
+        element.density_sum = element.emphasis * sum((c.density for c in element.children), own)
         for child in element.children:
             if child.densest.density_sum > element.densest.density_sum and not _is_link(child):
                 element.densest = child.densest
@@ -120,11 +132,16 @@ def composite_density(
 
 
 def _count(body: Element) -> list[Element]:
-    """Count characters, tags and links below every element, and return the elements."""
-    elements = body.subtree()
+    """Count the readable characters, tags and links below every element; return the elements."""
+    elements = [body]
+    for element in elements:
+        if element.tag in _UNREADABLE or (element.attributes and _is_hidden(element.attributes)):
+            element.empty()
+        elements += element.children
+    title = min((element.tag for element in elements if element.tag in HEADINGS), default=None)
     for element in reversed(elements):
-        characters = link_characters = tags = links = 0
-        holds_title = element.tag in ("h1", "main")
+        characters = link_characters = tags = links = paragraphs = 0
+        holds_title = element.tag == title
         for item in element.content:
             if isinstance(item, str):
                 characters += len(item.strip())
@@ -133,10 +150,11 @@ def _count(body: Element) -> list[Element]:
                 link_characters += item.link_characters
                 tags += item.tags + 1
                 links += item.links + _is_link(item)
+                paragraphs += item.paragraphs + (item.tag == "p")
                 holds_title |= item.holds_title
         element.characters, element.tags, element.links = characters, tags, links
         element.link_characters = characters if _is_link(element) else link_characters
-        element.holds_title = holds_title
+        element.paragraphs, element.holds_title = paragraphs, holds_title
     return elements
 
 
@@ -144,60 +162,65 @@ def _is_link(element: Element) -> bool:
     return element.tag == "a" and "href" in element.attributes
 
 
-def _empty_declared_boilerplate(body: Element) -> None:
-    """Empty what is marked as no article, unless it wraps the title and most of the page."""
-    suspects, waiting = [], [(body, False)]
-    while waiting:
-        element, in_article = waiting.pop()
-        tag, attributes = element.tag, element.attributes
-        # A heading's id repeats its words, and classes inside code name its syntax.
-        names = _names(attributes) if attributes and tag not in HEADINGS else set()
-        in_article = in_article or tag in ("article", "main") or bool(names & _ARTICLE_NAMES)
-        if tag in _OTHER_TAGS or (tag == "header" and not in_article):
-            element.empty()
-        elif attributes and _is_hidden_or_other(attributes):
-            element.empty()
-        elif tag not in ("pre", "code"):
-            if tag == "form" or names & _OTHER_NAMES or (names & _HEADER_NAMES and not in_article):
-                suspects.append(element)
-            # A header that stands beside paragraphs is theirs, and not the site's.
-            in_article |= element is not body and any(c.tag == "p" for c in element.children)
-            waiting += [(child, in_article) for child in element.children]
-    if any(element.children for element in suspects):
-        _count(body)
-    page = body.characters - body.link_characters
-    for element in suspects:
-        if not (element.holds_title and 2 * (element.characters - element.link_characters) > page):
-            element.empty()
-
-
-def _is_hidden_or_other(attributes: dict) -> bool:
+def _is_hidden(attributes: dict) -> bool:
     return bool(
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or attributes.get("role") in _OTHER_ROLES
         or _HIDDEN.search(attributes.get("style") or "")
     )
 
 
-def _names(attributes: dict) -> set[str]:
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub(" ", names))}
+def _weigh(body: Element) -> None:
+    """Set what markup says of each element. Doubt and emphasis pass on to all that it holds."""
+    waiting = [(child, False) for child in body.children]
+    while waiting:
+        element, in_article = waiting.pop()
+        tag, parent = element.tag, element.parent
+        # A heading's id repeats its words.
+        names = _names(element.attributes) if element.attributes and tag not in HEADINGS else []
+        is_article = tag in ("article", "main") or any(name & _ARTICLE_NAMES for name in names)
+        in_article |= is_article
+        element.is_doubted = _seems_other(element, names, in_article) and not _wraps(element, body)
+        element.weight = _DOUBTED_WEIGHT if element.is_doubted else parent.weight
+        beside_paragraphs = any(child.tag == "p" for child in element.children)
+        is_titled = beside_paragraphs and any(child.tag == "h1" for child in element.children)
+        emphasis = _TITLED_EMPHASIS if is_titled else _ARTICLE_EMPHASIS * is_article
+        element.emphasis = max(emphasis, parent.emphasis)
+        if tag in _PARAGRAPHS or tag == "code":
+            # Classes inside a paragraph style its words, or name the syntax of code.
+            for inner in element.subtree():
+                inner.weight = element.weight
+        else:
+            # A header that stands beside paragraphs is theirs, and not the site's.
+            in_article |= beside_paragraphs
+            waiting += [(child, in_article) for child in element.children if child.characters]
+
+
+def _seems_other(element: Element, names: list[set[str]], in_article: bool) -> bool:
+    if element.tag in _OTHER_TAGS or element.attributes.get("role") in _OTHER_ROLES:
+        return True
+    if element.tag == "form" or (element.tag == "header" and not in_article):
+        return True
+    marks = _OTHER_NAMES if in_article else _OTHER_NAMES | _HEADER_NAMES
+    for name in names:
+        # A name such as 'social-history' says too little to doubt paragraphs for.
+        is_plain = name & marks and name - marks <= _LAYOUT_NAMES
+        if is_plain or (name & marks - _AMBIGUOUS_NAMES and not element.paragraphs):
+            return True
+    return _is_thread(element)
 
 
-def _heart(body: Element) -> Element:
-    """The subtree with the greatest density sum, unless that is talk about an article elsewhere."""
-    densest, titled = body.densest, body
-    while inner := next((child for child in titled.children if child.holds_title), None):
-        titled = inner
-    article = next((element for element in titled.path() if element.tag == "article"), None)
-    if article and article.characters > titled.characters:
-        return article.densest
-    if titled.tag == "h1" and any(child.tag == "p" for child in titled.parent.children):
-        outside = takewhile(lambda element: not element.holds_title, densest.path())
-        if any(map(_is_thread, outside)):
-            return titled.parent
-    return densest
+def _wraps(element: Element, body: Element) -> bool:
+    """Whether an element holds most of the page's text, and its title or all its paragraphs."""
+    own, page = (e.characters - e.link_characters for e in (element, body))
+    has_all = element.paragraphs == body.paragraphs > 0 and element.tag not in _OTHER_TAGS
+    return 2 * own > page and (has_all or (element.holds_title and not _is_thread(element)))
+
+
+def _names(attributes: dict) -> list[set[str]]:
+    """The words of the id and of each class."""
+    names = _DESCRIPTION.sub(" ", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
+    return [{word.lower() for word in _NAME_WORD.findall(name)} for name in names.split()]
 
 
 def _is_thread(element: Element) -> bool:
@@ -212,19 +235,24 @@ def _has_byline(box: Element) -> bool:
     return box.tag in ("div", "article") and is_short and first.tag not in _PARAGRAPHS
 
 
-def _whole_of(heart: Element) -> Element:
+def _whole_of(heart: Element, threshold: float) -> Element:
     """The article around the densest subtree, which may be one paragraph, list or section of it."""
-    if article := next((element for element in heart.path() if element.tag == "article"), None):
-        return article
     whole = next(element for element in heart.path() if element.tag in _CONTAINERS)
-    while whole.parent and _continues(whole, whole.parent):
-        whole = whole.parent
+    for part in whole.path():
+        if part.holds_title or not (part.parent and part.parent.parent):
+            break
+        if _continues(part, threshold):
+            whole = part.parent
+        elif part.characters < part.parent.characters:
+            break
     return whole
 
 
-def _continues(part: Element, parent: Element) -> bool:
-    """Whether an element without the title stands among the paragraphs of its parent."""
-    return _has_paragraphs(parent) and not part.holds_title and parent.parent is not None
+def _continues(part: Element, threshold: float) -> bool:
+    """Whether a part stands among paragraphs, or in an article beside its title or dense parts."""
+    others = [child for child in part.parent.children if child is not part and not child.is_doubted]
+    goes_on = any(child.holds_title or child.density >= threshold for child in others)
+    return _has_paragraphs(part.parent) or (goes_on and part.parent.emphasis > 1)
 
 
 def _has_paragraphs(element: Element) -> bool:
@@ -235,20 +263,16 @@ def _look(element: Element) -> tuple[str, str | None]:
     return element.tag, element.attributes.get("class")
 
 
-def _empty_strangers(main: Element, threshold: float) -> None:
-    """Empty threads of comments; and where ``main`` only wraps the article, thin boxes too."""
+def _doubt_strangers(main: Element, threshold: float) -> None:
+    """Where ``main`` only wraps the article, doubt the thin boxes beside it."""
     strongest = max(main.children, key=lambda child: child.densest.density_sum, default=main)
-    is_wrapper = not _has_paragraphs(main)
-    for child in main.children:
-        if _is_thread(child) and not (child.holds_title or (is_wrapper and child is strongest)):
-            child.empty()
-    if main.tag == "article" or not (is_wrapper and _has_paragraphs(strongest.densest)):
+    if main.emphasis > 1 or _has_paragraphs(main) or not _has_paragraphs(strongest.densest):
         return
     for child in main.children:
         is_thin = child.density < threshold or not _has_paragraphs(child.densest)
         is_alike = _look(child) == _look(strongest) and _has_paragraphs(child.densest)
         if child.tag in _CONTAINERS and is_thin and not (is_alike or child.holds_title):
-            child.empty()
+            child.is_doubted, child.density = True, child.density * _DOUBTED_WEIGHT
 
 
 def _article_parts(body: Element, main: Element, threshold: float) -> list[Element]:
@@ -267,16 +291,19 @@ def _article_parts(body: Element, main: Element, threshold: float) -> list[Eleme
             waiting += reversed(element.children)
         elif element.tag == "h1" and not main.holds_title and all(p.tag == "h1" for p in parts):
             parts = [element]
-        elif element.density >= threshold:
+        elif element.density >= threshold and not element.is_doubted:
             if repeatable and _look(element) == look:
                 parts.append(element)
-            else:
+            elif element.tag != "article":
                 waiting += reversed(element.children)
     return parts
 
 
 def _blocks(part: Element, threshold: float) -> list[str]:
-    """The texts of a subtree's blocks, without the lists of links that fall below the threshold."""
+    """The texts of a part's blocks.
+
+    Lists of links have to reach the threshold, and doubted elements the density of the whole part.
+    """
     blocks: list[list[str]] = [[]]
     waiting: list[Element | str | None] = [part]
     after_break = False
@@ -291,6 +318,8 @@ def _blocks(part: Element, threshold: float) -> list[str]:
             # One line break is white space, and two in a row end the block.
             waiting.append(None if after_break else " ")
             after_break = True
+        elif item.is_doubted and item.density * part.weight < part.density:
+            waiting.append(None if item.tag in BLOCKS else " ")
         elif item.tag not in BLOCKS:
             waiting += reversed(item.content)
         elif item.density < threshold and _is_list_of_links(item):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings as examples, strategies as st
 
@@ -47,6 +49,15 @@ PAGES = {
     "wrapped in a form": f"<form><div>{LINKS}</div><div>{ARTICLE}</div></form>",
     "unclosed tags": f"<div>{LINKS}</div><div><h1>Ice</h2><p><b>{FIRST}<br><p>Oh.<p>{SECOND}<a hre",
     "line breaks only": f"<div>{LINKS}</div><div>Ice<br><br>{FIRST}<br> <br>Oh.<hr>{SECOND}</div>",
+    "a section with a suspect id": f"""<nav>{LINKS}</nav><article><h1>Ice</h1><p>{FIRST}</p>
+        <section id="side-effects"><p>Oh.</p></section><p>{SECOND}</p></article>""",
+    "paragraphs in widgets": f"<nav>{LINKS}</nav><div><h1>Ice</h1>"
+    + "".join(f'<div class="builder-widget-container"><p>{p}</div>' for p in (FIRST, "Oh.", SECOND)),
+    "a wrapper named after the sidebar": f"""<div class="content-sidebar-wrap"><div>
+        {ARTICLE.replace("h1", "h2")}</div><div class="sidebar">{LINKS}</div></div>""",
+    "a form around a lesser title": f"<form>{LINKS}<div>{ARTICLE.replace('h1', 'h2')}</div></form>",
+    "comments inside it": f"""{LINKS * 9}<article>{ARTICLE}<span class="share">Tell a friend</span>
+        <div id="comment-list">{REMARK * 3}</div><aside>{REMARK}</aside></article>""",
     "nothing else": ARTICLE,
     "deep nesting": "<div>" * 5000 + ARTICLE,
 }
@@ -63,6 +74,70 @@ def test_a_short_article_stands_out_from_plain_boxes_beside_it():
     assert main_text(page) == f"Ice\n\n{FIRST}"
 
 
+def test_a_tagged_teaser_does_not_outweigh_the_story_beside_it():
+    teaser = "<article><h1>Also today</h1><p>Skates are at half price.</p></article>"
+    for menu in ("", LINKS):
+        page = f"{menu}{teaser}<div>{f'<p>{FIRST}</p>' * 20}</div>"
+        assert main_text(page) == "\n\n".join([FIRST] * 20)
+
+
+def test_density_tells_two_paragraphs_from_many_scraps():
+    scraps = "".join(f'<p><a href="/{n}">Issue {n}</a>, <i>new</i></p>' for n in range(12))
+    story = f"<p>{FIRST}</p><p>{SECOND}</p>"
+    assert main_text(f"<div>{scraps}</div><div>{story}</div>") == f"{FIRST}\n\n{SECOND}"
+
+
+def test_one_letter_is_an_article_and_a_footer_is_none():
+    assert main_text("<p>x</p>") == "x"
+    for footer in ("The Gazette", REMARK * 2):
+        assert main_text(f"<nav>{LINKS}</nav><footer>{footer}</footer>") == ""
+
+
+def test_sample_pages_need_no_semantic_tags(samples):
+    for html in pq.read_table(samples / "sf0.01" / "pages.parquet")["html"].to_pylist():
+        article = main_text(re.search("(?s)<article>.*</article>", html)[0])
+        plain = re.sub("<(/?)(?:article|nav|footer)>", r"<\1div>", html)
+        assert main_text(html) == main_text(plain) == article != ""
+
+
+def wrapped(tags: list[str], content: st.SearchStrategy) -> st.SearchStrategy:
+    parts = st.lists(content, min_size=1, max_size=4).map("".join)
+    return st.builds("<{0}>{1}</{0}>".format, st.sampled_from(tags), parts)
+
+
+LETTERS = st.integers(1, 200).map("x".__mul__)
+INLINE = LETTERS | LETTERS.map('<a href="/">{}</a>'.format) | LETTERS.map("<b>{}</b>".format)
+TREES = st.recursive(INLINE | wrapped(["p"], INLINE), lambda inner: wrapped(["section"], inner))
+
+
+@examples(deadline=None, max_examples=300)
+@given(st.lists(TREES, min_size=1, max_size=4).map("".join))
+def test_the_heart_is_what_a_plain_search_for_the_greatest_sum_finds(html):
+    def size(element) -> int:
+        return sum(len(item) if isinstance(item, str) else size(item) for item in element.content)
+
+    def linked(element) -> int:
+        return sum(size(each) for each in element.subtree() if each.tag == "a")
+
+    def density(text: int, in_links: int = 0, tags: int = 0, links: int = 0) -> float:
+        if text == in_links:
+            return 0
+        noise = text / (text - in_links) * in_links + (linked(body) or 1) / size(body) * text
+        purity = text / (in_links or 1) * (tags or 1) / (links or 1)
+        return text / (tags or 1) * math.log(purity) / math.log(math.log(noise + math.e))
+
+    def density_sum(element) -> float:
+        loose = size(element) - sum(map(size, element.children))
+        total = density(loose) if element.tag in ("body", "section") else 0
+        for child in element.children:
+            below = [each.tag for each in child.subtree()[1:]]
+            total += density(size(child), linked(child), len(below), below.count("a"))
+        return total
+
+    measure(body := parse(html))
+    assert density_sum(body.densest) == pytest.approx(max(map(density_sum, body.subtree())))
+
+
 def test_references_inline_markup_and_white_space():
     page = '<p> Fish &amp;\n chi<i>ps</i>&nbsp;&#8364;5 <a href="/">here</a><br>&amp;lt; </p>'
     assert main_text(page) == "Fish & chips €5 here &lt;"
