@@ -1,27 +1,29 @@
 """License scanning as an exact set-similarity join, in DataFrame functions only.
 
-A *block* of text matches a template if it contains at least a given share of the template's
-distinct words. Both sides list their words in one global order, rarest in the corpus first. Three
-filters then rule out pairs, and none of them can lose a match:
+The sets' tokens are *shingles*: pairs of adjacent words. A *block* of text matches a template if a
+stretch of it, at most twice as long as the template, contains at least a given share of the
+template's distinct shingles. Both sides list their shingles in one global order, rarest in the
+corpus first. Three filters then rule out pairs, and none of them can lose a match:
 
-- length: the block has too few words of any template;
-- prefix: it has none of the template's rarest words, which are more than it may lack;
-- position: too few words follow the first shared one, on either side.
+- length: the block has too few shingles of any template;
+- prefix: it has none of the template's rarest shingles, which are more than it may lack;
+- position: too few shingles follow the first shared one, on either side.
 
 The templates are broadcast, so neither texts nor words are shuffled.
 """
 
 from __future__ import annotations
 
-import json
 import math
 import re
 import string
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.values import constant, let
 from tallyworks.llm.documents import document_key
 from tallyworks.llm.license_templates import PHRASES, TEMPLATES
 from tallyworks.operators.frames import with_computed
@@ -54,21 +56,23 @@ def scan_licenses(
     - ``places``: the ``word``, from 0, and the ``label`` of every occurrence of a phrase;
     - ``matches``: the ``block``, from 0, ``label`` and ``containment`` of every template's match;
     - ``labels``: the sorted labels of both. A match gives none if another one in its block has
-      all its words and more, as the Lesser GPL's title has those of the GPL's; ties all count;
+      all its shingles and more, as a notice of version 3 has those of version 2; ties all count;
     - ``score``: 1 if there is a place, else the greatest containment, else 0.
 
     A null or empty text has no words and no findings, and long ones are scanned to their end.
     Repeated rows and null ids each get their result. Other columns are ignored; an empty table
     gives an empty result.
     """
-    wanted = [(label, set(_words(text))) for label, text in templates]
-    if not 0 < min_containment <= 1 or not all(_words(text) for _, text in (*templates, *phrases)):
-        raise ValueError("min_containment must lie in (0, 1], and every wording needs a word")
-    if sum(len(words) for _, words in wanted) > MAX_TEMPLATE_WORDS:
+    wanted = [(label, list(map(" ".join, pairwise(_words(text))))) for label, text in templates]
+    if not all(shingles for _, shingles in wanted) or not all(_words(text) for _, text in phrases):
+        raise ValueError("a template needs two words, and a phrase one")
+    if not 0 < min_containment <= 1:
+        raise ValueError("min_containment must lie in (0, 1]")
+    if sum(len(shingles) for _, shingles in wanted) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"templates of over {MAX_TEMPLATE_WORDS} words cannot be broadcast")
-    vocabulary = sorted({word for _, words in wanted for word in words})
+    vocabulary = sorted({shingle for _, shingles in wanted for shingle in shingles})
     scanned = materialize(_read_once(docs, vocabulary, phrases))
-    blocks = scanned.select("document", F.posexplode("blocks").alias("block", "words"))
+    blocks = scanned.select("document", F.posexplode("blocks").alias("block", "placed"))
     found = _containment_join(blocks, wanted, vocabulary, min_containment)
 
     match = F.struct("block", "label", "containment", "shared")
@@ -98,7 +102,7 @@ def _words(text: str) -> list[str]:
 
 
 def _read_once(docs: DataFrame, vocabulary: list[str], phrases: Wordings) -> DataFrame:
-    """All that the scan needs of a text: its length, places, and template words by block."""
+    """All that the scan needs of a text: its length, places, and template shingles by block."""
     text = F.ifnull(F.col("text").cast("string"), F.lit(""))
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     blocks = F.transform(
@@ -109,9 +113,7 @@ def _read_once(docs: DataFrame, vocabulary: list[str], phrases: Wordings) -> Dat
     rows = with_computed(with_computed(rows, "blocks", blocks), "words", F.flatten("blocks"))
     nowhere = F.array().cast("array<struct<word: bigint, label: string>>")
     places = [F.ifnull(_places(label, _words(wording)), nowhere) for label, wording in phrases]
-    known = F.transform(
-        "blocks", lambda words: F.array_distinct(F.filter(words, lambda w: w.isin(vocabulary)))
-    )
+    known = F.transform("blocks", lambda words: _known_shingles(words, vocabulary))
     return rows.select(
         "document",
         F.size("words").cast("bigint").alias("n_words"),
@@ -120,6 +122,18 @@ def _read_once(docs: DataFrame, vocabulary: list[str], phrases: Wordings) -> Dat
     )
 
 
+def _known_shingles(words: Column, vocabulary: list[str]) -> Column:
+    """Every ``shingle`` of the vocabulary in a block, and the word that it is ``at``."""
+    first_words = sorted({shingle.partition(" ")[0] for shingle in vocabulary})
+
+    def placed(word: Column, at: Column) -> Column:
+        shingle = F.concat(word, F.lit(" "), F.get(words, at + 1))
+        is_known = word.isin(first_words) & shingle.isin(vocabulary)
+        return F.when(is_known, F.struct(at.alias("at"), shingle.alias("shingle")))
+
+    return F.array_compact(F.transform(words, placed))
+
+
 def _places(label: str, phrase: list[str]) -> Column:
     """Where the phrase stands in ``words``; null if one of its words is lacking altogether."""
     wanted = F.lit(phrase)
@@ -134,34 +148,36 @@ def _places(label: str, phrase: list[str]) -> Column:
 
 
 def _containment_join(
-    blocks: DataFrame, templates: list[tuple[str, set]], vocabulary: list[str], threshold: float
+    blocks: DataFrame, templates: list[tuple[str, list]], vocabulary: list[str], threshold: float
 ) -> DataFrame:
-    """Every pair of a block and a template that match, with the ranks of the ``shared`` words."""
-    counted = blocks.select(F.explode("words").alias("word")).groupBy("word").count()
+    """Every pair of a block and a template that match, with the ranks of ``shared`` shingles."""
+    blocks = blocks.withColumn("shingles", F.array_distinct("placed.shingle"))
+    counted = blocks.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
     frequency = dict(counted.collect())
-    commonest_first = sorted(vocabulary, key=lambda word: -frequency.get(word, 0))
-    # Ranks are negated positions in that list: the rarest word sorts first, and looking a word up
+    commonest_first = sorted(vocabulary, key=lambda shingle: -frequency.get(shingle, 0))
+    # Ranks are negated positions in that list: the rarest shingle sorts first, and looking one up
     # takes few steps for most occurrences.
-    rank_of = {word: -position for position, word in enumerate(commonest_first, 1)}
-    order = _constant(commonest_first, "array<string>")
+    rank_of = {shingle: -position for position, shingle in enumerate(commonest_first, 1)}
+    order = constant(commonest_first, "array<string>")
 
     rows = [
         {
             "label": label,
-            "wanted": sorted(map(rank_of.get, words)),
-            "needed": math.ceil(threshold * len(words) - 1e-9),
+            "wanted": sorted(map(rank_of.get, set(shingles))),
+            "needed": math.ceil(threshold * len(set(shingles)) - 1e-9),
+            "reach": 2 * len(shingles),
         }
-        for label, words in templates
+        for label, shingles in templates
     ]
-    kind = "array<struct<label: string, wanted: array<bigint>, needed: int>>"
-    prefixes = blocks.sparkSession.range(0, 1, 1, 1).select(F.inline(_constant(rows, kind)))
+    kind = "array<struct<label: string, wanted: array<bigint>, needed: int, reach: int>>"
+    prefixes = blocks.sparkSession.range(0, 1, 1, 1).select(F.inline(constant(rows, kind)))
     prefixes = prefixes.selectExpr(
         "*", "posexplode(slice(wanted, 1, size(wanted) - needed + 1)) AS (wanted_at, rank)"
     )
 
     least = min((row["needed"] for row in rows), default=1)
-    ranks = F.sort_array(F.transform("words", lambda word: -F.array_position(order, word)))
-    probes = with_computed(blocks.where(F.size("words") >= least), "held", ranks).selectExpr(
+    ranks = F.sort_array(F.transform("shingles", lambda each: -F.array_position(order, each)))
+    probes = with_computed(blocks.where(F.size("shingles") >= least), "held", ranks).selectExpr(
         "*", f"posexplode(slice(held, 1, size(held) - {least} + 1)) AS (held_at, rank)"
     )
     candidates = probes.join(F.broadcast(prefixes), "rank").where(
@@ -169,11 +185,25 @@ def _containment_join(
     )
     verified = with_computed(candidates, "shared", F.array_intersect("held", "wanted"))
     # A pair meets once for each prefix word that it shares; only the first meeting counts.
-    return verified.where("size(shared) >= needed AND array_min(shared) = rank").selectExpr(
-        "document", "block", "label", "size(shared) / size(wanted) AS containment", "shared"
+    contained = verified.where("size(shared) >= needed AND array_min(shared) = rank")
+    close = with_computed(contained, "together", _most_within_reach(order))
+    return close.where("together >= needed").selectExpr(
+        "document", "block", "label", "together / size(wanted) AS containment", "shared"
     )
 
 
-def _constant(value: list, kind: str) -> Column:
-    """A nested literal, handed to the JVM in one piece."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
+def _most_within_reach(order: Column) -> Column:
+    """The most of a template's shingles that begin within any ``reach`` words of the block."""
+
+    def is_wanted(entry: Column) -> Column:
+        return F.array_contains("wanted", -F.array_position(order, entry["shingle"]))
+
+    def best(own: Column) -> Column:
+        def from_here(first: Column, number: Column) -> Column:
+            ahead = F.slice(own, number + 1, F.col("reach"))
+            near = F.filter(ahead, lambda entry: entry["at"] < first["at"] + F.col("reach"))
+            return F.size(F.array_distinct(near["shingle"]))
+
+        return F.array_max(F.transform(own, from_here))
+
+    return let(F.filter("placed", is_wanted), best)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -13,22 +14,30 @@ from tests.support.checks import assert_same_rows, lookup, rows
 
 @pytest.mark.parametrize("tenths", [5, 8, 10])
 def test_the_filters_lose_no_match(spark, tenths):
-    chance, words = random.Random(tenths), [f"w{n}" for n in range(24)]
-    templates = {f"t{n}": set(chance.sample(words, 2 + n)) for n in range(12)}
+    chance, words = random.Random(tenths), [f"w{n}" for n in range(6)]
+    templates = {f"t{n}": chance.choices(words, k=2 + n) for n in range(12)}
 
     def block() -> list[str]:
-        return chance.choices([*words, "other"], range(1, 26), k=chance.randint(1, 40))
+        held = [*chance.choice(list(templates.values())), *chance.choices(words, k=9)]
+        for _ in range(chance.randrange(4)):
+            at = chance.randrange(len(held))
+            held[at:at] = chance.choices([*words, "other"], k=chance.choice([1, 20]))
+        return held
+
+    def containment(template: list[str], held: list[str]) -> float:
+        wanted, pairs, reach = set(pairwise(template)), list(pairwise(held)), 2 * len(template) - 2
+        return max(len(wanted & {*pairs[at:][:reach]}) for at in range(len(pairs))) / len(wanted)
 
     texts = [[block() for _ in range(4)] for _ in range(40)]
     docs = documents(spark, enumerate(".\n".join(map(" ".join, blocks)) for blocks in texts))
     wordings = [(label, " ".join(wanted)) for label, wanted in templates.items()]
     found = scan_licenses(docs, wordings, (), tenths / 10).selectExpr("doc_id", "inline(matches)")
     expected = [
-        (doc_id, number, label, len(wanted & set(held)) / len(wanted))
+        (doc_id, number, label, share)
         for doc_id, blocks in enumerate(texts)
         for number, held in enumerate(blocks)
         for label, wanted in templates.items()
-        if 10 * len(wanted & set(held)) >= tenths * len(wanted)
+        if (share := containment(wanted, held)) >= tenths / 10
     ]
     assert expected
     assert_same_rows(found.collect(), expected)
@@ -40,11 +49,23 @@ def test_notices_get_their_labels(spark):
         "# obtaining a copy of this software and associated files\n"
         '# (the "Software"), to deal in the Software without restriction'
     )
+    edited = (
+        " * Tally is free software; you may redistribute it and/or modify it under the terms of\n"
+        " * the GNU General Public License as published by the Free Software Foundation; either\n"
+        " * version 2 of the License, or (at your option) any later version."
+    )
     labels = {
         wrapped: ["mit"],
         "This work is licensed under the GNU General Public License, version 3.": ["gpl-3"],
         "See the GNU Lesser General Public License, version 3.": ["lgpl-3"],
         "Licensed under CC BY-NC 4.0.\nAll rights reserved.": ["all-rights-reserved", "cc-by-nc"],
+        "All seats are reserved for members with voting rights.": [],
+        "All rights were sold long ago, with some rights reserved.": [],
+        "// SPDX-License-Identifier: GPL-2.0\nint x = 3;": ["gpl-2"],
+        "# SPDX-License-Identifier: MPL-2.0": ["mpl-2"],
+        "/* SPDX-License-Identifier: LGPL-2.1-or-later */": ["lgpl-2.1"],
+        "nd. Licensed under CC BY-NC 4.0.": ["cc-by-nc"],
+        edited: ["gpl-2"],
         "Released under the BSD license.": [],
         "That is all.\nRights were sold.\n\nSeats are reserved.": [],
     }
