@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given, extra ones too. Every stage accepts nulls in
-any column and repeated rows, as its operator describes, and turns no rows into no rows.
+any column and repeated rows, as its operator describes, and turns no rows into no rows. Very long
+texts are processed whole, and of documents that tie for being kept, the least id stays.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from tallyworks.llm.line_dedup import drop_common_lines
 from tallyworks.llm.packing import bucket_sequences, decompose
 from tallyworks.llm.simhash import drop_near_duplicates
 from tallyworks.llm.tokenizer import Tokenizer, tokenizer_file
+from tallyworks.operators.frames import with_computed
 from tallyworks.session import scratch_folder
 
 
@@ -30,12 +32,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that ten or more documents share, and renew ``n_chars`` where a text changed.
+    """Keep only the first of each line that ten or more documents share, and renew ``n_chars``.
 
-    Every document stays, with an empty text if it had no line of its own.
+    So of a much-copied document, one copy stays whole. A document goes if this leaves it blank.
     """
     lost = free_name(docs, "lost_lines")
-    cleaned = drop_common_lines(docs, dropped=lost)
+    cleaned = drop_common_lines(docs, keep_first=True, dropped=lost)
+    # Computed first, the text is not put together a second time for the filter.
+    cleaned = with_computed(cleaned, "text", F.col("text"))
+    cleaned = cleaned.where((F.col(lost) == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         length = F.when(F.col(lost) > 0, F.length("text")).otherwise(F.col("n_chars"))
         cleaned = cleaned.withColumn("n_chars", length)
