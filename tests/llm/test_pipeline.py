@@ -22,7 +22,8 @@ def test_planted_documents_go_at_their_stage_and_clean_ones_are_packed(spark, tm
     languages = ["ka", "el"] * 10
     clean = {n: prose(chance, 600 if n else 20_000, lang) for n, lang in enumerate(languages)}
     given = [(n, f"{clean[n]}\nShare this page", lang) for n, lang in enumerate(languages)]
-    clean[None] = prose(chance, 100)
+    clean |= {0: given[0][1], None: prose(chance, 100), 400: f"{prose(chance, 50)}\n\nThe end"}
+    given += [(copy, clean[400], "ka") for copy in range(400, 412)]
     given += [
         (None, clean[None], None),
         given[3],
@@ -46,7 +47,7 @@ def test_planted_documents_go_at_their_stage_and_clean_ones_are_packed(spark, tm
         assert kept.column_names == docs.columns
         lost.append(left - set(kept["doc_id"].to_pylist()))
         left -= lost[-1]
-    assert lost == [{100, 101, 102}, set(), {200, 201}, {300}]
+    assert lost == [{100, 101, 102}, set(range(401, 412)), {200, 201}, {300}]
     assert len(kept) == len(clean)
     assert {d["doc_id"]: (d["text"], d["n_chars"], d["kept"]) for d in kept.to_pylist()} == {
         n: (text, len(text), "mine") for n, text in clean.items()
