@@ -75,7 +75,8 @@ def mine_collocations(
         phrases.where(f"enclosing = 0 OR 100 * enclosing < {enclosed_percent} * a")
         .withColumn("lang", language_of(F.col("language")))
         .selectExpr("*", _WEAKEST_CUT)
-        .select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score", "weakest.cut")
+        .select("*", "weakest.*")
+        .select("lang", "phrase", "a", "l", "r", "n", "score", "cut")
     )
 
 

@@ -3,7 +3,9 @@
 An n-gram's *key* is its language followed by its words; the language alone counts all words. Keys
 are divided into *prefix ranges* of about equal size, which cut through a frequent language or
 word like through any other. Each shard of text sorts its n-grams and builds an automaton for every
-range. A range's automata are then unioned, summing their weights.
+range. A range's automata are then unioned, summing their weights. With very many ranges, a shard's
+automata would each hold next to nothing. It then builds them for wide spans of ranges instead, and
+tasks in between union these and divide them further.
 
 Words and pairs are counted first. A longer n-gram is at most as frequent as each pair in it, so a
 second pass builds only those whose pairs all pass a filter of the frequent ones. The filter and
@@ -42,6 +44,7 @@ _IN_WORD, _GAP, _BREAK = range(3)
 _KINDS = bytes(_BREAK if byte in _BREAKS else _GAP * (byte in _GAPS) for byte in range(256))
 _SAMPLES_PER_RANGE = 32
 _SAMPLE_CHARACTERS = 48
+_FAN_OUT = 512
 _UNION_AFTER_BYTES = 32 << 20
 
 
@@ -62,13 +65,16 @@ class PrefixRanges:
         self._firsts = np.unique(sort_keys(ranks))
         self.count = len(self._firsts) + 1
 
-    def divide(self, vocabulary: pa.Array, paths: Paths) -> list:
-        """Sorted paths as rows of ``TRANSDUCERS``: one automaton for each range that they touch."""
+    def divide(self, vocabulary: pa.Array, paths: Paths, span: int = 1, sender: int = 0) -> list:
+        """Sorted paths as rows of ``TRANSDUCERS``: one automaton for each range that they touch.
+
+        Or one for each ``span`` ranges; different senders then address different ones of these.
+        """
         words = vocabulary.cast(pa.binary()).to_numpy(False)
         # A word of the first keys has an even rank, and any other the odd one between two of them.
         ranks = sum(np.searchsorted(self._words, words, side) for side in ("left", "right")) + 1
         keys = sort_keys(np.append(0, ranks)[paths.labels])
-        owner = np.searchsorted(self._firsts, keys, "right")
+        owner = np.searchsorted(self._firsts, keys, "right") // span * span + sender % span
         automata = Automata.build(vocabulary, paths._replace(owner=owner))
         return [owner[begins_run(owner)], *automata.to_columns()]
 
@@ -91,7 +97,8 @@ def count_ngrams(
     """Count, per ``lang``, all n-grams of ``text`` that occur at least ``min_count`` times.
 
     A task holds the n-grams of ``shard_bytes`` of text, however long a text is, or the distinct
-    n-grams of one range, which stands for about ``range_bytes`` of text.
+    n-grams of one range, which stands for about ``range_bytes`` of text, or for more once there
+    are ``MAX_RANGES``.
     """
     spark = docs.sparkSession
     # In hexadecimal, any name of a language is a single word.
@@ -102,10 +109,19 @@ def count_ngrams(
 
     def automata_of(ngrams: Callable[[_Shard], Paths]) -> DataFrame:
         def build(batch):
+            sender = batch["sender"][0].as_py()
             for shard in _shards(batch, max_words, shard_bytes):
-                yield ranges().divide(shard.vocabulary, ngrams(shard))
+                yield ranges().divide(shard.vocabulary, ngrams(shard), widest, sender)
+
+        def relay(span, number, batches):
+            automata = _gathered(batches)
+            yield ranges().divide(automata.vocabulary, automata.union(), span, number)
 
-        return map_batches(texts, build, TRANSDUCERS)
+        widest, *narrower = _spans(found.count)
+        sent = map_batches(texts.withColumn("sender", F.spark_partition_id()), build, TRANSDUCERS)
+        for span in narrower:
+            sent = map_groups(sent, "range_no", found.count, partial(relay, span), TRANSDUCERS)
+        return sent
 
     def summed(automata: DataFrame) -> DataFrame:
         add_up = partial(_sum_range, min_count=min_count)
@@ -119,6 +135,14 @@ def count_ngrams(
     return NgramCounts(transducers, ranges, found.count)
 
 
+def _spans(ranges: int) -> list[int]:
+    """The ranges that one automaton covers at each step, so that no task builds very many."""
+    spans = [1]
+    while spans[0] * _FAN_OUT < ranges:
+        spans.insert(0, spans[0] * _FAN_OUT)
+    return spans
+
+
 def _choose_ranges(texts: DataFrame, max_words: int, range_bytes: int) -> PrefixRanges:
     """Quantiles of the keys at evenly spaced places; every core gets a range if there are keys."""
     gap = max(range_bytes // _SAMPLES_PER_RANGE, 1)
@@ -198,21 +222,25 @@ def _read_words(stretch: bytes, own_bytes: int, bounds: np.ndarray, languages: p
 
 
 def _sum_range(number: int, batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[list]:
-    """Union a range's automata as they arrive; rare n-grams go once all have been added."""
+    yield _united(number, _gathered(batches), min_count)
 
-    def united(held: list[pa.RecordBatch], least: int) -> list:
-        automata = Automata.from_rows(pa.concat_batches(held))
-        total = Automata.build(automata.vocabulary, automata.union(least=least))
-        return [[number] * len(total.starts), *total.to_columns()]
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Automata:
+    """A group's automata. They are unioned as they arrive, so a hot n-gram takes no more room."""
     held, room = [], _UNION_AFTER_BYTES
     for batch in batches:
         held.append(batch)
         room -= batch.nbytes
         if room < 0:
-            held = [pa.record_batch(united(held, 1), schema=batch.schema)]
+            so_far = _united(0, Automata.from_rows(pa.concat_batches(held)), least=1)
+            held = [pa.record_batch(so_far, schema=batch.schema)]
             room = max(_UNION_AFTER_BYTES, held[0].nbytes)
-    yield united(held, min_count)
+    return Automata.from_rows(pa.concat_batches(held))
+
+
+def _united(number: int, automata: Automata, least: int) -> list:
+    total = Automata.build(automata.vocabulary, automata.union(least=least))
+    return [[number] * len(total.starts), *total.to_columns()]
 
 
 def _pair_hashes(transducers: pa.RecordBatch) -> Iterator[list]:

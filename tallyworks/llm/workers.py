@@ -12,14 +12,11 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-import tallyworks
 from tallyworks.llm.arrays import begins_run
-
-# Task code travels with the task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(tallyworks)
+from tallyworks.operators.rowwise import map_columns
 
 SLICE_BYTES = 4 << 20
 
@@ -44,7 +41,7 @@ def map_batches(
     frame: DataFrame, function: Callable[[pa.RecordBatch], Iterable[list]], schema: str
 ) -> DataFrame:
     """Turn batches of rows into any number of rows, yielded as lists of columns."""
-    return _map_partitions(frame, lambda rows: chain.from_iterable(map(function, rows)), schema)
+    return map_columns(frame, lambda rows: chain.from_iterable(map(function, rows)), schema)
 
 
 def map_slices(
@@ -65,6 +62,7 @@ def map_groups(
     groups: int,
     function: Callable[[int, Iterator[pa.RecordBatch]], Iterable[list]],
     schema: str,
+    *order: str,
 ) -> DataFrame:
     """Stream each group, numbered from 0 in the column ``number``, through a task of its own."""
 
@@ -78,19 +76,8 @@ def map_groups(
         for key, group in groupby(stretches(batches), itemgetter(0)):
             yield from function(key, map(itemgetter(1), group))
 
-    grouped = frame.repartitionById(groups, number).sortWithinPartitions(number)
-    return _map_partitions(grouped, run, schema)
-
-
-def _map_partitions(frame: DataFrame, function: Callable, schema: str) -> DataFrame:
-    output = DataType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(output)
-
-    def run(batches):
-        for columns in function(batches):
-            yield pa.record_batch(columns, schema=arrow_schema)
-
-    return frame.mapInArrow(run, output)
+    grouped = frame.repartitionById(groups, number).sortWithinPartitions(number, *order)
+    return map_columns(grouped, run, schema)
 
 
 def per_text(function: Callable[[pa.Array], pa.Array | list], kind: str, text: str) -> Column:

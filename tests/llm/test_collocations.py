@@ -117,8 +117,10 @@ def test_collocations_equal_a_plain_count_however_the_work_is_divided(spark, lim
 
 def test_a_hot_first_word_is_spread_over_ranges_and_summed_in_steps(spark, monkeypatch):
     monkeypatch.setattr(ngram_counts, "_UNION_AFTER_BYTES", 1)
+    monkeypatch.setattr(ngram_counts, "_FAN_OUT", 3)
     docs = documents(spark, [(n, f"the w{n % 900}. " * 9, "en") for n in range(1800)], "lang")
     counts = ngram_counts.count_ngrams(docs, 2, 18, range_bytes=10_000, shard_bytes=5000)
+    assert ngram_counts._spans(counts.range_count) == [9, 3, 1]
     pairs = []
     for row in counts.transducers.toArrow().to_batches(max_chunksize=1):
         paths = Automata.from_rows(row).union()
