@@ -120,7 +120,8 @@ def pack_best_fit(pieces: DataFrame, rules: PackingRules = PackingRules()) -> Da
     pieces = pieces.drop("sequence_id", "offset")
     serial = F.monotonically_increasing_id().alias("serial")
     rows = materialize(pieces.select(F.struct("*").alias("row"), serial))
-    counts = dict(rows.groupBy(F.least("row.length", F.lit(rules.max_tokens + 1))).count().collect())
+    length = F.least(F.greatest("row.length", F.lit(0)), F.lit(rules.max_tokens + 1))
+    counts = dict(rows.groupBy(length).count().collect())
     slots = share(pieces.sparkSession, _slots(plan_sequences(counts, rules)))
 
     def place(numbers):

@@ -23,7 +23,7 @@ _REACHED = 1 - 1e-6
 
 
 class Collection(NamedTuple):
-    """What weights depend on: how many items there are, their mean length, and each term's items."""
+    """How many items there are, their mean length, and how many of them have each term."""
 
     size: int
     mean_length: float

@@ -60,12 +60,14 @@ def bucket_sequences(pieces: DataFrame) -> DataFrame:
     Ids run from 0 without gaps, bucket after bucket from the longest length down, so a range of
     ids within a bucket is a batch. Each task sorts its own pieces into the buckets and only their
     counts are exchanged; tokens are not shuffled. Within a bucket ids follow the input's
-    partitions, so input in ranges of a unique ``doc_id`` gets the same ids on any cluster.
+    partitions, so input in ranges of a unique ``doc_id`` gets the same ids on any cluster. Other
+    columns stay whatever their names, except earlier ones of the two that are added.
     """
+    ordered = pieces.sortWithinPartitions(F.desc("length"), "doc_id", "start", "doc_tokens")
     bucketed = materialize(
-        pieces.sortWithinPartitions(F.desc("length"), "doc_id", "start", "doc_tokens").withColumns(
-            {"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-        )
+        ordered.drop("sequence_id", "offset")
+        .select("length", F.struct("*").alias("piece"))
+        .withColumns({"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
     runs = materialize(
         bucketed.groupBy("length", "_task").agg(
@@ -80,7 +82,7 @@ def bucket_sequences(pieces: DataFrame) -> DataFrame:
         "length", "_task", (F.col("longer") + earlier - F.col("first_row")).alias("_shift")
     )
     return join_lookup(bucketed, materialize(shifts), ["length", "_task"]).select(
-        *pieces.drop("sequence_id", "offset").columns,
+        "piece.*",
         (F.col("_row") + F.col("_shift")).alias("sequence_id"),
         F.lit(0).cast("bigint").alias("offset"),
     )

@@ -30,7 +30,7 @@ _FAN_IN = 64
 
 @dataclass(frozen=True)
 class Whitening:
-    """A fitted transform. ``components`` are unit columns, in the falling order of ``variances``."""
+    """A fitted transform. ``components`` are unit columns, by falling ``variances``."""
 
     rows: int
     mean: np.ndarray

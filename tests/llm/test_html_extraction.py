@@ -52,7 +52,7 @@ PAGES = {
     "a section with a suspect id": f"""<nav>{LINKS}</nav><article><h1>Ice</h1><p>{FIRST}</p>
         <section id="side-effects"><p>Oh.</p></section><p>{SECOND}</p></article>""",
     "paragraphs in widgets": f"<nav>{LINKS}</nav><div><h1>Ice</h1>"
-    + "".join(f'<div class="builder-widget-container"><p>{p}</div>' for p in (FIRST, "Oh.", SECOND)),
+    + "".join(f'<div class="grid-widget-container"><p>{p}</div>' for p in (FIRST, "Oh.", SECOND)),
     "a wrapper named after the sidebar": f"""<div class="content-sidebar-wrap"><div>
         {ARTICLE.replace("h1", "h2")}</div><div class="sidebar">{LINKS}</div></div>""",
     "a form around a lesser title": f"<form>{LINKS}<div>{ARTICLE.replace('h1', 'h2')}</div></form>",

@@ -79,7 +79,7 @@ def texts(folder) -> dict[int, str]:
 
 
 def vectors(folder) -> dict[int, np.ndarray]:
-    given = {row["vec_id"]: np.array(row["embedding"], float) for row in table(folder, "embeddings")}
+    given = {r["vec_id"]: np.array(r["embedding"], float) for r in table(folder, "embeddings")}
     return {vec_id: vector for vec_id, vector in given.items() if np.isfinite(vector).all()}
 
 
