@@ -29,6 +29,7 @@ class CreditBook:
         """A book of condensed invoices for several actions; it settles the transfers only once."""
         book = cls(warehouse)
         book.counted, book._is_reused = counts, True
+        book.extractions = materialize(cubes.extractions(counts))
         return book
 
     @cached_property
