@@ -9,7 +9,8 @@ from tallyworks.domain import DEFAULT_UPLOAD_POLICY, ENVOY_TYPE, UPLOADED_ENVOY_
 from tallyworks.operators import ingest
 from tallyworks.operators.lookups import join_lookup
 
-FIELDS = ("team_member", "original_team_member", "country", "is_csv", "document_type", "is_reversal")
+_OWNERS = ("team_member", "original_team_member")
+FIELDS = (*_OWNERS, "country", "is_csv", "document_type", "is_reversal")
 
 
 def reclassify(
@@ -31,7 +32,7 @@ def reclassify(
         .drop("team_member", "country")
         .transform(join_lookup, ingest.logins(team_members), ingest.LOGIN, "left")
         .withColumns({"holder": F.col("team_member"), "team_member": F.col("before.team_member")})
-        .withColumns(_with_first_owner("team_member", "original_team_member", F.col("holder")))
+        .withColumns(_with_first_owner(*_OWNERS, F.col("holder")))
     )
     if "last_rule" in invoices.columns:
         # The next run of the reassignment rules starts from these owners.

@@ -143,7 +143,8 @@ def _givers(requests: DataFrame, busy_above: int) -> DataFrame:
     is_alike = " AND ".join(
         f"min(if(gives, request.{c}, NULL)) = max(if(gives, request.{c}, NULL))" for c in NAMED
     )
-    role = f"""CASE WHEN min(if(gives, NULL, request)) < max(if(gives, request, NULL)) THEN 'chained'
+    receives_meanwhile = "min(if(gives, NULL, request)) < max(if(gives, request, NULL))"
+    role = f"""CASE WHEN {receives_meanwhile} THEN 'chained'
         WHEN count_if(gives) = 1 THEN 'lone'
         WHEN count_if(gives) > {busy_above} AND {is_alike} THEN 'run' ELSE 'chained' END AS role"""
     figures = map(F.expr, ["count_if(gives) AS gifts", f"{first} AS first", role, *labels])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.domain import SYSTEMS
 from tallyworks.errors import UnreadableFileError
-from tallyworks.functions.text import decode_utf8, first_verdict, has_extension
+from tallyworks.functions.text import first_verdict, has_extension
 from tallyworks.operators import change_files, exports
 from tallyworks.operators.frames import number_rows, spread, union_all
 from tallyworks.operators.lookups import join_large, join_lookup
@@ -31,7 +31,13 @@ from tallyworks.operators.rowwise import flat_map
 from tallyworks.operators.snapshots import list_of_file
 from tallyworks.schemas import INPUT_TABLES
 from tallyworks.sources import large_csv
-from tallyworks.sources.snapshot_files import DECODED, TEXT_FORMATS, decode, with_parts_read
+from tallyworks.sources.snapshot_files import (
+    DECODED,
+    TEXT_FORMATS,
+    as_text,
+    decode,
+    with_parts_read,
+)
 from tallyworks.sources.workbooks import correction_sheets, filled_rows
 
 CORRECTIONS_WORKBOOK = "weekly_overrides.xlsx"
@@ -57,7 +63,7 @@ RECEIPTS = {
     "file_no": "bigint",
 }
 
-_RECORDS = f"file string, {DECODED}, sheet string, texts array<string>"
+_RECORDS = f"file string, {DECODED}, sheet string, texts array<string>, body_text string"
 _FILES_PER_EXPORT = 1 << 14
 _ROWS_PER_EXPORT = 1 << 24
 _ROWS_PER_SNAPSHOT = 1 << 30
@@ -82,31 +88,31 @@ def with_target(files: DataFrame) -> DataFrame:
 def read_records(files: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     """The checkpointed records of the files with a target, and of large lists given in ``parts``.
 
-    An unreadable file ends with a ``problem``.
+    Every file gives at least one row, if only one without a position, and an unreadable file ends
+    with a ``problem``.
     """
-    files, text = files.withColumnRenamed("digest", "file"), decode_utf8("file_bytes")
-    changes = files.where("table_name = 'change_files'").select(
-        "file",
-        F.lit(1).cast("bigint").alias("position"),
-        text.alias("body_text"),
-        F.when(text.isNull(), "invalid_utf8").alias("problem"),
+    taken = files.where("table_name IS NOT NULL").selectExpr(
+        "digest AS file", "table_name", "list_name", "file_name", "file_bytes"
     )
-    others = files.where("table_name != 'change_files'").select(
-        "file", "table_name", "list_name", "file_name", "file_bytes"
-    )
-    decoded = flat_map(spread(others, "file"), partial(_records_of, large_csv.PART_BYTES), _RECORDS)
-    return with_parts_read(union_all([changes, decoded]), parts).withColumnRenamed("file", "digest")
+    decoded = flat_map(spread(taken, "file"), partial(_records_of, large_csv.PART_BYTES), _RECORDS)
+    return with_parts_read(decoded, parts).withColumnRenamed("file", "digest")
 
 
 def _records_of(part_bytes: int, file: Any) -> Iterator[tuple]:
-    if file.table_name != "sheet_rows":
-        yield from ((*row, None, None) for row in decode(part_bytes, file))
-        return
+    def row(position=None, problem=None, sheet=None, texts=None, body_text=None) -> tuple:
+        return file.file, position, None, problem, None, sheet, texts, body_text
+
     try:
-        for sheet, row_no, texts in filled_rows(file.file_bytes, correction_sheets):
-            yield file.file, row_no, None, None, None, sheet, texts
+        if file.table_name == "change_files":
+            yield row(1, body_text=as_text(file.file_bytes))
+        elif file.table_name == "sheet_rows":
+            for sheet, row_no, texts in filled_rows(file.file_bytes, correction_sheets):
+                yield row(row_no, sheet=sheet, texts=texts)
+            yield row()
+        else:
+            yield from ((*headed, None, None, None) for headed in decode(part_bytes, file))
     except UnreadableFileError as problem:
-        yield file.file, None, None, str(problem), None, None, None
+        yield row(problem=str(problem))
 
 
 def judge(receipts: DataFrame, files: DataFrame, records: DataFrame) -> DataFrame:
@@ -119,7 +125,10 @@ def judge(receipts: DataFrame, files: DataFrame, records: DataFrame) -> DataFram
         F.max("problem").alias("problem"),
         F.when(F.count("problem") == 0, F.count("position")).alias("row_count"),
     )
-    new = files.join(outcomes, "digest", "left").fillna({"row_count": 0})
+    # A file can be removed or overwritten between its listing and its reading.
+    vanished = F.when(F.isnotnull("table_name") & F.isnull("row_count"), "vanished")
+    new = files.join(outcomes, "digest", "left")
+    new = new.withColumn("problem", F.coalesce("problem", vanished)).fillna({"row_count": 0})
     everything = union_all([receipts, new]).select(*RECEIPTS).withColumn("was", F.col("status"))
     placed = [table for table, columns in IDENTITY.items() if "folder" in columns]
     place = F.when(F.col("table_name").isin(placed), F.col("place"))

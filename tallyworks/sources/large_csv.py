@@ -1,4 +1,4 @@
-"""Reading one large CSV file in many tasks, with the records and positions that one task would find.
+"""Reading one large CSV file in many tasks, with the same records and positions as in one.
 
 The file comes in *parts* that end at line feeds. A line feed may lie inside a quoted field, and a
 part alone cannot tell whether it begins in one. So every part is skimmed under both assumptions.
@@ -70,7 +70,7 @@ def parts_of_lines(lines: DataFrame, part_bytes: int) -> DataFrame:
 
 
 def records(parts: DataFrame) -> DataFrame:
-    """Each ``file``'s records with ``position`` and ``cells``, from its ``start`` and ``part`` rows.
+    """Each ``file``'s records, with ``position`` and ``cells``, from ``start`` and ``part``.
 
     A file without records gives one row without them, with a ``problem`` unless it is UTF-8.
     """

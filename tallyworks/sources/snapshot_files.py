@@ -86,11 +86,16 @@ def headed_records(file_name: str, content: bytes, list_name: str) -> Iterable[R
     extension = file_name.rpartition(".")[2].lower()
     if extension == "xlsx":
         return headed_rows(content)
+    text = as_text(content)
+    return _csv_records(text) if extension == "csv" else _json_records(text, list_name)
+
+
+def as_text(content: bytes) -> str:
+    """A file's text. Anything but strict UTF-8 is unreadable."""
     try:
-        text = content.decode()
+        return content.decode()
     except UnicodeDecodeError as error:
         raise UnreadableFileError("invalid_utf8") from error
-    return _csv_records(text) if extension == "csv" else _json_records(text, list_name)
 
 
 def _csv_records(text: str) -> Iterator[Record]:

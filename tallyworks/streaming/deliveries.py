@@ -27,8 +27,8 @@ def stream_deliveries(
 
     Each micro-batch is one run of ``import_deliveries``, and the two can take turns on a store.
     The stream carries only the listing, so a file that has a receipt is not read again, not even
-    when a batch is replayed. Spark announces a path once: a workbook that is overwritten in place
-    is picked up when the stream next starts, and one in a new upload folder at once.
+    when a batch is replayed. Spark announces a path only once, so a workbook that is overwritten
+    in place starts no batch: it is picked up with the next one, or when the stream next starts.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
 
@@ -36,21 +36,21 @@ def stream_deliveries(
         delivery.commit()
         landed.import_due(warehouse, landed.current_exports(warehouse), policy=policy)
 
-    def delivery_of(announced: DataFrame) -> Delivery:
-        return Delivery(warehouse, drop_dir, ["erp_rows"], announced)
+    def overwritten() -> DataFrame:
+        listed = handed_in.from_folder(spark, drop_dir).select(handed_in.LISTING)
+        return listed.join(warehouse.read(RECEIPTS), "file_id", "left_semi")
+
+    def on_batch(announced: DataFrame, _: int) -> None:
+        if drop_dir and warehouse.holds(RECEIPTS):
+            announced = overwritten().unionByName(announced).distinct()
+        take_in(Delivery(warehouse, drop_dir, ["erp_rows"], announced))
 
     if drop_dir and warehouse.holds(RECEIPTS):
-        listed = handed_in.from_folder(spark, drop_dir)
-        overwritten = delivery_of(listed.join(warehouse.read(RECEIPTS), "file_id", "left_semi"))
-        if not overwritten.is_empty():
-            take_in(overwritten)
-    runner.follow(
-        _arrivals(spark, data_dir, drop_dir, files_per_batch),
-        warehouse,
-        "stream_deliveries",
-        lambda batch, _: take_in(delivery_of(batch)),
-        poll_seconds,
-    )
+        unannounced = Delivery(warehouse, drop_dir, ["erp_rows"], overwritten())
+        if not unannounced.is_empty():
+            take_in(unannounced)
+    arrivals = _arrivals(spark, data_dir, drop_dir, files_per_batch)
+    runner.follow(arrivals, warehouse, "stream_deliveries", on_batch, poll_seconds)
     invoices = warehouse.read_own("invoices", INPUT_TABLES["invoices"])
     return ingest.as_loaded_rows(invoices).drop("row_id")
 
@@ -62,5 +62,8 @@ def _arrivals(
         reader = runner.file_reader(spark, handed_in.BINARY_FILE, files_per_batch)
         files = reader.format("binaryFile").load(drop_dir, recursiveFileLookup=True)
         return handed_in.described(files, drop_dir)
-    tables = {t: runner.read_arrivals(spark, data_dir, t, files_per_batch) for t in handed_in.TABLES}
+    tables = {
+        name: runner.read_arrivals(spark, data_dir, name, files_per_batch)
+        for name in handed_in.TABLES
+    }
     return handed_in.from_tables(tables).select(handed_in.LISTING)

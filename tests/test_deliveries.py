@@ -12,6 +12,7 @@ import pytest
 from tallyworks import plans, streaming
 from tallyworks.errors import NoInputError
 from tallyworks.operators import ingest
+from tallyworks.plans.imports.deliveries import Delivery
 from tallyworks.sources import handed_in
 from tallyworks.sources.warehouse import Warehouse
 from tests.support.checks import failing, lookup, rows, settings
@@ -80,7 +81,7 @@ def test_only_a_rebuild_drops_history_that_has_no_workbook(spark, tables):
 
 
 def test_a_refresh_retracts_an_export_that_a_workbook_without_rows_supersedes(spark, tables, out):
-    first = [file(1, "a/incoming", OF_JUNE, export("j")), file(2, "a/incoming", OF_JULY, export("x"))]
+    first = [file(n, "a/incoming", name, export("x")) for n, name in enumerate((OF_JUNE, OF_JULY))]
     emptied = file(3, "b/incoming", OF_JULY, export(), hours_later=1)
     plans.refresh_from_files(spark, tables(raw_files=first), out)
     before = Warehouse(spark, out)
@@ -159,3 +160,12 @@ def test_the_delivery_tables_can_be_followed_too(spark, tables):
     found = rows(streaming.stream_deliveries(spark, data), "document_number", "team_member")
     assert found == [("raw", "Ada"), ("upload", "Bo")]
     assert streaming.stream_deliveries(spark, tables()).isEmpty()
+
+
+def test_a_file_that_is_gone_when_it_is_read_supersedes_nothing(spark, tables, out):
+    data = tables(raw_files=[file(1, "a/incoming", OF_JULY, export("x"))])
+    plans.land_files(spark, data, out)
+    listed = Warehouse(spark, tables(raw_files=[file(2, "b/incoming", OF_JULY, b"", 1)]))
+    announced = handed_in.from_tables({"raw_files": listed.read("raw_files")})
+    receipts = Delivery(Warehouse(spark, out), announced=announced).receipts
+    assert rows(receipts, "status", "problem") == [("current", None), ("unreadable", "vanished")]
