@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from tallyworks.llm.arrays import offsets_of, places
+
 _MATRIX_CELLS = 1 << 21
 _SPLIT_PASSES = 4
 _REFINING_PASSES = 4
@@ -23,8 +25,19 @@ def squared_distances(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[sl
         yield slice(start, start + step), np.maximum(squares, 0, out=squares)
 
 
-def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` distinct centroids that each stand for about equally many sample vectors.
+def paired_distances(
+    rows: np.ndarray, row: np.ndarray, others: np.ndarray, other: np.ndarray
+) -> np.ndarray:
+    """The distance between each named pair of vectors, from their differences."""
+    distances, step = np.empty(len(row)), max(_MATRIX_CELLS // rows.shape[1], 1)
+    for start in range(0, len(row), step):
+        at = slice(start, start + step)
+        distances[at] = np.linalg.norm(rows[row[at]] - others[other[at]], axis=1)
+    return distances
+
+
+def balanced_clusters(sample: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``count`` distinct centroids of about equally many vectors, and each vector's cluster.
 
     The sample is halved again and again by two-means, each time into parts of the due sizes.
     A few passes of k-means then let vectors cross those cuts. Centroids keep the order of the
@@ -33,12 +46,12 @@ def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     parts = _halve(sample, min(count, len(sample)), np.random.default_rng(0))
     centroids = np.array([part.mean(axis=0) for part in parts])
     for _ in range(_REFINING_PASSES):
-        blocks = squared_distances(sample.astype(np.float32), centroids.astype(np.float32))
+        blocks = squared_distances(sample, centroids)
         nearest = np.concatenate([squares.argmin(axis=1) for _, squares in blocks])
         _, cluster, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
-        centroids = np.stack([np.bincount(cluster, column) for column in sample.T], axis=1)
-        centroids /= sizes[:, None]
-    return centroids
+        sums = np.add.reduceat(sample[np.argsort(cluster, kind="stable")], offsets_of(sizes)[:-1])
+        centroids = sums / sizes[:, None]
+    return centroids, cluster
 
 
 def _halve(vectors: np.ndarray, count: int, random: np.random.Generator) -> Iterator[np.ndarray]:
@@ -66,42 +79,43 @@ class CentroidGraph:
         targets = np.column_stack([nearest, (np.arange(count) + 1) % count])
         sources = np.repeat(np.arange(count), targets.shape[1])
         edges = np.union1d(sources * count + targets.ravel(), targets.ravel() * count + sources)
-        self._links = np.split(edges % count, np.searchsorted(edges, np.arange(1, count) * count))
+        self._links = edges % count
+        self._first_link = np.searchsorted(edges, np.arange(count + 1) * count)
         self._entries = np.arange(0, count, int(np.sqrt(count)))
 
-    def search(self, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` nearest centroids that a beam search finds, and their distances."""
-        beam = max(count, _NARROWEST_BEAM)
-        seen = np.zeros(len(self.centroids), bool)
-        best, distances, fresh = self._entries[:0], np.empty(0), self._entries
+    def search(self, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, the ``count`` nearest centroids that a beam search finds, and how far.
+
+        All searches advance in step: each follows the links of what has just entered its beam.
+        """
+        seen = np.zeros((len(queries), len(self.centroids)), bool)
+        seen[:, self._entries] = True
+        asking, fresh = np.nonzero(seen)
+        beams = asking[:0], fresh[:0], np.empty(0)
         while len(fresh):
-            seen[fresh] = True
-            known = len(best)
-            distances = np.append(distances, np.linalg.norm(self.centroids[fresh] - query, axis=1))
-            order = np.argsort(distances, kind="stable")[:beam]
-            best, distances = np.append(best, fresh)[order], distances[order]
-            reached = np.concatenate([fresh, *(self._links[c] for c in best[order >= known])])
-            fresh = np.unique(reached[~seen[reached]])
-        return best[:count], distances[:count]
-
-    def assign(self, vectors: np.ndarray, replicas: int, slack: float) -> list[list[int]]:
-        """For each vector its nearest centroid, then up to ``replicas - 1`` others.
-
-        Another centroid gets a copy if it is at most ``1 + slack`` times as far. Those come first
-        that are nearer to the vector than to its first centroid: they lie in another direction,
-        where a copy helps most.
+            found = asking, fresh, paired_distances(queries, asking, self.centroids, fresh)
+            query, node, away = map(np.append, beams, found)
+            order = np.lexsort((away, query))
+            order = order[places(np.bincount(query))[1] < max(count, _NARROWEST_BEAM)]
+            entered, beams = order[order >= len(beams[0])], (query[order], node[order], away[order])
+            source, step = places(np.diff(self._first_link)[node[entered]])
+            linked = self._links[self._first_link[node[entered]][source] + step]
+            reached = query[entered][source] * len(self.centroids) + linked
+            asking, fresh = np.divmod(np.unique(reached[~seen.flat[reached]]), len(self.centroids))
+            seen[asking, fresh] = True
+        return tuple(column.reshape(len(queries), -1)[:, :count] for column in beams[1:])
+
+    def assign(self, vectors: np.ndarray, replicas: int, border: float) -> tuple[np.ndarray, ...]:
+        """Pairs of a vector and a centroid: its nearest, then up to ``replicas - 1`` others.
+
+        Another centroid gets a copy if the plane halfway between the two is at most ``border``
+        times their distance from the vector.
         """
-        lists = []
-        for ids, squares in self._nearest(vectors, 2 * replicas):
-            first = self.centroids[ids[:, 0]]
-            apart = np.column_stack([((self.centroids[c] - first) ** 2).sum(axis=1) for c in ids.T])
-            near = squares <= (1 + slack) ** 2 * squares[:, :1]
-            shadowed = apart < squares
-            near[:, 0], shadowed[:, 0] = True, False
-            order = np.argsort(2 * ~near + shadowed, axis=1, kind="stable")[:, :replicas]
-            chosen, wanted = (np.take_along_axis(values, order, 1) for values in (ids, near))
-            lists += [row[:n] for row, n in zip(chosen.tolist(), wanted.sum(axis=1), strict=True)]
-        return lists
+        ids, squares = map(np.concatenate, zip(*self._nearest(vectors, replicas), strict=True))
+        gaps = [paired_distances(self.centroids, ids[:, 0], self.centroids, each) for each in ids.T]
+        is_wanted = squares - squares[:, :1] <= 2 * border * np.square(gaps).T
+        is_wanted[:, 0] = True
+        return np.nonzero(is_wanted)[0], ids[is_wanted]
 
     def _nearest(self, vectors: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Block by block, the exactly nearest centroids in order, and their squared distances."""

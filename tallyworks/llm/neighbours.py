@@ -1,11 +1,12 @@
 """Approximate nearest neighbours from balanced posting lists (after Chen et al., NeurIPS 2021).
 
-Every vector is posted to the list of its nearest centroid, and a vector near a boundary also to the
-lists beyond it. A query finds its nearest centroids through an in-memory graph, and reads those
-lists whose centroids are not much farther away than the nearest one. Distances to the vectors on
-these lists are exact.
+The index has two levels. Every vector is posted to the *cell* of its nearest centroid, and one near
+a boundary also to the cells beyond it. Executors then divide each cell into *lists* of a fixed
+size, so their number follows the table. A query finds its nearest cells through an in-memory graph.
+Of these, and of their lists, it reads those whose centroids are not much farther away than the
+nearest cell's. Distances to the vectors on these lists are exact.
 
-The lists are laid end to end and cut into *shards* of equal size, so a list that holds a hot
+The cells are laid end to end and cut into *shards* of equal size, so a cell that holds a hot
 cluster simply spans several. A task holds one shard and streams the queries past it.
 """
 
@@ -23,45 +24,51 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import begins_run, offsets_of, places
-from tallyworks.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
-from tallyworks.llm.workers import share
+from tallyworks.llm.centroids import CentroidGraph, balanced_clusters
+from tallyworks.llm.posting_lists import Shard, divide, matrix
+from tallyworks.llm.workers import map_batches, map_groups, share
+from tallyworks.operators.frames import union_all
 from tallyworks.session import materialize
 
 NEIGHBOURS = 10
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
-_PLACED = "vec_id bigint, vector {vector}, lists array<int>"
+# A posting or query has one id and vector, and a list all of its own, end to end.
+_DEALT = "shard int, cells array<int>, {} array<double>, ids array<bigint>, vector {}"
 _QUERIES_AT_ONCE = 256
-_EXACT_PAIRS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The shape of the index. Only the centroids and the tuning rest on samples.
-
-    There is a list for every ``list_size`` vectors, up to ``max_lists``; beyond that, lists grow.
-    Centroids are fitted on at most ``sample_values`` numbers, counted as vectors times dimensions.
-    A vector is posted to at most ``replicas`` lists, whose centroids are at most
-    ``1 + replica_slack`` times as far as its nearest. Unless a search is told how far to reach,
-    that is tuned to ``target_recall`` against the exact neighbours of ``tuning_queries`` queries.
+    """The shape of the index. Only the cells' centroids and the tuning rest on samples.
+
+    There is a list for every ``list_size`` vectors and a cell for every ``cell_size``; beyond
+    ``max_cells``, cells get more lists. The cells' centroids are fitted on at most
+    ``sample_values`` numbers, counted as vectors times dimensions. A vector is posted to at most
+    ``replicas`` cells: its own, and those whose border is nearer than ``border`` times the distance
+    between the two centroids. Unless a search is told how far to reach, that is tuned to
+    ``target_recall`` against the exact neighbours of ``tuning_queries`` queries.
     """
 
-    list_size: int = 64
-    max_lists: int = 8192
+    list_size: int = 16
+    cell_size: int = 256
+    max_cells: int = 8192
     sample_values: int = 1 << 22
     replicas: int = 4
-    replica_slack: float = 0.1
-    shard_values: int = 1 << 21
+    border: float = 0.02
+    shard_values: int = 1 << 20
     tuning_queries: int = 128
     target_recall: float = 0.97
 
 
 @dataclass(frozen=True)
 class Reach:
-    """Of its ``probes`` nearest lists, a query reads those at most ``ratio`` times as far."""
+    """A query looks into its ``probes`` nearest cells, if they are at most ``ratio`` times as far
+    as the nearest. It reads their lists that are at most ``list_ratio`` times as far as that."""
 
     probes: int
     ratio: float
+    list_ratio: float = math.inf
 
 
 def nearest_neighbours(
@@ -76,84 +83,107 @@ def nearest_neighbours(
     precision; ranks count from 1, and ties go to the smaller id. A query never finds its own id,
     and finds all candidates if there are fewer than ``k``.
 
-    Rows take no part if their id is null, or if their vector is null, empty, zero, holds a null or
-    non-finite number, or has another length than most. A repeated id counts once, at its least
-    distance. Other columns are ignored; an empty table gives an empty result.
+    A query's candidates are the vectors of its own length; each length has its own index. Rows take
+    no part if their id is null, or if their vector is null, empty, zero or holds a null or
+    non-finite number. A repeated id counts once, at its least distance. Other columns are ignored;
+    an empty table gives an empty result.
     """
-    index = build_index(vectors, settings)
-    if index is None:
-        return _ranked(vectors.sparkSession.createDataFrame([], _FOUND), k)
-    return index.search(queries, k)
+    found = []
+    for (length,) in _usable(queries).select(F.size("vector")).distinct().collect():
+        if index := build_index(vectors.where(F.size("embedding") == length), settings):
+            found.append(index.search(queries, k))
+    return union_all(found or [_ranked(vectors.sparkSession.createDataFrame([], _FOUND), k)])
 
 
 def build_index(
     vectors: DataFrame, settings: IndexSettings = IndexSettings()
 ) -> VectorIndex | None:
-    """Post every usable vector to its lists. None if there is no such vector."""
-    lengths = _usable(vectors).groupBy(F.size("vector").alias("dimensions")).count()
-    commonest = lengths.orderBy(F.desc("count"), "dimensions").first()
-    if commonest is None:
+    """Post every usable vector to its lists. None if there is none; mixed lengths are an error."""
+    rows = _usable(vectors)
+    lengths = rows.groupBy(F.size("vector")).count().take(2)
+    if len(lengths) > 1:
+        raise ValueError("an index holds vectors of one length")
+    if not lengths:
         return None
-    dimensions, count = commonest
-    rows = _usable(vectors, dimensions)
+    (dimensions, count), kind = lengths[0], dict(rows.dtypes)["vector"]
     sample = _sample(rows, count, max(settings.sample_values // dimensions, 1))
-    lists = min(math.ceil(count / settings.list_size), settings.max_lists)
-    graph = CentroidGraph(balanced_centroids(_matrix(sample), lists))
-    shared = share(vectors.sparkSession, graph)
+    cells = min(math.ceil(count / settings.cell_size), settings.max_cells)
+    graph = CentroidGraph(balanced_clusters(matrix(sample["vector"], dimensions), cells)[0])
+    shared_graph = share(vectors.sparkSession, graph)
 
-    def post(batches):
-        for batch in batches:
-            lists = shared().assign(_matrix(batch), settings.replicas, settings.replica_slack)
-            yield batch.append_column("lists", pa.array(lists, pa.list_(pa.int32())))
+    def post(batch):
+        held = matrix(batch["vector"], dimensions)
+        row, cell = shared_graph().assign(held, settings.replicas, settings.border)
+        yield [*batch.columns, pa.ListArray.from_arrays(offsets_of(np.bincount(row)), cell)]
 
     # Lots are drawn by row and not by id, so that even copies of one row fill shards evenly.
-    lot = F.xxhash64(F.monotonically_increasing_id())
-    posted = materialize(rows.mapInArrow(post, _placed(rows)).withColumn("lot", lot))
-    sizes, own_sizes = _list_sizes(posted, len(graph.centroids))
+    posted = map_batches(rows, post, f"ids array<bigint>, vector {kind}, cells array<int>")
+    posted = materialize(posted.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
+    sizes, own_sizes = _cell_sizes(posted, len(graph.centroids))
     shard_size = max(settings.shard_values // dimensions, 1)
-    return VectorIndex(posted, Directory(graph, offsets_of(sizes), own_sizes, shard_size), settings)
+    directory = Directory(graph, offsets_of(sizes), own_sizes, shard_size)
+    shared = share(vectors.sparkSession, directory)
+    postings, listed = (_DEALT.format(column, kind) for column in ("limits", "centroid"))
+    dealt = map_batches(posted, lambda batch: [shared().deal_postings(batch)], postings)
+    into_lists = partial(_into_lists, list_size=settings.list_size)
+    lists = map_groups(dealt, "shard", directory.shards, into_lists, listed)
+    return VectorIndex(materialize(lists), directory, settings)
 
 
 @dataclass(frozen=True)
 class Directory:
-    """What every task knows of the lists: centroids, offsets, and how many ids each owns."""
+    """What every task knows of the cells: centroids, offsets, and how many ids each owns."""
 
     graph: CentroidGraph
     offsets: np.ndarray
     own_sizes: np.ndarray
     shard_size: int
 
-    def select(self, query: np.ndarray, reach: Reach, k: int) -> np.ndarray:
-        """The lists within reach of a query, and further ones if it takes them to fill ``k``."""
-        lists, distances = self.graph.search(query, reach.probes)
-        within = np.count_nonzero(distances <= reach.ratio * distances[0])
-        if self.own_sizes[lists].sum() <= k:
-            lists, _ = self.graph.search(query, len(self.own_sizes))
-        enough = np.searchsorted(np.cumsum(self.own_sizes[lists]), k, "right") + 1
-        return lists[: max(within, enough)]
-
-    def deal_postings(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Send each posting to one of its list's shards, by the row's ``lot``."""
-        row, _ = places(batch["lists"].value_lengths().to_numpy())
-        lists = batch["lists"].flatten().to_numpy()
-        slots = self.offsets[lists] + batch["lot"].to_numpy()[row] % np.diff(self.offsets)[lists]
-        return _by_shard(batch, row, lists, slots // self.shard_size)
-
-    def deal_queries(self, batch: pa.RecordBatch, reach: Reach, k: int) -> pa.RecordBatch:
-        """Send each query to all shards of the lists that it selects."""
-        selected = [self.select(query, reach, k) for query in _matrix(batch)]
-        row, _ = places(np.array([len(lists) for lists in selected]))
-        lists = np.concatenate(selected)
-        first = self.offsets[lists] // self.shard_size
-        entry, step = places((self.offsets[lists + 1] - 1) // self.shard_size - first + 1)
-        return _by_shard(batch, row[entry], lists[entry], first[entry] + step)
+    @property
+    def dimensions(self) -> int:
+        """The length of the indexed vectors."""
+        return self.graph.centroids.shape[1]
+
+    @property
+    def shards(self) -> int:
+        """How many shards the postings fill."""
+        return math.ceil(self.offsets[-1] / self.shard_size)
+
+    def select(self, queries: np.ndarray, reach: Reach, k: int) -> tuple[np.ndarray, ...]:
+        """Every query and cell within reach, with the distance up to which lists are read there.
+
+        The nearest cells are read whole, as many as it takes to fill ``k`` results.
+        """
+        cells, away = self.graph.search(queries, reach.probes)
+        while cells.shape[1] < len(self.own_sizes) and self.own_sizes[cells].sum(axis=1).min() <= k:
+            cells, away = self.graph.search(queries, 2 * cells.shape[1])
+        is_needed = np.cumsum(self.own_sizes[cells], axis=1) - self.own_sizes[cells] <= k
+        nearest = np.maximum(away[:, :1], np.finfo(float).tiny)
+        is_near = (away <= reach.ratio * nearest) & (np.arange(cells.shape[1]) < reach.probes)
+        chosen = np.nonzero(is_needed | is_near)
+        limits = np.where(is_needed, np.inf, reach.list_ratio * nearest)
+        return chosen[0], cells[chosen], limits[chosen]
+
+    def deal_postings(self, batch: pa.RecordBatch) -> list:
+        """Send each posting to one of its cell's shards, by the row's ``lot``."""
+        row, _ = places(batch["cells"].value_lengths().to_numpy())
+        cells = batch["cells"].flatten().to_numpy()
+        slots = self.offsets[cells] + batch["lot"].to_numpy()[row] % np.diff(self.offsets)[cells]
+        return _by_shard(batch, row, slots // self.shard_size, cells, np.zeros(len(row)))
+
+    def deal_queries(self, batch: pa.RecordBatch, reach: Reach, k: int) -> list:
+        """Send each query to all shards of the cells that it selects."""
+        row, cells, limits = self.select(matrix(batch["vector"], self.dimensions), reach, k)
+        first = self.offsets[cells] // self.shard_size
+        entry, step = places((self.offsets[cells + 1] - 1) // self.shard_size - first + 1)
+        return _by_shard(batch, row[entry], first[entry] + step, cells[entry], limits[entry])
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every vector with its ``lists`` and ``lot``, checkpointed, and the directory of the lists."""
+    """One checkpointed row for each posting list, and the directory of the cells."""
 
-    postings: DataFrame
+    lists: DataFrame
     directory: Directory
     settings: IndexSettings
 
@@ -162,71 +192,72 @@ class VectorIndex:
     ) -> DataFrame:
         """The result of ``nearest_neighbours``; without a ``reach``, it is tuned first."""
         reach = reach or self.tune(queries, k)[0]
-        directory = share(queries.sparkSession, self.directory)
-
-        def deal_postings(batches):
-            return map(directory().deal_postings, batches)
-
-        def deal_queries(batches):
-            for batch in batches:
-                for start in range(0, len(batch), _QUERIES_AT_ONCE):
-                    yield directory().deal_queries(batch.slice(start, _QUERIES_AT_ONCE), reach, k)
-
-        held = self.postings.mapInArrow(deal_postings, f"{_placed(self.postings)}, shard bigint")
-        asked = self._asked(queries)
-        asked = asked.mapInArrow(deal_queries, f"{_placed(asked)}, shard bigint")
-        both = held.withColumn("asks", F.lit(False)).union(asked.withColumn("asks", F.lit(True)))
-        shards = math.ceil(self.directory.offsets[-1] / self.directory.shard_size)
-        tasks = min(shards, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        dealt = both.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
-        ordered = dealt.sortWithinPartitions("shard", "asks")
-        return _ranked(ordered.mapInArrow(partial(_scan_shards, k=k), _FOUND), k)
+        directory, asked = share(queries.sparkSession, self.directory), self._asked(queries)
+
+        def deal(batch):
+            for start in range(0, len(batch), _QUERIES_AT_ONCE):
+                yield directory().deal_queries(batch.slice(start, _QUERIES_AT_ONCE), reach, k)
+
+        dealt = map_batches(asked, deal, _DEALT.format("limits", dict(asked.dtypes)["vector"]))
+        both = union_all([self.lists, dealt]).withColumn("asks", F.isnotnull("limits"))
+        scan = partial(_scan_shard, k=k)
+        return _ranked(map_groups(both, "shard", self.directory.shards, scan, _FOUND, "asks"), k)
 
     def tune(self, queries: DataFrame, k: int = NEIGHBOURS) -> tuple[Reach, float]:
         """A reach that meets the target, and its recall as measured against brute force."""
-        asked = self._asked(queries)
+        asked, centroids = self._asked(queries), self.directory.graph.centroids
         sample = _sample(asked, asked.count(), self.settings.tuning_queries)
-        everything = Reach(len(self.directory.own_sizes), float(np.finfo(np.float32).max))
         homes = self._homes_of_neighbours(sample, k) if len(sample) else []
-        if not homes:
-            return everything, 1.0
-
-        vectors = dict(zip(sample["vec_id"].to_pylist(), _matrix(sample), strict=True))
-        centroids = self.directory.graph.centroids
-        away = {key: np.linalg.norm(centroids - query, axis=1) for key, query in vectors.items()}
-        ranks = [np.count_nonzero(away[key] <= away[key][lists].min()) for key, lists in homes]
-        ratios = [away[key][lists].min() / max(away[key].min(), 1e-30) for key, lists in homes]
-        target = self.settings.target_recall
-        # The ratio may cost a quarter of the recall that can be spared.
-        ratio = float(np.quantile(ratios, 1 - (1 - target) / 4, method="higher")) + 1e-9
-        reach = Reach(math.ceil(np.quantile(ranks, target)), max(ratio, 1.01))
-        while True:
-            read = {key: set(self.directory.select(q, reach, k)) for key, q in vectors.items()}
-            recall = sum(not read[key].isdisjoint(lists) for key, lists in homes) / len(homes)
-            if recall >= target or reach == everything:
-                return reach, recall
-            wider = Reach(math.ceil(1.25 * reach.probes), 1 + 1.25 * (reach.ratio - 1))
-            reach = wider if wider.probes < everything.probes else everything
+        if not len(homes):
+            return Reach(len(centroids), math.inf), 1.0
+
+        vectors = matrix(sample["vector"], self.directory.dimensions)
+        rows = {key: row for row, key in enumerate(sample["ids"].flatten().to_pylist())}
+        query = np.array([rows[key] for key in homes["query_id"].to_pylist()])
+        cell = homes["cell"].to_numpy()
+        neighbours = np.flatnonzero(begins_run(query, homes["vec_id"].to_numpy()))
+        away = np.array([np.linalg.norm(centroids - vector, axis=1) for vector in vectors])
+        list_centroids = matrix(homes["centroid"].combine_chunks(), self.directory.dimensions)
+        list_away = np.linalg.norm(list_centroids - vectors[query], axis=1)
+        nearest = np.maximum(away.min(axis=1), 1e-30)[query]
+        ranks = away.argsort(axis=1).argsort(axis=1)[query, cell] + 1
+        needs = [ranks, away[query, cell] / nearest, list_away / nearest]
+        needs = np.minimum.reduceat(needs, neighbours, axis=1)
+
+        # Looking into a cell is cheap, so most of the recall that can be spared goes to the lists.
+        spared = (1 - self.settings.target_recall) * np.array([0.1, 0.05, 0.85])
+        for share_of_it in (1, 0.8, 0.6, 0.4, 0.2, 0):
+            probes, ratio, list_ratio = (
+                np.quantile(need, 1 - share_of_it * lost, method="higher") * (1 + 1e-9)
+                for need, lost in zip(needs, spared, strict=True)
+            )
+            reach = Reach(int(probes), max(ratio, 1.01), list_ratio)
+            limits = np.full(away.shape, -1.0)
+            row, selected, limit = self.directory.select(vectors, reach, k)
+            limits[row, selected] = limit
+            recall = np.logical_or.reduceat(list_away <= limits[query, cell], neighbours).mean()
+            if recall >= self.settings.target_recall:
+                return reach, float(recall)
+        return Reach(len(centroids), math.inf), 1.0
 
     def _asked(self, queries: DataFrame) -> DataFrame:
-        return _usable(queries, self.directory.graph.centroids.shape[1])
+        return _usable(queries).where(F.size("vector") == self.directory.dimensions)
 
-    def _homes_of_neighbours(self, sample: pa.RecordBatch, k: int) -> list[tuple[int, list[int]]]:
-        """For each exact neighbour of a few queries: the query's id and the neighbour's lists."""
-        few = share(self.postings.sparkSession, (sample["vec_id"].to_numpy(), _matrix(sample)))
+    def _homes_of_neighbours(self, sample: pa.RecordBatch, k: int) -> pa.Table:
+        """For each exact neighbour of a few queries: its cells, and its list's centroid in each."""
+        few = share(self.lists.sparkSession, sample)
 
-        def compare(batches):
-            query_ids, queries = few()
-            for batch in batches:
-                ids = batch["vec_id"].to_numpy()
-                yield _found(*_closest(query_ids, queries, ids, _matrix(batch), k))
+        def compare(lists):
+            yield [*Shard(lists).answer(few(), k)]
 
-        exact = _ranked(self.postings.mapInArrow(compare, _FOUND), k)
-        homes = self.postings.join(F.broadcast(exact), "vec_id").groupBy("query_id", "vec_id")
-        return [(row[0], row[2]) for row in homes.agg(F.min("lists")).collect()]
+        exact = _ranked(map_batches(self.lists, compare, _FOUND), k)
+        postings = self.lists.selectExpr("explode(ids) AS vec_id", "cells[0] AS cell", "centroid")
+        homes = postings.join(F.broadcast(exact), "vec_id").groupBy("query_id", "vec_id", "cell")
+        found = homes.agg(F.min("centroid").alias("centroid")).toArrow()
+        return found.sort_by([("query_id", "ascending"), ("vec_id", "ascending")])
 
 
-def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
+def _usable(vectors: DataFrame) -> DataFrame:
     """The rows that take part. Single precision is kept as it is, since it halves the shuffle."""
     is_single = dict(vectors.select("embedding").dtypes)["embedding"] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
@@ -234,26 +265,23 @@ def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
         "vec_id IS NOT NULL AND exists(vector, x -> x != 0) "
         "AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     )
-    return rows if dimensions is None else rows.where(F.size("vector") == dimensions)
+    return rows.selectExpr("array(vec_id) AS ids", "vector")
 
 
-def _list_sizes(posted: DataFrame, lists: int) -> np.ndarray:
-    """Each list's postings, and its own ids. However often an id is posted, one list owns it."""
-    postings = posted.selectExpr("0 AS kind", "explode(lists) AS list")
-    homes = posted.groupBy("vec_id").agg(F.expr("min(lists[0]) AS list")).selectExpr("1", "list")
-    sizes = np.zeros((2, lists), np.int64)
-    for kind, number, size in postings.union(homes).groupBy("kind", "list").count().collect():
+def _cell_sizes(posted: DataFrame, cells: int) -> np.ndarray:
+    """Each cell's postings, and its own ids. However often an id is posted, one cell owns it."""
+    postings = posted.selectExpr("0 AS kind", "explode(cells) AS cell")
+    homes = posted.groupBy(F.expr("ids[0]")).agg(F.expr("min(cells[0]) AS cell"))
+    counted = postings.union(homes.selectExpr("1", "cell")).groupBy("kind", "cell").count()
+    sizes = np.zeros((2, cells), np.int64)
+    for kind, number, size in counted.collect():
         sizes[kind, number] = size
     return sizes
 
 
-def _placed(rows: DataFrame) -> str:
-    return _PLACED.format(**dict(rows.dtypes))
-
-
 def _sample(rows: DataFrame, count: int, limit: int) -> pa.RecordBatch:
     """At most ``limit`` of ``count`` rows: those with the least hashes, each once."""
-    lot = F.xxhash64("vec_id", "vector")
+    lot = F.xxhash64("ids", "vector")
     # The filter spares the sort all but a few times the limit, unless repeats leave it nothing.
     for drawn in (rows.where(lot / 2.0**64 + 0.5 < (2 * limit + 20) / max(count, 1)), rows):
         least = drawn.withColumn("lot", lot).dropDuplicates(["lot"]).orderBy("lot").limit(limit)
@@ -263,100 +291,36 @@ def _sample(rows: DataFrame, count: int, limit: int) -> pa.RecordBatch:
     return pa.record_batch({name: table[name].combine_chunks() for name in rows.columns})
 
 
-def _matrix(rows: pa.RecordBatch) -> np.ndarray:
-    return rows["vector"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
-
-
-def _by_shard(
-    batch: pa.RecordBatch, row: np.ndarray, lists: np.ndarray, shard: np.ndarray
-) -> pa.RecordBatch:
-    """One copy of a vector for each shard that it goes to, with its lists there."""
+def _by_shard(batch: pa.RecordBatch, row: np.ndarray, shard: np.ndarray, *more: np.ndarray) -> list:
+    """One copy of a vector for each shard that it goes to, with its cells and limits there."""
     order = np.lexsort((shard, row))
     starts = np.flatnonzero(begins_run(row[order], shard[order]))
-    grouped = pa.ListArray.from_arrays(np.append(starts, len(row)), lists[order].astype(np.int32))
-    copies = batch.select(["vec_id", "vector"]).take(row[order[starts]])
-    return copies.append_column("lists", grouped).append_column("shard", shard[order[starts]])
+    listed = [pa.ListArray.from_arrays(np.append(starts, len(row)), each[order]) for each in more]
+    copies = batch.select(["ids", "vector"]).take(row[order[starts]])
+    return [shard[order[starts]], *listed, *copies.columns]
+
 
+def _into_lists(shard: int, batches: Iterator[pa.RecordBatch], list_size: int) -> Iterator[list]:
+    postings = pa.concat_batches(list(batches))
+    row, _ = places(postings["cells"].value_lengths().to_numpy())
+    cells = postings["cells"].flatten().to_numpy()
+    order = np.lexsort((postings["ids"].flatten().to_numpy()[row], cells))
+    for start, end in pairwise([*np.flatnonzero(begins_run(cells[order])), len(order)]):
+        lists = divide(postings.take(row[order[start:end]]), list_size)
+        yield [[shard] * len(lists[0]), [[cells[order[start]]]] * len(lists[0]), *lists]
 
-def _scan_shards(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Load each shard's postings, which come first, and answer the queries that follow them."""
-    number, postings, shard = None, [], None
+
+def _scan_shard(_: int, batches: Iterator[pa.RecordBatch], k: int) -> Iterator[list]:
+    """Load a shard's lists, which come first, and answer the queries that follow them."""
+    lists, shard = [], None
     for batch in batches:
-        numbers, asks = batch["shard"].to_numpy(), batch["asks"].to_numpy(False)
-        for start, end in pairwise([*np.flatnonzero(begins_run(numbers, asks)), len(batch)]):
-            if numbers[start] != number:
-                number, postings, shard = numbers[start], [], None
-            if not asks[start]:
-                postings.append(batch[start:end])
-            elif postings:
-                shard = shard or _Shard(pa.concat_batches(postings))
-                for at in range(start, end, 4 * _QUERIES_AT_ONCE):
-                    yield shard.answer(batch[at : min(at + 4 * _QUERIES_AT_ONCE, end)], k)
-
-
-class _Shard:
-    """The vectors of one shard, and which of them are on each list."""
-
-    def __init__(self, postings: pa.RecordBatch) -> None:
-        self._ids, self._vectors = postings["vec_id"].to_numpy(), _matrix(postings)
-        self._members = _rows_by_list(postings)
-
-    def answer(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
-        """Each query's ``k`` nearest vectors on its lists."""
-        ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries)
-        found = [(ids[:0], ids[:0], np.empty(0))]
-        for number, rows in _rows_by_list(queries).items():
-            if (on := self._members.get(number)) is not None:
-                members = self._ids[on], self._vectors[on]
-                found.append(_closest(ids[rows], vectors[rows], *members, k))
-        return _found(*_best(*map(np.concatenate, zip(*found, strict=True)), k))
-
-
-def _rows_by_list(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
-    row, _ = places(batch["lists"].value_lengths().to_numpy())
-    lists = batch["lists"].flatten().to_numpy()
-    order = np.argsort(lists, kind="stable")
-    numbers, starts = np.unique(lists[order], return_index=True)
-    return dict(zip(numbers.tolist(), np.split(row[order], starts[1:]), strict=True))
-
-
-def _closest(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[np.ndarray, ...]:
-    """Query id, vector id and distance of each query's ``k`` nearest among ``vectors``.
-
-    A matrix product picks the contenders, with room for its rounding. Their distances are then
-    worked out from the differences, so equal vectors tie exactly.
-    """
-    # One more for the query's own id, and one for every repeat of an id.
-    last = min(k + len(ids) - len(np.unique(ids)), len(ids) - 1)
-    largest = np.einsum("ij,ij->i", vectors, vectors).max()
-    found = []
-    for block, squares in squared_distances(queries, vectors):
-        bar = np.partition(squares, last, axis=1)[:, last, None]
-        query, vector = np.nonzero(~(squares > bar + 1e-12 * (bar + largest)))
-        scores = np.empty(len(query))
-        for start in range(0, len(query), _EXACT_PAIRS_AT_ONCE):
-            at = slice(start, start + _EXACT_PAIRS_AT_ONCE)
-            scores[at] = np.linalg.norm(queries[block][query[at]] - vectors[vector[at]], axis=1)
-        found.append(_best(query_ids[block][query], ids[vector], scores, k))
-    return tuple(map(np.concatenate, zip(*found, strict=True)))
-
-
-def _best(
-    query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
-) -> tuple[np.ndarray, ...]:
-    """Each query's ``k`` best ids other than its own, each at its least score."""
-    order = np.lexsort((scores, ids, query_ids))
-    order = order[begins_run(query_ids[order], ids[order]) & (query_ids != ids)[order]]
-    order = order[np.lexsort((scores[order], query_ids[order]))]
-    _, position = places(np.unique(query_ids[order], return_counts=True)[1])
-    order = order[position < k]
-    return query_ids[order], ids[order], scores[order]
-
-
-def _found(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"query_id": query_ids, "vec_id": ids, "score": scores})
+        first_query = batch["asks"].false_count
+        if first_query:
+            lists.append(batch[:first_query])
+        for start in range(first_query, len(batch) if lists else 0, _QUERIES_AT_ONCE):
+            shard = shard or Shard(pa.concat_batches(lists))
+            queries = batch.slice(start, _QUERIES_AT_ONCE)
+            yield [*shard.answer(queries, k, shard.lists_read(queries))]
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

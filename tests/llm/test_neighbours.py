@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyworks.llm.centroids import CentroidGraph, balanced_centroids
+from tallyworks.llm.centroids import CentroidGraph, balanced_clusters
 from tallyworks.llm.neighbours import IndexSettings, Reach, build_index, nearest_neighbours
+from tallyworks.llm.posting_lists import Shard
 from tests.llm.support import with_clashing_columns
 from tests.support.checks import rows
 
@@ -37,26 +38,42 @@ def vectors(spark, points):
 
 @pytest.fixture(scope="module")
 def index(vectors):
-    small = IndexSettings(list_size=24, sample_values=24_000, shard_values=8000)
+    small = IndexSettings(8, 24, sample_values=24_000, border=0.1, shard_values=8000)
     return build_index(vectors, small)
 
 
 def test_centroids_are_balanced_and_the_graph_finds_the_nearest():
     chance = np.random.default_rng(2)
     sample = chance.normal(size=(6000, 8)) * np.repeat([0.05, 1], 3000)[:, None]
-    graph = CentroidGraph(balanced_centroids(sample, 200))
-    homes = [lists[0] for lists in graph.assign(sample, replicas=4, slack=0.1)]
+    graph = CentroidGraph(balanced_clusters(sample, 200)[0])
+    _, homes = graph.assign(sample, replicas=1, border=0.1)
     assert np.bincount(homes).max() < 3 * 6000 / 200
-    assert [graph.search(vector, 1)[0][0] for vector in sample[::20]] == homes[::20]
+    assert graph.search(sample[::20], 1)[0].ravel().tolist() == homes[::20].tolist()
 
 
-def test_every_vector_is_posted_and_some_more_than_once(index, points):
-    copies = [len(row.lists) for row in index.postings.collect()]
+def test_every_vector_is_posted_and_only_some_more_than_once(index, points):
+    copies = np.bincount([vec_id for row in index.lists.collect() for vec_id in row.ids])
     assert len(copies) == len(points)
-    assert (min(copies), max(copies)) == (1, 4)
+    assert (min(copies), np.median(copies), max(copies)) == (1, 1, 4)
     assert np.diff(index.directory.offsets).max() > index.directory.shard_size
 
 
+def test_lists_keep_their_size_and_are_pruned_when_cells_cannot_multiply(vectors, points):
+    spread, asked = vectors.where("vec_id % 3 > 0"), vectors.where("vec_id % 30 = 1")
+    index = build_index(spread, IndexSettings(max_cells=30, cell_size=1, list_size=8))
+    lists = pa.concat_batches(index.lists.toArrow().to_batches())
+    sizes = lists["ids"].value_lengths().to_numpy()
+    assert len(index.directory.own_sizes) <= 30 and sizes.mean() <= 9
+    queries = asked.selectExpr("array(vec_id) AS ids", "embedding AS vector").toArrow().to_batches()
+    _, cells, limits, ids, vector = index.directory.deal_queries(
+        pa.concat_batches(queries), index.tune(asked)[0], 10
+    )
+    dealt = pa.record_batch({"cells": cells, "limits": limits, "ids": ids, "vector": vector})
+    read = sizes @ Shard(lists).lists_read(dealt)
+    in_cells = np.diff(index.directory.offsets)[cells.flatten()].sum()
+    assert read.sum() < 0.8 * in_cells and read.mean() < 0.1 * len(points)
+
+
 def test_recall_holds_on_queries_that_the_tuning_never_saw(index, vectors, points):
     reach, _ = index.tune(vectors.where("vec_id % 20 = 1"))
     assert reach.probes < len(index.directory.own_sizes) / 4
@@ -94,10 +111,17 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     assert rows(found) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, 5.0)]
 
 
-def test_copies_of_one_row_fill_the_shards_evenly(spark):
+def test_each_length_is_searched_by_itself(spark):
+    vectors = embeddings(spark, range(5), [[1, 0], [1, 1], [1, 3], [1, 0, 0], [1, 0, 2]])
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 3 = 0"))
+    assert rows(found) == [(0, 1, 1, 1.0), (0, 2, 2, 3.0), (3, 1, 4, 2.0)]
+    with pytest.raises(ValueError, match="one length"):
+        build_index(vectors)
+
+
+def test_copies_of_one_row_are_spread_over_shards_and_collapse_there(spark):
     vectors = embeddings(spark, [0, 1, *[2] * 2000], [[1, 0], [1, 5], *[[1, 3]] * 2000])
     index = build_index(vectors, IndexSettings(shard_values=400))
-    postings = pa.concat_batches(index.postings.toArrow().to_batches())
-    shards = index.directory.deal_postings(postings)["shard"].to_numpy()
-    assert np.bincount(shards).max() < 2 * index.directory.shard_size
+    held = index.lists.selectExpr("shard", "explode(ids) AS vec_id").where("vec_id = 2")
+    assert 10 <= held.distinct().count() == held.count()
     assert rows(index.search(vectors.where("vec_id = 0"))) == [(0, 1, 2, 3.0), (0, 2, 1, 5.0)]
