@@ -65,7 +65,7 @@ def settle(
     weeks = F.broadcast(slices.select("extraction_date", *_WEEK))
     requests = _requests(live, weeks, team_members)
     roles = materialize(_givers(requests, busy_above=max(shard_overrides // 10, 1)))
-    size, most_chained, has_runs = _survey(roles)
+    size, most_chained, has_runs = _workload(roles)
     givers = materialize(_with_balances(roles, entries, size))
     lone = givers.where("role = 'lone'").select(*SLICE, "first.*", "balances")
     moves = lone.select(*_REQUEST, lone_takes().alias("takes"))
@@ -152,7 +152,7 @@ def _givers(requests: DataFrame, busy_above: int) -> DataFrame:
     return roles.where("gifts > 0")
 
 
-def _survey(roles: DataFrame) -> tuple[int, int | None, bool | None]:
+def _workload(roles: DataFrame) -> tuple[int, int | None, bool | None]:
     """The givers' size in bytes, the most chained overrides of any slice, and if there is a run."""
     per_slice = roles.groupBy(*SLICE).agg(
         total_bytes(roles).alias("size"),

@@ -44,7 +44,7 @@ class Delivery:
         self._folder = files if isinstance(files, str) else None
         if self._folder:
             files = handed_in.from_folder(warehouse.spark, files)
-        elif files is None:
+        elif not files:
             files = handed_in.from_tables({t: warehouse.read_or_empty(t) for t in handed_in.TABLES})
         self._files = files
         self._earlier = warehouse.read_own(RECEIPTS, landing.RECEIPTS)
