@@ -10,18 +10,20 @@ A *window* is so many consecutive words of a document. Every document is cut int
    extensions meet by their hash, so the occurrences of a passage are never compared in pairs.
 3. Overlapping windows that were confirmed join up to the maximal repeated spans.
 
-Hashes travel as packed arrays, each beside a 32-bit *route* that leads back to its document: eight
-bytes per word in the first step. Anchors that are false, or that reach another document on the
-same route, only cost an extension that then fails. Windows count as equal if their 64-bit hashes
-and their buckets are; buckets have a fixed size, so the error rate does not rise with the corpus.
-A hash that repeats within a slice of documents is a hit at once and is sent on only once, which
-keeps hot passages from filling a bucket.
+The texts are shuffled once, into *homes* of a fixed size, and all three steps read them there.
+Hashes travel to as many buckets in packets that name only their home: four bytes per word in the
+first step. Those that hit come back, and the home finds their words again by value. A false anchor
+only costs an extension that then fails. Windows count as equal if their 64-bit hashes and their
+buckets are; buckets have a fixed size, so the error rate does not rise with the corpus.
+
+A hash is sent at most twice for each piece of a home, which keeps hot passages from filling a
+bucket. Its bucket alone decides whether it repeats, so a task that is run again, with its rows in
+another order, leads to the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,24 +32,30 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import begins_run, from_bytes, offsets_of, split_words, to_bytes
-from tallyworks.llm.workers import map_slices
-from tallyworks.session import materialize
+from tallyworks.llm.arrays import begins_run, offsets_of, split_words
+from tallyworks.llm.long_texts import in_parts
+from tallyworks.llm.packets import FAN_OUT, Packets, by_place
+from tallyworks.llm.workers import slices
 
 WINDOW_WORDS = 35
 BUCKET_TEXT_BYTES = 8 << 20
+PIECE_WORDS = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
-_INDEXED, _PROBE, _HIT = range(3)
-_PACKETS = "bucket int, role int, keys binary, routes binary"
+_ROW_BYTES = 32
+_COPIES_AT_ONCE = 1 << 16
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint, "
-    "spans array<struct<start: bigint, length: bigint>>, text string"
+    "spans array<struct<start: bigint, length: bigint>>, text string, copies bigint"
 )
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = WINDOW_WORDS, bucket_text_bytes: int = BUCKET_TEXT_BYTES
+    docs: DataFrame,
+    window: int = WINDOW_WORDS,
+    bucket_text_bytes: int = BUCKET_TEXT_BYTES,
+    piece_words: int = PIECE_WORDS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove each word that lies in a window whose words also start anywhere else.
 
@@ -57,182 +65,210 @@ def remove_repeats(
 
     A null or empty text has no words, and one shorter than a window loses none. Every row is a
     document of its own, whatever its id, so repeated rows are copies of each other. Other columns
-    are ignored; an empty table gives an empty result. A task holds the hashes of about
-    ``bucket_text_bytes`` of text at a time.
+    are ignored; an empty table gives an empty result.
+
+    A task holds about ``bucket_text_bytes`` of text at a time. A very long text is judged whole,
+    but in overlapping pieces of ``piece_words``: only a hash and a few flags are held for all of
+    its words. With more than ``fan_out`` buckets, hashes are relayed. None of these three settings
+    changes the result.
     """
-    if window < 1:
-        raise ValueError("window must be positive")
+    if min(window, bucket_text_bytes, piece_words) < 1:
+        raise ValueError("window, bucket_text_bytes and piece_words must be positive")
     block = (window + 1) // 2
-    texts = docs.selectExpr("bigint(doc_id)", "string(text)")
-    texts = texts.withColumn("route", F.hash("doc_id", "text"))
-    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_text_bytes + 1
-    buckets = max(buckets, docs.sparkSession.sparkContext.defaultParallelism)
-    blocks, windows = _Meeting(buckets, np.uint32), _Meeting(buckets, np.uint64)
-
-    def index_and_probe(batch):
-        words = _Words(_at_most_twice(batch))
-        at = np.flatnonzero(words.remaining >= block)
-        hashes = words.rolling_hashes(at, block)
-        yield from blocks.send(hashes, hashes, words.routes[at], words.position[at] % block == 0)
-
-    def extend(batch):
-        batch = _at_most_twice(batch)
-        words = _Words(batch)
-        anchors_before = offsets_of(blocks.mark(words, block, batch["keys"]))
-        at = np.flatnonzero(words.remaining >= window)
-        at = at[anchors_before[at + window - block + 1] > anchors_before[at]]
-        hashes = words.rolling_hashes(at, window)
-        lots = hashes + words.rolling_hashes(at, block)
-        yield from windows.send(hashes, lots, words.routes[at], np.ones(len(at), bool))
-
-    def cut(batch):
-        words = _Words(batch)
-        covering = np.cumsum(windows.mark(words, window, batch["keys"]))
-        covering[window:] -= covering[:-window].copy()
-        yield [batch["doc_id"], *words.without(covering > 0)]
-
-    probed = blocks.hits(map_slices(_in_fixed_order(texts), index_and_probe, _PACKETS))
-    anchors = materialize(probed)
-    # The probes are by far the largest shuffle, and the checkpoint has made them needless.
-    probed.rdd.cleanShuffleDependencies(blocking=True)
-    anchored = _in_fixed_order(texts.join(anchors, "route"))
-    repeats = windows.hits(map_slices(anchored, extend, _PACKETS))
-    return map_slices(texts.join(repeats, "route", "left"), cut, _RESULT)
-
-
-def _in_fixed_order(texts: DataFrame) -> DataFrame:
-    """What a task sends depends on how it slices its rows, so a rerun has to slice them alike."""
-    return texts.sortWithinPartitions("route", "doc_id", "text")
-
-
-def _at_most_twice(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Sorted rows without their third and further copies, which would only flood one route.
-
-    Two copies already make every window a repeat, and the hits reach all rows of the route.
-    """
-    routes, texts = batch["route"].to_numpy(), batch["text"]
-    same_text = pc.equal(texts[1:], texts[:-1]).fill_null(False).to_numpy(False)
-    is_copy = np.append(False, same_text & (routes[1:] == routes[:-1]))
-    is_spare = is_copy & np.roll(is_copy, 1)
-    return batch.filter(~is_spare) if is_spare.any() else batch
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    total_bytes, copied_bytes = _weights(texts)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    places = max(total_bytes // bucket_text_bytes + 1, cores)
+    blocks, windows = _Meeting(places, np.uint32, fan_out), _Meeting(places, np.uint64, fan_out)
+
+    def index_and_probe(home):
+        words, sent = _Words(home["text"], piece_words), []
+        for piece in words.pieces(block):
+            hashes = piece.hashes(piece.starts, block)
+            sent += blocks.send(home, hashes, hashes, piece.positions % block == 0)
+        return pa.concat_tables(sent)
+
+    def extend(home, anchors):
+        words, sent = _Words(home["text"], piece_words), []
+        is_anchor = blocks.mark(words, block, anchors)
+        for piece in words.pieces(window):
+            before = offsets_of(is_anchor[piece.extent])
+            at = piece.starts[before[piece.starts + window - block + 1] > before[piece.starts]]
+            hashes = piece.hashes(at, window)
+            lots = hashes + piece.hashes(at, block)
+            sent += windows.send(home, hashes, lots, np.ones(len(at), bool))
+        return pa.concat_tables(sent)
+
+    def cut(home, repeats):
+        words = _Words(home["text"], piece_words)
+        removed = _covered(windows.mark(words, window, repeats), window)
+        counts, copies = np.diff(words.offsets), home["copies"].to_numpy()
+        removed |= np.repeat((copies > 1) & (counts >= window), counts)
+        return pa.table({"doc_id": home["doc_id"], **words.without(removed), "copies": copies})
+
+    # Repeated rows share a home, so where they would overfill it, they go there as one.
+    is_folded = copied_bytes > bucket_text_bytes
+    rows = texts.groupBy("doc_id", "text").count() if is_folded else texts.selectExpr("*", "1L")
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(places)).cast("int")
+    homes = by_place(rows.toDF("doc_id", "text", "copies").withColumn("place", place), places)
+
+    anchors = blocks.hits(homes.applyInArrow(index_and_probe, blocks.schema))
+    repeats = windows.hits(homes.cogroup(anchors).applyInArrow(extend, windows.schema))
+    results = homes.cogroup(repeats).applyInArrow(cut, _RESULT)
+    return (_unfolded(results) if is_folded else results).drop("copies")
+
+
+def _weights(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the further copies of any one row add to them."""
+    size = F.zeroifnull(F.octet_length("text")).cast("bigint") + _ROW_BYTES
+    alike = texts.groupBy(F.xxhash64("doc_id", "text"))
+    sizes = alike.agg(F.sum(size).alias("together"), F.max(size).alias("one"))
+    total, copied = sizes.selectExpr("sum(together)", "max(together - one)").first()
+    return total or 0, copied or 0
+
+
+def _unfolded(results: DataFrame) -> DataFrame:
+    """Each row ``copies`` times. Several tasks share the copies of a much-repeated one."""
+    firsts = F.expr(f"explode(sequence(0L, copies - 1, {_COPIES_AT_ONCE}L))")
+    shares = results.withColumn("first", firsts).repartition(F.xxhash64("doc_id", "text", "first"))
+    each = F.expr(f"explode(sequence(1L, least(copies - first, {_COPIES_AT_ONCE}L)))")
+    return shares.withColumn("copy", each).drop("first", "copy")
+
+
+def _covered(is_start: np.ndarray, window: int) -> np.ndarray:
+    """Whether each word lies in a window that starts at a marked word."""
+    covered, reach = is_start.copy(), 1
+    while step := min(reach, window - reach):
+        covered[step:] |= covered[:-step].copy()
+        reach += step
+    return covered
 
 
 class _Words:
-    """The words of a slice of documents, laid end to end."""
-
-    def __init__(self, batch: pa.RecordBatch) -> None:
-        self.values, self.offsets = split_words(batch["text"])
-        counts, index = np.diff(self.offsets), np.arange(len(self.values))
-        self.position = index - np.repeat(self.offsets[:-1], counts)
-        self.remaining = np.repeat(self.offsets[1:], counts) - index
-        self.routes = np.repeat(batch["route"].to_numpy(), counts)
-        coded = self.values.cast(pa.large_binary()).dictionary_encode()
-        distinct = map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False))
-        hashes = np.fromiter(distinct, np.uint64)[coded.indices.to_numpy()]
-        self._sums = np.zeros(len(hashes) + 1, np.uint64)
-        np.cumsum(hashes * np.full(len(hashes), _BASE, np.uint64).cumprod(), out=self._sums[1:])
-        self._inverse_powers = np.full(len(hashes), pow(_BASE, -1, 1 << 64), np.uint64).cumprod()
-
-    def rolling_hashes(self, at: np.ndarray, length: int) -> np.ndarray:
-        """The polynomial hash, modulo 2**64, of the ``length`` words from each of these."""
-        return (self._sums[at + length] - self._sums[at]) * self._inverse_powers[at]
-
-    def without(self, removed: np.ndarray) -> list:
+    """The words of a home's documents, laid end to end and known by their hashes."""
+
+    def __init__(self, texts: pa.ChunkedArray, piece_words: int) -> None:
+        self._piece_words = piece_words
+        self._parts, self._first_parts = in_parts(texts.combine_chunks())
+        hashes, counts = [], []
+        for values, offsets in self._split():
+            coded = values.cast(pa.large_binary()).dictionary_encode()
+            distinct = map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False))
+            hashes.append(np.fromiter(distinct, np.uint64)[coded.indices.to_numpy()])
+            counts.append(np.diff(offsets))
+        self._hashes = np.concatenate(hashes)
+        self.offsets = offsets_of(np.concatenate(counts))[self._first_parts]
+
+    def __len__(self) -> int:
+        return len(self._hashes)
+
+    def pieces(self, length: int) -> Iterator[_Piece]:
+        """One piece or more, overlapping so that any ``length`` words lie whole in exactly one."""
+        for first in range(0, max(len(self), 1), self._piece_words):
+            end = min(first + self._piece_words + length - 1, len(self))
+            yield _Piece(self._hashes, self.offsets, slice(first, end), length)
+
+    def without(self, removed: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
         """Per document: its words, the removed ones, their maximal spans, and the text left."""
-        removed_before = offsets_of(removed)[self.offsets]
-        starts = np.flatnonzero(removed & (~np.roll(removed, 1) | (self.position == 0)))
-        lasts = np.flatnonzero(removed & (~np.roll(removed, -1) | (self.remaining == 1)))
-        spans = pa.StructArray.from_arrays(
-            [self.position[starts], lasts - starts + 1], ["start", "length"]
+        continues = np.zeros(len(self) + 1, bool)
+        continues[1:-1] = removed[1:] & removed[:-1]
+        continues[self.offsets] = False
+        starts = np.flatnonzero(removed & ~continues[:-1])
+        lengths = np.flatnonzero(removed & ~continues[1:]) - starts + 1
+        first_spans = np.searchsorted(starts, self.offsets)
+        positions = starts - np.repeat(self.offsets[:-1], np.diff(first_spans))
+        spans = pa.StructArray.from_arrays([positions, lengths], ["start", "length"])
+        return {
+            "n_words": np.diff(self.offsets),
+            "n_removed": np.diff(offsets_of(lengths)[first_spans]),
+            "spans": pa.ListArray.from_arrays(first_spans, spans),
+            "text": self._kept_texts(removed).cast(pa.string()),
+        }
+
+    def _split(self) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        return (split_words(self._parts[some]) for some in slices(self._parts))
+
+    def _kept_texts(self, removed: np.ndarray) -> pa.Array:
+        kept = []
+        for values, offsets in self._split():
+            kept.append(_joined(values, offsets, ~removed[: len(values)]))
+            removed = removed[len(values) :]
+        kept = pa.concat_arrays(kept)
+        return _joined(kept, self._first_parts, pc.binary_length(kept).to_numpy() > 0)
+
+
+def _joined(values: pa.Array, offsets: np.ndarray, is_kept: np.ndarray) -> pa.Array:
+    """The kept values of each row, with one space between them."""
+    rows = pa.ListArray.from_arrays(offsets_of(is_kept)[offsets], values.filter(is_kept))
+    return pc.binary_join(rows, pa.scalar(" ", values.type))
+
+
+class _Piece:
+    """The words in an ``extent`` of a home.
+
+    ``starts``, counted from the piece's beginning, are where ``length`` of them belong to one
+    document. ``positions`` are the same words, counted from their document's beginning.
+    """
+
+    def __init__(self, hashes: np.ndarray, offsets: np.ndarray, extent: slice, length: int) -> None:
+        self.extent, index = extent, np.arange(extent.start, extent.stop)
+        bounds = offsets.clip(extent.start, extent.stop)
+        self.starts = np.flatnonzero(np.repeat(bounds[1:], np.diff(bounds)) - index >= length)
+        self.positions = (index - np.repeat(offsets[:-1], np.diff(bounds)))[self.starts]
+        powers, self._inverse_powers = (
+            np.full(len(index), base, np.uint64).cumprod()
+            for base in (_BASE, pow(_BASE, -1, 1 << 64))
         )
-        kept = pa.ListArray.from_arrays(self.offsets - removed_before, self.values.filter(~removed))
-        return [
-            np.diff(self.offsets),
-            np.diff(removed_before),
-            pa.ListArray.from_arrays(np.searchsorted(starts, self.offsets), spans),
-            pc.binary_join(kept, pa.scalar(" ", self.values.type)),
-        ]
+        self._sums = np.zeros(len(index) + 1, np.uint64)
+        np.cumsum(hashes[extent] * powers, out=self._sums[1:])
+
+    def hashes(self, at: np.ndarray, length: int) -> np.ndarray:
+        """The polynomial hash, modulo 2**64, of the ``length`` words from each of these."""
+        return (self._sums[at + length] - self._sums[at]) * self._inverse_powers[at]
 
 
-@dataclass(frozen=True)
 class _Meeting:
-    """Brings equal hashes together in buckets, and their hits back to the documents."""
+    """Brings equal hashes together in buckets, and those that hit back to their homes."""
 
-    buckets: int
-    key_type: type
+    def __init__(self, places: int, key_type: type, fan_out: int) -> None:
+        self._out = Packets(places, {"key": key_type, "home": np.int32, "indexed": bool}, fan_out)
+        self._back = Packets(places, {"key": key_type}, fan_out)
+        self._key_type, self.schema = key_type, self._out.schema
 
     def send(
-        self, hashes: np.ndarray, lots: np.ndarray, routes: np.ndarray, indexed: np.ndarray
-    ) -> Iterator[list]:
-        """Packets for the buckets that ``lots`` choose. Hashes that are not indexed only probe."""
-        order = np.argsort(hashes)
-        keys, routes = hashes[order].astype(self.key_type), routes[order]
-        is_first = begins_run(hashes[order])
-        repeated = ~(is_first & np.roll(is_first, -1))
-        yield self._homeward(keys[repeated], routes[repeated])
-
-        firsts = np.flatnonzero(is_first)
+        self, home: pa.Table, hashes: np.ndarray, lots: np.ndarray, indexed: np.ndarray
+    ) -> Iterator[pa.Table]:
+        """Packets for the buckets that ``lots`` choose. Hashes that are not indexed only probe.
+
+        A hash is indexed once at most, and one probe stands for all its other occurrences.
+        """
+        order, place = np.argsort(hashes), home["place"][0].as_py()
+        firsts = np.flatnonzero(begins_run(hashes[order]))
         is_indexed = np.logical_or.reduceat(indexed[order], firsts)
-        for role, at in ((_INDEXED, firsts[is_indexed]), (_PROBE, firsts[~is_indexed])):
-            bucket = (lots[order[at]] >> 32) * self.buckets >> 32
-            yield _packets(bucket, role, keys[at], routes[at])
-
-    def hits(self, packets: DataFrame) -> DataFrame:
-        """One row for each ``route`` with hits: their ``keys``."""
-        tasks = int(packets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-        def by_bucket(sent: DataFrame) -> GroupedData:
-            # Hashing the numbers would give some tasks several buckets and others none.
-            return sent.repartitionById(min(tasks, self.buckets), "bucket").groupBy("bucket")
-
-        matched = by_bucket(packets).applyInArrow(lambda t: self._match(t), _PACKETS)
-        return by_bucket(matched).applyInArrow(lambda t: self._gather(t), "route int, keys binary")
-
-    def mark(self, words: _Words, length: int, keys: pa.Array) -> np.ndarray:
+        is_probe = np.diff(firsts, append=len(order)) > is_indexed
+        for role, chosen in ((True, is_indexed), (False, is_probe)):
+            at = order[firsts[chosen]]
+            keys = hashes[at].astype(self._key_type)
+            bucket = (lots[at] >> 32) * self._out.places >> 32
+            yield self._out.pack(place, target=bucket, key=keys, home=place, indexed=role)
+
+    def hits(self, packets: DataFrame) -> GroupedData:
+        """The packets of hashes that hit, grouped by the home that sent them."""
+        buckets = self._out.deliver(packets)
+        return self._back.deliver(buckets.applyInArrow(lambda t: self._match(t), self._back.schema))
+
+    def mark(self, words: _Words, length: int, hits: pa.Table) -> np.ndarray:
         """Whether the ``length`` words from each word are among the hits that came back."""
-        at = np.flatnonzero(words.remaining >= length)
-        own = pa.array(words.rolling_hashes(at, length).astype(self.key_type))
-        marked = np.zeros(len(words.values), bool)
-        marked[at] = pc.is_in(own, pa.array(to_bytes(keys)[0].view(self.key_type))).to_numpy(False)
+        keys, marked = pa.array(self._back.unpack(hits, "key")), np.zeros(len(words), bool)
+        for piece in words.pieces(length):
+            own = pa.array(piece.hashes(piece.starts, length).astype(self._key_type))
+            marked[piece.extent][piece.starts] = pc.is_in(own, keys).to_numpy(False)
         return marked
 
     def _match(self, bucket: pa.Table) -> pa.Table:
-        indexed, probes, known = (self._unpack(bucket, role) for role in (_INDEXED, _PROBE, _HIT))
-        index, entry, copies = np.unique(indexed[0], return_inverse=True, return_counts=True)
-        found = pc.index_in(pa.array(probes[0]), pa.array(index))
-        is_hit = copies > 1
-        is_hit[found.drop_null().to_numpy()] = True
-        was_found = found.is_valid().to_numpy(False)
-        keys, routes = (
-            np.concatenate([in_index[is_hit[entry]], probing[was_found], settled])
-            for in_index, probing, settled in zip(indexed, probes, known, strict=True)
-        )
-        return pa.table(self._homeward(keys, routes), schema=bucket.schema)
-
-    def _gather(self, bucket: pa.Table) -> pa.Table:
-        keys, routes = self._unpack(bucket, _HIT)
-        order = np.lexsort((keys, routes))
-        order = order[begins_run(routes[order], keys[order])]
-        distinct, counts = np.unique(routes[order], return_counts=True)
-        packed = from_bytes(keys[order], offsets_of(counts)).cast(bucket["keys"].type)
-        return pa.table({"route": distinct, "keys": packed})
-
-    def _homeward(self, keys: np.ndarray, routes: np.ndarray) -> list:
-        return _packets(routes % self.buckets, _HIT, keys, routes)
-
-    def _unpack(self, bucket: pa.Table, role: int) -> tuple[np.ndarray, np.ndarray]:
-        packets = bucket.filter(pc.equal(bucket["role"], role))
-        keys, routes = (to_bytes(packets[name].combine_chunks())[0] for name in ("keys", "routes"))
-        return keys.view(self.key_type), routes.view(np.int32)
-
-
-def _packets(bucket: np.ndarray, role: int, keys: np.ndarray, routes: np.ndarray) -> list:
-    """The columns of one row for each bucket that gets any of these entries."""
-    order = np.argsort(bucket, kind="stable")
-    bounds = np.append(np.flatnonzero(begins_run(bucket[order])), len(order))
-    return [
-        bucket[order[bounds[:-1]]].astype(np.int32),
-        np.full(len(bounds) - 1, role, np.int32),
-        from_bytes(keys[order], bounds),
-        from_bytes(routes[order], bounds),
-    ]
+        keys, homes, indexed = (self._out.unpack(bucket, name) for name in self._out.fields)
+        entries = pc.index_in(pa.array(keys), pa.array(keys[indexed]))
+        found = np.flatnonzero(entries.is_valid().to_numpy(False))
+        entries = entries.drop_null().to_numpy()
+        hit = found[np.bincount(entries)[entries] > 1]
+        return self._back.pack(bucket["place"][0].as_py(), target=homes[hit], key=keys[hit])

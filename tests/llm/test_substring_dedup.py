@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import random
 
-import pyarrow as pa
 import pytest
 
-from tallyworks.llm.substring_dedup import _at_most_twice, remove_repeats
+from tallyworks.llm.substring_dedup import remove_repeats
 from tests.llm.support import documents, odd_rows, prose, removed_words, words_of
-from tests.support.checks import assert_same_rows, settings
+from tests.support.checks import assert_same_rows
 
 
-def assert_matches_brute_force(spark, given, window):
-    result = remove_repeats(documents(spark, given), window, bucket_text_bytes=20_000).collect()
+def assert_matches_brute_force(spark, given, window, bucket_text_bytes=20_000, **sizes):
+    result = remove_repeats(documents(spark, given), window, bucket_text_bytes, **sizes).collect()
     expected = []
     for (doc_id, text), gone in zip(given, removed_words(given, window), strict=True):
         words = words_of(text)
@@ -33,12 +32,11 @@ def test_a_passage_is_found_at_every_alignment_but_not_one_word_short(spark):
             for before in (shift, 3 * shift % 7):
                 text = f"{prose(chance, before)} {passage}\n{prose(chance, shift % 3)}"
                 given.append((len(given), text))
-    # One document per slice, so that every repeat has to be found across the shuffle.
-    with settings(spark, {"execution.arrow.maxRecordsPerBatch": "1"}):
-        assert_matches_brute_force(spark, given, 35)
+    # Pieces are shorter than a window, so that every repeat has to be found across the shuffle.
+    assert_matches_brute_force(spark, given, 35, piece_words=30)
 
 
-@pytest.mark.parametrize("window", [2, 7])
+@pytest.mark.parametrize("window", [1, 2, 7])
 def test_dense_repeats_odd_rows_and_a_long_text(spark, window):
     chance = random.Random(window)
     given = [(n, " ".join(chance.choices("abcA", k=chance.randrange(60)))) for n in range(80)]
@@ -53,7 +51,32 @@ def test_every_copy_of_a_much_repeated_row_gets_its_result(spark):
     assert_matches_brute_force(spark, [*given, (4, f"{prose(chance, 40)} {hot}")], 35)
 
 
-def test_only_two_copies_of_a_row_send_their_hashes():
-    sorted_rows = pa.record_batch({"route": [1, 1, 1, 1, 1, 1, 2, 2], "text": list("aaaabaaa")})
-    sending = _at_most_twice(sorted_rows).to_pydict()
-    assert sending == {"route": [1, 1, 1, 1, 2, 2], "text": list("aabaaa")}
+def test_copies_of_a_row_are_restored_in_several_shares(spark):
+    docs = spark.range(70_000).selectExpr("7 AS doc_id", "'the same few words' AS text")
+    result = remove_repeats(docs, 3, bucket_text_bytes=1 << 20)
+    counted = result.groupBy("doc_id", "n_words", "n_removed", "text").count()
+    assert list(map(tuple, counted.collect())) == [(7, 4, 4, "", 70_000)]
+
+
+def test_relayed_hashes_find_the_same_repeats(spark):
+    chance = random.Random(5)
+    passages = [prose(chance, chance.randrange(30, 50)) for _ in range(60)]
+    given = [(n, f"{prose(chance, n % 23)} {chance.choice(passages)}") for n in range(90)]
+    assert_matches_brute_force(spark, given, 35, bucket_text_bytes=2_500, fan_out=3)
+
+
+def test_repeats_reach_across_the_parts_and_pieces_of_a_very_long_text(spark):
+    words = [f"{n:040}" for n in range(130_000)]
+    given = [(1, "\n".join(words)), (2, " ".join(words[20_000:60_000]))]
+    given += [(3, " ".join(words[69_990:70_025])), (4, " ".join(words[79_990:80_024]))]
+    assert_matches_brute_force(spark, given, 35, bucket_text_bytes=1 << 20, piece_words=10_000)
+
+
+def test_the_texts_are_shuffled_once(spark, tmp_path):
+    chance = random.Random(6)
+    given = [(n, text) for n, text in enumerate([prose(chance, 50) for _ in range(20)] * 2)]
+    documents(spark, given).write.parquet(str(tmp_path / "docs"))
+    result = remove_repeats(spark.read.parquet(str(tmp_path / "docs")))
+    assert {row.n_removed for row in result.collect()} == {50}
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 2)
