@@ -19,12 +19,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallyworks.llm.arrays import begins_run, places, split_words
+from tallyworks.llm.arrays import begins_run, offsets_of, places, split_words
 from tallyworks.llm.bm25 import BlockMaxIndex, Collection, bm25_postings
 from tallyworks.llm.hash_filter import mix
+from tallyworks.llm.long_texts import in_parts
+from tallyworks.llm.workers import slices
 
 TERM_WORDS = 3
 
+_WORDS_AT_ONCE = 1 << 20
 _NO_WORD = r"[^\p{L}\p{M}\p{N}]+"
 # In scripts that are written without spaces, every character is a word.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
@@ -70,18 +73,11 @@ class Words(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
-        """The costly folding is done once for each distinct stretch between white space."""
-        stretches, offsets = split_words(pc.ascii_lower(texts))
-        coded = stretches.dictionary_encode()
-        # Both small sigmas, and the sharp s, have to equal what their capitals fold to.
-        folded = pc.utf8_lower(pc.utf8_upper(pc.utf8_normalize(coded.dictionary, "NFKD")))
-        folded = pc.replace_substring(folded, "ß", "ss")
-        spaced = pc.replace_substring_regex(folded, f"({_UNSPACED})|{_NO_WORD}", r" \1 ")
-        words, bounds = split_words(spaced)
-        hashes = map(xxhash.xxh3_64_intdigest, words.cast(pa.large_binary()).to_numpy(False))
-        by_stretch = pa.ListArray.from_arrays(bounds, np.fromiter(hashes, np.uint64, len(words)))
-        found = by_stretch.take(coded.indices)
-        return cls(found.flatten().to_numpy(), found.offsets.to_numpy()[offsets].astype(np.int64))
+        """Very long texts are read part by part, and only their hashes are kept."""
+        parts, first_parts = in_parts(texts)
+        read = [_hashed_words(parts[some]) for some in slices(parts) or [slice(0)]]
+        hashes, counts = map(np.concatenate, zip(*read, strict=True))
+        return cls(hashes, offsets_of(counts)[first_parts])
 
     def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every run of this many words."""
@@ -166,9 +162,8 @@ class ItemIndex:
 
     def _retrieve(self, words: Words) -> list[tuple]:
         """Text, item, the passage's first word and its score for every hit, in that order."""
-        stride, (text, starts) = self._rules.passage_stride, words.runs(TERM_WORDS)
-        term = pc.index_in(words.hashed(starts, TERM_WORDS), self._terms).fill_null(-1).to_numpy()
-        text, starts, term = text[term >= 0], starts[term >= 0], term[term >= 0]
+        stride = self._rules.passage_stride
+        text, starts, term = map(np.concatenate, zip(*self._known_terms(words), strict=True))
         # A passage is named by its first word. It runs on into the start of the next one.
         position = starts - words.offsets[text]
         passage = starts - position % stride
@@ -181,6 +176,17 @@ class ItemIndex:
         hits = (text, item, passage - words.offsets[text], score.round(6))
         return sorted(zip(*(column.tolist() for column in hits), strict=True))
 
+    def _known_terms(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+        """Text, first word and number of the indexed terms that occur, some words at a time."""
+        end = len(words.hashes) - TERM_WORDS + 1
+        for first in range(0, max(end, 1), _WORDS_AT_ONCE):
+            starts = np.arange(first, min(first + _WORDS_AT_ONCE, end))
+            term = pc.index_in(words.hashed(starts, TERM_WORDS), self._terms)
+            starts = starts[term.is_valid().to_numpy(False)]
+            text = np.searchsorted(words.offsets, starts, "right") - 1
+            is_whole = starts + TERM_WORDS <= words.offsets[text + 1]
+            yield text[is_whole], starts[is_whole], term.drop_null().to_numpy()[is_whole]
+
     def _verify(self, item: int, text: np.ndarray, passages: list[np.ndarray]) -> tuple:
         """The kind of leak, if any, both overlaps and the longest run."""
         rules, (hashes, offsets) = self._rules, self._items.words
@@ -216,6 +222,24 @@ class ItemIndex:
         return thresholds
 
 
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, and how many each text has.
+
+    The costly folding is done once for each distinct stretch between white space.
+    """
+    stretches, offsets = split_words(pc.ascii_lower(texts))
+    coded = stretches.dictionary_encode()
+    # Both small sigmas, and the sharp s, have to equal what their capitals fold to.
+    folded = pc.utf8_lower(pc.utf8_upper(pc.utf8_normalize(coded.dictionary, "NFKD")))
+    folded = pc.replace_substring(folded, "ß", "ss")
+    spaced = pc.replace_substring_regex(folded, f"({_UNSPACED})|{_NO_WORD}", r" \1 ")
+    words, bounds = split_words(spaced)
+    hashes = map(xxhash.xxh3_64_intdigest, words.cast(pa.large_binary()).to_numpy(False))
+    by_stretch = pa.ListArray.from_arrays(bounds, np.fromiter(hashes, np.uint64, len(words)))
+    found = by_stretch.take(coded.indices)
+    return found.flatten().to_numpy(), np.diff(found.offsets.to_numpy()[offsets])
+
+
 def _found(words: np.ndarray, passages: Sequence[np.ndarray], phrase: int) -> np.ndarray:
     """Which of ``words`` lie in a phrase of that length which one of the passages has too."""
 

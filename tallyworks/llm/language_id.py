@@ -33,6 +33,7 @@ MIN_SCORE = 0.5
 _LETTER = r"\p{L}"
 _LOTS = 1 << 40
 _LEAST_WEIGHT = 1e-6
+_WINDOWS_AT_ONCE = 24_000
 
 
 @dataclass(frozen=True)
@@ -61,12 +62,17 @@ class LanguageModel:
         counts = -(-last_starts // stride) + 1
         text, number = places(counts)
         starts = offsets[text] + np.minimum(number * stride, last_starts[text])
-        windows = cut_windows(data, starts, sizes[text], width)
-        weights = np.maximum(_variety(windows), _LEAST_WEIGHT)
-        votes = self.network.probabilities(windows) * weights[:, None]
+        batches = np.split(np.arange(len(text)), range(0, len(text), _WINDOWS_AT_ONCE)[1:])
+        votes = np.vstack([self._votes(data, starts[at], sizes[text[at]]) for at in batches])
         sums = np.add.reduceat(votes, offsets_of(counts)[:-1])
         return sums / sums.sum(axis=1, keepdims=True)
 
+    def _votes(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        first, width = starts[0], self.network.settings.window
+        windows = cut_windows(data[first : starts[-1] + width], starts - first, sizes, width)
+        weights = np.maximum(_variety(windows), _LEAST_WEIGHT)
+        return self.network.probabilities(windows) * weights[:, None]
+
 
 def train_language_model(
     labelled: DataFrame,
@@ -119,7 +125,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is 'und' with score 0, and so is any text if the model
     knows no language. A tie goes to the first language in alphabetical order. Every row is judged
     by itself, repeated rows and null ids too. Other columns stay, except those of the two new
-    names; an empty table gives an empty result.
+    names; an empty table gives an empty result. All windows of a very long text vote, in batches.
     """
     verdict = free_name(docs, "verdict")
     judged = with_computed(docs, verdict, _verdict(docs, model))

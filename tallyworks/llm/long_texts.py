@@ -7,25 +7,36 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from tallyworks.llm.arrays import from_bytes, to_bytes
+from tallyworks.llm.arrays import from_bytes, offsets_of, to_bytes
 
 PART_BYTES = 1 << 20
-WHITE_SPACE = re.compile(rb"\s")
+BEFORE_WHITE_SPACE = re.compile(rb"(?=\s)")
+
+
+def shared_words(count: int) -> re.Pattern[bytes]:
+    """A seam of ``count`` words, with another word on either side of it."""
+    return re.compile(rb"(?<=\S)\s++(?:\S++\s++){%d}(?=\S)" % count)
 
 
 def in_parts(
-    texts: pa.Array, before: re.Pattern[bytes] = WHITE_SPACE, part_bytes: int = PART_BYTES
+    texts: pa.Array, seam: re.Pattern[bytes] = BEFORE_WHITE_SPACE, part_bytes: int = PART_BYTES
 ) -> tuple[pa.Array, np.ndarray]:
-    """The parts of all texts, which share their memory, and each text's offsets in them.
+    """The parts of all texts, and each text's offsets in them.
 
-    A part ends ``before`` the first match that lies ``part_bytes`` or more into it. So a short
-    text, or one without a match, is one part; a null is one empty part.
+    A part ends with the first ``seam`` that lies ``part_bytes`` or more into it, and the next one
+    begins with that seam again. So a short text, or one without a seam, is one part; a null is one
+    empty part. If the seams are empty, no text is copied.
     """
     data, bounds = to_bytes(texts)
-    cuts = []
+    seams = []
     for row in np.flatnonzero(np.diff(bounds) > part_bytes):
         start = bounds[row]
-        while match := before.search(data, start + part_bytes, bounds[row + 1]):
-            cuts.append(start := match.start())
-    parts = from_bytes(data, np.sort(np.append(bounds, np.array(cuts, np.int64))))
-    return parts.view(pa.large_string()), np.arange(len(bounds)) + np.searchsorted(cuts, bounds)
+        while match := seam.search(data, start + part_bytes, bounds[row + 1]):
+            seams.append(match.span())
+            start = match.start()
+    starts, ends = np.array(seams, np.int64).reshape(-1, 2).T
+    added, earlier = offsets_of(ends - starts), np.searchsorted(starts, bounds)
+    if added[-1]:
+        data = np.concatenate([data[a:b] for a, b in zip([0, *starts], [*ends, None], strict=True)])
+    parts = from_bytes(data, np.sort(np.append(bounds + added[earlier], ends + added[:-1])))
+    return parts.view(pa.large_string()), np.arange(len(bounds)) + earlier

@@ -19,7 +19,8 @@ from tallyworks.llm.arrays import places, split_words, to_bytes
 from tallyworks.llm.components import connected_components
 from tallyworks.llm.documents import document_key, free_name, salted_lookup
 from tallyworks.llm.gray_index import PAGE_SIZE, spanning_links
-from tallyworks.llm.workers import per_text
+from tallyworks.llm.long_texts import PART_BYTES, in_parts, shared_words
+from tallyworks.llm.workers import per_text, slices
 from tallyworks.session import materialize
 
 SHINGLE_WORDS = 3
@@ -44,7 +45,8 @@ def near_duplicates(
 
     Null and wordless texts have fingerprint 0, which links like any other. Repeated rows each get
     their result. A null id is never the least, unless its component has no other. Other columns
-    are ignored; an empty table gives an empty result.
+    are ignored; an empty table gives an empty result. A very long text is hashed in overlapping
+    parts, which gives the fingerprint of the whole.
     """
     members = _members(docs, shingle_words, max_distance, page_size)
     least = members.groupBy("root").agg(F.min("document.doc_id").alias("component_id"))
@@ -84,8 +86,16 @@ def drop_near_duplicates(
     return kept.drop(key)
 
 
-def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
+def fingerprints(texts: pa.Array, shingle_words: int, part_bytes: int = PART_BYTES) -> np.ndarray:
     """The fingerprint of each text, as the bits of a signed number."""
+    parts, offsets = in_parts(texts, shared_words(shingle_words - 1), part_bytes)
+    leads = np.vstack([_leads(parts[some], shingle_words) for some in slices(parts)])
+    majority = np.add.reduceat(leads, offsets[:-1]) > 0
+    return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
+
+
+def _leads(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """For each text and bit, how many more of its shingles' hashes have the bit than lack it."""
     words, offsets = split_words(pc.ascii_lower(texts))
     empty, space = (pa.scalar(text, words.type) for text in ("", " "))
     spaced, starts = to_bytes(pc.binary_join_element_wise(words, empty, space))
@@ -101,8 +111,7 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
         np.bincount(text * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    majority = 2 * np.hstack(votes) > counts[:, None]
-    return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
+    return 2 * np.hstack(votes) - counts[:, None]
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, page_size: int) -> DataFrame:

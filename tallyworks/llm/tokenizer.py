@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import re
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cached_property, partial
 from itertools import batched
 from pathlib import Path
@@ -26,8 +26,10 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from tallyworks.llm.arrays import from_bytes, to_bytes
+from tallyworks.llm.arrays import from_bytes, offsets_of, to_bytes
 from tallyworks.llm.hash_table import KEY_BYTES, MISSING, ShortKeyTable
+from tallyworks.llm.long_texts import PART_BYTES, in_parts
+from tallyworks.llm.workers import slices
 
 CACHE_ENTRIES = 1 << 20
 
@@ -90,17 +92,21 @@ class Tokenizer:
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All pre-tokens as binary values, and each text's offsets in them; a null has none."""
-        if self._lead:
-            led = pc.binary_replace_slice(texts, 0, 0, self._lead)
-            texts = pc.if_else(pc.equal(texts, ""), texts, led)
-        data, bounds = to_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        gaps, marks = (np.flatnonzero(_is_one_of(data, cut)) for cut in (self._gaps, self._marks))
-        is_cut[gaps[_follow_visible(data, gaps)]] = True
-        is_cut[marks[_is_one_of(data[marks - 1], string.ascii_letters)]] = True
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        return from_bytes(data, cuts), np.searchsorted(cuts, bounds)
+        return self._cut(self._led(texts))
+
+    def stretches(
+        self, texts: pa.Array, part_bytes: int = PART_BYTES
+    ) -> tuple[Iterator[tuple[pa.Array, np.ndarray]], np.ndarray]:
+        """The same pre-tokens, a few parts of the texts at a time, and each text's first part.
+
+        Very long texts are divided where a pre-token begins in any case. Each stretch has its
+        pre-tokens and its parts' offsets in them.
+        """
+        visible = b"".join(b"(?<!%s)" % re.escape(character) for character in _INVISIBLE)
+        gap = b"|".join(re.escape(gap.encode()) for gap in self._gaps) or b"(?!)"
+        seam = re.compile(b"(?=%s)%s" % (gap, visible))
+        parts, offsets = in_parts(self._led(texts), seam, part_bytes)
+        return (self._cut(parts[some]) for some in slices(parts) or [slice(0)]), offsets
 
     def encode_distinct(self, pre_tokens: pa.Array) -> pa.LargeListArray:
         """The ids of pre-tokens that all differ, through this worker's bounded cache."""
@@ -111,12 +117,34 @@ class Tokenizer:
         coded = folded.dictionary_encode()
         return self._through_cache(coded.dictionary).take(coded.indices)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, texts: pa.Array, part_bytes: int = PART_BYTES
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offsets in them."""
-        pre_tokens, offsets = self.pre_tokens(texts)
-        coded = pre_tokens.dictionary_encode()
-        ids = self.encode_distinct(coded.dictionary).take(coded.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[offsets]
+        stretches, first_parts = self.stretches(texts, part_bytes)
+        ids, counts = [], []
+        for pre_tokens, offsets in stretches:
+            coded = pre_tokens.dictionary_encode()
+            lists = self.encode_distinct(coded.dictionary).take(coded.indices)
+            ids.append(lists.flatten().to_numpy())
+            counts.append(np.diff(lists.offsets.to_numpy()[offsets]))
+        return np.concatenate(ids), offsets_of(np.concatenate(counts))[first_parts]
+
+    def _led(self, texts: pa.Array) -> pa.Array:
+        if not self._lead:
+            return texts
+        led = pc.binary_replace_slice(texts, 0, 0, self._lead)
+        return pc.if_else(pc.equal(texts, ""), texts, led)
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        data, bounds = to_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        gaps, marks = (np.flatnonzero(_is_one_of(data, cut)) for cut in (self._gaps, self._marks))
+        is_cut[gaps[_follow_visible(data, gaps)]] = True
+        is_cut[marks[_is_one_of(data[marks - 1], string.ascii_letters)]] = True
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return from_bytes(data, cuts), np.searchsorted(cuts, bounds)
 
     @cached_property
     def _cache(self) -> _Cache:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyworks.llm import item_index
 from tallyworks.llm.bm25 import BlockMaxIndex, bm25_postings
 from tallyworks.llm.decontamination import (
     drop_contaminated,
@@ -20,6 +21,7 @@ from tallyworks.llm.decontamination import (
     unchecked_items,
 )
 from tallyworks.llm.item_index import ItemIndex, LeakRules
+from tallyworks.llm.long_texts import PART_BYTES
 from tests.llm.support import documents, id_and_texts, odd_rows, prose
 from tests.support.checks import assert_same_rows, physical_plan, rows
 
@@ -65,6 +67,14 @@ def test_the_search_equals_scoring_every_item(seed):
     assert np.allclose(score, scores[query, found])
 
 
+def test_a_leak_is_found_across_the_parts_of_a_very_long_text(monkeypatch):
+    index, leak = ItemIndex(item_table(ITEMS[1:]), LeakRules()), f"{QUESTION} {ANSWER}"
+    [expected] = index.leaks(pa.array([f"x {leak}"]))
+    monkeypatch.setattr(item_index, "_WORDS_AT_ONCE", 4)
+    texts = ["Who rang the", "bell first? Odo", f"{'x' * (PART_BYTES - 30)} {leak}", None]
+    assert expected and index.leaks(pa.array(texts)) == [[], [], expected, []]
+
+
 def test_questions_and_answers_are_verified_apart():
     assert leaks(
         ITEMS[1:],

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallyworks.llm import language_id
 from tallyworks.llm.byte_cnn import ByteNetwork, NetworkSettings
 from tallyworks.llm.language_id import identify_languages, keep_identified, train_language_model
 from tests.llm.support import SYLLABLES, documents, odd_rows, prose
@@ -64,6 +66,16 @@ def test_the_whole_text_decides_and_odd_rows_have_results(spark, model):
         assert (row.lang_pred != "und") == (row.score > 0) == has_letter
 
 
+def test_windows_vote_alike_in_batches_of_any_size(model, monkeypatch):
+    chance = random.Random(6)
+    texts = pa.array([f"{prose(chance, n, 'ka')} {prose(chance, n, 'el')}" for n in (1, 900, 2)])
+    at_once = model.predict(texts)
+    monkeypatch.setattr(language_id, "_WINDOWS_AT_ONCE", 7)
+    in_batches = model.predict(texts)
+    assert in_batches.field("lang") == at_once.field("lang")
+    assert np.allclose(in_batches.field("score"), at_once.field("score"))
+
+
 def test_figures_and_repeated_phrases_do_not_outvote_prose(spark, model):
     chance = random.Random(5)
     figures = " ".join(str(chance.randrange(10**6)) for _ in range(3000))

@@ -52,6 +52,23 @@ def test_fingerprints_follow_their_definition(texts):
     assert found.tolist() == [signed(fingerprint(text)) for text in texts]
 
 
+@examples(deadline=None, max_examples=200)
+@given(
+    st.lists(st.none() | st.text("abÉ \n", max_size=40), min_size=1),
+    st.integers(1, 4),
+    st.integers(1, 8),
+)
+def test_overlapping_parts_give_the_fingerprint_of_the_whole(texts, shingle_words, part_bytes):
+    texts = pa.array(texts, pa.string())
+    whole = fingerprints(texts, shingle_words)
+    assert fingerprints(texts, shingle_words, part_bytes).tolist() == whole.tolist()
+
+
+def test_a_very_long_text_has_the_fingerprint_of_its_definition():
+    texts = ["short", " ".join(f"{n:0200}" for n in range(30_000)), None]
+    assert fingerprints(pa.array(texts), 3).tolist() == [signed(fingerprint(t)) for t in texts]
+
+
 def test_gray_rank_undoes_the_gray_code(spark):
     ranks = [0, 1, 2, 3, 1000, 2**63, 2**64 - 1]
     codes = spark.createDataFrame(pa.table({"code": [signed(r ^ r >> 1) for r in ranks]}))
