@@ -7,8 +7,7 @@ pre-tokens are never shuffled, and the table only saves time: counts are the sam
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -24,48 +23,39 @@ from tallyworks.llm.workers import per_text, share, slices
 from tallyworks.operators.frames import with_computed
 
 TABLE_ENTRIES = 1 << 17
+SAMPLE_DOCUMENTS = 8000
+EXCERPT_CHARACTERS = 1500
 
-_FAN_IN = 64
-_LAST_MERGE_TASKS = 8
 _SUMMARY = pa.schema([("values", pa.large_binary()), ("counts", pa.int64())])
-_PACKED_SUMMARY = "summary array<struct<values: binary, counts: bigint>>"
 
 
 def frequent_lengths(
-    docs: DataFrame, tokenizer: Tokenizer, entries: int = TABLE_ENTRIES
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    entries: int = TABLE_ENTRIES,
+    sample_documents: int = SAMPLE_DOCUMENTS,
+    excerpt_characters: int = EXCERPT_CHARACTERS,
 ) -> ShortKeyTable:
-    """The token counts of up to ``entries`` pre-tokens that are frequent over all of ``docs``.
+    """The token counts of up to ``entries`` pre-tokens that are frequent in ``docs``.
 
-    Each task keeps a summary of that size while it reads, and hands on this one row. These are
-    merged in a tree, so neither a task's share nor what is collected grows with the corpus. The
-    table can be reused for any later corpus and the same tokenizer.
+    They are chosen on a random sample of at most ``sample_documents`` documents, each giving at
+    most ``excerpt_characters`` from anywhere in its text. The sample decides only which tier
+    answers for a pre-token, never a count. The table can be reused for any later corpus and the
+    same tokenizer.
     """
-    shared = share(docs.sparkSession, tokenizer)
-
-    def counted(batch):
-        for part in slices(batch["text"]):
-            counts = shared().pre_tokens(batch["text"][part])[0].value_counts()
-            yield counts.filter(pc.less_equal(pc.binary_length(counts.field(0)), KEY_BYTES))
-
-    def unpacked(batch):
-        return (summary.values for summary in batch["summary"])
-
-    def summarize(counts_of, batches):
-        top = _most_frequent((part for batch in batches for part in counts_of(batch)), entries)
-        if len(top):
-            kind = pa.struct([("values", pa.binary()), ("counts", pa.int64())])
-            rows = top.to_struct_array().combine_chunks().cast(kind)
-            yield pa.record_batch({"summary": pa.ListArray.from_arrays([0, len(rows)], rows)})
-
     texts = docs.select(F.col("text").cast("string"))
-    merged = texts.mapInArrow(partial(summarize, counted), _PACKED_SUMMARY)
-    for tasks in _merge_levels(texts.rdd.getNumPartitions()):
-        merged = (
-            merged.withColumn("merger", F.spark_partition_id() % tasks)
-            .repartitionById(tasks, "merger")
-            .mapInArrow(partial(summarize, unpacked), _PACKED_SUMMARY)
-        )
-    frequent = _most_frequent(unpacked(merged.toArrow()), entries)["values"].combine_chunks()
+    drawn = texts.sample(min(sample_documents / max(texts.count(), 1), 1.0), seed=0)
+    room = F.greatest(F.length("text") - excerpt_characters, F.lit(0)) + 1
+    start = F.pmod(F.hash("text"), room) + 1
+    excerpts = drawn.select(F.substring("text", start, excerpt_characters))
+    sample = excerpts.limit(sample_documents).toArrow()[0].combine_chunks()
+
+    def counted(stretch):
+        counts = stretch[0].value_counts()
+        return counts.filter(pc.less_equal(pc.binary_length(counts.field(0)), KEY_BYTES))
+
+    top = _most_frequent(map(counted, tokenizer.stretches(sample)[0]), entries)
+    frequent = top["values"].combine_chunks()
     table = ShortKeyTable(len(frequent))
     table.add(frequent, _encoded_lengths(tokenizer, frequent))
     return table
@@ -77,19 +67,23 @@ def count_tokens(
     """Add ``n_tokens``: how many ids the tokenizer's library gives for the whole text.
 
     Without a ``table``, one is first made from ``docs``. A null or empty text has no tokens, and
-    no text is too long. Every row is counted by itself, repeated rows and null ids too. Other
-    columns stay, except an earlier ``n_tokens``; an empty table gives an empty result.
+    a very long one is counted whole, part by part. Every row is counted by itself, repeated rows
+    and null ids too. Other columns stay, except an earlier ``n_tokens``; an empty table gives an
+    empty result.
     """
     tiers = share(docs.sparkSession, (table or frequent_lengths(docs, tokenizer), tokenizer))
 
     def count(texts):
         frequent, encoder = tiers()
-        pre_tokens, offsets = encoder.pre_tokens(texts)
-        coded = pre_tokens.dictionary_encode()
-        lengths = frequent.lookup(coded.dictionary)
-        missed = lengths == MISSING
-        lengths[missed] = _encoded_lengths(encoder, coded.dictionary.filter(missed))
-        return np.diff(offsets_of(lengths[coded.indices.to_numpy()])[offsets])
+        stretches, first_parts = encoder.stretches(texts)
+        counts = []
+        for pre_tokens, offsets in stretches:
+            coded = pre_tokens.dictionary_encode()
+            lengths = frequent.lookup(coded.dictionary)
+            missed = lengths == MISSING
+            lengths[missed] = _encoded_lengths(encoder, coded.dictionary.filter(missed))
+            counts.append(np.diff(offsets_of(lengths[coded.indices.to_numpy()])[offsets]))
+        return np.diff(offsets_of(np.concatenate(counts))[first_parts])
 
     total = free_name(docs, "total")
     counted = with_computed(docs, total, per_text(count, "bigint", "text"))
@@ -100,13 +94,6 @@ def _encoded_lengths(tokenizer: Tokenizer, pre_tokens: pa.Array) -> np.ndarray:
     return tokenizer.encode_distinct(pre_tokens).value_lengths().to_numpy()
 
 
-def _merge_levels(summaries: int) -> Iterator[int]:
-    """How many tasks merge at each level, so that none gets more than ``_FAN_IN`` summaries."""
-    while (summaries := -(-summaries // _FAN_IN)) > _LAST_MERGE_TASKS:
-        yield summaries
-    yield _LAST_MERGE_TASKS
-
-
 def _most_frequent(parts: Iterable[pa.StructArray], entries: int) -> pa.Table:
     """Add up counts of pre-tokens, keeping only the greatest ``entries`` after each part."""
     top = _SUMMARY.empty_table()

@@ -14,7 +14,6 @@ import sentencepiece
 import tokenizers
 from hypothesis import given, settings as examples, strategies as st
 
-from tallyworks.llm import token_counts
 from tallyworks.llm.documents import in_id_ranges
 from tallyworks.llm.hash_table import MISSING, ShortKeyTable
 from tallyworks.llm.packing import bucket_sequences, decompose, write_buckets
@@ -64,6 +63,15 @@ def test_pre_tokens_give_the_ids_of_whole_texts(name, texts):
     assert found == [library(name)(text or "") for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORD_ENDS, PIECES, BYTES])
+@examples(deadline=None, max_examples=150)
+@given(st.lists(TEXTS), st.integers(1, 6))
+def test_texts_in_parts_give_the_ids_of_whole_texts(name, texts, part_bytes):
+    ids, offsets = ours(name).encode(pa.array(texts, pa.string()), part_bytes)
+    found = pa.LargeListArray.from_arrays(offsets, ids).to_pylist()
+    assert found == [library(name)(text or "") for text in texts]
+
+
 @pytest.mark.parametrize("name", [WORD_ENDS, PIECES, BYTES])
 def test_texts_are_cut_at_words(name):
     pre_tokens, _ = ours(name).pre_tokens(pa.array(["a b,  c\nd"]))
@@ -74,7 +82,7 @@ def test_a_tokenizer_that_merges_words_is_not_cut_there(tmp_path):
     vocabulary = {"a": 0, " ": 1, "a ": 2, "a a": 3}
     model = tokenizers.Tokenizer(tokenizers.models.BPE(vocabulary, [("a", " "), ("a ", "a")]))
     model.save(path := str(tmp_path / "phrases.json"))
-    assert split(*Tokenizer(path).encode(pa.array(["a a", "a"]))) == [[3], [0]]
+    assert split(*Tokenizer(path).encode(pa.array(["a a", "a"]), part_bytes=1)) == [[3], [0]]
 
 
 @examples(deadline=None)
@@ -138,13 +146,19 @@ def test_the_longest_piece_must_be_a_power_of_two(spark):
         decompose(documents(spark, []), ours(WORD_ENDS), end_id=1, max_length=2000)
 
 
-def test_summaries_are_merged_in_a_tree_that_loses_none(spark, monkeypatch):
-    assert list(token_counts._merge_levels(800_000)) == [12_500, 196, 8]
-    monkeypatch.setattr(token_counts, "_FAN_IN", 2)
-    monkeypatch.setattr(token_counts, "_LAST_MERGE_TASKS", 1)
-    docs = spark.range(5, numPartitions=5).selectExpr("repeat('k', int(id) + 1) AS text")
-    tokenizer = Tokenizer(tokenizer_file("piece_bpe_32k.model"))
+def test_the_table_learns_from_every_partition(spark):
+    docs = spark.range(5_000, numPartitions=5).selectExpr("repeat('k', int(id / 1000) + 1) AS text")
+    tokenizer = ours(PIECES)
     pre_tokens = tokenizer.pre_tokens(docs.toArrow()["text"].combine_chunks())[0].unique()
     expected = tokenizer.encode_distinct(pre_tokens).value_lengths().to_pylist()
-    table = frequent_lengths(docs, tokenizer)
+    table = frequent_lengths(docs, tokenizer, sample_documents=200)
     assert len(expected) == 5 and table.lookup(pre_tokens).tolist() == expected
+
+
+@pytest.mark.parametrize("sample_documents", [0, 3])
+def test_no_count_depends_on_the_sample_or_on_the_length_of_a_text(spark, corpus, sample_documents):
+    given = [*corpus, (99, "Straße 7, über\n  alles " * 220_000)]
+    docs = documents(spark, given)
+    table = frequent_lengths(docs, ours(PIECES), sample_documents=sample_documents)
+    expected = [(n, len(library(PIECES)(text or ""))) for n, text in given]
+    assert_same_rows(rows(count_tokens(docs, ours(PIECES), table), "doc_id", "n_tokens"), expected)
