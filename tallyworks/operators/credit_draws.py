@@ -5,6 +5,9 @@ credit of each day. Laid end to end in the order in which it is drawn, that cred
 which follows from the total asked for on each date. An override takes the stretch of the tape
 between the running totals before and after it. So a giver's overrides need not meet in one task,
 however many they are.
+
+Overrides that name only a country draw on that country's credit alone, and likewise for types. A
+giver who always names just the one, or always just the other, has a separate tape for each label.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ NAMED = ["country", "document_type"]
 GIVER = [*SLICE, "from_member"]
 TAKES = "array<struct<entry_date: date, credit: bigint>>"
 
+_TAPE = [*GIVER, *NAMED]
+
 
 @built_once
 def lone_takes() -> Column:
@@ -38,18 +43,18 @@ def lone_takes() -> Column:
 
 
 def with_like_takes(requests: DataFrame, givers: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``takes`` to the requests of ``givers`` who have ``balances`` and only like requests."""
+    """Add ``takes`` to the requests of ``givers`` with ``balances``, whose tapes don't overlap."""
     own = join_lookup(requests, givers.select(*GIVER), GIVER, "left_semi")
     # Any one count fits a bigint, but a sum of them need not.
     asking = own.withColumn("asked", F.greatest("credit", F.lit(0)).cast("decimal(28,0)"))
-    queued = materialize(with_running_total(asking, "asked", "up_to", order, GIVER))
+    queued = materialize(with_running_total(asking, "asked", "up_to", order, _TAPE))
     queued = queued.withColumn("after", F.col("up_to") - F.col("asked"))
 
     tapes = _tapes(queued, givers)
     # Once the days are used up, credit that is left in the week alone goes to the next in line.
-    late = join_lookup(queued, tapes.select(*GIVER, "in_days"), GIVER).where("after >= in_days")
-    first_late = late.groupBy(*GIVER).agg(F.min("after").alias("first_late"))
-    drawing = join_lookup(queued, materialize(tapes.join(first_late, GIVER, "left")), GIVER)
+    late = join_lookup(queued, tapes.select(*_TAPE, "in_days"), _TAPE).where("after >= in_days")
+    first_late = late.groupBy(*_TAPE).agg(F.min("after").alias("first_late"))
+    drawing = join_lookup(queued, materialize(tapes.join(first_late, _TAPE, "left")), _TAPE)
 
     def stretch(take: Column, number: Column) -> Column:
         start = _total(F.slice("tape", 1, number))
@@ -62,8 +67,8 @@ def with_like_takes(requests: DataFrame, givers: DataFrame, order: Sequence[str]
 
 
 def _tapes(queued: DataFrame, givers: DataFrame) -> DataFrame:
-    """Each giver's ``tape``, with its length ``in_days``, and the credit available ``in_week``."""
-    on_dates = queued.groupBy(*GIVER, "credit_date").agg(F.sum("asked").alias("asked"))
+    """Each ``tape``, with its length ``in_days``, and the credit available ``in_week``."""
+    on_dates = queued.groupBy(*_TAPE, "credit_date").agg(F.sum("asked").alias("asked"))
     dates = F.sort_array(F.collect_list(F.struct("credit_date", "asked"))).alias("dates")
 
     def extend(tape: Column, on_date: Column) -> Column:
@@ -71,10 +76,11 @@ def _tapes(queued: DataFrame, givers: DataFrame) -> DataFrame:
         return _drawn(tape, on_date["credit_date"], _total(tape) + wanted)
 
     return materialize(
-        givers.join(on_dates.groupBy(*GIVER).agg(dates), GIVER)
+        givers.select(*GIVER, "balances")
+        .join(on_dates.groupBy(*_TAPE).agg(dates), GIVER)
         .withColumn("in_week", _available(F.col("balances")))
         .withColumn("tape", F.aggregate("dates", F.array().cast(TAKES), extend))
-        .select(*GIVER, "tape", _total(F.col("tape")).alias("in_days"), "in_week")
+        .select(*_TAPE, "tape", _total(F.col("tape")).alias("in_days"), "in_week")
     )
 
 

@@ -5,8 +5,8 @@ counts that overrides draw on, as one array of *balances* per giver and slice.
 
 Most overrides are *lone*: the only one of their giver in the slice, with nothing received before.
 They depend on the balances alone and are settled by a Spark expression. So are, by running totals,
-those of a busy giver who receives nothing meanwhile and always names the same country and type
-(see ``credit_draws``).
+those of a busy giver who receives nothing meanwhile and always names the same country and type,
+or always just a country, or always just a type (see ``credit_draws``).
 
 The others are folded in order. A slice with many is split into *shards*, each a range of givers. A
 giver's balance depends on other shards only through what they receive. So the shards are folded
@@ -140,13 +140,14 @@ def _givers(requests: DataFrame, busy_above: int) -> DataFrame:
         for edge in ("min", "max")
     ]
     first = "min(request) FILTER (WHERE gives)"
-    is_alike = " AND ".join(
-        f"min(if(gives, request.{c}, NULL)) = max(if(gives, request.{c}, NULL))" for c in NAMED
-    )
+    country, kind = (f"if(gives, request.{name}, NULL)" for name in NAMED)
+    has_tapes = f"""min({country}) = max({country}) AND min({kind}) = max({kind})
+        OR min({country}) != '' AND max({kind}) = '' OR min({kind}) != '' AND max({country}) = ''"""
     receives_meanwhile = "min(if(gives, NULL, request)) < max(if(gives, request, NULL))"
     role = f"""CASE WHEN {receives_meanwhile} THEN 'chained'
         WHEN count_if(gives) = 1 THEN 'lone'
-        WHEN count_if(gives) > {busy_above} AND {is_alike} THEN 'run' ELSE 'chained' END AS role"""
+        WHEN count_if(gives) > {busy_above} AND ({has_tapes}) THEN 'run'
+        ELSE 'chained' END AS role"""
     figures = map(F.expr, ["count_if(gives) AS gifts", f"{first} AS first", role, *labels])
     roles = sides.groupBy(*SLICE, F.col("member").alias("from_member")).agg(*figures)
     return roles.where("gifts > 0")

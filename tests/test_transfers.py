@@ -129,6 +129,41 @@ def test_busy_givers_of_like_overrides_are_settled_without_the_fold(spark, table
     assert folded == [1] and sum(daily == 0 < weekly for *_, daily, weekly in found) > 5
 
 
+def test_a_busy_giver_is_folded_only_if_their_labels_compete_for_credit(spark, tables, folded):
+    chance, days = random.Random(2), [FRI, MON, TUE, WED]
+    countries = [{"country": name} for name in ("East", "North", "South")]
+    kinds = [{"document_type": name} for name in ("KG", "KR", "RE")]
+    givers = {
+        "By country": [countries[0], countries[2], {"country": "West"}],
+        "By type": kinds,
+        "By either": [*countries, *kinds],
+        "By country or not": [*countries, {}],
+    }
+    invoices = [
+        {"team_member": giver, "entry_date": day} | chance.choice(countries) | chance.choice(kinds)
+        for giver in givers
+        for day in chance.choices(days, k=70)
+    ]
+    overrides = [
+        {"from_member": giver, "credit_date": day, "credit_count": chance.randrange(7)}
+        | chance.choice(labels)
+        for giver, labels in givers.items()
+        for day in chance.choices(days, k=30)
+    ]
+    roster = [*givers, "Bo"]
+    members = [{"team_member": name} for name in roster]
+    data = tables(team_members=members, invoices=invoices, credit_overrides=overrides)
+    stored = (read_table(data, "invoices"), set(roster), read_table(data, "credit_overrides"))
+    assert_same_rows(moves(spark, data, shard_overrides=100), by_hand.transferred(*stored))
+    assert folded == [60]
+
+    book = CreditBook(Warehouse(spark, data))
+    given = (book.earned, book.slices, book.team_members, book.overrides)
+    by_tapes, in_turn = (transfers.settle(*given, size) for size in (100, 1000))
+    assert rows(by_tapes, "override_id", "takes") == rows(in_turn, "override_id", "takes")
+    assert folded == [60, 60, 120]
+
+
 def test_the_bridge_explains_each_total(spark, tables):
     envoy = {"is_csv": 2, "document_type": "1H"}
     data = tables(
