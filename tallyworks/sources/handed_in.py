@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.frames import union_all
+from tallyworks.operators.membership import may_be_among
 from tallyworks.sources.filesystem import Folder
 
 TABLES = ("raw_files", "upload_files")
 LISTING = ["source", "file_id", "folder", "file_name", "modified_at", "file_size"]
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# A scan is told the ids of up to this many files; for more, only the span of their times.
+# A scan is told the ids of up to this many files; for more, it gets a Bloom filter of them.
 NAMED_FILES = 20_000
 
 
@@ -82,7 +83,7 @@ def fetch(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``files`` that a listing from ``unseen`` asks for, with their ``digest``.
 
     They are picked by a filter that reaches the scan, so no bytes go through a join. Beyond
-    ``NAMED_FILES``, it also lets through the other files from the same span of time.
+    ``NAMED_FILES``, it also lets through a rare other file from the same span of time.
     """
     named = wanted.limit(NAMED_FILES + 1).agg(F.collect_list("file_id")).scalar()
     span = [edge("modified_at").cast("string") for edge in (F.min, F.max)]
@@ -93,4 +94,6 @@ def fetch(files: DataFrame, wanted: DataFrame) -> DataFrame:
     if len(ids) <= NAMED_FILES:
         asked += f" AND file_id IN ({', '.join(f'{file_id}L' for file_id in ids)})"
     fetched = files.where(asked).withColumn("digest", digest())
+    if len(ids) > NAMED_FILES:
+        fetched = fetched.where(may_be_among(wanted, ["source", "file_id", "modified_at"]))
     return fetched.dropDuplicates(["digest"]) if copies > 1 else fetched

@@ -100,7 +100,7 @@ def test_of_equal_versions_the_one_among_the_uploads_wins(spark, tables, out):
     assert Warehouse(spark, out).read("erp_rows").first().cells[0].cell_text == "upload"
 
 
-@pytest.mark.parametrize(("named_files", "hours_later"), [(100, -1), (0, 1)])
+@pytest.mark.parametrize(("named_files", "hours_later"), [(100, -1), (0, 1), (0, -1)])
 def test_only_new_files_that_a_table_takes_are_opened(
     spark, tables, tmp_path, out, monkeypatch, named_files, hours_later
 ):
