@@ -25,10 +25,10 @@ _PLACES_PER_TASK = 16
 
 
 def by_place(rows: DataFrame, places: int) -> GroupedData:
-    """Rows grouped by ``place``. Hashing the numbers would leave some tasks without any."""
+    """Rows grouped by ``place``, equally many places to a task, which hashing would not give."""
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(min(usual, places), -(-places // _PLACES_PER_TASK))
-    return rows.repartitionById(tasks, "place").groupBy("place")
+    per_task = min(max(places // usual, 1), _PLACES_PER_TASK)
+    return rows.repartitionById(-(-places // per_task), "place").groupBy("place")
 
 
 @dataclass(frozen=True)
