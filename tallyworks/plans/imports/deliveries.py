@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property, partial
+from itertools import compress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import has_extension
 from tallyworks.operators.frames import union_all
 from tallyworks.operators.lookups import join_large, join_lookup
 from tallyworks.session import materialize, side_by_side
-from tallyworks.sources import handed_in, landing, large_csv
+from tallyworks.sources import file_parts, handed_in, landing
+from tallyworks.sources.snapshot_files import TEXT_FORMATS
 from tallyworks.sources.warehouse import Transaction, Warehouse, partitions_touched
 
 RECEIPTS = "landed_files"
@@ -79,16 +81,27 @@ class Delivery:
     @cached_property
     def _records(self) -> DataFrame:
         wanted = self._new.where("table_name IS NOT NULL")
-        files, parts = self._files, None
-        is_large = has_extension("file_name", "csv") & (F.col("file_size") > large_csv.PART_BYTES)
-        if self._folder and not wanted.where(is_large).isEmpty():
+        files, parts = self._files, {}
+        for extension in self._large_formats(wanted):
             # Read by byte ranges, such a list never has to fit a row or a task.
-            lines = handed_in.lines_in_folder(self._warehouse.spark, self._folder).where(is_large)
-            lines = handed_in.fetch(lines, wanted).selectExpr("digest AS file", "split", "line")
+            reader, is_large = TEXT_FORMATS[extension], _is_large(extension)
+            lines = handed_in.lines_in_folder(self._warehouse.spark, self._folder, reader.SEPARATOR)
+            lines = handed_in.fetch(lines.where(is_large), wanted)
+            parts[extension] = join_lookup(
+                reader.parts_of_lines(lines.selectExpr("digest AS file", "split", "line")),
+                wanted.where(is_large).selectExpr("digest AS file", "list_name", "file_size"),
+                ["file"],
+            )
             files = files.where(~is_large)
-            parts = large_csv.parts_of_lines(lines, large_csv.PART_BYTES)
         return landing.read_records(landing.with_target(handed_in.fetch(files, wanted)), parts)
 
+    def _large_formats(self, wanted: DataFrame) -> list[str]:
+        """The extensions of the wanted lists that lie in a folder and are too large for a task."""
+        if not self._folder:
+            return []
+        found = wanted.agg(*[F.bool_or(_is_large(name)) for name in TEXT_FORMATS]).first()
+        return list(compress(TEXT_FORMATS, found))
+
     def _stage(self, tx: Transaction, table: str) -> None:
         """Add a table's new rows. Earlier ones are rewritten only if some must go or change."""
         own = self._receipts_of(table)
@@ -122,3 +135,7 @@ class Delivery:
             kept = kept.withColumn("file_id", F.coalesce("file_no", "file_id"))
         arriving = self._arriving(table)
         return arriving.union(kept.select(arriving.columns))
+
+
+def _is_large(extension: str) -> Column:
+    return has_extension("file_name", extension) & (F.col("file_size") > file_parts.PART_BYTES)

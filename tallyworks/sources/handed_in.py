@@ -38,9 +38,9 @@ def from_folder(spark: SparkSession, path: str) -> DataFrame:
     return described(files, path, F.col("content").alias("file_bytes"))
 
 
-def lines_in_folder(spark: SparkSession, path: str) -> DataFrame:
+def lines_in_folder(spark: SparkSession, path: str, separator: bytes = b"\n") -> DataFrame:
     """The same files, one ``line`` of bytes to a row. Each task reads one ``split`` of a file."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.text(path, lineSep=separator.decode(), recursiveFileLookup=True)
     split = F.col("_metadata.file_block_start").alias("split")
     return described(lines, path, split, F.col("value").cast("binary").alias("line"))
 

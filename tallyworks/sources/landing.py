@@ -14,7 +14,7 @@ Every version that was ever handed in has a *receipt*, which says what became of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 from typing import Any
 
@@ -30,7 +30,7 @@ from tallyworks.operators.lookups import join_large, join_lookup
 from tallyworks.operators.rowwise import flat_map
 from tallyworks.operators.snapshots import list_of_file
 from tallyworks.schemas import INPUT_TABLES
-from tallyworks.sources import large_csv
+from tallyworks.sources import file_parts
 from tallyworks.sources.snapshot_files import (
     DECODED,
     TEXT_FORMATS,
@@ -85,8 +85,8 @@ def with_target(files: DataFrame) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame, parts: DataFrame | None = None) -> DataFrame:
-    """The checkpointed records of the files with a target, and of large lists given in ``parts``.
+def read_records(files: DataFrame, parts: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """The checkpointed records of the files with a target, and of large lists' ``parts``.
 
     Every file gives at least one row, if only one without a position, and an unreadable file ends
     with a ``problem``.
@@ -94,7 +94,8 @@ def read_records(files: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     taken = files.where("table_name IS NOT NULL").selectExpr(
         "digest AS file", "table_name", "list_name", "file_name", "file_bytes"
     )
-    decoded = flat_map(spread(taken, "file"), partial(_records_of, large_csv.PART_BYTES), _RECORDS)
+    records_of = partial(_records_of, file_parts.PART_BYTES)
+    decoded = flat_map(spread(taken, "file"), records_of, _RECORDS)
     return with_parts_read(decoded, parts).withColumnRenamed("file", "digest")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, repeat
+from itertools import chain, repeat
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 from tallyworks.functions.text import decode_utf8
 from tallyworks.operators.frames import union_all
 from tallyworks.operators.lookups import join_lookup
-from tallyworks.operators.rowwise import flat_map, fold_groups, map_rows
+from tallyworks.operators.rowwise import flat_map, fold_groups
 from tallyworks.schemas import CELLS
 from tallyworks.session import materialize
+from tallyworks.sources import file_parts
+from tallyworks.sources.file_parts import PART
 
-PART_BYTES = 8 << 20
+SEPARATOR = b"\n"
 
 Record = list[tuple[str, str | None]]
 
-_PART = ["file", "start"]
 _READING = "struct<records: bigint, ends_quoted: boolean, continued: int>"
 
 
@@ -43,30 +44,9 @@ def as_record(headings: list[str], values: list[str]) -> Record:
     return list(dict(zip(headings, chain(values, repeat(None)), strict=False)).items())
 
 
-def cut(content: bytes, part_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """The start and content of each part of a file that is held in memory."""
-    start = 0
-    while start < len(content):
-        end = content.find(b"\n", start + part_bytes - 1) + 1 or len(content)
-        yield start, content[start:end]
-        start = end
-
-
-def parts_of_lines(lines: DataFrame, part_bytes: int) -> DataFrame:
-    """Parts from a text scan's ``file``, ``split`` (its first byte) and ``line``, in its tasks."""
-
-    def gather(rows: Iterator[Any]) -> Iterator[tuple]:
-        for (file, start), own in groupby(rows, lambda row: (row.file, row.split)):
-            content = bytearray()
-            for row in own:
-                if len(content) >= part_bytes:
-                    yield file, start, bytes(content)
-                    # Only the order of the starts matters, and no split has more parts than bytes.
-                    start, content = start + 1, bytearray()
-                content += row.line + b"\n"
-            yield file, start, bytes(content)
-
-    return map_rows(lines, gather, f"file {dict(lines.dtypes)['file']}, start bigint, part binary")
+def parts_of_lines(lines: DataFrame) -> DataFrame:
+    """Parts from a text scan that ends lines at ``SEPARATOR``."""
+    return file_parts.of_lines(lines, SEPARATOR)
 
 
 def records(parts: DataFrame) -> DataFrame:
@@ -74,26 +54,19 @@ def records(parts: DataFrame) -> DataFrame:
 
     A file without records gives one row without them, with a ``problem`` unless it is UTF-8.
     """
-    file = f"file {dict(parts.dtypes)['file']}"
+    file = file_parts.file_field(parts)
     text = decode_utf8("part")
     text = F.when(F.col("start") == 0, F.regexp_replace(text, r"\A\x{FEFF}", "")).otherwise(text)
     readings = f"{file}, start bigint, text string, unquoted {_READING}, quoted {_READING}"
-    skimmed = materialize(flat_map(parts.select(*_PART, text.alias("text")), _skim, readings))
+    skimmed = materialize(flat_map(parts.select(*PART, text.alias("text")), _skim, readings))
     summaries = skimmed.withColumn("is_text", F.isnotnull("text")).drop("text")
     plan = f"{file}, start bigint, before bigint, continued int, owner bigint, problem string"
     planned = materialize(fold_groups(summaries, ["file"], ["is_text", "start"], _settle, plan))
 
-    placed = join_lookup(skimmed, planned.where("start IS NOT NULL"), _PART)
-    piece = F.struct("start", F.left("text", "continued").alias("text"))
-    endings = materialize(
-        placed.where("continued > 0")
-        .groupBy("file", "owner")
-        .agg(F.array_join(F.sort_array(F.collect_list(piece))["text"], "").alias("ending"))
-        .withColumnRenamed("owner", "start")
-    )
-    whole = join_lookup(placed.where("before IS NOT NULL"), endings, _PART, "left").selectExpr(
-        "file", "before", "concat(substr(text, continued + 1), ifnull(ending, '')) AS text"
-    )
+    placed = join_lookup(skimmed, planned.where("start IS NOT NULL"), PART)
+    owners, followers = placed.where("before IS NOT NULL"), placed.where("continued > 0")
+    whole = file_parts.with_endings(owners, followers, F.left("text", "continued"))
+    whole = whole.select("file", "before", "text")
     headings = flat_map(whole.where("before = 0"), _headings, f"{file}, headings array<string>")
     headed = join_lookup(whole, materialize(headings), ["file"])
     parsed = flat_map(headed, _parse, f"{file}, position bigint, cells {CELLS}")

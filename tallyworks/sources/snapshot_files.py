@@ -1,13 +1,12 @@
 """Records of mailbox list exports, whose format and headings differ from file to file.
 
 Spark's CSV and JSON readers need one schema for all files, so each task decodes its own files
-into heading and text pairs. A large CSV file is only cut there, and parsed by many tasks.
+into heading and text pairs. A large file is only cut there, and parsed by many tasks.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from typing import Any
 
@@ -21,14 +20,19 @@ from tallyworks.operators.rowwise import flat_map
 from tallyworks.operators.snapshots import list_of_file
 from tallyworks.schemas import CELLS
 from tallyworks.session import materialize
-from tallyworks.sources import large_csv
-from tallyworks.sources.large_csv import Record, as_record, cut, rows_of
+from tallyworks.sources import file_parts, large_csv, large_json
+from tallyworks.sources.file_parts import PART, cut
+from tallyworks.sources.large_csv import Record, as_record, rows_of
+from tallyworks.sources.large_json import loads, record_keys, records_of
 from tallyworks.sources.workbooks import headed_rows
 
-TEXT_FORMATS = ("csv", "json")
-DECODED = f"position bigint, cells {CELLS}, problem string, part binary"
+# By extension, the reader of files that are too large for one task.
+TEXT_FORMATS = {"csv": large_csv, "json": large_json}
+DECODED = f"""position bigint, cells {CELLS}, problem string,
+    large struct<format: string, list_name: string, file_size: bigint, part: binary>"""
 
 _PARTS_PER_TASK = 2
+_SEPARATORS = {extension: reader.SEPARATOR for extension, reader in TEXT_FORMATS.items()}
 
 
 def route(raw_files: DataFrame) -> DataFrame:
@@ -43,15 +47,16 @@ def scan(routed_files: DataFrame) -> DataFrame:
     key = F.struct("file_id", "list_name").alias("file")
     files = files.select(key, "list_name", "file_name", "file_bytes")
     schema = f"file struct<file_id: bigint, list_name: string>, {DECODED}"
-    records = with_parts_read(flat_map(files, partial(decode, large_csv.PART_BYTES), schema))
+    records = with_parts_read(flat_map(files, partial(decode, file_parts.PART_BYTES), schema))
     return records.selectExpr("file.*", "position AS record_no", "cells", "problem")
 
 
 def decode(part_bytes: int, file: Any) -> Iterator[tuple]:
-    """A file's key ``file`` and ``DECODED``: its records, or a large CSV file's parts instead."""
-    if file.file_name.lower().endswith(".csv") and len(file.file_bytes) > part_bytes:
-        parts = cut(file.file_bytes, part_bytes)
-        yield from ((file.file, start, None, None, part) for start, part in parts)
+    """A file's key ``file`` and ``DECODED``: its records, or a large text file's parts instead."""
+    extension, size = _extension(file.file_name), len(file.file_bytes)
+    if extension in _SEPARATORS and size > part_bytes:
+        for start, part in cut(file.file_bytes, _SEPARATORS[extension], part_bytes):
+            yield file.file, start, None, None, (extension, file.list_name, size, part)
         return
     position = 0
     try:
@@ -64,16 +69,21 @@ def decode(part_bytes: int, file: Any) -> Iterator[tuple]:
         yield file.file, None, None, str(problem), None
 
 
-def with_parts_read(decoded: DataFrame, more_parts: DataFrame | None = None) -> DataFrame:
-    """Checkpoint decoded rows, with records in place of the parts among them and of any more."""
+def with_parts_read(decoded: DataFrame, more: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Checkpoint decoded rows, with records in place of their parts and of ``more``, by format."""
     found = Observation()
-    decoded = materialize(decoded.observe(found, F.count("part").alias("parts")))
-    parts = [] if more_parts is None else [more_parts]
-    if count := found.get["parts"]:
-        own = decoded.where("part IS NOT NULL").selectExpr("file", "position AS start", "part")
-        parts.append(own.repartition(count // _PARTS_PER_TASK + 1, "file", "start"))
-    large = [materialize(large_csv.records(union_all(parts)))] if parts else []
-    return union_all([decoded.where("part IS NULL").drop("part"), *large])
+    counts = [F.count_if(F.col("large.format") == name).alias(name) for name in TEXT_FORMATS]
+    decoded = materialize(decoded.observe(found, *counts))
+    read = [decoded.where("large IS NULL").drop("large")]
+    for name, reader in TEXT_FORMATS.items():
+        parts = [more[name]] if more and name in more else []
+        if count := found.get[name]:
+            own = decoded.selectExpr("file", "position AS start", "large.*")
+            own = own.where(F.col("format") == name)
+            parts.append(own.repartition(count // _PARTS_PER_TASK + 1, *PART))
+        if parts:
+            read.append(materialize(reader.records(union_all(parts))))
+    return union_all(read)
 
 
 def cells(records: DataFrame) -> DataFrame:
@@ -83,7 +93,7 @@ def cells(records: DataFrame) -> DataFrame:
 
 def headed_records(file_name: str, content: bytes, list_name: str) -> Iterable[Record]:
     """A file's records, one at a time. Only a workbook can prove unreadable after the first."""
-    extension = file_name.rpartition(".")[2].lower()
+    extension = _extension(file_name)
     if extension == "xlsx":
         return headed_rows(content)
     text = as_text(content)
@@ -98,47 +108,19 @@ def as_text(content: bytes) -> str:
         raise UnreadableFileError("invalid_utf8") from error
 
 
+def _extension(file_name: str) -> str:
+    return file_name.rpartition(".")[2].lower()
+
+
 def _csv_records(text: str) -> Iterator[Record]:
     rows = rows_of(text.removeprefix("\N{BYTE ORDER MARK}"))
     return map(partial(as_record, next(rows, [])), rows)
 
 
-class _Number(str):
-    """A JSON number, kept exactly as it was written."""
-
-    def __bool__(self) -> bool:
-        return float(self) != 0
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
 def _json_records(text: str, list_name: str) -> Iterator[Record]:
-    try:
-        items = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-    except (ValueError, RecursionError) as error:
-        raise UnreadableFileError("invalid_json") from error
+    items = loads(text)
     if isinstance(items, dict):
-        items = next(filter(None, map(items.get, ("value", "rows", list_name))), [])
+        items = next(filter(None, map(items.get, record_keys(list_name))), [])
     if not isinstance(items, list):
         raise UnreadableFileError("no_record_array")
-    for item in items:
-        if isinstance(item, dict):
-            yield list({_cell_text(key): _cell_text(value) for key, value in item.items()}.items())
-
-
-def _cell_text(value: Any) -> str | None:
-    if value is None:
-        return None
-    text = value if isinstance(value, str) else _json_text(value)
-    # An escape can name half a surrogate pair, which no UTF-8 column can hold.
-    return text.encode(errors="replace").decode()
-
-
-def _json_text(value: Any) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_json_text(k)}:{_json_text(v)}" for k, v in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_json_text, value)) + "]"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+    return records_of(items)

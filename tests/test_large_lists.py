@@ -1,27 +1,51 @@
-"""A CSV list that many tasks read has the records that one task finds. All lists are made up."""
+"""A list that many tasks read has the records that one task finds. All lists are made up."""
 
 from __future__ import annotations
 
+import json
 import random
 
 from tallyworks import plans
 from tallyworks.errors import UnreadableFileError
-from tallyworks.sources import handed_in, large_csv, snapshot_files
+from tallyworks.sources import file_parts, handed_in, snapshot_files
 from tallyworks.sources.warehouse import Warehouse
 from tests.support.checks import assert_same_rows, rows, settings
 from tests.support.files import file, put
 
 PIECES = ["a", "bé", ",", ",", '"', '"', '""', "\n", "\n", "\r\n", "\r", " "]
 BOM = "\N{BYTE ORDER MARK}".encode()
+KEYS = ["value", "rows", "SLA_Action_Log", "", "meta", "v\\u0061lue"]
+SCALARS = ["0", "-1.50", "null", "true", '""', '"é{"', '"},{\\"a\\":["', '"\\\\"', '"{{]"']
 
 
 def jumble(seed: int, pieces: int) -> bytes:
     return "".join(random.Random(seed).choices(PIECES, k=pieces)).encode()
 
 
-def in_one_task(content: bytes) -> list[tuple]:
+def json_value(chance: random.Random, shapes: list[str]) -> str:
+    """Random JSON. Each level is one of its shapes: an (a)rray, an (o)bject or a (s)calar."""
+    shape = chance.choice(shapes[0]) if shapes else "s"
+    if shape == "s":
+        return chance.choice(SCALARS)
+    values = [json_value(chance, shapes[1:]) for _ in range(chance.randrange(len(shapes) + 2))]
+    if shape == "a":
+        return "[" + ", ".join(values) + "]"
+    return "{" + ",\n".join(f'"{chance.choice(KEYS)}": {value}' for value in values) + "}"
+
+
+def json_list(seed: int) -> bytes:
+    """A bare or wrapped list; every third has one character lost, changed or added."""
+    chance = random.Random(seed)
+    text = json_value(chance, [*(["a"], ["o", "aaaaos"])[seed % 2], "ooooas", "ssoa", "sso"])
+    if seed % 3 == 0:
+        at = chance.randrange(len(text))
+        text = text[:at] + chance.choice(["", *'{}[]",:1\\']) + text[at + chance.randrange(2) :]
+    return text.encode()
+
+
+def in_one_task(content: bytes, name: str = "a.csv") -> list[tuple]:
     try:
-        records = list(snapshot_files.headed_records("a.csv", content, ""))
+        records = list(snapshot_files.headed_records(name, content, "SLA_Action_Log"))
     except UnreadableFileError as problem:
         return [(None, (), str(problem))]
     return [(n, tuple(cells), None) for n, cells in enumerate(records, 1)] or [(None, (), None)]
@@ -34,7 +58,7 @@ def test_parts_give_the_same_records_wherever_quotes_fall(spark, tables, monkeyp
         b"a,b\n" * 9 + b"\xff\n1,2",
         b"a\n1",
     ]
-    monkeypatch.setattr(large_csv, "PART_BYTES", 6)
+    monkeypatch.setattr(file_parts, "PART_BYTES", 6)
     monkeypatch.setattr(snapshot_files, "_PARTS_PER_TASK", 200)
     given = [file(n, "a", "SLA_Action_Log.csv", content) for n, content in enumerate(contents)]
     routed = snapshot_files.route(Warehouse(spark, tables(raw_files=given)).read("raw_files"))
@@ -54,7 +78,7 @@ def test_a_large_list_in_a_folder_is_read_by_byte_ranges(spark, tables, tmp_path
         file(2, "a", "SLA_Email_Tracker.csv", content + b"\xff"),
         file(3, "a", "contacts.csv", content),
     )
-    monkeypatch.setattr(large_csv, "PART_BYTES", 300)
+    monkeypatch.setattr(file_parts, "PART_BYTES", 300)
     # With these settings, no file can be read whole.
     with settings(spark, {"files.maxPartitionBytes": "2000", "sources.binaryFile.maxLength": "99"}):
         assert handed_in.lines_in_folder(spark, uploads).select("split").distinct().count() > 3
@@ -66,3 +90,62 @@ def test_a_large_list_in_a_folder_is_read_by_byte_ranges(spark, tables, tmp_path
         ("skipped", None, 0),
         ("unreadable", "invalid_utf8", 0),
     ]
+
+
+def test_json_parts_give_the_same_records_and_verdicts(spark, tables, monkeypatch):
+    many = b'[{"a": 1}, {"a": 2}, {"a": 3}]'
+    contents = [json_list(seed) for seed in range(300)] + [
+        b'{"rows": %b, "value": [], "meta": %b}' % (many, many),
+        b'{"value": %b, "meta": %b, "value": 0, "rows": [{"b": 4}]}' % (many, many),
+        b'{"rows": %b, "value": {"inner": {"a": {}}}}' % many,
+        b'{"meta": %b}' % many,
+        b'[{"a": 1}, 1{"a": 2}]',
+        b'[{"a": 1}, {"a": 2}, {"a": NaN}]',
+        b'"only a {text} with {braces}"',
+        b"        null",
+        many + many,
+        many + b"{",
+        many[:-1] + b"}",
+        many[:-1] + b', "\xff"]',
+        BOM + many,
+    ]
+    monkeypatch.setattr(file_parts, "PART_BYTES", 6)
+    monkeypatch.setattr(snapshot_files, "_PARTS_PER_TASK", 500)
+    given = [file(n, "a", "SLA_Action_Log.JSON", content) for n, content in enumerate(contents)]
+    routed = snapshot_files.route(Warehouse(spark, tables(raw_files=given)).read("raw_files"))
+    found = snapshot_files.scan(routed).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_same_rows(
+        [(r.file_id, r.record_no, tuple(map(tuple, r.cells or ())), r.problem) for r in found],
+        [(n, *row) for n, content in enumerate(contents) for row in in_one_task(content, "a.json")],
+    )
+    assert {r.problem for r in found} == {None, "invalid_json", "invalid_utf8", "no_record_array"}
+    assert len({(row.file_id, row.task) for row in found}) > 1.2 * len(contents)
+
+
+def test_a_json_list_on_one_line_is_read_by_byte_ranges(spark, tables, tmp_path, out, monkeypatch):
+    actions = [{"Key": str(n), "Subject": '{"é": [' * (n % 90), "By": {"Id": n}} for n in range(99)]
+    content = json.dumps({"meta": [{}], "value": actions}, ensure_ascii=False).encode()
+    uploads = put(
+        tmp_path / "drop",
+        file(1, "a", "SLA_Action_Log.json", content),
+        file(2, "a", "SLA_Action_Log_2.json", content + b"{"),
+        file(3, "a", "SLA_Action_Log_3.json", BOM + content),
+    )
+    monkeypatch.setattr(file_parts, "PART_BYTES", 300)
+    # With these settings, no file can be read whole.
+    limits = {"files.maxPartitionBytes": "15000", "sources.binaryFile.maxLength": "99"}
+    with settings(spark, limits):
+        receipts = plans.land_files(spark, tables(), out, uploads)
+    landed = rows(Warehouse(spark, out).read("snapshot_rows"), "row_id", "cells")
+    assert [dict(map(tuple, cells)) for _, cells in landed] == [
+        action | {"By": f'{{"Id":{n}}}'} for n, action in enumerate(actions)
+    ]
+    assert rows(receipts, "status", "problem", "row_count") == [
+        ("current", None, len(actions)),
+        *[("unreadable", "invalid_json", 0)] * 2,
+    ]
+
+
+def test_a_deeply_nested_value_becomes_its_text():
+    nested = '[{"b":[1.0,"x",null],"c":' * 700 + "{}" + "}]" * 700
+    assert in_one_task(f'[{{"a": {nested}}}]'.encode(), "a.json") == [(1, (("a", nested),), None)]
