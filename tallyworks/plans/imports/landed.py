@@ -57,6 +57,11 @@ def logged_runs(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_own(RUNS, _RUN)
 
 
+def has_due(warehouse: Warehouse, files: DataFrame) -> bool:
+    """Whether ``import_due`` would change any date."""
+    return bool(_due_dates(warehouse, exports.choose_files(files, False, "digest")))
+
+
 def import_due(
     warehouse: Warehouse,
     files: DataFrame,
@@ -70,8 +75,7 @@ def import_due(
     chosen = materialize(exports.choose_files(files, False, "upload", "digest"))
     if rebuild and chosen.isEmpty():
         raise NoInputError("no usable export file for any date")
-    news = differences(chosen.select(*_CHOICE), warehouse.read_own(steps.CHOSEN_EXPORTS, _CHOICE))
-    dates = None if rebuild else partitions_touched("invoices", news)
+    dates = None if rebuild else _due_dates(warehouse, chosen)
     due = chosen.where(steps.of_dates(dates))
     _run(warehouse, dates, due, due, policy)
 
@@ -97,6 +101,11 @@ def import_date(
         _run(warehouse, [day], chosen, exports.choose_files(own, False, "digest"), policy)
 
 
+def _due_dates(warehouse: Warehouse, chosen: DataFrame) -> list[date]:
+    news = differences(chosen.select(*_CHOICE), warehouse.read_own(steps.CHOSEN_EXPORTS, _CHOICE))
+    return partitions_touched("invoices", news)
+
+
 def _run(
     warehouse: Warehouse,
     dates: list[date] | None,

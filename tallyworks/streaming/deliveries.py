@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.domain import DEFAULT_UPLOAD_POLICY, UploadPolicy
 from tallyworks.operators import ingest
+from tallyworks.operators.frames import union_all
 from tallyworks.plans.imports import landed
 from tallyworks.plans.imports.deliveries import RECEIPTS, Delivery
 from tallyworks.schemas import INPUT_TABLES
-from tallyworks.sources import handed_in
+from tallyworks.sources import handed_in, landing
 from tallyworks.sources.warehouse import Warehouse
 from tallyworks.streaming import runner
 
@@ -27,30 +29,40 @@ def stream_deliveries(
 
     Each micro-batch is one run of ``import_deliveries``, and the two can take turns on a store.
     The stream carries only the listing, so a file that has a receipt is not read again, not even
-    when a batch is replayed. Spark announces a path only once, so a workbook that is overwritten
-    in place starts no batch: it is picked up with the next one, or when the stream next starts.
+    when a batch is replayed.
+
+    Spark announces a path only once. So a workbook starts no batch if it is overwritten in place,
+    or was still empty when it was announced. It is picked up with the next batch of newer files,
+    or when the stream has drained the folder; an overwritten one also when the stream next starts.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
 
-    def take_in(delivery: Delivery) -> None:
-        delivery.commit()
-        landed.import_due(warehouse, landed.current_exports(warehouse), policy=policy)
+    def take_in(announced: DataFrame, only_if_due: bool = False) -> None:
+        Delivery(warehouse, drop_dir, ["erp_rows"], announced).commit()
+        files = landed.current_exports(warehouse)
+        if not only_if_due or landed.has_due(warehouse, files):
+            landed.import_due(warehouse, files, policy=policy)
+
+    def listing() -> DataFrame:
+        return handed_in.from_folder(spark, drop_dir).select(handed_in.LISTING)
 
-    def overwritten() -> DataFrame:
-        listed = handed_in.from_folder(spark, drop_dir).select(handed_in.LISTING)
-        return listed.join(warehouse.read(RECEIPTS), "file_id", "left_semi")
+    def received(listed: DataFrame) -> DataFrame:
+        return listed.join(warehouse.read_own(RECEIPTS, landing.RECEIPTS), "file_id", "left_semi")
 
     def on_batch(announced: DataFrame, _: int) -> None:
-        if drop_dir and warehouse.holds(RECEIPTS):
-            announced = overwritten().unionByName(announced).distinct()
-        take_in(Delivery(warehouse, drop_dir, ["erp_rows"], announced))
+        if drop_dir:
+            # Files are announced oldest first, so no later batch is meant for any older than these.
+            listed, oldest = listing(), announced.agg(F.min("modified_at")).scalar()
+            passed = listed.where(F.col("modified_at") < oldest)
+            announced = union_all([received(listed), passed, announced]).distinct()
+        take_in(announced)
 
-    if drop_dir and warehouse.holds(RECEIPTS):
-        unannounced = Delivery(warehouse, drop_dir, ["erp_rows"], overwritten())
-        if not unannounced.is_empty():
-            take_in(unannounced)
+    if drop_dir and poll_seconds is not None and warehouse.holds(RECEIPTS):
+        take_in(received(listing()), only_if_due=True)
     arrivals = _arrivals(spark, data_dir, drop_dir, files_per_batch)
     runner.follow(arrivals, warehouse, "stream_deliveries", on_batch, poll_seconds)
+    if drop_dir and poll_seconds is None and warehouse.holds(RECEIPTS):
+        take_in(listing(), only_if_due=True)
     invoices = warehouse.read_own("invoices", INPUT_TABLES["invoices"])
     return ingest.as_loaded_rows(invoices).drop("row_id")
 

@@ -152,6 +152,24 @@ def test_following_a_folder_ends_in_the_tables_of_one_import(
         assert rows(one) == rows(other)
 
 
+def test_a_workbook_that_was_still_empty_when_announced_is_not_lost(
+    spark, tables, tmp_path, out, monkeypatch
+):
+    data, drop = tables(), tmp_path / "drop"
+    uploads = put(drop, file(1, "a/incoming", OF_JULY, b""))
+    assert streaming.stream_deliveries(spark, data, out, uploads).isEmpty()
+    put(drop, file(1, "a/incoming", OF_JULY, export("copied"), hours_later=1))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ingest, "ledger", failing)
+        streaming.stream_deliveries(spark, data, out, uploads)
+    streaming.stream_deliveries(spark, data, out, uploads)
+    assert stored(spark, out) == [(JULY, "copied")]
+
+    runs = Warehouse(spark, out).report("import_runs")
+    streaming.stream_deliveries(spark, data, out, uploads)
+    assert Warehouse(spark, out).report("import_runs") == runs
+
+
 def test_the_delivery_tables_can_be_followed_too(spark, tables):
     data = tables(
         raw_files=[file(1, "a/incoming", OF_JUNE, export("raw"))],
