@@ -26,6 +26,10 @@ class Folder:
         """Whether there is a file or folder of this name."""
         return self._fs.exists(self._hadoop_path(self / name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def matching(self, pattern: str) -> list[str]:
         """The last name of every path that matches a glob pattern, in order."""
         return [status.getPath().getName() for status in self._glob(pattern)]
