@@ -6,6 +6,7 @@ The results are reports: where an operator gives texts or tokens, a digest stand
 from __future__ import annotations
 
 from itertools import combinations_with_replacement
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from tallyworks.llm.token_counts import count_tokens
 from tallyworks.llm.tokenizer import Tokenizer, tokenizer_file
 from tallyworks.llm.whitening import fit_whitening, usable, whiten
 from tallyworks.session import materialize
+from tallyworks.sources.filesystem import Folder
 
 FOLDS = 5
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -46,9 +48,12 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder. One too small to give every core a split is dealt out by its key."""
     table = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    is_small = 2 * size <= cores * _SMALLEST_SPLIT_BYTES and 2 * len(table.inputFiles()) <= cores
+    cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
+    if 2 * len(files) > cores:
+        return table
+    paths = (unquote(file).rpartition("/") for file in files)
+    size = sum(Folder(spark, folder).size(file) for folder, _, file in paths)
+    is_small = 2 * size <= cores * _SMALLEST_SPLIT_BYTES
     return table.repartition(cores, table.columns[0]) if is_small else table
 
 

@@ -217,3 +217,16 @@ def test_every_verbatim_benchmark_item_is_reported(spark, small_sample):
     verbatim = {(d["doc_id"], i["item_id"]) for d in docs for i in items if i["text"] in d["text"]}
     found = set(rows(queries.benchmark_leaks(spark, small_sample), "doc_id", "item_id"))
     assert verbatim and verbatim <= found and len(found) < len(docs) / 20
+
+
+def test_only_a_small_table_is_dealt_out_to_all_cores(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "data 100%25 +é"
+    folder.mkdir()
+    pq.write_table(pa.table({"doc_id": range(100)}), folder / "documents.parquet")
+
+    def partitions() -> int:
+        return queries.read_table(spark, str(folder), "documents").rdd.getNumPartitions()
+
+    assert partitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(queries, "_SMALLEST_SPLIT_BYTES", 1)
+    assert partitions() == 1
