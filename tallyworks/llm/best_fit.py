@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -68,7 +69,7 @@ class PackingRules:
     @property
     def longest_piece(self) -> int:
         """The most tokens that one piece can have under all limits."""
-        return min(self.max_tokens, int(self.capacities[2] ** 0.5))
+        return _longest_fit(self.capacities)
 
     def misfit(self, residuals: np.ndarray, needs: np.ndarray) -> np.ndarray:
         """For each row of residual capacities, a score that is least where a piece should go."""
@@ -159,11 +160,11 @@ def plan_sequences(counts: Mapping[int, int], rules: PackingRules) -> list[Kind]
     if not all(1 <= length <= rules.longest_piece for length in counts):
         raise ValueError(f"every piece must have from 1 to {rules.longest_piece} tokens")
     kinds: list[Kind] = []
-    residuals = np.empty((2 * len(counts), 3), np.int64)
+    residuals, room = np.empty((2 * len(counts), 3), np.int64), np.empty(2 * len(counts), np.int32)
     for length, waiting in sorted(counts.items(), reverse=True):
         needs = np.array([length, 1, length**2])
         while waiting:
-            fitting = np.flatnonzero((residuals[: len(kinds)] >= needs).all(axis=1))
+            fitting = np.flatnonzero(room[: len(kinds)] >= length)
             if len(fitting):
                 at = fitting[rules.misfit(residuals[fitting], needs).argmin()]
                 (runs, available), residual = kinds[at], residuals[at]
@@ -183,9 +184,16 @@ def plan_sequences(counts: Mapping[int, int], rules: PackingRules) -> list[Kind]
             else:
                 runs = (*runs, (length, each))
             kinds[at : at + 1], residuals[at] = [Kind(runs, filled)], residual - each * needs
+            room[at] = _longest_fit(residuals[at])
     return kinds
 
 
+def _longest_fit(residual: np.ndarray) -> int:
+    """The longest piece for which all three residual capacities suffice."""
+    tokens, documents, attention = residual.tolist()
+    return min(tokens, isqrt(attention)) if documents else 0
+
+
 def _slots(kinds: list[Kind]) -> np.ndarray:
     """For each run of each kind, longest first: the turn of its first piece, its length, its first
     sequence, its pieces per sequence and its offset."""
