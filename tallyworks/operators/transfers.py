@@ -24,7 +24,7 @@ from datetime import date
 from operator import attrgetter
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyworks.domain import ENVOY, ENVOY_TYPE, WORK_TYPES
@@ -64,8 +64,8 @@ def settle(
     live = _live(overrides)
     weeks = F.broadcast(slices.select("extraction_date", *_WEEK))
     requests = _requests(live, weeks, team_members)
-    roles = materialize(_givers(requests, busy_above=max(shard_overrides // 10, 1)))
-    size, most_chained, has_runs = _workload(roles)
+    roles = _givers(requests, busy_above=max(shard_overrides // 10, 1))
+    roles, size, all_chained, has_runs = _with_workload(roles)
     givers = materialize(_with_balances(roles, entries, size))
     lone = givers.where("role = 'lone'").select(*SLICE, "first.*", "balances")
     moves = lone.select(*_REQUEST, lone_takes().alias("takes"))
@@ -73,8 +73,9 @@ def settle(
         busy = givers.where("role = 'run'").select(*SLICE, "first.*", "balances")
         moves = moves.union(with_like_takes(requests, busy, _ORDER).select(moves.columns))
 
-    if most_chained:
-        chained, is_split = givers.where("role = 'chained'"), most_chained > shard_overrides
+    if all_chained:
+        chained = givers.where("role = 'chained'")
+        is_split = all_chained > shard_overrides and _most_in_a_slice(chained) > shard_overrides
         # Having no credit date, a giver's balances sort before everything else.
         opening = chained.selectExpr(*GIVER, "balances", "'balances' AS kind")
         shards = chained.selectExpr(*GIVER, "0L AS shard")
@@ -153,14 +154,23 @@ def _givers(requests: DataFrame, busy_above: int) -> DataFrame:
     return roles.where("gifts > 0")
 
 
-def _workload(roles: DataFrame) -> tuple[int, int | None, bool | None]:
-    """The givers' size in bytes, the most chained overrides of any slice, and if there is a run."""
-    per_slice = roles.groupBy(*SLICE).agg(
-        total_bytes(roles).alias("size"),
-        F.expr("sum(if(role = 'chained', gifts, 0)) AS chained"),
-        F.expr("bool_or(role = 'run') AS has_run"),
-    )
-    return per_slice.selectExpr("ifnull(sum(size), 0)", "max(chained)", "bool_or(has_run)").first()
+def _with_workload(roles: DataFrame) -> tuple[DataFrame, int, int | None, int]:
+    """Checkpoint the givers, and meanwhile count their bytes, chained overrides and runs.
+
+    A task that runs twice may count twice, which can only make the plan more cautious.
+    """
+    figures = {
+        "size": total_bytes(roles),
+        "chained": F.expr("sum(if(role = 'chained', gifts, 0))"),
+        "runs": F.expr("count_if(role = 'run')"),
+    }
+    seen = Observation()
+    roles = materialize(roles.observe(seen, *[f.alias(name) for name, f in figures.items()]))
+    return roles, *map(seen.get.get, figures)
+
+
+def _most_in_a_slice(givers: DataFrame) -> int:
+    return givers.groupBy(*SLICE).agg(F.sum("gifts").alias("gifts")).agg(F.max("gifts")).first()[0]
 
 
 def _with_balances(givers: DataFrame, entries: DataFrame, size: int) -> DataFrame:
