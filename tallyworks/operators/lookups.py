@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from functools import wraps
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
@@ -66,6 +66,11 @@ def flag_known(frame: DataFrame, column: str, known: DataFrame, flag: str) -> Da
     return checked.withColumn(flag, F.expr("_is_known <=> true")).drop("_value", "_is_known")
 
 
+def measure_known(known: DataFrame) -> None:
+    """Take the measurement that ``flag_known`` needs, so that it can run beside other work."""
+    size_in_bytes(_known_values(known))
+
+
 @once_per_frame
 def _known_values(known: DataFrame) -> DataFrame:
     # Under fixed names, checks of several columns share one measurement and one broadcast.

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators import absences, cubes, transfers
 from tallyworks.operators.frames import union_all
-from tallyworks.session import materialize
+from tallyworks.operators.lookups import measure_known
+from tallyworks.session import materialize, side_by_side
 from tallyworks.sources.warehouse import Warehouse, partitions_touched
 
 
@@ -69,7 +70,9 @@ class CreditBook:
     @cached_property
     def moves(self) -> DataFrame:
         """What each live override moves."""
-        moves = transfers.settle(self.earned, self.slices, self.team_members, self.overrides)
+        measure = partial(measure_known, self.team_members)
+        slices, _ = side_by_side(self.warehouse.spark, lambda: self.slices, measure)
+        moves = transfers.settle(self.earned, slices, self.team_members, self.overrides)
         return materialize(moves) if self._is_reused else moves
 
     @cached_property
