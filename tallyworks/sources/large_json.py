@@ -184,7 +184,7 @@ def _parse(piece: Any) -> Iterator[tuple]:
 
 
 def _members(text: str) -> list[tuple[str, Any]]:
-    """The outermost object's members in order. A bare value counts as its non-empty 'value'."""
+    """The outermost object's members in order, at least one. A bare value counts as 'value'."""
     latest = []
 
     def as_object(pairs: list) -> dict:
@@ -193,7 +193,8 @@ def _members(text: str) -> list[tuple[str, Any]]:
 
     value = loads(text, as_object)
     if isinstance(value, dict):
-        return latest
+        return latest or [("value", [])]
+    # Even an empty scalar is no list of records.
     return [("value", value if isinstance(value, list) else True)]
 
 

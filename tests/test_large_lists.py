@@ -103,6 +103,7 @@ def test_json_parts_give_the_same_records_and_verdicts(spark, tables, monkeypatc
         b'[{"a": 1}, {"a": 2}, {"a": NaN}]',
         b'"only a {text} with {braces}"',
         b"        null",
+        b"{          }",
         many + many,
         many + b"{",
         many[:-1] + b"}",
