@@ -32,8 +32,9 @@ def mailbox_refresh(
 ) -> DataFrame:
     """Land the list exports, replace the six mailbox tables, and publish the report from them.
 
-    Each list's last valid file replaces its table, and a list without one keeps it. The tables and
-    the report are committed together. Unreadable files have their reason in ``landed_files`` and
+    Each list's last valid file replaces its table. A list without one keeps its rows, also if the
+    file that they came from has since been superseded by a rejected version. The tables and the
+    report are committed together. Unreadable files have their reason in ``landed_files`` and
     rejected ones in ``rejected_snapshots``; the report 'mailbox_refresh' counts files and rows.
     Returns each owner's figures, and the whole mailbox's under a null owner. A dry run returns and
     logs the same, but leaves the warehouse alone.
