@@ -20,13 +20,14 @@ from tallyworks.errors import JobError
 
 Product = Callable[[np.ndarray], np.ndarray]
 
-INNER_STEPS = 3
+INNER_STEPS = 2
 MAX_BLOCKS = 16
 MAX_ROUNDS = 500
 
 _ROUNDING = np.finfo(np.float64).eps
 # Pairs beyond the wanted ones keep the last of those from stalling beside a close neighbour.
-_GUARD_PAIRS = 4
+# Reading a table costs far more than multiplying it by further columns, and these save passes.
+_GUARD_PAIRS = 16
 _INDEPENDENT = 1e-10
 
 
@@ -56,7 +57,7 @@ def leading_eigenpairs(
         added = _orthonormal_beyond(np.hstack([locked, space]), corrections)
         if not added.size:
             # Only accumulated rounding can stall a search; fresh products of its best clear it.
-            added = _orthonormal_beyond(locked, np.hstack([space[:, :block], corrections]))
+            added = _orthonormal_beyond(locked, np.hstack([space, corrections])[:, :block])
             space = images = locked[:, :0]
         space, images = np.hstack([space, added]), np.hstack([images, times(added)])
         values, space, images = _rayleigh_ritz(space, images)

@@ -47,6 +47,20 @@ def test_leading_eigenpairs_reach_double_precision(name, max_blocks):
     assert max(widths) <= 24
 
 
+@pytest.mark.parametrize(("dimensions", "decay", "most"), [(64, 0, 8), (768, 0.4, 28)])
+def test_few_passes_over_the_table_suffice(dimensions, decay, most):
+    scales = np.arange(1.0, dimensions + 1) ** -decay
+    table, passes = np.random.default_rng(4).standard_normal((3000, dimensions)) * scales, []
+
+    def times(columns):
+        passes.append(columns)
+        return table.T @ (table @ columns)
+
+    values, _ = leading_eigenpairs(times, dimensions, 8)
+    assert np.allclose(values, np.linalg.eigvalsh(table.T @ table)[:-9:-1], rtol=1e-13)
+    assert len(passes) <= most
+
+
 def test_each_minres_step_gives_the_least_residual_of_its_krylov_space():
     chance = np.random.default_rng(2)
     matrix, sides = chance.standard_normal((9, 9)), chance.standard_normal((9, 3)) * [1, 1e-9, 0]
