@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import to_iso_date
-from tallyworks.operators.rowwise import map_columns
+from tallyworks.operators.frames import number_rows, union_all
+from tallyworks.operators.lookups import join_lookup
+from tallyworks.operators.rowwise import flat_map, map_columns
 from tallyworks.schemas import INPUT_TABLES, ddl
+from tallyworks.sources.large_csv import parts_of_lines, rows_of, stretches
 
 CLASSIFIED_INVOICE_COLUMNS = {
     name: kind for name, kind in INPUT_TABLES["invoices"].items() if name != "invoice_id"
 }
+# Spark cannot split a file whose fields may hold line breaks; a larger one is read in parts.
+WHOLE_FILE_BYTES = 512 << 20
 
 # Left alone, Spark escapes quotes with backslashes, trims the values that it writes, and takes a
 # NUL beside a quote for an escape.
@@ -31,6 +37,9 @@ _DIALECT = {
 }
 _WIDTH = len(CLASSIFIED_INVOICE_COLUMNS)
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_TEXTS = ddl(dict.fromkeys([*CLASSIFIED_INVOICE_COLUMNS, "ragged", "file_name", "fault"], "string"))
+# The ids of large files lie above all that monotonically_increasing_id() gives to the others.
+_FIRST_LARGE_ID, _IDS_PER_FILE = 1 << 57, 1 << 36
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
@@ -42,7 +51,9 @@ def read_classified_invoices(spark: SparkSession, path: str) -> DataFrame:
     """Invoices from CSV files that have the declared columns in any order, given ids as read.
 
     Every file is opened and parsed once, by position. The task that does so sees the file's header
-    first and puts the columns in order, so files need not be probed or sorted by layout.
+    first and puts the columns in order, so files need not be probed or sorted by layout. Only a file
+    of over ``WHOLE_FILE_BYTES`` is skimmed first, so that many tasks can parse it; it must be
+    strictly UTF-8. Either way, ids rise with the position in a file.
 
     An empty field is null. An unknown, missing or repeated heading, a ragged record or a value
     that doesn't fit its type fails the read.
@@ -52,9 +63,16 @@ def read_classified_invoices(spark: SparkSession, path: str) -> DataFrame:
     records = spark.read.options(**_DIALECT).csv(
         path, schema=ddl(fields), columnNameOfCorruptRecord="ragged", multiLine=True
     )
-    located = records.selectExpr("*", "_metadata.file_name", "xxhash64(_metadata.file_path) file")
-    named = dict.fromkeys([*CLASSIFIED_INVOICE_COLUMNS, "ragged", "file_name", "fault"], "string")
-    texts = map_columns(located, _in_declared_order, ddl(named))
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    origin = ["_metadata.file_name", F.xxhash64("_metadata.file_path").alias("file")]
+    texts = map_columns(records.where(~is_large).select("*", *origin), _in_declared_order, _TEXTS)
+    texts = texts.withColumn("invoice_id", F.monotonically_increasing_id())
+    file = F.struct(*origin).alias("file")
+    large = spark.read.format("binaryFile").load(path).where(is_large).select(file)
+    if not large.isEmpty():
+        line = [F.expr("_metadata.file_block_start AS split"), F.expr("binary(value) AS line")]
+        lines = spark.read.text(path, lineSep="\n").where(is_large).select(file, *line)
+        texts = texts.unionByName(_texts_in_parts(large, lines))
 
     typed = [name for name, kind in CLASSIFIED_INVOICE_COLUMNS.items() if kind != "string"]
     values = texts.withColumn("texts", F.struct(*typed)).withColumns({c: _typed(c) for c in typed})
@@ -62,9 +80,38 @@ def read_classified_invoices(spark: SparkSession, path: str) -> DataFrame:
     is_malformed = F.expr(" OR ".join(["ragged IS NOT NULL", *misfits]))
     malformed = F.when(is_malformed, F.concat(F.lit("malformed record in "), "file_name"))
     fault = F.coalesce("fault", malformed)
-    invoice_id = F.when(fault.isNull(), F.monotonically_increasing_id())
-    invoice_id = invoice_id.otherwise(F.raise_error(fault)).alias("invoice_id")
-    return values.select(invoice_id, *CLASSIFIED_INVOICE_COLUMNS)
+    invoice_id = F.when(fault.isNull(), F.col("invoice_id")).otherwise(F.raise_error(fault))
+    return values.select(invoice_id.alias("invoice_id"), *CLASSIFIED_INVOICE_COLUMNS)
+
+
+def _texts_in_parts(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``_TEXTS`` and ``invoice_id`` for the records of large files, from a scan of their lines."""
+    headed, without_records = stretches(parts_of_lines(lines))
+    numbered = join_lookup(headed, number_rows(files, ["file"], "file_no"), ["file"])
+    unreadable = without_records.where("problem IS NOT NULL")
+    faults = unreadable.selectExpr("concat(file.file_name, ' is not UTF-8') AS fault")
+    return union_all([flat_map(numbered, _texts_of, f"{_TEXTS}, invoice_id bigint"), faults])
+
+
+def _texts_of(stretch: Any) -> Iterator[tuple]:
+    name, nothing = stretch.file[0], [None] * _WIDTH
+    if fault := _heading_fault(stretch.headings):
+        yield *nothing, None, name, fault, None
+        return
+    order = list(map(stretch.headings.index, CLASSIFIED_INVOICE_COLUMNS))
+    first_id = _FIRST_LARGE_ID + stretch.file_no * _IDS_PER_FILE
+    for position, fields in enumerate(rows_of(stretch.text), stretch.before):
+        if len(fields) != _WIDTH:
+            yield *nothing, ",".join(fields), name, None, None
+        elif position:
+            yield *[fields[at] or None for at in order], None, name, None, first_id + position
+
+
+def _heading_fault(names: list[str]) -> str | None:
+    if sorted(names) == sorted(CLASSIFIED_INVOICE_COLUMNS):
+        return None
+    odd = sorted(set(names) ^ set(CLASSIFIED_INVOICE_COLUMNS)) or "repeats"
+    return f"unknown, missing or repeated CSV headings: {odd}"
 
 
 def _typed(name: str) -> Column:
@@ -93,10 +140,7 @@ class _Layout:
         line = ragged.rstrip() if ragged else ",".join(cell or "" for cell in cells)
         self._is_crlf = line.endswith("\r")
         self._names = next(csv.reader(line.removeprefix(_BYTE_ORDER_MARK).splitlines()), [])
-        self.fault = None
-        if sorted(self._names) != sorted(CLASSIFIED_INVOICE_COLUMNS):
-            odd = sorted(set(self._names) ^ set(CLASSIFIED_INVOICE_COLUMNS)) or "repeats"
-            self.fault = f"unknown, missing or repeated CSV headings: {odd}"
+        self.fault = _heading_fault(self._names)
 
     def arrange(self, records: pa.RecordBatch) -> list[pa.Array]:
         """The declared columns as text, then ``ragged``, ``file_name`` and the fault."""

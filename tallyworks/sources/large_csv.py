@@ -54,6 +54,17 @@ def records(parts: DataFrame) -> DataFrame:
 
     A file without records gives one row without them, with a ``problem`` unless it is UTF-8.
     """
+    headed, without_records = stretches(parts)
+    schema = f"{file_parts.file_field(parts)}, position bigint, cells {CELLS}"
+    return union_all([flat_map(headed, _parse, schema), without_records])
+
+
+def stretches(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stretches of whole rows, and the files that have no record, each with any ``problem``.
+
+    A stretch has its ``text``, its ``file`` with that file's ``headings``, and the number of rows
+    ``before`` it, the header included.
+    """
     file = file_parts.file_field(parts)
     text = decode_utf8("part")
     text = F.when(F.col("start") == 0, F.regexp_replace(text, r"\A\x{FEFF}", "")).otherwise(text)
@@ -69,8 +80,7 @@ def records(parts: DataFrame) -> DataFrame:
     whole = whole.select("file", "before", "text")
     headings = flat_map(whole.where("before = 0"), _headings, f"{file}, headings array<string>")
     headed = join_lookup(whole, materialize(headings), ["file"])
-    parsed = flat_map(headed, _parse, f"{file}, position bigint, cells {CELLS}")
-    return union_all([parsed, planned.where("start IS NULL").select("file", "problem")])
+    return headed, planned.where("start IS NULL").select("file", "problem")
 
 
 def _reader(lines: Iterable[str], characters: int) -> Any:
