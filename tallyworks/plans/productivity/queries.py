@@ -71,8 +71,9 @@ def override_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transferred_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the daily and (null entry date) weekly cubes as they stand after all transfers."""
-    book = _book(spark, data_dir)
-    return cubes.day_and_week_cube(book.credited, book.team_members)
+    warehouse = Warehouse(spark, data_dir)
+    counted = materialize(cubes.condense(warehouse.read("invoices")))
+    return CreditBook.of_counts(warehouse, counted).cube()
 
 
 def credit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

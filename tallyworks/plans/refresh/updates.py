@@ -13,10 +13,11 @@ from tallyworks.domain import DEFAULT_UPLOAD_POLICY, UploadPolicy
 from tallyworks.operators.restatements import restated
 from tallyworks.plans import defaults
 from tallyworks.plans.corrections import logs
-from tallyworks.plans.corrections.steps import apply_log, purge_legacy
+from tallyworks.plans.corrections.steps import apply_log, purge_legacy, read_log
 from tallyworks.plans.imports.steps import reload_dates
 from tallyworks.plans.productivity.publication import SOURCES_REPORT, stage_marts
 from tallyworks.plans.refresh.run_log import RunLog
+from tallyworks.session import background
 from tallyworks.sources.warehouse import Warehouse
 
 RESTATEMENTS = "restated_figures"
@@ -38,16 +39,22 @@ def republish_changes(
     'publication' tells what the last update rewrote, kept and removed. If an update fails, the
     earlier publication stays whole, and the next one also covers what the failed one had stored.
     """
+
+    def apply_checked(warehouse: Warehouse, log: logs.ChangeLog) -> None:
+        apply_log(warehouse, log, checked=entries[log].result())
+
     steps = {
         "import": [partial(reload_dates, dates=extraction_dates, policy=policy)],
-        "credit": [partial(apply_log, change_log=logs.CREDIT)],
-        "calendar": [purge_legacy, partial(apply_log, change_log=logs.CALENDAR)],
+        "credit": [partial(apply_checked, log=logs.CREDIT)],
+        "calendar": [purge_legacy, partial(apply_checked, log=logs.CALENDAR)],
     }
     if not updates or not steps.keys() >= set(updates):
         raise ValueError(f"updates are one or more of {', '.join(steps)}")
     warehouse = Warehouse.for_job(spark, data_dir, output_dir)
     done = warehouse.report(RESTATEMENTS).get("update_no", 0)
-    with RunLog(warehouse, "republish_changes") as run:
+    with RunLog(warehouse, "republish_changes") as run, background(spark, 2) as start:
+        # No update changes what the files are checked against, so that runs beside earlier steps.
+        entries = {log: start(read_log, warehouse, log) for log in logs.BOTH if log.kind in updates}
         if not warehouse.report(SOURCES_REPORT):
             run.require("first publication", _publish)
         for update_no, update in enumerate(updates, done + 1):
