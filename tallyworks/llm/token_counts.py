@@ -95,12 +95,16 @@ def _encoded_lengths(tokenizer: Tokenizer, pre_tokens: pa.Array) -> np.ndarray:
 
 
 def _most_frequent(parts: Iterable[pa.StructArray], entries: int) -> pa.Table:
-    """Add up counts of pre-tokens, keeping only the greatest ``entries`` after each part."""
+    """Add up counts of pre-tokens, keeping only the greatest ``entries`` after each part.
+
+    Of equally frequent pre-tokens the longer stay, since they cost more to encode.
+    """
     top = _SUMMARY.empty_table()
     for part in parts:
         both = pa.concat_tables([top, pa.Table.from_struct_array(part).cast(_SUMMARY)])
         sums = both.group_by("values", use_threads=False).aggregate([("counts", "sum")])
         top = pa.table([sums["values"], sums["counts_sum"]], schema=_SUMMARY)
         if len(top) > entries:
-            top = top.take(np.argpartition(-top["counts"].to_numpy(), entries)[:entries])
+            sizes = pc.binary_length(top["values"]).to_numpy()
+            top = top.take(np.lexsort((-sizes, -top["counts"].to_numpy()))[:entries])
     return top
