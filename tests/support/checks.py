@@ -13,7 +13,7 @@ from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyworks.schemas import INPUT_TABLES
-from tallyworks.sources.warehouse import Warehouse
+from tallyworks.sources.warehouse import Transaction, Warehouse
 
 MANY_PARTITIONS = {"adaptive.coalescePartitions.enabled": "false"}
 # Lets a few kilobytes count as a hot partition.
@@ -94,20 +94,38 @@ def count_scans(monkeypatch: pytest.MonkeyPatch, spark: SparkSession, table: str
     """From now on, add up the rows that are read from a table, in whichever step or action."""
     rows_read, read = spark.sparkContext.accumulator(0), Warehouse.read
 
-    def counting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
-
     def watched(warehouse: Warehouse, name: str, *more: object) -> DataFrame:
         frame = read(warehouse, name, *more)
         is_source = name == table and (warehouse.holds(name) or not warehouse.inputs)
-        return frame.mapInArrow(counting, frame.schema) if is_source else frame
+        return _counted(frame, rows_read) if is_source else frame
 
     monkeypatch.setattr(Warehouse, "read", watched)
     return rows_read
 
 
+def count_read_back(
+    monkeypatch: pytest.MonkeyPatch, spark: SparkSession, table: str
+) -> Accumulator:
+    """From now on, add up the rows that transactions read from a table before they commit."""
+    rows_read, read = spark.sparkContext.accumulator(0), Transaction.read
+
+    def watched(tx: Transaction, name: str, *more: object) -> DataFrame:
+        frame = read(tx, name, *more)
+        return _counted(frame, rows_read) if name == table else frame
+
+    monkeypatch.setattr(Transaction, "read", watched)
+    return rows_read
+
+
+def _counted(frame: DataFrame, rows_read: Accumulator) -> DataFrame:
+    def counting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(counting, frame.schema)
+
+
 def failing(*_: object, **__: object) -> None:
     """Stands in for a step that breaks down. The path is made up."""
     raise OSError("disk full at /srv/desk/store")

@@ -10,15 +10,16 @@ import pytest
 
 from tallyworks import plans
 from tallyworks.domain import UploadPolicy
-from tallyworks.errors import JobError, NoInputError
+from tallyworks.errors import IncompleteOutputError, JobError, NoInputError
 from tallyworks.expected_sql import expected_sql
 from tallyworks.operators import ingest
 from tallyworks.plans.imports.steps import take_over_invoices
 from tallyworks.sources import csv_files
 from tallyworks.sources.csv_files import CLASSIFIED_INVOICE_COLUMNS
-from tallyworks.sources.warehouse import Warehouse
+from tallyworks.sources.warehouse import Transaction, Warehouse
 from tests.support.checks import (
     assert_same_rows,
+    count_read_back,
     count_scans,
     duck,
     failing,
@@ -239,6 +240,34 @@ class TestBootstrap:
         assert Warehouse(spark, out).read("invoices").count() == 2
         assert plans.bootstrap_invoices(spark, self.write(tmp_path, two[:1]), out).count() == 1
 
+    def test_one_read_gives_the_ledger_and_the_stored_count(
+        self, spark, tmp_path, out, monkeypatch
+    ):
+        undated = {"extraction_date": None, "source_system": None}
+        invoices = complete("invoices", [{}, {}, {"extraction_date": NEXT}, undated, undated])
+        rows_read = count_read_back(monkeypatch, spark, "invoices")
+        plans.bootstrap_invoices(spark, self.write(tmp_path, invoices), out)
+        warehouse = Warehouse(spark, out)
+        sizes = lookup(warehouse.read("import_ledger"), "extraction_date", "total_rows")
+        assert sizes == {None: 2, EXTRACTION: 2, NEXT: 1}
+        assert warehouse.report("import") == {"stored_rows": 5, "rebuild": True}
+        assert rows_read.value == 5
+
+    def test_a_table_that_lacks_rows_is_not_committed(self, spark, tmp_path, out, monkeypatch):
+        read = Transaction.read
+        monkeypatch.setattr(Transaction, "read", lambda tx, name: read(tx, name).limit(1))
+        path = self.write(tmp_path, complete("invoices", [{}, {}]))
+        with pytest.raises(IncompleteOutputError, match="2 invoices were given but 1 stored"):
+            plans.bootstrap_invoices(spark, path, out)
+        assert not Warehouse(spark, out).holds("invoices")
+
+    def test_a_ledger_that_fails_gives_its_own_error(self, spark, tmp_path, out, monkeypatch):
+        ledger, broken = ingest.ledger_of_classified, "assert_true(total_rows < 0, 'torn') IS NULL"
+        monkeypatch.setattr(ingest, "ledger_of_classified", lambda i: ledger(i).where(broken))
+        with pytest.raises(JobError, match="torn"):
+            plans.bootstrap_invoices(spark, self.write(tmp_path, complete("invoices", [{}])), out)
+        assert not Warehouse(spark, out).holds("invoices")
+
     @pytest.mark.parametrize("change", ["drop", "repeat", "add"])
     def test_a_wrong_header_is_an_error_even_without_records(self, spark, tmp_path, change):
         declared = list(CLASSIFIED_INVOICE_COLUMNS)
