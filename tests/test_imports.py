@@ -275,6 +275,40 @@ class TestBootstrap:
         with pytest.raises(JobError, match="CSV headings"):
             plans.bootstrap_invoices(spark, self.write(tmp_path, [], columns[change]))
 
+    def test_the_import_on_top_builds_logins_and_upload_rules_once(
+        self, spark, tables, tmp_path, out, monkeypatch
+    ):
+        ada = {"team_member": "Ada", "logins": [("SYS-B", "ADA"), ("SYS-B", None), None]}
+        roster = [ada, ada, ada | {"team_member": "Bo"}, {"team_member": "Cy", "logins": None}]
+        companies = [
+            {"company_code": "K2", "upload_rules": [("77", None), ("77", None), (None, "X"), None]},
+            {"company_code": "1000", "upload_rules": []},
+        ]
+        posted = {"entry_date": MON, "company_code": "K2", "document_type": "??"}
+        exported = [export_row(supplier_number=number, **posted) for number in (77, 77, None)]
+        exported += [export_row(user_id=user, **posted) for user in ("GUEST", None)] * 10
+        data = tables(team_members=roster, companies=companies, erp_rows=exported)
+        history = self.write(tmp_path, complete("invoices", [{"extraction_date": NEXT}]))
+        roster_read = count_scans(monkeypatch, spark, "team_members")
+        companies_read = count_scans(monkeypatch, spark, "companies")
+
+        ledger = plans.take_over_history(spark, data, history, out)
+        assert lookup(ledger, "extraction_date", "stored_rows") == {EXTRACTION: 2, NEXT: 1}
+        warehouse = Warehouse(spark, out)
+        imported = warehouse.read("invoices", [EXTRACTION])
+        assert rows(imported, "team_member", "is_csv") == [("Ada", 0), ("Ada", 1)]
+        assert lookup(warehouse.read("unknown_users"), "user_id", "row_count") == {"GUEST": 10}
+        assert rows(warehouse.read("unknown_doc_types")) == [(EXTRACTION, "??", 3)]
+        assert roster_read.value == len(roster)
+        # Once for the upload rules; the countries are measured and then joined.
+        assert companies_read.value == 3 * len(companies)
+
+    def test_an_empty_roster_imports_nothing_on_top(self, spark, tables, tmp_path):
+        data = tables(team_members=[], companies=[], erp_rows=[export_row(entry_date=MON)])
+        history = self.write(tmp_path, complete("invoices", [{}, {"extraction_date": NEXT}]))
+        ledger = plans.take_over_history(spark, data, history)
+        assert lookup(ledger, "extraction_date", "stored_rows") == {NEXT: 1}
+
     def test_history_in_many_layouts_is_parsed_once_and_imported_on(
         self, spark, tables, tmp_path, monkeypatch
     ):
