Shuffle members' totals instead of invoice detail in credit_bridge

Symptom: credit_bridge shuffled 82 MB for 38 MB of input.
Evidence: Grouping by day, country, type and reversal still shuffled 981,110 rows for 1,216,172 invoices (38 MB), and regrouping by member took 10 MB more. Only members who give credit need that detail.
Fix: Group the invoices to members' totals and build the detail for givers only. Only envoy invoices are checkpointed, and nothing new is broadcast. If the givers are too large to broadcast, add up alike entries before the join so that a busy giver doesn't fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 720 -> 637 s, shuffle 0.90 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.24 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 2818 -> 2147 s, shuffle 8.85 -> 7.73 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.51 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 445 -> 336 MB; with hot keys, at 1 GB of input CPU 1039 -> 579 s, shuffle 0.90 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.24 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -23,6 +23,9 @@ from tallyworks.operators.rowwise import map_columns
 
 SLICE = ["extraction_date", "work_type"]
 CELL = ["team_member", "measure", "label"]
+# The columns that say toward whose total an invoice counts, and those that break a total down.
+HOLDING = ["extraction_date", "week_start", "week_end", "is_csv", "team_member"]
+BREAKDOWN = ["entry_date", "country", "document_type", "is_reversal"]
 CORE_SLICES = 2
 ENTRIES_PER_TASK = 100_000
 
@@ -68,6 +71,12 @@ def condense(invoices: DataFrame, *also: str) -> DataFrame:
     )
 
 
+def without_breakdown(invoices: DataFrame) -> DataFrame:
+    """The invoices with null for day, country, type and reversal, so they condense to totals."""
+    types = dict(invoices.dtypes)
+    return invoices.withColumns({name: F.lit(None).cast(types[name]) for name in BREAKDOWN})
+
+
 def invoice_entries(invoices: DataFrame, *also: str) -> DataFrame:
     """One entry per invoice, or row of condensed invoices, of a known work type."""
     credit = F.col("copies") if "copies" in invoices.columns else F.lit(1).cast("bigint")

@@ -126,6 +126,12 @@ def with_new_owners(invoices: DataFrame, taken: DataFrame) -> DataFrame:
     return union_all([invoices.where(~is_envoy), changed])
 
 
+def split_envoy(invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The envoy invoices, and all others, which no rule can take."""
+    is_envoy = F.col("is_csv").eqNullSafe(ENVOY)
+    return invoices.where(is_envoy), invoices.where(~is_envoy)
+
+
 def undo(invoices: DataFrame) -> DataFrame:
     """The invoices as they were before ``with_new_owners``, so that rules can be applied afresh."""
     earlier = zip(_OWNERS, ("member_before_rules", "original_before_rules"), strict=True)

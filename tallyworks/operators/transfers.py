@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tallyworks.domain import ENVOY, ENVOY_TYPE, WORK_TYPES
 from tallyworks.functions.numbers import whole_quotient
 from tallyworks.functions.text import first_verdict, or_default
+from tallyworks.operators import lookups
 from tallyworks.operators.credit_draws import GIVER, NAMED, TAKES, lone_takes, with_like_takes
 from tallyworks.operators.cubes import SLICE
 from tallyworks.operators.frames import differences, number_rows, union_all
@@ -57,16 +58,21 @@ def settle(
     team_members: DataFrame,
     overrides: DataFrame,
     shard_overrides: int = SHARD_OVERRIDES,
+    merge_alike: bool = False,
 ) -> DataFrame:
     """One *move* per live override and matching slice: how much it took, and from which days.
 
-    A take without a date comes out of the weekly counts alone.
+    A take without a date comes out of the weekly counts alone. With ``merge_alike``, entries that
+    must be shuffled to find their givers are added up first, so a busy giver's don't fill a task.
     """
     live = _live(overrides)
     weeks = F.broadcast(slices.select("extraction_date", *_WEEK))
     requests = _requests(live, weeks, team_members)
     roles = _givers(requests, busy_above=max(shard_overrides // 10, 1))
     roles, size, all_chained, has_runs = _with_workload(roles)
+    if merge_alike and size > lookups.BROADCAST_BYTES:
+        alike = entries.groupBy(*SLICE, "team_member", "entry_date", *NAMED)
+        entries = alike.agg(F.sum("credit").alias("credit"))
     givers = materialize(_with_balances(roles, entries, size))
     lone = givers.where("role = 'lone'").select(*SLICE, "first.*", "balances")
     moves = lone.select(*_REQUEST, lone_takes().alias("takes"))

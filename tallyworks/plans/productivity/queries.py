@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators import cubes, dashboard, reassignment, transfers
 from tallyworks.operators.dashboard import OverviewFilter
-from tallyworks.operators.frames import for_each_period
+from tallyworks.operators.frames import for_each_period, union_all
 from tallyworks.plans import defaults
 from tallyworks.plans.corrections.steps import valid_rules
 from tallyworks.plans.productivity.book import CreditBook
@@ -80,14 +80,23 @@ def credit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each member's total: invoices held, reassigned in and out, and credit in and out."""
     book = _book(spark, data_dir)
     original = reassignment.undo(book.invoices)
-    taken = reassignment.take_invoices(original, valid_rules(book.warehouse))
-    reassigned = reassignment.with_new_owners(original, taken).withColumn(
+    for_cubes = [*cubes.HOLDING, *cubes.BREAKDOWN]
+    for_rules = ["invoice_id", "company_code", "supplier_number", "original_team_member"]
+    envoy, others = reassignment.split_envoy(original)
+    envoy = materialize(envoy.select(*for_cubes, *for_rules))
+    taken = reassignment.take_invoices(envoy, valid_rules(book.warehouse))
+    reassigned = reassignment.with_new_owners(envoy, taken).withColumn(
         "holder_before", F.nvl2("last_rule", "member_before_rules", "team_member")
     )
-    counted = materialize(cubes.condense(reassigned, "holder_before"))
+    unmoved = others.selectExpr(*for_cubes, "team_member AS holder_before")
+    invoices = union_all([unmoved, materialize(reassigned.select(unmoved.columns))])
+
+    # Only givers need their credit broken down, and settling does that for them alone.
+    counted = materialize(cubes.condense(cubes.without_breakdown(invoices), "holder_before"))
     held = cubes.invoice_entries(counted, "holder_before")
     slices = cubes.slices(materialize(cubes.extractions(counted)))
-    moves = transfers.settle(held, slices, book.team_members, book.overrides)
+    entries = cubes.invoice_entries(invoices)
+    moves = transfers.settle(entries, slices, book.team_members, book.overrides, merge_alike=True)
     return cubes.bridge(held, moves, book.team_members, slices)
 
 

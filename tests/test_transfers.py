@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks import plans
-from tallyworks.operators import transfers
+from tallyworks.operators import cubes, lookups, transfers
+from tallyworks.plans.productivity import queries
 from tallyworks.plans.productivity.book import CreditBook
 from tallyworks.sources.warehouse import Warehouse
 from tests.support import by_hand
-from tests.support.checks import MANY_PARTITIONS, assert_same_rows, rows, settings
+from tests.support.checks import MANY_PARTITIONS, assert_same_rows, physical_plan, rows, settings
 from tests.support.tables import FRI, MON, THU, TUE, WED, read_table, rule
 
 
@@ -180,6 +181,86 @@ def test_the_bridge_explains_each_total(spark, tables):
     ]
 
 
+def results_of(monkeypatch, module, name):
+    results, function = [], getattr(module, name)
+
+    def watched(*given):
+        results.append(function(*given))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, watched)
+    return results
+
+
+def test_the_bridge_condenses_to_totals_and_still_draws_by_label(spark, tables, monkeypatch):
+    invoices = [
+        {"entry_date": day, "country": country, "document_type": kind, "is_reversal": reversal}
+        for day in (MON, TUE, WED)
+        for country in ("North", "South")
+        for kind in ("KR", "KG")
+        for reversal in (0, 1)
+    ]
+    override = {"country": "South", "credit_count": 99}
+    data = tables(invoices=invoices, credit_overrides=[override])
+    condensed = results_of(monkeypatch, cubes, "condense")
+    assert rows(plans.credit_bridge(spark, data).drop(*cubes.SLICE)) == [
+        ("Ada", 24, 0, 0, 0, 12, 12),
+        ("Bo", 0, 0, 0, 12, 0, 12),
+        ("Cy", 0, 0, 0, 0, 0, 0),
+    ]
+    assert [rows(counts, "team_member", "copies") for counts in condensed] == [[("Ada", 24)]]
+
+
+def test_the_bridge_copies_only_envoy_invoices_and_reassigns_them_once(spark, tables, monkeypatch):
+    data = tables(invoices=[{}] * 10 + [{"is_csv": 2}] * 3, sheet_rows=[rule("Bo")])
+    copies = results_of(monkeypatch, queries, "materialize")
+    entries = results_of(monkeypatch, cubes, "invoice_entries")
+    plans.credit_bridge(spark, data)
+    uncondensed = [copy for copy in copies if {"copies", "work_types"}.isdisjoint(copy.columns)]
+    assert {row for copy in uncondensed for row in rows(copy, "is_csv")} == {(2,)}
+    plan = "".join(map(physical_plan, entries))
+    assert "Join" not in plan and plan.count("FileScan") <= 1
+
+
+def test_the_bridge_merges_a_busy_givers_invoices_before_a_large_join(spark, tables, monkeypatch):
+    joined, with_balances = [], transfers._with_balances
+
+    def watched(givers, entries, size):
+        joined.extend(rows(entries, "team_member", "credit"))
+        return with_balances(givers, entries, size)
+
+    monkeypatch.setattr(transfers, "_with_balances", watched)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    plans.credit_bridge(spark, tables(invoices=[{}] * 40, credit_overrides=[{}]))
+    assert joined == [("Ada", 40)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
+def test_the_bridge_over_null_and_repeated_rows(spark, tables, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
+    unlabelled = {"invoice_id": 50, "country": None, "document_type": None, "is_reversal": None}
+    untaken = {"invoice_id": 51, "is_csv": 2, "company_code": None}
+    unheld = [{"is_csv": kind, "team_member": name} for kind in (0, 2) for name in (None, "Zed")]
+    data = tables(
+        invoices=[*[unlabelled, untaken] * 2, *unheld, {"is_csv": None}, {"is_csv": 7}],
+        sheet_rows=[rule("Cy")],
+        credit_overrides=[{}, {"to_member": "Cy", "document_type": "KR"}],
+    )
+    assert rows(plans.credit_bridge(spark, data).drop("extraction_date")) == [
+        ("envoy", "Ada", 2, 0, 0, 0, 0, 2),
+        ("envoy", "Bo", 0, 0, 0, 0, 0, 0),
+        ("envoy", "Cy", 0, 2, 0, 0, 0, 2),
+        ("manual", "Ada", 2, 0, 0, 0, 1, 1),
+        ("manual", "Bo", 0, 0, 0, 1, 0, 1),
+        ("manual", "Cy", 0, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_the_bridge_is_empty_without_invoices(spark, tables):
+    data = tables(sheet_rows=[rule("Bo")], credit_overrides=[{}])
+    assert rows(plans.credit_bridge(spark, data)) == []
+
+
 def test_transfers_neither_make_nor_lose_credit(spark, awkward):
     cell = ["extraction_date", "work_type", "entry_date", "measure", "label"]
     weeks, days = plans.member_week_cube(spark, awkward), plans.member_day_cube(spark, awkward)
